@@ -1,0 +1,79 @@
+"""Deciding, within one bounded stretch of a history, which start each UPDATE and DELETE ended.
+
+This runs inside Spark tasks and imports nothing from the rest of the library, so that it can be
+shipped to executors by value.
+"""
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+# How often the snapshot shows a value as (live, soft-deleted, absent), by what became of the value.
+SEEN_IF_KEPT = np.array([0.93, 0.01, 0.06])
+SEEN_IF_UPDATED = np.array([0.01, 0.01, 0.98])
+SEEN_IF_DELETED = np.array([0.01, 0.49, 0.50])
+
+# The weight of an explanation that contradicts a snapshot time, or the value that a DELETE names.
+CONTRADICTS_SNAPSHOT = 0.02
+CONTRADICTS_LOG = 1e-6
+
+MAX_SWEEPS = 100
+SETTLED = 1e-4
+
+
+def _weights(block: dict[str, np.ndarray], change_rates: Mapping[tuple[int, int], float], rare_rate: float) -> np.ndarray:
+    """How much better each end (column) explains each start (row) than its staying active does."""
+    values, end_values = block["value"].tolist(), block["end_value"].tolist()
+    rates = np.array([[change_rates.get((old, new), rare_rate) for new in end_values] for old in values])
+    seen, last_update = block["seen"][:, None], block["last_update"][:, None]
+    # A label that the snapshot shows as updated later cannot have kept or lost its first value.
+    was_updated = ~np.isnan(last_update)
+    unless_updated = np.where(was_updated, CONTRADICTS_SNAPSHOT, 1.0)
+    timing = np.select(
+        [~was_updated, block["end_time"] == last_update, block["end_time"] < last_update],
+        [1.0, 1 / CONTRADICTS_SNAPSHOT, 1.0],
+        CONTRADICTS_SNAPSHOT,
+    )
+    names_it = np.where(block["value"][:, None] == block["end_value"], 1.0, CONTRADICTS_LOG)
+    ended = np.where(
+        block["end_is_update"], rates * timing * SEEN_IF_UPDATED[seen], names_it * unless_updated * SEEN_IF_DELETED[seen]
+    )
+    is_later = block["end_position"] > block["position"][:, None]
+    return np.where(is_later, ended / (unless_updated * SEEN_IF_KEPT[seen]), 0.0)
+
+
+def match_probabilities(weights: np.ndarray) -> np.ndarray:
+    """The chance of each pairing when every end takes one start and no start is taken twice.
+
+    Belief propagation for matchings (Williams and Lau, IEEE Trans. Aerosp. Electron. Syst. 50, 2014).
+    """
+    free = np.ones_like(weights)
+    chances = np.zeros_like(weights)
+    for _ in range(MAX_SWEEPS):
+        offers = weights * free
+        offered = np.maximum(offers.sum(axis=0), 1e-100)
+        previous, chances = chances, offers / offered
+        if np.abs(chances - previous).max() < SETTLED:
+            break
+        claims = weights / np.maximum(offered - offers, 1e-12 * offered)
+        free = 1 / (1 + np.maximum(claims.sum(axis=1, keepdims=True) - claims, 0))
+    return chances
+
+
+def rematch(table: pa.Table, change_rates: Mapping[tuple[int, int], float], rare_rate: float) -> pa.Table:
+    """Deal a block's ``end`` values out again among its ``start`` values, each with a ``confidence``.
+
+    Ends choose in event order, each taking its likeliest free start; there always is one.
+    """
+    table = table.sort_by("position")
+    block = {name: table[name].to_numpy() for name in table.column_names if name not in ("start", "end")}
+    weights = _weights(block, change_rates, rare_rate)
+    chances = match_probabilities(weights)
+    chosen = np.full(len(table), -1)
+    confidence = 1 - chances.sum(axis=1)
+    for end in np.flatnonzero(weights.any(axis=0)):
+        start = np.argmax(np.where((chosen < 0) & (weights[:, end] > 0), chances[:, end], -1))
+        chosen[start], confidence[start] = end, chances[start, end]
+    ends = table["end"].take(pa.array(chosen, mask=chosen < 0))
+    return pa.table({"start": table["start"], "end": ends, "confidence": confidence.clip(0, 1)})

@@ -1,0 +1,164 @@
+"""Parquet tables that a reader never sees half written.
+
+Every write goes to a new folder and only counts once a small numbered commit file names that
+folder. A failed write therefore leaves the table as it was, and a batch that is already committed
+can be recognised and skipped. Nothing is overwritten or deleted: earlier states stay for audit.
+Each table expects one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from labeltrail.operators.skew import lookup
+from labeltrail.sources.files import Folder, join_path
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One finished write. ``is_whole`` says that it supersedes all earlier ones."""
+
+    number: int
+    folder: str
+    schema: dict
+    stamp: str
+    is_whole: bool
+
+
+class CommittedTable:
+    """The commit files of a table and the folders that they name."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location
+        self._log = Folder(spark, join_path(location, "_commits"))
+        self._known: dict[str, Commit] = {}
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        names = [name for name in self._log.names() if name.endswith(".json")]
+        for name in set(names) - set(self._known):
+            self._known[name] = Commit(**json.loads(self._log.read(name)))
+        return [self._known[name] for name in names]
+
+    def has(self, number: int, stamp: str = "") -> bool:
+        """Whether batch ``number`` is stored. Raises if other input than ``stamp`` went under that number."""
+        stored = next((commit for commit in self.commits() if commit.number == number), None)
+        if stored and stored.stamp != stamp:
+            raise ValueError(f"{self.location} holds batch {number} as {stored.stamp!r}, not as {stamp!r}")
+        return stored is not None
+
+    def _commit(
+        self, number: int, rows: DataFrame, stamp: str, is_whole: bool, partition_by: Sequence[str] = ()
+    ) -> Commit:
+        folder = f"part={number:010d}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(join_path(self.location, folder))
+        commit = Commit(number, folder, rows.schema.jsonValue(), stamp, is_whole)
+        self._log.publish(f"{number:010d}.json", json.dumps(asdict(commit)), draft_name=f"{folder}.draft")
+        return commit
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"no table has been stored at {self.location}")
+        schema = StructType.fromJson(commits[-1].schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        rows = reader.parquet(*[join_path(self.location, commit.folder) for commit in commits])
+        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+
+
+class VersionedTable(CommittedTable):
+    """A table that is rebuilt in full."""
+
+    def replace(self, rows: DataFrame, stamp: str = "") -> DataFrame:
+        """Store ``rows`` as the next version and return them as stored."""
+        return self._scan([self._commit(len(self.commits()) + 1, rows, stamp, is_whole=True)])
+
+    def read(self) -> DataFrame:
+        """The latest version."""
+        return self._scan(self.commits()[-1:])
+
+    def latest_folder(self) -> str:
+        """The plain Parquet folder that holds the latest version."""
+        return join_path(self.location, self.commits()[-1].folder)
+
+    def expose(self, view: str) -> None:
+        """Point a catalog view at the latest version, for readers who use SQL."""
+        folder = self.latest_folder().replace("`", "``")
+        statement = f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM parquet.`{folder}`"
+        self.spark.sql(statement, args={"view": view})
+
+
+class AppendTable(CommittedTable):
+    """A table that grows by numbered batches, each of which is added once."""
+
+    def append(self, number: int, rows: DataFrame, stamp: str = "", partition_by: Sequence[str] = ()) -> None:
+        """Add a batch, unless it is there already."""
+        if not self.has(number, stamp):
+            self._commit(number, rows, stamp, is_whole=False, partition_by=partition_by)
+
+    def read(self, numbers: range | None = None) -> DataFrame:
+        """The rows of all batches, or of those with the given numbers."""
+        return self._scan([commit for commit in self.commits() if numbers is None or commit.number in numbers])
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read(range(number, number + 1))
+
+
+class KeyedTable(CommittedTable):
+    """A table in which each batch replaces all rows of the keys that it touches.
+
+    A batch writes only those keys, so its cost follows the change rather than the table. Readers
+    take each key from the last batch that touched it. After ``max_changes`` such batches the next
+    one writes the table out in full, which keeps reading cheap. Null is a key like any other.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_changes: int = 16) -> None:
+        super().__init__(spark, location)
+        self.keys = list(keys)
+        self.max_changes = max_changes
+
+    def apply(self, number: int, rows: DataFrame, cleared: DataFrame | None = None, stamp: str = "") -> None:
+        """Replace the keys found in ``rows``; keys found only in ``cleared`` lose their rows.
+
+        A batch that is already stored changes nothing.
+        """
+        if self.has(number, stamp):
+            return
+        change = rows.withColumn("_is_row", F.lit(True))
+        earlier = self._current_commits()
+        if earlier and earlier[-1].number > number:
+            raise ValueError(f"{self.location} is already past batch {number}")
+        if earlier and cleared is not None:
+            markers = cleared.select(*self.keys, F.lit(False).alias("_is_row"))
+            change = change.unionByName(markers, allowMissingColumns=True)
+        change = change.withColumn("_batch", F.lit(number).cast("bigint"))
+        if len(earlier) > self.max_changes:
+            merged = self._merge(self._scan(earlier[:1]), self._scan(earlier[1:]).unionByName(change))
+            self._commit(number, merged, stamp, is_whole=True)
+        else:
+            self._commit(number, change, stamp, is_whole=not earlier)
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after batch ``through``."""
+        commits = self._current_commits(through)
+        rows = self._scan(commits[:1])
+        if commits[1:]:
+            rows = self._merge(rows, self._scan(commits[1:]))
+        return rows.drop("_is_row", "_batch")
+
+    def _current_commits(self, through: int | None = None) -> list[Commit]:
+        commits = [commit for commit in self.commits() if through is None or commit.number <= through]
+        last_whole = max((index for index, commit in enumerate(commits) if commit.is_whole), default=0)
+        return commits[last_whole:]
+
+    def _merge(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+        last_touched = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_last_batch"))
+        rows = lookup(whole.unionByName(changes.where("_is_row")), last_touched, self.keys, "left")
+        is_latest = F.col("_last_batch").isNull() | (F.col("_batch") == F.col("_last_batch"))
+        return rows.where(is_latest).drop("_last_batch")

@@ -1,0 +1,52 @@
+"""The folder in which a job keeps its tables, and runs of several steps that can be resumed."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from labeltrail.sources.files import join_path
+from labeltrail.sources.scratch import new_scratch_folder
+from labeltrail.sources.tables import AppendTable, KeyedTable, VersionedTable
+
+
+class Warehouse:
+    """Stored tables by name. Without a location they go to a new scratch folder."""
+
+    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+        self.spark = spark
+        self.location = str(location) if location else new_scratch_folder(spark)
+
+    def path(self, *names: str) -> str:
+        """A path inside the warehouse."""
+        return join_path(self.location, *names)
+
+    def table(self, name: str) -> VersionedTable:
+        """A table that is rebuilt in full."""
+        return VersionedTable(self.spark, self.path(name))
+
+    def append_table(self, name: str) -> AppendTable:
+        """A table that only grows."""
+        return AppendTable(self.spark, self.path(name))
+
+    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table that is updated key by key."""
+        return KeyedTable(self.spark, self.path(name), keys)
+
+
+class Run:
+    """A sequence of stored steps that picks up where an interrupted attempt stopped.
+
+    The run ends when ``last_step`` is stored, so the next one starts afresh. It also starts afresh
+    if ``inputs``, a description of the sources and parameters, is not that of the earlier attempt.
+    """
+
+    def __init__(self, warehouse: Warehouse, last_step: str, inputs: str) -> None:
+        self._warehouse = warehouse
+        self._stamp = f"{last_step} run {len(warehouse.table(last_step).commits()) + 1} on {inputs}"
+
+    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name``, built first unless this run has built it already."""
+        table = self._warehouse.table(name)
+        if any(commit.stamp == self._stamp for commit in table.commits()[-1:]):
+            return table.read()
+        return table.replace(build(), self._stamp)
