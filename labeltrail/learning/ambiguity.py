@@ -14,8 +14,8 @@ from labeltrail.functions.predicates import is_event
 from labeltrail.functions.rows import named
 from labeltrail.functions.times import instant, open_end
 from labeltrail.learning import matching
-from labeltrail.operators.history import full_history, per_history, transaction_events
-from labeltrail.operators.intervals import Boundary, pair_starts_with_ends, strict_histories
+from labeltrail.operators.history import attach_scope_status, full_history, per_history, transaction_events
+from labeltrail.operators.intervals import Boundary, pair_starts_with_ends
 from labeltrail.operators.scans import Scan
 from labeltrail.operators.skew import lookup, shuffle_partitions
 from labeltrail.sources.scratch import is_small, stage
@@ -34,17 +34,17 @@ LIVE, SOFT_DELETED, ABSENT = range(3)
 cloudpickle.register_pickle_by_value(matching)
 
 
-def learn_change_rates(histories: DataFrame) -> dict[tuple[int, int], float]:
-    """From single-label histories, the smoothed chance that one value (by hash) is updated to another."""
-    outcomes = (
-        histories.where(F.col("reconstruction_status") == SINGLE)
-        .groupBy("is_relabelled", *named(old=F.xxhash64("label"), new=F.xxhash64("next_label")))
-        .count()
-    )
-    totals = outcomes.groupBy("old").agg(F.sum("count").alias("total"))
-    rate = (F.col("count") + PRIOR_INTERVALS * RARE_CHANGE_RATE) / (F.col("total") + PRIOR_INTERVALS)
-    changes = lookup(outcomes.where("is_relabelled"), totals, ["old"]).withColumn("rate", rate)
-    return {(row.old, row.new): row.rate for row in changes.orderBy(F.desc("count"), "old", "new").take(NAMED_CHANGES)}
+def learn_change_rates(classified: DataFrame) -> dict[tuple[int, int], float]:
+    """From single-label histories, the smoothed chance that a value is updated to each other one, or to itself.
+
+    Values are given by their hashes.
+    """
+    exact = classified.where(F.col("reconstruction_status") == SINGLE)
+    changes = exact.where(is_event(UPDATE)).groupBy(*named(old=F.xxhash64("previous_label"), new=F.xxhash64("label")))
+    starts = exact.where(is_event(INSERT) | is_event(UPDATE)).groupBy(F.xxhash64("label").alias("old"))
+    rate = (F.col("count") + PRIOR_INTERVALS * RARE_CHANGE_RATE) / (F.col("starts") + PRIOR_INTERVALS)
+    rates = lookup(changes.count(), starts.agg(F.count("*").alias("starts")), ["old"]).withColumn("rate", rate)
+    return {(row.old, row.new): row.rate for row in rates.orderBy(F.desc("count"), "old", "new").take(NAMED_CHANGES)}
 
 
 def _pair_oldest_first(sequenced: DataFrame, scan: Scan) -> DataFrame:
@@ -73,14 +73,15 @@ def _seconds(time: str) -> Column:
 
 
 def propose_intervals(events: DataFrame, current_labels: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One interval per distinct INSERT and UPDATE of every ambiguous history, with the event that likely ended it.
+    """The likeliest value intervals of every ambiguous history, with the events that start and end them.
 
     ``confidence`` is the estimated chance of that end, or of there being none. Replayed events
     count once, which by itself settles many histories.
     """
     spark = events.sparkSession
-    histories = stage(strict_histories(events).select(*SCOPE, "reconstruction_status", "label", "is_relabelled", "next_label"))
-    ambiguous = histories.where(F.col("reconstruction_status") == AMBIGUOUS).select(*SCOPE)
+    needed = (*SCOPE, "reconstruction_status", "event_type", "label", "previous_label")
+    classified = stage(per_history(events, attach_scope_status).select(*needed))
+    ambiguous = classified.where(F.col("reconstruction_status") == AMBIGUOUS)
     first_reading = per_history(stage(full_history(events, ambiguous).distinct()), _pair_oldest_first)
     start = named(
         interval_start_event_type=F.col("event_type"),
@@ -103,7 +104,7 @@ def propose_intervals(events: DataFrame, current_labels: DataFrame, block_size:
             end_is_update=F.col("end_event_type").eqNullSafe(UPDATE),
         ),
     )
-    rates = learn_change_rates(histories)
+    rates = learn_change_rates(classified)
     schema = blocks.select("start", "end").schema.toNullable().add("confidence", DoubleType())
     # Blocks are few bytes but much work, so Spark is not left to size this shuffle by bytes.
     tasks = spark.sparkContext.defaultParallelism if is_small(blocks) else shuffle_partitions(spark)

@@ -75,5 +75,13 @@ def rematch(table: pa.Table, change_rates: Mapping[tuple[int, int], float], rare
     for end in np.flatnonzero(weights.any(axis=0)):
         start = np.argmax(np.where((chosen < 0) & (weights[:, end] > 0), chances[:, end], -1))
         chosen[start], confidence[start] = end, chances[start, end]
+    # An UPDATE that keeps the value ends nothing: the interval runs on to wherever its successor ends.
+    row_at = {position: row for row, position in enumerate(block["position"])}
+    is_interval = np.ones(len(table), dtype=bool)
+    for start in np.flatnonzero(chosen >= 0)[::-1]:
+        successor = row_at.get(block["end_position"][chosen[start]])
+        if successor is not None and block["value"][successor] == block["value"][start]:
+            chosen[start], is_interval[successor] = chosen[successor], False
+            confidence[start] *= confidence[successor]
     ends = table["end"].take(pa.array(chosen, mask=chosen < 0))
-    return pa.table({"start": table["start"], "end": ends, "confidence": confidence.clip(0, 1)})
+    return pa.table({"start": table["start"], "end": ends, "confidence": confidence.clip(0, 1)}).filter(is_interval)

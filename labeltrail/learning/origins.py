@@ -71,7 +71,7 @@ def rank_origin_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame
         return scan.totals(scan.running(rows, origin_rank=scans.count()), all_odds=F.sum("odds"))
 
     ranked = by_group(
-        open_questions.withColumn("doubt", 1 / F.col("odds")),
+        open_questions.withColumn("doubt", -F.col("odds")),
         ["label_lifecycle_key"],
         ["doubt", "distance", "dd_case_id"],
         rank,

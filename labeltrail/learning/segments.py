@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.learning.examples import BEHAVIOUR
-from labeltrail.sources.scratch import stage_and_count
+from labeltrail.sources.scratch import stage
 
 SEGMENTS = 6
 MAX_ITERATIONS = 60
@@ -15,23 +15,20 @@ MAX_ITERATIONS = 60
 SETTLED = 0.01
 
 
-def _standardised(behaviour: DataFrame) -> Column:
-    """The features as an array, each in standard deviations from its mean; 0 if it is constant."""
-    moments = behaviour.select([F.struct(F.avg(name), F.stddev_pop(name)) for name in BEHAVIOUR]).first()
-    return F.array(
-        *[
-            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(BEHAVIOUR, moments, strict=True)
-        ]
-    )
-
-
 def segment_profiles(behaviour: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add each customer's k-means ``segment``, and their ``peer_distance`` from that segment's mean."""
-    behaviour, size = stage_and_count(behaviour, F.lit(True))
-    if not size:
+    """Add each customer's k-means ``segment``, and their ``peer_distance`` from that segment's mean.
+
+    Features count in standard deviations from their mean; a constant feature counts as 0.
+    """
+    behaviour = stage(behaviour)
+    moments = behaviour.select([F.struct(F.avg(name), F.stddev_pop(name)) for name in BEHAVIOUR]).first()
+    if not any(deviation for _, deviation in moments):
         return behaviour.withColumns({"segment": F.lit(0), "peer_distance": F.lit(0.0)})
-    points = behaviour.withColumn("point", _standardised(behaviour)).withColumn("features", array_to_vector("point"))
+    standardised = [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(BEHAVIOUR, moments, strict=True)
+    ]
+    points = behaviour.withColumn("point", F.array(*standardised)).withColumn("features", array_to_vector("point"))
     clustering = KMeans(k=segments, seed=0, maxIter=MAX_ITERATIONS, tol=SETTLED, predictionCol="segment")
     assigned = clustering.fit(points).transform(points)
     axes = range(len(BEHAVIOUR))

@@ -130,15 +130,17 @@ def _attribution_status(same_day_count: Column) -> Column:
     )
 
 
-def identify_intervals(histories: DataFrame, label_ids: DataFrame) -> DataFrame:
-    """Put each lifecycle's ids on all of its intervals, and flag those that are active today.
+def identify_intervals(histories: DataFrame, label_ids: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """Put each identified lifecycle's ids and ``details`` on all of its intervals, and flag the active ones.
 
     The published table holds each interval of a lifecycle with k ids k times per id. The audits
     exist to surface those rows, so the multiplicity is kept rather than hidden.
     """
     key = ["label_lifecycle_key"]
-    id_counts = label_ids.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-    identities = label_ids.select(*key, "label_id").where(F.col("label_id").isNotNull()).join(id_counts, key, "left")
+    found = label_ids.select(*key, "label_id").where(F.col("label_id").isNotNull())
+    identities = found.join(found.groupBy(key).agg(F.count("*").alias("_copies")), key)
+    if details is not None:
+        identities = identities.join(details, key)
     return (
         lookup(histories, identities, key, "left")
         .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
@@ -149,9 +151,12 @@ def identify_intervals(histories: DataFrame, label_ids: DataFrame) -> DataFrame:
 
 def assemble_evidence(histories: DataFrame, label_ids: DataFrame, attribution: DataFrame) -> DataFrame:
     """The evidence table from its three stages. Cases arrive summarised, so they multiply no rows."""
-    rows = identify_intervals(histories, label_ids).join(attribution, "label_lifecycle_key", "left")
-    status = F.when(is_unresolved(), HISTORY_UNRESOLVED).otherwise(F.col("case_attribution_status"))
-    return rows.withColumn("case_attribution_status", status).select(*EVIDENCE_COLUMNS)
+    unidentified = F.when(is_unresolved(), HISTORY_UNRESOLVED).otherwise(NO_LABEL_ID)
+    return (
+        identify_intervals(histories, label_ids, attribution)
+        .withColumn("case_attribution_status", F.coalesce("case_attribution_status", unidentified))
+        .select(*EVIDENCE_COLUMNS)
+    )
 
 
 def label_evidence(histories: DataFrame, current_labels: DataFrame, case_bridge: DataFrame) -> DataFrame:

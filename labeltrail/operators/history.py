@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labeltrail.functions.predicates import has_whole_scope, is_event
 from labeltrail.operators import scans
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import lookup
+from labeltrail.operators.skew import restrict
 from labeltrail.vocabulary import (
     AMBIGUOUS,
     DELETE,
@@ -76,8 +76,8 @@ def scopes_of(rows: DataFrame) -> DataFrame:
 
 
 def full_history(log: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Every row of the given scopes, whenever it happened."""
-    return lookup(log, scopes, SCOPE, "left_semi")
+    """Every row of the scopes that occur in ``scopes``, whenever it happened."""
+    return restrict(log, scopes, SCOPE)
 
 
 def per_history(events: DataFrame, work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:

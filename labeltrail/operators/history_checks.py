@@ -17,7 +17,7 @@ from labeltrail.operators.history import (
     per_history,
     transaction_events,
 )
-from labeltrail.operators.intervals import pair_leniently, pair_strictly
+from labeltrail.operators.intervals import LENIENT_TRANSACTION, pair_leniently, pair_strictly
 from labeltrail.operators.scans import Scan, by_group
 from labeltrail.operators.skew import lookup
 from labeltrail.vocabulary import INSERT, SCOPE, TRANSACTION, UPDATE
@@ -28,7 +28,6 @@ LATE_AFTER = timedelta(hours=24)
 def interval_anomalies(intervals: DataFrame) -> DataFrame:
     """One row per starting event and way in which its lenient intervals cannot be trusted."""
     start, end = F.col("label_value_active_from"), F.col("label_value_active_to")
-    transaction = ("label_owner_profile_id", "entity_id", "entity_type")
     counts = {
         "REVERSED": F.count_if(end < start),
         "EMPTY": F.count_if(end == start),
@@ -39,11 +38,11 @@ def interval_anomalies(intervals: DataFrame) -> DataFrame:
     }
     findings = fan_out({"anomaly": name, "interval_count": F.col(name)} for name in counts)
     return (
-        intervals.groupBy("label_start_event_id", *transaction)
+        intervals.groupBy("label_start_event_id", *LENIENT_TRANSACTION)
         .agg(*named(**counts))
-        .select("label_start_event_id", *transaction, findings)
+        .select("label_start_event_id", *LENIENT_TRANSACTION, findings)
         .where(F.col("interval_count") > 0)
-        .select("label_start_event_id", "anomaly", *transaction, "interval_count")
+        .select("label_start_event_id", "anomaly", *LENIENT_TRANSACTION, "interval_count")
     )
 
 

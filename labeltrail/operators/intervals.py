@@ -38,8 +38,9 @@ STRICT_COLUMNS = (
     "reconstruction_status",
 )
 
-# The scope as the lenient table spells it.
-LENIENT_SCOPE = ("label_owner_profile_id", "entity_id", "entity_type", "team")
+# The transaction and the scope as the lenient table spells them.
+LENIENT_TRANSACTION = ("label_owner_profile_id", "entity_id", "entity_type")
+LENIENT_SCOPE = (*LENIENT_TRANSACTION, "team")
 
 # Stands in for the lifecycle number in the key of a history that could not be rebuilt.
 UNRESOLVED_KEY_SUFFIX = "UNRESOLVED"
@@ -135,46 +136,59 @@ def lenient_intervals(events: DataFrame) -> DataFrame:
 def distinct_intervals(intervals: DataFrame) -> DataFrame:
     """Lenient intervals without exact repeats, which replayed events cause.
 
-    The two events determine every other column. Naming the scope as well lets Spark keep the
-    layout that the reconstruction left behind.
+    The two events determine every other column, so unused ones can still be pruned. Grouping on the
+    transaction too keeps the layout of the reconstruction; on the typology group, lets its filter run first.
     """
-    return intervals.dropDuplicates([*LENIENT_SCOPE, "label_start_event_id", "label_end_event_id"])
+    keys = ["label_start_event_id", "label_end_event_id", *LENIENT_TRANSACTION, "typology_group_raw"]
+    others = [F.first(name).alias(name) for name in intervals.columns if name not in keys]
+    return intervals.groupBy(*keys).agg(*others).select(*intervals.columns)
 
 
-def strict_histories(events: DataFrame) -> DataFrame:
-    """The intervals of every defensible history, and one placeholder row for each other history.
-
-    Scopes with a null value are left out. Besides ``STRICT_COLUMNS``, an interval says how its
-    lifecycle began (``lifecycle_created_at``, ``origin_event_type``) and, if an UPDATE ended it,
-    what the label became (``is_relabelled``, ``next_label``).
-    """
+def _strict_starts(events: DataFrame, wanted: Column) -> DataFrame:
+    """``pair_strictly`` on the whole scopes whose status is ``wanted``, under the published column names."""
     paired = per_history(
         events.where(has_whole_scope()),
-        lambda sequenced, scan: pair_strictly(attach_scope_status(sequenced, scan), scan),
+        lambda sequenced, scan: pair_strictly(attach_scope_status(sequenced, scan).where(wanted), scan),
     )
-    lifecycle, resolved = F.col("lifecycle_number"), ~is_unresolved()
-    relabelled = F.col("end_event_type").eqNullSafe(UPDATE)
-    interval = {
-        "label_value_interval_key": scope_key("id"),
-        "lifecycle_number": lifecycle,
-        "label": F.col("label"),
-        "interval_started_by": F.col("actor"),
-        "interval_start_actor_type": F.col("actor_type"),
-        "interval_start_event_type": F.col("event_type"),
-        "interval_start_event_id": F.col("id"),
-        "label_value_active_from": F.col("label_value_active_from"),
-        "label_value_active_to": F.col("label_value_active_to"),
-        "lifecycle_created_at": F.col("label_created_at"),
-        "origin_event_type": F.when(lifecycle > 0, INSERT).otherwise(UPDATE),
-        "is_relabelled": relabelled,
-        "next_label": F.when(relabelled, F.col("end_label")),
-    }
-    key_suffix = F.when(resolved, lifecycle.cast("string")).otherwise(UNRESOLVED_KEY_SUFFIX)
+    lifecycle, relabelled = F.col("lifecycle_number"), F.col("end_event_type").eqNullSafe(UPDATE)
+    key_suffix = F.when(is_unresolved(), UNRESOLVED_KEY_SUFFIX).otherwise(lifecycle.cast("string"))
     return paired.select(
         scope_key(key_suffix).alias("label_lifecycle_key"),
+        scope_key("id").alias("label_value_interval_key"),
         *SCOPE,
+        lifecycle,
+        "label",
+        F.col("actor").alias("interval_started_by"),
+        F.col("actor_type").alias("interval_start_actor_type"),
+        F.col("event_type").alias("interval_start_event_type"),
+        F.col("id").alias("interval_start_event_id"),
+        "label_value_active_from",
+        "label_value_active_to",
         "reconstruction_status",
-        *[F.when(resolved, column).alias(name) for name, column in interval.items()],
+        F.col("label_created_at").alias("lifecycle_created_at"),
+        F.when(lifecycle > 0, INSERT).otherwise(UPDATE).alias("origin_event_type"),
+        relabelled.alias("is_relabelled"),
+        F.when(relabelled, F.col("end_label")).alias("next_label"),
+    )
+
+
+def strict_intervals(events: DataFrame) -> DataFrame:
+    """The intervals of single-label, parallel and left-censored histories.
+
+    Scopes with a null value are left out. Besides ``STRICT_COLUMNS``, an interval says how its
+    lifecycle began (``lifecycle_created_at``, ``origin_event_type``) and, if an UPDATE ended it,
+    what the label became (``is_relabelled``, ``next_label``).
+    """
+    return _strict_starts(events, ~is_unresolved())
+
+
+def strict_histories(events: DataFrame) -> DataFrame:
+    """The strict intervals, and one placeholder row for each history that is too unclear to have any."""
+    starts = _strict_starts(events, F.lit(True))
+    known_of_scope = ("label_lifecycle_key", *SCOPE, "reconstruction_status")
+    resolved = ~is_unresolved()
+    return starts.withColumns(
+        {name: F.when(resolved, F.col(name)) for name in starts.columns if name not in known_of_scope}
     )
 
 
@@ -183,11 +197,6 @@ def resolved_intervals(histories: DataFrame) -> DataFrame:
     return histories.where(~is_unresolved())
 
 
-def strict_intervals(events: DataFrame) -> DataFrame:
-    """The intervals of single-label, parallel and left-censored histories."""
-    return resolved_intervals(strict_histories(events))
-
-
 def with_text_ends(intervals: DataFrame) -> DataFrame:
     """Render interval ends as text, since pandas and many clients cannot hold the year 9999."""
     return intervals.withColumn("label_value_active_to", as_text(F.col("label_value_active_to")))

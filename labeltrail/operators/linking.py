@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labeltrail.functions.times import calendar_days, midnight
-from labeltrail.operators import scans
 from labeltrail.operators.ranges import join_points
 from labeltrail.operators.routes import MOVEMENT_ATTRIBUTES, ROUTE_KEY, bridge_path, with_route_key
-from labeltrail.operators.scans import Scan, by_group
+from labeltrail.operators.scans import by_group
 from labeltrail.operators.skew import equals_scattering_nulls, every_salt, is_hot, lookup, one_salt
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP, MAX_LABEL_DELAY_DAYS
@@ -110,19 +109,9 @@ def rank_case_links(links: DataFrame) -> DataFrame:
     Payments that share an interval and a case share a rank. Intervals without a ``label_uid`` are
     ranked as one group, which on a large log is a hot one.
     """
-    order = ["case_link_timestamp", "case_id_inv"]
-    case = F.struct(*order)
-
-    def rank(rows: DataFrame, scan: Scan) -> DataFrame:
-        compared = scan.running(rows, _previous_case=scans.Previous(case))
-        flagged = compared.withColumn("_same_case", case.eqNullSafe(F.col("_previous_case")))
-        return scan.ordered_by(*order, "_same_case").running(flagged, _rank=scans.count(~F.col("_same_case")))
-
-    return by_group(stage_if_large(links), ["label_uid"], order, rank).select(
-        *links.columns,
-        F.col("_rank").cast("int").alias("investigation_case_link_rank"),
-        (F.col("_rank") == 1).alias("is_first_investigation_case_linked_to_label_id"),
-    )
+    rank, order = "investigation_case_link_rank", ["case_link_timestamp", "case_id_inv"]
+    ranked = by_group(stage_if_large(links), ["label_uid"], order, lambda rows, scan: scan.dense_rank(rows, rank))
+    return ranked.withColumn("is_first_investigation_case_linked_to_label_id", F.col(rank) == 1)
 
 
 def externally_reported(links: DataFrame) -> DataFrame:

@@ -34,19 +34,19 @@ def join_points(
     """
     start, end, time = F.col(bounds[0]), F.col(bounds[1]), F.col(at)
 
-    def cell(instant: Column, bits: int) -> Column:
-        return F.shiftright(epoch_seconds(instant), bits) * 64 + bits + 1
+    def cells(seconds: str) -> list[Column]:
+        """A cell's number also encodes its size, so that cells of different sizes never collide."""
+        return [F.shiftright(seconds, bits) * 64 + (bits + 1) for bits in cell_bits]
 
-    smallest = F.coalesce(
-        *[F.when(cell(start, bits) == cell(end, bits), cell(start, bits)) for bits in cell_bits], F.lit(_ALL_TIME)
+    shared = [F.when(first == last, first) for first, last in zip(cells("_first"), cells("_last"), strict=True)]
+    intervals = intervals.withColumns({"_first": epoch_seconds(start), "_last": epoch_seconds(end)}).withColumn(
+        "_interval_cell", F.coalesce(*shared, F.lit(_ALL_TIME))
     )
-    every = F.explode(F.array(*[cell(time, bits) for bits in cell_bits], F.lit(_ALL_TIME)))
-    matches = on & (F.col("_interval_cell") == F.col("_point_cell")) & (start <= time) & (time < end)
-    return (
-        intervals.withColumn("_interval_cell", smallest)
-        .join(points.where(time.isNotNull()).withColumn("_point_cell", every), matches, how)
-        .drop("_interval_cell", "_point_cell")
+    points = points.withColumn("_second", epoch_seconds(time)).withColumn(
+        "_point_cell", F.explode(F.array(*cells("_second"), F.lit(_ALL_TIME)))
     )
+    matches = on & (F.col("_interval_cell") == F.col("_point_cell")) & (start <= time) & (time < end)
+    return intervals.join(points, matches, how).drop("_first", "_last", "_interval_cell", "_second", "_point_cell")
 
 
 def merge_periods(

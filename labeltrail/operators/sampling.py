@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from labeltrail.functions.keys import scope_bucket
 from labeltrail.functions.times import within
 from labeltrail.operators.history import classify_histories, full_history, scopes_of
+from labeltrail.operators.skew import lookup
 from labeltrail.parameters import Sample
+from labeltrail.sources.scratch import stage_if_large
+from labeltrail.vocabulary import SCOPE
 
 
 def _in_period(sample: Sample) -> Column:
@@ -24,12 +27,12 @@ def sample_scopes(events: DataFrame, sample: Sample) -> DataFrame:
 
 def sampled_histories(events: DataFrame, sample: Sample) -> DataFrame:
     """All events of the sampled scopes, so that no interval is cut off at the period's edges."""
-    return full_history(events.where(_in_bucket(sample)), sample_scopes(events, sample))
+    return lookup(events.where(_in_bucket(sample)), sample_scopes(events, sample), SCOPE, "left_semi")
 
 
 def estimate_status_counts(events: DataFrame, sample: Sample) -> DataFrame:
     """The sample's scaled-up number of scopes per reconstruction status, beside the true number."""
-    population = full_history(events, scopes_of(events.where(_in_period(sample))))
+    population = stage_if_large(full_history(events, events.where(_in_period(sample))))
     counts = (
         classify_histories(population)
         .groupBy("reconstruction_status")

@@ -96,31 +96,37 @@ class WindowScan:
         return replace(self, order=order)
 
     def running(
-        self, rows: DataFrame, *, within: Sequence[str] = (), backward: bool = False, **folds: Fold | Previous
+        self, rows: DataFrame, /, *, within: Sequence[str] = (), backward: bool = False, **folds: Fold | Previous
     ) -> DataFrame:
         """Add a column per fold, restarted for each group and each value of ``within``."""
         direction = F.desc_nulls_first if backward else F.asc_nulls_last
         window = Window.partitionBy(*self.keys, *within).orderBy(*map(direction, self.order))
         return rows.withColumns({name: fold.over(window) for name, fold in folds.items()})
 
-    def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    def totals(self, rows: DataFrame, /, **aggregates: Column) -> DataFrame:
         """Add a column per aggregate, taken over the row's whole group."""
         window = Window.partitionBy(*self.keys)
         return rows.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
 
+    def dense_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that numbers a group's distinct values of the order from 1."""
+        window = Window.partitionBy(*self.keys).orderBy(*map(F.asc_nulls_last, self.order))
+        return rows.withColumn(name, F.dense_rank().over(window))
+
 
 @dataclass(frozen=True)
 class SlicedScan:
     """Scans hot groups, whose rows ``_cut_into_slices`` has given a ``_slice`` and a ``_place``."""
 
     keys: Sequence[str]
+    order: Sequence[str]
 
     def ordered_by(self, *_order: str) -> "SlicedScan":
         """The same scan: ``_place`` has already settled every tie."""
         return self
 
     def running(
-        self, rows: DataFrame, *, within: Sequence[str] = (), backward: bool = False, **folds: Fold | Previous
+        self, rows: DataFrame, /, *, within: Sequence[str] = (), backward: bool = False, **folds: Fold | Previous
     ) -> DataFrame:
         """Add a column per fold, restarted for each group and each value of ``within``."""
         direction = -1 if backward else 1
@@ -140,11 +146,18 @@ class SlicedScan:
             .drop("_series")
         )
 
-    def totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    def totals(self, rows: DataFrame, /, **aggregates: Column) -> DataFrame:
         """Add a column per aggregate, taken over the row's whole group."""
         per_group = rows.groupBy(*self.keys).agg(*[column.alias(name) for name, column in aggregates.items()])
         return lookup(rows, stage(per_group), self.keys)
 
+    def dense_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that numbers a group's distinct values of the order from 1."""
+        value = F.struct(*self.order)
+        compared = self.running(rows, _previous=Previous(value))
+        ranked = self.running(compared, **{name: count(~value.eqNullSafe(F.col("_previous")))})
+        return ranked.withColumn(name, F.col(name).cast("int")).drop("_previous")
+
 
 Scan = WindowScan | SlicedScan
 
@@ -171,7 +184,7 @@ def by_group(
     if not hot:
         return result
     sliced = _cut_into_slices(rows.where(is_hot(keys, hot)).withColumn("_group", group), order)
-    return result.unionByName(work(sliced, SlicedScan(scan_keys)).select(*result.columns))
+    return result.unionByName(work(sliced, SlicedScan(scan_keys, order)).select(*result.columns))
 
 
 def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

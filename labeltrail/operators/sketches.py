@@ -78,17 +78,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str] = LOG_KEY_COLUMNS, m
         F.count("*").alias("row_count"),
         *[F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns],
     )
-    merged = partial.agg(
-        F.sum("row_count").alias("row_count"),
-        *[F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns],
-    )
-    leaders = fan_out(
-        {"column_name": name, "leaders": F.call_function("approx_top_k_estimate", F.col(name), room)}
-        for name in columns
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        merged.select("row_count", leaders)
-        .select("row_count", "column_name", F.inline("leaders"))
+        partial.select("row_count", fan_out({"column_name": name, "sketch": F.col(name)} for name in columns))
+        .groupBy("column_name")
+        .agg(*named(row_count=F.sum("row_count"), sketch=merged))
+        .select("row_count", "column_name", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), room)))
         .where(F.col("item").isNotNull() & (F.col("count") >= bar * F.col("row_count")))
         .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("row_estimate"))
     )

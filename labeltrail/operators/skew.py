@@ -1,6 +1,7 @@
 """Finding keys that hold too many rows for one task, and joining in spite of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,20 @@ from labeltrail.functions.predicates import all_of
 from labeltrail.sources.scratch import is_small
 
 HOT_ROWS_SETTING = "spark.labeltrail.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
 
-# A key at the threshold leaves about this many rows in the probe, which sizes it to within a few percent.
+# One task gets through fewer rows than this faster than they can be split.
+MIN_HOT_ROWS = 100_000
+
+# The smallest hot key leaves about this many rows in the probe, which sizes it to within a few percent.
 PROBE_ROWS_PER_HOT_KEY = 1_000
 MIN_HOT_KEY_CAPACITY = 1_000
 
 # Pieces are hashed onto tasks, and several per task even out the luck of the draw.
 PIECES_PER_TASK = 4
 
+# The Bloom filter has at most 2^21 words, 16 MB of bits, which is what makes it safe to broadcast.
+FILTER_ADDRESS_BITS = 21
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
@@ -30,20 +36,23 @@ def piece_count(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with more rows than ``spark.labeltrail.hotKeyRows``, heaviest first.
+    """Hashes of the keys that hold more than one shuffle partition's fair share of the rows.
 
-    The answer only decides how rows are spread over tasks, never what a result holds, so a random
-    probe of the key columns is enough. The list has room for at least one key per shuffle
-    partition; a key that does not fit holds less than one partition's fair share.
+    There cannot be more of them than partitions. ``spark.labeltrail.hotKeyRows`` sets a fixed
+    threshold instead. The answer only decides how rows are spread over tasks, never what a result
+    holds, so a random probe of the key columns is enough.
     """
     if is_small(rows):
         return []
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, PROBE_ROWS_PER_HOT_KEY / threshold)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    heaviest = sizes.where(F.col("count") > threshold * fraction).orderBy(F.desc("count"), "key")
-    return [row.key for row in heaviest.take(max(MIN_HOT_KEY_CAPACITY, shuffle_partitions(spark)))]
+    partitions, fixed = shuffle_partitions(spark), spark.conf.get(HOT_ROWS_SETTING, None)
+    least_rows = int(fixed or MIN_HOT_ROWS)
+    fraction = PROBE_ROWS_PER_HOT_KEY / max(least_rows, PROBE_ROWS_PER_HOT_KEY)
+    probe = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    sizes = probe.rollup("key").agg(F.count("*").alias("size")).where(F.col("size") > least_rows * fraction)
+    heaviest = sizes.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + max(MIN_HOT_KEY_CAPACITY, partitions))
+    # The first row is the rollup's total.
+    return [row.key for row in heaviest[1:] if fixed or row.size * partitions > heaviest[0].size]
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
@@ -74,6 +83,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, which may be read twice. Null matches null.
+
+    When ``wanted`` is too large to broadcast, a plain semi-join shuffles all of ``rows`` to keep a
+    few. A Bloom filter of fixed size, three bits in one word per key, drops most of them at the scan.
+    """
+    wanted = wanted.select(*keys)
+    if not is_small(rows):
+        digest = F.xxhash64(*keys)
+        word = F.shiftrightunsigned(digest, 64 - FILTER_ADDRESS_BITS)
+        marks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(digest, F.lit(n))) for n in range(3)]
+        bits = reduce(lambda some, more: some.bitwiseOR(more), marks)
+        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        rows = rows.join(F.broadcast(words), may_occur, "left_semi")
+    return lookup(rows, wanted.distinct(), keys, "left_semi")
+
+
 def equals_scattering_nulls(key: Column, other: Column, scatter_by: Sequence[str]) -> Column:
     """The condition ``key = other`` on integer keys, for a left join in which many keys are null.
 

@@ -38,7 +38,7 @@ class Lineage:
     @cached_property
     def strict_intervals(self) -> DataFrame:
         """Strict intervals alone."""
-        return intervals.resolved_intervals(self.strict_histories)
+        return intervals.strict_intervals(self.events)
 
     @cached_property
     def routes(self) -> DataFrame:

@@ -53,7 +53,7 @@ class Models:
 
     def investigation_base(self) -> DataFrame:
         """One row per interval, payment and case."""
-        distinct = intervals.distinct_intervals(self.stored(self.label_intervals))
+        distinct = self.stored(self.label_intervals).distinct()
         return linking.rank_case_links(self.lineage.link(linking.labelled_movements(distinct, self.lineage.payments)))
 
     def action_fact(self) -> DataFrame:

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Jobs share long chains of generated code, more than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans by a third.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

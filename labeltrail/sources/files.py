@@ -8,16 +8,17 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The total size of the tables that ``frame`` reads; huge if Spark cannot tell. Runs no job."""
+def input_sizes(frame: DataFrame) -> list[int]:
+    """The size in bytes of each table that ``frame`` reads; huge where Spark cannot tell. Runs no job."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
+    return [int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size())]
 
 
 class Folder:
     """A folder, and the small text files in it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

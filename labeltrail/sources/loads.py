@@ -27,9 +27,9 @@ class Load:
         """The log rows of this load."""
         return log.where(within(F.col("_sdc_batched_at"), self.start, self.end))
 
-    def events_so_far(self, log: DataFrame) -> DataFrame:
-        """The log rows of this load and of all before it."""
-        return log.where(within(F.col("_sdc_batched_at"), None, self.end))
+    def earlier_events(self, log: DataFrame) -> DataFrame | None:
+        """The log rows of all loads before this one, or ``None`` for the first."""
+        return None if self.start is None else log.where(within(F.col("_sdc_batched_at"), None, self.start))
 
     def snapshot(self, table: DataFrame) -> DataFrame:
         """A soft-deleting table as it stood after this load. Undated rows were always there."""

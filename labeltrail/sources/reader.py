@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labeltrail.sources.files import Folder, input_bytes, join_path
+from labeltrail.sources.files import Folder, input_sizes, join_path
 from labeltrail.sources.schemas import SCHEMAS, check_schema
 
 CATALOG_PREFIX = "catalog:"
@@ -39,7 +39,7 @@ class Sources:
 
     def describe(self, *tables: str) -> str:
         """Check the tables and describe their present state, so that a resumed run notices new data."""
-        return f"{self.location} " + " ".join(f"{table}={input_bytes(self[table])}" for table in tables)
+        return f"{self.location} " + " ".join(f"{table}={input_sizes(self[table])}" for table in tables)
 
     def _open(self, table: str) -> DataFrame:
         path = self.path(table)

@@ -6,11 +6,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from labeltrail.sources.files import input_bytes, join_path
+from labeltrail.sources.files import input_sizes, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_SETTING = "spark.labeltrail.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 16 * 2**20
+DEFAULT_SMALL_INPUT_BYTES = 4 * 2**20
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -47,9 +47,9 @@ def stage_and_count(frame: DataFrame, condition: Column) -> tuple[DataFrame, int
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether everything that ``frame`` reads would fit comfortably in a single task."""
+    """Whether each table that ``frame`` reads would fit comfortably in a single task."""
     limit = frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(frame) < int(limit)
+    return max(input_sizes(frame)) < int(limit)
 
 
 def stage_if_large(frame: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-Label events come up to months late and are sometimes sent again, and neither may change a result.
-No job therefore sets a watermark. ``writers`` builds the streaming queries from any streaming
-DataFrame; ``jobs`` runs them over the source tables until they have caught up.
+Label events come up to months late and are sometimes sent again, and neither may change a result,
+so no watermark could ever release any state. Spark's stateful operators would also send every copy
+of an event, or every event of a history, to one task. The state is therefore kept in tables, and
+each micro-batch goes through the same skew-proof operators as the batch jobs.
+
+``writers`` builds the queries from any streaming DataFrame; ``jobs`` runs them over the source
+tables until they have caught up.
 """

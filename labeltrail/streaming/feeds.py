@@ -1,9 +1,8 @@
-"""Source tables as streams, and running a stream until it has caught up."""
+"""Source tables as streams."""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from labeltrail.operators.skew import shuffle_partitions
 from labeltrail.sources.reader import Sources
@@ -11,54 +10,27 @@ from labeltrail.sources.schemas import SCHEMAS
 from labeltrail.sources.scratch import is_small
 from labeltrail.sources.warehouse import Warehouse
 
+# A backlog is worked off in several batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
-MAX_FILES_PER_CORE = 8
+MAX_FILES_PER_CORE = 64
 
 # The column that says when a row reached each table.
 ARRIVAL_TIME = {"change_log": "_sdc_batched_at", "current_labels": "created_at", "case_bridge": "_sdc_extracted_at"}
 
-# State without a watermark only grows, so it belongs on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_stream(sources: Sources, table: str, warehouse: Warehouse, batches: int = MIN_BATCHES) -> DataFrame:
     """A source table as a stream with its declared schema, in batches of bounded size.
 
     A folder of files is followed in place, so later files are picked up too. A single file or a
-    catalog table cannot be followed; it is laid out once in ``warehouse``, in order of arrival.
+    catalog table cannot be followed; its rows are laid out once in ``warehouse``, in order of arrival.
     """
     spark, rows, folder = sources.spark, sources[table], sources.path(table)
     if not sources.is_folder(table):
-        feed = warehouse.table(f"{table}_feed")
-        if not feed.has(1, sources.describe(table)):
+        feed, state = warehouse.table(f"{table}_feed"), sources.describe(table)
+        if not feed.has(1, state):
             pieces = batches if is_small(rows) else batches * shuffle_partitions(spark)
-            feed.replace(rows.repartitionByRange(pieces, ARRIVAL_TIME[table], "id"), sources.describe(table))
+            feed.replace(rows.repartitionByRange(pieces, ARRIVAL_TIME[table], "id"), state)
         rows, folder = feed.read(), feed.latest_folder()
     most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     files_per_batch = max(1, min(math.ceil(len(rows.inputFiles()) / batches), most_files))
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
-    """Process all that has arrived, batch by batch, and stop. A later call continues from there.
-
-    A query copies the session's settings when it starts, so they are changed only for that moment.
-    """
-    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-    query.awaitTermination()

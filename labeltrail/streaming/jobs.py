@@ -9,31 +9,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.operators.intervals import with_text_ends
-from labeltrail.operators.skew import shuffle_partitions
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.reader import Sources
-from labeltrail.sources.scratch import is_small
 from labeltrail.sources.warehouse import Warehouse
 from labeltrail.streaming import writers
-from labeltrail.streaming.feeds import catch_up, read_stream
+from labeltrail.streaming.feeds import read_stream
+from labeltrail.streaming.live import LiveTable
 
 
 def _run(
-    build: Callable[..., writers.LiveTable],
+    build: Callable[..., LiveTable],
     sources: Sources,
     target: str | None,
     streamed: tuple[str, ...] = ("change_log",),
     **fixed: DataFrame,
 ) -> DataFrame:
-    spark = sources.spark
-    warehouse = Warehouse(spark, target)
-    live = build(*[read_stream(sources, table, warehouse) for table in streamed], warehouse, **fixed)
-    # Every state partition costs a commit per batch, which a small input that cannot grow need not pay.
-    partitions = shuffle_partitions(spark)
-    if all(is_small(sources[table]) and not sources.is_folder(table) for table in streamed):
-        partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    catch_up(spark, live.writer(), partitions)
-    return live.table.read()
+    warehouse = Warehouse(sources.spark, target)
+    return build(*[read_stream(sources, table, warehouse) for table in streamed], warehouse, **fixed).catch_up()
 
 
 def stream_label_intervals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

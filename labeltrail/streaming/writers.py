@@ -1,17 +1,10 @@
-"""Streaming queries, ready to be started with any trigger.
+"""What each live table holds and how a delivery changes it. Any streaming DataFrame can feed them."""
 
-Each returns a ``LiveTable``. Its checkpoint and tables lie in the warehouse under the query's
-name, and every write is numbered by its micro-batch, so a batch that Spark repeats after a
-failure is recognised and changes nothing.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from labeltrail.functions.predicates import is_event
 from labeltrail.functions.rows import named, stack
@@ -24,10 +17,10 @@ from labeltrail.operators.incremental import Delivery
 from labeltrail.operators.intervals import LENIENT_SCOPE
 from labeltrail.operators.ranges import merge_periods
 from labeltrail.operators.routes import ROUTE_KEY, with_route_key
-from labeltrail.operators.skew import lookup
-from labeltrail.sources.scratch import stage
-from labeltrail.sources.tables import AppendTable, KeyedTable
+from labeltrail.operators.skew import lookup, restrict
+from labeltrail.sources.scratch import stage, stage_if_large
 from labeltrail.sources.warehouse import Warehouse
+from labeltrail.streaming.live import LOAD_TIME, LiveTable
 from labeltrail.vocabulary import DELETE, FRAUD_GROUP, INSERT, MAX_LABEL_DELAY_DAYS, SCOPE, TEAM, UPDATE
 
 ANALYST = "EMPLOYEE"
@@ -35,165 +28,126 @@ SESSION_GAP = timedelta(minutes=30)
 MIN_BURST_INSERTS = 5
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A stream of ``changes``, what to do with each batch of them, and the table that this keeps current."""
-
-    table: KeyedTable | AppendTable
-    changes: DataFrame
-    store: Callable[[DataFrame, int], None]
-
-    def writer(self) -> DataStreamWriter:
-        """The query, not yet started."""
-        checkpoint = f"{self.table.location}_checkpoint"
-        return self.changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(self.store)
-
-
-def _from_whole_histories(
-    log: DataFrame, warehouse: Warehouse, name: str, table: KeyedTable, apply: Callable[[Delivery], None]
-) -> LiveTable:
-    """Archive each batch of events, and hand it to ``apply`` together with the archive so far.
-
-    A history can be too long for one row of Spark's state store, so the state is a table.
-    """
-    archive = warehouse.append_table(f"{name}_events")
-
-    def store(batch: DataFrame, number: int) -> None:
-        archive.append(number, batch)
-        apply(Delivery(number, archive.read_batch(number), archive.read(), drop_copies=True))
-
-    return LiveTable(table, transaction_events(log), store)
-
-
-def _upserted(changes: DataFrame, table: KeyedTable) -> LiveTable:
-    return LiveTable(table, changes, lambda batch, number: table.apply(number, batch))
-
-
 def label_intervals(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Lenient intervals. A late event may close, reopen, re-pair or remove those already stored."""
-    name = "live_label_intervals"
-    table = warehouse.keyed_table(name, LENIENT_SCOPE)
-    return _from_whole_histories(log, warehouse, name, table, lambda new: incremental.refresh_intervals(table, new))
+    table = warehouse.keyed_table("live_label_intervals", LENIENT_SCOPE)
+    return LiveTable(table, transaction_events(log), partial(incremental.refresh_intervals, table))
 
 
 def history_status(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """The status of every history, which late events can both break and repair."""
-    name = "live_history_status"
-    table = warehouse.keyed_table(name, SCOPE)
+    table = warehouse.keyed_table("live_history_status", SCOPE)
 
     def classify(events: DataFrame) -> DataFrame:
-        return classify_histories(events, event_count=F.count("*")).select(*SCOPE, "event_count", "reconstruction_status")
+        histories = classify_histories(events, event_count=F.count("*"))
+        return histories.select(*SCOPE, "event_count", "reconstruction_status")
 
-    return _from_whole_histories(log, warehouse, name, table, lambda new: incremental.refresh_scopes(table, new, classify))
+    return LiveTable(table, transaction_events(log), partial(incremental.refresh_scopes, table, rebuild=classify))
 
 
 def action_fact(log: DataFrame, warehouse: Warehouse, payments: DataFrame, cases: DataFrame) -> LiveTable:
     """The SAR-value fact, against fixed payments and cases."""
-    name = "live_action_fact"
-    table = warehouse.keyed_table(name, ["money_movement_id"])
-    return _from_whole_histories(log, warehouse, name, table, incremental.FactMaintainer(table, payments, cases).apply)
+    table = warehouse.keyed_table("live_action_fact", ["money_movement_id"])
+    return LiveTable(table, transaction_events(log), incremental.FactMaintainer(table, payments, cases).apply)
 
 
 def label_activity(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Events per team and day of event time, by type."""
-    counts = (
-        log.where(F.col("created_at").isNotNull())
-        .select("id", F.to_date("created_at").alias("event_date"), "team", "event_type")
-        .dropDuplicates(["id"])
-        .groupBy("event_date", "team")
-        .agg(
-            *named(
-                event_count=F.count("*"),
-                insert_count=F.count_if(is_event(INSERT)),
-                update_count=F.count_if(is_event(UPDATE)),
-                delete_count=F.count_if(is_event(DELETE)),
-            )
-        )
-    )
-    return _upserted(counts, warehouse.keyed_table("live_label_activity", ["event_date", "team"]))
+    table = warehouse.keyed_table("live_label_activity", ["event_date", "team"])
+    counts = {
+        "event_count": F.count("*"),
+        "insert_count": F.count_if(is_event(INSERT)),
+        "update_count": F.count_if(is_event(UPDATE)),
+        "delete_count": F.count_if(is_event(DELETE)),
+    }
+
+    def add_counts(delivery: Delivery) -> None:
+        days = delivery.new.groupBy(*table.keys).agg(*named(**counts))
+        if table.commits():
+            with_stored = stack(days, lookup(table.read(), days.select(*table.keys), table.keys, "left_semi"))
+            days = with_stored.groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in counts])
+        table.apply(delivery.number, days)
+
+    dated = log.where(F.col("created_at").isNotNull()).withColumn("event_date", F.to_date("created_at"))
+    return LiveTable(table, dated.select("id", LOAD_TIME, *table.keys, "event_type"), add_counts)
 
 
 def owner_bursts(log: DataFrame, warehouse: Warehouse, min_inserts: int = MIN_BURST_INSERTS) -> LiveTable:
     """The hours, starting at every quarter, in which one customer got at least ``min_inserts`` new labels."""
-    counts = {"insert_count": F.count("*"), "first_event_at": F.min("created_at"), "last_event_at": F.max("created_at")}
-    bursts = (
-        transaction_events(log)
-        .where(is_event(INSERT) & F.col("owner_entity_id").isNotNull() & F.col("created_at").isNotNull())
-        .select("id", "owner_entity_id", "created_at")
-        .dropDuplicates(["id"])
-        .groupBy("owner_entity_id", F.window("created_at", "1 hour", "15 minutes"))
-        .agg(*named(**counts))
-        .where(F.col("insert_count") >= min_inserts)
-        .select("owner_entity_id", F.col("window.start").alias("period_start"), *counts)
-    )
-    return _upserted(bursts, warehouse.keyed_table("live_owner_bursts", ["owner_entity_id", "period_start"]))
+    table = warehouse.keyed_table("live_owner_bursts", ["owner_entity_id", "period_start"])
+
+    def in_periods(events: DataFrame) -> DataFrame:
+        return events.withColumn("period_start", F.window("created_at", "1 hour", "15 minutes")["start"])
+
+    def recount(delivery: Delivery) -> None:
+        events = in_periods(delivery.new)
+        if delivery.earlier is not None:
+            events = stack(events, restrict(in_periods(delivery.earlier), events, table.keys))
+        periods = events.groupBy(*table.keys).agg(
+            *named(insert_count=F.count("*"), first_event_at=F.min("created_at"), last_event_at=F.max("created_at"))
+        )
+        table.apply(delivery.number, periods.where(F.col("insert_count") >= min_inserts))
+
+    inserts = transaction_events(log).where(is_event(INSERT)).select("id", LOAD_TIME, "owner_entity_id", "created_at")
+    return LiveTable(table, inserts.dropna(), recount)
 
 
 def movement_alerts(log: DataFrame, warehouse: Warehouse, routes: DataFrame, eligible: DataFrame) -> LiveTable:
     """One alert per new non-fraud label and payment that it leads to, against fixed routes and payments."""
+    table = warehouse.append_table("live_movement_alerts")
     payments = stage(
         routes.withColumn("money_movement_id", F.col("money_movement_id").cast("string"))
         .join(eligible, "money_movement_id")
         .select(*ROUTE_KEY, "money_movement_id", "profile_id", "action_amount_gbp", "action_completed_at_timestamp")
     )
-    new_labels = (
-        transaction_events(log)
-        .where(is_event(INSERT) & ~typology_group().eqNullSafe(FRAUD_GROUP))
-        .select("id", "entity_type", "entity_id", "label", "created_at")
-        .dropDuplicates(["id"])
-    )
     days = calendar_days("action_completed_at_timestamp", "created_at")
-    alerts = (
-        with_route_key(new_labels)
-        .join(payments, ROUTE_KEY)
-        .select(
-            F.col("id").alias("event_id"),
-            "money_movement_id",
-            "label",
-            "profile_id",
-            "action_amount_gbp",
-            *named(action_to_label_days=days, within_90_days=days <= MAX_LABEL_DELAY_DAYS),
-        )
-    )
-    table = warehouse.append_table("live_movement_alerts")
-    return LiveTable(table, alerts, lambda batch, number: table.append(number, batch))
+    alert = [
+        F.col("id").alias("event_id"),
+        "money_movement_id",
+        "label",
+        "profile_id",
+        "action_amount_gbp",
+        *named(action_to_label_days=days, within_90_days=days <= MAX_LABEL_DELAY_DAYS),
+    ]
 
+    def raise_alerts(delivery: Delivery) -> None:
+        table.append(delivery.number, with_route_key(delivery.new).join(payments, ROUTE_KEY).select(*alert))
 
-def same_day_cases(labels: DataFrame, associations: DataFrame, warehouse: Warehouse) -> LiveTable:
-    """Associations made on the day their label was created, whichever of the two arrives first.
+    labels = transaction_events(log).where(is_event(INSERT) & ~typology_group().eqNullSafe(FRAUD_GROUP))
+    return LiveTable(table, labels.select("id", LOAD_TIME, "entity_type", "entity_id", "label", "created_at"), raise_alerts)
 
-    Both streams are archived and each batch is joined to the archive. Spark's own stream-stream
-    join would keep all associations of one label in one task, with no way to split a hot label.
-    """
-    day = F.to_date("created_at").alias("day")
-    arrivals = stack(
+
+def same_day_cases(labels: DataFrame, associations: DataFrame, warehouse: Warehouse) -> LiveTable:
+    """Associations made on the day their label was created, whichever of the two arrives first."""
+    table = warehouse.append_table("live_same_day_cases")
+    keys, day = ["label_id", "day"], F.to_date("created_at").alias("day")
+    label_rows = (
         live_rows(labels)
         .where(F.col("team") == TEAM)
-        .select(day, "label", *named(label_id=F.col("id"), label_created_at=F.col("created_at"))),
+        .select(day, "label", *named(label_id=F.col("id"), label_created_at=F.col("created_at")))
+    )
+    association_rows = (
         live_rows(associations)
         .where(F.col("dd_case_id").isNotNull())
-        .select(day, "label_id", "dd_case_id", *named(association_id=F.col("id"), associated_at=F.col("created_at"))),
-    ).where(F.col("day").isNotNull() & F.col("label_id").isNotNull())
-    table, archive = warehouse.append_table("live_same_day_cases"), warehouse.append_table("live_same_day_arrivals")
+        .select(day, "label_id", "dd_case_id", *named(association_id=F.col("id"), associated_at=F.col("created_at")))
+    )
 
-    def match(label_side: DataFrame, association_side: DataFrame) -> DataFrame:
+    def match(with_labels: DataFrame, with_associations: DataFrame) -> DataFrame:
         is_label = F.isnull("association_id")
         return (
-            association_side.where(~is_label)
-            .drop("label", "label_created_at")
-            .join(label_side.where(is_label).select("label_id", "day", "label", "label_created_at"), ["label_id", "day"])
+            with_associations.where(~is_label)
+            .select(*association_rows.columns)
+            .join(with_labels.where(is_label).select(*label_rows.columns), keys)
             .select("association_id", "label_id", "label", "label_created_at", "dd_case_id", "associated_at")
         )
 
-    def store(batch: DataFrame, number: int) -> None:
-        archive.append(number, batch)
-        new = archive.read_batch(number)
-        matches = match(archive.read(), new)
-        if number > 0:
-            matches = matches.unionByName(match(new, archive.read(range(number))))
-        table.append(number, matches)
+    def add_matches(delivery: Delivery) -> None:
+        matches = match(delivery.history, delivery.new)
+        if delivery.earlier is not None:
+            matches = stack(matches, match(delivery.new, delivery.earlier))
+        table.append(delivery.number, matches)
 
-    return LiveTable(table, arrivals, store)
+    return LiveTable(table, stack(label_rows, association_rows).dropna(subset=keys), add_matches, has_copies=False)
 
 
 def actor_sessions(log: DataFrame, warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> LiveTable:
@@ -203,28 +157,19 @@ def actor_sessions(log: DataFrame, warehouse: Warehouse, gap: timedelta = SESSIO
     so a late event can join two sessions into one.
     """
     table = warehouse.keyed_table("live_actor_sessions", ["actor", "first_event_at"])
-    bounds = ("first_event_at", "last_event_at")
-    single_events = (
-        log.where((F.col("actor_type") == ANALYST) & F.col("actor").isNotNull() & F.col("created_at").isNotNull())
-        .select("id", "actor", "created_at", "event_type")
-        .dropDuplicates(["id"])
-        .select(
-            "actor",
-            *[F.col("created_at").alias(bound) for bound in bounds],
-            *named(event_count=F.lit(1).cast("bigint"), delete_count=is_event(DELETE).cast("bigint")),
-        )
-    )
+    time, pause = F.col("created_at"), F.lit(gap)
+    counts = {"event_count": F.lit(1), "delete_count": is_event(DELETE).cast("int")}
 
-    def store(batch: DataFrame, number: int) -> None:
-        pieces, replaced = stage(batch, warehouse.spark), None
+    def merge(delivery: Delivery) -> None:
+        pieces, nearby = delivery.new.select("actor", *named(first_event_at=time, last_event_at=time, **counts)), None
         if table.commits():
-            reach = pieces.groupBy("actor").agg(
-                *named(reach_from=F.min(bounds[0]) - F.lit(gap), reach_to=F.max(bounds[1]) + F.lit(gap))
-            )
-            is_near = (F.col("last_event_at") >= F.col("reach_from")) & (F.col("first_event_at") <= F.col("reach_to"))
-            replaced = stage(lookup(table.read(), reach, ["actor"]).where(is_near).select(*pieces.columns))
-            pieces = pieces.unionByName(replaced)
-        sums = {name: F.sum(name) for name in ("event_count", "delete_count")}
-        table.apply(number, merge_periods(pieces, ["actor"], bounds, gap, **sums).toDF(*pieces.columns), replaced)
-
-    return LiveTable(table, single_events, store)
+            reach = delivery.new.groupBy("actor").agg(*named(since=F.min(time) - pause, until=F.max(time) + pause))
+            is_near = (F.col("last_event_at") >= F.col("since")) & (F.col("first_event_at") <= F.col("until"))
+            nearby = stage_if_large(lookup(table.read(), reach, ["actor"]).where(is_near).select(*pieces.columns))
+            pieces = stack(pieces, nearby)
+        sums = {name: F.sum(name) for name in counts}
+        sessions = merge_periods(pieces, ["actor"], ("first_event_at", "last_event_at"), gap, **sums)
+        table.apply(delivery.number, sessions.toDF(*pieces.columns), cleared=nearby)
+
+    events = log.where(F.col("actor_type") == ANALYST).select("id", LOAD_TIME, "actor", "created_at", "event_type")
+    return LiveTable(table, events.dropna(subset=["actor", "created_at"]), merge)
