@@ -22,6 +22,7 @@ from labeltrail.plans import (
     value,
 )
 from labeltrail.session import build_session
+from labeltrail.sources.scratch import discarding_scratch
 from labeltrail.streaming import jobs as streams
 
 _MODULES = (
@@ -89,12 +90,13 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("source", help="a folder of <table>.parquet, or catalog:<namespace>")
-        command.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are shown")
+        command.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview")
         for option, default in _defaults(job).items():
             _add_option(command, option, default)
     return parser
 
 
+@discarding_scratch()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     arguments = build_parser().parse_args(argv)

@@ -59,5 +59,4 @@ def within(time: Column, start: date | None, end: date | None) -> Column:
 def as_text(time: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, for clients that cannot hold the year 9999."""
     text = time.cast("string")
-    padding = F.substr(F.lit(".000000"), F.length(text) - WHOLE_SECOND_LENGTH + 1)
-    return F.concat(text, padding)
+    return F.concat(text, F.substr(F.lit(".000000"), F.length(text) - WHOLE_SECOND_LENGTH + 1))

@@ -14,7 +14,7 @@ from labeltrail.functions.predicates import is_event
 from labeltrail.functions.rows import named
 from labeltrail.functions.times import instant, open_end
 from labeltrail.learning import matching
-from labeltrail.operators.history import attach_scope_status, full_history, per_history, transaction_events
+from labeltrail.operators.history import attach_scope_status, full_history, per_history
 from labeltrail.operators.intervals import Boundary, pair_starts_with_ends
 from labeltrail.operators.scans import Scan
 from labeltrail.operators.skew import lookup, shuffle_partitions
@@ -34,7 +34,7 @@ LIVE, SOFT_DELETED, ABSENT = range(3)
 cloudpickle.register_pickle_by_value(matching)
 
 
-def learn_change_rates(classified: DataFrame) -> dict[tuple[int, int], float]:
+def learn_change_rates(classified: DataFrame) -> matching.ChangeRates:
     """From single-label histories, the smoothed chance that a value is updated to each other one, or to itself.
 
     Values are given by their hashes.
@@ -57,7 +57,8 @@ def _pair_oldest_first(sequenced: DataFrame, scan: Scan) -> DataFrame:
 
 def _with_snapshot_clues(starts: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add whether the snapshot has the start as a label's last change, and when an INSERT's label last changed."""
-    last_changes = snapshot.groupBy(*TRANSACTION, "label", F.coalesce("updated_at", "created_at").alias("created_at")).agg(
+    changed_at = F.coalesce("updated_at", "created_at")
+    last_changes = snapshot.groupBy(*TRANSACTION, "label", changed_at.alias("created_at")).agg(
         F.min(F.when(F.isnull("_sdc_deleted_at"), LIVE).otherwise(SOFT_DELETED)).alias("seen")
     )
     # Labels made at the same instant cannot be told apart, and give no clue.
@@ -88,7 +89,7 @@ def propose_intervals(events: DataFrame, current_labels: DataFrame, block_size:
         interval_start_event_id=F.col("id"),
         label_value_active_from=F.col("created_at"),
     )
-    blocks = _with_snapshot_clues(first_reading, full_history(transaction_events(current_labels), ambiguous)).select(
+    blocks = _with_snapshot_clues(first_reading, full_history(current_labels, ambiguous)).select(
         *TRANSACTION,
         *named(
             block=F.floor((F.col("turn") - 1) / block_size),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from labeltrail.functions.times import instant
 from labeltrail.learning import ambiguity, examples, origins, segments
 from labeltrail.learning.classifiers import Classifier, held_out_quality
-from labeltrail.operators.attribution import recover_label_ids
 from labeltrail.operators.intervals import with_text_ends
 from labeltrail.parameters import TRAINING_CUTOFF, MaturePeriod
 from labeltrail.plans.lineage import Lineage
@@ -72,7 +71,8 @@ def typology_suggestions(
     classifier = _fit_and_store(warehouse, name, payments.where(teaches), "known_group", examples.TYPOLOGY_INPUTS)
     scored = classifier.likeliest(payments.where(~teaches), "suggested_group", "confidence")
     accuracy = F.avg((known == F.col("suggested_group")).cast("double"))
-    warehouse.table(f"{name}_quality").replace(scored.select(F.count(known).alias("row_count"), accuracy.alias("accuracy")))
+    quality = scored.select(F.count(known).alias("row_count"), accuracy.alias("accuracy"))
+    warehouse.table(f"{name}_quality").replace(quality)
     return scored.select("money_movement_id", known, "suggested_group", "confidence")
 
 
@@ -84,11 +84,10 @@ def profile_segments(spark: SparkSession, source: str) -> DataFrame:
 def ambiguous_history_resolution(spark: SparkSession, source: str) -> DataFrame:
     """Propose likely intervals, each with a confidence, for the histories that the strict rules call ambiguous."""
     lineage = Lineage(spark, source)
-    return with_text_ends(ambiguity.propose_intervals(lineage.events, lineage.sources["current_labels"]))
+    return with_text_ends(ambiguity.propose_intervals(lineage.events, lineage.current_labels))
 
 
 def origin_case_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank the likely origin cases of labels with several same-day cases, or with cases from other days only."""
     lineage = Lineage(spark, source)
-    label_ids = recover_label_ids(lineage.strict_intervals, lineage.sources["current_labels"])
-    return origins.rank_origin_cases(label_ids, lineage.sources["case_bridge"])
+    return origins.rank_origin_cases(lineage.label_ids, lineage.sources["case_bridge"])

@@ -21,8 +21,10 @@ CONTRADICTS_LOG = 1e-6
 MAX_SWEEPS = 100
 SETTLED = 1e-4
 
+ChangeRates = Mapping[tuple[int, int], float]
 
-def _weights(block: dict[str, np.ndarray], change_rates: Mapping[tuple[int, int], float], rare_rate: float) -> np.ndarray:
+
+def _weights(block: dict[str, np.ndarray], change_rates: ChangeRates, rare_rate: float) -> np.ndarray:
     """How much better each end (column) explains each start (row) than its staying active does."""
     values, end_values = block["value"].tolist(), block["end_value"].tolist()
     rates = np.array([[change_rates.get((old, new), rare_rate) for new in end_values] for old in values])
@@ -36,9 +38,8 @@ def _weights(block: dict[str, np.ndarray], change_rates: Mapping[tuple[int, int]
         CONTRADICTS_SNAPSHOT,
     )
     names_it = np.where(block["value"][:, None] == block["end_value"], 1.0, CONTRADICTS_LOG)
-    ended = np.where(
-        block["end_is_update"], rates * timing * SEEN_IF_UPDATED[seen], names_it * unless_updated * SEEN_IF_DELETED[seen]
-    )
+    updated, deleted = rates * timing * SEEN_IF_UPDATED[seen], names_it * unless_updated * SEEN_IF_DELETED[seen]
+    ended = np.where(block["end_is_update"], updated, deleted)
     is_later = block["end_position"] > block["position"][:, None]
     return np.where(is_later, ended / (unless_updated * SEEN_IF_KEPT[seen]), 0.0)
 
@@ -61,7 +62,7 @@ def match_probabilities(weights: np.ndarray) -> np.ndarray:
     return chances
 
 
-def rematch(table: pa.Table, change_rates: Mapping[tuple[int, int], float], rare_rate: float) -> pa.Table:
+def rematch(table: pa.Table, change_rates: ChangeRates, rare_rate: float) -> pa.Table:
     """Deal a block's ``end`` values out again among its ``start`` values, each with a ``confidence``.
 
     Ends choose in event order, each taking its likeliest free start; there always is one.

@@ -35,4 +35,5 @@ def segment_profiles(behaviour: DataFrame, segments: int = SEGMENTS) -> DataFram
     means = assigned.groupBy("segment").agg(F.array(*[F.avg(F.col("point")[axis]) for axis in axes]).alias("mean"))
     distance = F.sqrt(sum((F.col("point")[axis] - F.col("mean")[axis]) ** 2 for axis in axes))
     # There is one mean per segment, whatever the number of customers.
-    return assigned.join(F.broadcast(means), "segment").select(*behaviour.columns, "segment", distance.alias("peer_distance"))
+    with_means = assigned.join(F.broadcast(means), "segment")
+    return with_means.select(*behaviour.columns, "segment", distance.alias("peer_distance"))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.predicates import all_of, is_open, is_unresolved
+from labeltrail.functions.predicates import is_open, is_unresolved
 from labeltrail.functions.rows import named, nulls_last
+from labeltrail.functions.times import open_end
 from labeltrail.operators.intervals import resolved_intervals
-from labeltrail.operators.skew import equals_scattering_nulls, lookup
+from labeltrail.operators.skew import lookup
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import (
     HISTORY_UNRESOLVED,
@@ -20,6 +21,7 @@ from labeltrail.vocabulary import (
     UNIQUE_ORIGIN,
 )
 
+LIFECYCLE_KEY = ["label_lifecycle_key"]
 CASE_COLUMNS = (
     "retained_case_association_count",
     "retained_case_ids",
@@ -58,15 +60,11 @@ def recover_label_ids(intervals: DataFrame, current_labels: DataFrame) -> DataFr
     The log has no label ids, so they are recognised by scope and value. That works only while the
     lifecycle's last interval is open: a label that has been removed never gets its id back.
     """
-    compared = (*SCOPE, "label")
-    live = live_rows(current_labels).select(
-        F.col("id").alias("label_id"), *[F.col(name).alias(f"live_{name}") for name in compared]
-    )
-    same_label = all_of(F.col(name) == F.col(f"live_{name}") for name in compared)
-    return (
-        intervals.where(~F.col("is_relabelled"))
-        .join(live, same_label & is_open(), "left")
-        .select("label_lifecycle_key", "label_id", "lifecycle_created_at", "origin_event_type")
+    keys = [*SCOPE, "label", "label_value_active_to"]
+    live = live_rows(current_labels).where(F.col("label").isNotNull()).withColumn("label_value_active_to", open_end())
+    last_intervals = intervals.where(~F.col("is_relabelled"))
+    return lookup(last_intervals, live.select(*keys, F.col("id").alias("label_id")), keys, "left").select(
+        "label_lifecycle_key", "label_id", "lifecycle_created_at", "origin_event_type"
     )
 
 
@@ -75,7 +73,8 @@ def _associations_per_day(case_bridge: DataFrame) -> DataFrame:
     in_order = F.struct(*nulls_last("created_at", "_sdc_extracted_at"), "id", "dd_case_id")
     return (
         live_rows(case_bridge)
-        .groupBy(F.col("label_id").alias("associated_id"), "dd_case_id", F.to_date("created_at").alias("day"))
+        .where(F.col("label_id").isNotNull())
+        .groupBy("label_id", "dd_case_id", F.to_date("created_at").alias("day"))
         .agg(F.min(in_order).alias("association"))
     )
 
@@ -89,10 +88,9 @@ def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
     case, first = F.col("dd_case_id"), F.col("first_association")
     observed = F.col("origin_event_type") == INSERT
     same_day = observed & (F.col("day") == F.to_date("lifecycle_created_at"))
-    same_id = equals_scattering_nulls(F.col("label_id"), F.col("associated_id"), ["label_lifecycle_key"])
     lifecycles = (
-        label_ids.join(_associations_per_day(case_bridge), same_id, "left")
-        .groupBy("label_lifecycle_key")
+        lookup(label_ids, _associations_per_day(case_bridge), ["label_id"], "left", scatter_nulls_by=LIFECYCLE_KEY)
+        .groupBy(LIFECYCLE_KEY)
         .agg(
             *named(
                 has_id=F.count("label_id") > 0,
@@ -136,13 +134,12 @@ def identify_intervals(histories: DataFrame, label_ids: DataFrame, details: Data
     The published table holds each interval of a lifecycle with k ids k times per id. The audits
     exist to surface those rows, so the multiplicity is kept rather than hidden.
     """
-    key = ["label_lifecycle_key"]
-    found = label_ids.select(*key, "label_id").where(F.col("label_id").isNotNull())
-    identities = found.join(found.groupBy(key).agg(F.count("*").alias("_copies")), key)
+    found = label_ids.select(*LIFECYCLE_KEY, "label_id").where(F.col("label_id").isNotNull())
+    identities = found.join(found.groupBy(LIFECYCLE_KEY).agg(F.count("*").alias("_copies")), LIFECYCLE_KEY)
     if details is not None:
-        identities = identities.join(details, key)
+        identities = identities.join(details, LIFECYCLE_KEY)
     return (
-        lookup(histories, identities, key, "left")
+        lookup(histories, identities, LIFECYCLE_KEY, "left")
         .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
         .withColumn("is_currently_active", F.col("label_id").isNotNull() & is_open())
         .drop("_copies")

@@ -127,6 +127,10 @@ def changes_value() -> Column:
     return is_event(UPDATE) & ~F.col("label").eqNullSafe(F.col("previous_label"))
 
 
+def _first_type() -> Column:
+    return F.when(F.col("event_position") == 1, F.col("event_type"))
+
+
 def _symptoms() -> dict[str, Column]:
     """The aggregates over a sequenced history on which its status rests."""
     active = F.col("active_label_count")
@@ -137,17 +141,17 @@ def _symptoms() -> dict[str, Column]:
         "invalid_update_count": F.count_if(is_event(UPDATE) & (active != 1)),
         "min_count_before": F.min(active - _count_change()),
         "max_count_after": F.max(active),
-        "first_event_type": F.max(F.when(F.col("event_position") == 1, F.col("event_type"))),
+        "opens_with_update": F.bool_or(_first_type() == UPDATE),
+        "opens_without_insert": F.bool_or(_first_type() != INSERT),
     }
 
 
 def _reconstruction_status() -> Column:
-    first_type = F.col("first_event_type")
     all_dated = F.col("undated_count") == 0
     overlapping = F.col("max_count_after") > 1
     return (
-        F.when((first_type == UPDATE) & (F.col("insert_count") == 0) & all_dated, LEFT_CENSORED)
-        .when(~all_dated | (first_type != INSERT) | (F.col("min_count_before") < 0), INCOMPLETE)
+        F.when(F.col("opens_with_update") & (F.col("insert_count") == 0) & all_dated, LEFT_CENSORED)
+        .when(~all_dated | F.col("opens_without_insert") | (F.col("min_count_before") < 0), INCOMPLETE)
         .when(overlapping, F.when(F.col("update_count") > 0, AMBIGUOUS).otherwise(PARALLEL))
         .when(F.col("invalid_update_count") > 0, INCOMPLETE)
         .otherwise(SINGLE)
@@ -179,4 +183,5 @@ def scope_diagnostics(events: DataFrame) -> DataFrame:
         events,
         delete_count=F.count_if(is_event(DELETE)),
         active_count_range=F.max("active_label_count") - F.min("active_label_count"),
+        first_event_type=F.max(_first_type()),
     ).select(*DIAGNOSIS_COLUMNS)

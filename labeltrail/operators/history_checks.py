@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.predicates import has_whole_scope, is_event, is_open, is_unresolved
 from labeltrail.functions.rows import fan_out, named, stack
+from labeltrail.functions.text import typology_group
 from labeltrail.functions.times import as_text, calendar_days
 from labeltrail.operators import scans
 from labeltrail.operators.attribution import live_rows
-from labeltrail.operators.history import (
-    EVENT_ORDER,
-    attach_scope_status,
-    classify_histories,
-    per_history,
-    transaction_events,
-)
+from labeltrail.operators.history import EVENT_ORDER, attach_scope_status, classify_histories, full_history, per_history
 from labeltrail.operators.intervals import LENIENT_TRANSACTION, pair_leniently, pair_strictly
 from labeltrail.operators.scans import Scan, by_group
 from labeltrail.operators.skew import lookup
-from labeltrail.vocabulary import INSERT, SCOPE, TRANSACTION, UPDATE
+from labeltrail.sources.scratch import stage, stage_if_large
+from labeltrail.vocabulary import FRAUD_GROUP, INSERT, SCOPE, TRANSACTION, UPDATE
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -108,9 +104,10 @@ def lenient_strict_differences(events: DataFrame) -> DataFrame:
 def snapshot_drift(histories: DataFrame, current_labels: DataFrame) -> DataFrame:
     """Where the labels that the log leaves active differ from the live ones in the snapshot.
 
-    Unresolved histories imply no present state and are skipped. ``histories`` is read twice.
+    Both must cover the same team and entity types. Unresolved histories imply no present state and
+    are skipped. ``histories`` is read twice.
     """
-    live = transaction_events(live_rows(current_labels)).where(has_whole_scope())
+    live = live_rows(current_labels).where(has_whole_scope())
     claims = stack(
         histories.where(is_open()).select(*TRANSACTION, "label", F.lit(True).alias("from_log")),
         live.select(*TRANSACTION, "label", F.lit(False).alias("from_log")),
@@ -150,3 +147,33 @@ def late_events(events: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def replay_impact(events: DataFrame) -> DataFrame:
+    """Every history in which an event was delivered more than once, with its status with and without the copies."""
+    repeated = events.groupBy("id", *SCOPE).count().where(F.col("count") > 1)
+    histories = stage(full_history(events, stage_if_large(repeated)))
+    as_logged = classify_histories(histories, row_count=F.count("*"))
+    once_each = classify_histories(histories.distinct(), event_count=F.count("*"))
+    return as_logged.select(*TRANSACTION, "row_count", "reconstruction_status").join(
+        once_each.select(*TRANSACTION, "event_count", F.col("reconstruction_status").alias("status_without_copies")),
+        list(TRANSACTION),
+    )
+
+
+def label_spellings(events: DataFrame) -> DataFrame:
+    """Labels that differ from a commoner one only in case, surrounding spaces or Unicode form.
+
+    The models compare labels exactly, so such a label is reported as a typology of its own, and a
+    misspelt fraud label counts towards SAR value.
+    """
+    reading = F.collate(F.trim("label"), "UNICODE_CI").alias("reading")
+    spellings = events.dropna(subset="label").groupBy("label").agg(F.count("*").alias("event_count"), reading)
+    commonest = F.min(F.struct(-F.col("event_count"), "label"))["label"]
+    usual = spellings.groupBy("reading").agg(*named(usual_label=commonest, usual_event_count=F.max("event_count")))
+    escapes = (F.upper(typology_group(F.trim("label"))) == FRAUD_GROUP) & (typology_group() != FRAUD_GROUP)
+    return (
+        spellings.join(usual, "reading")
+        .where(F.col("label") != F.col("usual_label"))
+        .select("label", "event_count", "usual_label", "usual_event_count", escapes.alias("escapes_fraud_rule"))
+    )

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labeltrail.functions.money import share, total_value
+from labeltrail.functions.money import TOTAL_TYPE, share, total_value
 from labeltrail.functions.rows import named, stack
 from labeltrail.operators import scans
-from labeltrail.operators.fact import supports_value
+from labeltrail.operators.fact import FACT_MAXIMA, action_fact, supports_value
 from labeltrail.operators.linking import flag_label_delay, link_cases
 from labeltrail.operators.routes import ROUTE_KEY, with_route_key
 from labeltrail.operators.scans import Scan, by_group
+from labeltrail.operators.skew import lookup
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP
 
@@ -36,7 +37,8 @@ def linkage_funnel(
     """
     is_fraud = F.col("typology_group_raw").eqNullSafe(FRAUD_GROUP)
     keyed = with_route_key(intervals).withColumn("is_followed", ~is_fraud)
-    reached = keyed.join(routed.withColumn("is_followed", F.lit(True)), [*ROUTE_KEY, "is_followed"], "left")
+    followed = routed.withColumn("is_followed", F.lit(True))
+    reached = lookup(keyed, followed, [*ROUTE_KEY, "is_followed"], "left", scatter_nulls_by=["entity_id"])
     attempts = link_cases(flag_label_delay(reached), cases, busy_profiles, "left")
     hurdles = [
         F.col("is_followed"),
@@ -115,3 +117,13 @@ def nearest_cases(attempted: DataFrame, cases: DataFrame) -> DataFrame:
             next_case_at=F.col("next.at"),
         ),
     )
+
+
+def disputed_payments(links: DataFrame) -> DataFrame:
+    """Counted payments whose supporting rows disagree, with the range that the fact's maxima hide."""
+    lowest = dict(zip(("lowest_profile_id", "earliest_completed_at", "lowest_amount_gbp"), FACT_MAXIMA, strict=True))
+    fact = action_fact(links, **{low: F.min(high) for low, high in lowest.items()})
+    in_doubt = (F.col("action_amount_gbp") - F.col("lowest_amount_gbp")).cast(TOTAL_TYPE)
+    return fact.where(F.greatest(*[F.col(low) < F.col(high) for low, high in lowest.items()])).select(
+        "money_movement_id", *FACT_MAXIMA, *lowest, in_doubt.alias("value_in_doubt_gbp")
+    )

@@ -13,7 +13,7 @@ from labeltrail.functions.times import calendar_days, midnight
 from labeltrail.operators.ranges import join_points
 from labeltrail.operators.routes import MOVEMENT_ATTRIBUTES, ROUTE_KEY, bridge_path, with_route_key
 from labeltrail.operators.scans import by_group
-from labeltrail.operators.skew import equals_scattering_nulls, every_salt, is_hot, lookup, one_salt
+from labeltrail.operators.skew import every_salt, is_hot, lookup, one_salt
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP, MAX_LABEL_DELAY_DAYS
 
@@ -45,10 +45,8 @@ def exclude_typology(intervals: DataFrame, group: str = FRAUD_GROUP) -> DataFram
 
 def attach_movements(intervals: DataFrame, payments: DataFrame) -> DataFrame:
     """Each interval with every payment that its transaction leads to."""
-    return (
-        with_route_key(intervals)
-        .join(payments, ROUTE_KEY)
-        .select(*intervals.columns, bridge_path(), "money_movement_id", "transaction_profile_id", *MOVEMENT_ATTRIBUTES)
+    return lookup(with_route_key(intervals), payments, ROUTE_KEY, scatter_nulls_by=["entity_id"]).select(
+        *intervals.columns, bridge_path(), "money_movement_id", "transaction_profile_id", *MOVEMENT_ATTRIBUTES
     )
 
 
@@ -90,17 +88,14 @@ def link_cases(
     ``busy_profiles`` comes from ``hot_keys`` on a profile id. Their payments are spread over all
     tasks; any other skew is left to Spark's adaptive join.
     """
-    spread_by = ["entity_id", "label_value_active_from"]
-    same_owner = F.col("transaction_profile_id") == F.col("profile_id")
-    if how == "left":
-        same_owner = equals_scattering_nulls(F.col("transaction_profile_id"), F.col("profile_id"), spread_by)
+    owner, spread_by = "transaction_profile_id", ["entity_id", "label_value_active_from"]
+    keys, cases = [owner], cases.withColumnRenamed("profile_id", owner)
     if busy_profiles:
-        spark, is_busy = labelled.sparkSession, is_hot(["transaction_profile_id"], busy_profiles)
+        spark, is_busy = labelled.sparkSession, is_hot([owner], busy_profiles)
         labelled = labelled.withColumn("_salt", one_salt(spark, is_busy, spread_by))
-        cases = cases.withColumn("_case_salt", every_salt(spark, is_hot(["profile_id"], busy_profiles)))
-        same_owner &= F.col("_salt") == F.col("_case_salt")
-    links = join_points(labelled, cases, same_owner, ACTIVE_PERIOD, "case_link_timestamp", how)
-    return links.drop("profile_id", "_salt", "_case_salt")
+        keys, cases = [owner, "_salt"], cases.withColumn("_salt", every_salt(spark, is_busy))
+    links = join_points(labelled, cases, keys, ACTIVE_PERIOD, "case_link_timestamp", how, scatter_nulls_by=spread_by)
+    return links.drop("_salt")
 
 
 def rank_case_links(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named, stack
 from labeltrail.operators.skew import lookup
-from labeltrail.sources.scratch import stage, stage_and_count
+from labeltrail.sources.scratch import stage
 
 # The weight of a customer's own record against that of the cases they are in.
 OWN_WEIGHT = 0.5
@@ -57,8 +57,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     grows with the logarithm of a chain's length.
     """
     while True:
-        edges, moved = stage_and_count(_hook_smaller_neighbours(_hook_larger_neighbours(edges)), F.col("moved"))
-        if not moved:
+        edges = stage(_hook_smaller_neighbours(_hook_larger_neighbours(edges)))
+        if edges.where("moved").isEmpty():
             return edges.drop("moved")
 
 
@@ -92,10 +92,10 @@ def hops_to_reported(memberships: DataFrame) -> DataFrame:
     levels = []
     for hops in count():
         best = offers.groupBy("profile_id").agg(F.min(nearest).alias(nearest))
-        state, reached = stage_and_count(lookup(pending, best, ["profile_id"], "left"), is_reached)
+        state = stage(lookup(pending, best, ["profile_id"], "left"))
         pending = state.where(~is_reached).select("profile_id", "case_id_inv")
         levels.append(state.where(is_reached).select("profile_id", F.lit(hops).alias("hops"), nearest))
-        if not reached:
+        if levels[-1].isEmpty():
             return stack(*levels, pending.select("profile_id")).distinct()
         frontier = state.where(is_reached).groupBy("case_id_inv").agg(F.min(nearest).alias(nearest))
         offers = lookup(pending, frontier, ["case_id_inv"])
@@ -124,8 +124,8 @@ def propagate_risk(memberships: DataFrame, tolerance: float = RISK_TOLERANCE) ->
     """
     smoothed_rate = (F.count_if("is_reported") + 1) / (F.count("*") + 2)
     own = memberships.groupBy("profile_id").agg(smoothed_rate.alias("own_risk"))
-    members, size = stage_and_count(lookup(memberships, own, ["profile_id"]), F.lit(True))
-    *coefficients, leading = _series_coefficients(size, tolerance)
+    members = stage(lookup(memberships, own, ["profile_id"]))
+    *coefficients, leading = _series_coefficients(members.count(), tolerance)
     profile = ["profile_id", "own_risk"]
     risk = members.select(*profile, (leading * F.col("own_risk")).alias("network_risk")).distinct()
     for steps in batched(reversed(coefficients), STEPS_PER_STAGE):

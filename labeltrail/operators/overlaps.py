@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.predicates import all_of, has_duration, is_open
+from labeltrail.functions.predicates import has_duration, is_open
 from labeltrail.functions.rows import named, stack
 from labeltrail.functions.times import as_text, open_end
 from labeltrail.operators import scans
@@ -36,16 +36,10 @@ def _overlapping_labels(ranges: DataFrame, holder: Sequence[str]) -> DataFrame:
     a start lies inside at most one period per label, however many intervals the holder has.
     """
     periods = stage(merge_periods(ranges, [*holder, "label"], ACTIVE_PERIOD))
-    starts = periods.select(*[F.col(name).alias(f"other_{name}") for name in (*holder, "label", "period_from")])
-    same_holder = all_of(F.col(name) == F.col(f"other_{name}") for name in holder)
+    starts = periods.select(*holder, *named(other_label=F.col("label"), other_start=F.col("period_from")))
     overlaps = join_points(
-        periods,
-        starts,
-        same_holder & (F.col("label") != F.col("other_label")),
-        ("period_from", "period_to"),
-        "other_period_from",
-        cell_bits=SECONDS_TO_MONTHS,
-    )
+        periods, starts, holder, ("period_from", "period_to"), "other_start", cell_bits=SECONDS_TO_MONTHS
+    ).where(F.col("label") != F.col("other_label"))
     pair = named(label_a=F.least("label", "other_label"), label_b=F.greatest("label", "other_label"))
     return overlaps.select(*holder, *pair).distinct()
 
@@ -84,7 +78,7 @@ def cross_team_overlaps(intervals: DataFrame, team: str = TEAM) -> DataFrame:
     overlap_at = F.when(F.col("earlier_reach") > start, start).when(F.col("next_start") < end, F.col("next_start"))
     both_open = is_open() & (F.greatest("earlier_reach", "later_reach") == open_end())
     return (
-        by_group(stage_if_large(ranges), entity, ["label_value_active_from"], against_ours)
+        by_group(stage_if_large(ranges), entity, ["label_value_active_from", "team"], against_ours)
         .where(overlap_at.isNotNull())
         .groupBy(*entity, F.col("team").alias("other_team"))
         .agg(*named(first_overlap_at=F.min(overlap_at), still_overlapping=F.bool_or(both_open)))

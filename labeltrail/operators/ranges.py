@@ -10,6 +10,7 @@ from labeltrail.functions.rows import fan_out, named
 from labeltrail.functions.times import epoch_seconds
 from labeltrail.operators import scans
 from labeltrail.operators.scans import Scan, by_group
+from labeltrail.operators.skew import lookup
 
 # Nested calendars, finest first, as the binary logarithm of a cell's length in seconds.
 DAYS_TO_MONTHS = (17, 23)
@@ -20,13 +21,14 @@ _ALL_TIME = 0
 def join_points(
     intervals: DataFrame,
     points: DataFrame,
-    on: Column,
+    keys: Sequence[str],
     bounds: tuple[str, str],
     at: str,
     how: str = "inner",
     cell_bits: Sequence[int] = DAYS_TO_MONTHS,
+    scatter_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join each interval to the points that match it ``on`` equal keys and lie in ``[start, end)``.
+    """A ``lookup`` from each interval to the points with its keys that lie in ``[start, end)``.
 
     An interval is filed under the smallest calendar cell that holds it whole, and a point under
     one cell of every size (hierarchical binning: Kent et al., Genome Research 12, 2002). The cell
@@ -40,13 +42,13 @@ def join_points(
 
     shared = [F.when(first == last, first) for first, last in zip(cells("_first"), cells("_last"), strict=True)]
     intervals = intervals.withColumns({"_first": epoch_seconds(start), "_last": epoch_seconds(end)}).withColumn(
-        "_interval_cell", F.coalesce(*shared, F.lit(_ALL_TIME))
+        "_cell", F.coalesce(*shared, F.lit(_ALL_TIME))
     )
     points = points.withColumn("_second", epoch_seconds(time)).withColumn(
-        "_point_cell", F.explode(F.array(*cells("_second"), F.lit(_ALL_TIME)))
+        "_cell", F.explode(F.array(*cells("_second"), F.lit(_ALL_TIME)))
     )
-    matches = on & (F.col("_interval_cell") == F.col("_point_cell")) & (start <= time) & (time < end)
-    return intervals.join(points, matches, how).drop("_first", "_last", "_interval_cell", "_second", "_point_cell")
+    joined = lookup(intervals, points, [*keys, "_cell"], how, (start <= time) & (time < end), scatter_nulls_by)
+    return joined.drop("_first", "_last", "_second", "_cell")
 
 
 def merge_periods(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import fan_out
 from labeltrail.functions.text import exact_number, whole_number
+from labeltrail.operators.skew import lookup
 from labeltrail.vocabulary import (
     BRIDGE_PATHS,
     CARD,
@@ -16,8 +17,8 @@ from labeltrail.vocabulary import (
     WITHDRAWAL,
 )
 
-# A transaction, once its id has been read as a number.
-ROUTE_KEY = ["entity_type", "entity_number"]
+# A transaction, once its id has been read as a number. Joins sort fastest with the number first.
+ROUTE_KEY = ["entity_number", "entity_type"]
 
 MOVEMENT_ATTRIBUTES = (
     "action_completed_at_timestamp",
@@ -75,7 +76,7 @@ def movement_routes(action_steps: DataFrame, direct_debits: DataFrame) -> DataFr
 def resolve_entities(events: DataFrame, routes: DataFrame) -> DataFrame:
     """Each labelled transaction id with every movement it leads to, and the route taken."""
     entities = with_route_key(events.select("entity_type", "entity_id").distinct())
-    return entities.join(routes, ROUTE_KEY).select(
+    return lookup(entities, routes, ROUTE_KEY, scatter_nulls_by=["entity_id"]).select(
         "entity_type", "entity_id", F.col("money_movement_id").cast("string"), bridge_path()
     )
 

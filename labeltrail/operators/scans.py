@@ -171,10 +171,10 @@ def by_group(
 ) -> DataFrame:
     """Apply ``work`` to all groups of ``rows``, each in ascending ``order`` with nulls last.
 
-    ``work`` receives rows and a scan over them, and must treat groups independently. Ordinary
-    groups are shuffled once, on ``keys`` or on the subset ``shuffle_on``, and later groupings that
-    include those columns reuse the layout. Large input is read more than once, so stage it first
-    if it is costly to compute.
+    ``work`` receives rows and a scan over them, and must treat groups independently. Rows that tie
+    in ``order`` may come in another order on each pass. Ordinary groups are shuffled once, on
+    ``keys`` or on the subset ``shuffle_on``, and later groupings that include those columns reuse
+    the layout. Large input is read more than once, so stage it first if it is costly to compute.
     """
     hot = hot_keys(rows, keys)
     ordinary = (rows.where(~is_hot(keys, hot)) if hot else rows).repartition(*(shuffle_on or keys))

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labeltrail.functions.predicates import all_of
 from labeltrail.sources.scratch import is_small
 
 HOT_ROWS_SETTING = "spark.labeltrail.hotKeyRows"
@@ -70,17 +69,36 @@ def every_salt(spark: SparkSession, is_hot_row: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.when(is_hot_row, piece_count(spark) - 1).otherwise(0)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    scatter_nulls_by: Sequence[str] = (),
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key. Null matches null.
 
     Spark splits a skewed partition only where both sides are shuffled for the join and nothing
     after it relies on that layout. A plain join to a per-key aggregate fails the first condition
-    and one before a grouping fails the second. Null-safe keys are partitioned in a way of their
-    own, so this join always meets both.
+    and one before a grouping fails the second. This join is laid out by a hash of the keys, so it
+    meets both, and it sorts on one number instead of on long, near-identical text.
+
+    Where ``table`` has no null in its first key, the rows that have one match nothing. Naming columns
+    in ``scatter_nulls_by`` spreads those rows over all tasks.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"keys must have the same type on both sides to hash alike: {unlike}")
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    digest = F.xxhash64(*keys)
+    if scatter_nulls_by:
+        digest = F.when(F.isnull(keys[0]), F.xxhash64(*scatter_nulls_by)).otherwise(digest)
+    # Unlike a conjunction, ``least`` is not taken apart into further join keys.
+    same_keys = F.least(F.lit(True), *[F.equal_null(key, other) for key, other in renamed.items()])
+    matches = (digest == F.xxhash64(*renamed.values())) & same_keys
+    joined = rows.join(table.withColumnsRenamed(renamed), matches if condition is None else matches & condition, how)
+    return joined.drop(*renamed.values())
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,12 +117,3 @@ def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
         may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
         rows = rows.join(F.broadcast(words), may_occur, "left_semi")
     return lookup(rows, wanted.distinct(), keys, "left_semi")
-
-
-def equals_scattering_nulls(key: Column, other: Column, scatter_by: Sequence[str]) -> Column:
-    """The condition ``key = other`` on integer keys, for a left join in which many keys are null.
-
-    Null keys match nothing, yet they would all be shuffled to one task. Here each takes a stand-in
-    hashed from its own ``scatter_by`` columns.
-    """
-    return (F.coalesce(key, F.xxhash64(*scatter_by)) == other) & key.isNotNull()

@@ -1,12 +1,13 @@
 """Checks on the source tables themselves, to run before a rebuild."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import named, stack
+from labeltrail.functions.rows import fan_out, named, stack
 from labeltrail.sources.reader import Sources
 
 
@@ -30,26 +31,34 @@ RELATIONS = (
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact numbers of rows, nulls and distinct values for every column of every table."""
-    spark = next(iter(tables.values())).sparkSession
-    columns, cells = [], []
-    for name, table in tables.items():
-        values = F.posexplode(F.array(*[F.col(column).cast("string") for column in table.columns]))
-        cells.append(table.select(values).select((F.col("pos") + len(columns)).alias("id"), "col"))
-        columns += [(name, column) for column in table.columns]
+    """Exact numbers of rows, nulls and distinct values for every column of every table.
+
+    All columns of one type are counted together, as rows of a column's number and a value.
+    """
+    columns = [(name, column, kind) for name, table in tables.items() for column, kind in table.dtypes]
+    cells: dict[str, dict[str, list[dict]]] = defaultdict(lambda: defaultdict(list))
+    for number, (name, column, kind) in enumerate(columns):
+        cells[kind][name].append({"id": number, "value": F.col(column)})
+    frequencies = [
+        stack(*[tables[name].select(fan_out(rows)) for name, rows in of_type.items()])
+        .groupBy("id", "value")
+        .count()
+        .select("id", "count", F.isnull("value").alias("is_null"))
+        for of_type in cells.values()
+    ]
     # A count of zero per column keeps the columns of an empty table in the result.
-    zeros = spark.range(0, len(columns), numPartitions=1).withColumn("count", F.lit(0))
-    table_names, column_names = (F.lit(list(names)) for names in zip(*columns, strict=True))
+    zeros = frequencies[0].sparkSession.range(0, len(columns), numPartitions=1).withColumn("count", F.lit(0))
+    table_names, column_names, _ = (F.lit(list(names)) for names in zip(*columns, strict=True))
     return (
-        stack(stack(*cells).groupBy("id", "col").count(), zeros)
+        stack(*frequencies, zeros)
         .groupBy("id")
         .agg(
             *named(
                 table_name=table_names[F.col("id")],
                 column_name=column_names[F.col("id")],
                 row_count=F.sum("count"),
-                null_count=F.sum(F.when(F.isnull("col"), F.col("count"))),
-                distinct_count=F.count("col"),
+                null_count=F.sum(F.when(F.col("is_null"), F.col("count")).otherwise(0)),
+                distinct_count=F.count_if(~F.col("is_null")),
             )
         )
         .drop("id")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.money import TOTAL_TYPE, share, total_value
 from labeltrail.functions.rows import fan_out, named, stack
-from labeltrail.functions.times import calendar_months, month_start
+from labeltrail.functions.times import calendar_days, calendar_months, month_start
 from labeltrail.operators import scans
 from labeltrail.operators.fact import action_fact, has_alert_type, supports_value
-from labeltrail.operators.linking import link_cases
+from labeltrail.operators.linking import externally_reported, link_cases
 from labeltrail.operators.scans import Scan, by_group
 from labeltrail.operators.skew import lookup
 from labeltrail.parameters import MaturePeriod
@@ -243,3 +243,53 @@ def trailing_value(fact: DataFrame, span: timedelta = timedelta(days=90)) -> Dat
         "trailing_count",
         F.col("trailing_value").cast(TOTAL_TYPE).alias("trailing_value_gbp"),
     )
+
+
+def origin_case_value(labelled: DataFrame, attribution: DataFrame) -> DataFrame:
+    """For each case in which labels clearly originated, the payments under those labels, each once.
+
+    ``labelled`` holds strict intervals with their payments. This link is direct: the label was
+    made in the case, which a link by owner and time cannot show.
+    """
+    case = F.col("candidate_origin_case_id")
+    origins = attribution.where(case.isNotNull()).select("label_lifecycle_key", case.alias("dd_case_id"))
+    return (
+        lookup(labelled, origins, ["label_lifecycle_key"])
+        .groupBy("dd_case_id", "money_movement_id")
+        .agg(
+            *named(
+                amount=F.max("action_amount_gbp"),
+                in_time=F.bool_or("included_in_90d_sar_value"),
+                labelled_at=F.min("label_created_at"),
+            )
+        )
+        .groupBy("dd_case_id")
+        .agg(
+            *named(
+                first_labelled_at=F.min("labelled_at"),
+                movement_count=F.count("*"),
+                value_gbp=total_value("amount"),
+                value_within_90_days_gbp=total_value(F.when(F.col("in_time"), F.col("amount"))),
+            )
+        )
+    )
+
+
+def report_lead_times(links: DataFrame) -> DataFrame:
+    """By month of filing, the days from a subject's first linked payment and label to the report."""
+    reports = (
+        externally_reported(links)
+        .where(F.col("external_report_date").isNotNull())
+        .groupBy("transaction_profile_id", "case_id_inv", "external_report_date")
+        .agg(*named(paid_at=F.min("action_completed_at_timestamp"), labelled_at=F.min("label_created_at")))
+    )
+    since_payment, since_label = (calendar_days(start, "external_report_date") for start in ("paid_at", "labelled_at"))
+    # An exact percentile keeps a count per distinct number of days, which the calendar bounds.
+    return reports.groupBy(month_start("external_report_date").alias("report_month")).agg(
+        *named(
+            report_count=F.count("*"),
+            median_days_since_payment=F.median(since_payment),
+            median_days_since_label=F.median(since_label),
+            p90_days_since_label=F.percentile(since_label, 0.9),
+        )
+    )

@@ -4,13 +4,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labeltrail.operators import fact, history, intervals, linking, routes
+from labeltrail.operators import attribution, fact, history, intervals, linking, routes
 from labeltrail.operators.skew import hot_keys
 from labeltrail.sources.reader import Sources
 
 
 class Lineage:
-    """Lazy intermediate results. Nothing is stored, so Spark reads only what the final result uses."""
+    """Lazy intermediate results. Nothing is stored, so Spark reads only what the final result uses.
+
+    Assigning to a property replaces that result for everything derived from it afterwards.
+    """
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.sources = Sources(spark, source)
@@ -40,6 +43,16 @@ class Lineage:
         """Strict intervals alone."""
         return intervals.strict_intervals(self.events)
 
+    @cached_property
+    def current_labels(self) -> DataFrame:
+        """The snapshot's rows on the same transactions."""
+        return history.transaction_events(self.sources["current_labels"])
+
+    @cached_property
+    def label_ids(self) -> DataFrame:
+        """Strict lifecycles with their lasting label ids."""
+        return attribution.recover_label_ids(self.strict_intervals, self.current_labels)
+
     @cached_property
     def routes(self) -> DataFrame:
         """Routes from transactions to movements."""
@@ -48,6 +61,7 @@ class Lineage:
     @cached_property
     def payments(self) -> DataFrame:
         """Routes that end at an eligible movement, with its attributes."""
+        self.sources.open("action_steps", "direct_debits", "movements")
         return routes.routed_payments(self.routes, self.sources["movements"])
 
     @cached_property
@@ -63,6 +77,7 @@ class Lineage:
     @cached_property
     def cases(self) -> DataFrame:
         """One row per profile and investigation."""
+        self.sources.open("case_subjects", "case_base")
         return linking.case_link_times(self.sources["case_subjects"], self.sources["case_base"])
 
     @cached_property
@@ -84,8 +99,12 @@ class Lineage:
         """One row per payment that counts towards SAR value."""
         return fact.action_fact(self.links)
 
+    @cached_property
+    def strict_labelled(self) -> DataFrame:
+        """Non-fraud strict intervals with their payments."""
+        return linking.labelled_movements(fact.as_linkable(self.strict_intervals), self.payments)
+
     @cached_property
     def strict_fact(self) -> DataFrame:
         """The fact as it is when only defensible histories count."""
-        labelled = linking.labelled_movements(fact.as_linkable(self.strict_intervals), self.payments)
-        return fact.action_fact(self.link(labelled))
+        return fact.action_fact(self.link(self.strict_labelled))

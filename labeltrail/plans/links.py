@@ -9,6 +9,11 @@ from labeltrail.operators.intervals import with_text_ends
 from labeltrail.plans.lineage import Lineage
 
 
+def _labelled_in_full(lineage: Lineage) -> DataFrame:
+    """Where every column is wanted, a plain ``distinct`` is the cheaper way to drop repeated intervals."""
+    return linking.labelled_movements(lineage.lenient_intervals.distinct(), lineage.payments)
+
+
 def entity_movement_links(spark: SparkSession, source: str) -> DataFrame:
     """Labelled transfer, card and direct-debit ids with the movements they lead to, and by which route."""
     lineage = Lineage(spark, source)
@@ -22,7 +27,7 @@ def eligible_movements(spark: SparkSession, source: str) -> DataFrame:
 
 def labelled_movements(spark: SparkSession, source: str) -> DataFrame:
     """Non-fraud label intervals with their payments, flagged if the label came within 90 days."""
-    return with_text_ends(Lineage(spark, source).labelled)
+    return with_text_ends(_labelled_in_full(Lineage(spark, source)))
 
 
 def case_link_times(spark: SparkSession, source: str) -> DataFrame:
@@ -37,4 +42,26 @@ def canonical_case(spark: SparkSession, source: str, order: Sequence[Column | st
 
 def externally_reported_links(spark: SparkSession, source: str) -> DataFrame:
     """The links to cases that were reported to the authorities, still ranked among all linked cases."""
-    return with_text_ends(linking.externally_reported(linking.rank_case_links(Lineage(spark, source).links)))
+    lineage = Lineage(spark, source)
+    ranked = linking.rank_case_links(lineage.link(_labelled_in_full(lineage)))
+    return with_text_ends(linking.externally_reported(ranked))
+
+
+def strict_case_links(spark: SparkSession, source: str) -> DataFrame:
+    """The trail behind the strict fact: each defensible non-fraud interval with its payments and their cases."""
+    lineage = Lineage(spark, source)
+    return lineage.link(lineage.strict_labelled).select(
+        "label_lifecycle_key",
+        "label_value_interval_key",
+        "label",
+        "reconstruction_status",
+        "bridge_path",
+        "money_movement_id",
+        *fact.FACT_MAXIMA,
+        "action_to_label_days",
+        "included_in_90d_sar_value",
+        "case_id_inv",
+        "is_externally_reported",
+        "subject_alert_type_enhanced",
+        "case_link_timestamp",
+    )

@@ -15,7 +15,7 @@ from labeltrail.operators.intervals import with_text_ends
 from labeltrail.parameters import MaturePeriod, Sample
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.schemas import SCHEMAS
-from labeltrail.sources.scratch import stage
+from labeltrail.sources.scratch import discarding_scratch, stage
 from labeltrail.sources.warehouse import Run, Warehouse
 
 EVIDENCE_SOURCES = ("change_log", "current_labels", "case_bridge")
@@ -38,6 +38,7 @@ class Models:
         self.sample = sample
         self.period = period
 
+    @discarding_scratch()
     def replace(self, derive: Callable[[], DataFrame]) -> DataFrame:
         """Derive a table afresh and store it."""
         return self.warehouse.table(derive.__name__).replace(derive())
@@ -66,7 +67,7 @@ class Models:
 
     def label_evidence_sample(self) -> DataFrame:
         """The evidence of the sampled scopes."""
-        snapshots = self.sources["current_labels"], self.sources["case_bridge"]
+        snapshots = self.lineage.current_labels, self.sources["case_bridge"]
         events = stage(sampling.sampled_histories(self.lineage.events, self.sample))
         return attribution.label_evidence(stage(intervals.strict_histories(events)), *snapshots)
 
@@ -82,7 +83,7 @@ class Models:
     def store_label_evidence(self) -> DataFrame:
         """Build the evidence of the whole log in four stored stages, skipping those of an interrupted run."""
         run = Run(self.warehouse, "label_evidence", self.sources.describe(*EVIDENCE_SOURCES))
-        labels, bridge = self.sources["current_labels"], self.sources["case_bridge"]
+        labels, bridge = self.lineage.current_labels, self.sources["case_bridge"]
         histories = run.step("strict_histories", lambda: self.lineage.strict_histories)
         resolved = intervals.resolved_intervals(histories)
         label_ids = run.step("lifecycle_label_ids", lambda: attribution.recover_label_ids(resolved, labels))

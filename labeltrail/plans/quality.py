@@ -14,6 +14,7 @@ from labeltrail.vocabulary import TRANSACTION
 def source_table_profile(spark: SparkSession, source: str) -> DataFrame:
     """Check all nine sources against their schemas, and count each column's nulls and distinct values."""
     sources = Sources(spark, source)
+    sources.open(*SCHEMAS)
     return source_checks.profile_columns({name: sources[name] for name in SCHEMAS})
 
 
@@ -46,14 +47,14 @@ def snapshot_drift(spark: SparkSession, source: str) -> DataFrame:
     """Every label on which the log's present state and the snapshot disagree."""
     lineage = Lineage(spark, source)
     histories = lineage.strict_histories.select(*TRANSACTION, "label", "label_value_active_to", "reconstruction_status")
-    return history_checks.snapshot_drift(stage(histories), lineage.sources["current_labels"])
+    return history_checks.snapshot_drift(stage(histories), lineage.current_labels)
 
 
 def evidence_violations(spark: SparkSession, source: str) -> DataFrame:
     """The repeated interval keys and the lifecycles with several active rows, so that each can be fixed."""
     lineage = Lineage(spark, source)
     histories = stage(lineage.strict_histories)
-    label_ids = attribution.recover_label_ids(resolved_intervals(histories), lineage.sources["current_labels"])
+    label_ids = attribution.recover_label_ids(resolved_intervals(histories), lineage.current_labels)
     return audit.evidence_violations(attribution.identify_intervals(histories, stage_if_large(label_ids)))
 
 
@@ -73,3 +74,18 @@ def nearest_case_for_unlinked(spark: SparkSession, source: str) -> DataFrame:
     """Labelled payments that no case covers, with the owner's nearest case before and after."""
     lineage = Lineage(spark, source)
     return link_checks.nearest_cases(lineage.link(lineage.labelled, "left"), lineage.cases)
+
+
+def replayed_event_impact(spark: SparkSession, source: str) -> DataFrame:
+    """The histories with events that were delivered twice, and whether the copies alone change their status."""
+    return history_checks.replay_impact(Lineage(spark, source).events)
+
+
+def label_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Labels that are another label spelt differently, and which of them slip past the fraud exclusion."""
+    return history_checks.label_spellings(Lineage(spark, source).events)
+
+
+def disputed_fact_values(spark: SparkSession, source: str) -> DataFrame:
+    """Counted payments whose source rows disagree on owner, time or amount, and the value that is in doubt."""
+    return link_checks.disputed_payments(Lineage(spark, source).links)

@@ -12,7 +12,8 @@ from labeltrail.sources.scratch import stage
 def movement_reconciliation(spark: SparkSession, source: str, period: MaturePeriod = MaturePeriod()) -> DataFrame:
     """The older metric and the fact side by side, movement by movement, over a matured period."""
     lineage = Lineage(spark, source)
-    return reconcile.reconcile(reconcile.counted_by_incumbent(lineage.sources["incumbent_metric"]), lineage.fact, period)
+    current = reconcile.counted_by_incumbent(lineage.sources["incumbent_metric"])
+    return reconcile.reconcile(current, lineage.fact, period)
 
 
 def reconciliation_gap_reasons(spark: SparkSession, source: str, period: MaturePeriod = MaturePeriod()) -> DataFrame:

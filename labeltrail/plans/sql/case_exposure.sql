@@ -5,7 +5,8 @@ WITH subjects AS (
     GROUP BY ALL
 ), claims AS (
     SELECT case_id_inv, amount, count(*) OVER (PARTITION BY money_movement_id) AS cases
-    FROM (SELECT DISTINCT case_id_inv, money_movement_id FROM supporting_links) JOIN counted_payments USING (money_movement_id)
+    FROM (SELECT DISTINCT case_id_inv, money_movement_id FROM supporting_links)
+    JOIN counted_payments USING (money_movement_id)
 )
 SELECT subjects.*, count(amount) AS movement_count, sum(ifnull(amount, 0))::DECIMAL(28, 2) AS value_gbp,
        sum(if(cases = 1, amount, 0))::DECIMAL(28, 2) AS exclusive_value_gbp

@@ -1,28 +1,23 @@
 WITH relations(relation, row_count, filled, dangling) AS (
-    SELECT 'action_steps.action_id', count(*), count(action_id),
-           list(action_id) FILTER (action_id NOT IN (SELECT t.money_movement_id FROM movements t
-                                 WHERE t.money_movement_id IS NOT NULL))
-    FROM action_steps
+    SELECT 'action_steps.action_id', count(*), count(key),
+           list(key) FILTER (NOT EXISTS (FROM movements WHERE money_movement_id = key))
+    FROM (SELECT action_id AS key FROM action_steps)
     UNION ALL
-    SELECT 'incumbent_metric.money_movement_id', count(*), count(money_movement_id),
-           list(money_movement_id) FILTER (money_movement_id NOT IN (SELECT t.money_movement_id FROM movements t
-                                 WHERE t.money_movement_id IS NOT NULL))
-    FROM incumbent_metric
+    SELECT 'incumbent_metric.money_movement_id', count(*), count(key),
+           list(key) FILTER (NOT EXISTS (FROM movements WHERE money_movement_id = key))
+    FROM (SELECT money_movement_id AS key FROM incumbent_metric)
     UNION ALL
-    SELECT 'direct_debits.balance_transaction_id', count(*), count(balance_transaction_id),
-           list(balance_transaction_id) FILTER (balance_transaction_id NOT IN (SELECT t.balance_transaction_id FROM action_steps t
-                                 WHERE t.balance_transaction_id IS NOT NULL))
-    FROM direct_debits
+    SELECT 'direct_debits.balance_transaction_id', count(*), count(key),
+           list(key) FILTER (NOT EXISTS (FROM action_steps WHERE balance_transaction_id = key))
+    FROM (SELECT balance_transaction_id AS key FROM direct_debits)
     UNION ALL
-    SELECT 'case_subjects.case_id_inv', count(*), count(case_id_inv),
-           list(case_id_inv) FILTER (case_id_inv NOT IN (SELECT t.case_id_inv FROM case_base t
-                                 WHERE t.case_id_inv IS NOT NULL))
-    FROM case_subjects
+    SELECT 'case_subjects.case_id_inv', count(*), count(key),
+           list(key) FILTER (NOT EXISTS (FROM case_base WHERE case_id_inv = key))
+    FROM (SELECT case_id_inv AS key FROM case_subjects)
     UNION ALL
-    SELECT 'case_bridge.label_id', count(*), count(label_id),
-           list(label_id) FILTER (label_id NOT IN (SELECT t.id FROM current_labels t
-                                 WHERE t.id IS NOT NULL))
-    FROM case_bridge
+    SELECT 'case_bridge.label_id', count(*), count(key),
+           list(key) FILTER (NOT EXISTS (FROM current_labels WHERE id = key))
+    FROM (SELECT label_id AS key FROM case_bridge)
 )
 SELECT relation, row_count, row_count - filled AS null_count,
        ifnull(list_count(dangling), 0) AS dangling_count, ifnull(len(list_distinct(dangling)), 0) AS dangling_key_count

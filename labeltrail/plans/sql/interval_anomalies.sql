@@ -3,7 +3,7 @@ WITH shown AS (
     SELECT *, unnest([if(label_value_active_to::TIMESTAMP < label_value_active_from, 'REVERSED', NULL),
                       if(label_value_active_to::TIMESTAMP = label_value_active_from, 'EMPTY', NULL),
                       if(label_value_active_from IS NULL, 'UNDATED_START', NULL),
-                      if(label_end_event_id IS NOT NULL AND label_value_active_to LIKE '9999-01-01%', 'UNDATED_END', NULL),
+                      if(label_end_event_id IS NOT NULL AND label_value_active_to >= '9999', 'UNDATED_END', NULL),
                       if(label_uid IS NULL, 'NEVER_CLOSES', NULL),
                       if(starts > 1, 'REPLAYED_START', NULL)]) AS anomaly
     FROM (SELECT *, count(*) OVER (PARTITION BY label_start_event_id) AS starts FROM label_intervals)

@@ -7,10 +7,12 @@ WITH lifecycles AS MATERIALIZED (
 ), removals AS (
     SELECT typology_group, duration_days, count(*) AS removed_count,
            (SELECT count(*) FROM lifecycles o
-            WHERE o.typology_group IS NOT DISTINCT FROM l.typology_group AND o.duration_days >= l.duration_days) AS at_risk_count
+            WHERE o.typology_group IS NOT DISTINCT FROM l.typology_group
+              AND o.duration_days >= l.duration_days) AS at_risk_count
     FROM lifecycles l
     WHERE removed AND duration_days >= 0
     GROUP BY typology_group, duration_days
 )
-SELECT *, product(1 - removed_count / at_risk_count) OVER (PARTITION BY typology_group ORDER BY duration_days) AS survival
+SELECT *,
+       product(1 - removed_count / at_risk_count) OVER (PARTITION BY typology_group ORDER BY duration_days) AS survival
 FROM removals

@@ -1,6 +1,7 @@
 -- uses: strict_spans
 WITH steps AS (
-    SELECT label AS from_label, lead(label) OVER lifecycle AS to_label, (lead(since) OVER lifecycle)::DATE - since::DATE AS days
+    SELECT label AS from_label, lead(label) OVER lifecycle AS to_label,
+           (lead(since) OVER lifecycle)::DATE - since::DATE AS days
     FROM strict_spans
     WINDOW lifecycle AS (PARTITION BY label_lifecycle_key ORDER BY since, interval_start_event_id)
 )

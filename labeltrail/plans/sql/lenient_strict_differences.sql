@@ -4,7 +4,8 @@ SELECT id AS start_event_id,
             WHEN lenient_active_to IS NULL THEN 'STRICT_ONLY'
             ELSE 'END_DIFFERS' END AS difference,
        lenient_active_to, strict_active_to, reconstruction_status
-FROM (SELECT label_start_event_id, max(label_value_active_to) FROM label_intervals GROUP BY ALL) l(id, lenient_active_to)
+FROM (SELECT label_start_event_id, max(label_value_active_to) FROM label_intervals GROUP BY ALL)
+    l(id, lenient_active_to)
 FULL JOIN (SELECT interval_start_event_id, max(label_value_active_to) FROM strict_intervals GROUP BY ALL)
     s(id, strict_active_to) USING (id)
 LEFT JOIN (SELECT DISTINCT id, reconstruction_status FROM classified_events) USING (id)

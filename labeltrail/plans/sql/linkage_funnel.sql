@@ -2,7 +2,8 @@
 WITH outcomes AS (
     SELECT entity_type, concat(label_start_event_id, '-', label_end_event_id) AS pair,
            CASE WHEN typology_group_raw = 'FRAUD' THEN 'FRAUD_EXCLUDED'
-                WHEN NOT EXISTS (FROM entity_movement_links r WHERE r.entity_type = i.entity_type AND r.entity_id = i.entity_id)
+                WHEN NOT EXISTS (FROM entity_movement_links r
+                                 WHERE r.entity_type = i.entity_type AND r.entity_id = i.entity_id)
                 THEN 'NO_ROUTE'
                 WHEN pair NOT IN (SELECT concat(label_start_event_id, '-', label_end_event_id) FROM labelled_movements)
                 THEN 'NO_ELIGIBLE_MOVEMENT'

@@ -6,7 +6,8 @@ WITH RECURSIVE risk(step, profile_id, own_risk, network_risk) AS (
     GROUP BY profile_id
     UNION ALL
     SELECT step + 1, profile_id, own_risk, (own_risk + avg(score)) / 2
-    FROM (SELECT *, avg(network_risk) OVER (PARTITION BY case_id_inv) AS score FROM risk JOIN case_memberships USING (profile_id))
+    FROM (SELECT *, avg(network_risk) OVER (PARTITION BY case_id_inv) AS score
+          FROM risk JOIN case_memberships USING (profile_id))
     WHERE step < 50
     GROUP BY step, profile_id, own_risk
 )

@@ -5,4 +5,5 @@ FROM (VALUES (1, 'label_intervals', (SELECT count(*) FROM label_intervals)),
              (3, 'action_fact', (SELECT count(*) FROM action_fact)),
              (4, 'label_evidence_sample', (SELECT count(*) FROM label_evidence_sample)),
              (5, 'value_comparison', (SELECT count(*) FROM value_comparison)),
-             (6, 'sample_validation_report', (SELECT count(*) FROM sample_validation_report))) jobs(step, job, row_count)
+             (6, 'sample_validation_report', (SELECT count(*) FROM sample_validation_report))
+) jobs(step, job, row_count)

@@ -11,7 +11,8 @@ WITH bases(time_basis, place) AS (
 ), facts AS (
     SELECT place, money_movement_id AS id, max(action_amount_gbp) AS amount
     FROM labelled_movements JOIN timed ON profile_id = transaction_profile_id
-    WHERE included_in_90d_sar_value AND label_value_active_from <= linked_at AND linked_at < label_value_active_to::TIMESTAMP
+    WHERE included_in_90d_sar_value
+      AND label_value_active_from <= linked_at AND linked_at < label_value_active_to::TIMESTAMP
     GROUP BY ALL
 )
 SELECT time_basis, count(id) AS movement_count, sum(ifnull(amount, 0))::DECIMAL(28, 2) AS sar_value_gbp,

@@ -1,21 +1,22 @@
 WITH wide AS (
-    SELECT 'change_log' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM change_log
+    SELECT 'change_log' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM change_log
     UNION ALL BY NAME
-    SELECT 'action_steps' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM action_steps
+    SELECT 'action_steps' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM action_steps
     UNION ALL BY NAME
-    SELECT 'direct_debits' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM direct_debits
+    SELECT 'direct_debits' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM direct_debits
     UNION ALL BY NAME
-    SELECT 'movements' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM movements
+    SELECT 'movements' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM movements
     UNION ALL BY NAME
-    SELECT 'case_subjects' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM case_subjects
+    SELECT 'case_subjects' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM case_subjects
     UNION ALL BY NAME
-    SELECT 'case_base' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM case_base
+    SELECT 'case_base' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM case_base
     UNION ALL BY NAME
-    SELECT 'current_labels' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM current_labels
+    SELECT 'current_labels' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM current_labels
     UNION ALL BY NAME
-    SELECT 'case_bridge' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM case_bridge
+    SELECT 'case_bridge' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM case_bridge
     UNION ALL BY NAME
-    SELECT 'incumbent_metric' AS table_name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM incumbent_metric
+    SELECT 'incumbent_metric' AS name, [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM incumbent_metric
 )
-SELECT table_name, column_name, counts[1] AS row_count, counts[1] - counts[2] AS null_count, counts[3] AS distinct_count
-FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE counts)
+SELECT name AS table_name, column_name,
+       counts[1] AS row_count, counts[1] - counts[2] AS null_count, counts[3] AS distinct_count
+FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE (name)) INTO NAME column_name VALUE counts)

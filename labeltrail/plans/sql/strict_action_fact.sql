@@ -1,13 +1,6 @@
--- uses: strict_spans, entity_movement_links, eligible_rows, case_link_times
+-- uses: strict_case_links
 WITH supporting_links AS (
-    SELECT m.*, profile_id AS transaction_profile_id
-    FROM (SELECT *, min(since) OVER (PARTITION BY label_lifecycle_key) AS born_at FROM strict_spans)
-    JOIN entity_movement_links USING (entity_type, entity_id)
-    JOIN (SELECT DISTINCT * EXCLUDE (aggregation_type) FROM eligible_rows) m USING (money_movement_id)
-    JOIN case_link_times USING (profile_id)
-    WHERE lifecycle_number > 0 AND typology_group IS DISTINCT FROM 'FRAUD'
-      AND born_at::DATE - action_completed_at_timestamp::DATE <= 90
-      AND since <= case_link_timestamp AND case_link_timestamp < until AND subject_alert_type_enhanced IS NOT NULL
+    FROM strict_case_links WHERE included_in_90d_sar_value AND subject_alert_type_enhanced IS NOT NULL
 )
 FROM (
     -- include: action_fact

@@ -7,8 +7,8 @@ WITH pence AS (
     FROM movement_reconciliation
     GROUP BY ROLLUP (comparison_bucket)
 ), rounded AS (
-    SELECT *, sign(newer - older) * sign(older) * ((2000000 * abs(newer - older) + abs(older)) // (2 * abs(nullif(older, 0))))
-              AS millionths
+    SELECT *, sign(newer - older) * sign(older)
+              * ((2000000 * abs(newer - older) + abs(older)) // (2 * abs(nullif(older, 0)))) AS millionths
     FROM pence
 )
 SELECT bucket AS comparison_bucket, money_movement_count,

@@ -7,6 +7,7 @@ WITH cells AS (
         USING (money_movement_id)
     GROUP BY ALL
 )
-SELECT *, (sum(value_gbp) OVER (PARTITION BY completion_month ORDER BY age_months))::DECIMAL(28, 2) AS cumulative_value_gbp,
-       cumulative_value_gbp::DOUBLE / nullif(sum(value_gbp) OVER (PARTITION BY completion_month), 0)::DOUBLE AS developed_share
+SELECT *, (sum(value_gbp) OVER (whole_month ORDER BY age_months))::DECIMAL(28, 2) AS cumulative_value_gbp,
+       cumulative_value_gbp::DOUBLE / nullif(sum(value_gbp) OVER whole_month, 0)::DOUBLE AS developed_share
 FROM cells
+WINDOW whole_month AS (PARTITION BY completion_month)

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.operators import value_reports
+from labeltrail.operators.attribution import attribute_cases
 from labeltrail.parameters import MaturePeriod
 from labeltrail.plans.lineage import Lineage
+from labeltrail.sources.scratch import stage
 
 
 def monthly_sar_value_rate(spark: SparkSession, source: str, period: MaturePeriod = MaturePeriod()) -> DataFrame:
@@ -58,3 +60,17 @@ def top_profiles_by_value(spark: SparkSession, source: str, count: int = 10) ->
 def trailing_profile_value(spark: SparkSession, source: str) -> DataFrame:
     """For every counted payment, its owner's SAR value over the 90 days up to it."""
     return value_reports.trailing_value(Lineage(spark, source).fact)
+
+
+def origin_case_value(spark: SparkSession, source: str) -> DataFrame:
+    """The payment value under the non-fraud labels that clearly originated in each case."""
+    lineage = Lineage(spark, source)
+    # Both the payments and the origins follow from the strict intervals, which are worth computing only once.
+    lineage.strict_intervals = stage(lineage.strict_intervals.drop("label_value_interval_key", "interval_started_by"))
+    attribution = attribute_cases(lineage.label_ids, lineage.sources["case_bridge"])
+    return value_reports.origin_case_value(lineage.strict_labelled, attribution)
+
+
+def report_lead_times(spark: SparkSession, source: str) -> DataFrame:
+    """How long it takes from a suspicious payment, and from its label, to the filed report."""
+    return value_reports.report_lead_times(Lineage(spark, source).links)

@@ -1,5 +1,7 @@
 """Checked access to the source tables, in files or in a catalog."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.sources.files import Folder, input_sizes, join_path
@@ -26,6 +28,12 @@ class Sources:
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def open(self, *tables: str) -> None:
+        """Open and check several tables side by side, since listing a large one takes a while."""
+        unopened = [table for table in tables if table not in self._opened]
+        with ThreadPoolExecutor() as pool:
+            self._opened |= zip(unopened, pool.map(self._open, unopened), strict=True)
+
     def path(self, table: str) -> str | None:
         """Where a table's files lie, or ``None`` if it comes from the catalog."""
         if self.location.startswith(CATALOG_PREFIX):
@@ -39,6 +47,7 @@ class Sources:
 
     def describe(self, *tables: str) -> str:
         """Check the tables and describe their present state, so that a resumed run notices new data."""
+        self.open(*tables)
         return f"{self.location} " + " ".join(f"{table}={input_sizes(self[table])}" for table in tables)
 
     def _open(self, table: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from labeltrail.sources.files import input_sizes, join_path
+from labeltrail.sources.files import Folder, input_sizes, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SMALL_INPUT_SETTING = "spark.labeltrail.smallInputBytes"
@@ -29,21 +31,41 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return join_path(shared, "labeltrail", context.applicationId, uuid.uuid4().hex)
 
 
-def stage(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and return that table, in its own session or another.
+class _ScratchTable(Folder):
+    """A folder under a new random name. It can be pointed nowhere else, so discarding it is always safe."""
 
-    This cuts the lineage, and lets the planner see the result's true size.
-    """
-    folder = new_scratch_folder(frame.sparkSession)
-    frame.write.parquet(folder)
-    return (read_with or frame.sparkSession).read.schema(frame.schema).parquet(folder)
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_scratch_folder(spark))
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+
+_short_lived: ContextVar[list[_ScratchTable]] = ContextVar("short_lived")
 
 
-def stage_and_count(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``stage``, and the number of rows that meet ``condition``, counted while they are written."""
-    seen = Observation()
-    staged = stage(frame.observe(seen, F.count_if(condition).alias("rows")))
-    return staged, seen.get["rows"]
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """On leaving, delete the tables that were staged inside. For steps that store their result elsewhere."""
+    tables: list[_ScratchTable] = []
+    token = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for table in tables:
+            table.discard()
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a scratch table and return that table.
+
+    This cuts the lineage, and lets the planner see the result's true size.
+    """
+    table = _ScratchTable(frame.sparkSession)
+    frame.write.parquet(table.location)
+    _short_lived.get([]).append(table)
+    return frame.sparkSession.read.schema(frame.schema).parquet(table.location)
 
 
 def is_small(frame: DataFrame) -> bool:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.sources.files import join_path
-from labeltrail.sources.scratch import new_scratch_folder
+from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder
 from labeltrail.sources.tables import AppendTable, KeyedTable, VersionedTable
 
 
@@ -44,6 +44,7 @@ class Run:
         self._warehouse = warehouse
         self._stamp = f"{last_step} run {len(warehouse.table(last_step).commits()) + 1} on {inputs}"
 
+    @discarding_scratch()
     def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name``, built first unless this run has built it already."""
         table = self._warehouse.table(name)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labeltrail.operators.intervals import with_text_ends
+from labeltrail.operators.intervals import STRICT_COLUMNS, with_text_ends
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.reader import Sources
 from labeltrail.sources.warehouse import Warehouse
@@ -33,6 +33,11 @@ def stream_label_intervals(spark: SparkSession, source: str, target: str | None
     return with_text_ends(_run(writers.label_intervals, Sources(spark, source), target).drop("last_load"))
 
 
+def stream_strict_intervals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Keep the strict intervals current from a stream of events, retracting those that become indefensible."""
+    return with_text_ends(_run(writers.strict_intervals, Sources(spark, source), target).select(*STRICT_COLUMNS))
+
+
 def stream_history_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Monitor which label histories are exact, left-censored, ambiguous or incomplete as events arrive."""
     return _run(writers.history_status, Sources(spark, source), target)

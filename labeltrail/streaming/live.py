@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from labeltrail.functions.rows import stack
 from labeltrail.operators.incremental import Delivery
+from labeltrail.sources.scratch import discarding_scratch
 from labeltrail.sources.tables import AppendTable, KeyedTable
 
 LOAD_TIME = "_sdc_batched_at"
@@ -32,6 +33,7 @@ class LiveTable:
         """The streaming query, to be started with any trigger."""
         archive = AppendTable(self.table.spark, f"{self.table.location}_archive")
 
+        @discarding_scratch()
         def process(batch: DataFrame, number: int) -> None:
             if self.has_copies:
                 batch = _first_sightings(batch, archive.read()) if archive.commits() else batch.distinct()
@@ -39,7 +41,8 @@ class LiveTable:
             earlier = archive.read(range(number)) if number else None
             self.apply(Delivery(number, archive.read_batch(number), earlier))
 
-        return self.rows.writeStream.option("checkpointLocation", f"{self.table.location}_checkpoint").foreachBatch(process)
+        checkpoint = f"{self.table.location}_checkpoint"
+        return self.rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, batch by batch, and return the table. A later call continues from there."""

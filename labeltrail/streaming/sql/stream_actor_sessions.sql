@@ -1,6 +1,8 @@
 -- uses: distinct_events
 WITH paused AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY actor ORDER BY created_at) + INTERVAL 30 MINUTES AS after_pause
+    SELECT *,
+           created_at > lag(created_at) OVER (PARTITION BY actor ORDER BY created_at) + INTERVAL 30 MINUTES
+               AS after_pause
     FROM distinct_events
     WHERE actor_type = 'EMPLOYEE' AND actor IS NOT NULL AND created_at IS NOT NULL
 )

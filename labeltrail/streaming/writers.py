@@ -10,11 +10,10 @@ from labeltrail.functions.predicates import is_event
 from labeltrail.functions.rows import named, stack
 from labeltrail.functions.text import typology_group
 from labeltrail.functions.times import calendar_days
-from labeltrail.operators import incremental
+from labeltrail.operators import incremental, intervals
 from labeltrail.operators.attribution import live_rows
 from labeltrail.operators.history import classify_histories, transaction_events
 from labeltrail.operators.incremental import Delivery
-from labeltrail.operators.intervals import LENIENT_SCOPE
 from labeltrail.operators.ranges import merge_periods
 from labeltrail.operators.routes import ROUTE_KEY, with_route_key
 from labeltrail.operators.skew import lookup, restrict
@@ -30,10 +29,17 @@ MIN_BURST_INSERTS = 5
 
 def label_intervals(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Lenient intervals. A late event may close, reopen, re-pair or remove those already stored."""
-    table = warehouse.keyed_table("live_label_intervals", LENIENT_SCOPE)
+    table = warehouse.keyed_table("live_label_intervals", intervals.LENIENT_SCOPE)
     return LiveTable(table, transaction_events(log), partial(incremental.refresh_intervals, table))
 
 
+def strict_intervals(log: DataFrame, warehouse: Warehouse) -> LiveTable:
+    """Strict intervals. Those of a history are withdrawn while it is unresolved, and return if it is repaired."""
+    table = warehouse.keyed_table("live_strict_intervals", SCOPE)
+    refresh = partial(incremental.refresh_scopes, table, rebuild=intervals.strict_intervals)
+    return LiveTable(table, transaction_events(log), refresh)
+
+
 def history_status(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """The status of every history, which late events can both break and repair."""
     table = warehouse.keyed_table("live_history_status", SCOPE)
@@ -114,7 +120,8 @@ def movement_alerts(log: DataFrame, warehouse: Warehouse, routes: DataFrame, eli
         table.append(delivery.number, with_route_key(delivery.new).join(payments, ROUTE_KEY).select(*alert))
 
     labels = transaction_events(log).where(is_event(INSERT) & ~typology_group().eqNullSafe(FRAUD_GROUP))
-    return LiveTable(table, labels.select("id", LOAD_TIME, "entity_type", "entity_id", "label", "created_at"), raise_alerts)
+    needed = ("id", LOAD_TIME, "entity_type", "entity_id", "label", "created_at")
+    return LiveTable(table, labels.select(*needed), raise_alerts)
 
 
 def same_day_cases(labels: DataFrame, associations: DataFrame, warehouse: Warehouse) -> LiveTable:

@@ -93,7 +93,7 @@ def _history(draw: Draw, scope: dict) -> list[dict]:
 
 
 def _label_tables(draw: Draw) -> dict[str, list[dict]]:
-    candidates = [_scope(draw) for _ in range(3000)]
+    candidates = [_scope(draw) for _ in range(12_000)]
     log = [event for scope in [*candidates[:650], *filter(_is_sampled, candidates)] for event in _history(draw, scope)]
     for number, event in enumerate(log):
         event["id"] = number if draw.random() < 0.9 else -number - 1
@@ -145,7 +145,8 @@ def _payment_tables(draw: Draw) -> dict[str, list[dict]]:
         for _ in range(280)
     ]
     incumbent = [
-        row | {"included_in_90d_sar_vol_kri": draw.mostly(True, False), "subject_alert_type_enhanced": draw.pick("A", "")}
+        row
+        | {"included_in_90d_sar_vol_kri": draw.mostly(True, False), "subject_alert_type_enhanced": draw.pick("A", "")}
         for row in draw.choices(movements, k=200)
     ]
     debits = [{"id": number, "balance_transaction_id": draw.number(TRANSACTIONS + 5)} for number in range(80)]
@@ -174,7 +175,8 @@ def _case_tables(draw: Draw) -> dict[str, list[dict]]:
         for profile in draw.choices(range(PROFILES - 1), k=90)
     ]
     base = [
-        {"case_id_inv": draw.number(CASES), "case_resolution_timestamp": draw.maybe(draw.time(), 0.3)} for _ in range(40)
+        {"case_id_inv": draw.number(CASES), "case_resolution_timestamp": draw.maybe(draw.time(), 0.3)}
+        for _ in range(40)
     ]
     return {"case_subjects": draw.with_copies(subjects), "case_base": draw.with_copies(base)}
 

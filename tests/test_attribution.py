@@ -72,7 +72,8 @@ def test_attribution(evidence, name, status, active, cases, same_day, origin):
 def test_the_audits_find_a_lifecycle_with_two_ids(evidence):
     counts = {row.status: (row.row_count, row.lifecycle_count) for row in validation_report(evidence).collect()}
     assert counts["DUPLICATE_NON_NULL_INTERVAL_KEYS"] == counts["LIFECYCLES_WITH_MULTIPLE_ACTIVE_INTERVALS"] == (4, 1)
-    assert sorted(evidence_violations(evidence).select("violation", "entity_id", "row_count", "label_id_count").collect()) == [
+    violations = evidence_violations(evidence).select("violation", "entity_id", "row_count", "label_id_count")
+    assert sorted(violations.collect()) == [
         ("DUPLICATE_INTERVAL_KEY", "two ids", 4, 2),
         ("MULTIPLE_ACTIVE_INTERVALS", "two ids", 4, 2),
     ]

@@ -44,8 +44,8 @@ def test_whole_number_reads_numerals_and_nothing_else(spark):
         "1e-999999999": 0,
         "0e99999999999": 0,
     }
-    unreadable = ["9223372036854775807.5", "1e999999999", "", " ", ".", "x7", "7d", "1,000", "0x7", "NaN", "٧", "\x017", None]
-    expected |= dict.fromkeys(unreadable)
+    too_large = ["9223372036854775807.5", "1e999999999"]
+    expected |= dict.fromkeys([*too_large, "", " ", ".", "x7", "7d", "1,000", "0x7", "NaN", "٧", "\x017", None])
     assert dict(zip(expected, evaluate(spark, text.whole_number(F.col("x")), list(expected)))) == expected
 
 
@@ -73,7 +73,8 @@ def test_a_label_splits_into_group_and_typology(spark):
 def test_percent_rounds_once(spark, pence):
     pairs = [[Decimal(part) / 100, Decimal(whole) / 100] for part, whole in pence]
     found = evaluate(spark, money.percent(F.col("x")[0], F.col("x")[1], 4), pairs, pa.list_(pa.decimal128(28, 2)))
-    assert found == [Decimal(round_away(Fraction(part * 10**6, whole))) / 10**4 if whole else None for part, whole in pence]
+    for (part, whole), percentage in zip(pence, found, strict=True):
+        assert percentage == (Decimal(round_away(Fraction(part * 10**6, whole))) / 10**4 if whole else None)
 
 
 def test_times_ignore_the_session_zone(spark):

@@ -41,7 +41,8 @@ def test_each_kind_of_clue_decides_an_update(spark):
         "no clue": "I A@1, I B@2, U C@3",
     }
     replayed = history("replay", "I A@1, U B@2")
-    log = habits + replayed + replayed[:1] + [event for name, story in stories.items() for event in history(name, story)]
+    log = [event for name, story in stories.items() for event in history(name, story)]
+    log += habits + replayed + replayed[:1]
     snapshot = [scope("snapshot") | {"id": 1, "label": "C", "created_at": day(1), "updated_at": day(3)}]
     rows = propose_intervals(frame(spark, "change_log", log), frame(spark, "current_labels", snapshot)).collect()
     changed = {row.entity_id: row for row in rows if row.interval_end_event_type == "UPDATE"}
@@ -82,8 +83,8 @@ def test_exact_histories_are_recovered_after_being_shuffled_together(spark, supp
     guessed = {row.label_start_event_id: row.label_value_active_to for row in lenient_intervals(events).collect()}
     proposed = propose_intervals(events, shuffled_together(lineage.sources["current_labels"])).collect()
     judged = [row for row in proposed if row.interval_start_event_id in truth]
-    accuracy = np.mean([row.label_value_active_to == truth[row.interval_start_event_id] for row in judged])
-    lenient = np.mean([guessed.get(row.interval_start_event_id) == truth[row.interval_start_event_id] for row in judged])
+    inferred = {row.interval_start_event_id: row.label_value_active_to for row in judged}
+    accuracy, lenient = (np.mean([ends.get(key) == truth[key] for key in inferred]) for ends in (inferred, guessed))
     assert len(judged) > 2_000
     assert accuracy > max(0.9, lenient + 0.05)
     assert np.mean([row.confidence for row in judged]) == pytest.approx(accuracy, abs=0.05)
@@ -109,8 +110,8 @@ def test_known_origins_are_found_again_beside_a_same_day_decoy(spark, supplied):
     lineage = Lineage(spark, supplied)
     bridge = lineage.sources["case_bridge"]
     label_ids = stage(recover_label_ids(lineage.strict_intervals, lineage.sources["current_labels"]))
-    clear = attribute_cases(label_ids, bridge).where("candidate_origin_case_id IS NOT NULL AND label_lifecycle_key < '4'")
-    held_out = stage(label_ids.join(clear, "label_lifecycle_key"))
+    clear = attribute_cases(label_ids, bridge).where("candidate_origin_case_id IS NOT NULL")
+    held_out = stage(label_ids.join(clear, "label_lifecycle_key").where("label_lifecycle_key < '4'"))
     # Made-up cases, associated with a quarter of the clear labels at some other time of the same day.
     decoys = held_out.selectExpr(
         "-label_id AS id",
@@ -118,8 +119,9 @@ def test_known_origins_are_found_again_beside_a_same_day_decoy(spark, supplied):
         "-label_id AS dd_case_id",
         "to_date(lifecycle_created_at)::TIMESTAMP_NTZ + pmod(hash(label_id), 86400) * INTERVAL 1 SECOND AS created_at",
     )
-    leaders = rank_origin_cases(label_ids, bridge.unionByName(decoys, allowMissingColumns=True)).where("origin_rank = 1")
-    found = [row.dd_case_id == row.candidate_origin_case_id for row in leaders.join(held_out, "label_lifecycle_key").collect()]
+    ranked = rank_origin_cases(label_ids, bridge.unionByName(decoys, allowMissingColumns=True))
+    leaders = ranked.where("origin_rank = 1").join(held_out, "label_lifecycle_key")
+    found = [row.dd_case_id == row.candidate_origin_case_id for row in leaders.collect()]
     assert len(found) > 200
     assert np.mean(found) > 0.8
 

@@ -82,7 +82,8 @@ def test_sound_histories_give_the_same_unbroken_intervals_either_way(spark, scop
         steps = []
         for values in values_per_lifecycle:
             steps += [f"I {values[0]}", *[f"U {value}" for value in values[1:]], f"D {values[-1]}"]
-        log += history(number, ", ".join(f"{step}@{when}" for when, step in enumerate(steps[: len(steps) - number % 2])))
+        steps = steps[:-1] if number % 2 else steps
+        log += history(number, ", ".join(f"{step}@{when}" for when, step in enumerate(steps)))
     events = frame(spark, "change_log", log)
     columns = ["entity_id", "label_value_active_from", "label_value_active_to", "label"]
     strict = sorted(strict_intervals(events).select(*columns, "label_lifecycle_key").collect())

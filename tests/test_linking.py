@@ -103,7 +103,7 @@ def source(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, source, tmp_path_factory):
     target = tmp_path_factory.mktemp("models")
-    return models.investigation_base(spark, source, target).collect(), models.action_fact(spark, source, target).collect()
+    return [job(spark, source, target).collect() for job in (models.investigation_base, models.action_fact)]
 
 
 def of_case(rows, name):

@@ -1,7 +1,6 @@
 """The fitted models, on data that they did not learn from."""
 
 from collections import Counter
-from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from tests.compare import assert_same_rows, open_duckdb
 
 def table(source, name):
     with open_duckdb(source) as database:
-        return database.sql(definition(name)).to_arrow_table().to_pylist()
+        return database.sql(definition(name)).df()
 
 
 def area_under_roc(outcomes, scores):
@@ -28,22 +27,24 @@ def area_under_roc(outcomes, scores):
 
 
 def test_case_scores_rank_reported_subjects_higher(spark, supplied, tmp_path):
-    scored = jobs.case_report_model(spark, supplied, tmp_path).collect()
-    newer = [row for row in table(supplied, "case_link_times") if (row["investigation_case_creation_date"] or date.min).year >= 2026]
-    assert_same_rows([row[:2] for row in scored], [(row["profile_id"], row["case_id_inv"]) for row in newer])
-    assert all(0 <= row.report_probability <= 1 for row in scored)
-    decided = [(row.is_externally_reported, row.report_probability) for row in scored if row.is_externally_reported is not None]
-    area = area_under_roc(*zip(*decided))
+    scored = jobs.case_report_model(spark, supplied, tmp_path).toPandas()
+    newer = table(supplied, "case_link_times").query("investigation_case_creation_date >= '2026-01-01'")
+    key = ["profile_id", "case_id_inv"]
+    assert_same_rows(scored[key].to_numpy(), newer[key].to_numpy())
+    assert scored.report_probability.between(0, 1).all()
+    decided = scored.dropna()
+    area = area_under_roc(decided.is_externally_reported, decided.report_probability)
     assert area >= 0.65
-    assert Warehouse(spark, tmp_path).table("case_report_model_quality").read().first().area_under_roc == pytest.approx(area, abs=0.01)
+    quality = Warehouse(spark, tmp_path).table("case_report_model_quality").read().first()
+    assert (quality.row_count, quality.area_under_roc) == (len(decided), pytest.approx(area, abs=0.01))
 
 
 def test_payment_scores_are_discerning_and_calibrated(spark, supplied):
     scored = jobs.movement_label_model(spark, supplied).toPandas()
-    labelled = {row["money_movement_id"] for row in table(supplied, "labelled_movements") if row["included_in_90d_sar_value"]}
-    times = {row["money_movement_id"]: row["action_completed_at_timestamp"] for row in table(supplied, "eligible_movements")}
-    expected = [(key, key in labelled, time < datetime(2026, 5, 3)) for key, time in times.items() if time and time.year >= 2026]
-    assert_same_rows(scored.drop(columns="label_probability").to_numpy().tolist(), expected)
+    in_time = table(supplied, "labelled_movements").query("action_to_label_days <= 90").money_movement_id
+    newer = table(supplied, "eligible_movements").query("action_completed_at_timestamp >= '2026-01-01'")
+    ids, is_mature = newer.money_movement_id, newer.action_completed_at_timestamp < "2026-05-03"
+    assert_same_rows(scored.drop(columns="label_probability").to_numpy(), zip(ids, ids.isin(in_time), is_mature))
     mature = scored[scored.is_mature]
     assert scored.label_probability.between(0, 1).all()
     assert area_under_roc(mature.was_labelled, mature.label_probability) >= 0.66
@@ -52,19 +53,21 @@ def test_payment_scores_are_discerning_and_calibrated(spark, supplied):
 
 def test_suggestions_beat_the_commonest_group(spark, supplied):
     scored = jobs.typology_suggestions(spark, supplied).collect()
-    labelled = table(supplied, "labelled_movements")
-    labelled.sort(key=lambda row: (row["label_value_active_from"] or datetime.max, row["label_start_event_id"]), reverse=True)
-    first = {row["money_movement_id"]: row["typology_group_raw"] for row in labelled if row["typology_group_raw"] not in (None, "", "OTHER")}
-    assert all(row.known_group == first.get(row.money_movement_id) and 0 < row.confidence <= 1 for row in scored)
+    labelled = table(supplied, "labelled_movements").sort_values(["label_value_active_from", "label_start_event_id"])
+    first = labelled.query("typology_group_raw not in ('', 'OTHER')").groupby("money_movement_id").first()
+    groups = first.typology_group_raw.to_dict()
+    assert all(row.known_group == groups.get(row.money_movement_id) and 0 < row.confidence <= 1 for row in scored)
     known = [row for row in scored if row.known_group]
     commonest = Counter(row.known_group for row in known).most_common(1)[0][1]
     assert sum(row.known_group == row.suggested_group for row in known) >= commonest + 0.05 * len(known)
 
 
 def test_a_case_sees_only_payments_of_earlier_days(spark):
-    cases = frame(spark, "case_subjects", [{"profile_id": 1, "investigation_case_creation_date": day(n)} for n in (1, 2, 3)])
-    payments = [movement(n, profile_id=1, action_completed_at_timestamp=time) for n, time in enumerate([day(1), day(2), day(2), None])]
-    found = examples.case_examples(cases, eligible_movements(frame(spark, "movements", payments)))
+    cases = [{"profile_id": 1, "investigation_case_creation_date": day(number)} for number in (1, 2, 3)]
+    times = [day(1), day(2), day(2), None]
+    payments = [movement(n, profile_id=1, action_completed_at_timestamp=time) for n, time in enumerate(times)]
+    eligible = eligible_movements(frame(spark, "movements", payments))
+    found = examples.case_examples(frame(spark, "case_subjects", cases), eligible)
     counts = found.orderBy("investigation_case_creation_date").selectExpr("round(expm1(log_count))").collect()
     assert counts == [(0,), (1,), (3,)]
 
@@ -78,7 +81,9 @@ def test_a_stored_classifier_scores_as_the_fitted_one(spark, tmp_path):
     assert scores[0].chance > 0.5 > scores[2].chance
 
 
-@pytest.mark.parametrize(("outcome", "chance", "name"), [("true", 1, "true"), ("false", 0, "false"), ("null", 0.5, None)])
+@pytest.mark.parametrize(
+    ("outcome", "chance", "name"), [("true", 1, "true"), ("false", 0, "false"), ("null", 0.5, None)]
+)
 def test_without_two_outcomes_all_scores_are_equal(spark, tmp_path, outcome, chance, name):
     rows, warehouse = spark.range(3).selectExpr("id", f"boolean({outcome}) AS outcome"), Warehouse(spark, tmp_path)
     Classifier.fit(rows, "outcome", ["id"]).save(warehouse, "model")
@@ -89,7 +94,7 @@ def test_without_two_outcomes_all_scores_are_equal(spark, tmp_path, outcome, cha
 
 def test_segments_are_tight_and_hold_their_nearest_customers(spark, supplied):
     found = jobs.profile_segments(spark, supplied).toPandas().set_index("profile_id").sort_index()
-    payments = pd.DataFrame(table(supplied, "eligible_movements"))
+    payments = table(supplied, "eligible_movements")
     per_profile = payments.assign(
         amount=payments.action_amount_gbp.astype(float).fillna(0).abs(),
         cross=payments.aggregation_type == "cross_ccy",
@@ -112,7 +117,9 @@ def test_identical_customers_share_a_segment(spark, tmp_path, customers):
     assert [row[-2:] for row in jobs.profile_segments(spark, source).collect()] == [(0, 0)] * customers
 
 
-@pytest.mark.parametrize("job", [jobs.case_report_model, jobs.movement_label_model, jobs.typology_suggestions, jobs.profile_segments])
+@pytest.mark.parametrize(
+    "job", [jobs.case_report_model, jobs.movement_label_model, jobs.typology_suggestions, jobs.profile_segments]
+)
 def test_models_cope_with_messy_and_empty_tables(spark, messy, empty, job):
     scored, nothing = job(spark, messy), job(spark, empty)
     scores = [name for name, kind in scored.dtypes if kind == "double"]

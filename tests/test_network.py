@@ -14,7 +14,8 @@ def memberships(spark, pairs, reported=()):
         {"profile_id": profile, "case_id_inv": case, "is_externally_reported": profile in reported or None}
         for profile, case in pairs
     ]
-    return network.case_memberships(frame(spark, "case_subjects", rows + rows[:3] + [{"profile_id": -9}, {"case_id_inv": 0}]))
+    odd_rows = [*rows[:3], {"profile_id": -9}, {"case_id_inv": 0}]
+    return network.case_memberships(frame(spark, "case_subjects", rows + odd_rows))
 
 
 def chain(profiles):

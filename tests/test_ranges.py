@@ -24,12 +24,13 @@ def test_points_are_found_on_every_side_of_a_cell_boundary(spark, how, cell_bits
     points = [(number, number % 2, time) for number, time in enumerate(times + times[1:])]
     expected = []
     for number, key, start, end in intervals:
-        inside = [point for point, owner, time in points if owner == key and start and end and time and start <= time < end]
+        dated = [(point, time) for point, owner, time in points if owner == key and start and end and time]
+        inside = [point for point, time in dated if start <= time < end]
         expected += [(number, point) for point in inside or ([None] if how == "left" else [])]
     found = join_points(
         spark.createDataFrame(intervals, "interval int, key int, since timestamp_ntz, until timestamp_ntz"),
-        spark.createDataFrame(points, "point int, owner int, time timestamp_ntz"),
-        F.col("key") == F.col("owner"),
+        spark.createDataFrame(points, "point int, key int, time timestamp_ntz"),
+        ["key"],
         ("since", "until"),
         "time",
         how,
@@ -50,13 +51,12 @@ def test_step_totals_add_up_day_by_day(spark):
     draw, first = random.Random(7), date(2026, 1, 1)
     spans = [(draw.choice(["a", None]), *sorted(draw.sample(range(60), 2)), draw.randrange(1, 9)) for _ in range(25)]
     dated = [(key, first + timedelta(start), first + timedelta(stop), weight) for key, start, stop, weight in spans]
-    steps = step_totals(
-        spark.createDataFrame(dated, "key string, first_day date, stop_day date, weight int"), ["key"], total=F.col("weight")
-    )
+    table = spark.createDataFrame(dated, "key string, first_day date, stop_day date, weight int")
+    steps = step_totals(table, ["key"], total=F.col("weight"))
     found = [
         (row.key, offset, row.total)
         for row in steps.where("total > 0").collect()
         for offset in range((row.first_day - first).days, (row.stop_day - first).days)
     ]
-    expected = Counter((key, offset) for key, start, stop, weight in spans for offset in list(range(start, stop)) * weight)
+    expected = Counter((key, day) for key, start, stop, weight in spans for day in [*range(start, stop)] * weight)
     assert_same_rows(found, [(*place, total) for place, total in expected.items()])

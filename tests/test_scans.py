@@ -38,12 +38,12 @@ def test_running_aggregates(either_spark, rows, within, backward):
         "earlier_high": scans.highest(value).before(),
         "previous": scans.Previous(value),
     }
-    found = scans.by_group(
-        either_spark.createDataFrame(pa.Table.from_pylist(rows)),
-        ["key"],
-        ["time", "serial"],
-        lambda part, scan: scan.totals(scan.running(part, within=within, backward=backward, **folds), size=F.count("*")),
-    )
+
+    def measure(part, scan):
+        return scan.totals(scan.running(part, within=within, backward=backward, **folds), size=F.count("*"))
+
+    table = either_spark.createDataFrame(pa.Table.from_pylist(rows))
+    found = scans.by_group(table, ["key"], ["time", "serial"], measure)
     expected, seen, sizes = [], {}, Counter(row["key"] for row in rows)
     for row in sorted(rows, key=lambda row: (row["time"] is None, row["time"] or 0, row["serial"]), reverse=backward):
         values = seen.setdefault((row["key"], *[row[name] for name in within]), [])
@@ -58,7 +58,8 @@ def test_running_aggregates(either_spark, rows, within, backward):
 def test_tied_rows_share_a_dense_rank_across_slices(either_spark, rows):
     table = either_spark.createDataFrame(pa.Table.from_pylist(rows))
     found = scans.by_group(table, ["key"], ["lane"], lambda part, scan: scan.dense_rank(part, "rank"))
-    lanes = {key: sorted({row["lane"] or "z" for row in rows if row["key"] == key}) for key in {row["key"] for row in rows}}
+    keys = {row["key"] for row in rows}
+    lanes = {key: sorted({row["lane"] or "z" for row in rows if row["key"] == key}) for key in keys}
     expected = [(row["serial"], lanes[row["key"]].index(row["lane"] or "z") + 1) for row in rows]
     assert_same_rows(found.select("serial", "rank").collect(), expected)
 
@@ -103,7 +104,8 @@ def test_spark_can_split_a_lookup_in_an_aggregate_of_the_same_key(lopsided):
 
 def test_salt_spreads_a_hot_key_and_repeats_no_row(lopsided):
     spark, hot = lopsided.sparkSession, F.isnull("key")
-    large = lopsided.withColumn("serial", F.monotonically_increasing_id()).withColumn("salt", one_salt(spark, hot, ["serial"]))
+    numbered = lopsided.withColumn("serial", F.monotonically_increasing_id())
+    large = numbered.withColumn("salt", one_salt(spark, hot, ["serial"]))
     small = lopsided.distinct().withColumn("salt", every_salt(spark, hot))
     joined = lookup(large, small, ["key", "salt"]).withColumn("task", F.spark_partition_id())
     assert joined.count() == 900_000

@@ -1,7 +1,9 @@
 """Reading sources, and where intermediate results go."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +13,8 @@ from labeltrail.plans import links, models
 from labeltrail.sources.loads import loads_between
 from labeltrail.sources.reader import Sources
 from labeltrail.sources.schemas import SchemaError
-from labeltrail.sources.scratch import new_scratch_folder
+from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder, stage
+from labeltrail.sources.warehouse import Warehouse
 from tests.builders import write_sources
 from tests.compare import assert_matches_definition
 
@@ -26,7 +29,8 @@ def test_wrong_columns_are_named_with_their_table(spark, tmp_path):
 
 
 def test_extra_columns_their_order_and_their_case_do_not_matter(spark, tmp_path):
-    pq.write_table(pa.table({"note": ["x"], "BALANCE_TRANSACTION_ID": [2], "ID": [1]}), tmp_path / "direct_debits.parquet")
+    debits = pa.table({"note": ["x"], "BALANCE_TRANSACTION_ID": [2], "ID": [1]})
+    pq.write_table(debits, tmp_path / "direct_debits.parquet")
     assert Sources(spark, tmp_path)["direct_debits"].first().asDict() == {"id": 1, "balance_transaction_id": 2}
 
 
@@ -68,3 +72,13 @@ def test_loads_cover_all_time_without_overlap():
     assert len(loads_between([first, second], include_rest=False)) == 2
     with pytest.raises(ValueError, match="ascending"):
         loads_between([second, first])
+
+
+def test_scratch_tables_are_discarded_only_where_asked(spark, tmp_path):
+    kept = stage(spark.range(3))
+    with discarding_scratch():
+        passing = stage(kept.where("id > 0"))
+        files = passing.inputFiles()
+        stored = Warehouse(spark, tmp_path).table("numbers").replace(passing)
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
+    assert (kept.count(), stored.count()) == (3, 2)
