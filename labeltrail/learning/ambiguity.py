@@ -5,6 +5,8 @@ values that later DELETEs name, and the snapshot, which knows when each label wa
 changed.
 """
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from labeltrail.learning import matching
 from labeltrail.operators.history import attach_scope_status, full_history, per_history
 from labeltrail.operators.intervals import Boundary, pair_starts_with_ends
 from labeltrail.operators.scans import Scan
-from labeltrail.operators.skew import lookup, shuffle_partitions
-from labeltrail.sources.scratch import is_small, stage
+from labeltrail.operators.skew import lookup
+from labeltrail.sources.scratch import stage, stage_if_large
 from labeltrail.vocabulary import AMBIGUOUS, DELETE, INSERT, SCOPE, SINGLE, TRANSACTION, UPDATE
 
 # A longer history is worked through in stretches of this many starts, which bounds a task's work.
@@ -27,7 +29,6 @@ BLOCK_SIZE = 512
 # The model knows this many of the commonest changes by name and gives all others one low rate.
 NAMED_CHANGES = 20_000
 PRIOR_INTERVALS = 100
-RARE_CHANGE_RATE = 0.002
 
 LIVE, SOFT_DELETED, ABSENT = range(3)
 
@@ -42,7 +43,7 @@ def learn_change_rates(classified: DataFrame) -> matching.ChangeRates:
     exact = classified.where(F.col("reconstruction_status") == SINGLE)
     changes = exact.where(is_event(UPDATE)).groupBy(*named(old=F.xxhash64("previous_label"), new=F.xxhash64("label")))
     starts = exact.where(is_event(INSERT) | is_event(UPDATE)).groupBy(F.xxhash64("label").alias("old"))
-    rate = (F.col("count") + PRIOR_INTERVALS * RARE_CHANGE_RATE) / (F.col("starts") + PRIOR_INTERVALS)
+    rate = (F.col("count") + PRIOR_INTERVALS * matching.RARE_CHANGE_RATE) / (F.col("starts") + PRIOR_INTERVALS)
     rates = lookup(changes.count(), starts.agg(F.count("*").alias("starts")), ["old"]).withColumn("rate", rate)
     return {(row.old, row.new): row.rate for row in rates.orderBy(F.desc("count"), "old", "new").take(NAMED_CHANGES)}
 
@@ -73,50 +74,45 @@ def _seconds(time: str) -> Column:
     return (F.col(time) - instant("1970-01-01")).cast("decimal(20,6)").cast("double")
 
 
+def _into_blocks(first_reading: DataFrame, block_size: int) -> DataFrame:
+    """One row per run of at most ``block_size`` starts, listing each with its provisional end and the clues."""
+    pair = named(
+        position=F.col("event_position"),
+        value=F.xxhash64("label"),
+        seen=F.coalesce("seen", F.lit(ABSENT)),
+        last_update=_seconds("last_update"),
+        end_position=F.coalesce("end_event_position", F.lit(0)),
+        end_value=F.xxhash64("end_label"),
+        end_time=_seconds("end_created_at"),
+        end_is_update=F.col("end_event_type").eqNullSafe(UPDATE),
+        start=F.struct(*TRANSACTION, "label", "event_type", "id", "created_at"),
+        end=F.struct("end_created_at", "end_event_type", "end_id", "end_label"),
+    )
+    block = F.floor((F.col("turn") - 1) / block_size)
+    pairs = F.sort_array(F.collect_list(F.struct(*pair)))
+    return first_reading.groupBy(*TRANSACTION, block).agg(pairs.alias("pairs")).select("pairs")
+
+
 def propose_intervals(events: DataFrame, current_labels: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The likeliest value intervals of every ambiguous history, with the events that start and end them.
 
     ``confidence`` is the estimated chance of that end, or of there being none. Replayed events
     count once, which by itself settles many histories.
     """
-    spark = events.sparkSession
     needed = (*SCOPE, "reconstruction_status", "event_type", "label", "previous_label")
     classified = stage(per_history(events, attach_scope_status).select(*needed))
     ambiguous = classified.where(F.col("reconstruction_status") == AMBIGUOUS)
-    first_reading = per_history(stage(full_history(events, ambiguous).distinct()), _pair_oldest_first)
-    start = named(
-        interval_start_event_type=F.col("event_type"),
-        interval_start_event_id=F.col("id"),
-        label_value_active_from=F.col("created_at"),
-    )
-    blocks = _with_snapshot_clues(first_reading, full_history(current_labels, ambiguous)).select(
-        *TRANSACTION,
-        *named(
-            block=F.floor((F.col("turn") - 1) / block_size),
-            start=F.struct(*TRANSACTION, "label", *start),
-            end=F.struct("end_created_at", "end_event_type", "end_id", "end_label"),
-            position=F.col("event_position"),
-            value=F.xxhash64("label"),
-            seen=F.coalesce("seen", F.lit(ABSENT)),
-            last_update=_seconds("last_update"),
-            end_position=F.coalesce("end_event_position", F.lit(0)),
-            end_value=F.xxhash64("end_label"),
-            end_time=_seconds("end_created_at"),
-            end_is_update=F.col("end_event_type").eqNullSafe(UPDATE),
-        ),
-    )
-    rates = learn_change_rates(classified)
-    schema = blocks.select("start", "end").schema.toNullable().add("confidence", DoubleType())
-    # Blocks are few bytes but much work, so Spark is not left to size this shuffle by bytes.
-    tasks = spark.sparkContext.defaultParallelism if is_small(blocks) else shuffle_partitions(spark)
-    matched = (
-        blocks.repartition(tasks, *TRANSACTION, "block")
-        .groupBy(*TRANSACTION, "block")
-        .applyInArrow(lambda table: matching.rematch(table, rates, RARE_CHANGE_RATE), schema)
-    )
+    first_reading = per_history(stage_if_large(full_history(events, ambiguous).distinct()), _pair_oldest_first)
+    blocks = _into_blocks(_with_snapshot_clues(first_reading, full_history(current_labels, ambiguous)), block_size)
+    schema = blocks.select(F.inline("pairs")).select("start", "end").schema.toNullable().add("confidence", DoubleType())
+    matched = blocks.mapInArrow(partial(matching.rematch, change_rates=learn_change_rates(classified)), schema)
     return matched.select("start.*", "end.*", "confidence").select(
-        *blocks.schema["start"].dataType.names,
+        *TRANSACTION,
+        "label",
         *named(
+            interval_start_event_type=F.col("event_type"),
+            interval_start_event_id=F.col("id"),
+            label_value_active_from=F.col("created_at"),
             label_value_active_to=F.coalesce("end_created_at", open_end()),
             interval_end_event_type=F.col("end_event_type"),
             interval_end_event_id=F.col("end_id"),

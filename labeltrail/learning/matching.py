@@ -1,10 +1,11 @@
-"""Deciding, within one bounded stretch of a history, which start each UPDATE and DELETE ended.
+"""Deciding, within bounded blocks of a history, which start each UPDATE and DELETE ended.
 
-This runs inside Spark tasks and imports nothing from the rest of the library, so that it can be
-shipped to executors by value.
+Blocks of equal length are solved together, in arrays indexed by block, start and end. This runs
+inside Spark tasks and imports nothing from the rest of the library, so that it can be shipped to
+executors by value.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,34 +19,38 @@ SEEN_IF_DELETED = np.array([0.01, 0.49, 0.50])
 CONTRADICTS_SNAPSHOT = 0.02
 CONTRADICTS_LOG = 1e-6
 
+# The chance of a change from one value to another that the exact histories do not show.
+RARE_CHANGE_RATE = 0.002
+
 MAX_SWEEPS = 100
 SETTLED = 1e-4
+MAX_CELLS_AT_ONCE = 2**18
 
 ChangeRates = Mapping[tuple[int, int], float]
+Blocks = Mapping[str, np.ndarray]
 
 
-def _weights(block: dict[str, np.ndarray], change_rates: ChangeRates, rare_rate: float) -> np.ndarray:
-    """How much better each end (column) explains each start (row) than its staying active does."""
-    values, end_values = block["value"].tolist(), block["end_value"].tolist()
-    rates = np.array([[change_rates.get((old, new), rare_rate) for new in end_values] for old in values])
-    seen, last_update = block["seen"][:, None], block["last_update"][:, None]
-    # A label that the snapshot shows as updated later cannot have kept or lost its first value.
-    was_updated = ~np.isnan(last_update)
-    unless_updated = np.where(was_updated, CONTRADICTS_SNAPSHOT, 1.0)
+def _weights(blocks: Blocks, change_rates: ChangeRates) -> np.ndarray:
+    """How much better each end explains each start than the start's staying active does."""
+    start = {name: values[:, :, None] for name, values in blocks.items()}
+    end = {name: values[:, None, :] for name, values in blocks.items()}
+    rate = np.vectorize(lambda *change: change_rates.get(change, RARE_CHANGE_RATE))(start["value"], end["end_value"])
     timing = np.select(
-        [~was_updated, block["end_time"] == last_update, block["end_time"] < last_update],
-        [1.0, 1 / CONTRADICTS_SNAPSHOT, 1.0],
-        CONTRADICTS_SNAPSHOT,
+        [end["end_time"] == start["last_update"], end["end_time"] > start["last_update"]],
+        [1 / CONTRADICTS_SNAPSHOT, CONTRADICTS_SNAPSHOT],
+        1.0,
     )
-    names_it = np.where(block["value"][:, None] == block["end_value"], 1.0, CONTRADICTS_LOG)
-    updated, deleted = rates * timing * SEEN_IF_UPDATED[seen], names_it * unless_updated * SEEN_IF_DELETED[seen]
-    ended = np.where(block["end_is_update"], updated, deleted)
-    is_later = block["end_position"] > block["position"][:, None]
-    return np.where(is_later, ended / (unless_updated * SEEN_IF_KEPT[seen]), 0.0)
+    # A label that the snapshot shows as updated later cannot have kept or lost its first value.
+    unless_updated = np.where(np.isnan(start["last_update"]), 1.0, CONTRADICTS_SNAPSHOT)
+    names_it = np.where(start["value"] == end["end_value"], 1.0, CONTRADICTS_LOG)
+    updated = rate * timing * SEEN_IF_UPDATED[start["seen"]]
+    deleted = names_it * unless_updated * SEEN_IF_DELETED[start["seen"]]
+    kept = unless_updated * SEEN_IF_KEPT[start["seen"]]
+    return np.where(end["end_is_update"], updated, deleted) / kept * (end["end_position"] > start["position"])
 
 
 def match_probabilities(weights: np.ndarray) -> np.ndarray:
-    """The chance of each pairing when every end takes one start and no start is taken twice.
+    """The chance of each pairing when every end (last axis) takes one start and no start is taken twice.
 
     Belief propagation for matchings (Williams and Lau, IEEE Trans. Aerosp. Electron. Syst. 50, 2014).
     """
@@ -53,36 +58,56 @@ def match_probabilities(weights: np.ndarray) -> np.ndarray:
     chances = np.zeros_like(weights)
     for _ in range(MAX_SWEEPS):
         offers = weights * free
-        offered = np.maximum(offers.sum(axis=0), 1e-100)
+        offered = np.maximum(offers.sum(axis=-2, keepdims=True), 1e-100)
         previous, chances = chances, offers / offered
         if np.abs(chances - previous).max() < SETTLED:
             break
         claims = weights / np.maximum(offered - offers, 1e-12 * offered)
-        free = 1 / (1 + np.maximum(claims.sum(axis=1, keepdims=True) - claims, 0))
+        free = 1 / (1 + np.maximum(claims.sum(axis=-1, keepdims=True) - claims, 0))
     return chances
 
 
-def rematch(table: pa.Table, change_rates: ChangeRates, rare_rate: float) -> pa.Table:
-    """Deal a block's ``end`` values out again among its ``start`` values, each with a ``confidence``.
+def _choose_ends(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each start's end, or -1, and its chance. Ends choose in event order; each always finds a free start."""
+    chances = match_probabilities(weights)
+    chosen, confidence = np.full(weights.shape[:2], -1), 1 - chances.sum(axis=2)
+    for end in range(weights.shape[2]):
+        possible = (chosen < 0) & (weights[:, :, end] > 0)
+        block = np.flatnonzero(possible.any(axis=1))
+        start = np.where(possible, chances[:, :, end], -1)[block].argmax(axis=1)
+        chosen[block, start], confidence[block, start] = end, chances[block, start, end]
+    return chosen, confidence.clip(0, 1)
+
 
-    Ends choose in event order, each taking its likeliest free start; there always is one.
+def _run_through_idle_updates(blocks: Blocks, chosen: np.ndarray, confidence: np.ndarray) -> np.ndarray:
+    """Extend intervals, in place, past UPDATEs that keep their value. Returns which starts remain."""
+    remains = np.ones(chosen.shape, dtype=bool)
+    for start in reversed(range(chosen.shape[1])):
+        end = chosen[:, [start]]
+        is_successor = (end >= 0) & (blocks["position"] == np.take_along_axis(blocks["end_position"], end, axis=1))
+        block, successor = np.nonzero(is_successor & (blocks["value"] == blocks["value"][:, [start]]))
+        chosen[block, start], remains[block, successor] = chosen[block, successor], False
+        confidence[block, start] *= confidence[block, successor]
+    return remains
+
+
+def rematch(batches: Iterable[pa.RecordBatch], change_rates: ChangeRates) -> Iterator[pa.RecordBatch]:
+    """Deal each block's ``end`` values out again among its ``start`` values, each with a ``confidence``.
+
+    A block is one list of ``pairs``, in event order.
     """
-    table = table.sort_by("position")
-    block = {name: table[name].to_numpy() for name in table.column_names if name not in ("start", "end")}
-    weights = _weights(block, change_rates, rare_rate)
-    chances = match_probabilities(weights)
-    chosen = np.full(len(table), -1)
-    confidence = 1 - chances.sum(axis=1)
-    for end in np.flatnonzero(weights.any(axis=0)):
-        start = np.argmax(np.where((chosen < 0) & (weights[:, end] > 0), chances[:, end], -1))
-        chosen[start], confidence[start] = end, chances[start, end]
-    # An UPDATE that keeps the value ends nothing: the interval runs on to wherever its successor ends.
-    row_at = {position: row for row, position in enumerate(block["position"])}
-    is_interval = np.ones(len(table), dtype=bool)
-    for start in np.flatnonzero(chosen >= 0)[::-1]:
-        successor = row_at.get(block["end_position"][chosen[start]])
-        if successor is not None and block["value"][successor] == block["value"][start]:
-            chosen[start], is_interval[successor] = chosen[successor], False
-            confidence[start] *= confidence[successor]
-    ends = table["end"].take(pa.array(chosen, mask=chosen < 0))
-    return pa.table({"start": table["start"], "end": ends, "confidence": confidence.clip(0, 1)}).filter(is_interval)
+    for batch in batches:
+        pairs = pa.RecordBatch.from_struct_array(batch["pairs"].flatten())
+        clues = pairs.drop_columns(["start", "end"]).to_pandas()
+        lengths = batch["pairs"].value_lengths().to_numpy()
+        first_rows = lengths.cumsum() - lengths
+        for length in np.unique(lengths).tolist():
+            alike = first_rows[lengths == length, None] + np.arange(length)
+            at_once = max(1, MAX_CELLS_AT_ONCE // length**2)
+            for rows in np.split(alike, range(at_once, len(alike), at_once)):
+                blocks = {name: values.to_numpy()[rows] for name, values in clues.items()}
+                chosen, confidence = _choose_ends(_weights(blocks, change_rates))
+                remains = _run_through_idle_updates(blocks, chosen, confidence)
+                end_rows = pa.array((rows[:, :1] + chosen)[remains], mask=chosen[remains] < 0)
+                columns = [pairs["start"].take(rows[remains]), pairs["end"].take(end_rows), confidence[remains]]
+                yield pa.record_batch(columns, names=["start", "end", "confidence"])

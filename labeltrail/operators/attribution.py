@@ -7,8 +7,8 @@ from labeltrail.functions.predicates import is_open, is_unresolved
 from labeltrail.functions.rows import named, nulls_last
 from labeltrail.functions.times import open_end
 from labeltrail.operators.intervals import resolved_intervals
-from labeltrail.operators.skew import lookup
-from labeltrail.sources.scratch import stage_if_large
+from labeltrail.operators.skew import lookup, prefilter
+from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import (
     HISTORY_UNRESOLVED,
     INSERT,
@@ -157,6 +157,10 @@ def assemble_evidence(histories: DataFrame, label_ids: DataFrame, attribution: D
 
 
 def label_evidence(histories: DataFrame, current_labels: DataFrame, case_bridge: DataFrame) -> DataFrame:
-    """Strict histories with label ids and origin cases. ``histories`` is read more than once."""
-    label_ids = stage_if_large(recover_label_ids(resolved_intervals(histories), current_labels))
-    return assemble_evidence(histories, label_ids, attribute_cases(label_ids, case_bridge))
+    """Strict histories with label ids and origin cases. ``histories`` is read more than once.
+
+    They may be a small part of all histories: the rest of the two snapshots is then not shuffled.
+    """
+    label_ids = stage(recover_label_ids(resolved_intervals(histories), prefilter(current_labels, histories, SCOPE)))
+    attribution = attribute_cases(label_ids, prefilter(case_bridge, label_ids, ["label_id"]))
+    return assemble_evidence(histories, label_ids, attribution)

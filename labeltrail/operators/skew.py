@@ -69,6 +69,12 @@ def every_salt(spark: SparkSession, is_hot_row: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.when(is_hot_row, piece_count(spark) - 1).otherwise(0)))
 
 
+def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"keys must have the same type on both sides to hash alike: {unlike}")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -87,9 +93,7 @@ def lookup(
     Where ``table`` has no null in its first key, the rows that have one match nothing. Naming columns
     in ``scatter_nulls_by`` spreads those rows over all tasks.
     """
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    if unlike := [key for key in keys if row_types[key] != table_types[key]]:
-        raise TypeError(f"keys must have the same type on both sides to hash alike: {unlike}")
+    _check_key_types(rows, table, keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
     digest = F.xxhash64(*keys)
     if scatter_nulls_by:
@@ -101,19 +105,24 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, which may be read twice. Null matches null.
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and some others, ahead of a join that needs only the former.
 
-    When ``wanted`` is too large to broadcast, a plain semi-join shuffles all of ``rows`` to keep a
-    few. A Bloom filter of fixed size, three bits in one word per key, drops most of them at the scan.
+    When ``wanted`` is too large to broadcast, that join shuffles all of ``rows`` to keep a few. A
+    Bloom filter of fixed size, three bits in one word per key, drops most of the rest at the scan.
     """
-    wanted = wanted.select(*keys)
-    if not is_small(rows):
-        digest = F.xxhash64(*keys)
-        word = F.shiftrightunsigned(digest, 64 - FILTER_ADDRESS_BITS)
-        marks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(digest, F.lit(n))) for n in range(3)]
-        bits = reduce(lambda some, more: some.bitwiseOR(more), marks)
-        words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        rows = rows.join(F.broadcast(words), may_occur, "left_semi")
-    return lookup(rows, wanted.distinct(), keys, "left_semi")
+    if is_small(rows):
+        return rows
+    _check_key_types(rows, wanted, keys)
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - FILTER_ADDRESS_BITS)
+    marks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(digest, F.lit(n))) for n in range(3)]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), marks)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_occur, "left_semi")
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, which may be read twice. Null matches null."""
+    return lookup(prefilter(rows, wanted, keys), wanted.select(*keys).distinct(), keys, "left_semi")

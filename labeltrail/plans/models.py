@@ -15,7 +15,7 @@ from labeltrail.operators.intervals import with_text_ends
 from labeltrail.parameters import MaturePeriod, Sample
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.schemas import SCHEMAS
-from labeltrail.sources.scratch import discarding_scratch, stage
+from labeltrail.sources.scratch import discarding_scratch, stage, stage_if_large
 from labeltrail.sources.warehouse import Run, Warehouse
 
 EVIDENCE_SOURCES = ("change_log", "current_labels", "case_bridge")
@@ -68,7 +68,7 @@ class Models:
     def label_evidence_sample(self) -> DataFrame:
         """The evidence of the sampled scopes."""
         snapshots = self.lineage.current_labels, self.sources["case_bridge"]
-        events = stage(sampling.sampled_histories(self.lineage.events, self.sample))
+        events = stage_if_large(sampling.sampled_histories(self.lineage.events, self.sample))
         return attribution.label_evidence(stage(intervals.strict_histories(events)), *snapshots)
 
     def value_comparison(self) -> DataFrame:

@@ -7,7 +7,7 @@ from labeltrail.operators.intervals import resolved_intervals
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.reader import Sources
 from labeltrail.sources.schemas import SCHEMAS
-from labeltrail.sources.scratch import stage, stage_if_large
+from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import TRANSACTION
 
 
@@ -53,9 +53,9 @@ def snapshot_drift(spark: SparkSession, source: str) -> DataFrame:
 def evidence_violations(spark: SparkSession, source: str) -> DataFrame:
     """The repeated interval keys and the lifecycles with several active rows, so that each can be fixed."""
     lineage = Lineage(spark, source)
-    histories = stage(lineage.strict_histories)
+    histories = stage(lineage.strict_histories.drop("interval_started_by", "interval_start_actor_type", "next_label"))
     label_ids = attribution.recover_label_ids(resolved_intervals(histories), lineage.current_labels)
-    return audit.evidence_violations(attribution.identify_intervals(histories, stage_if_large(label_ids)))
+    return audit.evidence_violations(attribution.identify_intervals(histories, stage(label_ids)))
 
 
 def linkage_funnel(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -8,10 +10,18 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def input_sizes(frame: DataFrame) -> list[int]:
-    """The size in bytes of each table that ``frame`` reads; huge where Spark cannot tell. Runs no job."""
+class TableSize(NamedTuple):
+    """A table's size as stored."""
+
+    bytes: int
+    columns: int
+
+
+def input_sizes(frame: DataFrame) -> list[TableSize]:
+    """The size of each table that ``frame`` reads; huge where Spark cannot tell. Runs no job."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size())]
+    tables = [leaves.apply(index) for index in range(leaves.size())]
+    return [TableSize(int(str(table.computeStats().sizeInBytes())), table.output().size()) for table in tables]
 
 
 class Folder:

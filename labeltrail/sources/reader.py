@@ -48,7 +48,8 @@ class Sources:
     def describe(self, *tables: str) -> str:
         """Check the tables and describe their present state, so that a resumed run notices new data."""
         self.open(*tables)
-        return f"{self.location} " + " ".join(f"{table}={input_sizes(self[table])}" for table in tables)
+        sizes = [f"{table}={sum(size.bytes for size in input_sizes(self[table]))}" for table in tables]
+        return " ".join([self.location, *sizes])
 
     def _open(self, table: str) -> DataFrame:
         path = self.path(table)

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from labeltrail.sources.files import Folder, input_sizes, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SMALL_INPUT_SETTING = "spark.labeltrail.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 4 * 2**20
+
+# Stored bytes per column stand in for the number of rows: a megabyte is a few hundred thousand.
+SMALL_INPUT_SETTING = "spark.labeltrail.smallColumnBytes"
+DEFAULT_SMALL_COLUMN_BYTES = 2**20
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -70,8 +72,8 @@ def stage(frame: DataFrame) -> DataFrame:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether each table that ``frame`` reads would fit comfortably in a single task."""
-    limit = frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return max(input_sizes(frame)) < int(limit)
+    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_COLUMN_BYTES)))
+    return all(size.bytes < limit * size.columns for size in input_sizes(frame))
 
 
 def stage_if_large(frame: DataFrame) -> DataFrame:
