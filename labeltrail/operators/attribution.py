@@ -7,7 +7,7 @@ from labeltrail.functions.predicates import is_open, is_unresolved
 from labeltrail.functions.rows import named, nulls_last
 from labeltrail.functions.times import open_end
 from labeltrail.operators.intervals import resolved_intervals
-from labeltrail.operators.skew import lookup, prefilter
+from labeltrail.operators.skew import left_join, lookup, prefilter
 from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import (
     HISTORY_UNRESOLVED,
@@ -63,20 +63,18 @@ def recover_label_ids(intervals: DataFrame, current_labels: DataFrame) -> DataFr
     keys = [*SCOPE, "label", "label_value_active_to"]
     live = live_rows(current_labels).where(F.col("label").isNotNull()).withColumn("label_value_active_to", open_end())
     last_intervals = intervals.where(~F.col("is_relabelled"))
-    return lookup(last_intervals, live.select(*keys, F.col("id").alias("label_id")), keys, "left").select(
+    return left_join(last_intervals, live.select(*keys, F.col("id").alias("label_id")), keys, probe=live).select(
         "label_lifecycle_key", "label_id", "lifecycle_created_at", "origin_event_type"
     )
 
 
-def _associations_per_day(case_bridge: DataFrame) -> DataFrame:
-    """Live associations, reduced to the first one of each label, case and day."""
+def _with_associations(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
+    """Each id with its live associations, if any, reduced to the first one of each case and day."""
     in_order = F.struct(*nulls_last("created_at", "_sdc_extracted_at"), "id", "dd_case_id")
-    return (
-        live_rows(case_bridge)
-        .where(F.col("label_id").isNotNull())
-        .groupBy("label_id", "dd_case_id", F.to_date("created_at").alias("day"))
-        .agg(F.min(in_order).alias("association"))
-    )
+    live = live_rows(case_bridge).where(F.col("label_id").isNotNull())
+    per_day = live.groupBy("label_id", "dd_case_id", F.to_date("created_at").alias("day"))
+    firsts = per_day.agg(F.min(in_order).alias("association"))
+    return left_join(label_ids, firsts, ["label_id"], probe=live, scatter_nulls_by=LIFECYCLE_KEY)
 
 
 def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
     observed = F.col("origin_event_type") == INSERT
     same_day = observed & (F.col("day") == F.to_date("lifecycle_created_at"))
     lifecycles = (
-        lookup(label_ids, _associations_per_day(case_bridge), ["label_id"], "left", scatter_nulls_by=LIFECYCLE_KEY)
+        _with_associations(label_ids, case_bridge)
         .groupBy(LIFECYCLE_KEY)
         .agg(
             *named(

@@ -12,7 +12,7 @@ from labeltrail.operators.fact import FACT_MAXIMA, action_fact, supports_value
 from labeltrail.operators.linking import flag_label_delay, link_cases
 from labeltrail.operators.routes import ROUTE_KEY, with_route_key
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import lookup
+from labeltrail.operators.skew import left_join
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP
 
@@ -37,8 +37,9 @@ def linkage_funnel(
     """
     is_fraud = F.col("typology_group_raw").eqNullSafe(FRAUD_GROUP)
     keyed = with_route_key(intervals).withColumn("is_followed", ~is_fraud)
-    followed = routed.withColumn("is_followed", F.lit(True))
-    reached = lookup(keyed, followed, [*ROUTE_KEY, "is_followed"], "left", scatter_nulls_by=["entity_id"])
+    needed = (*ROUTE_KEY, "money_movement_id", "is_eligible", "transaction_profile_id", "action_completed_at_timestamp")
+    followed = stage_if_large(routed.select(*needed)).withColumn("is_followed", F.lit(True))
+    reached = left_join(keyed, followed, [*ROUTE_KEY, "is_followed"], probe=followed, scatter_nulls_by=["entity_id"])
     attempts = link_cases(flag_label_delay(reached), cases, busy_profiles, "left")
     hurdles = [
         F.col("is_followed"),

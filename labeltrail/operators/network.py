@@ -9,6 +9,7 @@ import math
 from itertools import batched, count
 
 from numpy.polynomial import Chebyshev, Polynomial
+from numpy.polynomial.chebyshev import chebpts2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +113,9 @@ def _series_coefficients(membership_count: int, tolerance: float) -> list[float]
     root = math.sqrt(1 / OWN_WEIGHT)
     gain_per_step = (root - 1) / (root + 1)
     degree = math.ceil(math.log(tolerance / math.sqrt(max(membership_count, 1)), gain_per_step))
-    series = Chebyshev.interpolate(lambda a: OWN_WEIGHT / (1 - (1 - OWN_WEIGHT) * a), degree, domain=[0, 1])
+    # These nodes include 1, so a profile that shares no case keeps its own risk.
+    nodes = (chebpts2(degree + 1) + 1) / 2
+    series = Chebyshev.fit(nodes, OWN_WEIGHT / (1 - (1 - OWN_WEIGHT) * nodes), degree)
     return series.convert(kind=Polynomial).coef.tolist()
 
 

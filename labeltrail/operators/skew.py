@@ -1,11 +1,12 @@
 """Finding keys that hold too many rows for one task, and joining in spite of them."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labeltrail.functions.rows import stack
 from labeltrail.sources.scratch import is_small
 
 HOT_ROWS_SETTING = "spark.labeltrail.hotKeyRows"
@@ -105,6 +106,20 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def left_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame, scatter_nulls_by: Sequence[str] = ()
+) -> DataFrame:
+    """A left ``lookup`` in a table whose keys may be hot too, as judged from the cheaper ``probe``.
+
+    Spark can split both sides of an inner join but only the left side of a left join. So if a key
+    is hot, the rows with and without a match are found separately.
+    """
+    join = partial(lookup, rows, keys=keys, scatter_nulls_by=scatter_nulls_by)
+    if not hot_keys(probe, keys):
+        return join(table, how="left")
+    return stack(join(table), join(table.select(*keys).distinct(), how="left_anti"))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and some others, ahead of a join that needs only the former.
 

@@ -54,10 +54,16 @@ class CommittedTable:
         return stored is not None
 
     def _commit(
-        self, number: int, rows: DataFrame, stamp: str, is_whole: bool, partition_by: Sequence[str] = ()
+        self,
+        number: int,
+        rows: DataFrame,
+        stamp: str,
+        is_whole: bool,
+        partition_by: Sequence[str] = (),
+        **options: object,
     ) -> Commit:
         folder = f"part={number:010d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(join_path(self.location, folder))
+        rows.write.options(**options).partitionBy(*partition_by).parquet(join_path(self.location, folder))
         commit = Commit(number, folder, rows.schema.jsonValue(), stamp, is_whole)
         self._log.publish(f"{number:010d}.json", json.dumps(asdict(commit)), draft_name=f"{folder}.draft")
         return commit
@@ -74,9 +80,9 @@ class CommittedTable:
 class VersionedTable(CommittedTable):
     """A table that is rebuilt in full."""
 
-    def replace(self, rows: DataFrame, stamp: str = "") -> DataFrame:
-        """Store ``rows`` as the next version and return them as stored."""
-        return self._scan([self._commit(len(self.commits()) + 1, rows, stamp, is_whole=True)])
+    def replace(self, rows: DataFrame, stamp: str = "", **options: object) -> DataFrame:
+        """Store ``rows`` as the next version, with any Parquet writer ``options``, and return them as stored."""
+        return self._scan([self._commit(len(self.commits()) + 1, rows, stamp, is_whole=True, **options)])
 
     def read(self) -> DataFrame:
         """The latest version."""

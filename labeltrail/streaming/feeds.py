@@ -4,32 +4,26 @@ import math
 
 from pyspark.sql import DataFrame
 
-from labeltrail.operators.skew import shuffle_partitions
 from labeltrail.sources.reader import Sources
 from labeltrail.sources.schemas import SCHEMAS
-from labeltrail.sources.scratch import is_small
 from labeltrail.sources.warehouse import Warehouse
 
 # A backlog is worked off in several batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_FILES_PER_CORE = 64
 
-# The column that says when a row reached each table.
-ARRIVAL_TIME = {"change_log": "_sdc_batched_at", "current_labels": "created_at", "case_bridge": "_sdc_extracted_at"}
-
 
 def read_stream(sources: Sources, table: str, warehouse: Warehouse, batches: int = MIN_BATCHES) -> DataFrame:
     """A source table as a stream with its declared schema, in batches of bounded size.
 
     A folder of files is followed in place, so later files are picked up too. A single file or a
-    catalog table cannot be followed; its rows are laid out once in ``warehouse``, in order of arrival.
+    catalog table cannot be followed; it is copied once, unchanged, into files in ``warehouse``.
     """
     spark, rows, folder = sources.spark, sources[table], sources.path(table)
     if not sources.is_folder(table):
         feed, state = warehouse.table(f"{table}_feed"), sources.describe(table)
         if not feed.has(1, state):
-            pieces = batches if is_small(rows) else batches * shuffle_partitions(spark)
-            feed.replace(rows.repartitionByRange(pieces, ARRIVAL_TIME[table], "id"), state)
+            feed.replace(rows, state, maxRecordsPerFile=math.ceil(rows.count() / batches))
         rows, folder = feed.read(), feed.latest_folder()
     most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
     files_per_batch = max(1, min(math.ceil(len(rows.inputFiles()) / batches), most_files))

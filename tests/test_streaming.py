@@ -9,12 +9,12 @@ import pytest
 from labeltrail.cli import JOBS
 from labeltrail.sources.schemas import SCHEMAS
 from labeltrail.streaming import jobs
-from labeltrail.streaming.feeds import ARRIVAL_TIME
 from tests.builders import arrow_table, day, history
 from tests.compare import assert_matches_definition
 from tests.faults import stopped_at
 from tests.messy import messy_tables
 
+STREAMED = ("change_log", "current_labels", "case_bridge")
 STREAM_JOBS = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
 
 
@@ -37,9 +37,9 @@ def caught_up_twice(spark, tmp_path_factory):
 
     for table in SCHEMAS:
         draw.shuffle(tables[table])
-        deliver(source, table, tables[table][::2] if table in ARRIVAL_TIME else tables[table])
+        deliver(source, table, tables[table][::2] if table in STREAMED else tables[table])
     run_all()
-    for table in ARRIVAL_TIME:
+    for table in STREAMED:
         deliver(source, table, tables[table][1::4])
         deliver(source, table, tables[table][3::4] + (tables[table][::5] if table == "change_log" else []))
     return str(source), run_all()
