@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -100,6 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("labeltrail").setLevel(logging.INFO)
     job = JOBS[arguments.job]
     options = {name: _chosen(arguments, name, default) for name, default in _defaults(job).items()}
     result = job(build_session(), arguments.source, **options)

@@ -18,8 +18,8 @@ from labeltrail.functions.times import instant, open_end
 from labeltrail.learning import matching
 from labeltrail.operators.history import attach_scope_status, full_history, per_history
 from labeltrail.operators.intervals import Boundary, pair_starts_with_ends
+from labeltrail.operators.joins import lookup
 from labeltrail.operators.scans import Scan
-from labeltrail.operators.skew import lookup
 from labeltrail.sources.scratch import stage, stage_if_large
 from labeltrail.vocabulary import AMBIGUOUS, DELETE, INSERT, SCOPE, SINGLE, TRANSACTION, UPDATE
 

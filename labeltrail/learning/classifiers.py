@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
 
 # Hashing fixes the model's size, needs no pass over the data and copes with nulls and new values.
 FEATURE_SLOTS = 1024

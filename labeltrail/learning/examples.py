@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.money import share
 from labeltrail.functions.rows import named, nulls_last, stack
-from labeltrail.operators.skew import lookup
+from labeltrail.operators.joins import lookup
 from labeltrail.vocabulary import CROSS_CURRENCY
 
 CARD_PRODUCT = "CARD"

@@ -1,9 +1,10 @@
 """Jobs that fit a model on older data and score newer data, or infer what the log leaves open.
 
 A fitted model is stored in ``target`` under the job's name, and the scores come from the stored
-copy. Its quality on data that it did not learn from goes to the table ``<name>_quality``.
+copy. Its quality on data that it did not learn from is logged and stored as ``<name>_quality``.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,7 +18,9 @@ from labeltrail.operators.intervals import with_text_ends
 from labeltrail.parameters import TRAINING_CUTOFF, MaturePeriod
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.scratch import stage
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def _fit_and_store(
@@ -27,6 +30,11 @@ def _fit_and_store(
     return Classifier.load(warehouse, name)
 
 
+def _report(warehouse: Warehouse, name: str, quality: DataFrame) -> None:
+    stored = warehouse.table(f"{name}_quality").replace(quality)
+    log.info("%s on held-out rows: %s", name, stored.first().asDict())
+
+
 def case_report_model(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -37,7 +45,7 @@ def case_report_model(
     is_older = F.col("investigation_case_creation_date") < instant(cutoff)
     classifier = _fit_and_store(warehouse, name, cases.where(is_older), outcome, examples.CASE_INPUTS)
     scored = classifier.chance_of_true(cases.where(~is_older), "report_probability")
-    warehouse.table(f"{name}_quality").replace(held_out_quality(scored, outcome, "report_probability"))
+    _report(warehouse, name, held_out_quality(scored, outcome, "report_probability"))
     return scored.select("profile_id", "case_id_inv", "report_probability", outcome)
 
 
@@ -56,7 +64,7 @@ def movement_label_model(
     is_older, is_mature = completed_at < instant(cutoff), completed_at < instant(period.cutoff)
     classifier = _fit_and_store(warehouse, name, payments.where(is_older), outcome, examples.PAYMENT_INPUTS)
     scored = classifier.chance_of_true(payments.where(~is_older), "label_probability")
-    warehouse.table(f"{name}_quality").replace(held_out_quality(scored.where(is_mature), outcome, "label_probability"))
+    _report(warehouse, name, held_out_quality(scored.where(is_mature), outcome, "label_probability"))
     return scored.select("money_movement_id", "label_probability", outcome, is_mature.alias("is_mature"))
 
 
@@ -72,7 +80,7 @@ def typology_suggestions(
     scored = classifier.likeliest(payments.where(~teaches), "suggested_group", "confidence")
     accuracy = F.avg((known == F.col("suggested_group")).cast("double"))
     quality = scored.select(F.count(known).alias("row_count"), accuracy.alias("accuracy"))
-    warehouse.table(f"{name}_quality").replace(quality)
+    _report(warehouse, name, quality)
     return scored.select("money_movement_id", known, "suggested_group", "confidence")
 
 

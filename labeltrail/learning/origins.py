@@ -11,8 +11,8 @@ from labeltrail.functions.rows import named
 from labeltrail.functions.times import calendar_days
 from labeltrail.operators import scans
 from labeltrail.operators.attribution import live_rows
+from labeltrail.operators.joins import lookup
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import lookup
 from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import INSERT, OTHER_DAYS_ONLY, SEVERAL_SAME_DAY
 

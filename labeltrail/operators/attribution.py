@@ -7,7 +7,7 @@ from labeltrail.functions.predicates import is_open, is_unresolved
 from labeltrail.functions.rows import named, nulls_last
 from labeltrail.functions.times import open_end
 from labeltrail.operators.intervals import resolved_intervals
-from labeltrail.operators.skew import left_join, lookup, prefilter
+from labeltrail.operators.joins import left_join, lookup, prefilter
 from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import (
     HISTORY_UNRESOLVED,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
 from labeltrail.functions.text import typology_group
-from labeltrail.operators.linking import first_per_key
+from labeltrail.operators.linking import first_per_key, has_alert_type
 from labeltrail.sources.schemas import SCHEMAS
 from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import INSERT
@@ -17,11 +17,6 @@ FACT_VALUES = (*FACT_MAXIMA, "supporting_label_case_row_count")
 LINK_ORDER = ("case_link_timestamp", "case_id_inv", "transaction_profile_id")
 
 
-def has_alert_type() -> Column:
-    """Whether the linked case came from an alert; an empty type counts."""
-    return F.col("subject_alert_type_enhanced").isNotNull()
-
-
 def supports_value() -> Column:
     """Whether a link makes its payment count: labelled in time, in a case with an alert type."""
     return F.col("included_in_90d_sar_value") & has_alert_type()
@@ -31,12 +26,14 @@ def action_fact(links: DataFrame, **measures: Column) -> DataFrame:
     """One row per payment with supporting links, and any further aggregates over those links.
 
     Where a payment's rows disagree, owner, time and amount each take their own largest value.
+    ``links`` may list every link or come from ``tally_links``.
     """
+    support = F.sum("link_count") if "link_count" in links.columns else F.count("*")
     maxima = {name: F.max(name) for name in FACT_MAXIMA}
     return (
         links.where(supports_value())
         .groupBy("money_movement_id")
-        .agg(*named(**maxima, supporting_label_case_row_count=F.count("*"), **measures))
+        .agg(*named(**maxima, supporting_label_case_row_count=support, **measures))
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.predicates import has_whole_scope, is_event
 from labeltrail.operators import scans
+from labeltrail.operators.joins import restrict
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import restrict
 from labeltrail.vocabulary import (
     AMBIGUOUS,
     DELETE,

@@ -13,8 +13,8 @@ from labeltrail.operators import scans
 from labeltrail.operators.attribution import live_rows
 from labeltrail.operators.history import EVENT_ORDER, attach_scope_status, classify_histories, full_history, per_history
 from labeltrail.operators.intervals import LENIENT_TRANSACTION, pair_leniently, pair_strictly
+from labeltrail.operators.joins import lookup
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import lookup
 from labeltrail.sources.scratch import stage, stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP, INSERT, SCOPE, TRANSACTION, UPDATE
 

@@ -1,6 +1,5 @@
 """Reports on labels over time: what was active when, how long it lasted and what it turned into."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +10,9 @@ from labeltrail.functions.predicates import is_active_at
 from labeltrail.functions.rows import named, stack
 from labeltrail.functions.text import exact_number, typology_group
 from labeltrail.functions.times import calendar_days, midnight, month_start, open_end
-from labeltrail.operators.linking import ACTIVE_PERIOD, externally_reported, link_cases
+from labeltrail.operators.joins import lookup
+from labeltrail.operators.linking import ACTIVE_PERIOD, HotOwners, externally_reported, link_cases
 from labeltrail.operators.ranges import step_totals
-from labeltrail.operators.skew import lookup
 from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import INSERT, SCOPE
 
@@ -31,10 +30,10 @@ def with_owner_profile(rows: DataFrame) -> DataFrame:
     return rows.withColumn("transaction_profile_id", exact_number(F.col("owner_entity_id")))
 
 
-def labels_at_report_date(intervals: DataFrame, cases: DataFrame, busy_profiles: Sequence[int] = ()) -> DataFrame:
+def labels_at_report_date(intervals: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -> DataFrame:
     """For every filed report, the labels that stood on the subject's transactions when its day began."""
     reports = externally_reported(cases).withColumn("case_link_timestamp", midnight("external_report_date"))
-    return link_cases(with_owner_profile(intervals), reports, busy_profiles).select(
+    return link_cases(with_owner_profile(intervals), reports, hot).select(
         F.col("transaction_profile_id").alias("profile_id"),
         "case_id_inv",
         "external_report_date",

@@ -1,7 +1,5 @@
 """Checks on the way from a label to a payment and a case: what drops out, and what nearly linked."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +7,10 @@ from labeltrail.functions.money import TOTAL_TYPE, share, total_value
 from labeltrail.functions.rows import named, stack
 from labeltrail.operators import scans
 from labeltrail.operators.fact import FACT_MAXIMA, action_fact, supports_value
-from labeltrail.operators.linking import flag_label_delay, link_cases
+from labeltrail.operators.joins import left_join
+from labeltrail.operators.linking import HotOwners, flag_label_delay, tally_links
 from labeltrail.operators.routes import ROUTE_KEY, with_route_key
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import left_join
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP
 
@@ -29,7 +27,7 @@ FUNNEL_OUTCOMES = (
 
 
 def linkage_funnel(
-    intervals: DataFrame, routed: DataFrame, cases: DataFrame, busy_profiles: Sequence[int] = ()
+    intervals: DataFrame, routed: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()
 ) -> DataFrame:
     """Account for every distinct interval: counted in SAR value, or where it dropped out.
 
@@ -40,7 +38,7 @@ def linkage_funnel(
     needed = (*ROUTE_KEY, "money_movement_id", "is_eligible", "transaction_profile_id", "action_completed_at_timestamp")
     followed = stage_if_large(routed.select(*needed)).withColumn("is_followed", F.lit(True))
     reached = left_join(keyed, followed, [*ROUTE_KEY, "is_followed"], probe=followed, scatter_nulls_by=["entity_id"])
-    attempts = link_cases(flag_label_delay(reached), cases, busy_profiles, "left")
+    attempts = tally_links(flag_label_delay(reached), cases, hot, "left")
     hurdles = [
         F.col("is_followed"),
         F.col("money_movement_id").isNotNull(),

@@ -5,19 +5,26 @@ active. It does not prove that the investigator looked at that very payment.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labeltrail.functions.rows import stack
 from labeltrail.functions.times import calendar_days, midnight
-from labeltrail.operators.ranges import join_points
+from labeltrail.operators.joins import lookup
+from labeltrail.operators.ranges import count_points, join_points
 from labeltrail.operators.routes import MOVEMENT_ATTRIBUTES, ROUTE_KEY, bridge_path, with_route_key
 from labeltrail.operators.scans import by_group
-from labeltrail.operators.skew import every_salt, is_hot, lookup, one_salt
-from labeltrail.sources.scratch import stage_if_large
+from labeltrail.operators.skew import every_salt, hot_keys, is_hot, one_salt
+from labeltrail.sources.scratch import is_small, stage, stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP, MAX_LABEL_DELAY_DAYS
 
 ACTIVE_PERIOD = ("label_value_active_from", "label_value_active_to")
+OWNER = "transaction_profile_id"
+
+# Beyond this many cases of one owner, counting a payment's links beats listing them.
+MANY_CASES = 1_000
 
 # After the primary subject, these settle which of a profile's rows describes a case.
 SUBJECT_PREFERENCE = (
@@ -80,24 +87,61 @@ def case_link_times(case_subjects: DataFrame, case_base: DataFrame) -> DataFrame
     return first_per_key(timed, ["profile_id", "case_id_inv"], order)
 
 
-def link_cases(
-    labelled: DataFrame, cases: DataFrame, busy_profiles: Sequence[int] = (), how: str = "inner"
-) -> DataFrame:
+@dataclass(frozen=True)
+class HotOwners:
+    """The profiles, as ``hot_keys`` names them, for which linking payments to cases takes special care."""
+
+    with_many_payments: Sequence[int] = ()
+    with_many_cases: Sequence[int] = ()
+
+    @classmethod
+    def probe(cls, payments: DataFrame, cases: DataFrame) -> "HotOwners":
+        """Find them in two tables that have a ``profile_id`` and are cheap to read."""
+        if is_small(payments):
+            return cls()
+        key = ["profile_id"]
+        return cls(hot_keys(payments, key), hot_keys(cases.dropna(subset=key), key, more_than=MANY_CASES))
+
+
+def has_alert_type() -> Column:
+    """Whether a case came from an alert; an empty type counts."""
+    return F.col("subject_alert_type_enhanced").isNotNull()
+
+
+def link_cases(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners(), how: str = "inner") -> DataFrame:
     """Each labelled payment with the cases of its owner that link while the label is active.
 
-    ``busy_profiles`` comes from ``hot_keys`` on a profile id. Their payments are spread over all
-    tasks; any other skew is left to Spark's adaptive join.
+    The payments of hot owners are spread over all tasks; any other skew is left to Spark's adaptive join.
     """
-    owner, spread_by = "transaction_profile_id", ["entity_id", "label_value_active_from"]
-    keys, cases = [owner], cases.withColumnRenamed("profile_id", owner)
-    if busy_profiles:
-        spark, is_busy = labelled.sparkSession, is_hot([owner], busy_profiles)
+    spread_by = ["entity_id", "label_value_active_from"]
+    keys, cases = [OWNER], cases.withColumnRenamed("profile_id", OWNER)
+    if hot.with_many_payments:
+        spark, is_busy = labelled.sparkSession, is_hot([OWNER], hot.with_many_payments)
         labelled = labelled.withColumn("_salt", one_salt(spark, is_busy, spread_by))
-        keys, cases = [owner, "_salt"], cases.withColumn("_salt", every_salt(spark, is_busy))
+        keys, cases = [OWNER, "_salt"], cases.withColumn("_salt", every_salt(spark, is_busy))
     links = join_points(labelled, cases, keys, ACTIVE_PERIOD, "case_link_timestamp", how, scatter_nulls_by=spread_by)
     return links.drop("_salt")
 
 
+def tally_links(
+    labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners(), how: str = "inner", per: Sequence[str] = ()
+) -> DataFrame:
+    """``link_cases`` for results that depend only on whether, how often and when a payment first links.
+
+    Each row stands for ``link_count`` links. For an owner with very many cases, listing them all
+    would be quadratic, so a payment's first link stands for all that agree with it in having an
+    alert type and in the columns ``per``. A left join may give a linked payment an unlinked row too.
+    """
+    if not hot.with_many_cases:
+        return link_cases(labelled, cases, hot, how).withColumn("link_count", F.lit(1))
+    is_crowded, cases = is_hot([OWNER], hot.with_many_cases), cases.withColumnRenamed("profile_id", OWNER)
+    listed = link_cases(labelled, cases.where(~is_crowded), hot, how).withColumn("link_count", F.lit(1))
+    crowded = stage(cases.where(is_crowded).withColumn("_kind", F.struct(has_alert_type(), *per)))
+    per_kind = lookup(labelled.where(is_crowded), crowded.select(OWNER, "_kind").distinct(), [OWNER])
+    counted = count_points(per_kind, crowded, [OWNER, "_kind"], ACTIVE_PERIOD, "case_link_timestamp")
+    return stack(listed, counted.drop("_kind").withColumnRenamed("point_count", "link_count"))
+
+
 def rank_case_links(links: DataFrame) -> DataFrame:
     """Number each interval's cases in link order, and flag the first.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named, stack
-from labeltrail.operators.skew import lookup
+from labeltrail.operators.joins import lookup
 from labeltrail.sources.scratch import stage
 
 # The weight of a customer's own record against that of the cases they are in.

@@ -6,11 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import fan_out, named
+from labeltrail.functions.rows import fan_out, named, stack
 from labeltrail.functions.times import epoch_seconds
 from labeltrail.operators import scans
+from labeltrail.operators.joins import lookup
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import lookup
+from labeltrail.sources.scratch import stage
 
 # Nested calendars, finest first, as the binary logarithm of a cell's length in seconds.
 DAYS_TO_MONTHS = (17, 23)
@@ -51,6 +52,35 @@ def join_points(
     return joined.drop("_first", "_last", "_second", "_cell")
 
 
+def count_points(
+    intervals: DataFrame, points: DataFrame, keys: Sequence[str], bounds: tuple[str, str], at: str
+) -> DataFrame:
+    """Each interval that holds points of its key, with the first of them and their number, ``point_count``.
+
+    Bounds and points share one timeline per key, and an interval's count is the difference between
+    the running counts at its two bounds. The work is linear however many points an interval holds.
+    """
+    details = [name for name in points.columns if name not in (*keys, at)]
+    marks = stack(
+        intervals.select(*keys, F.explode(F.array(*bounds)).alias(at)),
+        points.select(*keys, at, F.struct(at, *details).alias("_point")),
+    )
+    timeline = marks.dropna(subset=at).groupBy(*keys, at).agg(*named(_here=F.count("_point"), _point=F.min("_point")))
+
+    def sweep(rows: DataFrame, scan: Scan) -> DataFrame:
+        from_here_on = {"_remaining": scans.total(F.col("_here")), "_next": scans.lowest(F.col("_point"))}
+        return scan.running(rows, backward=True, **from_here_on)
+
+    swept, (start, end) = stage(by_group(stage(timeline), keys, [at], sweep)), bounds
+    at_start = swept.select(*keys, F.col(at).alias(start), "_remaining", "_next")
+    at_end = swept.select(*keys, F.col(at).alias(end), F.col("_remaining").alias("_beyond"))
+    return (
+        lookup(lookup(intervals, at_start, [*keys, start]), at_end, [*keys, end])
+        .select(*intervals.columns, "_next.*", (F.col("_remaining") - F.col("_beyond")).alias("point_count"))
+        .where(F.col("point_count") > 0)
+    )
+
+
 def merge_periods(
     ranges: DataFrame, keys: Sequence[str], bounds: tuple[str, str], gap: timedelta = timedelta(0), **measures: Column
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from labeltrail.functions.money import TOTAL_TYPE, percent, total_value
 from labeltrail.functions.rows import fan_out, named, stack
 from labeltrail.functions.times import within
-from labeltrail.operators.fact import action_fact, has_alert_type, supports_value
+from labeltrail.operators.fact import action_fact, supports_value
+from labeltrail.operators.linking import has_alert_type
 from labeltrail.operators.routes import eligible_rows
 from labeltrail.parameters import MaturePeriod
 from labeltrail.vocabulary import BOTH, CURRENT_ONLY, PROPOSED_ONLY, TOTAL

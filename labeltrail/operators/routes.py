@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import fan_out
 from labeltrail.functions.text import exact_number, whole_number
-from labeltrail.operators.skew import lookup
+from labeltrail.operators.joins import lookup
 from labeltrail.vocabulary import (
     BRIDGE_PATHS,
     CARD,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labeltrail.functions.keys import scope_bucket
 from labeltrail.functions.times import within
 from labeltrail.operators.history import classify_histories, full_history, scopes_of
-from labeltrail.operators.skew import lookup
+from labeltrail.operators.joins import lookup
 from labeltrail.parameters import Sample
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import SCOPE

@@ -13,7 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from labeltrail.operators.skew import hot_keys, is_hot, lookup, piece_count
+from labeltrail.operators.joins import lookup
+from labeltrail.operators.skew import hot_keys, is_hot, piece_count
 from labeltrail.sources.scratch import stage
 
 

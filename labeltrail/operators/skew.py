@@ -1,14 +1,15 @@
-"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding keys that hold too many rows for one task, and salting them."""
 
+import logging
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import stack
 from labeltrail.sources.scratch import is_small
 
+log = logging.getLogger(__name__)
+
 HOT_ROWS_SETTING = "spark.labeltrail.hotKeyRows"
 
 # One task gets through fewer rows than this faster than they can be split.
@@ -21,9 +22,6 @@ MIN_HOT_KEY_CAPACITY = 1_000
 # Pieces are hashed onto tasks, and several per task even out the luck of the draw.
 PIECES_PER_TASK = 4
 
-# The Bloom filter has at most 2^21 words, 16 MB of bits, which is what makes it safe to broadcast.
-FILTER_ADDRESS_BITS = 21
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
@@ -35,24 +33,26 @@ def piece_count(spark: SparkSession) -> int:
     return PIECES_PER_TASK * shuffle_partitions(spark)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None) -> list[int]:
     """Hashes of the keys that hold more than one shuffle partition's fair share of the rows.
 
-    There cannot be more of them than partitions. ``spark.labeltrail.hotKeyRows`` sets a fixed
-    threshold instead. The answer only decides how rows are spread over tasks, never what a result
-    holds, so a random probe of the key columns is enough.
+    There cannot be more of them than partitions. ``more_than`` or ``spark.labeltrail.hotKeyRows``
+    sets a fixed threshold instead. The answer only decides how rows are spread over tasks, never
+    what a result holds, so a random probe of the key columns is enough.
     """
-    if is_small(rows):
+    if more_than is None and is_small(rows):
         return []
     spark = rows.sparkSession
-    partitions, fixed = shuffle_partitions(spark), spark.conf.get(HOT_ROWS_SETTING, None)
+    partitions, fixed = shuffle_partitions(spark), spark.conf.get(HOT_ROWS_SETTING, None) or more_than
     least_rows = int(fixed or MIN_HOT_ROWS)
     fraction = PROBE_ROWS_PER_HOT_KEY / max(least_rows, PROBE_ROWS_PER_HOT_KEY)
     probe = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     sizes = probe.rollup("key").agg(F.count("*").alias("size")).where(F.col("size") > least_rows * fraction)
     heaviest = sizes.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + max(MIN_HOT_KEY_CAPACITY, partitions))
     # The first row is the rollup's total.
-    return [row.key for row in heaviest[1:] if fixed or row.size * partitions > heaviest[0].size]
+    hot = [row.key for row in heaviest[1:] if fixed or row.size * partitions > heaviest[0].size]
+    log.info("found %d hot values of (%s)", len(hot), ", ".join(keys))
+    return hot
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
@@ -68,76 +68,3 @@ def one_salt(spark: SparkSession, is_hot_row: Column, spread_by: Sequence[str])
 def every_salt(spark: SparkSession, is_hot_row: Column) -> Column:
     """Generator for the small side: a copy of a hot key's row for each value of ``one_salt``."""
     return F.explode(F.sequence(F.lit(0), F.when(is_hot_row, piece_count(spark) - 1).otherwise(0)))
-
-
-def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
-    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
-        raise TypeError(f"keys must have the same type on both sides to hash alike: {unlike}")
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-    scatter_nulls_by: Sequence[str] = (),
-) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key. Null matches null.
-
-    Spark splits a skewed partition only where both sides are shuffled for the join and nothing
-    after it relies on that layout. A plain join to a per-key aggregate fails the first condition
-    and one before a grouping fails the second. This join is laid out by a hash of the keys, so it
-    meets both, and it sorts on one number instead of on long, near-identical text.
-
-    Where ``table`` has no null in its first key, the rows that have one match nothing. Naming columns
-    in ``scatter_nulls_by`` spreads those rows over all tasks.
-    """
-    _check_key_types(rows, table, keys)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    digest = F.xxhash64(*keys)
-    if scatter_nulls_by:
-        digest = F.when(F.isnull(keys[0]), F.xxhash64(*scatter_nulls_by)).otherwise(digest)
-    # Unlike a conjunction, ``least`` is not taken apart into further join keys.
-    same_keys = F.least(F.lit(True), *[F.equal_null(key, other) for key, other in renamed.items()])
-    matches = (digest == F.xxhash64(*renamed.values())) & same_keys
-    joined = rows.join(table.withColumnsRenamed(renamed), matches if condition is None else matches & condition, how)
-    return joined.drop(*renamed.values())
-
-
-def left_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame, scatter_nulls_by: Sequence[str] = ()
-) -> DataFrame:
-    """A left ``lookup`` in a table whose keys may be hot too, as judged from the cheaper ``probe``.
-
-    Spark can split both sides of an inner join but only the left side of a left join. So if a key
-    is hot, the rows with and without a match are found separately.
-    """
-    join = partial(lookup, rows, keys=keys, scatter_nulls_by=scatter_nulls_by)
-    if not hot_keys(probe, keys):
-        return join(table, how="left")
-    return stack(join(table), join(table.select(*keys).distinct(), how="left_anti"))
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``wanted``, and some others, ahead of a join that needs only the former.
-
-    When ``wanted`` is too large to broadcast, that join shuffles all of ``rows`` to keep a few. A
-    Bloom filter of fixed size, three bits in one word per key, drops most of the rest at the scan.
-    """
-    if is_small(rows):
-        return rows
-    _check_key_types(rows, wanted, keys)
-    digest = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(digest, 64 - FILTER_ADDRESS_BITS)
-    marks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(digest, F.lit(n))) for n in range(3)]
-    bits = reduce(lambda some, more: some.bitwiseOR(more), marks)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_occur, "left_semi")
-
-
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, which may be read twice. Null matches null."""
-    return lookup(prefilter(rows, wanted, keys), wanted.select(*keys).distinct(), keys, "left_semi")

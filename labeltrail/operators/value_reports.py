@@ -10,10 +10,10 @@ from labeltrail.functions.money import TOTAL_TYPE, share, total_value
 from labeltrail.functions.rows import fan_out, named, stack
 from labeltrail.functions.times import calendar_days, calendar_months, month_start
 from labeltrail.operators import scans
-from labeltrail.operators.fact import action_fact, has_alert_type, supports_value
-from labeltrail.operators.linking import externally_reported, link_cases
+from labeltrail.operators.fact import action_fact, supports_value
+from labeltrail.operators.joins import lookup
+from labeltrail.operators.linking import HotOwners, externally_reported, has_alert_type, tally_links
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import lookup
 from labeltrail.parameters import MaturePeriod
 from labeltrail.sources.scratch import stage, stage_if_large
 
@@ -145,13 +145,14 @@ def delay_limit_sensitivity(links: DataFrame, limits: Sequence[int] = DELAY_LIMI
     )
 
 
-def reporting_time_sensitivity(labelled: DataFrame, cases: DataFrame, busy_profiles: Sequence[int] = ()) -> DataFrame:
+def reporting_time_sensitivity(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -> DataFrame:
     """SAR value under each choice of a case's reporting time, and the payments that it gains and loses."""
     timings = fan_out(
         {"basis": index, "case_link_timestamp": F.col(name).cast("timestamp_ntz")}
         for index, name in enumerate(TIME_BASES)
     )
-    links = link_cases(labelled, cases.select("profile_id", "subject_alert_type_enhanced", timings), busy_profiles)
+    retimed = cases.select("profile_id", "subject_alert_type_enhanced", timings)
+    links = tally_links(labelled, retimed, hot, per=["basis"])
     under = [F.col("basis") == index for index in range(len(TIME_BASES))]
     payments = (
         links.where(supports_value())

@@ -6,7 +6,7 @@ from labeltrail.operators import sampling, sketches
 from labeltrail.parameters import Sample
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.reader import Sources
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
 
 
 def approx_labelled_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labeltrail.functions.times import instant
 from labeltrail.operators import attribution, history, label_reports, sampling
 from labeltrail.operators.intervals import STRICT_COLUMNS, with_text_ends
+from labeltrail.operators.linking import OWNER, HotOwners
 from labeltrail.operators.skew import hot_keys
 from labeltrail.parameters import REPORTING_TIME, Sample
 from labeltrail.plans.lineage import Lineage
@@ -59,5 +60,5 @@ def labels_as_of(spark: SparkSession, source: str, at: datetime = REPORTING_TIME
 def labels_at_report_date(spark: SparkSession, source: str) -> DataFrame:
     """For every filed report, the labels that stood on the subject's transactions on its own date."""
     lineage = Lineage(spark, source)
-    busy_owners = hot_keys(label_reports.with_owner_profile(lineage.events), ["transaction_profile_id"])
-    return label_reports.labels_at_report_date(lineage.strict_intervals, lineage.cases, busy_owners)
+    hot = HotOwners(hot_keys(label_reports.with_owner_profile(lineage.events), [OWNER]))
+    return label_reports.labels_at_report_date(lineage.strict_intervals, lineage.cases, hot)

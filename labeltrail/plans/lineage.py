@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.operators import attribution, fact, history, intervals, linking, routes
-from labeltrail.operators.skew import hot_keys
 from labeltrail.sources.reader import Sources
 
 
@@ -81,23 +80,33 @@ class Lineage:
         return linking.case_link_times(self.sources["case_subjects"], self.sources["case_base"])
 
     @cached_property
-    def busy_profiles(self) -> list[int]:
-        """The owners of very many payments, probed at the source, where that is cheap."""
-        return hot_keys(self.sources["movements"], ["profile_id"])
+    def hot_owners(self) -> linking.HotOwners:
+        """The owners of very many payments or cases, probed at the sources, where that is cheap."""
+        return linking.HotOwners.probe(self.sources["movements"], self.sources["case_subjects"])
 
-    def link(self, labelled: DataFrame, how: str = "inner") -> DataFrame:
-        """Labelled payments with the cases resolved while their label was active."""
-        return linking.link_cases(labelled, self.cases, self.busy_profiles, how)
+    def every_link(self, labelled: DataFrame) -> DataFrame:
+        """Labelled payments with each case that was resolved while their label was active."""
+        return linking.link_cases(labelled, self.cases, self.hot_owners)
 
     @cached_property
     def links(self) -> DataFrame:
         """The rows of the investigation base, without their ranks."""
-        return self.link(self.labelled)
+        return self.every_link(self.labelled)
+
+    @cached_property
+    def tallied_links(self) -> DataFrame:
+        """As much of the links as results need that do not tell cases apart."""
+        return linking.tally_links(self.labelled, self.cases, self.hot_owners)
+
+    @cached_property
+    def attempted_links(self) -> DataFrame:
+        """The tallied links, and the labelled payments that have none."""
+        return linking.tally_links(self.labelled, self.cases, self.hot_owners, "left")
 
     @cached_property
     def fact(self) -> DataFrame:
         """One row per payment that counts towards SAR value."""
-        return fact.action_fact(self.links)
+        return fact.action_fact(self.tallied_links)
 
     @cached_property
     def strict_labelled(self) -> DataFrame:
@@ -107,4 +116,4 @@ class Lineage:
     @cached_property
     def strict_fact(self) -> DataFrame:
         """The fact as it is when only defensible histories count."""
-        return fact.action_fact(self.link(self.strict_labelled))
+        return fact.action_fact(linking.tally_links(self.strict_labelled, self.cases, self.hot_owners))

@@ -43,14 +43,14 @@ def canonical_case(spark: SparkSession, source: str, order: Sequence[Column | st
 def externally_reported_links(spark: SparkSession, source: str) -> DataFrame:
     """The links to cases that were reported to the authorities, still ranked among all linked cases."""
     lineage = Lineage(spark, source)
-    ranked = linking.rank_case_links(lineage.link(_labelled_in_full(lineage)))
+    ranked = linking.rank_case_links(lineage.every_link(_labelled_in_full(lineage)))
     return with_text_ends(linking.externally_reported(ranked))
 
 
 def strict_case_links(spark: SparkSession, source: str) -> DataFrame:
     """The trail behind the strict fact: each defensible non-fraud interval with its payments and their cases."""
     lineage = Lineage(spark, source)
-    return lineage.link(lineage.strict_labelled).select(
+    return lineage.every_link(lineage.strict_labelled).select(
         "label_lifecycle_key",
         "label_value_interval_key",
         "label",

@@ -16,7 +16,7 @@ from labeltrail.parameters import MaturePeriod, Sample
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.schemas import SCHEMAS
 from labeltrail.sources.scratch import discarding_scratch, stage, stage_if_large
-from labeltrail.sources.warehouse import Run, Warehouse
+from labeltrail.storage.warehouse import Run, Warehouse
 
 EVIDENCE_SOURCES = ("change_log", "current_labels", "case_bridge")
 
@@ -55,7 +55,8 @@ class Models:
     def investigation_base(self) -> DataFrame:
         """One row per interval, payment and case."""
         distinct = self.stored(self.label_intervals).distinct()
-        return linking.rank_case_links(self.lineage.link(linking.labelled_movements(distinct, self.lineage.payments)))
+        labelled = linking.labelled_movements(distinct, self.lineage.payments)
+        return linking.rank_case_links(self.lineage.every_link(labelled))
 
     def action_fact(self) -> DataFrame:
         """One row per payment that counts."""

@@ -62,7 +62,7 @@ def linkage_funnel(spark: SparkSession, source: str) -> DataFrame:
     """How many label intervals count towards SAR value, and at which step the others drop out."""
     lineage = Lineage(spark, source)
     routed = routes.routed_payments(lineage.routes, lineage.sources["movements"], "left")
-    return link_checks.linkage_funnel(lineage.distinct_intervals, routed, lineage.cases, lineage.busy_profiles)
+    return link_checks.linkage_funnel(lineage.distinct_intervals, routed, lineage.cases, lineage.hot_owners)
 
 
 def owner_mismatches(spark: SparkSession, source: str) -> DataFrame:
@@ -73,7 +73,7 @@ def owner_mismatches(spark: SparkSession, source: str) -> DataFrame:
 def nearest_case_for_unlinked(spark: SparkSession, source: str) -> DataFrame:
     """Labelled payments that no case covers, with the owner's nearest case before and after."""
     lineage = Lineage(spark, source)
-    return link_checks.nearest_cases(lineage.link(lineage.labelled, "left"), lineage.cases)
+    return link_checks.nearest_cases(lineage.attempted_links, lineage.cases)
 
 
 def replayed_event_impact(spark: SparkSession, source: str) -> DataFrame:
@@ -88,4 +88,4 @@ def label_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 
 def disputed_fact_values(spark: SparkSession, source: str) -> DataFrame:
     """Counted payments whose source rows disagree on owner, time or amount, and the value that is in doubt."""
-    return link_checks.disputed_payments(Lineage(spark, source).links)
+    return link_checks.disputed_payments(Lineage(spark, source).tallied_links)

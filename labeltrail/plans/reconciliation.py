@@ -19,7 +19,7 @@ def movement_reconciliation(spark: SparkSession, source: str, period: MaturePeri
 def reconciliation_gap_reasons(spark: SparkSession, source: str, period: MaturePeriod = MaturePeriod()) -> DataFrame:
     """Why the older metric and the fact disagree, for each movement on which they do."""
     lineage = Lineage(spark, source)
-    attempted = lineage.link(lineage.labelled, "left").select(
+    attempted = lineage.attempted_links.select(
         "money_movement_id", *FACT_MAXIMA, "case_id_inv", "included_in_90d_sar_value", "subject_alert_type_enhanced"
     )
     incumbent, movements = lineage.sources["incumbent_metric"], lineage.sources["movements"]

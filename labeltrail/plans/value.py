@@ -25,25 +25,25 @@ def sar_value_breakdown(spark: SparkSession, source: str) -> DataFrame:
 
 def typology_value(spark: SparkSession, source: str) -> DataFrame:
     """SAR value by typology, both in full and shared out among a payment's typologies."""
-    return value_reports.value_by_typology(Lineage(spark, source).links)
+    return value_reports.value_by_typology(Lineage(spark, source).tallied_links)
 
 
 def delay_limit_sensitivity(
     spark: SparkSession, source: str, limits: Sequence[int] = value_reports.DELAY_LIMITS
 ) -> DataFrame:
     """SAR value if the 90-day limit between payment and label were shorter or longer."""
-    return value_reports.delay_limit_sensitivity(Lineage(spark, source).links, limits)
+    return value_reports.delay_limit_sensitivity(Lineage(spark, source).tallied_links, limits)
 
 
 def reporting_time_sensitivity(spark: SparkSession, source: str) -> DataFrame:
     """SAR value under four choices of the time at which a case links to labels."""
     lineage = Lineage(spark, source)
-    return value_reports.reporting_time_sensitivity(lineage.labelled, lineage.cases, lineage.busy_profiles)
+    return value_reports.reporting_time_sensitivity(lineage.labelled, lineage.cases, lineage.hot_owners)
 
 
 def value_maturity_triangle(spark: SparkSession, source: str) -> DataFrame:
     """How each month's SAR value builds up as cases resolve, to show when a month is mature."""
-    return value_reports.maturity_triangle(Lineage(spark, source).links)
+    return value_reports.maturity_triangle(Lineage(spark, source).tallied_links)
 
 
 def case_exposure(spark: SparkSession, source: str) -> DataFrame:

@@ -1 +1 @@
-"""Reading the source tables and storing what the jobs derive from them."""
+"""Reading the source tables, and scratch tables for intermediate results."""

@@ -7,6 +7,7 @@ Each table expects one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labeltrail.operators.skew import lookup
+from labeltrail.operators.joins import lookup
 from labeltrail.sources.files import Folder, join_path
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -36,14 +39,14 @@ class CommittedTable:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self._log = Folder(spark, join_path(location, "_commits"))
+        self._commit_files = Folder(spark, join_path(location, "_commits"))
         self._known: dict[str, Commit] = {}
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        names = [name for name in self._log.names() if name.endswith(".json")]
+        names = [name for name in self._commit_files.names() if name.endswith(".json")]
         for name in set(names) - set(self._known):
-            self._known[name] = Commit(**json.loads(self._log.read(name)))
+            self._known[name] = Commit(**json.loads(self._commit_files.read(name)))
         return [self._known[name] for name in names]
 
     def has(self, number: int, stamp: str = "") -> bool:
@@ -65,7 +68,8 @@ class CommittedTable:
         folder = f"part={number:010d}-{uuid.uuid4().hex}"
         rows.write.options(**options).partitionBy(*partition_by).parquet(join_path(self.location, folder))
         commit = Commit(number, folder, rows.schema.jsonValue(), stamp, is_whole)
-        self._log.publish(f"{number:010d}.json", json.dumps(asdict(commit)), draft_name=f"{folder}.draft")
+        self._commit_files.publish(f"{number:010d}.json", json.dumps(asdict(commit)), draft_name=f"{folder}.draft")
+        log.info("stored commit %d of %s", number, self.location)
         return commit
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

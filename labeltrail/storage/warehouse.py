@@ -1,12 +1,15 @@
 """The folder in which a job keeps its tables, and runs of several steps that can be resumed."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.sources.files import join_path
 from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder
-from labeltrail.sources.tables import AppendTable, KeyedTable, VersionedTable
+from labeltrail.storage.tables import AppendTable, KeyedTable, VersionedTable
+
+log = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -49,5 +52,6 @@ class Run:
         """The stored table ``name``, built first unless this run has built it already."""
         table = self._warehouse.table(name)
         if any(commit.stamp == self._stamp for commit in table.commits()[-1:]):
+            log.info("keeping %s from the interrupted run", name)
             return table.read()
         return table.replace(build(), self._stamp)

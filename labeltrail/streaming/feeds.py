@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from labeltrail.sources.reader import Sources
 from labeltrail.sources.schemas import SCHEMAS
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
 
 # A backlog is worked off in several batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labeltrail.operators.intervals import STRICT_COLUMNS, with_text_ends
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.reader import Sources
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
 from labeltrail.streaming import writers
 from labeltrail.streaming.feeds import read_stream
 from labeltrail.streaming.live import LiveTable

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from labeltrail.functions.rows import stack
-from labeltrail.operators.incremental import Delivery
 from labeltrail.sources.scratch import discarding_scratch
-from labeltrail.sources.tables import AppendTable, KeyedTable
+from labeltrail.storage.incremental import Delivery
+from labeltrail.storage.tables import AppendTable, KeyedTable
 
 LOAD_TIME = "_sdc_batched_at"
 

@@ -10,15 +10,16 @@ from labeltrail.functions.predicates import is_event
 from labeltrail.functions.rows import named, stack
 from labeltrail.functions.text import typology_group
 from labeltrail.functions.times import calendar_days
-from labeltrail.operators import incremental, intervals
+from labeltrail.operators import intervals
 from labeltrail.operators.attribution import live_rows
 from labeltrail.operators.history import classify_histories, transaction_events
-from labeltrail.operators.incremental import Delivery
+from labeltrail.operators.joins import lookup, restrict
 from labeltrail.operators.ranges import merge_periods
 from labeltrail.operators.routes import ROUTE_KEY, with_route_key
-from labeltrail.operators.skew import lookup, restrict
 from labeltrail.sources.scratch import stage, stage_if_large
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage import incremental
+from labeltrail.storage.incremental import Delivery
+from labeltrail.storage.warehouse import Warehouse
 from labeltrail.streaming.live import LOAD_TIME, LiveTable
 from labeltrail.vocabulary import DELETE, FRAUD_GROUP, INSERT, MAX_LABEL_DELAY_DAYS, SCOPE, TEAM, UPDATE
 

@@ -10,7 +10,7 @@ from labeltrail.definitions import definition
 from labeltrail.learning import examples, jobs
 from labeltrail.learning.classifiers import Classifier
 from labeltrail.operators.routes import eligible_movements
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
 from tests.builders import day, frame, movement, write_sources
 from tests.compare import assert_same_rows, open_duckdb
 

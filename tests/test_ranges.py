@@ -7,7 +7,14 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from labeltrail.operators.ranges import DAYS_TO_MONTHS, SECONDS_TO_MONTHS, join_points, merge_periods, step_totals
+from labeltrail.operators.ranges import (
+    DAYS_TO_MONTHS,
+    SECONDS_TO_MONTHS,
+    count_points,
+    join_points,
+    merge_periods,
+    step_totals,
+)
 from tests.builders import OPEN
 from tests.compare import assert_same_rows
 
@@ -39,6 +46,26 @@ def test_points_are_found_on_every_side_of_a_cell_boundary(spark, how, cell_bits
     assert_same_rows(found.select("interval", "point").collect(), expected)
 
 
+def test_counting_points_agrees_with_listing_them(either_spark):
+    draw = random.Random(9)
+    times = [*[EPOCH + timedelta(days=number) for number in range(12)], OPEN, None]
+    intervals = [(number, draw.randrange(3), draw.choice(times), draw.choice(times)) for number in range(150)]
+    points = [(number, draw.randrange(2), draw.choice(times)) for number in range(30)]
+    expected = []
+    for number, key, start, end in intervals:
+        dated = [(time, point) for point, owner, time in points if owner == key and start and end and time]
+        if inside := [(time, point) for time, point in dated if start <= time < end]:
+            expected.append((number, *min(inside), len(inside)))
+    found = count_points(
+        either_spark.createDataFrame(intervals, "interval int, key int, since timestamp_ntz, until timestamp_ntz"),
+        either_spark.createDataFrame(points, "point int, key int, time timestamp_ntz"),
+        ["key"],
+        ("since", "until"),
+        "time",
+    )
+    assert_same_rows(found.select("interval", "time", "point", "point_count").collect(), expected)
+
+
 def test_ranges_merge_across_a_gap_of_exactly_the_limit(either_spark):
     minutes = [(0, 100), (0, 1), (10, 20), (130, 130), (161, 170), (161, 161), (165, 166), (200, 201)]
     ranges = [("key", EPOCH + timedelta(minutes=start), EPOCH + timedelta(minutes=end)) for start, end in minutes]

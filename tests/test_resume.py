@@ -6,7 +6,7 @@ import pytest
 
 from labeltrail.parameters import LOAD_CUTOFFS
 from labeltrail.plans import models, refresh
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
 from tests.builders import write_sources
 from tests.compare import assert_matches_definition
 from tests.faults import stopped_at, writes

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labeltrail.operators import scans
-from labeltrail.operators.skew import every_salt, hot_keys, is_hot, lookup, one_salt, restrict
+from labeltrail.operators.joins import lookup, restrict
+from labeltrail.operators.skew import every_salt, hot_keys, is_hot, one_salt
 from tests.compare import assert_same_rows
 
 

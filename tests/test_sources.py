@@ -14,7 +14,7 @@ from labeltrail.sources.loads import loads_between
 from labeltrail.sources.reader import Sources
 from labeltrail.sources.schemas import SchemaError
 from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder, stage
-from labeltrail.sources.warehouse import Warehouse
+from labeltrail.storage.warehouse import Warehouse
 from tests.builders import write_sources
 from tests.compare import assert_matches_definition
 
