@@ -21,7 +21,7 @@ def whole_number(text: Column) -> Column:
     """A decimal numeral rounded to a 64-bit integer, halves away from zero; otherwise null.
 
     Surrounding white space, a sign, leading zeros, a fraction and an exponent are allowed. The
-    size is judged as a double first, so that an exponent such as ``1e-999999999`` never reaches
+    size is checked as a double first, so that an exponent such as ``1e-999999999`` never reaches
     exact decimal arithmetic.
     """
     size = F.abs(text.try_cast("double"))

@@ -1,4 +1,4 @@
-"""Putting each scope's label events in order and judging whether they tell a complete story."""
+"""Putting each scope's label events in order and deciding whether they tell a complete story."""
 
 from collections.abc import Callable, Sequence
 

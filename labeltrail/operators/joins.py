@@ -53,7 +53,7 @@ def lookup(
 def left_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame, scatter_nulls_by: Sequence[str] = ()
 ) -> DataFrame:
-    """A left ``lookup`` in a table whose keys may be hot too, as judged from the cheaper ``probe``.
+    """A left ``lookup`` in a table whose keys may be hot too, which the cheaper ``probe`` reveals.
 
     Spark can split both sides of an inner join but only the left side of a left join. So if a key
     is hot, the rows with and without a match are found separately.

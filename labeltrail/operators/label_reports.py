@@ -135,7 +135,7 @@ def label_survival(intervals: DataFrame, log: DataFrame) -> DataFrame:
     first_label = F.max(F.when(F.col("interval_start_event_type") == INSERT, F.col("label")))
     lifecycles = (
         intervals.where(F.col("origin_event_type") == INSERT)
-        .groupBy(*SCOPE, "lifecycle_number", "lifecycle_created_at")
+        .groupBy("lifecycle_created_at", *SCOPE, "lifecycle_number")
         .agg(*named(typology_group=typology_group(first_label), ended_at=F.max("label_value_active_to")))
     )
     removed = F.col("ended_at") != open_end()

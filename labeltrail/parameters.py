@@ -8,6 +8,9 @@ REPORTING_TIME = datetime(2026, 8, 1)
 # Load times at which one delivery of the sources ends and the next begins.
 LOAD_CUTOFFS = (date(2026, 9, 1), date(2026, 10, 1))
 
+# Load times at which the SAR-value fact was published.
+PUBLICATION_CUTOFFS = (date(2026, 8, 1),)
+
 # Models learn from what happened before this day and score what happened since.
 TRAINING_CUTOFF = date(2026, 1, 1)
 
@@ -35,5 +38,5 @@ class MaturePeriod:
 
     @property
     def cutoff(self) -> date:
-        """The first day whose payments are too recent to judge."""
+        """The first day whose payments are not yet mature."""
         return self.as_of - timedelta(days=self.maturity_days)

@@ -1,14 +1,7 @@
--- uses: action_fact
-WITH earlier_log AS (FROM change_log WHERE _sdc_batched_at < '2026-08-01'),
-published AS (
-    WITH change_log AS (FROM earlier_log)
-    FROM (
-        -- include with its inputs: action_fact
-    )
-)
+-- uses: action_fact, published_fact
 SELECT merged.*, CASE WHEN published.money_movement_id IS NULL THEN 'INSERTED'
                       WHEN published IS DISTINCT FROM merged THEN 'UPDATED'
                       ELSE 'UNCHANGED' END AS merge_action
-FROM action_fact merged LEFT JOIN published ON published.money_movement_id = merged.money_movement_id
+FROM action_fact merged LEFT JOIN published_fact published ON published.money_movement_id = merged.money_movement_id
 UNION ALL
-SELECT *, 'DELETED' FROM published ANTI JOIN action_fact USING (money_movement_id)
+SELECT *, 'DELETED' FROM published_fact ANTI JOIN action_fact USING (money_movement_id)

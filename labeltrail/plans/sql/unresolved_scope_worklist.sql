@@ -1,5 +1,5 @@
 -- uses: classified_events
-WITH judged AS (
+WITH faults AS (
     SELECT *, count(*) OVER (PARTITION BY scope) AS event_count,
            CASE WHEN created_at IS NULL THEN 'UNDATED_EVENT'
                 WHEN event_position = 1 AND event_type <> 'INSERT' THEN 'NO_OPENING_INSERT'
@@ -14,6 +14,6 @@ WITH judged AS (
 )
 SELECT DISTINCT ON (scope) owner_entity_id, entity_id, entity_type, reconstruction_status, event_count,
        fault, id AS fault_event_id, event_position AS fault_position
-FROM judged
+FROM faults
 WHERE fault IS NOT NULL
 ORDER BY event_position

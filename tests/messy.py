@@ -165,8 +165,8 @@ def _case_tables(draw: Draw) -> dict[str, list[dict]]:
             "case_id_inv": draw.maybe((2 * profile + draw.randrange(4)) % CASES),
             "case_id_reporting": draw.number(3),
             "is_externally_reported": draw.pick(profile % 4 == 0, False),
-            "subject_alert_type_enhanced": draw.pick("SPIKE", "review", "", None),
-            "subject_alert_type_grouped": draw.pick("MONITORING", "REVIEW"),
+            "subject_alert_type_enhanced": draw.pick("SPIKE", "referral", "", None),
+            "subject_alert_type_grouped": draw.pick("MONITORING", "REFERRAL"),
             "is_primary_alerted_profile": draw.pick(True, False),
             "investigation_case_creation_date": draw.pick(*[anchor.date() for anchor in ANCHORS[1:3]]),
             "reporting_case_resolution_date": draw.maybe(draw.time().date(), 0.2),

@@ -82,12 +82,12 @@ def test_exact_histories_are_recovered_after_being_shuffled_together(spark, supp
     truth = {row.interval_start_event_id: row.label_value_active_to for row in exact.collect()}
     guessed = {row.label_start_event_id: row.label_value_active_to for row in lenient_intervals(events).collect()}
     proposed = propose_intervals(events, shuffled_together(lineage.sources["current_labels"])).collect()
-    judged = [row for row in proposed if row.interval_start_event_id in truth]
-    inferred = {row.interval_start_event_id: row.label_value_active_to for row in judged}
+    scored = [row for row in proposed if row.interval_start_event_id in truth]
+    inferred = {row.interval_start_event_id: row.label_value_active_to for row in scored}
     accuracy, lenient = (np.mean([ends.get(key) == truth[key] for key in inferred]) for ends in (inferred, guessed))
-    assert len(judged) > 2_000
+    assert len(scored) > 2_000
     assert accuracy > max(0.9, lenient + 0.05)
-    assert np.mean([row.confidence for row in judged]) == pytest.approx(accuracy, abs=0.05)
+    assert np.mean([row.confidence for row in scored]) == pytest.approx(accuracy, abs=0.05)
 
 
 def test_all_cases_of_every_open_question_are_ranked(either_spark, messy):
