@@ -57,7 +57,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None)
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     """Whether the row's key is among those that ``hot_keys`` found."""
-    return F.xxhash64(*keys).isin(list(hot))
+    # As text, thousands of literals cost one call to the JVM instead of one each.
+    columns, hashes = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{value:d}L" for value in hot)
+    return F.expr(f"xxhash64({columns}) IN ({hashes})") if hot else F.lit(False)
 
 
 def one_salt(spark: SparkSession, is_hot_row: Column, spread_by: Sequence[str]) -> Column:
