@@ -1,8 +1,8 @@
 """Auditable history for anti-money-laundering transaction labels, on Spark.
 
-``operators`` turns DataFrames into DataFrames; ``plans`` and ``streaming`` wire the operators to
-source tables as jobs; ``learning`` fits models on the results; ``sources`` reads and stores
-tables; ``functions`` holds the column expressions that all of them share.
+``sources`` reads the source tables; ``operators`` turns DataFrames into DataFrames, with the column
+expressions in ``functions``; ``storage`` keeps the results. ``plans``, ``streaming`` and
+``learning`` wire them together as jobs.
 """
 
 __version__ = "0.1.0"

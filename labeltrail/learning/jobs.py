@@ -20,7 +20,7 @@ from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.scratch import stage
 from labeltrail.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def _fit_and_store(
@@ -32,7 +32,7 @@ def _fit_and_store(
 
 def _report(warehouse: Warehouse, name: str, quality: DataFrame) -> None:
     stored = warehouse.table(f"{name}_quality").replace(quality)
-    log.info("%s on held-out rows: %s", name, stored.first().asDict())
+    logger.info("%s on held-out rows: %s", name, stored.first().asDict())
 
 
 def case_report_model(
@@ -98,4 +98,4 @@ def ambiguous_history_resolution(spark: SparkSession, source: str) -> DataFrame:
 def origin_case_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank the likely origin cases of labels with several same-day cases, or with cases from other days only."""
     lineage = Lineage(spark, source)
-    return origins.rank_origin_cases(lineage.label_ids, lineage.sources["case_bridge"])
+    return origins.rank_origin_cases(lineage.label_matches, lineage.sources["case_bridge"])

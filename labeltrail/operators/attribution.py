@@ -1,6 +1,6 @@
 """Tying rebuilt lifecycles to their lasting label ids, and through those to the cases they came from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labeltrail.functions.predicates import is_open, is_unresolved
@@ -54,17 +54,31 @@ def live_rows(snapshot: DataFrame, deleted_at: str = "_sdc_deleted_at") -> DataF
     return snapshot.where(F.col(deleted_at).isNull())
 
 
-def recover_label_ids(intervals: DataFrame, current_labels: DataFrame) -> DataFrame:
-    """One row per lifecycle and label id that the snapshot offers for it, or one with a null id.
+def match_live_labels(intervals: DataFrame, current_labels: DataFrame) -> DataFrame:
+    """Each lifecycle's open or last interval, with the ``label_id`` of every live label that fits it, or a null.
 
     The log has no label ids, so they are recognised by scope and value. That works only while the
-    lifecycle's last interval is open: a label that has been removed never gets its id back.
+    interval is open: a label that has been removed never gets its id back.
     """
     keys = [*SCOPE, "label", "label_value_active_to"]
     live = live_rows(current_labels).where(F.col("label").isNotNull()).withColumn("label_value_active_to", open_end())
-    last_intervals = intervals.where(~F.col("is_relabelled"))
-    return left_join(last_intervals, live.select(*keys, F.col("id").alias("label_id")), keys, probe=live).select(
-        "label_lifecycle_key", "label_id", "lifecycle_created_at", "origin_event_type"
+    candidates = intervals.where(is_open() | ~F.col("is_relabelled"))
+    return left_join(candidates, live.select(*keys, F.col("id").alias("label_id")), keys, probe=live)
+
+
+def recover_label_ids(intervals: DataFrame, current_labels: DataFrame) -> DataFrame:
+    """One row per lifecycle and label id that the snapshot offers for it, or one with a null id."""
+    label_id = F.col("label_id")
+    # An UPDATE dated at the open end leaves a lifecycle several open intervals. Only such lifecycles are gathered.
+    may_repeat = F.col("is_relabelled") | (F.col("label_value_active_from") >= open_end())
+    rivals = Window.partitionBy(*LIFECYCLE_KEY, "_own_id").orderBy(label_id.asc_nulls_last())
+    is_new = (F.row_number().over(rivals) == 1) | (label_id != F.lag(label_id).over(rivals))
+    return (
+        match_live_labels(intervals, current_labels)
+        .withColumn("_own_id", F.when(~may_repeat, label_id))
+        .withColumn("_is_new", is_new)
+        .where("_is_new")
+        .select(*LIFECYCLE_KEY, label_id, "lifecycle_created_at", "origin_event_type")
     )
 
 
@@ -81,7 +95,8 @@ def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
     """One row per lifecycle, with its case associations summed up in ``CASE_COLUMNS``.
 
     A case is named as the candidate origin only if the INSERT was observed and that case alone was
-    associated with the label on the same day.
+    associated with the label on the same day. The published list of cases is the only thing
+    gathered per lifecycle, and each task reduces its share of it to a set before the shuffle.
     """
     case, first = F.col("dd_case_id"), F.col("first_association")
     observed = F.col("origin_event_type") == INSERT

@@ -146,6 +146,7 @@ def label_survival(intervals: DataFrame, log: DataFrame) -> DataFrame:
         .groupBy("typology_group", "duration_days")
         .agg(*named(removed_count=F.count_if(removed), exits=F.count("*")))
     )
+    # The windows see one row per duration, so the calendar bounds them.
     group = Window.partitionBy("typology_group")
     stays = 1 - F.col("removed_count") / F.col("at_risk_count")
     return (

@@ -48,15 +48,14 @@ def linkage_funnel(
         supports_value(),
     ]
     cleared = sum(F.when(hurdle, 1).otherwise(0) for hurdle in hurdles)
-    interval_count = F.col("interval_count")
+    # By now an entity type is down to one row per outcome.
+    of_type = F.sum("interval_count").over(Window.partitionBy("entity_type"))
     return (
         attempts.groupBy("entity_type", "label_start_event_id", "label_end_event_id")
         .agg(F.get(F.lit(list(FUNNEL_OUTCOMES)), F.max(cleared)).alias("outcome"))
         .groupBy("entity_type", "outcome")
         .agg(F.count("*").alias("interval_count"))
-        .withColumn(
-            "interval_share", share(interval_count, F.sum(interval_count).over(Window.partitionBy("entity_type")))
-        )
+        .withColumn("interval_share", share(F.col("interval_count"), of_type))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.predicates import has_duration, is_open
 from labeltrail.functions.rows import named, stack
-from labeltrail.functions.times import as_text, open_end
+from labeltrail.functions.times import as_text
 from labeltrail.operators import scans
 from labeltrail.operators.linking import ACTIVE_PERIOD
 from labeltrail.operators.ranges import SECONDS_TO_MONTHS, join_points, merge_periods
@@ -71,12 +71,12 @@ def cross_team_overlaps(intervals: DataFrame, team: str = TEAM) -> DataFrame:
 
     def against_ours(rows: DataFrame, scan: Scan) -> DataFrame:
         behind = scan.running(rows, earlier_reach=scans.highest(F.when(is_ours, end)))
-        ahead = {"next_start": scans.lowest(F.when(is_ours, start)), "later_reach": scans.highest(F.when(is_ours, end))}
-        return scan.running(behind, backward=True, **ahead).where(~is_ours)
+        ahead = scan.running(behind, backward=True, next_start=scans.lowest(F.when(is_ours, start)))
+        return scan.totals(ahead, ours_is_open=F.bool_or(is_ours & is_open())).where(~is_ours)
 
     ranges = intervals.where(has_duration() & F.col("entity_id").isNotNull()).select(*entity, "team", *ACTIVE_PERIOD)
     overlap_at = F.when(F.col("earlier_reach") > start, start).when(F.col("next_start") < end, F.col("next_start"))
-    both_open = is_open() & (F.greatest("earlier_reach", "later_reach") == open_end())
+    both_open = is_open() & F.col("ours_is_open")
     return (
         by_group(stage_if_large(ranges), entity, ["label_value_active_from", "team"], against_ours)
         .where(overlap_at.isNotNull())

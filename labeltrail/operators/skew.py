@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.sources.scratch import is_small
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 HOT_ROWS_SETTING = "spark.labeltrail.hotKeyRows"
 
@@ -51,7 +51,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None)
     heaviest = sizes.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + max(MIN_HOT_KEY_CAPACITY, partitions))
     # The first row is the rollup's total.
     hot = [row.key for row in heaviest[1:] if fixed or row.size * partitions > heaviest[0].size]
-    log.info("found %d hot values of (%s)", len(hot), ", ".join(keys))
+    logger.info("found %d hot values of (%s)", len(hot), ", ".join(keys))
     return hot
 
 

@@ -181,6 +181,7 @@ def maturity_triangle(links: DataFrame) -> DataFrame:
     """How each completion month's SAR value builds up, by the month in which a case first supports it."""
     fact = action_fact(links, recognised_at=F.min("case_link_timestamp"))
     age = F.greatest(calendar_months("action_completed_at_timestamp", "recognised_at"), F.lit(0))
+    # The window sees one row per age, so the calendar bounds it.
     month = Window.partitionBy("completion_month")
     so_far = F.sum("value_gbp").over(month.orderBy("age_months"))
     return (

@@ -36,13 +36,14 @@ def strict_intervals(spark: SparkSession, source: str) -> DataFrame:
 
 def lifecycle_label_ids(spark: SparkSession, source: str) -> DataFrame:
     """Each lifecycle's lasting label id, recovered from the snapshot, and how the lifecycle began."""
-    return Lineage(spark, source).label_ids
+    lineage = Lineage(spark, source)
+    return attribution.recover_label_ids(lineage.strict_intervals, lineage.current_labels)
 
 
 def lifecycle_case_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Each lifecycle's direct case associations, and its origin case where exactly one fits."""
     lineage = Lineage(spark, source)
-    return attribution.attribute_cases(lineage.label_ids, lineage.sources["case_bridge"])
+    return attribution.attribute_cases(lineage.label_matches, lineage.sources["case_bridge"])
 
 
 def labels_as_of(spark: SparkSession, source: str, at: datetime = REPORTING_TIME) -> DataFrame:

@@ -48,9 +48,9 @@ class Lineage:
         return history.transaction_events(self.sources["current_labels"])
 
     @cached_property
-    def label_ids(self) -> DataFrame:
-        """Strict lifecycles with their lasting label ids."""
-        return attribution.recover_label_ids(self.strict_intervals, self.current_labels)
+    def label_matches(self) -> DataFrame:
+        """Strict lifecycles with their lasting label ids, for results that a repeated match cannot change."""
+        return attribution.match_live_labels(self.strict_intervals, self.current_labels)
 
     @cached_property
     def routes(self) -> DataFrame:

@@ -13,7 +13,7 @@ WITH transaction_events AS (
     WHERE since IS NOT NULL
 )
 SELECT entity_type, entity_id, b.team AS other_team, min(greatest(a.since, b.since)) AS first_overlap_at,
-       bool_or(least(a.until, b.until) = TIMESTAMP '9999-01-01') AS still_overlapping
+       bool_or(a.until = TIMESTAMP '9999-01-01' AND b.until = a.until) AS still_overlapping
 FROM spans a JOIN spans b USING (entity_type, entity_id)
 WHERE a.team = 'AML' AND b.team <> 'AML' AND greatest(a.since, b.since) < least(a.until, b.until)
 GROUP BY ALL

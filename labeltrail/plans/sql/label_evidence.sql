@@ -1,7 +1,7 @@
 -- uses: strict_intervals, lifecycle_label_ids, lifecycle_case_attribution, classified_events
 SELECT label_lifecycle_key, label_value_interval_key, ids.label_id,
        i.* EXCLUDE (label_lifecycle_key, label_value_interval_key, lifecycle_number, reconstruction_status),
-       ids.label_id IS NOT NULL AND label_value_active_to LIKE '9999-01-01%' AS is_currently_active,
+       ids.label_id IS NOT NULL AND label_value_active_to::TIMESTAMP = TIMESTAMP '9999-01-01' AS is_currently_active,
        reconstruction_status, cases.* EXCLUDE (label_lifecycle_key)
 FROM strict_intervals i
 JOIN lifecycle_label_ids ids USING (label_lifecycle_key)

@@ -67,7 +67,7 @@ def origin_case_value(spark: SparkSession, source: str) -> DataFrame:
     lineage = Lineage(spark, source)
     # Both the payments and the origins follow from the strict intervals, which are worth computing only once.
     lineage.strict_intervals = stage(lineage.strict_intervals.drop("label_value_interval_key", "interval_started_by"))
-    attribution = attribute_cases(lineage.label_ids, lineage.sources["case_bridge"])
+    attribution = attribute_cases(lineage.label_matches, lineage.sources["case_bridge"])
     return value_reports.origin_case_value(lineage.strict_labelled, attribution)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from labeltrail.operators.joins import lookup
 from labeltrail.sources.files import Folder, join_path
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class CommittedTable:
         rows.write.options(**options).partitionBy(*partition_by).parquet(join_path(self.location, folder))
         commit = Commit(number, folder, rows.schema.jsonValue(), stamp, is_whole)
         self._commit_files.publish(f"{number:010d}.json", json.dumps(asdict(commit)), draft_name=f"{folder}.draft")
-        log.info("stored commit %d of %s", number, self.location)
+        logger.info("stored commit %d of %s", number, self.location)
         return commit
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

@@ -9,7 +9,7 @@ from labeltrail.sources.files import join_path
 from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder
 from labeltrail.storage.tables import AppendTable, KeyedTable, VersionedTable
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -52,6 +52,6 @@ class Run:
         """The stored table ``name``, built first unless this run has built it already."""
         table = self._warehouse.table(name)
         if any(commit.stamp == self._stamp for commit in table.commits()[-1:]):
-            log.info("keeping %s from the interrupted run", name)
+            logger.info("keeping %s from the interrupted run", name)
             return table.read()
         return table.replace(build(), self._stamp)

@@ -13,6 +13,7 @@ from labeltrail.storage.incremental import Delivery
 from labeltrail.storage.tables import AppendTable, KeyedTable
 
 LOAD_TIME = "_sdc_batched_at"
+QUERY_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class LiveTable:
         def process(batch: DataFrame, number: int) -> None:
             if self.has_copies:
                 batch = _first_sightings(batch, archive.read()) if archive.commits() else batch.distinct()
-            archive.append(number, batch)
+            # A query with a new checkpoint counts from 0 again, and must not take old batches for its own.
+            archive.append(number, batch, stamp=batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID))
             earlier = archive.read(range(number)) if number else None
             self.apply(Delivery(number, archive.read_batch(number), earlier))
 

@@ -11,7 +11,7 @@ from labeltrail.operators.skew import HOT_ROWS_SETTING
 from labeltrail.session import build_session
 from labeltrail.sources.scratch import SMALL_INPUT_SETTING
 from tests.builders import write_sources
-from tests.messy import messy_tables
+from tests.messy import extreme_tables, messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +57,12 @@ def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of messy tables that also hold the largest and smallest values of each type."""
+    return write_sources(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of tables without rows."""

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from labeltrail.vocabulary import SCOPE, TRANSACTION_TYPES
@@ -32,6 +32,22 @@ LABELS = ["TAX.EVASION"] * 3 + ["TAX.PAYROLL", "GOODS.FAKE.X", "FRAUD.SCAM", "fr
 ID_SPELLINGS = ["{}"] * 12 + ["00{}", " {} ", "+{}", "{}.0", "{}.5", "{}e0", "tx-{}", "", "{}" + "9" * 20]
 PROFILES, TRANSACTIONS, MOVEMENTS, CASES = 14, 90, 160, 30
 
+# The open end itself, times beyond it, and times that calendars and epochs disagree on.
+EXTREME_TIMES = [
+    datetime(1, 1, 2),
+    datetime(1582, 10, 10),
+    datetime(1969, 12, 31, 23, 59, 59, 999_999),
+    datetime(9999, 1, 1),
+    datetime(9999, 6, 1),
+]
+EXTREMES = {
+    datetime: EXTREME_TIMES,
+    date: [time.date() for time in EXTREME_TIMES],
+    Decimal: [Decimal("9999999999999999.99"), Decimal("-9999999999999999.99")],
+    int: [-(2**63), -1, 0, 2**63 - 1],
+    str: ["a|b", "x\0y", "\U0001f6a9", "\ufffd", "-0.4", str(-(2**63)), str(2**63 - 1)],
+}
+
 
 class Draw(random.Random):
     """Seeded choices."""
@@ -185,3 +201,13 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All nine tables. They keep the few guarantees that the sources give, and nothing else."""
     draw = Draw(seed)
     return _label_tables(draw) | _payment_tables(draw) | _case_tables(draw)
+
+
+def extreme_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """Messy tables in which one value in twenty is at the limit of its type. Copies of a row stay copies."""
+    draw, tables = Draw(seed), messy_tables(seed)
+    for row in {id(row): row for rows in tables.values() for row in rows}.values():
+        for name, value in row.items():
+            if name not in ("id", "not_duplicate") and type(value) in EXTREMES and draw.random() < 0.05:
+                row[name] = draw.choice(EXTREMES[type(value)])
+    return tables

@@ -5,11 +5,11 @@ from decimal import Decimal
 import pytest
 
 from labeltrail import vocabulary as v
-from labeltrail.operators.attribution import label_evidence
+from labeltrail.operators.attribution import label_evidence, recover_label_ids
 from labeltrail.operators.audit import evidence_violations, validation_report
-from labeltrail.operators.intervals import strict_histories
+from labeltrail.operators.intervals import strict_histories, strict_intervals
 from labeltrail.sources.scratch import stage
-from tests.builders import association, day, frame, history, scope
+from tests.builders import OPEN, association, day, frame, history, scope
 from tests.stories import story_events
 
 GONE = {"_sdc_deleted_at": day(9)}
@@ -69,6 +69,13 @@ def test_attribution(evidence, name, status, active, cases, same_day, origin):
         assert (row.same_day_case_count, row.candidate_origin_case_id) == (same_day, origin)
 
 
+def test_an_update_dated_at_the_open_end_loses_and_repeats_no_id(spark):
+    insert, *updates = history(1, "I A@1, U B@2, U A@3, U C@4")
+    intervals = strict_intervals(frame(spark, "change_log", [insert, *[row | {"created_at": OPEN} for row in updates]]))
+    labels = frame(spark, "current_labels", [scope(1) | {"id": 7, "label": "A"}, scope(1) | {"id": 8, "label": "B"}])
+    assert sorted(row.label_id for row in recover_label_ids(intervals, labels).collect()) == [7, 8]
+
+
 def test_the_audits_find_a_lifecycle_with_two_ids(evidence):
     counts = {row.status: (row.row_count, row.lifecycle_count) for row in validation_report(evidence).collect()}
     assert counts["DUPLICATE_NON_NULL_INTERVAL_KEYS"] == counts["LIFECYCLES_WITH_MULTIPLE_ACTIVE_INTERVALS"] == (4, 1)

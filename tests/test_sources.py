@@ -65,6 +65,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         new_scratch_folder(cluster_session({}))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_one_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", applicationId="app", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    folders = [new_scratch_folder(SimpleNamespace(sparkContext=context, conf={})) for _ in range(2)]
+    assert len(chosen) == 2 and all(folder.startswith(chosen[-1]) for folder in folders)
+
+
 def test_loads_cover_all_time_without_overlap():
     first, second = date(2026, 1, 1), date(2026, 2, 1)
     bounds = [(load.number, load.start, load.end) for load in loads_between([first, second])]

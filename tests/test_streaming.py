@@ -7,9 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from labeltrail.cli import JOBS
+from labeltrail.sources.reader import Sources
 from labeltrail.sources.schemas import SCHEMAS
-from labeltrail.streaming import jobs
-from tests.builders import arrow_table, day, history
+from labeltrail.storage.warehouse import Warehouse
+from labeltrail.streaming import jobs, writers
+from labeltrail.streaming.feeds import read_stream
+from tests.builders import OPEN, arrow_table, day, history
 from tests.compare import assert_matches_definition
 from tests.faults import stopped_at
 from tests.messy import messy_tables
@@ -19,10 +22,11 @@ STREAM_JOBS = [name for name, job in JOBS.items() if job.__module__ == jobs.__na
 
 
 def deliver(source, table, rows):
-    """Add one file to a table's folder."""
+    """Add one file to a table's folder. It appears whole, as a running stream needs it to."""
     folder = source / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +86,29 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     deliver(tmp_path / "source", "change_log", [middle])
     sessions = jobs.stream_actor_sessions(spark, tmp_path / "source", tmp_path / "target")
     assert sessions.collect() == [("ana", day(1), last["created_at"], 3, 1)]
+
+
+def test_a_query_with_another_checkpoint_is_refused_rather_than_ignored(spark, tmp_path):
+    deliver(tmp_path / "source", "change_log", history(1, "I A@1"))
+    warehouse = Warehouse(spark, tmp_path / "target")
+    live = writers.label_activity(read_stream(Sources(spark, tmp_path / "source"), "change_log", warehouse), warehouse)
+    live.catch_up()
+    restarted = live.writer().option("checkpointLocation", str(tmp_path / "elsewhere")).trigger(availableNow=True)
+    with pytest.raises(Exception, match="holds batch 0"):
+        restarted.start().awaitTermination()
+
+
+def test_a_running_query_keeps_its_table_current(spark, tmp_path):
+    insert, update = history(1, "I A@1, U B@2")
+    deliver(tmp_path / "source", "change_log", [insert])
+    warehouse = Warehouse(spark, tmp_path / "target")
+    live = writers.label_intervals(read_stream(Sources(spark, tmp_path / "source"), "change_log", warehouse), warehouse)
+    query = live.writer().trigger(processingTime="1 second").start()
+    try:
+        query.processAllAvailable()
+        assert live.table.read().select("label", "label_value_active_to").collect() == [("A", OPEN)]
+        deliver(tmp_path / "source", "change_log", [update])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(live.table.read().select("label", "label_value_active_to").collect()) == [("A", day(2)), ("B", OPEN)]
