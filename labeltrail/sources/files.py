@@ -33,6 +33,10 @@ class Folder:
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The location with its scheme and host spelt out, for readers other than Spark."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a folder, rather than a file or nothing, at this location."""
         return self._system.isDirectory(self._path)

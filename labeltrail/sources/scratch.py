@@ -59,13 +59,13 @@ def discarding_scratch() -> Iterator[None]:
             table.discard()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     This cuts the lineage, and lets the planner see the result's true size.
     """
     table = _ScratchTable(frame.sparkSession)
-    frame.write.parquet(table.location)
+    frame.write.parquet(table.location, compression=compression)
     _short_lived.get([]).append(table)
     return frame.sparkSession.read.schema(frame.schema).parquet(table.location)
 
