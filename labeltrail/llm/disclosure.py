@@ -100,7 +100,8 @@ def _scan(docs: DataFrame, policy: Policy) -> DataFrame:
         return F.struct(*named(entities=entities, blanked=F.when((F.size(entities) > 0) | policy.everywhere, blanked)))
 
     entities = F.transform(find_personal_data(whole_text()), conceal)
-    return stage(docs.select(*identity(), F.inline(F.transform(F.array(entities), row))))
+    scanned = docs.select(*identity(), F.inline(F.transform(F.array(entities), row)))
+    return stage(scanned.withColumn("document", F.monotonically_increasing_id()))
 
 
 def _contexts(scanned: DataFrame, policy: Policy) -> DataFrame:
@@ -117,9 +118,7 @@ def _contexts(scanned: DataFrame, policy: Policy) -> DataFrame:
 
         return F.transform("entities", mention)
 
-    return scanned.where(F.size("entities") > 0).select(
-        F.xxhash64(*IDENTITY).alias("document"), F.inline(with_excerpts(padded, mentions))
-    )
+    return scanned.where(F.size("entities") > 0).select("document", F.inline(with_excerpts(padded, mentions)))
 
 
 def _disclosing_terms(docs: DataFrame, scanned: DataFrame, policy: Policy) -> DataFrame:
@@ -176,12 +175,12 @@ def find_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's ``findings``: spans of personal data and disclosing terms in order, with their replacements.
 
     Null and empty texts have none. Kinds of personal data may overlap each other, but never a term.
-    Repeated rows get the same findings, and are one document as evidence that a term discloses.
+    Repeated rows get the same findings; each counts as a document, but together they are one context.
     """
     return _findings(docs, policy).drop("text_hash")
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All documents with their findings replaced. Texts without any stay as they are, null included."""
-    findings = stage(_findings(docs, policy).where(F.size("findings") > 0))
+    findings = stage(_findings(docs, policy).where(F.size("findings") > 0).distinct())
     return edited(docs, findings, lambda text: rewrite(text, merge(F.col("findings")), lambda span: span["replacement"]))

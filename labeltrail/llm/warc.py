@@ -133,7 +133,7 @@ def write_archives(
         F.when(revisits, F.col("original")).alias("original"),
         F.when(revisits, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
-    write = partial(_write, folder=Folder(pages.sparkSession, folder).uri(), archive_bytes=archive_bytes)
+    write = partial(_write, folder=Folder(pages.sparkSession, str(folder)).uri(), archive_bytes=archive_bytes)
     return stage(records.mapInArrow(write, "archive string, records bigint"))
 
 
