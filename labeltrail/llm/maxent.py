@@ -57,8 +57,8 @@ class Training:
     """
 
     rounds: int = 4
-    learning_rate: float = 0.5
-    regularisation: float = 4.0
+    learning_rate: float = 0.4
+    regularisation: float = 1.0
     hash_rows: tuple[int, int] = (2**12, 2**15)
     common_words: int = 2**20
 
