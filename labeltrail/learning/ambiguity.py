@@ -1,63 +1,53 @@
 """Likely intervals for histories in which an UPDATE does not say which of several labels it changed.
 
-Three things speak for one reading over another: how labels are changed in exact histories, the
-values that later DELETEs name, and the snapshot, which knows when each label was made and last
-changed.
+Starts and ends are paired off by one kind of evidence after another, strongest first: the value that
+a DELETE names, the snapshot's time of a label's last change, how labels are changed in exact
+histories, and finally recency. Each step is a scan over what is left of the whole history, so a
+history of any length is judged as one, in linear work that is spread over tasks.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from labeltrail.functions.predicates import is_event
-from labeltrail.functions.rows import named
-from labeltrail.functions.times import instant, open_end
-from labeltrail.learning import matching
+from labeltrail.functions.rows import named, stack
+from labeltrail.functions.times import open_end
+from labeltrail.operators import scans
 from labeltrail.operators.history import attach_scope_status, full_history, per_history
-from labeltrail.operators.intervals import Boundary, pair_starts_with_ends
 from labeltrail.operators.joins import lookup
-from labeltrail.operators.scans import Scan
-from labeltrail.sources.scratch import stage, stage_if_large
+from labeltrail.operators.scans import Scan, by_group
+from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import AMBIGUOUS, DELETE, INSERT, SCOPE, SINGLE, TRANSACTION, UPDATE
 
-# A longer history is worked through in stretches of this many starts, which bounds a task's work.
-BLOCK_SIZE = 512
-
-# The model knows this many of the commonest changes by name and gives all others one low rate.
-NAMED_CHANGES = 20_000
+# The chance of a change that the exact histories do not show, and how many intervals that guess is worth.
+RARE_CHANGE_RATE = 0.002
 PRIOR_INTERVALS = 100
 
-LIVE, SOFT_DELETED, ABSENT = range(3)
+# How often the log and the snapshot mislead even where they leave no choice.
+MISLEADING_EVIDENCE = 0.02
 
-cloudpickle.register_pickle_by_value(matching)
+# How the snapshot shows a start: as the last change of a live label or of a deleted one, or not at all.
+LIVE, SOFT_DELETED, ABSENT = range(3)
 
+# No interval reaches across a moment at which nothing is active, so such moments cut a history into periods.
+_PERIOD = (*TRANSACTION, "period")
 
-def learn_change_rates(classified: DataFrame) -> matching.ChangeRates:
-    """From single-label histories, the smoothed chance that a value is updated to each other one, or to itself.
 
-    Values are given by their hashes.
-    """
+def learn_change_rates(classified: DataFrame) -> DataFrame:
+    """From single-label histories, the smoothed ``rate`` at which each ``label`` is updated to each ``next_value``."""
     exact = classified.where(F.col("reconstruction_status") == SINGLE)
-    changes = exact.where(is_event(UPDATE)).groupBy(*named(old=F.xxhash64("previous_label"), new=F.xxhash64("label")))
-    starts = exact.where(is_event(INSERT) | is_event(UPDATE)).groupBy(F.xxhash64("label").alias("old"))
-    rate = (F.col("count") + PRIOR_INTERVALS * matching.RARE_CHANGE_RATE) / (F.col("starts") + PRIOR_INTERVALS)
-    rates = lookup(changes.count(), starts.agg(F.count("*").alias("starts")), ["old"]).withColumn("rate", rate)
-    return {(row.old, row.new): row.rate for row in rates.orderBy(F.desc("count"), "old", "new").take(NAMED_CHANGES)}
+    changes = exact.where(is_event(UPDATE)).select(*named(label=F.col("previous_label"), next_value=F.col("label")))
+    starts = exact.where(is_event(INSERT) | is_event(UPDATE)).groupBy("label").agg(F.count("*").alias("starts"))
+    rate = (F.col("count") + PRIOR_INTERVALS * RARE_CHANGE_RATE) / (F.col("starts") + PRIOR_INTERVALS)
+    counted = lookup(changes.groupBy("label", "next_value").count(), starts, ["label"])
+    return counted.select("label", "next_value", rate.alias("rate"))
 
 
-def _pair_oldest_first(sequenced: DataFrame, scan: Scan) -> DataFrame:
-    """A first reading that is always possible: each UPDATE or DELETE ends the oldest active value."""
-    active, one_lane = F.col("active_label_count"), F.lit("")
-    has_target = (is_event(UPDATE) & (active > 0)) | (is_event(DELETE) & (active >= 0))
-    start, end = Boundary(is_event(INSERT) | is_event(UPDATE), one_lane), Boundary(has_target, one_lane)
-    return pair_starts_with_ends(sequenced, scan, start, end)
-
-
-def _with_snapshot_clues(starts: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Add whether the snapshot has the start as a label's last change, and when an INSERT's label last changed."""
+def _with_snapshot_clues(events: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add whether the snapshot has the event as a label's last change, and when an INSERT's label last changed."""
     changed_at = F.coalesce("updated_at", "created_at")
     last_changes = snapshot.groupBy(*TRANSACTION, "label", changed_at.alias("created_at")).agg(
         F.min(F.when(F.isnull("_sdc_deleted_at"), LIVE).otherwise(SOFT_DELETED)).alias("seen")
@@ -66,57 +56,170 @@ def _with_snapshot_clues(starts: DataFrame, snapshot: DataFrame) -> DataFrame:
     creations = snapshot.groupBy(*TRANSACTION, "created_at", F.lit(INSERT).alias("event_type")).agg(
         F.when(F.count("*") == 1, F.max("updated_at")).alias("last_update")
     )
-    seen = lookup(starts, last_changes, [*TRANSACTION, "label", "created_at"], "left")
+    seen = lookup(events, last_changes, [*TRANSACTION, "label", "created_at"], "left").fillna({"seen": ABSENT})
     return lookup(seen, creations, [*TRANSACTION, "created_at", "event_type"], "left")
 
 
-def _seconds(time: str) -> Column:
-    return (F.col(time) - instant("1970-01-01")).cast("decimal(20,6)").cast("double")
+def _boundaries(sequenced: DataFrame, scan: Scan) -> DataFrame:
+    """One row per start and per end, in the order of their ``place``. An UPDATE is first an end and then a start.
+
+    An UPDATE to a value that is surely active is taken to change nothing. The value's start then takes
+    its place and its clue.
+    """
+    active, is_start = F.col("active_label_count"), is_event(INSERT) | is_event(UPDATE)
+    counted = scan.running(sequenced, updates=scans.count(is_event(UPDATE)))
+    compared = scan.running(counted, within=["label"], when_set=scans.Previous(F.when(is_start, F.col("updates"))))
+    is_idle = is_event(UPDATE) & F.col("when_set").eqNullSafe(F.col("updates") - 1)
+    is_alone = is_start & ~is_idle & (active == 1)
+    spells = scan.running(scan.running(compared, period=scans.count(is_alone)), within=["label"], spell=scans.count(~is_idle))
+    of_spell = {"shown": scans.lowest(F.col("seen")), "confirmed_at": scans.highest(F.col("event_position"))}
+    clued = scan.running(spells, within=["label", "spell"], backward=True, **of_spell)
+    is_end = (is_event(UPDATE) & (active > 0)) | (is_event(DELETE) & (active >= 0))
+    roles = F.array_compact(F.array(F.when(is_end, False), F.when(is_start, True)))
+    starts = F.col("starts")
+    return (
+        clued.where(~is_idle)
+        .withColumn("starts", F.explode(roles))
+        .select(
+            *TRANSACTION,
+            "starts",
+            "id",
+            "event_type",
+            "label",
+            "created_at",
+            "last_update",
+            *named(
+                seen=F.col("shown"),
+                period=F.col("period") - (is_alone & ~starts).cast("int"),
+                place=F.when(starts, 2 * F.col("confirmed_at") + 1).otherwise(2 * F.col("event_position")),
+                confidence=F.lit(1.0),
+            ),
+        )
+    )
+
+
+def _as_end() -> Column:
+    return F.struct("place", "id", "event_type", "label", "created_at")
+
+
+def _pair_with_latest(rows: DataFrame, scan: Scan, takes_part: Column, lane: Column) -> DataFrame:
+    """Give each end the latest free start in its lane, as a closing bracket takes an opening one.
 
+    A start's confidence is scaled by the chance of its fate if every end chose at random in the lane.
+    """
+    starts, height, rivals = F.col("starts"), F.col("height"), F.col("rivals")
+    laned = rows.withColumn("lane", F.when(takes_part, F.struct(lane.alias("value"))))
+    stacked = scan.running(laned, within=["lane"], height=scans.total(F.when(starts, 1).otherwise(-1)))
+    levelled = scan.running(stacked, within=["lane"], floor=scans.lowest(height).before()).withColumns(
+        {
+            "level": height + (~starts).cast("int"),
+            "rivals": F.when(takes_part & ~starts, height + 1 - F.least("floor", F.lit(0))),
+        }
+    )
+    escape = F.when(rivals > 1, F.log1p(-1 / rivals)).otherwise(0.0)
+    exposed = scan.running(levelled, within=["lane"], backward=True, escapes=scans.total(escape))
+    offer = F.when(rivals > 0, F.struct(_as_end().alias("end"), "rivals", "escapes"))
+    paired = scan.running(exposed, within=["lane", "level"], backward=True, offer=scans.Previous(offer))
+    chance = F.coalesce(F.exp(F.col("escapes") - F.col("offer.escapes")) / F.col("offer.rivals"), F.exp("escapes"))
+    return paired.withColumns({"end": F.col("offer.end"), "is_used": rivals > 0, "chance": chance})
+
+
+def _pair_by_snapshot_time(rows: DataFrame, scan: Scan) -> DataFrame:
+    """Pair an INSERT with its label's last UPDATE, unless an unexplained UPDATE between them may have come first."""
+    starts = F.col("starts")
+    counted = scan.running(rows, unexplained=scans.count(starts & is_event(UPDATE) & (F.col("seen") == ABSENT)))
+    time = F.when(starts, F.col("last_update")).when(is_event(UPDATE), F.col("created_at"))
+    return _pair_with_latest(counted, scan, time.isNotNull(), F.struct(time.alias("time"), "unexplained"))
 
-def _into_blocks(first_reading: DataFrame, block_size: int) -> DataFrame:
-    """One row per run of at most ``block_size`` starts, listing each with its provisional end and the clues."""
-    pair = named(
-        position=F.col("event_position"),
-        value=F.xxhash64("label"),
-        seen=F.coalesce("seen", F.lit(ABSENT)),
-        last_update=_seconds("last_update"),
-        end_position=F.coalesce("end_event_position", F.lit(0)),
-        end_value=F.xxhash64("end_label"),
-        end_time=_seconds("end_created_at"),
-        end_is_update=F.col("end_event_type").eqNullSafe(UPDATE),
-        start=F.struct(*TRANSACTION, "label", "event_type", "id", "created_at"),
-        end=F.struct("end_created_at", "end_event_type", "end_id", "end_label"),
+
+def _pair_by_habit(boundaries: DataFrame, rates: DataFrame) -> DataFrame:
+    """Let each UPDATE take the start that it most often follows, among those since the end before it.
+
+    A start has only one next end, so this weighs one pair per start.
+    """
+    starts, weight = F.col("starts"), F.col("weight")
+    is_doubtful = starts & (F.col("seen") != LIVE)
+
+    def look_ahead(rows: DataFrame, scan: Scan) -> DataFrame:
+        counted = scan.running(rows, height=scans.total(F.when(is_doubtful, 1).when(~starts, -1).otherwise(0)))
+        floored = scan.running(counted, floor=scans.lowest(F.col("height")).before())
+        end = _as_end().withField("rivals", F.col("height") + 1 - F.least("floor", F.lit(0)))
+        return scan.running(floored, backward=True, next_end=scans.lowest(F.when(~starts, end)))
+
+    def choose(rows: DataFrame, scan: Scan) -> DataFrame:
+        best = F.max(F.when(weight.isNotNull(), F.struct("weight", "place")))
+        weighed = scan.totals(rows, best=best, mean_weight=F.avg(weight))
+        # Starts from before the previous end stay rivals, at the mean weight.
+        share = weight / (F.col("mean_weight") * F.col("next_end.rivals"))
+        is_used = F.col("best.weight") > RARE_CHANGE_RATE
+        is_chosen = is_used & (F.col("place") == F.col("best.place"))
+        chance = F.coalesce(F.when(is_chosen, share).when(is_used, 1 - share), F.lit(1.0))
+        end = F.when(is_chosen, F.col("next_end").dropFields("rivals"))
+        return weighed.withColumns({"end": end, "is_used": is_used & ~starts, "chance": chance})
+
+    ahead = by_group(boundaries, _PERIOD, ["place"], look_ahead).withColumn("next_value", F.col("next_end.label"))
+    # The snapshot can say that a label was changed at or after this UPDATE, or that it was last changed before it.
+    timing = F.when(F.col("last_update") >= F.col("next_end.created_at"), 1 / MISLEADING_EVIDENCE).when(
+        F.isnotnull("last_update"), MISLEADING_EVIDENCE
     )
-    block = F.floor((F.col("turn") - 1) / block_size)
-    pairs = F.sort_array(F.collect_list(F.struct(*pair)))
-    return first_reading.groupBy(*TRANSACTION, block).agg(pairs.alias("pairs")).select("pairs")
+    likelihood = F.coalesce("rate", F.lit(RARE_CHANGE_RATE)) * F.coalesce(timing, F.lit(1.0))
+    candidates = lookup(ahead, rates, ["label", "next_value"], "left").withColumns(
+        {
+            "weight": F.when(is_doubtful & (F.col("next_end.event_type") == UPDATE), likelihood),
+            "next_place": F.coalesce("next_end.place", "place"),
+        }
+    )
+    return by_group(stage(candidates), [*TRANSACTION, "next_place"], ["place"], choose)
+
+
+def _steps(rates: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """Each step adds to a start its ``end``, if any, and the ``chance`` of that, and to an end whether it ``is_used``."""
+
+    def per_period(work: Callable[[DataFrame, Scan], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+        return partial(by_group, keys=_PERIOD, order=["place"], work=work)
+
+    def latest(takes_part: Column, lane: Column) -> Callable[[DataFrame], DataFrame]:
+        return per_period(partial(_pair_with_latest, takes_part=takes_part, lane=lane))
+
+    may_be_named, not_shown_live = F.col("starts") | is_event(DELETE), ~F.col("starts") | (F.col("seen") != LIVE)
+    return [
+        latest(may_be_named & not_shown_live, F.col("label")),
+        latest(may_be_named, F.col("label")),
+        per_period(_pair_by_snapshot_time),
+        partial(_pair_by_habit, rates=rates),
+        latest(not_shown_live, F.lit("")),
+        latest(F.lit(True), F.lit("")),
+    ]
 
 
-def propose_intervals(events: DataFrame, current_labels: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def propose_intervals(events: DataFrame, current_labels: DataFrame) -> DataFrame:
     """The likeliest value intervals of every ambiguous history, with the events that start and end them.
 
     ``confidence`` is the estimated chance of that end, or of there being none. Replayed events
-    count once, which by itself settles many histories.
+    count once, which by itself settles many histories. Where the log contradicts itself, as when
+    DELETEs name every value that an UPDATE could have changed, that UPDATE ends nothing.
     """
     needed = (*SCOPE, "reconstruction_status", "event_type", "label", "previous_label")
     classified = stage(per_history(events, attach_scope_status).select(*needed))
     ambiguous = classified.where(F.col("reconstruction_status") == AMBIGUOUS)
-    first_reading = per_history(stage_if_large(full_history(events, ambiguous).distinct()), _pair_oldest_first)
-    blocks = _into_blocks(_with_snapshot_clues(first_reading, full_history(current_labels, ambiguous)), block_size)
-    schema = blocks.select(F.inline("pairs")).select("start", "end").schema.toNullable().add("confidence", DoubleType())
-    matched = blocks.mapInArrow(partial(matching.rematch, change_rates=learn_change_rates(classified)), schema)
-    return matched.select("start.*", "end.*", "confidence").select(
+    clued = _with_snapshot_clues(full_history(events, ambiguous).distinct(), full_history(current_labels, ambiguous))
+    unpaired, ended = stage(per_history(stage(clued), _boundaries)), []
+    for step in _steps(learn_change_rates(classified)):
+        judged = step(unpaired).withColumn("confidence", F.col("confidence") * F.col("chance"))
+        outcome = stage(judged.where(~F.col("is_used").eqNullSafe(True)).select(*unpaired.columns, "end"))
+        ended.append(outcome.where(F.isnotnull("end")))
+        unpaired = outcome.where(F.isnull("end")).drop("end")
+    return stack(*ended, unpaired.where("starts")).select(
         *TRANSACTION,
         "label",
         *named(
             interval_start_event_type=F.col("event_type"),
             interval_start_event_id=F.col("id"),
             label_value_active_from=F.col("created_at"),
-            label_value_active_to=F.coalesce("end_created_at", open_end()),
-            interval_end_event_type=F.col("end_event_type"),
-            interval_end_event_id=F.col("end_id"),
-            next_label=F.when(F.col("end_event_type") == UPDATE, F.col("end_label")),
+            label_value_active_to=F.coalesce("end.created_at", open_end()),
+            interval_end_event_type=F.col("end.event_type"),
+            interval_end_event_id=F.col("end.id"),
+            next_label=F.when(F.col("end.event_type") == UPDATE, F.col("end.label")),
+            confidence=F.least("confidence", F.lit(1 - MISLEADING_EVIDENCE)),
         ),
-        "confidence",
     )

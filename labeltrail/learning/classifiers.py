@@ -1,4 +1,4 @@
-"""Logistic classifiers over plain columns that can be stored, loaded again and applied to any row."""
+"""Yes-or-no logistic classifiers over plain columns, which can be stored and loaded again."""
 
 import uuid
 from collections.abc import Sequence
@@ -21,27 +21,21 @@ REGULARISATION = 0.01
 MAX_ITERATIONS = 40
 TOLERANCE = 1e-4
 
-# Outcomes rarer than this many others are learned together as one class, which is never predicted.
-MAX_CLASSES = 100
-
 
 @dataclass(frozen=True)
 class Classifier:
-    """The outcomes seen in training, as text and commonest first. With fewer than two there is nothing to fit."""
+    """Which of the two outcomes were seen in training, false first. Unless both were, there is nothing to fit."""
 
-    classes: list[str]
+    classes: list[bool]
     pipeline: PipelineModel | None
 
     @classmethod
     def fit(cls, examples: DataFrame, outcome: str, inputs: Sequence[str]) -> "Classifier":
         """Learn from the examples whose outcome is known. Text and flags are categories; numbers are amounts."""
-        text = F.col(outcome).cast("string")
-        known = examples.where(text.isNotNull())
-        counts = known.groupBy(text.alias("outcome")).count().orderBy(F.desc("count"), "outcome")
-        classes = [row.outcome for row in counts.take(MAX_CLASSES)]
+        known, index = examples.where(F.isnotnull(outcome)), F.col(outcome).cast("int")
+        classes = known.agg(F.sort_array(F.collect_set(outcome))).first()[0]
         if len(classes) < 2:
             return cls(classes, None)
-        index = F.coalesce(F.nullif(F.array_position(F.lit(classes), text), F.lit(0)) - 1, F.lit(len(classes)))
         stages = [
             FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS),
             LogisticRegression(labelCol="class_index", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
@@ -54,7 +48,7 @@ class Classifier:
         if self.pipeline is not None:
             folder = f"{name}_pipelines/{uuid.uuid4().hex}"
             self.pipeline.save(warehouse.path(folder))
-        entry = named(classes=self._class_names(), folder=F.lit(folder).cast("string"))
+        entry = named(classes=F.lit(self.classes).cast("array<boolean>"), folder=F.lit(folder).cast("string"))
         warehouse.table(name).replace(warehouse.spark.range(0, 1, numPartitions=1).select(entry))
 
     @classmethod
@@ -65,25 +59,9 @@ class Classifier:
 
     def chance_of_true(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the probability that a yes-or-no outcome is true; a half if nothing was learned."""
-        if "true" not in self.classes:
-            return rows.withColumn(column, F.lit(0.0 if self.classes else 0.5))
-        chance = F.col("chances")[self.classes.index("true")]
-        return self._with_chances(rows).select(*rows.columns, chance.alias(column))
-
-    def likeliest(self, rows: DataFrame, outcome: str, confidence: str) -> DataFrame:
-        """Add the likeliest outcome and its probability; both null if nothing was learned."""
-        best = F.array_max("chances")
-        name = F.get(self._class_names(), F.array_position("chances", best) - 1)
-        return self._with_chances(rows).select(*rows.columns, name.alias(outcome), best.alias(confidence))
-
-    def _class_names(self) -> Column:
-        return F.lit(self.classes).cast("array<string>")
-
-    def _with_chances(self, rows: DataFrame) -> DataFrame:
         if self.pipeline is None:
-            return rows.withColumn("chances", F.array_repeat(F.lit(1.0), len(self.classes)))
-        chances = F.slice(vector_to_array("probability"), 1, len(self.classes))
-        return self.pipeline.transform(rows).withColumn("chances", chances)
+            return rows.withColumn(column, F.lit(float(self.classes[0]) if self.classes else 0.5))
+        return self.pipeline.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(column))
 
 
 def held_out_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:

@@ -22,7 +22,8 @@ PAYMENT_INPUTS = (
     "payment_size",
     "size_band",
 )
-TYPOLOGY_INPUTS = (*PAYMENT_INPUTS, *BEHAVIOUR)
+# Naive Bayes would count the same evidence twice, so inputs that follow from the others are left out.
+TYPOLOGY_INPUTS = ("product_type", "source_currency", "target_currency", "size_band", *BEHAVIOUR)
 
 
 def _tallies() -> dict[str, Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labeltrail.functions.times import instant
-from labeltrail.learning import ambiguity, examples, origins, segments
+from labeltrail.learning import ambiguity, examples, naive_bayes, origins, segments
 from labeltrail.learning.classifiers import Classifier, held_out_quality
 from labeltrail.operators.intervals import with_text_ends
 from labeltrail.parameters import TRAINING_CUTOFF, MaturePeriod
@@ -76,8 +76,9 @@ def typology_suggestions(
     name, known = "typology_suggestions", F.col("known_group")
     payments = stage(examples.typology_examples(lineage.eligible, lineage.labelled))
     teaches = (F.col("action_completed_at_timestamp") < instant(cutoff)) & known.isNotNull()
-    classifier = _fit_and_store(warehouse, name, payments.where(teaches), "known_group", examples.TYPOLOGY_INPUTS)
-    scored = classifier.likeliest(payments.where(~teaches), "suggested_group", "confidence")
+    inputs = examples.TYPOLOGY_INPUTS
+    model = warehouse.table(name).replace(naive_bayes.fit(payments.where(teaches), "known_group", inputs))
+    scored = stage(naive_bayes.likeliest(payments.where(~teaches), model, inputs, "suggested_group", "confidence"))
     accuracy = F.avg((known == F.col("suggested_group")).cast("double"))
     quality = scored.select(F.count(known).alias("row_count"), accuracy.alias("accuracy"))
     _report(warehouse, name, quality)

@@ -4,7 +4,7 @@ The rule's own verdicts on all labels teach what an origin looks like: how soon
 creation it is associated, and whether the case is the clear origin of other labels made that day.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
@@ -16,8 +16,11 @@ from labeltrail.operators.scans import Scan, by_group
 from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import INSERT, OTHER_DAYS_ONLY, SEVERAL_SAME_DAY
 
-# A kind of candidate that has never been seen starts with these odds of being an origin.
-PRIOR_ORIGINS, PRIOR_OTHERS = 0.1, 1.0
+# Other evidence aside, a case associated this long after or before the label was made has even odds.
+EVEN_ODDS_SECONDS = 86_400
+
+# An undated association counts as farther away than any two timestamps can be.
+UNDATED_SECONDS = 10**14
 
 
 def _candidates(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
@@ -44,14 +47,27 @@ def _with_context(candidates: DataFrame) -> DataFrame:
     counted = lookup(candidates, rivals, ["label_lifecycle_key"])
     is_clear = same_day & (F.col("same_day_cases") == 1)
     clear = counted.groupBy("dd_case_id", "created_on").agg(F.count_if(is_clear).alias("clear_origins"))
-    siblings, lag = F.col("clear_origins") - is_clear.cast("int"), F.col("lag_seconds")
-    return lookup(counted, clear, ["dd_case_id", "created_on"]).withColumns(
-        {
-            "sibling_origin_count": siblings,
-            "has_siblings": siblings > 0,
-            "lag_band": (F.signum(lag) * F.ceil(F.log(4.0, F.abs(lag) + 1))).cast("int"),
-        }
-    )
+    context = {"is_clear": is_clear, "sibling_origin_count": F.col("clear_origins") - is_clear.cast("int")}
+    return lookup(counted, clear, ["dd_case_id", "created_on"]).withColumns(context)
+
+
+def _odds(candidates: DataFrame) -> Column:
+    """A candidate's odds of being the origin. They are learned from averages, so the table's size plays no part.
+
+    They are level within the typical lag of clear origins and fall inversely with distance beyond
+    it. Sibling evidence multiplies them by how much commoner it is among clear origins.
+    """
+    is_clear, other_day, has_siblings = F.col("is_clear"), F.col("other_day"), F.col("sibling_origin_count") > 0
+
+    def share_with_siblings(kind: Column) -> Column:
+        return (F.count_if(kind & has_siblings) + 1) / (F.count_if(kind) + 2)
+
+    mean_log_lag = F.coalesce(F.avg(F.when(is_clear, F.log1p("distance"))), F.lit(0.0))
+    typical_lag, of_origins, of_others = candidates.agg(
+        F.exp(mean_log_lag), share_with_siblings(is_clear), share_with_siblings(other_day)
+    ).first()
+    nearness = (typical_lag + EVEN_ODDS_SECONDS) / (typical_lag + F.coalesce("distance", F.lit(UNDATED_SECONDS)))
+    return nearness * F.when(has_siblings, max(of_origins / of_others, 1.0)).otherwise(1.0)
 
 
 def rank_origin_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
@@ -61,11 +77,7 @@ def rank_origin_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame
     the label came from none of its cases.
     """
     candidates = stage(_with_context(stage(_candidates(label_ids, case_bridge))))
-    # Same-day cases share the credit for a label equally; cases of other days get none.
-    credit = F.when(F.col("other_day"), 0.0).otherwise(F.try_divide(F.lit(1), "same_day_cases"))
-    odds = (F.sum(credit) + PRIOR_ORIGINS) / (F.sum(1 - credit) + PRIOR_OTHERS)
-    kinds = stage(candidates.groupBy("lag_band", "has_siblings").agg(odds.alias("odds")))
-    open_questions = lookup(candidates.where(F.col("same_day_cases") != 1), kinds, ["lag_band", "has_siblings"])
+    open_questions = candidates.where(F.col("same_day_cases") != 1).withColumn("odds", _odds(candidates))
 
     def rank(rows: DataFrame, scan: Scan) -> DataFrame:
         return scan.totals(scan.running(rows, origin_rank=scans.count()), all_odds=F.sum("odds"))

@@ -1,7 +1,8 @@
 """Inferred intervals and origins, on hand-made cases and against truths that were hidden from them."""
 
 from collections import Counter, defaultdict
-from itertools import permutations
+from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from labeltrail.learning import jobs
 from labeltrail.learning.ambiguity import propose_intervals
-from labeltrail.learning.matching import match_probabilities
 from labeltrail.learning.origins import rank_origin_cases
 from labeltrail.operators.attribution import attribute_cases, recover_label_ids
 from labeltrail.operators.history import scope_diagnostics
@@ -22,15 +22,6 @@ from tests.builders import OPEN, day, frame, history, scope
 from tests.compare import assert_same_rows
 
 
-def test_match_probabilities_are_close_to_counting_all_matchings():
-    weights = np.random.default_rng(0).uniform(0.1, 3, (6, 3))
-    weights[4:, 0] = 0
-    exact = np.zeros_like(weights)
-    for starts in permutations(range(6), 3):
-        exact[starts, range(3)] += weights[starts, range(3)].prod()
-    assert match_probabilities(weights) == pytest.approx(exact / exact.sum(axis=0), abs=0.03)
-
-
 def test_each_kind_of_clue_decides_an_update(spark):
     habits = [event for number in range(40) for event in history(number, "I P@1, U R@2")]
     stories = {
@@ -51,10 +42,34 @@ def test_each_kind_of_clue_decides_an_update(spark):
     assert {name: row.label for name, row in changed.items() if row.confidence > 0.95} == expected
 
 
-@pytest.mark.parametrize("block_size", [2, 512])
-def test_every_start_gets_one_possible_end(either_spark, messy, block_size):
-    lineage = Lineage(either_spark, messy)
-    rows = propose_intervals(lineage.events, lineage.sources["current_labels"], block_size).collect()
+def test_a_long_history_is_judged_as_a_whole(spark):
+    count = 3_000
+    passing = ", ".join(f"I X{n}@{5 + n}, D X{n}@{5.5 + n}" for n in range(count))
+    chain = ", ".join(f"U V{n + 1}@{3 + n}" for n in range(count))
+    crossing = ", ".join([*(f"I A{n}@{n}" for n in range(count)), *(f"U B{n}@{count + n}" for n in range(count))])
+    log = history("passing", f"I KEEP@1, I P@2, U Q@3, D Q@4, {passing}") + history("crossing", crossing)
+    log += history("chain", f"I KEEP@1, I V0@2, {chain}")
+    snapshot = [scope("chain") | {"label": "KEEP", "created_at": day(1)}]
+    for n in range(count):
+        snapshot.append(scope("crossing") | {"label": f"B{n}", "created_at": day(n), "updated_at": day(count + n)})
+    rows = propose_intervals(frame(spark, "change_log", log), frame(spark, "current_labels", snapshot)).collect()
+    ends = {(row.entity_id, row.label): row.label_value_active_to for row in rows if row.confidence > 0.9}
+    assert all(ends["passing", f"X{n}"] == day(5.5 + n) and ends["chain", f"V{n}"] == day(3 + n) for n in range(count))
+    assert all(ends["crossing", f"A{n}"] == day(count + n) for n in range(count))
+    assert [row.label_value_active_to for row in rows if row.label == "KEEP"] == [OPEN, OPEN]
+
+
+def test_the_rarest_of_very_many_habits_still_counts(spark):
+    log = [event for n in range(2 * 21_000) for event in history(n, f"I P{n // 2}@1, U R@2")]
+    log += history("rare", "I A@1, U C@2") + history("asked", "I A@1, I B@2, U C@3")
+    rows = propose_intervals(stage(frame(spark, "change_log", log)), frame(spark, "current_labels", []))
+    assert rows.where("next_label = 'C'").first().label == "A"
+
+
+def test_every_start_gets_one_possible_end_however_histories_are_sliced(spark, splitting_spark, messy):
+    lineage, sliced = Lineage(spark, messy), Lineage(splitting_spark, messy)
+    rows = propose_intervals(lineage.events, lineage.sources["current_labels"]).collect()
+    assert_same_rows(propose_intervals(sliced.events, sliced.sources["current_labels"]).collect(), rows)
     ambiguous = scope_diagnostics(lineage.events).where(F.col("reconstruction_status") == AMBIGUOUS)
     starts = lineage.events.join(ambiguous, list(SCOPE)).where("event_type IN ('INSERT', 'UPDATE')").collect()
     started = Counter(row.interval_start_event_id for row in rows)
@@ -126,6 +141,42 @@ def test_known_origins_are_found_again_beside_a_same_day_decoy(spark, supplied):
     assert np.mean(found) > 0.8
 
 
+def test_known_origins_are_found_again_when_recorded_days_late(spark, supplied):
+    lineage = Lineage(spark, supplied)
+    bridge = lineage.sources["case_bridge"]
+    label_ids = stage(recover_label_ids(lineage.strict_intervals, lineage.sources["current_labels"]))
+    contested = "candidate_origin_case_id IS NOT NULL AND retained_case_association_count > 1"
+    held_out = stage(label_ids.join(attribute_cases(label_ids, bridge).where(contested), "label_lifecycle_key"))
+    delays = held_out.selectExpr("label_id", "candidate_origin_case_id AS dd_case_id", "INTERVAL 2 DAYS AS delay")
+    delayed = bridge.join(delays.distinct(), ["label_id", "dd_case_id"], "left").withColumn(
+        "created_at", F.col("created_at") + F.coalesce("delay", F.lit(timedelta(0)))
+    )
+    ranked = rank_origin_cases(label_ids, delayed).where(F.col("case_attribution_status") == OTHER_DAYS_ONLY)
+    leaders = ranked.where("origin_rank = 1").join(held_out, "label_lifecycle_key")
+    found = [row.dd_case_id == row.candidate_origin_case_id for row in leaders.collect()]
+    assert len(found) > 100
+    assert np.mean(found) > 0.8
+
+
+def test_nearer_cases_rank_higher_whatever_the_amount_of_data(spark, supplied):
+    lineage = Lineage(spark, supplied)
+    label_ids, bridge = stage(lineage.label_matches), lineage.sources["case_bridge"]
+    rows = rank_origin_cases(label_ids, bridge).orderBy("origin_rank").collect()
+    distances = defaultdict(list)
+    for row in rows:
+        distance = np.inf if row.lag_seconds is None else abs(row.lag_seconds)
+        distances[row.label_lifecycle_key, row.sibling_origin_count].append(distance)
+    assert all(nearer <= farther for ranked in distances.values() for nearer, farther in pairwise(ranked))
+    twin = {"label_id": -F.col("label_id") - 1}
+    doubled = rank_origin_cases(
+        label_ids.union(label_ids.withColumns(twin | {"label_lifecycle_key": F.md5("label_lifecycle_key")})),
+        bridge.union(bridge.withColumns(twin | {"dd_case_id": -F.col("dd_case_id") - 1})),
+    )
+    chances = {(row.label_lifecycle_key, row.dd_case_id): row.origin_probability for row in doubled.collect()}
+    ratios = [chances[row.label_lifecycle_key, row.dd_case_id] / row.origin_probability for row in rows]
+    assert np.quantile(ratios, [0.01, 0.99]) == pytest.approx(1, abs=0.05)
+
+
 @pytest.mark.parametrize("job", [jobs.ambiguous_history_resolution, jobs.origin_case_ranking])
 def test_nothing_is_inferred_from_nothing(spark, empty, job):
     assert job(spark, empty).count() == 0

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from labeltrail.definitions import definition
-from labeltrail.learning import examples, jobs
+from labeltrail.learning import examples, jobs, naive_bayes
 from labeltrail.learning.classifiers import Classifier
 from labeltrail.operators.routes import eligible_movements
 from labeltrail.storage.warehouse import Warehouse
@@ -81,15 +81,21 @@ def test_a_stored_classifier_scores_as_the_fitted_one(spark, tmp_path):
     assert scores[0].chance > 0.5 > scores[2].chance
 
 
-@pytest.mark.parametrize(
-    ("outcome", "chance", "name"), [("true", 1, "true"), ("false", 0, "false"), ("null", 0.5, None)]
-)
+@pytest.mark.parametrize(("outcome", "chance", "name"), [("true", 1, True), ("false", 0, False), ("null", 0.5, None)])
 def test_without_two_outcomes_all_scores_are_equal(spark, tmp_path, outcome, chance, name):
     rows, warehouse = spark.range(3).selectExpr("id", f"boolean({outcome}) AS outcome"), Warehouse(spark, tmp_path)
     Classifier.fit(rows, "outcome", ["id"]).save(warehouse, "model")
-    stored = Classifier.load(warehouse, "model")
-    scored = stored.likeliest(stored.chance_of_true(rows, "chance"), "name", "confidence")
-    assert {row[2:] for row in scored.collect()} == {(chance, name, name and 1)}
+    chances = Classifier.load(warehouse, "model").chance_of_true(rows, "chance")
+    scored = naive_bayes.likeliest(chances, naive_bayes.fit(rows, "outcome", ["id"]), ["id"], "name", "confidence")
+    assert {row[2:] for row in scored.collect()} == {(chance, name, None if name is None else 1)}
+
+
+def test_every_one_of_many_groups_can_be_suggested(spark):
+    rows = spark.range(7_000).selectExpr("string(least(id % 350, 299)) AS known", "known AS clue", "id % 3 AS noise")
+    inputs = ["clue", "noise"]
+    unseen = spark.createDataFrame([("299", "new", None)], "known string, clue string, noise long")
+    scored = naive_bayes.likeliest(rows.union(unseen), naive_bayes.fit(rows, "known", inputs), inputs, "guess", "chance")
+    assert scored.where("guess = known AND chance > 0.5").count() == 7_001
 
 
 def test_segments_are_tight_and_hold_their_nearest_customers(spark, supplied):
