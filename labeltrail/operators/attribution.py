@@ -67,21 +67,31 @@ def match_live_labels(intervals: DataFrame, current_labels: DataFrame) -> DataFr
 
 
 def recover_label_ids(intervals: DataFrame, current_labels: DataFrame) -> DataFrame:
-    """One row per lifecycle and label id that the snapshot offers for it, or one with a null id."""
-    label_id = F.col("label_id")
-    # An UPDATE dated at the open end leaves a lifecycle several open intervals. Only such lifecycles are gathered.
+    """One row per lifecycle and label id that the snapshot offers for it, or one with a null id.
+
+    ``intervals`` is read twice, so stage it first if it is costly to compute.
+    """
+    label_id, matches = F.col("label_id"), match_live_labels(intervals, current_labels)
+    columns = (*LIFECYCLE_KEY, label_id, "lifecycle_created_at", "origin_event_type")
+    # Only an UPDATE dated at the open end can leave a lifecycle several open intervals, and so repeat a match.
+    if intervals.where(F.col("label_value_active_from") == open_end()).isEmpty():
+        return matches.select(*columns)
     may_repeat = F.col("is_relabelled") | (F.col("label_value_active_from") >= open_end())
     rivals = Window.partitionBy(*LIFECYCLE_KEY, "_own_id").orderBy(label_id.asc_nulls_last())
     is_new = (F.row_number().over(rivals) == 1) | (label_id != F.lag(label_id).over(rivals))
     return (
-        match_live_labels(intervals, current_labels)
-        .withColumn("_own_id", F.when(~may_repeat, label_id))
+        matches.withColumn("_own_id", F.when(~may_repeat, label_id))
         .withColumn("_is_new", is_new)
         .where("_is_new")
-        .select(*LIFECYCLE_KEY, label_id, "lifecycle_created_at", "origin_event_type")
+        .select(*columns)
     )
 
 
+def label_id_set() -> Column:
+    """Aggregate: a lifecycle's distinct ``label_ids``."""
+    return F.collect_set("label_id").alias("label_ids")
+
+
 def _with_associations(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
     """Each id with its live associations, if any, reduced to the first one of each case and day."""
     in_order = F.struct(*nulls_last("created_at", "_sdc_extracted_at"), "id", "dd_case_id")
@@ -92,11 +102,11 @@ def _with_associations(label_ids: DataFrame, case_bridge: DataFrame) -> DataFram
 
 
 def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
-    """One row per lifecycle, with its case associations summed up in ``CASE_COLUMNS``.
+    """One row per lifecycle, with its ``label_ids`` and its case associations summed up in ``CASE_COLUMNS``.
 
     A case is named as the candidate origin only if the INSERT was observed and that case alone was
-    associated with the label on the same day. The published list of cases is the only thing
-    gathered per lifecycle, and each task reduces its share of it to a set before the shuffle.
+    associated with the label on the same day. Only the ids and cases that the evidence publishes
+    are gathered per lifecycle, and each task reduces its share of them to sets before the shuffle.
     """
     case, first = F.col("dd_case_id"), F.col("first_association")
     observed = F.col("origin_event_type") == INSERT
@@ -109,24 +119,27 @@ def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
                 has_id=F.count("label_id") > 0,
                 origin_observed=F.bool_or(observed),
                 first_association=F.min("association"),
-                cases=F.sort_array(F.collect_set(case)),
-                same_day_cases=F.collect_set(F.when(same_day, case)),
-            )
+                cases=F.collect_set(F.when(case.isNotNull(), F.struct(case, same_day.eqNullSafe(True).alias("same_day")))),
+            ),
+            label_id_set(),
         )
     )
-    same_day_count = F.size("same_day_cases").cast("bigint")
+    retained = F.sort_array(F.array_distinct("cases.dd_case_id"))
+    same_day_cases = F.filter("cases", lambda found: found["same_day"])["dd_case_id"]
+    same_day_count = F.size(same_day_cases).cast("bigint")
     summary = {
-        "retained_case_association_count": F.size("cases").cast("bigint"),
-        "retained_case_ids": F.col("cases"),
+        "retained_case_association_count": F.size(retained).cast("bigint"),
+        "retained_case_ids": retained,
         "earliest_retained_case_association_id": first["dd_case_id"],
         "earliest_retained_case_bridge_date": first["created_at"],
         "same_day_case_count": same_day_count,
-        "candidate_origin_case_id": F.when(same_day_count == 1, F.array_min("same_day_cases")),
+        "candidate_origin_case_id": F.when(same_day_count == 1, F.array_min(same_day_cases)),
     }
     return lifecycles.select(
         "label_lifecycle_key",
         *[F.when(first.isNotNull(), column).alias(name) for name, column in summary.items()],
         _attribution_status(same_day_count).alias("case_attribution_status"),
+        "label_ids",
     )
 
 
@@ -141,29 +154,26 @@ def _attribution_status(same_day_count: Column) -> Column:
     )
 
 
-def identify_intervals(histories: DataFrame, label_ids: DataFrame, details: DataFrame | None = None) -> DataFrame:
-    """Put each identified lifecycle's ids and ``details`` on all of its intervals, and flag the active ones.
+def identify_intervals(histories: DataFrame, lifecycles: DataFrame) -> DataFrame:
+    """Put each lifecycle's ``label_ids`` and other columns on all of its intervals, and flag the active ones.
 
     The published table holds each interval of a lifecycle with k ids k times per id. The audits
     exist to surface those rows, so the multiplicity is kept rather than hidden.
     """
-    found = label_ids.select(*LIFECYCLE_KEY, "label_id").where(F.col("label_id").isNotNull())
-    identities = found.join(found.groupBy(LIFECYCLE_KEY).agg(F.count("*").alias("_copies")), LIFECYCLE_KEY)
-    if details is not None:
-        identities = identities.join(details, LIFECYCLE_KEY)
     return (
-        lookup(histories, identities, LIFECYCLE_KEY, "left")
-        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
+        lookup(histories, lifecycles.where(F.size("label_ids") > 0), LIFECYCLE_KEY, "left")
+        .withColumn("label_id", F.explode_outer("label_ids"))
+        .withColumn("label_ids", F.explode_outer("label_ids"))
         .withColumn("is_currently_active", F.col("label_id").isNotNull() & is_open())
-        .drop("_copies")
+        .drop("label_ids")
     )
 
 
-def assemble_evidence(histories: DataFrame, label_ids: DataFrame, attribution: DataFrame) -> DataFrame:
-    """The evidence table from its three stages. Cases arrive summarised, so they multiply no rows."""
+def assemble_evidence(histories: DataFrame, attribution: DataFrame) -> DataFrame:
+    """The evidence table from its stages. Cases arrive summarised, so they multiply no rows."""
     unidentified = F.when(is_unresolved(), HISTORY_UNRESOLVED).otherwise(NO_LABEL_ID)
     return (
-        identify_intervals(histories, label_ids, attribution)
+        identify_intervals(histories, attribution)
         .withColumn("case_attribution_status", F.coalesce("case_attribution_status", unidentified))
         .select(*EVIDENCE_COLUMNS)
     )
@@ -176,4 +186,4 @@ def label_evidence(histories: DataFrame, current_labels: DataFrame, case_bridge:
     """
     label_ids = stage(recover_label_ids(resolved_intervals(histories), prefilter(current_labels, histories, SCOPE)))
     attribution = attribute_cases(label_ids, prefilter(case_bridge, label_ids, ["label_id"]))
-    return assemble_evidence(histories, label_ids, attribution)
+    return assemble_evidence(histories, attribution)

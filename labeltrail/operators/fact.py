@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
 from labeltrail.functions.text import typology_group
-from labeltrail.operators.linking import first_per_key, has_alert_type
-from labeltrail.sources.schemas import SCHEMAS
-from labeltrail.sources.scratch import stage
+from labeltrail.operators.coverage import cover
+from labeltrail.operators.linking import HotOwners, first_per_key, has_alert_type
 from labeltrail.vocabulary import INSERT
 
 FACT_MAXIMA = ("transaction_profile_id", "action_completed_at_timestamp", "action_amount_gbp")
@@ -46,19 +45,19 @@ def as_linkable(strict_intervals: DataFrame) -> DataFrame:
     return strict_intervals.withColumns({"typology_group_raw": typology_group(), "label_created_at": created_at})
 
 
-def canonical_case(links: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+def canonical_case(
+    labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners(), order: Sequence[Column | str] = ()
+) -> DataFrame:
     """The one case under which each counted payment is reported.
 
     ``order`` ranks the candidates by their case columns; the link order settles what it leaves open.
+    Only an order that departs from the link order needs every link listed.
     """
-    case_columns = [name for name in SCHEMAS["case_subjects"].names if name != "profile_id"]
-    candidates = stage(
-        links.where(supports_value()).select(
-            "money_movement_id", "transaction_profile_id", *case_columns, "case_link_timestamp"
-        )
-    )
-    chosen = first_per_key(candidates, ["money_movement_id"], [*order, *LINK_ORDER])
-    counts = candidates.groupBy("money_movement_id").agg(F.count_distinct("case_id_inv").alias("candidate_case_count"))
+    follows_links = tuple(map(str, order)) == LINK_ORDER[: len(order)]
+    by_case_id = cases.select("profile_id", "case_id_inv", *cases.drop("profile_id", "case_id_inv").columns)
+    coverage = cover(labelled, by_case_id, hot if follows_links else HotOwners(hot.with_many_payments))
+    chosen = first_per_key(coverage.links, ["money_movement_id"], [*order, *LINK_ORDER])
+    counts = coverage.case_counts().withColumnRenamed("case_count", "candidate_case_count")
     return chosen.join(counts, "money_movement_id").select(
         "money_movement_id",
         "transaction_profile_id",

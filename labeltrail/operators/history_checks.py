@@ -162,18 +162,19 @@ def replay_impact(events: DataFrame) -> DataFrame:
 
 
 def label_spellings(events: DataFrame) -> DataFrame:
-    """Labels that differ from a commoner one only in case, surrounding spaces or Unicode form.
+    """Labels that differ from a commoner one only in case, spaces or Unicode form, and all misspelt fraud labels.
 
     The models compare labels exactly, so such a label is reported as a typology of its own, and a
-    misspelt fraud label counts towards SAR value.
+    misspelt fraud label counts towards SAR value, even where it is the usual spelling.
     """
-    reading = F.collate(F.trim("label"), "UNICODE_CI").alias("reading")
+    unspaced = F.regexp_replace("label", r"[\s\x{85}\p{Z}\p{Cf}]", "")
+    reading = F.collate(unspaced, "UNICODE_CI").alias("reading")
     spellings = events.dropna(subset="label").groupBy("label").agg(F.count("*").alias("event_count"), reading)
     commonest = F.min(F.struct(-F.col("event_count"), "label"))["label"]
     usual = spellings.groupBy("reading").agg(*named(usual_label=commonest, usual_event_count=F.max("event_count")))
-    escapes = (F.upper(typology_group(F.trim("label"))) == FRAUD_GROUP) & (typology_group() != FRAUD_GROUP)
+    escapes = (F.collate(typology_group(unspaced), "UNICODE_CI") == FRAUD_GROUP) & (typology_group() != FRAUD_GROUP)
     return (
         spellings.join(usual, "reading")
-        .where(F.col("label") != F.col("usual_label"))
+        .where((F.col("label") != F.col("usual_label")) | escapes)
         .select("label", "event_count", "usual_label", "usual_event_count", escapes.alias("escapes_fraud_rule"))
     )

@@ -15,13 +15,14 @@ from labeltrail.functions.times import calendar_days, midnight
 from labeltrail.operators.joins import lookup
 from labeltrail.operators.ranges import count_points, join_points
 from labeltrail.operators.routes import MOVEMENT_ATTRIBUTES, ROUTE_KEY, bridge_path, with_route_key
-from labeltrail.operators.scans import by_group
+from labeltrail.operators.scans import Scan, by_group
 from labeltrail.operators.skew import every_salt, hot_keys, is_hot, one_salt
-from labeltrail.sources.scratch import is_small, stage, stage_if_large
+from labeltrail.sources.scratch import stage, stage_if_large
 from labeltrail.vocabulary import FRAUD_GROUP, MAX_LABEL_DELAY_DAYS
 
 ACTIVE_PERIOD = ("label_value_active_from", "label_value_active_to")
 OWNER = "transaction_profile_id"
+RANK_COLUMNS = ("investigation_case_link_rank", "is_first_investigation_case_linked_to_label_id")
 
 # Beyond this many cases of one owner, counting a payment's links beats listing them.
 MANY_CASES = 1_000
@@ -97,8 +98,6 @@ class HotOwners:
     @classmethod
     def probe(cls, payments: DataFrame, cases: DataFrame) -> "HotOwners":
         """Find them in two tables that have a ``profile_id`` and are cheap to read."""
-        if is_small(payments):
-            return cls()
         key = ["profile_id"]
         return cls(hot_keys(payments, key), hot_keys(cases.dropna(subset=key), key, more_than=MANY_CASES))
 
@@ -143,14 +142,17 @@ def tally_links(
 
 
 def rank_case_links(links: DataFrame) -> DataFrame:
-    """Number each interval's cases in link order, and flag the first.
+    """The distinct links, with each interval's cases numbered in link order and the first flagged.
 
     Payments that share an interval and a case share a rank. Intervals without a ``label_uid`` are
     ranked as one group, which on a large log is a hot one.
     """
-    rank, order = "investigation_case_link_rank", ["case_link_timestamp", "case_id_inv"]
-    ranked = by_group(stage_if_large(links), ["label_uid"], order, lambda rows, scan: scan.dense_rank(rows, rank))
-    return ranked.withColumn("is_first_investigation_case_linked_to_label_id", F.col(rank) == 1)
+    (rank, is_first), order = RANK_COLUMNS, ["case_link_timestamp", "case_id_inv"]
+
+    def number(rows: DataFrame, scan: Scan) -> DataFrame:
+        return scan.dense_rank(rows, rank).select(*links.columns, rank).distinct()
+
+    return by_group(stage_if_large(links), ["label_uid"], order, number).withColumn(is_first, F.col(rank) == 1)
 
 
 def externally_reported(links: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named, stack
-from labeltrail.operators.joins import lookup
-from labeltrail.sources.scratch import stage
+from labeltrail.operators.joins import lookup, prefilter
+from labeltrail.sources.scratch import Passes, stage, stage_if_large
+from labeltrail.storage.archive import near, stage_clustered
+from labeltrail.storage.warehouse import Warehouse
 
 # The weight of a customer's own record against that of the cases they are in.
 OWN_WEIGHT = 0.5
@@ -57,8 +59,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     This is the large-star, small-star algorithm (Kiveris et al., SoCC 2014). Its number of passes
     grows with the logarithm of a chain's length.
     """
+    passes = Passes()
     while True:
-        edges = stage(_hook_smaller_neighbours(_hook_larger_neighbours(edges)))
+        edges = passes.stage(_hook_smaller_neighbours(_hook_larger_neighbours(edges)))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")
 
@@ -84,22 +87,29 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 def hops_to_reported(memberships: DataFrame) -> DataFrame:
     """Each profile's distance to the nearest reported one, by breadth-first search from all of them at once.
 
-    Every step reads only the memberships of profiles that were still unreached before it.
+    The memberships are stored once in each direction. A pass fetches only those at its frontier and
+    writes only the next frontier, so networks without a reported profile are never visited.
     """
-    nearest = "nearest_reported_profile_id"
-    is_reached = F.col(nearest).isNotNull()
-    pending = stage(memberships)
-    offers = pending.where(F.col("is_reported")).withColumn(nearest, F.col("profile_id"))
-    levels = []
+    profile, case, nearest = ["profile_id"], ["case_id_inv"], "nearest_reported_profile_id"
+    by_profile = stage_clustered(memberships, "profile_id")
+    by_case = stage_clustered(by_profile.drop("is_reported"), "case_id_inv")
+    levels = Warehouse(memberships.sparkSession).append_table("frontiers")
+
+    def pass_on(offers: DataFrame, seats: DataFrame, source: list[str], target: list[str]) -> DataFrame:
+        reached = prefilter(near(seats, offers, source[0]), offers, source)
+        return lookup(reached, offers, source).groupBy(target).agg(F.min(nearest).alias(nearest))
+
+    found = by_profile.where("is_reported").select(*profile, F.col("profile_id").alias(nearest)).distinct()
+    behind = found.limit(0)
     for hops in count():
-        best = offers.groupBy("profile_id").agg(F.min(nearest).alias(nearest))
-        state = stage(lookup(pending, best, ["profile_id"], "left"))
-        pending = state.where(~is_reached).select("profile_id", "case_id_inv")
-        levels.append(state.where(is_reached).select("profile_id", F.lit(hops).alias("hops"), nearest))
-        if levels[-1].isEmpty():
-            return stack(*levels, pending.select("profile_id")).distinct()
-        frontier = state.where(is_reached).groupBy("case_id_inv").agg(F.min(nearest).alias(nearest))
-        offers = lookup(pending, frontier, ["case_id_inv"])
+        levels.append(hops, found.select(*profile, F.lit(hops).alias("hops"), nearest))
+        frontier = levels.read_batch(hops)
+        if frontier.isEmpty():
+            return by_profile.select(profile).distinct().join(levels.read(), profile, "left")
+        cases = pass_on(frontier, by_profile, profile, case)
+        neighbours = pass_on(stage_if_large(cases), by_case, case, profile)
+        # A neighbour is at most one hop nearer, so only two frontiers can hold it already.
+        found, behind = neighbours.join(stack(frontier, behind), profile, "left_anti"), frontier
 
 
 def _series_coefficients(membership_count: int, tolerance: float) -> list[float]:
@@ -131,11 +141,12 @@ def propagate_risk(memberships: DataFrame, tolerance: float = RISK_TOLERANCE) ->
     *coefficients, leading = _series_coefficients(members.count(), tolerance)
     profile = ["profile_id", "own_risk"]
     risk = members.select(*profile, (leading * F.col("own_risk")).alias("network_risk")).distinct()
+    passes = Passes()
     for steps in batched(reversed(coefficients), STEPS_PER_STAGE):
         for coefficient in steps:
             seated = lookup(members, risk.drop("own_risk"), ["profile_id"])
             cases = seated.groupBy("case_id_inv").agg(F.avg("network_risk").alias("score"))
             blended = coefficient * F.col("own_risk") + F.avg("score")
             risk = lookup(members, cases, ["case_id_inv"]).groupBy(*profile).agg(blended.alias("network_risk"))
-        risk = stage(risk)
+        risk = passes.stage(risk)
     return risk

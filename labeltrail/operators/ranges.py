@@ -1,6 +1,6 @@
 """Operations on time ranges that never compare every row of a key with every other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from labeltrail.functions.times import epoch_seconds
 from labeltrail.operators import scans
 from labeltrail.operators.joins import lookup
 from labeltrail.operators.scans import Scan, by_group
+from labeltrail.operators.skew import every_salt, is_hot, one_salt
 from labeltrail.sources.scratch import stage
 
 # Nested calendars, finest first, as the binary logarithm of a cell's length in seconds.
@@ -28,13 +29,18 @@ def join_points(
     how: str = "inner",
     cell_bits: Sequence[int] = DAYS_TO_MONTHS,
     scatter_nulls_by: Sequence[str] = (),
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """A ``lookup`` from each interval to the points with its keys that lie in ``[start, end)``.
 
     An interval is filed under the smallest calendar cell that holds it whole, and a point under
     one cell of every size (hierarchical binning: Kent et al., Genome Research 12, 2002). The cell
-    is part of the join key, so a short interval meets only the points near it.
+    is part of the join key, so a short interval meets only the points near it. For the ``hot`` keys,
+    as ``hot_keys`` names them, the points of the two widest sizes of cell are spread over all tasks,
+    and the intervals filed there are copied to each.
     """
+    if hot and how != "inner":
+        raise ValueError("only an inner join can copy its intervals")
     start, end, time = F.col(bounds[0]), F.col(bounds[1]), F.col(at)
 
     def cells(seconds: str) -> list[Column]:
@@ -48,17 +54,22 @@ def join_points(
     points = points.withColumn("_second", epoch_seconds(time)).withColumn(
         "_cell", F.explode(F.array(*cells("_second"), F.lit(_ALL_TIME)))
     )
-    joined = lookup(intervals, points, [*keys, "_cell"], how, (start <= time) & (time < end), scatter_nulls_by)
-    return joined.drop("_first", "_last", "_second", "_cell")
+    join_keys = [*keys, "_cell"]
+    if hot:
+        is_crowded = is_hot(keys, hot) & F.pmod("_cell", F.lit(64)).isin(_ALL_TIME, cell_bits[-1] + 1)
+        intervals = intervals.withColumn("_share", every_salt(points.sparkSession, is_crowded))
+        points = points.withColumn("_share", one_salt(points.sparkSession, is_crowded, points.columns))
+        join_keys.append("_share")
+    joined = lookup(intervals, points, join_keys, how, (start <= time) & (time < end), scatter_nulls_by)
+    return joined.drop("_first", "_last", "_second", "_cell", "_share")
 
 
-def count_points(
+def _on_timeline(
     intervals: DataFrame, points: DataFrame, keys: Sequence[str], bounds: tuple[str, str], at: str
-) -> DataFrame:
-    """Each interval that holds points of its key, with the first of them and their number, ``point_count``.
+) -> tuple[DataFrame, DataFrame]:
+    """Each key's timeline, with the points ``_remaining`` from every moment on, and the intervals that hold any.
 
-    Bounds and points share one timeline per key, and an interval's count is the difference between
-    the running counts at its two bounds. The work is linear however many points an interval holds.
+    An interval gets the count at its start, that at its end as ``_beyond``, and its first point as ``_next``.
     """
     details = [name for name in points.columns if name not in (*keys, at)]
     marks = stack(
@@ -74,11 +85,56 @@ def count_points(
     swept, (start, end) = stage(by_group(stage(timeline), keys, [at], sweep)), bounds
     at_start = swept.select(*keys, F.col(at).alias(start), "_remaining", "_next")
     at_end = swept.select(*keys, F.col(at).alias(end), F.col("_remaining").alias("_beyond"))
-    return (
-        lookup(lookup(intervals, at_start, [*keys, start]), at_end, [*keys, end])
-        .select(*intervals.columns, "_next.*", (F.col("_remaining") - F.col("_beyond")).alias("point_count"))
-        .where(F.col("point_count") > 0)
+    placed = lookup(lookup(intervals, at_start, [*keys, start]), at_end, [*keys, end])
+    return swept.select(*keys, at, "_remaining"), placed.where(F.col("_remaining") > F.col("_beyond"))
+
+
+def count_points(
+    intervals: DataFrame, points: DataFrame, keys: Sequence[str], bounds: tuple[str, str], at: str
+) -> DataFrame:
+    """Each interval that holds points of its key, with the first of them and their number, ``point_count``.
+
+    Bounds and points share one timeline per key, and an interval's count is the difference between
+    the running counts at its two bounds. The work is linear however many points an interval holds.
+    """
+    _, placed = _on_timeline(intervals, points, keys, bounds, at)
+    return placed.select(*intervals.columns, "_next.*", (F.col("_remaining") - F.col("_beyond")).alias("point_count"))
+
+
+def aggregate_at_points(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    bounds: tuple[str, str],
+    at: str,
+    **folds: Callable[[str], Column],
+) -> DataFrame:
+    """Each point that lies in intervals of its key, with their named columns folded by ``sum``, ``min`` or ``max``.
+
+    The points of a key are the leaves of a segment tree. An interval is credited to at most two
+    nodes per level and a point reads one, so no interval meets its points one by one.
+    """
+    timeline, placed = _on_timeline(intervals, points.select(*keys, at), keys, bounds, at)
+    folded = [fold(name).alias(name) for name, fold in folds.items()]
+
+    def levels(width: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.length(F.bin(width)) - 1))
+
+    def node(leaf: Column) -> Column:
+        return F.call_function("shiftright", leaf, F.col("_level"))
+
+    first, stop = node(F.col("_beyond")) + 1, node(F.col("_remaining") + 1)
+    outermost = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1)))
+    nodes = (
+        placed.withColumn("_level", levels(F.col("_remaining") - F.col("_beyond")))
+        .where(first < stop)
+        .withColumn("_node", F.explode(outermost))
+        .groupBy(*keys, "_level", "_node")
+        .agg(*folded)
     )
+    leaves = lookup(points.distinct(), timeline, [*keys, at]).withColumn("_level", levels(F.col("_remaining")))
+    ancestors = leaves.withColumn("_node", node(F.col("_remaining")))
+    return lookup(ancestors, nodes, [*keys, "_level", "_node"]).groupBy(*points.columns).agg(*folded)
 
 
 def merge_periods(

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import fan_out
+from labeltrail.functions.rows import fan_out, named
 from labeltrail.functions.text import exact_number, whole_number
-from labeltrail.operators.joins import lookup
+from labeltrail.operators.joins import lookup, prefilter
 from labeltrail.vocabulary import (
     BRIDGE_PATHS,
     CARD,
@@ -43,12 +43,13 @@ def bridge_path() -> Column:
     return paths[F.col("entity_type")].alias("bridge_path")
 
 
-def movement_routes(action_steps: DataFrame, direct_debits: DataFrame) -> DataFrame:
+def movement_routes(action_steps: DataFrame, direct_debits: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Every distinct route from a transaction (``ROUTE_KEY``) to a numeric ``money_movement_id``.
 
     A transfer follows all of its steps. A card transaction follows its original withdrawals and
     deposits. A direct debit follows the original withdrawals of its balance transaction. Holding
     all three in one narrow table means that labels are joined once rather than once per kind.
+    Given the ``wanted`` transactions, most routes of others are dropped at the scan.
     """
     steps = action_steps.where(F.col("action_id").isNotNull()).withColumnRenamed("action_id", "money_movement_id")
 
@@ -66,11 +67,13 @@ def movement_routes(action_steps: DataFrame, direct_debits: DataFrame) -> DataFr
         "money_movement_id",
     ).where(F.col("entity_number").isNotNull())
     withdrawals = steps.where(is_original(WITHDRAWAL)).select("balance_transaction_id", "money_movement_id")
+    balance = "balance_transaction_id"
+    debits = direct_debits.select(balance, *named(entity_type=F.lit(DIRECT_DEBIT), entity_number=F.col("id")))
+    if wanted is not None:
+        named_on_step, debits = prefilter(named_on_step, wanted, ROUTE_KEY), prefilter(debits, wanted, ROUTE_KEY)
+        withdrawals = prefilter(withdrawals, debits, [balance])
     # Debit ids are unique, so distinct withdrawals give distinct routes.
-    through_balance = direct_debits.join(withdrawals.distinct(), "balance_transaction_id").select(
-        F.lit(DIRECT_DEBIT).alias("entity_type"), F.col("id").alias("entity_number"), "money_movement_id"
-    )
-    return named_on_step.distinct().unionByName(through_balance)
+    return named_on_step.distinct().unionByName(debits.join(withdrawals.distinct(), balance).drop(balance))
 
 
 def resolve_entities(events: DataFrame, routes: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from labeltrail.functions.money import TOTAL_TYPE, share, total_value
 from labeltrail.functions.rows import fan_out, named, stack
 from labeltrail.functions.times import calendar_days, calendar_months, month_start
 from labeltrail.operators import scans
+from labeltrail.operators.coverage import cover, earliest_by_case
 from labeltrail.operators.fact import action_fact, supports_value
 from labeltrail.operators.joins import lookup
 from labeltrail.operators.linking import HotOwners, externally_reported, has_alert_type, tally_links
@@ -110,19 +111,23 @@ def value_by_typology(links: DataFrame) -> DataFrame:
     )
 
 
-def case_exposure(links: DataFrame, cases: DataFrame) -> DataFrame:
+def case_exposure(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -> DataFrame:
     """Each investigation's SAR value, and the part of it that no other case supports."""
-    subjects = cases.select("case_id_inv", "profile_id", "is_externally_reported")
+    coverage, amount = cover(labelled, cases, hot), F.col("amount")
+    amounts = coverage.links.groupBy("money_movement_id").agg(F.max("action_amount_gbp").alias("amount"))
+    payments = amounts.join(coverage.case_counts(), "money_movement_id").select(
+        "money_movement_id", amount, *named(payments=F.lit(1), exclusive=F.when(F.col("case_count") == 1, amount))
+    )
     return (
-        stack(subjects, _claims(links, ["case_id_inv"]))
+        stack(cases.select("case_id_inv", "profile_id", "is_externally_reported"), coverage.sums_by_case(payments))
         .groupBy("case_id_inv")
         .agg(
             *named(
                 subject_count=F.count("profile_id"),
                 any_reported=F.count_if("is_externally_reported") > 0,
-                movement_count=F.count("money_movement_id"),
-                value_gbp=total_value("amount"),
-                exclusive_value_gbp=total_value(F.when(F.col("claimants") == 1, F.col("amount"))),
+                movement_count=F.coalesce(F.sum("payments"), F.lit(0)),
+                value_gbp=total_value(amount),
+                exclusive_value_gbp=total_value("exclusive"),
             )
         )
     )
@@ -277,15 +282,36 @@ def origin_case_value(labelled: DataFrame, attribution: DataFrame) -> DataFrame:
     )
 
 
-def report_lead_times(links: DataFrame) -> DataFrame:
-    """By month of filing, the days from a subject's first linked payment and label to the report."""
-    reports = (
-        externally_reported(links)
-        .where(F.col("external_report_date").isNotNull())
-        .groupBy("transaction_profile_id", "case_id_inv", "external_report_date")
-        .agg(*named(paid_at=F.min("action_completed_at_timestamp"), labelled_at=F.min("label_created_at")))
+def case_crosswalk(links: DataFrame, attribution: DataFrame) -> DataFrame:
+    """One row per due-diligence case and investigation that share a label, with the labels and payments between them.
+
+    ``links`` come from strict intervals. A payment counts once in each row, at its amount in the fact.
+    """
+    lifecycle, pair, reported = "label_lifecycle_key", ["dd_case_id", "case_id_inv"], "is_externally_reported"
+    needed = (lifecycle, "money_movement_id", "case_id_inv", reported)
+    supporting = stage(links.where(supports_value()).groupBy(*needed).agg(F.max("action_amount_gbp").alias("amount")))
+    retained = attribution.select(lifecycle, "candidate_origin_case_id", F.explode("retained_case_ids").alias(pair[0]))
+    paired = stage(lookup(supporting.drop("amount"), retained, [lifecycle]))
+    is_origin = F.col("candidate_origin_case_id") == F.col("dd_case_id")
+    lifecycles = (
+        paired.select(*pair, lifecycle, is_origin.alias("is_origin"))
+        .distinct()
+        .groupBy(pair)
+        .agg(*named(lifecycle_count=F.count("*"), origin_lifecycle_count=F.count_if("is_origin")))
     )
-    since_payment, since_label = (calendar_days(start, "external_report_date") for start in ("paid_at", "labelled_at"))
+    amounts = supporting.groupBy("money_movement_id").agg(F.max("amount").alias("amount"))
+    payments = paired.groupBy(*pair, "money_movement_id").agg(F.bool_or(reported).alias(reported))
+    totals = named(movement_count=F.count("*"), shared_value_gbp=total_value("amount"))
+    valued = lookup(payments, amounts, ["money_movement_id"])
+    return lifecycles.join(valued.groupBy(pair).agg(*totals, (F.count_if(reported) > 0).alias(reported)), pair)
+
+
+def report_lead_times(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -> DataFrame:
+    """By month of filing, the days from a subject's first linked payment and label to the report."""
+    starts = ("action_completed_at_timestamp", "label_created_at")
+    filed = externally_reported(cases).select("profile_id", "case_id_inv", "external_report_date", "case_link_timestamp")
+    reports = earliest_by_case(labelled, filed.dropna(), hot, *starts)
+    since_payment, since_label = (calendar_days(start, "external_report_date") for start in starts)
     # An exact percentile keeps a count per distinct number of days, which the calendar bounds.
     return reports.groupBy(month_start("external_report_date").alias("report_month")).agg(
         *named(

@@ -8,9 +8,9 @@ from labeltrail.functions.times import instant
 from labeltrail.operators import attribution, history, label_reports, sampling
 from labeltrail.operators.intervals import STRICT_COLUMNS, with_text_ends
 from labeltrail.operators.linking import OWNER, HotOwners
-from labeltrail.operators.skew import hot_keys
 from labeltrail.parameters import REPORTING_TIME, Sample
 from labeltrail.plans.lineage import Lineage
+from labeltrail.sources.scratch import stage_if_large
 from labeltrail.vocabulary import TRANSACTION
 
 
@@ -37,13 +37,13 @@ def strict_intervals(spark: SparkSession, source: str) -> DataFrame:
 def lifecycle_label_ids(spark: SparkSession, source: str) -> DataFrame:
     """Each lifecycle's lasting label id, recovered from the snapshot, and how the lifecycle began."""
     lineage = Lineage(spark, source)
-    return attribution.recover_label_ids(lineage.strict_intervals, lineage.current_labels)
+    return attribution.recover_label_ids(stage_if_large(lineage.strict_intervals), lineage.current_labels)
 
 
 def lifecycle_case_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Each lifecycle's direct case associations, and its origin case where exactly one fits."""
     lineage = Lineage(spark, source)
-    return attribution.attribute_cases(lineage.label_matches, lineage.sources["case_bridge"])
+    return attribution.attribute_cases(lineage.label_matches, lineage.sources["case_bridge"]).drop("label_ids")
 
 
 def labels_as_of(spark: SparkSession, source: str, at: datetime = REPORTING_TIME) -> DataFrame:
@@ -61,5 +61,9 @@ def labels_as_of(spark: SparkSession, source: str, at: datetime = REPORTING_TIME
 def labels_at_report_date(spark: SparkSession, source: str) -> DataFrame:
     """For every filed report, the labels that stood on the subject's transactions on its own date."""
     lineage = Lineage(spark, source)
-    hot = HotOwners(hot_keys(label_reports.with_owner_profile(lineage.events), [OWNER]))
+    probed = HotOwners.probe(
+        label_reports.with_owner_profile(lineage.events).withColumnRenamed(OWNER, "profile_id"),
+        lineage.sources["case_subjects"],
+    )
+    hot = HotOwners([*probed.with_many_payments, *probed.with_many_cases])
     return label_reports.labels_at_report_date(lineage.strict_intervals, lineage.cases, hot)

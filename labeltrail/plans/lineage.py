@@ -5,7 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.operators import attribution, fact, history, intervals, linking, routes
+from labeltrail.operators.joins import prefilter
 from labeltrail.sources.reader import Sources
+from labeltrail.sources.scratch import stage_if_large
+
+# Besides the log, the fact is made of these.
+LINK_SOURCES = ("action_steps", "direct_debits", "movements", "case_subjects", "case_base")
 
 
 class Lineage:
@@ -63,6 +68,13 @@ class Lineage:
         self.sources.open("action_steps", "direct_debits", "movements")
         return routes.routed_payments(self.routes, self.sources["movements"])
 
+    def payments_of(self, transactions: DataFrame) -> DataFrame:
+        """The ``payments`` that a stored table's transactions lead to, and few others. The rest is not shuffled."""
+        self.sources.open("action_steps", "direct_debits", "movements")
+        steps, debits, movements = (self.sources[name] for name in ("action_steps", "direct_debits", "movements"))
+        taken = stage_if_large(routes.movement_routes(steps, debits, routes.with_route_key(transactions)))
+        return routes.routed_payments(taken, prefilter(movements, taken, ["money_movement_id"]))
+
     @cached_property
     def eligible(self) -> DataFrame:
         """One row per customer payment."""
@@ -88,11 +100,6 @@ class Lineage:
         """Labelled payments with each case that was resolved while their label was active."""
         return linking.link_cases(labelled, self.cases, self.hot_owners)
 
-    @cached_property
-    def links(self) -> DataFrame:
-        """The rows of the investigation base, without their ranks."""
-        return self.every_link(self.labelled)
-
     @cached_property
     def tallied_links(self) -> DataFrame:
         """As much of the links as results need that do not tell cases apart."""

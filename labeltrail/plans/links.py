@@ -37,7 +37,8 @@ def case_link_times(spark: SparkSession, source: str) -> DataFrame:
 
 def canonical_case(spark: SparkSession, source: str, order: Sequence[Column | str] = fact.LINK_ORDER) -> DataFrame:
     """One reporting case for each counted payment: the first of its cases in ``order``."""
-    return fact.canonical_case(Lineage(spark, source).links, order)
+    lineage = Lineage(spark, source)
+    return fact.canonical_case(lineage.labelled, lineage.cases, lineage.hot_owners, order)
 
 
 def externally_reported_links(spark: SparkSession, source: str) -> DataFrame:

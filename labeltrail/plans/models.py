@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from labeltrail.functions.rows import named, stack
 from labeltrail.operators import attribution, audit, fact, intervals, linking, reconcile, sampling
 from labeltrail.operators.intervals import with_text_ends
+from labeltrail.operators.skew import hot_keys
 from labeltrail.parameters import MaturePeriod, Sample
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.schemas import SCHEMAS
@@ -54,8 +55,10 @@ class Models:
 
     def investigation_base(self) -> DataFrame:
         """One row per interval, payment and case."""
-        distinct = self.stored(self.label_intervals).distinct()
-        labelled = linking.labelled_movements(distinct, self.lineage.payments)
+        stored = self.stored(self.label_intervals)
+        # Ranking drops repeats within its own shuffle, so only a flood of them is worth one beforehand.
+        thinned = stored.distinct() if hot_keys(stored, ["label_start_event_id"]) else stored
+        labelled = linking.labelled_movements(thinned, self.lineage.payments_of(stored))
         return linking.rank_case_links(self.lineage.every_link(labelled))
 
     def action_fact(self) -> DataFrame:
@@ -89,7 +92,7 @@ class Models:
         resolved = intervals.resolved_intervals(histories)
         label_ids = run.step("lifecycle_label_ids", lambda: attribution.recover_label_ids(resolved, labels))
         cases = run.step("lifecycle_case_attribution", lambda: attribution.attribute_cases(label_ids, bridge))
-        return run.step("label_evidence", lambda: attribution.assemble_evidence(histories, label_ids, cases))
+        return run.step("label_evidence", lambda: attribution.assemble_evidence(histories, cases))
 
 
 def label_intervals(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -54,8 +54,9 @@ def evidence_violations(spark: SparkSession, source: str) -> DataFrame:
     """The repeated interval keys and the lifecycles with several active rows, so that each can be fixed."""
     lineage = Lineage(spark, source)
     histories = stage(lineage.strict_histories.drop("interval_started_by", "interval_start_actor_type", "next_label"))
-    label_ids = attribution.recover_label_ids(resolved_intervals(histories), lineage.current_labels)
-    return audit.evidence_violations(attribution.identify_intervals(histories, stage(label_ids)))
+    matches = attribution.match_live_labels(resolved_intervals(histories), lineage.current_labels)
+    lifecycles = matches.groupBy(attribution.LIFECYCLE_KEY).agg(attribution.label_id_set())
+    return audit.evidence_violations(attribution.identify_intervals(histories, stage(lifecycles)))
 
 
 def linkage_funnel(spark: SparkSession, source: str) -> DataFrame:

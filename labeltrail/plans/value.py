@@ -49,7 +49,7 @@ def value_maturity_triangle(spark: SparkSession, source: str) -> DataFrame:
 def case_exposure(spark: SparkSession, source: str) -> DataFrame:
     """Each investigation's SAR value, and the part of it that no other case supports."""
     lineage = Lineage(spark, source)
-    return value_reports.case_exposure(lineage.links, lineage.cases)
+    return value_reports.case_exposure(lineage.labelled, lineage.cases, lineage.hot_owners)
 
 
 def top_profiles_by_value(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
@@ -73,4 +73,13 @@ def origin_case_value(spark: SparkSession, source: str) -> DataFrame:
 
 def report_lead_times(spark: SparkSession, source: str) -> DataFrame:
     """How long it takes from a suspicious payment, and from its label, to the filed report."""
-    return value_reports.report_lead_times(Lineage(spark, source).links)
+    lineage = Lineage(spark, source)
+    return value_reports.report_lead_times(lineage.labelled, lineage.cases, lineage.hot_owners)
+
+
+def case_crosswalk(spark: SparkSession, source: str) -> DataFrame:
+    """Which due-diligence cases feed which investigations, through the labels that they share."""
+    lineage = Lineage(spark, source)
+    lineage.strict_intervals = stage(lineage.strict_intervals.drop("label_value_interval_key", "interval_started_by"))
+    attribution = attribute_cases(lineage.label_matches, lineage.sources["case_bridge"])
+    return value_reports.case_crosswalk(lineage.every_link(lineage.strict_labelled), attribution)

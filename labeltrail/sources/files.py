@@ -1,8 +1,19 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from functools import lru_cache, partial
+from math import inf
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Beyond these, a table is large without its footers being read.
+_MOST_FOOTERS = 64
+_MOST_COUNTED_BYTES = 2**28
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -10,18 +21,48 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-class TableSize(NamedTuple):
-    """A table's size as stored."""
+class FileState(NamedTuple):
+    """A digest of some files' paths, lengths and modification times, and the latest such time in milliseconds."""
+
+    digest: int
+    newest: int
+
 
-    bytes: int
-    columns: int
+def file_state(spark: SparkSession, uris: Sequence[str], until: int | None = None) -> FileState:
+    """The state of the given files, or of those last modified by ``until``. Their contents are not read."""
+    if not uris:
+        return FileState(0, 0)
+    files = spark.read.format("binaryFile").load([re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris])
+    time = F.unix_millis("modificationTime")
+    listed = files if until is None else files.where(time <= until)
+    digest, newest = listed.agg(F.bit_xor(F.xxhash64("path", "length", time)), F.max(time)).first()
+    return FileState(digest or 0, newest or 0)
 
 
-def input_sizes(frame: DataFrame) -> list[TableSize]:
-    """The size of each table that ``frame`` reads; huge where Spark cannot tell. Runs no job."""
+def input_rows(frame: DataFrame) -> Iterator[float]:
+    """The number of rows in each table that ``frame`` reads; infinite where that is not cheap to tell. Runs no job."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    tables = [leaves.apply(index) for index in range(leaves.size())]
-    return [TableSize(int(str(table.computeStats().sizeInBytes())), table.output().size()) for table in tables]
+    for table in map(leaves.apply, range(leaves.size())):
+        statistics = table.computeStats()
+        size, is_stored = int(str(statistics.sizeInBytes())), table.nodeName() == "LogicalRelation"
+        if is_stored and size < _MOST_COUNTED_BYTES and table.relation().toString() == "parquet":
+            files = table.relation().inputFiles()
+            counts = (_parquet_rows(frame.sparkSession, file, size) for file in files)
+            yield sum(counts) if len(files) <= _MOST_FOOTERS else inf
+        elif table.nodeName() in ("LocalRelation", "Range"):
+            yield int(str(statistics.rowCount().get()))
+        else:
+            yield inf
+
+
+@lru_cache(maxsize=4096)
+def _parquet_rows(spark: SparkSession, file: str, _table_bytes: int) -> int:
+    """The row count in a file's footer. The table's size is part of the cache key, in case the file is replaced."""
+    java_class = partial(getattr, spark._jvm)
+    path = java_class("org.apache.hadoop.fs.Path")(java_class("java.net.URI")(file))
+    source = java_class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(java_class("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
+        return reader.getRecordCount()
 
 
 class Folder:

@@ -1,58 +1,129 @@
-"""Deliveries of the source tables, told apart by the time at which their rows arrived."""
+"""Deliveries of the source tables, told apart by the time at which their rows arrived.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
+Each load records its bounds and a checksum of all that had arrived by its end. A later run carries
+on from that end. If what had arrived has changed since, it begins with a load that restates it all.
+"""
+
+import json
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labeltrail.functions.rows import named, stack
 from labeltrail.functions.times import within
+from labeltrail.sources.files import FileState
+from labeltrail.sources.reader import Sources
+
+logger = logging.getLogger(__name__)
+
+LOAD_TIME = "_sdc_batched_at"
+DELETED_AT = "_sdc_deleted_at"
+
+# For each table that a job reads, the column that says when a row arrives; ``None`` if all were always there.
+Arrivals = Mapping[str, str | None]
 
 
 @dataclass(frozen=True)
 class Load:
-    """What arrived from ``start`` up to but excluding ``end``; ``None`` sets no bound."""
+    """What arrived from ``start`` up to but excluding ``end``. Without a start, it replaces all earlier loads."""
 
     number: int
-    start: date | None
-    end: date | None
+    start: datetime | None
+    end: datetime
+    checksum: int
+    files: FileState
+
+    @property
+    def stamp(self) -> str:
+        """The load as text, for a table to record."""
+        return json.dumps(asdict(self), default=str)
 
-    def stamp(self, source_state: str) -> str:
-        """What a table records of this load. An open-ended load is only the same on the same sources."""
-        return f"{self.start} to {self.end or source_state}"
+    @classmethod
+    def from_stamp(cls, stamp: str) -> "Load":
+        """The load that a table recorded."""
+        number, start, end, checksum, files = json.loads(stamp).values()
+        bounds = (start and datetime.fromisoformat(start), datetime.fromisoformat(end))
+        return cls(number, *bounds, checksum, FileState(*files))
 
-    def new_events(self, log: DataFrame) -> DataFrame:
-        """The log rows of this load."""
-        return log.where(within(F.col("_sdc_batched_at"), self.start, self.end))
+    def new_rows(self, table: DataFrame, time: str = LOAD_TIME) -> DataFrame:
+        """The rows of this load."""
+        return table.where(_arrived(time, self.start, self.end))
 
-    def earlier_events(self, log: DataFrame) -> DataFrame | None:
-        """The log rows of all loads before this one, or ``None`` for the first."""
-        return None if self.start is None else log.where(within(F.col("_sdc_batched_at"), None, self.start))
+    def rows_so_far(self, table: DataFrame, time: str = LOAD_TIME) -> DataFrame:
+        """The rows of this load and of all before it."""
+        return table.where(_arrived(time, None, self.end))
 
     def snapshot(self, table: DataFrame) -> DataFrame:
-        """A soft-deleting table as it stood after this load. Undated rows were always there."""
-        deleted_at = F.col("_sdc_deleted_at")
-        return table.where(F.col("created_at").isNull() | within(F.col("created_at"), None, self.end)).withColumn(
-            "_sdc_deleted_at", F.when(within(deleted_at, None, self.end), deleted_at)
-        )
+        """A soft-deleting table as it stood after this load."""
+        deleted_at = F.when(within(F.col(DELETED_AT), None, self.end), F.col(DELETED_AT))
+        return self.rows_so_far(table, "created_at").withColumn(DELETED_AT, deleted_at)
 
     def snapshot_changes(self, table: DataFrame) -> DataFrame:
         """The rows of a soft-deleting table that this load created or deleted."""
-        created = F.coalesce(self._covers("created_at"), F.lit(self.start is None))
-        return table.where(created | self._covers("_sdc_deleted_at"))
+        bounds = (self.start, self.end)
+        return table.where(_arrived("created_at", *bounds) | within(F.col(DELETED_AT), *bounds))
+
+
+def _arrived(time: str, start: date | None, end: date | None) -> Column:
+    """Whether a row arrived within the bounds. An undated row was there from the beginning."""
+    is_within = within(F.col(time), start, end)
+    return is_within | F.isnull(time) if start is None else is_within
+
+
+def _arrival_log(sources: Sources, arrivals: Arrivals) -> DataFrame:
+    """The ``time`` and a ``hash`` of every row's arrival, and of every soft delete."""
+    entries = []
+    for name, column in arrivals.items():
+        table, time = sources[name], (F.col(column) if column else F.lit(None)).cast("timestamp_ntz")
+        # The hash skips nulls, so their places are hashed too.
+        values = [part for value in table.columns if value != DELETED_AT for part in (value, F.isnull(value))]
+        entries.append(table.select(*named(time=time, hash=F.xxhash64(F.lit(name), *values))))
+        if DELETED_AT in table.columns:
+            deletion = named(time=F.greatest(time, DELETED_AT), hash=F.xxhash64(F.lit(name), "id", DELETED_AT))
+            entries.append(table.where(F.isnotnull(DELETED_AT)).select(*deletion))
+    return stack(*entries)
+
+
+def _checksum(end: datetime | None) -> Column:
+    return F.coalesce(F.sum(F.when(_arrived("time", None, end), F.col("hash").cast("decimal(28,0)"))), F.lit(0))
 
-    def _covers(self, time: str) -> Column:
-        return within(F.col(time), self.start, self.end)
 
+def _still_holds(load: Load, sources: Sources, arrivals: Arrivals) -> bool:
+    """Whether all that had arrived by the load's end is unchanged. If files were only added, only those are read."""
+    if sources.is_files and sources.state(*arrivals, until=load.files.newest) == load.files:
+        added = _arrival_log(sources.added_after(load.files.newest), arrivals)
+        return added.where(_arrived("time", None, load.end)).isEmpty()
+    return _arrival_log(sources, arrivals).agg(_checksum(load.end)).first()[0] == load.checksum
 
-def loads_between(cutoffs: Sequence[date], include_rest: bool = True) -> list[Load]:
-    """One load up to each cutoff, and optionally one more for everything after the last.
 
-    A schedule that will gain cutoffs later leaves the rest out, so that every load stays fixed.
-    """
-    if any(earlier >= later for earlier, later in pairwise(cutoffs)):
+def next_loads(
+    sources: Sources, arrivals: Arrivals, last: Load | None, cutoffs: Sequence[date], include_rest: bool = True
+) -> list[Load]:
+    """The loads after ``last``: one up to each later cutoff, and optionally one up to the latest arrival."""
+    ends = [datetime.fromisoformat(str(cutoff)) for cutoff in cutoffs]
+    if any(earlier >= later for earlier, later in pairwise(ends)):
         raise ValueError("load cutoffs must be strictly ascending")
-    bounds = [None, *cutoffs, None] if include_rest else [None, *cutoffs]
-    return [Load(number, start, end) for number, (start, end) in enumerate(pairwise(bounds), start=1)]
+    files, done, start, carried = sources.state(*arrivals), 0, None, 0
+    if last:
+        done, ends = last.number, [end for end in ends if end > last.end]
+        if _still_holds(last, sources, arrivals):
+            start, carried = last.end, last.checksum
+        else:
+            logger.warning("rows from before %s have changed; load %d restates them all", last.end, done + 1)
+            ends.insert(0, last.end)
+    fresh = _arrival_log(sources, arrivals).where(_arrived("time", start, None))
+    latest, *checksums = fresh.agg(F.max("time"), *map(_checksum, [*ends, None])).first()
+    reached = ends[-1] if ends else start or datetime.min
+    if include_rest and latest is not None and latest >= reached:
+        ends.append(latest + timedelta(microseconds=1))
+    elif include_rest and done + len(ends) <= len(cutoffs):
+        ends.append(reached)
+    return [
+        Load(done + 1 + index, *bounds, carried + int(checksums[index]), files)
+        for index, bounds in enumerate(pairwise([start, *ends]))
+    ]

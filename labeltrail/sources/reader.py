@@ -1,14 +1,19 @@
 """Checked access to the source tables, in files or in a catalog."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labeltrail.sources.files import Folder, input_sizes, join_path
+from labeltrail.sources.files import FileState, Folder, file_state, join_path
 from labeltrail.sources.schemas import SCHEMAS, check_schema
 
 CATALOG_PREFIX = "catalog:"
 
+# The caller's name for the present state of catalog tables, which files alone cannot tell.
+SOURCE_VERSION_SETTING = "spark.labeltrail.sourceVersion"
+
 
 class Sources:
     """The source tables at one location: ``sources["change_log"]``.
@@ -17,9 +22,11 @@ class Sources:
     table, or ``catalog:<namespace>`` for tables and views in the session's catalog.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, modified_after: int | None = None) -> None:
         self.spark = spark
         self.location = str(location)
+        self.is_files = not self.location.startswith(CATALOG_PREFIX)
+        self._modified_after = modified_after
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -36,20 +43,31 @@ class Sources:
 
     def path(self, table: str) -> str | None:
         """Where a table's files lie, or ``None`` if it comes from the catalog."""
-        if self.location.startswith(CATALOG_PREFIX):
-            return None
-        return join_path(self.location, f"{table}.parquet")
+        return join_path(self.location, f"{table}.parquet") if self.is_files else None
 
     def is_folder(self, table: str) -> bool:
         """Whether a table is a folder of files, to which more may be added."""
         path = self.path(table)
         return path is not None and Folder(self.spark, path).exists()
 
-    def describe(self, *tables: str) -> str:
-        """Check the tables and describe their present state, so that a resumed run notices new data."""
+    def state(self, *tables: str, until: int | None = None) -> FileState:
+        """Check the tables and digest their files, or those last modified by ``until``."""
         self.open(*tables)
-        sizes = [f"{table}={sum(size.bytes for size in input_sizes(self[table]))}" for table in tables]
-        return " ".join([self.location, *sizes])
+        return file_state(self.spark, [file for table in tables for file in self[table].inputFiles()], until)
+
+    def added_after(self, time: int) -> "Sources":
+        """The same tables with only the rows of files modified after ``time``, in milliseconds."""
+        return Sources(self.spark, self.location, modified_after=time)
+
+    def describe(self, *tables: str) -> str:
+        """Check the tables and describe their present state, so that a resumed run notices any change.
+
+        A catalog table without files counts as changed each time, unless the caller names its version.
+        """
+        state, version = self.state(*tables), self.spark.conf.get(SOURCE_VERSION_SETTING, "")
+        if not (version or self.is_files or all(self[table].inputFiles() for table in tables)):
+            version = uuid.uuid4().hex
+        return f"{self.location} {state.digest} {version}".rstrip()
 
     def _open(self, table: str) -> DataFrame:
         path = self.path(table)
@@ -59,4 +77,6 @@ class Sources:
             # Imposing the schema on the reader would turn a missing column into nulls, silently.
             found = self.spark.read.parquet(path)
         check_schema(table, found.schema)
+        if self._modified_after is not None:
+            found = found.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(self._modified_after)))
         return found.selectExpr(*SCHEMAS[table].names)

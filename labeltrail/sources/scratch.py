@@ -8,13 +8,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labeltrail.sources.files import Folder, input_sizes, join_path
+from labeltrail.sources.files import Folder, input_rows, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Stored bytes per column stand in for the number of rows: a megabyte is a few hundred thousand.
-SMALL_INPUT_SETTING = "spark.labeltrail.smallColumnBytes"
-DEFAULT_SMALL_COLUMN_BYTES = 2**20
+# Size goes by rows, since millions of copies of one row compress to almost nothing.
+SMALL_INPUT_SETTING = "spark.labeltrail.smallTableRows"
+DEFAULT_SMALL_TABLE_ROWS = 300_000
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -39,6 +39,11 @@ class _ScratchTable(Folder):
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, new_scratch_folder(spark))
 
+    def store(self, frame: DataFrame, **options: object) -> DataFrame:
+        frame.write.options(**options).parquet(self.location)
+        _short_lived.get([]).append(self)
+        return frame.sparkSession.read.schema(frame.schema).parquet(self.location)
+
     def discard(self) -> None:
         self._system.delete(self._path, True)
 
@@ -59,21 +64,33 @@ def discarding_scratch() -> Iterator[None]:
             table.discard()
 
 
-def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and return that table.
+def stage(frame: DataFrame, **options: object) -> DataFrame:
+    """Compute ``frame`` once into a scratch table, with any Parquet writer ``options``, and return that table.
 
     This cuts the lineage, and lets the planner see the result's true size.
     """
-    table = _ScratchTable(frame.sparkSession)
-    frame.write.parquet(table.location, compression=compression)
-    _short_lived.get([]).append(table)
-    return frame.sparkSession.read.schema(frame.schema).parquet(table.location)
+    return _ScratchTable(frame.sparkSession).store(frame, **options)
+
+
+class Passes:
+    """The state of a loop, of which only the latest pass is kept."""
+
+    def __init__(self) -> None:
+        self._latest: _ScratchTable | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Store the next pass, and then discard the one before it."""
+        superseded, self._latest = self._latest, _ScratchTable(frame.sparkSession)
+        stored = self._latest.store(frame)
+        if superseded:
+            superseded.discard()
+        return stored
 
 
 def is_small(frame: DataFrame) -> bool:
     """Whether each table that ``frame`` reads would fit comfortably in a single task."""
-    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_COLUMN_BYTES)))
-    return all(size.bytes < limit * size.columns for size in input_sizes(frame))
+    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_TABLE_ROWS)))
+    return all(rows < limit for rows in input_rows(frame))
 
 
 def stage_if_large(frame: DataFrame) -> DataFrame:

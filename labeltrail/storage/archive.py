@@ -1,0 +1,101 @@
+"""Keeping rows so that a small batch finds those it needs without reading them all.
+
+Rows are sorted by one number and written in small pages. A batch's numbers become a filter of a few
+ranges, by which Parquet skips files, row groups and pages.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labeltrail.functions.rows import stack
+from labeltrail.operators.joins import restrict
+from labeltrail.sources.scratch import is_small, stage
+from labeltrail.storage.tables import AppendTable, CommittedTable
+
+SMALL_PAGES = {"parquet.block.size": 2**24, "parquet.page.row.count.limit": 2_000, "parquet.dictionary.page.size": 2**14}
+
+# A batch with more numbers than this is covered by about as many wider ranges.
+MAX_RANGES = 128
+
+# This many batches are sorted together into a run, as many runs into a longer one, and so on.
+BATCHES_PER_RUN = 8
+
+_RANGE_WIDTH_BITS = range(0, 64, 3)
+
+
+def clustered(rows: DataFrame, number: str) -> DataFrame:
+    """The rows in order of ``number``. The input partition breaks ties, so that a hot number spans tasks."""
+    if not is_small(rows):
+        rows = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(number, "_origin").drop("_origin")
+    return rows.sortWithinPartitions(number)
+
+
+def stage_clustered(rows: DataFrame, number: str) -> DataFrame:
+    """A scratch table that ``fetch`` can search by ``number``."""
+    return stage(clustered(rows, number), **SMALL_PAGES)
+
+
+def near(rows: DataFrame, wanted: DataFrame, number: str) -> DataFrame:
+    """All rows whose ``number`` occurs in ``wanted``, and some of their neighbours, by a filter that reaches the scan."""
+    if is_small(rows):
+        return rows
+    cells = [F.shiftright(number, bits) for bits in _RANGE_WIDTH_BITS]
+    counts = wanted.agg(*map(F.approx_count_distinct, cells, [0.1] * len(cells))).first()
+    finest = next(cell for cell, count in zip(cells, counts, strict=True) if count <= MAX_RANGES)
+    ranges = [
+        f"`{number}` IS NULL" if low is None else f"(`{number}` >= {low:d}L AND `{number}` <= {high:d}L)"
+        for _, low, high in wanted.groupBy(finest).agg(F.min(number), F.max(number)).collect()
+    ]
+    return rows.where(" OR ".join(ranges) or "false")
+
+
+def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``restrict`` for rows that are clustered by the first of the keys. ``wanted`` should be cheap to read."""
+    return restrict(near(rows, wanted, keys[0]), wanted, keys)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A numbered batch of ``new`` rows, and a ``stamp`` to record it by. Without ``earlier`` rows, it starts afresh."""
+
+    number: int
+    new: DataFrame
+    earlier: DataFrame | None = None
+    stamp: str = ""
+
+    def history_of(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All rows so far with a key that occurs in ``wanted``."""
+        return fetch(self.new if self.earlier is None else stack(self.new, self.earlier), wanted, keys)
+
+
+class Archive:
+    """Every batch that a table was fed, kept beside it and clustered by the column ``number``."""
+
+    def __init__(self, table: CommittedTable, number: str) -> None:
+        self.batches = AppendTable(table.spark, f"{table.location}_archive")
+        self._runs = AppendTable(table.spark, f"{table.location}_archive_runs")
+        self._number = number
+
+    def add(self, batch: int, rows: DataFrame, stamp: str, afresh: bool = False) -> DataFrame:
+        """Store a batch unless it is there, and return it as stored. With ``afresh``, it supersedes all before it."""
+        self.batches.append(batch, clustered(rows, self._number), stamp, afresh=afresh, **SMALL_PAGES)
+        return self.batches.read_batch(batch)
+
+    def before(self, batch: int) -> DataFrame | None:
+        """The rows that precede a batch, if any, from a number of folders that grows with the logarithm of theirs."""
+        first = next((commit.number for commit in self.batches.current_commits(through=batch)), batch)
+        stop = batch - (batch - first) % BATCHES_PER_RUN
+        parts = [self.batches.read(range(stop, batch))] if stop < batch else []
+        length = BATCHES_PER_RUN
+        while stop > first:
+            while (stop - first) % (length * BATCHES_PER_RUN) == 0:
+                length *= BATCHES_PER_RUN
+            if not self._runs.has(stop):
+                run = clustered(self.batches.read(range(stop - length, stop)), self._number)
+                self._runs.append(stop, run, **SMALL_PAGES)
+            parts.append(self._runs.read_batch(stop))
+            stop -= length
+        return stack(*parts) if parts else None

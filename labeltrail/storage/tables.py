@@ -49,6 +49,12 @@ class CommittedTable:
             self._known[name] = Commit(**json.loads(self._commit_files.read(name)))
         return [self._known[name] for name in names]
 
+    def current_commits(self, through: int | None = None) -> list[Commit]:
+        """The writes that make up the table now, or that did after batch ``through``."""
+        commits = [commit for commit in self.commits() if through is None or commit.number <= through]
+        last_whole = max((index for index, commit in enumerate(commits) if commit.is_whole), default=0)
+        return commits[last_whole:]
+
     def has(self, number: int, stamp: str = "") -> bool:
         """Whether batch ``number`` is stored. Raises if other input than ``stamp`` went under that number."""
         stored = next((commit for commit in self.commits() if commit.number == number), None)
@@ -106,14 +112,16 @@ class VersionedTable(CommittedTable):
 class AppendTable(CommittedTable):
     """A table that grows by numbered batches, each of which is added once."""
 
-    def append(self, number: int, rows: DataFrame, stamp: str = "", partition_by: Sequence[str] = ()) -> None:
-        """Add a batch, unless it is there already."""
+    def append(self, number: int, rows: DataFrame, stamp: str = "", afresh: bool = False, **options: object) -> None:
+        """Add a batch, unless it is there already. With ``afresh``, it supersedes all before it."""
         if not self.has(number, stamp):
-            self._commit(number, rows, stamp, is_whole=False, partition_by=partition_by)
+            self._commit(number, rows, stamp, is_whole=afresh, **options)
 
     def read(self, numbers: range | None = None) -> DataFrame:
-        """The rows of all batches, or of those with the given numbers."""
-        return self._scan([commit for commit in self.commits() if numbers is None or commit.number in numbers])
+        """The rows of all current batches, or of those with the given numbers."""
+        if numbers is None:
+            return self._scan(self.current_commits())
+        return self._scan([commit for commit in self.commits() if commit.number in numbers])
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
@@ -133,15 +141,17 @@ class KeyedTable(CommittedTable):
         self.keys = list(keys)
         self.max_changes = max_changes
 
-    def apply(self, number: int, rows: DataFrame, cleared: DataFrame | None = None, stamp: str = "") -> None:
-        """Replace the keys found in ``rows``; keys found only in ``cleared`` lose their rows.
+    def apply(
+        self, number: int, rows: DataFrame, cleared: DataFrame | None = None, stamp: str = "", afresh: bool = False
+    ) -> None:
+        """Replace the keys found in ``rows``; keys found only in ``cleared``, or with ``afresh`` all others, go.
 
         A batch that is already stored changes nothing.
         """
         if self.has(number, stamp):
             return
         change = rows.withColumn("_is_row", F.lit(True))
-        earlier = self._current_commits()
+        earlier = [] if afresh else self.current_commits()
         if earlier and earlier[-1].number > number:
             raise ValueError(f"{self.location} is already past batch {number}")
         if earlier and cleared is not None:
@@ -156,17 +166,12 @@ class KeyedTable(CommittedTable):
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
-        commits = self._current_commits(through)
+        commits = self.current_commits(through)
         rows = self._scan(commits[:1])
         if commits[1:]:
             rows = self._merge(rows, self._scan(commits[1:]))
         return rows.drop("_is_row", "_batch")
 
-    def _current_commits(self, through: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits() if through is None or commit.number <= through]
-        last_whole = max((index for index, commit in enumerate(commits) if commit.is_whole), default=0)
-        return commits[last_whole:]
-
     def _merge(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
         last_touched = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_last_batch"))
         rows = lookup(whole.unionByName(changes.where("_is_row")), last_touched, self.keys, "left")

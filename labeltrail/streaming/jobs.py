@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.operators.intervals import STRICT_COLUMNS, with_text_ends
-from labeltrail.plans.lineage import Lineage
+from labeltrail.plans.lineage import LINK_SOURCES, Lineage
 from labeltrail.sources.reader import Sources
 from labeltrail.sources.scratch import discarding_scratch
 from labeltrail.storage.warehouse import Warehouse
@@ -24,7 +24,7 @@ def _run(
     sources: Sources,
     target: str | None,
     streamed: tuple[str, ...] = ("change_log",),
-    **fixed: DataFrame,
+    **fixed: DataFrame | str,
 ) -> DataFrame:
     warehouse = Warehouse(sources.spark, target)
     return build(*[read_stream(sources, table, warehouse) for table in streamed], warehouse, **fixed).catch_up()
@@ -48,7 +48,8 @@ def stream_history_status(spark: SparkSession, source: str, target: str | None =
 def stream_action_fact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the SAR-value fact current from a stream of events, against fixed payments and cases."""
     lineage = Lineage(spark, source)
-    return _run(writers.action_fact, lineage.sources, target, payments=lineage.payments, cases=lineage.cases)
+    fixed = {"payments": lineage.payments, "cases": lineage.cases, "state": lineage.sources.describe(*LINK_SOURCES)}
+    return _run(writers.action_fact, lineage.sources, target, **fixed)
 
 
 def stream_label_activity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

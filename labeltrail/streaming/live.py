@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from labeltrail.functions.rows import stack
+from labeltrail.sources.loads import LOAD_TIME
 from labeltrail.sources.scratch import discarding_scratch
-from labeltrail.storage.incremental import Delivery
+from labeltrail.storage.archive import Archive, Delivery, near
 from labeltrail.storage.tables import AppendTable, KeyedTable
 
-LOAD_TIME = "_sdc_batched_at"
 QUERY_ID = "sql.streaming.queryId"
 
 
@@ -20,28 +20,32 @@ QUERY_ID = "sql.streaming.queryId"
 class LiveTable:
     """A ``table``, the stream of ``rows`` that feeds it, and how to ``apply`` each delivery to it.
 
-    Every micro-batch is first added to an archive beside the table. All writes carry the batch's
-    number, so a batch that Spark repeats after a failure is recognised and changes nothing.
+    Every micro-batch is first added to an archive beside the table, in which later batches search by
+    the whole number ``archived_by``. All writes carry the batch's number, so a batch that Spark
+    repeats after a failure is recognised and changes nothing.
     With ``has_copies``, rows must include their load time and are archived only the first time they come.
     """
 
     table: KeyedTable | AppendTable
     rows: DataFrame
     apply: Callable[[Delivery], None]
+    archived_by: str = "id"
     has_copies: bool = True
 
     def writer(self) -> DataStreamWriter:
         """The streaming query, to be started with any trigger."""
-        archive = AppendTable(self.table.spark, f"{self.table.location}_archive")
+        archive = Archive(self.table, self.archived_by)
 
         @discarding_scratch()
         def process(batch: DataFrame, number: int) -> None:
-            if self.has_copies:
-                batch = _first_sightings(batch, archive.read()) if archive.commits() else batch.distinct()
+            earlier = archive.before(number)
+            if self.has_copies and earlier is None:
+                batch = batch.distinct()
+            elif self.has_copies:
+                batch = _first_sightings(batch, near(earlier, batch, self.archived_by))
             # A query with a new checkpoint counts from 0 again, and must not take old batches for its own.
-            archive.append(number, batch, stamp=batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID))
-            earlier = archive.read(range(number)) if number else None
-            self.apply(Delivery(number, archive.read_batch(number), earlier))
+            new = archive.add(number, batch, stamp=batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID))
+            self.apply(Delivery(number, new, earlier))
 
         checkpoint = f"{self.table.location}_checkpoint"
         return self.rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)

@@ -1,5 +1,6 @@
 """What each live table holds and how a delivery changes it. Any streaming DataFrame can feed them."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -9,18 +10,20 @@ from pyspark.sql import functions as F
 from labeltrail.functions.predicates import is_event
 from labeltrail.functions.rows import named, stack
 from labeltrail.functions.text import typology_group
-from labeltrail.functions.times import calendar_days
+from labeltrail.functions.times import calendar_days, epoch_seconds
 from labeltrail.operators import intervals
 from labeltrail.operators.attribution import live_rows
 from labeltrail.operators.history import classify_histories, transaction_events
-from labeltrail.operators.joins import lookup, restrict
+from labeltrail.operators.joins import lookup, prefilter, restrict
 from labeltrail.operators.ranges import merge_periods
 from labeltrail.operators.routes import ROUTE_KEY, with_route_key
-from labeltrail.sources.scratch import stage, stage_if_large
+from labeltrail.sources.loads import LOAD_TIME
+from labeltrail.sources.scratch import stage_if_large
 from labeltrail.storage import incremental
-from labeltrail.storage.incremental import Delivery
+from labeltrail.storage.archive import Delivery, fetch, near, stage_clustered
+from labeltrail.storage.tables import KeyedTable
 from labeltrail.storage.warehouse import Warehouse
-from labeltrail.streaming.live import LOAD_TIME, LiveTable
+from labeltrail.streaming.live import LiveTable
 from labeltrail.vocabulary import DELETE, FRAUD_GROUP, INSERT, MAX_LABEL_DELAY_DAYS, SCOPE, TEAM, UPDATE
 
 ANALYST = "EMPLOYEE"
@@ -28,17 +31,21 @@ SESSION_GAP = timedelta(minutes=30)
 MIN_BURST_INSERTS = 5
 
 
+def _fed_by_histories(table: KeyedTable, log: DataFrame, apply: Callable[[Delivery], None]) -> LiveTable:
+    return LiveTable(table, with_route_key(transaction_events(log)), apply, archived_by=incremental.EVENT_NUMBER)
+
+
 def label_intervals(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Lenient intervals. A late event may close, reopen, re-pair or remove those already stored."""
     table = warehouse.keyed_table("live_label_intervals", intervals.LENIENT_SCOPE)
-    return LiveTable(table, transaction_events(log), partial(incremental.refresh_intervals, table))
+    return _fed_by_histories(table, log, partial(incremental.refresh_intervals, table))
 
 
 def strict_intervals(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Strict intervals. Those of a history are withdrawn while it is unresolved, and return if it is repaired."""
     table = warehouse.keyed_table("live_strict_intervals", SCOPE)
     refresh = partial(incremental.refresh_scopes, table, rebuild=intervals.strict_intervals)
-    return LiveTable(table, transaction_events(log), refresh)
+    return _fed_by_histories(table, log, refresh)
 
 
 def history_status(log: DataFrame, warehouse: Warehouse) -> LiveTable:
@@ -49,13 +56,15 @@ def history_status(log: DataFrame, warehouse: Warehouse) -> LiveTable:
         histories = classify_histories(events, event_count=F.count("*"))
         return histories.select(*SCOPE, "event_count", "reconstruction_status")
 
-    return LiveTable(table, transaction_events(log), partial(incremental.refresh_scopes, table, rebuild=classify))
+    return _fed_by_histories(table, log, partial(incremental.refresh_scopes, table, rebuild=classify))
 
 
-def action_fact(log: DataFrame, warehouse: Warehouse, payments: DataFrame, cases: DataFrame) -> LiveTable:
-    """The SAR-value fact, against fixed payments and cases."""
+def action_fact(
+    log: DataFrame, warehouse: Warehouse, payments: DataFrame, cases: DataFrame, state: str = ""
+) -> LiveTable:
+    """The SAR-value fact, against fixed payments and cases. Naming their ``state`` saves reading them on a restart."""
     table = warehouse.keyed_table("live_action_fact", ["money_movement_id"])
-    return LiveTable(table, transaction_events(log), incremental.FactMaintainer(table, payments, cases).apply)
+    return _fed_by_histories(table, log, incremental.FactMaintainer(table, payments, cases, state).apply)
 
 
 def label_activity(log: DataFrame, warehouse: Warehouse) -> LiveTable:
@@ -89,23 +98,26 @@ def owner_bursts(log: DataFrame, warehouse: Warehouse, min_inserts: int = MIN_BU
     def recount(delivery: Delivery) -> None:
         events = in_periods(delivery.new)
         if delivery.earlier is not None:
-            events = stack(events, restrict(in_periods(delivery.earlier), events, table.keys))
+            hours = delivery.new.select(F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour"))
+            events = stack(events, restrict(in_periods(near(delivery.earlier, hours, "hour")), events, table.keys))
         periods = events.groupBy(*table.keys).agg(
             *named(insert_count=F.count("*"), first_event_at=F.min("created_at"), last_event_at=F.max("created_at"))
         )
         table.apply(delivery.number, periods.where(F.col("insert_count") >= min_inserts))
 
     inserts = transaction_events(log).where(is_event(INSERT)).select("id", LOAD_TIME, "owner_entity_id", "created_at")
-    return LiveTable(table, inserts.dropna(), recount)
+    hour = F.floor(epoch_seconds(F.col("created_at")) / 3600)
+    return LiveTable(table, inserts.dropna().withColumn("hour", hour), recount, archived_by="hour")
 
 
 def movement_alerts(log: DataFrame, warehouse: Warehouse, routes: DataFrame, eligible: DataFrame) -> LiveTable:
     """One alert per new non-fraud label and payment that it leads to, against fixed routes and payments."""
     table = warehouse.append_table("live_movement_alerts")
-    payments = stage(
+    payments = stage_clustered(
         routes.withColumn("money_movement_id", F.col("money_movement_id").cast("string"))
         .join(eligible, "money_movement_id")
-        .select(*ROUTE_KEY, "money_movement_id", "profile_id", "action_amount_gbp", "action_completed_at_timestamp")
+        .select(*ROUTE_KEY, "money_movement_id", "profile_id", "action_amount_gbp", "action_completed_at_timestamp"),
+        incremental.EVENT_NUMBER,
     )
     days = calendar_days("action_completed_at_timestamp", "created_at")
     alert = [
@@ -118,11 +130,12 @@ def movement_alerts(log: DataFrame, warehouse: Warehouse, routes: DataFrame, eli
     ]
 
     def raise_alerts(delivery: Delivery) -> None:
-        table.append(delivery.number, with_route_key(delivery.new).join(payments, ROUTE_KEY).select(*alert))
+        reached = prefilter(near(payments, delivery.new, incremental.EVENT_NUMBER), delivery.new, ROUTE_KEY)
+        table.append(delivery.number, delivery.new.join(reached, ROUTE_KEY).select(*alert))
 
     labels = transaction_events(log).where(is_event(INSERT) & ~typology_group().eqNullSafe(FRAUD_GROUP))
-    needed = ("id", LOAD_TIME, "entity_type", "entity_id", "label", "created_at")
-    return LiveTable(table, labels.select(*needed), raise_alerts)
+    needed = ("id", LOAD_TIME, *ROUTE_KEY, "label", "created_at")
+    return LiveTable(table, with_route_key(labels).select(*needed), raise_alerts)
 
 
 def same_day_cases(labels: DataFrame, associations: DataFrame, warehouse: Warehouse) -> LiveTable:
@@ -150,12 +163,12 @@ def same_day_cases(labels: DataFrame, associations: DataFrame, warehouse: Wareho
         )
 
     def add_matches(delivery: Delivery) -> None:
-        matches = match(delivery.history, delivery.new)
-        if delivery.earlier is not None:
-            matches = stack(matches, match(delivery.new, delivery.earlier))
-        table.append(delivery.number, matches)
+        new = delivery.new
+        known = new.limit(0) if delivery.earlier is None else stage_if_large(fetch(delivery.earlier, new, keys))
+        table.append(delivery.number, stack(match(stack(new, known), new), match(new, known)))
 
-    return LiveTable(table, stack(label_rows, association_rows).dropna(subset=keys), add_matches, has_copies=False)
+    rows = stack(label_rows, association_rows).dropna(subset=keys)
+    return LiveTable(table, rows, add_matches, archived_by="label_id", has_copies=False)
 
 
 def actor_sessions(log: DataFrame, warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> LiveTable:

@@ -81,3 +81,11 @@ def write_sources(folder: Path, **tables: Iterable[dict]) -> str:
     for table in SCHEMAS:
         pq.write_table(arrow_table(table, tables.get(table, ())), folder / f"{table}.parquet")
     return str(folder)
+
+
+def deliver(source: Path, table: str, rows: Iterable[dict]) -> None:
+    """Add one file to a table's folder. It appears whole, as a running stream needs it to."""
+    folder = source / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")

@@ -1,0 +1,43 @@
+"""Archives give back all earlier rows, and a search reads few of them."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from labeltrail.storage import archive
+from labeltrail.storage.archive import Archive, fetch, near, stage_clustered
+from labeltrail.storage.warehouse import Warehouse
+from tests.compare import assert_same_rows
+
+
+def rows_scanned(frame):
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_search_reads_no_more_of_a_table_ten_times_the_size(spark):
+    wanted = spark.createDataFrame([(5,), (123_456,), (399_999,), (-7,)], "number long")
+
+    def scanned(size):
+        table = stage_clustered(spark.range(size).selectExpr(f"id * 7919 % {size} AS number", "id"), "number")
+        assert fetch(table, wanted, ["number"]).count() == 3
+        return rows_scanned(near(table, wanted, "number"))
+
+    assert max(scanned(400_000), scanned(4_000_000)) <= 3 * 2_000
+
+
+@pytest.mark.parametrize("numbers", [[], [None], [None, -(2**63), 2**63 - 1, *range(0, 3000, 3)]])
+def test_ranges_cover_any_set_of_numbers(splitting_spark, numbers):
+    stored = [None, -(2**63), 2**63 - 1, *range(3000)]
+    rows, wanted = (splitting_spark.createDataFrame(list(zip(values)), "number long") for values in (stored, numbers))
+    assert_same_rows(fetch(stage_clustered(rows, "number"), wanted, ["number"]).collect(), zip(numbers))
+
+
+def test_earlier_batches_come_from_few_runs_until_one_starts_afresh(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "BATCHES_PER_RUN", 2)
+    kept = Archive(Warehouse(spark, tmp_path).table("numbers"), "id")
+    for batch in range(12):
+        kept.add(batch, spark.range(batch, batch + 1), "", afresh=batch == 9)
+        first, earlier = 9 if batch >= 9 else 0, kept.before(batch)
+        rows = earlier.select("id", F.input_file_name()).collect() if earlier else []
+        assert sorted(number for number, _ in rows) == list(range(first, batch))
+        assert len({file.rpartition("/")[0] for _, file in rows}) == (batch - first).bit_count()

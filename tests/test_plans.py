@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from labeltrail.plans import histories, labels, quality, value
+from labeltrail.plans import histories, labels, models, quality, value
 from labeltrail.plans.lineage import Lineage
+from labeltrail.storage.tables import VersionedTable
 
 
 @pytest.fixture
@@ -28,6 +29,20 @@ def test_a_reconstruction_reads_and_shuffles_the_log_once(spark, supplied, plan_
     assert not [step for step in steps if "Join" in step]
 
 
+def test_the_stored_models_shuffle_no_more_than_they_need(spark, supplied, plan_of, monkeypatch):
+    session, exchanges, replace = spark.newSession(), [], VersionedTable.replace
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def count_and_replace(table, rows, *stamp):
+        exchanges.append(operators(plan_of(rows)).count("Exchange"))
+        return replace(table, rows, *stamp)
+
+    monkeypatch.setattr(VersionedTable, "replace", count_and_replace)
+    models.investigation_base(session, supplied)
+    models.label_evidence(session, supplied)
+    assert (exchanges[:2], exchanges[2:]) == ([1, 16], [1, 2, 4, 2])
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, supplied, plan_of):
     plan = plan_of(Lineage(spark, supplied).fact)
     [log_scan] = [part for part in plan.split("\n\n") if "change_log.parquet" in part]

@@ -48,3 +48,11 @@ def test_a_misspelt_fraud_label_is_pointed_out(spark):
     labels = ["FRAUD.X", "FRAUD.X", " fraud.x", "TAX.É", "TAX.É", "TAX.É", "TAX.E", None]
     found = label_spellings(frame(spark, "change_log", [{"label": label} for label in labels]))
     assert sorted(found.collect()) == [(" fraud.x", 1, "FRAUD.X", 2, True), ("TAX.É", 1, "TAX.É", 2, False)]
+
+
+def test_no_misspelt_fraud_label_is_missed(spark):
+    # Deliberately corrupted spellings, made up for the test; the commonest is one of them.
+    misspelt = ["\tFRAUD.X", "\u00a0FRAUD.X", "\u200bFRAUD.X", "FRAUD .X", "fraud.x", "Fraud.alone", "\uff26RAUD.X"]
+    labels = [*misspelt, "fraud.x", "fraud.x", "FRAUD.X", "FRAUD.X ", "FRAUDULENT.X"]
+    found = label_spellings(frame(spark, "change_log", [{"label": label} for label in labels]))
+    assert {row.label for row in found.where("escapes_fraud_rule").collect()} == set(misspelt)

@@ -1,13 +1,18 @@
 """Jobs that store tables, when stopped halfway or run again."""
 
-from datetime import date
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
+from labeltrail.operators.intervals import with_text_ends
 from labeltrail.parameters import LOAD_CUTOFFS
 from labeltrail.plans import models, refresh
+from labeltrail.storage.case_links import LINK_KEY, MOVEMENT
 from labeltrail.storage.warehouse import Warehouse
-from tests.builders import write_sources
+from tests.builders import arrow_table, deliver, history, write_sources
 from tests.compare import assert_matches_definition
 from tests.faults import stopped_at, writes
 from tests.messy import messy_tables
@@ -44,6 +49,7 @@ def test_the_evidence_keeps_its_finished_stages(spark, messy, tmp_path):
         (refresh.refresh_label_intervals, "refreshed_label_intervals"),
         (refresh.refresh_label_evidence, "refreshed_label_evidence"),
         (refresh.merge_action_fact, "merged_action_fact"),
+        (refresh.maintain_case_links, "maintained_action_fact"),
     ],
 )
 def test_a_load_is_applied_once(spark, messy, tmp_path, job, table):
@@ -81,4 +87,63 @@ def test_a_schedule_can_gain_cutoffs(spark, messy, tmp_path):
     refresh.refresh_label_intervals(spark, messy, tmp_path, cutoffs[:1], include_rest=False)
     found = refresh.refresh_label_intervals(spark, messy, tmp_path, cutoffs, include_rest=False)
     assert_matches_definition(found.drop("last_load"), "label_intervals", messy)
-    assert writes(tmp_path) == {"refreshed_label_intervals": 2}
+    assert writes(tmp_path) == {"refreshed_label_intervals": 2, "refreshed_label_intervals_archive": 2}
+
+
+def test_a_resumed_run_notices_an_edit_of_the_same_size(spark, tmp_path):
+    [event] = history(1, "I TAX.X@1")
+    source = write_sources(tmp_path / "source", change_log=[event])
+    with stopped_at("label_evidence", 1):
+        models.label_evidence(spark, source, tmp_path / "target")
+    log = tmp_path / "source" / "change_log.parquet"
+    log.write_bytes(log.read_bytes().replace(b"TAX.X", b"TAX.Y"))
+    assert models.label_evidence(spark, source, tmp_path / "target").first().label == "TAX.Y"
+
+
+def stored_links(spark, source, target):
+    refresh.maintain_case_links(spark, source, target)
+    warehouse = Warehouse(spark, target)
+    assert_matches_definition(warehouse.keyed_table("maintained_action_fact", MOVEMENT).read(), "action_fact", source)
+    return with_text_ends(warehouse.keyed_table("maintained_case_links", LINK_KEY).read())
+
+
+KEPT_CURRENT = {
+    "load_change_log": refresh.load_change_log,
+    "label_intervals": lambda *where: refresh.refresh_label_intervals(*where).drop("last_load"),
+    "label_evidence": refresh.refresh_label_evidence,
+    "action_fact": lambda *where: refresh.merge_action_fact(*where).where("merge_action <> 'DELETED'").drop("merge_action"),
+    "investigation_base": stored_links,
+}
+
+
+def test_finished_runs_take_further_rows_and_restate_changed_ones(spark, tmp_path):
+    tables, source, target = messy_tables(), tmp_path / "source", tmp_path / "target"
+    log = tables["change_log"]
+
+    def run_all():
+        def check(name):
+            assert_matches_definition(KEPT_CURRENT[name](spark, str(source), target), name, source)
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(check, KEPT_CURRENT))
+        return [commit.is_whole for commit in Warehouse(spark, target).table("merged_action_fact").commits()]
+
+    for name, rows in tables.items():
+        deliver(source, name, [row for row in rows if name != "change_log" or row["id"] % 3])
+    assert run_all() == [True, False]
+    deliver(source, "change_log", [row | {"_sdc_batched_at": datetime(2031, 1, 1)} for row in log if row["id"] % 3 == 0])
+    assert run_all() == [True, False, False]
+    deliver(source, "change_log", [log[0] | {"id": -1, "_sdc_batched_at": datetime(2020, 1, 1)}])
+    repriced = [row | {"action_amount_gbp": Decimal(999)} for row in tables["movements"][10:]]
+    pq.write_table(arrow_table("movements", repriced), next((source / "movements.parquet").iterdir()))
+    assert run_all() == [True, False, False, True]
+
+
+def test_a_changed_payment_restates_the_merged_fact_but_a_rewritten_file_does_not(spark, tmp_path):
+    tables, target = messy_tables(), tmp_path / "target"
+    for _ in range(2):
+        refresh.merge_action_fact(spark, write_sources(tmp_path / "source", **tables), target)
+        assert writes(target)["merged_action_fact"] == 2
+    tables["movements"] = [row | {"action_amount_gbp": Decimal(999)} for row in tables["movements"]]
+    merged = refresh.merge_action_fact(spark, write_sources(tmp_path / "source", **tables), target)
+    assert merged.select("action_amount_gbp", "merge_action").distinct().collect() == [(999, "UPDATED")]

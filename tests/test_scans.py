@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from labeltrail.operators import scans
 from labeltrail.operators.joins import lookup, restrict
 from labeltrail.operators.skew import every_salt, hot_keys, is_hot, one_salt
+from labeltrail.sources.scratch import stage
 from tests.compare import assert_same_rows
 
 
@@ -117,3 +118,15 @@ def test_the_bloom_filter_loses_no_wanted_row(splitting_spark):
     rows = splitting_spark.range(20_000).select(F.nullif(F.col("id") % 5_000, F.lit(7)).alias("key"))
     kept = restrict(rows, rows.where("key % 7 = 1 OR key IS NULL"), ["key"])
     assert Counter(row.key for row in kept.collect()) == dict.fromkeys([None, *range(1, 5_000, 7)], 4)
+
+
+def test_millions_of_copies_are_found_hot_and_sliced_however_well_they_compress(spark):
+    copies = stage(spark.range(2_000_000, numPartitions=8).selectExpr("'hot' AS key", "7 AS id"))
+    assert len(hot_keys(copies, ["key"])) == 1
+
+    def number(rows, scan):
+        return scan.running(rows, place=scans.count()).withColumn("task", F.spark_partition_id())
+
+    tasks = scans.by_group(copies, ["key"], ["id"], number).groupBy("task").agg(F.count("*"), F.max("place")).collect()
+    assert max(size for _, size, _ in tasks) <= 1_500_000
+    assert max(last for _, _, last in tasks) == 2_000_000

@@ -1,6 +1,6 @@
 """Reading sources, and where intermediate results go."""
 
-from datetime import date
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,12 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from labeltrail.plans import links, models
-from labeltrail.sources.loads import loads_between
-from labeltrail.sources.reader import Sources
+from labeltrail.sources.loads import LOAD_TIME, Load, next_loads
+from labeltrail.sources.reader import SOURCE_VERSION_SETTING, Sources
 from labeltrail.sources.schemas import SchemaError
-from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder, stage
+from labeltrail.sources.scratch import Passes, discarding_scratch, new_scratch_folder, stage
 from labeltrail.storage.warehouse import Warehouse
-from tests.builders import write_sources
+from tests.builders import day, history, write_sources
 from tests.compare import assert_matches_definition
 
 
@@ -74,13 +74,33 @@ def test_a_single_machine_without_a_shared_folder_gets_one_of_its_own():
     assert len(chosen) == 2 and all(folder.startswith(chosen[-1]) for folder in folders)
 
 
-def test_loads_cover_all_time_without_overlap():
-    first, second = date(2026, 1, 1), date(2026, 2, 1)
-    bounds = [(load.number, load.start, load.end) for load in loads_between([first, second])]
-    assert bounds == [(1, None, first), (2, first, second), (3, second, None)]
-    assert len(loads_between([first, second], include_rest=False)) == 2
+def test_loads_cover_all_arrivals_without_overlap(spark, tmp_path):
+    first, second, arrivals = datetime(2026, 1, 1), datetime(2026, 2, 1), {"change_log": LOAD_TIME}
+    sources = Sources(spark, write_sources(tmp_path / "odd [name]", change_log=history(1, "I A@1")).replace("[", "\\["))
+    loads = next_loads(sources, arrivals, None, [first, second])
+    after_last = day(1) + timedelta(microseconds=1)
+    assert [(load.number, load.start, load.end) for load in loads] == [(1, None, first), (2, first, second), (3, second, after_last)]
+    assert [Load.from_stamp(load.stamp) for load in loads] == loads
+    assert next_loads(sources, arrivals, loads[0], [first, second]) == loads[1:]
+    assert next_loads(sources, arrivals, None, [first, second], include_rest=False) == loads[:2]
     with pytest.raises(ValueError, match="ascending"):
-        loads_between([second, first])
+        next_loads(sources, arrivals, None, [second, first])
+
+
+def test_a_catalog_view_counts_as_changed_unless_its_version_is_named(spark):
+    session = spark.newSession()
+    session.sql("CREATE OR REPLACE GLOBAL TEMP VIEW direct_debits AS SELECT 1L AS id, 2L AS balance_transaction_id")
+    sources = Sources(session, "catalog:global_temp")
+    assert sources.describe("direct_debits") != sources.describe("direct_debits")
+    session.conf.set(SOURCE_VERSION_SETTING, "2026-10-01")
+    assert sources.describe("direct_debits") == sources.describe("direct_debits")
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.stage(spark.range(3))
+    assert passes.stage(first.where("id > 0")).count() == 2
+    assert not any(Path(urlparse(name).path).exists() for name in first.inputFiles())
 
 
 def test_scratch_tables_are_discarded_only_where_asked(spark, tmp_path):

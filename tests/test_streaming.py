@@ -3,7 +3,6 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow.parquet as pq
 import pytest
 
 from labeltrail.cli import JOBS
@@ -12,7 +11,7 @@ from labeltrail.sources.schemas import SCHEMAS
 from labeltrail.storage.warehouse import Warehouse
 from labeltrail.streaming import jobs, writers
 from labeltrail.streaming.feeds import read_stream
-from tests.builders import OPEN, arrow_table, day, history
+from tests.builders import OPEN, day, deliver, history
 from tests.compare import assert_matches_definition
 from tests.faults import stopped_at
 from tests.messy import messy_tables
@@ -21,14 +20,6 @@ STREAMED = ("change_log", "current_labels", "case_bridge")
 STREAM_JOBS = [name for name, job in JOBS.items() if job.__module__ == jobs.__name__]
 
 
-def deliver(source, table, rows):
-    """Add one file to a table's folder. It appears whole, as a running stream needs it to."""
-    folder = source / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / "_arriving")
-    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 @pytest.fixture(scope="module")
 def caught_up_twice(spark, tmp_path_factory):
     """Every stream job, run on half of the rows and run again once the others, and many copies, have come."""
