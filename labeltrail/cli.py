@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -83,11 +83,11 @@ def _chosen(arguments: argparse.Namespace, name: str, default: object) -> object
     return getattr(arguments, name)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="labeltrail", description="Rebuild and analyse transaction label history.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("source", help="a folder of <table>.parquet, or catalog:<namespace>")
@@ -98,12 +98,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 @discarding_scratch()
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("labeltrail").setLevel(logging.INFO)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {name: _chosen(arguments, name, default) for name, default in _defaults(job).items()}
     result = job(build_session(), arguments.source, **options)
     if arguments.output:

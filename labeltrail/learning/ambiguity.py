@@ -71,7 +71,8 @@ def _boundaries(sequenced: DataFrame, scan: Scan) -> DataFrame:
     compared = scan.running(counted, within=["label"], when_set=scans.Previous(F.when(is_start, F.col("updates"))))
     is_idle = is_event(UPDATE) & F.col("when_set").eqNullSafe(F.col("updates") - 1)
     is_alone = is_start & ~is_idle & (active == 1)
-    spells = scan.running(scan.running(compared, period=scans.count(is_alone)), within=["label"], spell=scans.count(~is_idle))
+    periods = scan.running(compared, period=scans.count(is_alone))
+    spells = scan.running(periods, within=["label"], spell=scans.count(~is_idle))
     of_spell = {"shown": scans.lowest(F.col("seen")), "confirmed_at": scans.highest(F.col("event_position"))}
     clued = scan.running(spells, within=["label", "spell"], backward=True, **of_spell)
     is_end = (is_event(UPDATE) & (active > 0)) | (is_event(DELETE) & (active >= 0))
@@ -173,7 +174,7 @@ def _pair_by_habit(boundaries: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _steps(rates: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
-    """Each step adds to a start its ``end``, if any, and the ``chance`` of that, and to an end whether it ``is_used``."""
+    """Each step gives a start its ``end``, if any, and the ``chance`` of that, and says if an end ``is_used``."""
 
     def per_period(work: Callable[[DataFrame, Scan], DataFrame]) -> Callable[[DataFrame], DataFrame]:
         return partial(by_group, keys=_PERIOD, order=["place"], work=work)

@@ -111,6 +111,7 @@ def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
     case, first = F.col("dd_case_id"), F.col("first_association")
     observed = F.col("origin_event_type") == INSERT
     same_day = observed & (F.col("day") == F.to_date("lifecycle_created_at"))
+    sighting = F.struct(case, same_day.eqNullSafe(True).alias("same_day"))
     lifecycles = (
         _with_associations(label_ids, case_bridge)
         .groupBy(LIFECYCLE_KEY)
@@ -119,7 +120,7 @@ def attribute_cases(label_ids: DataFrame, case_bridge: DataFrame) -> DataFrame:
                 has_id=F.count("label_id") > 0,
                 origin_observed=F.bool_or(observed),
                 first_association=F.min("association"),
-                cases=F.collect_set(F.when(case.isNotNull(), F.struct(case, same_day.eqNullSafe(True).alias("same_day")))),
+                cases=F.collect_set(F.when(case.isNotNull(), sighting)),
             ),
             label_id_set(),
         )

@@ -80,7 +80,8 @@ def cover(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -
     pairs = stage(stack(listed, further).select(PAYMENT, CASE).distinct())
     shared = lookup(lookup(pairs, main_owners, [PAYMENT]), crowded.select(OWNER, CASE, LINK_TIME), [OWNER, CASE])
     in_periods = join_points(main, shared, [PAYMENT, OWNER], ACTIVE_PERIOD, LINK_TIME).select(PAYMENT, CASE)
-    return Coverage(crowded, stack(listed, firsts), stage(lookup(pairs, in_periods, [PAYMENT, CASE], "left_anti")), main)
+    uncounted = stage(lookup(pairs, in_periods, [PAYMENT, CASE], "left_anti"))
+    return Coverage(crowded, stack(listed, firsts), uncounted, main)
 
 
 def earliest_by_case(labelled: DataFrame, cases: DataFrame, hot: HotOwners, *times: str) -> DataFrame:

@@ -309,7 +309,9 @@ def case_crosswalk(links: DataFrame, attribution: DataFrame) -> DataFrame:
 def report_lead_times(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -> DataFrame:
     """By month of filing, the days from a subject's first linked payment and label to the report."""
     starts = ("action_completed_at_timestamp", "label_created_at")
-    filed = externally_reported(cases).select("profile_id", "case_id_inv", "external_report_date", "case_link_timestamp")
+    filed = externally_reported(cases).select(
+        "profile_id", "case_id_inv", "external_report_date", "case_link_timestamp"
+    )
     reports = earliest_by_case(labelled, filed.dropna(), hot, *starts)
     since_payment, since_label = (calendar_days(start, "external_report_date") for start in starts)
     # An exact percentile keeps a count per distinct number of days, which the calendar bounds.

@@ -60,7 +60,8 @@ def _parquet_rows(spark: SparkSession, file: str, _table_bytes: int) -> int:
     """The row count in a file's footer. The table's size is part of the cache key, in case the file is replaced."""
     java_class = partial(getattr, spark._jvm)
     path = java_class("org.apache.hadoop.fs.Path")(java_class("java.net.URI")(file))
-    source = java_class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, spark._jsc.hadoopConfiguration())
+    settings = spark._jsc.hadoopConfiguration()
+    source = java_class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
     with closing(java_class("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
         return reader.getRecordCount()
 

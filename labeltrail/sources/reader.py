@@ -78,5 +78,6 @@ class Sources:
             found = self.spark.read.parquet(path)
         check_schema(table, found.schema)
         if self._modified_after is not None:
-            found = found.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(self._modified_after)))
+            since = F.timestamp_millis(F.lit(self._modified_after))
+            found = found.where(F.col("_metadata.file_modification_time") > since)
         return found.selectExpr(*SCHEMAS[table].names)

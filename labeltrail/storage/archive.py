@@ -15,7 +15,11 @@ from labeltrail.operators.joins import restrict
 from labeltrail.sources.scratch import is_small, stage
 from labeltrail.storage.tables import AppendTable, CommittedTable
 
-SMALL_PAGES = {"parquet.block.size": 2**24, "parquet.page.row.count.limit": 2_000, "parquet.dictionary.page.size": 2**14}
+SMALL_PAGES = {
+    "parquet.block.size": 2**24,
+    "parquet.page.row.count.limit": 2_000,
+    "parquet.dictionary.page.size": 2**14,
+}
 
 # A batch with more numbers than this is covered by about as many wider ranges.
 MAX_RANGES = 128
@@ -39,7 +43,7 @@ def stage_clustered(rows: DataFrame, number: str) -> DataFrame:
 
 
 def near(rows: DataFrame, wanted: DataFrame, number: str) -> DataFrame:
-    """All rows whose ``number`` occurs in ``wanted``, and some of their neighbours, by a filter that reaches the scan."""
+    """All rows whose ``number`` occurs in ``wanted``, and some neighbours, by a filter that reaches the scan."""
     if is_small(rows):
         return rows
     cells = [F.shiftright(number, bits) for bits in _RANGE_WIDTH_BITS]

@@ -40,14 +40,15 @@ def as_cases(rows):
 def test_counting_equals_listing_where_owners_share_payments_and_cases(spark):
     draw, times = random.Random(6), [day(10 * number) for number in range(12)]
     intervals = [
-        (str(draw.randrange(60)), draw.randrange(3), Decimal(n), draw.choice([*times, None]), draw.choice([*times, OPEN]))
+        (str(draw.randrange(60)), draw.randrange(3), Decimal(n), *map(draw.choice, ([*times, None], [*times, OPEN])))
         for n in range(400)
     ]
     subjects = [(owner, case, draw.choice([*times, None])) for owner in range(3) for case in draw.sample(range(20), 9)]
     columns = f"money_movement_id string, {OWNER} long, action_amount_gbp decimal(18,2)"
     period = "label_value_active_from timestamp_ntz, label_value_active_to timestamp_ntz"
     labelled = stage(as_labelled(spark.createDataFrame(intervals, f"{columns}, {period}")))
-    cases = stage(as_cases(spark.createDataFrame(subjects, "profile_id long, case_id_inv long, case_link_timestamp timestamp_ntz")))
+    case_columns = "profile_id long, case_id_inv long, case_link_timestamp timestamp_ntz"
+    cases = stage(as_cases(spark.createDataFrame(subjects, case_columns)))
     crowded = HotOwners(with_many_cases=[key for (key,) in spark.range(2).select(F.xxhash64("id")).collect()])
     for report in (canonical_case, case_exposure, report_lead_times):
         assert_same_rows(report(labelled, cases, crowded).collect(), report(labelled, cases).collect())
@@ -63,9 +64,11 @@ def test_an_owner_with_five_billion_links(spark):
         "TIMESTAMP_NTZ '9999-01-01' AS label_value_active_to",
     )
     labelled = as_labelled(payments)
-    cases = as_cases(spark.range(size).selectExpr("1L AS profile_id", "id AS case_id_inv", f"{time} AS case_link_timestamp"))
+    subjects = spark.range(size).selectExpr("1L AS profile_id", "id AS case_id_inv", f"{time} AS case_link_timestamp")
+    cases = as_cases(subjects)
     hot = HotOwners.probe(labelled.withColumnRenamed(OWNER, "profile_id"), cases)
     chosen = canonical_case(labelled, cases, hot)
-    assert chosen.where(f"case_id_inv = money_movement_id AND candidate_case_count = {size} - case_id_inv").count() == size
+    is_right = f"case_id_inv = money_movement_id AND candidate_case_count = {size} - case_id_inv"
+    assert chosen.where(is_right).count() == size
     assert case_exposure(labelled, cases, hot).where("value_gbp = case_id_inv + 1").count() == size
     assert report_lead_times(labelled, cases, hot).first().report_count == size

@@ -94,7 +94,8 @@ def test_every_one_of_many_groups_can_be_suggested(spark):
     rows = spark.range(7_000).selectExpr("string(least(id % 350, 299)) AS known", "known AS clue", "id % 3 AS noise")
     inputs = ["clue", "noise"]
     unseen = spark.createDataFrame([("299", "new", None)], "known string, clue string, noise long")
-    scored = naive_bayes.likeliest(rows.union(unseen), naive_bayes.fit(rows, "known", inputs), inputs, "guess", "chance")
+    model = naive_bayes.fit(rows, "known", inputs)
+    scored = naive_bayes.likeliest(rows.union(unseen), model, inputs, "guess", "chance")
     assert scored.where("guess = known AND chance > 0.5").count() == 7_001
 
 

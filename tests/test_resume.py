@@ -107,11 +107,15 @@ def stored_links(spark, source, target):
     return with_text_ends(warehouse.keyed_table("maintained_case_links", LINK_KEY).read())
 
 
+def merged_fact(spark, source, target):
+    return refresh.merge_action_fact(spark, source, target).where("merge_action <> 'DELETED'").drop("merge_action")
+
+
 KEPT_CURRENT = {
     "load_change_log": refresh.load_change_log,
     "label_intervals": lambda *where: refresh.refresh_label_intervals(*where).drop("last_load"),
     "label_evidence": refresh.refresh_label_evidence,
-    "action_fact": lambda *where: refresh.merge_action_fact(*where).where("merge_action <> 'DELETED'").drop("merge_action"),
+    "action_fact": merged_fact,
     "investigation_base": stored_links,
 }
 
@@ -131,7 +135,8 @@ def test_finished_runs_take_further_rows_and_restate_changed_ones(spark, tmp_pat
     for name, rows in tables.items():
         deliver(source, name, [row for row in rows if name != "change_log" or row["id"] % 3])
     assert run_all() == [True, False]
-    deliver(source, "change_log", [row | {"_sdc_batched_at": datetime(2031, 1, 1)} for row in log if row["id"] % 3 == 0])
+    later = {"_sdc_batched_at": datetime(2031, 1, 1)}
+    deliver(source, "change_log", [row | later for row in log if row["id"] % 3 == 0])
     assert run_all() == [True, False, False]
     deliver(source, "change_log", [log[0] | {"id": -1, "_sdc_batched_at": datetime(2020, 1, 1)}])
     repriced = [row | {"action_amount_gbp": Decimal(999)} for row in tables["movements"][10:]]

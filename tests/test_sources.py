@@ -79,7 +79,8 @@ def test_loads_cover_all_arrivals_without_overlap(spark, tmp_path):
     sources = Sources(spark, write_sources(tmp_path / "odd [name]", change_log=history(1, "I A@1")).replace("[", "\\["))
     loads = next_loads(sources, arrivals, None, [first, second])
     after_last = day(1) + timedelta(microseconds=1)
-    assert [(load.number, load.start, load.end) for load in loads] == [(1, None, first), (2, first, second), (3, second, after_last)]
+    bounds = [(load.number, load.start, load.end) for load in loads]
+    assert bounds == [(1, None, first), (2, first, second), (3, second, after_last)]
     assert [Load.from_stamp(load.stamp) for load in loads] == loads
     assert next_loads(sources, arrivals, loads[0], [first, second]) == loads[1:]
     assert next_loads(sources, arrivals, None, [first, second], include_rest=False) == loads[:2]
