@@ -31,7 +31,8 @@ def url_key(url: Column) -> Column:
     It ignores case, scheme, ``www``, default ports, a closing slash, the fragment, ``utm_`` arguments
     and the order of the others.
     """
-    host, port, path, query = (F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _URL_PARTS, n) for n in range(1, 5))
+    lowered = F.lower(F.coalesce(url, F.lit("")))
+    host, port, path, query = (F.regexp_extract(lowered, _URL_PARTS, group) for group in range(1, 5))
     arguments = F.filter(F.split(query, "&"), lambda argument: (argument != "") & ~argument.startswith("utm_"))
     site = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.regexp_replace(port, "^:(80|443)$", ""))
     page = F.concat(site, F.lit(")/"), F.regexp_replace(path, "^/|/$", ""))
@@ -122,5 +123,6 @@ def capture_histories(captures: DataFrame, shard_rows: int = SHARD_ROWS) -> Data
     return merged.join(F.broadcast(_shard_offsets(merged)), "shard").select(
         "capture.*",
         "url_key",
-        *named(index_position=F.col("rows_before") + F.col("shard_place"), capture_number=carried + F.col("shard_capture")),
+        (F.col("rows_before") + F.col("shard_place")).alias("index_position"),
+        (carried + F.col("shard_capture")).alias("capture_number"),
     )

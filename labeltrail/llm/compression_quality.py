@@ -102,7 +102,8 @@ def fit_compression_model(
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     sample = stage(texts.select("text", "label").distinct())
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    blocks = [_sample_blocks(sample.where(~calibrates & (F.col("label") == label)), sample_blocks) for label in (BAD, GOOD)]
+    teaching = sample.where(~calibrates)
+    blocks = [_sample_blocks(teaching.where(F.col("label") == label), sample_blocks) for label in (BAD, GOOD)]
     # Equal amounts of text keep the commoner class from getting the better dictionary.
     bad, good = (_dictionary(of_class[: min(map(len, blocks))]) for of_class in blocks)
     unseen = sample.where(calibrates).select(_margin((bad, good)).alias("margin"), "label")

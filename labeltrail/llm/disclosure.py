@@ -166,7 +166,9 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
         .groupBy(*IDENTITY)
         .agg(F.collect_set(finding(F.col("span"), F.col("replacement"), F.col("disclosure"))).alias("added"))
     )
-    base = F.transform("entities", lambda span: finding(span, F.printf(F.lit("[%s]"), F.upper(span["kind"])), F.lit(1.0)))
+    base = F.transform(
+        "entities", lambda span: finding(span, F.printf(F.lit("[%s]"), F.upper(span["kind"])), F.lit(1.0))
+    )
     findings = F.sort_array(F.concat(base, F.coalesce("added", F.array())))
     return lookup(scanned.drop("blanked"), added, IDENTITY, "left").select(*IDENTITY, findings.alias("findings"))
 
@@ -183,4 +185,5 @@ def find_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All documents with their findings replaced. Texts without any stay as they are, null included."""
     findings = stage(_findings(docs, policy).where(F.size("findings") > 0).distinct())
-    return edited(docs, findings, lambda text: rewrite(text, merge(F.col("findings")), lambda span: span["replacement"]))
+    spans = merge(F.col("findings"))
+    return edited(docs, findings, lambda text: rewrite(text, spans, lambda span: span["replacement"]))

@@ -40,7 +40,5 @@ def edited(docs: DataFrame, edits: DataFrame, new_text: Callable[[Column], Colum
     document = F.col("document").withField("text", F.col("new_text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("new_text").cast(docs.schema["n_chars"].dataType))
-    return (
-        joined.withColumn("new_text", F.when(F.col("is_edited"), new_text(F.col("document.text"))))
-        .select(F.inline(F.array(F.when(F.col("is_edited"), document).otherwise(F.col("document")))))
-    )
+    rewritten = joined.withColumn("new_text", F.when(F.col("is_edited"), new_text(F.col("document.text"))))
+    return rewritten.select(F.inline(F.array(F.when(F.col("is_edited"), document).otherwise(F.col("document")))))

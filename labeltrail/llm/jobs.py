@@ -144,3 +144,17 @@ def language_model_scores(spark: SparkSession, source: str, held_out_fold: int =
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Flag the documents that hold a benchmark passage, even with some of its words replaced."""
     return flag_contaminated(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+
+
+JOBS = (
+    archive_pages,
+    quality_scores,
+    secret_findings,
+    packed_pieces,
+    repeated_passages,
+    rule_verdicts,
+    personal_data_findings,
+    near_duplicates,
+    language_model_scores,
+    benchmark_contamination,
+)

@@ -59,7 +59,8 @@ def _candidates(text: Column) -> Column:
     def conceal(span: Column) -> Column:
         value = span["value"]
         looks_live = ~value.rlike(f"{PLACEHOLDER_HINTS}|^[0-9]+$") & (_entropy(value) >= MIN_BITS_PER_CHARACTER)
-        return span.withField("secret_sha256", F.sha2(value, 256)).withField("looks_live", looks_live).dropFields("value")
+        hashed = span.dropFields("value").withField("secret_sha256", F.sha2(value, 256))
+        return hashed.withField("looks_live", looks_live)
 
     found = F.concat(
         find(text, "assign", ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH, group=2),

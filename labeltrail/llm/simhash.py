@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from labeltrail.functions.rows import named
 from labeltrail.llm.documents import IDENTITY, boxed, identity
 from labeltrail.llm.words import map_texts, raw_bytes, split_words
 from labeltrail.operators.joins import lookup
@@ -92,7 +91,8 @@ def grid_masks(points: int, segments: int, max_distance: int) -> list[int]:
     groups = min(range(min(max_distance + 2, segments), segments + 1), key=cost)
     axes = [(2**width - 1) << at for at in range(0, BITS, width)]
     dealt = [sum(axes[group::groups]) for group in range(groups)]
-    return np.array([sum(kept) for kept in combinations(dealt, groups - max_distance)], np.uint64).view(np.int64).tolist()
+    masks = np.array([sum(kept) for kept in combinations(dealt, groups - max_distance)], np.uint64)
+    return masks.view(np.int64).tolist()
 
 
 def _tiles(points: DataFrame, masks: list[int], block_points: int) -> DataFrame:
@@ -165,11 +165,13 @@ def link_fingerprints(
         .mapInArrow(partial(_link_tiles, max_distance=max_distance), "node bigint, parent bigint")
     )
     roots = component_roots(stage(edges.distinct())).withColumnRenamed("node", "fingerprint")
-    return lookup(rows, roots, ["fingerprint"], "left").select(*rows.columns, F.coalesce("parent", "fingerprint").alias("root"))
+    root = F.coalesce("parent", "fingerprint").alias("root")
+    return lookup(rows, roots, ["fingerprint"], "left").select(*rows.columns, root)
 
 
 def _linked(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    return link_fingerprints(stage(docs.select(*identity(), fingerprint(shingle_words).alias("fingerprint"))), max_distance)
+    fingerprints = stage(docs.select(*identity(), fingerprint(shingle_words).alias("fingerprint")))
+    return link_fingerprints(fingerprints, max_distance)
 
 
 def near_duplicate_groups(

@@ -57,11 +57,12 @@ class Matching:
             for mask in self.masks
             for start in range(width - len(mask) + 1)
         ]
-        return max(
-            changes
-            for changes in range(width * self.max_substituted_percent // 100 + 1)
-            if all(any(seed.isdisjoint(changed) for seed in placings) for changed in combinations(range(width), changes))
-        )
+
+        def foils_all(changed: tuple[int, ...]) -> bool:
+            return not any(seed.isdisjoint(changed) for seed in placings)
+
+        allowed = range(width * self.max_substituted_percent // 100 + 1)
+        return max(changes for changes in allowed if not any(map(foils_all, combinations(range(width), changes))))
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:

@@ -27,7 +27,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))
 
-    return bind(values, lambda known: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(known))) - 1), known, widen))
+    def scan(known: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(known))) - 1), known, widen)
+
+    return bind(values, scan)
 
 
 def find(

@@ -170,7 +170,11 @@ def parse_record(record: bytes) -> dict[str, object] | None:
         stated, size, digest = digest, len(payload), hashlib.sha1(payload).hexdigest()
         if stated not in (None, digest):
             raise ValueError(f"the payload of {headers['warc-record-id']} does not match its digest")
-    numbers = {"page_id": headers.get("warc-page-id"), "refers_to": headers.get("warc-refers-to-page-id"), "payload_bytes": size}
+    numbers = {
+        "page_id": headers.get("warc-page-id"),
+        "refers_to": headers.get("warc-refers-to-page-id"),
+        "payload_bytes": size,
+    }
     return {name: int(value) for name, value in numbers.items() if value is not None} | {
         "url": headers["warc-target-uri"],
         "captured_at": datetime.fromisoformat(headers["warc-date"].removesuffix("Z")),

@@ -52,7 +52,7 @@ ODD_ROWS = [
     (905, prose(905), "site"),
     (906, prose(906), None),
     (906, prose(907), "other"),
-    (908, "﻿École ÉCOLE straße 😀 no break 中文。 \x00 One", "site"),
+    (908, "\ufeffÉcole ÉCOLE straße 😀 no\u00a0break 中文。 \x00 One", "site"),
     (909, prose(909, 40_000), "site"),
     (910, "x" * 200_000, "site"),
 ]

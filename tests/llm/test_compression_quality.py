@@ -44,7 +44,8 @@ def test_whole_texts_are_scored_and_odd_rows_get_a_score(spark):
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([1] * 30, 0.8, 1), ([0] * 30, 0, 0.2)])
 def test_without_both_classes_the_score_is_constant(spark, labels, low, high):
     docs = documents(spark, {number: prose(number) for number in range(30)})
-    [score] = {row.score for row in score_quality(docs, fit_compression_model(docs, labelled(spark, enumerate(labels)))).collect()}
+    model = fit_compression_model(docs, labelled(spark, enumerate(labels)))
+    [score] = {row.score for row in score_quality(docs, model).collect()}
     assert low <= score <= high
 
 

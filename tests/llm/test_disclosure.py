@@ -54,7 +54,7 @@ def test_base_spans_equal_a_plain_scan(spark, tmp_path):
 @pytest.fixture(scope="module")
 def rows():
     clean = [(100 + number, f"write to Vera at 7 {prose(number)}") for number in range(200)]
-    signed = [(number, f"{prose(300 + number, 3)} write to Vantongeren, 75011, at jv@example.org") for number in range(4)]
+    signed = [(n, f"{prose(300 + n, 3)} write to Vantongeren, 75011, at jv@example.org") for n in range(4)]
     copies = [(10 + number, "Quillfeather once met 10.0.0.1") for number in range(5)]
     return [*clean, *signed, *copies, (20, "VANTONGEREN spoke."), signed[0]]
 
@@ -62,7 +62,8 @@ def rows():
 def test_disclosure_is_mutual_information_over_information(spark, rows):
     found = {row.doc_id: row.findings for row in find_disclosures(documents(spark, rows)).collect()}
     information = math.log((len(rows) + 1) / 5)
-    expected = [("term", "v*", pytest.approx(1 + math.log(5 / 6) / information)), ("term", "[REMOVED]", 1), ("email", "[EMAIL]", 1)]
+    of_name = pytest.approx(1 + math.log(5 / 6) / information)
+    expected = [("term", "v*", of_name), ("term", "[REMOVED]", 1), ("email", "[EMAIL]", 1)]
     assert [span[2:] for span in found[1]] == expected
     assert [span.kind for span in found[10]] == ["ip"]
     assert not any(findings for doc_id, findings in found.items() if doc_id >= 20)

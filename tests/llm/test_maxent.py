@@ -28,7 +28,8 @@ def test_base_scores_equal_plain_counts(spark, common_words):
     for doc_id, text, _ in rows:
         seen = [counts[token] for token in [*lowered_words(text), None]]
         expected.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((c + 0.5) / total) for c in seen)))
-    model = train_language_model(with_clashing_columns(documents(spark, training)), Training(1, common_words=common_words))
+    settings = Training(rounds=1, common_words=common_words)
+    model = train_language_model(with_clashing_columns(documents(spark, training)), settings)
     found = score_texts(with_clashing_columns(documents(spark, rows)), model).collect()
     assert model.tokens == counts.total()
     assert model.lexicon.mass.sum() == pytest.approx(total + 0.5 * (maxent.ENDING_OUTCOMES - 1))
@@ -51,7 +52,8 @@ def test_skip_features_are_learned_and_probabilities_add_up(spark):
 def test_a_text_is_scored_without_regard_to_its_neighbours(spark):
     model = train_language_model(documents(spark, {n: agreeing_text(n) for n in range(20)}), Training(rounds=1))
     texts = [agreeing_text(1), "", agreeing_text(1), "open3", agreeing_text(1)]
-    scores = [row.score for row in score_texts(documents(spark, enumerate(texts)).coalesce(1), model).orderBy("doc_id").collect()]
+    scored = score_texts(documents(spark, enumerate(texts)).coalesce(1), model)
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
     assert scores[::2] == pytest.approx([scores[0]] * 3)
 
 

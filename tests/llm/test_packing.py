@@ -22,7 +22,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     definition, draw = Path(os.environ["TOKENIZER_DIR"], name).read_text(), random.Random(0)
-    parts = [*"  \n\t.,'!1é😀中  　\x85\x1c\x7f", "it", "'s", "'ll", "The", "<|endoftext|>"]
+    parts = [*"  \n\t.,'!1é😀中\u00a0\u2003\u3000\x85\x1c\x7f", "it", "'s", "'ll", "The", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(5_000)]
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     for some in (texts[:100], texts, [""], [" "]):
@@ -53,7 +53,8 @@ def test_every_token_lies_in_exactly_one_place(spark, capacity, max_slack):
     rows = [(number, prose(number, number), "site") for number in range(150)] + ODD_ROWS[:-1]
     rows += [(200 + number, prose(0, 170), "site") for number in range(300)]
     packed = pack_documents(with_clashing_columns(documents(spark, rows)), default_tokenizer(), capacity, max_slack)
-    tokenizer, expected, found, sequences = Tokenizer.from_file(default_tokenizer()), Counter(), Counter(), defaultdict(list)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    expected, found, sequences = Counter(), Counter(), defaultdict(list)
     for doc_id, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected.update((doc_id, len(ids), *token) for token in enumerate(ids))

@@ -9,19 +9,7 @@ from labeltrail.llm import jobs
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 ITEM = prose(77, 30)
-JOBS = [
-    jobs.archive_pages,
-    jobs.quality_scores,
-    jobs.secret_findings,
-    jobs.packed_pieces,
-    jobs.repeated_passages,
-    jobs.rule_verdicts,
-    jobs.personal_data_findings,
-    jobs.near_duplicates,
-    jobs.language_model_scores,
-    jobs.benchmark_contamination,
-    corpus_pipeline.run,
-]
+JOBS = [*jobs.JOBS, corpus_pipeline.run]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +32,8 @@ def source(spark, tmp_path_factory):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, source, tmp_path):
     pieces = corpus_pipeline.run(spark, source, tmp_path).collect()
-    stored = [dict(spark.read.parquet(f"{tmp_path}/{name}").select("doc_id", "text").collect()) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = [dict(table.select("doc_id", "text").collect()) for table in tables]
     assert list(map(set, stored)) == [{1, 3, 4, 5, 6, 8}, {1, 5, 6, 8}, {1, 6, 8}, {1, 6, 8}]
     assert stored[-1] == {1: prose(1, 3000), 6: f"{prose(6)} password = [SECRET]", 8: prose(8)}
     assert {piece.doc_id for piece in pieces} == {1, 6, 8}

@@ -36,7 +36,7 @@ def test_the_first_copy_stays_and_short_or_odd_texts_are_left_alone(spark):
     given = with_clashing_columns(documents(spark, [case[:2] for case in cases] + ODD_ROWS))
     expected = documents(spark, [(number, after or before) for number, before, after in cases] + ODD_ROWS)
     assert_same_rows(remove_repeats(given).collect(), with_clashing_columns(expected).collect())
-    assert_same_rows(report_repeats(given).select("doc_id", "text").collect(), expected.select("doc_id", "text").collect())
+    assert_same_rows(*(rows.select("doc_id", "text").collect() for rows in (report_repeats(given), expected)))
 
 
 def test_a_whole_copy_becomes_empty(spark):

@@ -46,7 +46,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert_same_rows(kept.select("doc_id").collect(), [(first,) for first in firsts.values()])
 
 
-@pytest.mark.parametrize(("segments", "block_points", "distance"), [(32, 512, 4), (32, 16, 4), (16, 64, 3), (8, 512, 5)])
+@pytest.mark.parametrize(
+    ("segments", "block_points", "distance"), [(32, 512, 4), (32, 16, 4), (16, 64, 3), (8, 512, 5)]
+)
 def test_no_link_is_lost_in_chains_or_crowded_cells(spark, segments, block_points, distance):
     draw, prints = random.Random(segments), []
     for _ in range(150):

@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from labeltrail.llm import spaced_seeds
@@ -49,7 +48,7 @@ def test_overlaps_equal_those_of_every_alignment_even_with_a_full_filter(spark,
 def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     item = f"Straße {prose(1, 25)}"
     leaks = [(1, f"{prose(2)}\n{item}", "a"), (2, item.upper().replace(" ", "!! | "), "a"), (None, item, None)]
-    leaks += [(3, item.replace(" ", " "), "a"), leaks[0], (906, item, "a")]
+    leaks += [(3, item.replace(" ", "\u00a0"), "a"), leaks[0], (906, item, "a")]
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "One")])
     docs = with_clashing_columns(documents(spark, leaks + ODD_ROWS))
     expected = [(row[0], True, 2, 1.0) for row in leaks] + [(row[0], False, 0, 0.0) for row in ODD_ROWS]

@@ -10,12 +10,13 @@ from labeltrail.llm.spans import find, merge, rewrite
 
 def test_overlapping_spans_are_rewritten_as_one(spark):
     draw = random.Random(0)
-    texts = ["".join(draw.choices("aabbc😀﻿é\n", k=length)) for length in [*range(80), 50_000]]
+    texts = ["".join(draw.choices("aabbc😀\ufeffé\n", k=length)) for length in [*range(80), 50_000]]
     text = F.col("text")
     spans = F.concat(find(text, "one", "a+b"), find(text, "two", "[b😀]+c?", lambda value: F.length(value) > 1))
     rewritten = rewrite(text, merge(spans), lambda span: F.repeat(F.lit("_"), span["end"] - span["start"]))
-    for given, found, result in spark.createDataFrame(zip(texts), "text string").select(text, spans, rewritten).collect():
+    rows = spark.createDataFrame(zip(texts), "text string")
+    for given, found, result in rows.select(text, spans, rewritten).collect():
         matches = [*re.finditer("a+b", given), *(match for match in re.finditer("[b😀]+c?", given) if len(match[0]) > 1)]
-        assert [(span.start, span.end, span.value) for span in found] == [(*match.span(), match[0]) for match in matches]
+        assert [(span.start, span.end, span.value) for span in found] == [(*each.span(), each[0]) for each in matches]
         covered = {at for match in matches for at in range(*match.span())}
         assert result == "".join("_" if at in covered else character for at, character in enumerate(given))

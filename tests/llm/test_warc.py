@@ -33,7 +33,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     for number, html, original in cases:
         payload = (html or "").encode()
         kind, stored = ("revisit", b"") if original else ("response", payload)
-        expected.append((number, f"http://a.test/{number}", UNDATED, kind, len(payload), hashlib.sha1(payload).hexdigest(), original, stored))
+        url, digest = f"http://a.test/{number}", hashlib.sha1(payload).hexdigest()
+        expected.append((number, url, UNDATED, kind, len(payload), digest, original, stored))
     assert_same_rows([(*row[:7], row.payload) for row in records], expected)
     for row in records:
         data = (tmp_path / "with space" / Path(row.archive).name).read_bytes()
@@ -46,7 +47,8 @@ def test_addresses_cannot_forge_headers_and_damage_is_noticed(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a.test/é\r\nWARC-Type: revisit", "abc"), (2, None, "abc")], PAGES)
     archives = write_archives(pages.coalesce(1), tmp_path, captured_at=F.lit(str(when)))
     found = read_archives(archives).select("url", "captured_at", "record_type").collect()
-    assert_same_rows(found, [("http://a.test/%C3%A9%0D%0AWARC-Type:%20revisit", when, "response"), (NO_URL, when, "response")])
+    escaped = "http://a.test/%C3%A9%0D%0AWARC-Type:%20revisit"
+    assert_same_rows(found, [(escaped, when, "response"), (NO_URL, when, "response")])
     [archive] = tmp_path.iterdir()
     # Deliberately corrupted copies of the archive.
     with pytest.raises(ValueError, match="digest"):
@@ -73,8 +75,10 @@ def test_spellings_of_one_address_share_a_key(spark):
 
 
 def test_the_index_is_one_order_though_a_hot_address_spans_shards(spark):
-    draw, times = random.Random(4), [None, *(datetime(2026, 1, 1, 0, 0, second, micro) for second in (0, 9) for micro in (0, 50))]
-    rows = [(f"http://a.test/{draw.choice(['hot', 'é', draw.randrange(60)])}", draw.choice(times), n) for n in range(600)]
+    draw = random.Random(4)
+    times = [None, *(datetime(2026, 1, 1, 0, 0, second, micro) for second in (0, 9) for micro in (0, 50))]
+    paths = [draw.choice(["hot", "é", draw.randrange(60)]) for _ in range(600)]
+    rows = [(f"http://a.test/{path}", draw.choice(times), number) for number, path in enumerate(paths)]
     rows += [rows[0], (None, None, None)]
     captures = spark.createDataFrame(rows, "url string, captured_at timestamp_ntz, page_id long").repartition(7)
     extra = {name: F.lit(name) for name in ("run", "shard", "timestamp", "capture", "url_key")}
