@@ -1,7 +1,9 @@
 """A quality classifier made of two Zstandard dictionaries.
 
-Text compresses better under a dictionary built from text like it. The normalised difference between
-its sizes under the bad and the good dictionary is turned into a probability by Platt scaling.
+Text compresses better under a dictionary built from text like it. The difference between its sizes
+under the bad and the good dictionary, per byte, is turned into a probability by Platt scaling. Text
+that mostly repeats itself is small under either dictionary, so the scaling also allows for how far
+the text compresses at all.
 """
 
 from dataclasses import dataclass
@@ -13,9 +15,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labeltrail.functions.rows import stack
 from labeltrail.llm.documents import whole_text
 from labeltrail.llm.spans import bind
-from labeltrail.llm.words import map_texts, strings
+from labeltrail.llm.words import map_texts, strings, struct_array
 from labeltrail.sources.scratch import stage
 
 BAD, GOOD = 0, 1
@@ -28,45 +31,49 @@ LEVEL = 3
 SAMPLE_ROWS = 8_000
 SAMPLE_BLOCKS = 16_000
 
-# One text in this many is kept from the dictionaries, to calibrate them on text that they have not seen.
-CALIBRATION_SHARE = 3
+# For calibration, each of this many folds of the sample is measured by dictionaries built without it.
+CALIBRATION_FOLDS = 3
 
 _NEWTON_STEPS = 200
 
+Dictionaries = tuple[bytes, bytes]
+
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """The dictionaries of bad and good text, and the line that turns a margin into log odds."""
+    """The dictionaries of bad and good text, and the weights that turn a text's measures into log odds."""
 
-    dictionaries: tuple[bytes, bytes]
-    slope: float
+    dictionaries: Dictionaries
+    margin_weight: float
+    ratio_weight: float
     intercept: float
 
 
-def _margins(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> pa.Array:
+def _compress(texts: pa.Array, dictionaries: Dictionaries) -> pa.Array:
     options = {"level": LEVEL, "write_dict_id": False, "write_content_size": False}
     compressors = [
         zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(data), **options) for data in dictionaries
     ]
-    margins = []
+    ratios = []
     for text in strings(texts.cast(pa.large_binary())):
         blocks = [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
-        as_bad, as_good = (sum(map(len, map(compressor.compress, blocks))) for compressor in compressors)
-        margins.append((as_bad - as_good) / (as_bad + as_good + 1))
-    return pa.array(margins, pa.float64())
+        ratios += [sum(map(len, map(compressor.compress, blocks))) / max(len(text), 1) for compressor in compressors]
+    as_bad, as_good = np.reshape(ratios, (-1, 2)).T
+    return struct_array(margin=as_bad - as_good, ratio=np.minimum((as_bad + as_good) / 2, 1))
 
 
-def _margin(dictionaries: tuple[bytes, bytes]) -> Column:
-    return map_texts(partial(_margins, dictionaries=dictionaries), "double")
+def _measured(rows: DataFrame, dictionaries: Dictionaries, key: str) -> DataFrame:
+    measures = map_texts(partial(_compress, dictionaries=dictionaries), "margin double, ratio double")
+    return rows.select(key, measures.alias("measures")).select(key, "measures.*")
 
 
-def _sample_blocks(texts: DataFrame, limit: int) -> list[bytes]:
+def _sample_blocks(texts: DataFrame, limit: int) -> list[dict]:
     def cut(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(data), F.lit(BLOCK_BYTES))
         return F.transform(starts, lambda start: F.substring(data, start, BLOCK_BYTES))
 
-    blocks = texts.where(F.col("text") != "").select(F.explode(bind(F.col("text").cast("binary"), cut)).alias("block"))
-    return blocks.orderBy(F.xxhash64("block")).limit(limit).toArrow()["block"].to_pylist()
+    blocks = texts.select("fold", F.explode(bind(F.col("text").cast("binary"), cut)).alias("block"))
+    return blocks.orderBy(F.xxhash64("block"), "fold").limit(limit).toArrow().to_pylist()
 
 
 def _dictionary(blocks: list[bytes]) -> bytes:
@@ -76,16 +83,23 @@ def _dictionary(blocks: list[bytes]) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=64, d=6, level=LEVEL).as_bytes()
 
 
-def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit to softened labels (Platt, 1999), which stays finite if they separate."""
+def _dictionaries(samples: list[list[dict]], without_fold: int | None = None) -> Dictionaries:
+    """Both are built from equally many blocks, or the commoner class would get the better one."""
+    bad, good = ([row["block"] for row in rows if row["fold"] != without_fold] for rows in samples)
+    return _dictionary(bad[: len(good)]), _dictionary(good[: len(bad)])
+
+
+def platt_scaling(measures: np.ndarray, labels: np.ndarray) -> list[float]:
+    """Weights and intercept of a logistic fit to softened labels (Platt, 1999), which stays finite if they separate."""
     good, bad = np.sum(labels == GOOD), np.sum(labels == BAD)
     targets = np.where(labels == GOOD, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+    inputs = np.column_stack([measures * bool(good and bad), np.ones(len(labels))])
+    weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
-        fitted = (1 + np.tanh(inputs @ line / 2)) / 2
+        fitted = (1 + np.tanh(inputs @ weights / 2)) / 2
         curvature = inputs.T * (fitted * (1 - fitted)) @ inputs
-        line += np.linalg.lstsq(curvature, inputs.T @ (targets - fitted))[0] / 2
-    return float(line[0]), float(line[1])
+        weights += np.linalg.lstsq(curvature, inputs.T @ (targets - fitted))[0] / 2
+    return weights.tolist()
 
 
 def fit_compression_model(
@@ -93,28 +107,32 @@ def fit_compression_model(
 ) -> CompressionModel:
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 is good and 0 is bad.
 
-    The fit is bounded: it takes ``sample_rows`` labelled rows, chosen by a hash of the id, and
-    builds each dictionary from ``sample_blocks`` blocks of them at most. Null ids and other labels
+    The fit is bounded: it takes ``sample_rows`` labelled rows, chosen by a hash of the id, and builds
+    each dictionary from ``sample_blocks`` blocks of them at most. Null ids, other labels and empty texts
     are ignored, and copies of a text count once. With one class only the score is constant, and with none 0.5.
     """
     usable = labels.where(F.isnotnull("doc_id") & F.col("label").isin(BAD, GOOD)).select("doc_id", "label").distinct()
     chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
-    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = stage(texts.select("text", "label").distinct())
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    teaching = sample.where(~calibrates)
-    blocks = [_sample_blocks(teaching.where(F.col("label") == label), sample_blocks) for label in (BAD, GOOD)]
-    # Equal amounts of text keep the commoner class from getting the better dictionary.
-    bad, good = (_dictionary(of_class[: min(map(len, blocks))]) for of_class in blocks)
-    unseen = sample.where(calibrates).select(_margin((bad, good)).alias("margin"), "label")
-    seen = unseen.orderBy(F.xxhash64("margin"), "label").limit(sample_rows).toArrow()
-    return CompressionModel((bad, good), *platt_scaling(seen["margin"].to_numpy(), seen["label"].to_numpy()))
+    texts = docs.select("doc_id", whole_text().alias("text")).where("text <> ''").join(F.broadcast(chosen), "doc_id")
+    fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)).alias("fold")
+    sample = stage(texts.select("text", "label", fold).distinct())
+    blocks = [_sample_blocks(sample.where(F.col("label") == label), sample_blocks) for label in (BAD, GOOD)]
+    unseen = stack(
+        *[
+            _measured(sample.where(F.col("fold") == number), _dictionaries(blocks, without_fold=number), "label")
+            for number in range(CALIBRATION_FOLDS)
+        ]
+    )
+    # Rows that share an id can make the sample larger than the labels chosen.
+    measured = np.column_stack(unseen.orderBy(F.xxhash64(*unseen.columns)).limit(sample_rows).toArrow().columns)
+    return CompressionModel(_dictionaries(blocks), *platt_scaling(measured[:, 1:], measured[:, 0]))
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
-    """Each row's ``margin``, from -1 to 1, and ``score``, the probability that its text is good.
+    """Each row's ``score``, the probability that its text is good, and the two measures behind it.
 
-    Only the text matters, so equal texts tie. Null and empty texts have the margin zero.
+    ``margin`` is the bytes per byte that the good dictionary saves over the bad one, and ``ratio``
+    the mean compressed size per byte. Equal texts tie. For null and empty texts both measures are zero.
     """
-    score = (1 + F.tanh((model.slope * F.col("margin") + model.intercept) / 2)) / 2
-    return docs.select("doc_id", _margin(model.dictionaries).alias("margin")).withColumn("score", score)
+    log_odds = model.margin_weight * F.col("margin") + model.ratio_weight * F.col("ratio") + model.intercept
+    return _measured(docs, model.dictionaries, "doc_id").withColumn("score", (1 + F.tanh(log_odds / 2)) / 2)
