@@ -31,8 +31,10 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEGMENTS = 32
 
-# A cell with more points is cut into blocks of about this size, and tasks take two blocks at a time.
+# A cell with more points is cut into blocks, and tasks take two blocks at a time. The blocks grow
+# with the square root of the cell, up to a limit, so that no point is copied very often.
 BLOCK_POINTS = 512
+MAX_BLOCK_POINTS = 2**15
 
 # Shuffling a point to one more grid costs about as much as comparing it with this many others.
 COMPARISONS_PER_SHUFFLE = 100
@@ -100,7 +102,8 @@ def _tiles(points: DataFrame, masks: list[int], block_points: int) -> DataFrame:
     cells = points.select("*", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")).select(
         "fingerprint", F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell")
     )
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
+    blocks = F.ceil(F.greatest(F.sqrt(F.count("*") / block_points), F.count("*") / MAX_BLOCK_POINTS))
+    sizes = cells.groupBy("cell").agg(blocks.alias("blocks"))
     crowded = stage(sizes.where(F.col("blocks") > 1))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
