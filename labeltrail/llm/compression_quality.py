@@ -35,6 +35,7 @@ SAMPLE_BLOCKS = 16_000
 CALIBRATION_FOLDS = 3
 
 _NEWTON_STEPS = 200
+_SAMPLE_TASKS = 8
 
 Dictionaries = tuple[bytes, bytes]
 
@@ -115,7 +116,7 @@ def fit_compression_model(
     chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).where("text <> ''").join(F.broadcast(chosen), "doc_id")
     fold = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)).alias("fold")
-    sample = stage(texts.select("text", "label", fold).distinct())
+    sample = stage(texts.select("text", "label", fold).distinct().coalesce(_SAMPLE_TASKS))
     blocks = [_sample_blocks(sample.where(F.col("label") == label), sample_blocks) for label in (BAD, GOOD)]
     unseen = stack(
         *[
