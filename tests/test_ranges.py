@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from labeltrail.operators.ranges import (
     DAYS_TO_MONTHS,
     SECONDS_TO_MONTHS,
+    aggregate_at_points,
     count_points,
     join_points,
     merge_periods,
     step_totals,
 )
+from labeltrail.operators.skew import hot_keys
 from tests.builders import OPEN
 from tests.compare import assert_same_rows
 
@@ -87,3 +89,37 @@ def test_step_totals_add_up_day_by_day(spark):
     ]
     expected = Counter((key, day) for key, start, stop, weight in spans for day in [*range(start, stop)] * weight)
     assert_same_rows(found, [(*place, total) for place, total in expected.items()])
+
+
+def test_a_hot_key_meets_its_long_intervals_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    time = "TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 1 MINUTE"
+    points = session.range(4_000).selectExpr("1L AS key", f"{time} AS at")
+    ends = "explode(array(TIMESTAMP_NTZ '9999-01-01', since + INTERVAL 90 SECONDS)) AS until"
+    intervals = session.range(10).selectExpr("1L AS key", f"{time} AS since").selectExpr("*", ends)
+    joined = join_points(intervals, points, ["key"], ("since", "until"), "at", hot=hot_keys(points, ["key"], 1_000))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == sum(4_000 - start + 2 for start in range(10))
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_aggregates_at_points_equal_those_over_all_pairs(either_spark):
+    draw, times = random.Random(9), [EPOCH + timedelta(days=number) for number in range(70)] + [None]
+    intervals = [(draw.randrange(2), draw.choice(times), draw.choice(times), number, number) for number in range(200)]
+    points = [(draw.randrange(3), draw.choice(times), number) for number in range(150)]
+    found = aggregate_at_points(
+        either_spark.createDataFrame(intervals, "key int, since timestamp_ntz, until timestamp_ntz, a long, b long"),
+        either_spark.createDataFrame(points, "key int, at timestamp_ntz, point int"),
+        ["key"],
+        ("since", "until"),
+        "at",
+        a=F.sum,
+        b=F.min,
+    )
+    expected = []
+    for key, at, point in points:
+        values = [row[3] for row in intervals if row[0] == key and at and None not in row and row[1] <= at < row[2]]
+        expected += [(key, at, point, sum(values), min(values))] if values else []
+    assert_same_rows(found.collect(), expected)
