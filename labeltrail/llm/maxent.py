@@ -11,6 +11,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -43,9 +45,12 @@ _LEVELS = 2
 _LONGEST_COMMON_WORD = 32
 _TOKENS_PER_STEP = 2048
 _TOKENS_PER_HASH_ROW = 4096
+_TOKENS_PER_TASK = 2**26
 _ROWS_PER_BLOCK = 64
+_BLOCK_WEIGHTS = _ROWS_PER_BLOCK * WIDTH
+_BLOCKS_PER_BATCH = 128
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_SCHEMA = "block bigint, sums binary"
+_BLOCK_SCHEMA = "block bigint, values binary"
 
 
 @dataclass(frozen=True)
@@ -159,7 +164,8 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _lexicon(counts: DataFrame, tokens: int, common_words: int) -> Lexicon:
     token = F.col("token")
     is_common = (F.col("count") >= tokens / common_words) & (F.octet_length(token) <= _LONGEST_COMMON_WORD)
-    common = counts.where(is_common & (token != END)).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    common = counts.where(is_common & (token != END)).toArrow()
+    common = common.sort_by([("count", "descending"), ("token", "ascending")])
     words = pa.concat_arrays([pa.array([END]), *common["token"].cast(pa.string()).chunks])
     own = words[:OWN_OUTCOMES].to_pylist()
     ending = OWN_OUTCOMES + F.crc32(F.right(token, F.lit(ENDING_LETTERS))) % ENDING_OUTCOMES
@@ -174,13 +180,20 @@ def _lexicon(counts: DataFrame, tokens: int, common_words: int) -> Lexicon:
     return Lexicon(words, frequencies, mass)
 
 
-def _as_blocks(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-    packed = pa.array([values.astype(np.float32).tobytes() for values in sums.values()], pa.binary())
-    return pa.record_batch({"block": pa.array(list(sums), pa.int64()), "sums": packed})
+def _as_batches(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for some in batched(blocks, _BLOCKS_PER_BATCH):
+        packed = [values.astype(np.float32).tobytes() for _, values in some]
+        yield pa.record_batch({"block": [block for block, _ in some], "values": packed})
+
+
+def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for block, packed in zip(batch["block"].to_pylist(), batch["values"], strict=True):
+            yield block, np.frombuffer(packed.as_buffer(), np.float32)
 
 
 def _gather_statistics(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """How often each weight's event was observed and was expected in a task's texts; the gradient is the difference."""
+    """How often each weight's event was observed and was expected in a task's texts."""
     lexicon, weights = _received(shared)
     observed, expected = sums = np.zeros((2, weights.size))
     for batch in small_batches(batches):
@@ -190,31 +203,32 @@ def _gather_statistics(batches: Iterable[pa.RecordBatch], shared: Broadcast) ->
             for firsts in WIDTH * active:
                 np.add.at(observed, firsts + actual, 1.0)
                 np.add.at(expected, (firsts[:, None] + np.arange(WIDTH)).ravel(), flat_chances)
-    blocks = sums.reshape(2, -1, _ROWS_PER_BLOCK * WIDTH)
-    yield _as_blocks({int(block): blocks[:, block] for block in np.flatnonzero(blocks[0].any(axis=1))})
+    blocks = sums.reshape(2, -1, _BLOCK_WEIGHTS)
+    yield from _as_batches((block, blocks[:, block]) for block in np.flatnonzero(blocks[0].any(axis=1)).tolist())
 
 
-def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, packed in zip(batch["block"].to_pylist(), batch["sums"], strict=True):
-            sums[block] = sums.get(block, 0) + np.frombuffer(packed.as_buffer(), np.float32).astype(np.float64)
-    yield _as_blocks(sums)
+def _step_blocks(batches: Iterable[pa.RecordBatch], shared: Broadcast, training: Training) -> Iterator[pa.RecordBatch]:
+    """Add up each block's statistics, and move its weights along the penalised gradient, scaled by the curvature."""
+    for block, parts in groupby(_as_blocks(batches), itemgetter(0)):
+        observed, expected = sum(values.astype(np.float64) for _, values in parts).reshape(2, -1)
+        weights = _received(shared)[1].reshape(-1, _BLOCK_WEIGHTS)[block]
+        gradient = observed - expected - training.regularisation / training.rounds * weights
+        step = training.learning_rate * gradient / ((observed + expected) / 2 + training.regularisation)
+        yield from _as_batches([(block, weights + step)])
 
 
-def _updated(weights: np.ndarray, texts: DataFrame, lexicon: Lexicon, training: Training) -> np.ndarray:
-    """One step up the penalised likelihood of ``texts``, scaled for each weight by its curvature."""
+def _update(weights: np.ndarray, texts: DataFrame, lexicon: Lexicon, training: Training) -> None:
+    """Take one step on ``texts``, in place. Only the new weights come back from the executors."""
     shared = _share(texts.sparkSession, lexicon, weights)
-    # Every task sends sums for the whole model, so there is one task per core rather than one per file.
-    per_core = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    gathered = per_core.mapInArrow(partial(_gather_statistics, shared=shared), _BLOCK_SCHEMA)
-    sums = np.zeros((2, len(weights) // _ROWS_PER_BLOCK, _ROWS_PER_BLOCK * WIDTH), np.float32)
-    for block, packed in gathered.repartition("block").mapInArrow(_add_blocks, _BLOCK_SCHEMA).collect():
-        sums[:, block] = np.frombuffer(packed, np.float32).reshape(2, -1)
+    stepped = (
+        texts.mapInArrow(partial(_gather_statistics, shared=shared), _BLOCK_SCHEMA)
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(partial(_step_blocks, shared=shared, training=training), _BLOCK_SCHEMA)
+    )
+    for block, packed in stepped.collect():
+        weights.reshape(-1, _BLOCK_WEIGHTS)[block] = np.frombuffer(packed, np.float32)
     shared.destroy()
-    observed, expected = sums.reshape(2, -1, WIDTH)
-    gradient = observed - expected - training.regularisation / training.rounds * weights
-    return weights + training.learning_rate * gradient / ((observed + expected) / 2 + training.regularisation)
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -230,8 +244,11 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     lexicon = _lexicon(counts, tokens, training.common_words)
     blocks = math.ceil(np.clip(tokens / _TOKENS_PER_HASH_ROW, *training.hash_rows) / _ROWS_PER_BLOCK)
     weights = np.zeros((_LEVELS * len(FEATURES) * blocks * _ROWS_PER_BLOCK, WIDTH), np.float32)
+    # Every task sends sums for the whole model, so tasks are merged until each has plenty of text.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // (training.rounds * _TOKENS_PER_TASK))
     for number in range(training.rounds):
-        weights = _updated(weights, docs.where(share == number).select(whole_text().alias("text")), lexicon, training)
+        texts = docs.where(share == number).select(whole_text().alias("text"))
+        _update(weights, texts.coalesce(tasks), lexicon, training)
     return LanguageModel(counts, tokens, distinct_tokens, lexicon, weights)
 
 
