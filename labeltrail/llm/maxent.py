@@ -34,16 +34,18 @@ SMOOTHING = 0.5
 
 # There are this many classes, of this many outcomes each. The last outcomes stand for word endings.
 WIDTH = 32
+OUTCOMES = WIDTH * WIDTH
 ENDING_OUTCOMES = 384
-OWN_OUTCOMES = WIDTH * WIDTH - ENDING_OUTCOMES
+OWN_OUTCOMES = OUTCOMES - ENDING_OUTCOMES
 ENDING_LETTERS = 2
 
 # How far back each feature looks: bigram, trigram, and a bigram that skips a word.
 FEATURES = ((1,), (1, 2), (2,))
 
-_LEVELS = 2
+_TABLES = 2 * len(FEATURES)
 _LONGEST_COMMON_WORD = 32
-_TOKENS_PER_STEP = 2048
+_CONTEXTS_PER_STEP = 1024
+_TOKENS_PER_COUNT = 2**21
 _TOKENS_PER_HASH_ROW = 4096
 _TOKENS_PER_TASK = 2**26
 _ROWS_PER_BLOCK = 64
@@ -116,42 +118,62 @@ def _tokenise(texts: pa.Array, lexicon: Lexicon) -> _Tokens:
     return _Tokens(words, ranks[spelling], np.insert(outcomes[spelling], words.bounds[1:], 0))
 
 
-def _feature_rows(outcomes: np.ndarray, rows_per_table: int) -> np.ndarray:
-    """For each level, feature and token, the row of weights that applies. Texts are preceded by ends."""
-    history = [outcomes.astype(np.uint64)]
-    for back in range(max(map(max, FEATURES))):
-        earlier = np.roll(history[-1], 1)
-        history.append(earlier * (history[-1] != 0) if back else earlier)
-    tables = []
-    for given in (np.uint64(0), history[0] // WIDTH + 1):
-        for distances in FEATURES:
-            key = given
-            for distance in distances:
-                key = key * np.uint64(WIDTH * WIDTH) + history[distance]
-            tables.append((key * _MULTIPLIER >> 32) * rows_per_table // 2**32 + len(tables) * rows_per_table)
-    return np.array(tables, np.int64).reshape(_LEVELS, len(FEATURES), -1)
-
-
-def _predictions(
-    outcomes: np.ndarray, mass: np.ndarray, weights: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For a few tokens at a time, and for both levels: their feature rows, the softmax, and what really came."""
-    rows = _feature_rows(outcomes, len(weights) // (_LEVELS * len(FEATURES)))
+def _grams(outcomes: np.ndarray) -> np.ndarray:
+    """Each outcome and those before it, as the digits of one number with the latest last. Ends precede a text."""
+    earlier = grams = outcomes.astype(np.int64)
+    for distance in range(1, max(map(max, FEATURES)) + 1):
+        earlier = np.roll(earlier, 1) * ((earlier != 0) | (distance == 1))
+        grams = grams + earlier * OUTCOMES**distance
+    return grams
+
+
+def _feature_rows(grams: np.ndarray, level: int, rows_per_table: int) -> np.ndarray:
+    """For each feature and n-gram, the row of weights that applies. The second level also knows the class."""
+    rows = []
+    for table, distances in enumerate(FEATURES, level * len(FEATURES)):
+        key = level * (grams // WIDTH % WIDTH + 1)
+        for distance in distances:
+            key = key * OUTCOMES + grams // OUTCOMES**distance % OUTCOMES
+        rows.append(((key.view(np.uint64) * _MULTIPLIER >> 32) * rows_per_table >> 32) + table * rows_per_table)
+    return np.array(rows, np.int64)
+
+
+class _Softmax(NamedTuple):
+    """The ``chances`` in some distinct contexts, their feature ``rows``, and the n-``grams`` that have them.
+
+    Each of those n-grams has the number of its ``context`` and the class or member that ``came`` in it.
+    """
+
+    grams: slice
+    context: np.ndarray
+    came: np.ndarray
+    rows: np.ndarray
+    chances: np.ndarray
+
+
+def _softmaxes(grams: np.ndarray, mass: np.ndarray, weights: np.ndarray) -> Iterator[_Softmax]:
+    """Evaluate both levels for sorted n-grams, once per distinct context and a few contexts at a time."""
     in_class = mass.reshape(WIDTH, WIDTH).astype(np.float32)
-    for start in range(0, len(outcomes), _TOKENS_PER_STEP):
-        some = slice(start, start + _TOKENS_PER_STEP)
-        classes, members = np.divmod(outcomes[some], WIDTH)
-        for active, prior, actual in zip(rows[..., some], (in_class.sum(1), in_class[classes]), (classes, members)):
-            odds = np.exp(weights.take(active, axis=0).sum(0)) * prior
-            yield some, active, odds / np.einsum("ij->i", odds)[:, None], actual
+    for level, events in enumerate((grams // WIDTH, grams)):
+        is_first = np.diff(events // WIDTH, prepend=-1) != 0
+        firsts, context = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        rows, bounds = _feature_rows(grams[firsts], level, len(weights) // _TABLES), np.append(firsts, len(grams))
+        for start in range(0, len(firsts), _CONTEXTS_PER_STEP):
+            stop = min(start + _CONTEXTS_PER_STEP, len(firsts))
+            some, active = slice(bounds[start], bounds[stop]), rows[:, start:stop]
+            chances = np.exp(weights.take(active, axis=0).sum(0))
+            chances *= in_class[grams[firsts[start:stop]] // WIDTH % WIDTH] if level else in_class.sum(1)
+            chances /= np.einsum("ij->i", chances)[:, None]
+            yield _Softmax(some, context[some] - start, events[some] % WIDTH, active, chances)
 
 
 def context_gains(outcomes: np.ndarray, mass: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each token, log10 of its outcome's probability in context over that outcome's unigram mass."""
-    gains = -np.log10(mass)[outcomes]
-    for some, _, chances, actual in _predictions(outcomes, mass, weights):
-        gains[some] += np.log10(chances[np.arange(len(actual)), actual])
-    return gains
+    grams, gram_of_token = np.unique(_grams(outcomes), return_inverse=True)
+    gains = -np.log10(mass)[grams % OUTCOMES]
+    for step in _softmaxes(grams, mass, weights):
+        gains[step.grams] += np.log10(step.chances[step.context, step.came])
+    return gains[gram_of_token]
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +193,7 @@ def _lexicon(counts: DataFrame, tokens: int, common_words: int) -> Lexicon:
     ending = OWN_OUTCOMES + F.crc32(F.right(token, F.lit(ENDING_LETTERS))) % ENDING_OUTCOMES
     shared = counts.where(~token.isin(own[1:])).groupBy(F.when(token == END, 0).otherwise(ending))
     # Each ending also stands for the unseen words that have it. Outcomes without a word are all but impossible.
-    mass = np.full(WIDTH * WIDTH, SMOOTHING)
+    mass = np.full(OUTCOMES, SMOOTHING)
     mass[len(own) : OWN_OUTCOMES] = 1e-12
     for outcome, total in shared.agg(F.sum(F.col("count") + F.when(token == END, 0).otherwise(SMOOTHING))).collect():
         mass[outcome] += total
@@ -192,17 +214,29 @@ def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndar
             yield block, np.frombuffer(packed.as_buffer(), np.float32)
 
 
+def _counted_grams(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct n-grams of one stretch of text after another, and their counts."""
+    held: list[np.ndarray] = []
+    for batch in small_batches(batches):
+        held.append(_grams(_tokenise(batch["text"], lexicon).outcomes))
+        if sum(map(len, held)) >= _TOKENS_PER_COUNT:
+            yield np.unique(np.concatenate(held), return_counts=True)
+            held = []
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
+
+
 def _gather_statistics(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """How often each weight's event was observed and was expected in a task's texts."""
     lexicon, weights = _received(shared)
     observed, expected = sums = np.zeros((2, weights.size))
-    for batch in small_batches(batches):
-        outcomes = _tokenise(batch["text"], lexicon).outcomes
-        for _, active, chances, actual in _predictions(outcomes, lexicon.mass, weights):
-            flat_chances = chances.astype(np.float64).ravel()
-            for firsts in WIDTH * active:
-                np.add.at(observed, firsts + actual, 1.0)
-                np.add.at(expected, (firsts[:, None] + np.arange(WIDTH)).ravel(), flat_chances)
+    for grams, counts in _counted_grams(batches, lexicon):
+        for step in _softmaxes(grams, lexicon.mass, weights):
+            times = counts[step.grams].astype(np.float64)
+            shares = (step.chances * np.bincount(step.context, times)[:, None]).ravel()
+            for firsts in WIDTH * step.rows:
+                np.add.at(observed, firsts[step.context] + step.came, times)
+                np.add.at(expected, (firsts[:, None] + np.arange(WIDTH)).ravel(), shares)
     blocks = sums.reshape(2, -1, _BLOCK_WEIGHTS)
     yield from _as_batches((block, blocks[:, block]) for block in np.flatnonzero(blocks[0].any(axis=1)).tolist())
 
@@ -243,7 +277,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     tokens, distinct_tokens = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = _lexicon(counts, tokens, training.common_words)
     blocks = math.ceil(np.clip(tokens / _TOKENS_PER_HASH_ROW, *training.hash_rows) / _ROWS_PER_BLOCK)
-    weights = np.zeros((_LEVELS * len(FEATURES) * blocks * _ROWS_PER_BLOCK, WIDTH), np.float32)
+    weights = np.zeros((_TABLES * blocks * _ROWS_PER_BLOCK, WIDTH), np.float32)
     # Every task sends sums for the whole model, so tasks are merged until each has plenty of text.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // (training.rounds * _TOKENS_PER_TASK))
     for number in range(training.rounds):
