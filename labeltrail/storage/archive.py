@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from labeltrail.functions.rows import stack
 from labeltrail.operators.joins import restrict
 from labeltrail.sources.scratch import is_small, stage
-from labeltrail.storage.tables import AppendTable, CommittedTable
+from labeltrail.storage.tables import AppendTable, Commit, CommittedTable, KeyedTable
 
 SMALL_PAGES = {
     "parquet.block.size": 2**24,
@@ -61,6 +61,13 @@ def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return restrict(near(rows, wanted, keys[0]), wanted, keys)
 
 
+class ClusteredTable(KeyedTable):
+    """A keyed table that ``fetch`` can search by its first key."""
+
+    def _commit(self, number: int, rows: DataFrame, stamp: str, is_whole: bool, **options: object) -> Commit:
+        return super()._commit(number, clustered(rows, self.keys[0]), stamp, is_whole, **SMALL_PAGES, **options)
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A numbered batch of ``new`` rows, and a ``stamp`` to record it by. Without ``earlier`` rows, it starts afresh."""
@@ -78,9 +85,9 @@ class Delivery:
 class Archive:
     """Every batch that a table was fed, kept beside it and clustered by the column ``number``."""
 
-    def __init__(self, table: CommittedTable, number: str) -> None:
-        self.batches = AppendTable(table.spark, f"{table.location}_archive")
-        self._runs = AppendTable(table.spark, f"{table.location}_archive_runs")
+    def __init__(self, table: CommittedTable, number: str, name: str = "archive") -> None:
+        self.batches = AppendTable(table.spark, f"{table.location}_{name}")
+        self._runs = AppendTable(table.spark, f"{table.location}_{name}_runs")
         self._number = number
 
     def add(self, batch: int, rows: DataFrame, stamp: str, afresh: bool = False) -> DataFrame:
@@ -88,6 +95,10 @@ class Archive:
         self.batches.append(batch, clustered(rows, self._number), stamp, afresh=afresh, **SMALL_PAGES)
         return self.batches.read_batch(batch)
 
+    def deliver(self, batch: int, rows: DataFrame, stamp: str, afresh: bool = False) -> Delivery:
+        """``add`` a batch, and return it with all that came before."""
+        return Delivery(batch, self.add(batch, rows, stamp, afresh), self.before(batch), stamp)
+
     def before(self, batch: int) -> DataFrame | None:
         """The rows that precede a batch, if any, from a number of folders that grows with the logarithm of theirs."""
         first = next((commit.number for commit in self.batches.current_commits(through=batch)), batch)
