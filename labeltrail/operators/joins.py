@@ -70,8 +70,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     When ``wanted`` is too large to broadcast, that join shuffles all of ``rows`` to keep a few. A
     Bloom filter of fixed size, three bits in one word per key, drops most of the rest at the scan.
     """
-    if is_small(rows):
-        return rows
+    return rows if is_small(rows) else sieve(rows, wanted, keys)[0]
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``wanted``, and those whose key surely does not, without shuffling either."""
     _check_key_types(rows, wanted, keys)
     digest = F.xxhash64(*keys)
     word = F.shiftrightunsigned(digest, 64 - FILTER_ADDRESS_BITS)
@@ -79,7 +82,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     bits = reduce(lambda some, more: some.bitwiseOR(more), marks)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_occur, "left_semi")
+    return rows.join(F.broadcast(words), may_occur, "left_semi"), rows.join(F.broadcast(words), may_occur, "left_anti")
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
