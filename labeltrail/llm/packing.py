@@ -5,6 +5,7 @@ histogram of tail lengths, whose size depends on the window alone, and each tail
 place by its rank among those of its length. Only tails are shuffled.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from labeltrail.functions.rows import named
 from labeltrail.llm.documents import whole_text
 from labeltrail.llm.tokens import ID_TYPE, Encoder
-from labeltrail.llm.words import small_batches
+from labeltrail.llm.words import from_raw_bytes, small_batches
 from labeltrail.operators.skew import piece_count
 from labeltrail.sources.scratch import stage
 
@@ -106,23 +107,28 @@ def _cut_documents(
         rows = np.repeat(np.arange(len(sizes)), -(-sizes // capacity))
         starts = capacity * (np.arange(len(rows)) - np.searchsorted(rows, rows))
         lengths = np.minimum(sizes[rows] - starts, capacity)
-        offsets = ID_TYPE.itemsize * np.concatenate([[0], np.cumsum(lengths)])
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+        pieces = from_raw_bytes(ids, ID_TYPE.itemsize * np.concatenate([[0], np.cumsum(lengths)]))
         columns = {"start": starts, "length": lengths, "doc_tokens": sizes[rows], "ids": pieces.cast(pa.binary())}
         yield pa.record_batch({"doc_id": batch["doc_id"].take(rows)} | columns)
 
 
-def _ranked(tails: DataFrame) -> DataFrame:
-    """Number the tails of each length from zero. Buckets count on from each other, so no length is one task's."""
-    bucketed = tails.withColumn("bucket", F.pmod(F.xxhash64("piece_key"), F.lit(piece_count(tails.sparkSession))))
+def _ranked(tails: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    """Number the tails of each length from zero.
+
+    A common length is dealt into buckets that count on from each other. There are about as many
+    buckets as lengths and shuffle partitions together, so their counts can be broadcast.
+    """
+    bucket_size = max(sum(histogram.values()) / piece_count(tails.sparkSession), 1)
+    shares = ", ".join(str(math.ceil(histogram.get(length, 0) / bucket_size)) for length in range(capacity))
+    bucketed = tails.withColumn("bucket", F.pmod(F.xxhash64("piece_key"), F.expr(f"array({shares})[length]")))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
     buckets = bucketed.groupBy("length", "bucket").count().select("length", "bucket", earlier.alias("earlier"))
     in_bucket = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("piece_key")) - 1
-    numbered = bucketed.withColumn("in_bucket", in_bucket).join(buckets, ["length", "bucket"])
-    return numbered.withColumn("rank", F.col("earlier") + F.col("in_bucket"))
+    return bucketed.join(F.broadcast(buckets), ["length", "bucket"]).withColumn("rank", F.col("earlier") + in_bucket)
 
 
 def _placed(tails: DataFrame, slots: list[Slot], capacity: int) -> DataFrame:
+    """Put ranked tails into their slots, in two pieces where a slot reaches into the next window."""
     table = pa.table({name: pa.array([getattr(slot, name) for slot in slots], pa.int64()) for name in Slot._fields})
     plan = tails.sparkSession.createDataFrame(table)
     length, position, turn = F.col("length"), F.col("position"), F.col("rank") - F.col("first_rank")
@@ -136,8 +142,7 @@ def _placed(tails: DataFrame, slots: list[Slot], capacity: int) -> DataFrame:
 
     fitting = F.least(length, capacity - position % capacity)
     return (
-        _ranked(tails)
-        .join(F.broadcast(plan), "length")
+        tails.join(F.broadcast(plan), "length")
         .where((turn >= 0) & (F.col("rank") < F.col("end_rank")))
         .withColumn("position", F.col("origin") + repeat * F.col("stride") + turn % F.col("side_by_side") * length)
         .select("doc_id", "doc_tokens", F.inline(F.array(piece(F.lit(0), fitting), piece(fitting, length - fitting))))
@@ -157,13 +162,16 @@ def pack_documents(
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    cut = texts.mapInArrow(partial(_cut_documents, tokenizer=tokenizer, capacity=capacity, end_id=end_id), _PIECE_SCHEMA)
+    cut = texts.mapInArrow(
+        partial(_cut_documents, tokenizer=tokenizer, capacity=capacity, end_id=end_id), _PIECE_SCHEMA
+    )
     pieces = stage(cut.withColumn("piece_key", F.monotonically_increasing_id()), compression="zstd")
     tails = pieces.where(F.col("length") < capacity)
-    slots, windows = plan_windows(dict(tails.groupBy("length").count().collect()), capacity, max_slack)
+    histogram = dict(tails.groupBy("length").count().collect())
+    slots, windows = plan_windows(histogram, capacity, max_slack)
     own_window = named(sequence_id=F.col("piece_key") + windows, offset=F.lit(0).cast("bigint"))
     full = pieces.where(F.col("length") == capacity).select("*", *own_window).drop("piece_key")
-    return full.unionByName(_placed(tails, slots, capacity))
+    return full.unionByName(_placed(_ranked(tails, histogram, capacity), slots, capacity))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

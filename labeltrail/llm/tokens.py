@@ -1,24 +1,28 @@
 """Turning texts into token ids, without encoding the same word over and over."""
 
 import json
+import os
 import string
-from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from labeltrail.llm.words import raw_bytes, strings
+from labeltrail.llm.words import from_raw_bytes, raw_bytes, strings
 
 ID_TYPE = np.dtype("<u4")
 
 # The memo starts afresh at about this size.
-MEMO_BYTES = 2**26
+MEMO_BYTES = 2**25
 
-_MEMO_ENTRY_BYTES = 120
 _FRAGMENTS_PER_CALL = 256
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
+# Fragments that open with a blank and close with a visible character part again where they were joined.
+_JOINS_SAFELY = r"(?s)\A[ \n].*[\pL!-~]\z"
+
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _MAY_BE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -36,6 +40,8 @@ def _encodes_fragments_alike(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
+        and definition["model"]["type"] == "BPE"
+        and set(ByteLevel.alphabet()) <= definition["model"]["vocab"].keys()
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -46,6 +52,13 @@ def _encodes_fragments_alike(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for; a byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
 class Encoder:
     """Gives exactly the ids of the tokenizer with this JSON definition, without added special tokens.
 
@@ -54,34 +67,48 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_texts = _encodes_fragments_alike(json.loads(definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        parsed = json.loads(definition)
+        self._token_bytes = _token_bytes(parsed) if _encodes_fragments_alike(parsed) else None
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
+        if self._token_bytes is None:
+            ids, bounds = raw_bytes(self._one_by_one(texts))
+            return ids.view(ID_TYPE), bounds // ID_TYPE.itemsize
         data, text_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        if self._cuts_texts:
-            is_cut[_certain_boundaries(data)] = True
+        is_cut[text_bounds] = is_cut[_certain_boundaries(data)] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        distinct = fragments.dictionary_encode()
-        ids, bounds = raw_bytes(self._ids_of(strings(distinct.dictionary)).take(distinct.indices))
+        fragments = from_raw_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
+        ids, bounds = raw_bytes(self._remembered(fragments.dictionary).take(fragments.indices))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, fragments: np.ndarray) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        for new in batched([fragment for fragment in fragments if fragment not in memo], _FRAGMENTS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            memo.update(zip(new, (ids[start:end] for start, end in pairwise(bounds.tolist())), strict=True))
-            self._memo_bytes += 2 * len(ids) + _MEMO_ENTRY_BYTES * len(new)
-        return pa.array([memo[fragment] for fragment in fragments], pa.large_binary())
+    def _remembered(self, fragments: pa.Array) -> pa.Array:
+        if self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        joins_safely = pc.match_substring_regex(fragments.take(new), _JOINS_SAFELY).to_numpy(zero_copy_only=False)
+        for some, encode in ((new[joins_safely], self._joined), (new[~joins_safely], self._one_by_one)):
+            places[some] = len(self._known) + np.arange(len(some))
+            self._known = pa.concat_arrays([self._known, fragments.take(some)])
+            self._known_ids = pa.concat_arrays([self._known_ids, encode(fragments.take(some))])
+        return self._known_ids.take(places)
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings(texts))
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
+
+    def _joined(self, fragments: pa.Array) -> pa.Array:
+        """Encode many fragments per call, and tell their ids apart by the bytes that the tokens stand for."""
+        data, bounds = raw_bytes(fragments)
+        joined = from_raw_bytes(data, np.append(bounds[:-1:_FRAGMENTS_PER_CALL], len(data)))
+        ids = raw_bytes(self._one_by_one(joined.view(pa.large_string())))[0].view(ID_TYPE)
+        firsts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
+        return from_raw_bytes(ids, ID_TYPE.itemsize * firsts)

@@ -50,6 +50,11 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def from_raw_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The binary values that ``bounds`` cut out of an array's bytes, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def strings(values: pa.Array) -> np.ndarray:
     """The values as Python strings; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False)
