@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.operators.joins import lookup
+from labeltrail.operators.joins import lookup, sieve
 
 # An id alone may be null or repeated. With a hash of the text it tells which rows a decision is about.
 IDENTITY = ("doc_id", "text_hash")
@@ -26,9 +26,19 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), *identity())
 
 
+def revised(docs: DataFrame, concerned: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents after ``revise`` has turned the boxed ones that may be ``concerned`` into documents again.
+
+    ``revise`` also gets a few others, which it must leave as they are. All the rest bypass it and its shuffles.
+    """
+    maybe, others = sieve(boxed(docs), concerned, IDENTITY)
+    return others.select("document.*").union(revise(maybe))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose identity is not in ``rejected``."""
-    return lookup(boxed(docs), rejected.select(*IDENTITY), IDENTITY, "left_anti").select("document.*")
+    gone = rejected.select(*IDENTITY)
+    return revised(docs, gone, lambda some: lookup(some, gone, IDENTITY, "left_anti").select("document.*"))
 
 
 def edited(docs: DataFrame, edits: DataFrame, new_text: Callable[[Column], Column]) -> DataFrame:
@@ -36,9 +46,13 @@ def edited(docs: DataFrame, edits: DataFrame, new_text: Callable[[Column], Colum
 
     ``edits`` has at most one row per identity, and ``new_text`` may use its other columns.
     """
-    joined = lookup(boxed(docs), edits.withColumn("is_edited", F.lit(True)), IDENTITY, "left")
     document = F.col("document").withField("text", F.col("new_text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("new_text").cast(docs.schema["n_chars"].dataType))
-    rewritten = joined.withColumn("new_text", F.when(F.col("is_edited"), new_text(F.col("document.text"))))
-    return rewritten.select(F.inline(F.array(F.when(F.col("is_edited"), document).otherwise(F.col("document")))))
+
+    def edit(some: DataFrame) -> DataFrame:
+        joined = lookup(some, edits.withColumn("is_edited", F.lit(True)), IDENTITY, "left")
+        rewritten = joined.withColumn("new_text", F.when(F.col("is_edited"), new_text(F.col("document.text"))))
+        return rewritten.select(F.inline(F.array(F.when(F.col("is_edited"), document).otherwise(F.col("document")))))
+
+    return revised(docs, edits, edit)

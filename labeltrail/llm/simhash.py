@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from labeltrail.llm.documents import IDENTITY, boxed, identity
+from labeltrail.llm.documents import IDENTITY, identity, revised
 from labeltrail.llm.words import map_texts, raw_bytes, split_words
 from labeltrail.operators.joins import lookup
 from labeltrail.operators.network import component_roots
@@ -194,8 +194,14 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each group: that with the smallest id, null last, and only one copy if it is repeated."""
-    order = F.struct(F.isnull("doc_id").alias("has_no_id"), *IDENTITY).alias("order")
-    firsts = _linked(docs, shingle_words, max_distance).groupBy("root").agg(F.min(order).alias("order"))
-    copy_number = F.row_number().over(Window.partitionBy("order").orderBy("text_hash"))
-    once = boxed(docs).select("*", order).withColumn("copy", copy_number).where(F.col("copy") == 1)
-    return once.join(firsts, "order", "left_semi").select("document.*")
+    linked = stage(_linked(docs, shingle_words, max_distance))
+    name = F.concat_ws(":", *IDENTITY).alias("name")
+    first = F.min(F.struct(F.isnull("doc_id"), *IDENTITY, name))["name"]
+    groups = linked.groupBy("root").agg(first.alias("name"), F.count("*").alias("members"))
+    copy_number = F.row_number().over(Window.partitionBy("name").orderBy("text_hash"))
+
+    def keep_firsts(some: DataFrame) -> DataFrame:
+        once = some.select("*", name).withColumn("copy", copy_number).where(F.col("copy") == 1)
+        return once.join(groups, "name", "left_semi").select("document.*")
+
+    return revised(docs, lookup(linked, groups.where("members > 1"), ["root"], "left_semi"), keep_firsts)
