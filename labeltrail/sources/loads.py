@@ -2,14 +2,16 @@
 
 Each load records its bounds and a checksum of all that had arrived by its end. A later run carries
 on from that end. If what had arrived has changed since, it begins with a load that restates it all.
+
+Filters on times without a zone do not reach the Parquet reader, so earlier rows are skipped by file.
 """
 
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +32,35 @@ Arrivals = Mapping[str, str | None]
 
 @dataclass(frozen=True)
 class Load:
-    """What arrived from ``start`` up to but excluding ``end``. Without a start, it replaces all earlier loads."""
+    """What arrived from ``start`` up to but excluding ``end``. Without a start, it replaces all earlier loads.
+
+    It ``exhausts_files`` if they hold no later arrival. Where ``files_after`` is given, its rows lie in
+    files modified after that time. That is not recorded, since it may no longer hold when a load is resumed.
+    """
 
     number: int
     start: datetime | None
     end: datetime
     checksum: int
     files: FileState
+    exhausts_files: bool = False
+    files_after: int | None = None
 
     @property
     def stamp(self) -> str:
         """The load as text, for a table to record."""
-        return json.dumps(asdict(self), default=str)
+        return json.dumps({name: value for name, value in vars(self).items() if name != "files_after"}, default=str)
 
     @classmethod
     def from_stamp(cls, stamp: str) -> "Load":
         """The load that a table recorded."""
-        number, start, end, checksum, files = json.loads(stamp).values()
+        number, start, end, checksum, files, exhausts_files = json.loads(stamp).values()
         bounds = (start and datetime.fromisoformat(start), datetime.fromisoformat(end))
-        return cls(number, *bounds, checksum, FileState(*files))
+        return cls(number, *bounds, checksum, FileState(*files), exhausts_files)
+
+    def unread(self, sources: Sources) -> Sources:
+        """The sources without the files that earlier loads are known to have exhausted."""
+        return sources.added_after(self.files_after)
 
     def new_rows(self, table: DataFrame, time: str = LOAD_TIME) -> DataFrame:
         """The rows of this load."""
@@ -93,9 +105,9 @@ def _checksum(end: datetime | None) -> Column:
     return F.coalesce(F.sum(F.when(_arrived("time", None, end), F.col("hash").cast("decimal(28,0)"))), F.lit(0))
 
 
-def _still_holds(load: Load, sources: Sources, arrivals: Arrivals) -> bool:
+def _still_holds(load: Load, sources: Sources, arrivals: Arrivals, only_added: bool) -> bool:
     """Whether all that had arrived by the load's end is unchanged. If files were only added, only those are read."""
-    if sources.is_files and sources.state(*arrivals, until=load.files.newest) == load.files:
+    if only_added:
         added = _arrival_log(sources.added_after(load.files.newest), arrivals)
         return added.where(_arrived("time", None, load.end)).isEmpty()
     return _arrival_log(sources, arrivals).agg(_checksum(load.end)).first()[0] == load.checksum
@@ -108,15 +120,17 @@ def next_loads(
     ends = [datetime.fromisoformat(str(cutoff)) for cutoff in cutoffs]
     if any(earlier >= later for earlier, later in pairwise(ends)):
         raise ValueError("load cutoffs must be strictly ascending")
-    files, done, start, carried = sources.state(*arrivals), 0, None, 0
+    files, done, start, carried, files_after = sources.state(*arrivals), 0, None, 0, None
     if last:
         done, ends = last.number, [end for end in ends if end > last.end]
-        if _still_holds(last, sources, arrivals):
+        only_added = sources.is_files and sources.state(*arrivals, until=last.files.newest) == last.files
+        if _still_holds(last, sources, arrivals, only_added):
             start, carried = last.end, last.checksum
+            files_after = last.files.newest if only_added and last.exhausts_files else None
         else:
             logger.warning("rows from before %s have changed; load %d restates them all", last.end, done + 1)
             ends.insert(0, last.end)
-    fresh = _arrival_log(sources, arrivals).where(_arrived("time", start, None))
+    fresh = _arrival_log(sources.added_after(files_after), arrivals).where(_arrived("time", start, None))
     latest, *checksums = fresh.agg(F.max("time"), *map(_checksum, [*ends, None])).first()
     reached = ends[-1] if ends else start or datetime.min
     if include_rest and latest is not None and latest >= reached:
@@ -124,6 +138,6 @@ def next_loads(
     elif include_rest and done + len(ends) <= len(cutoffs):
         ends.append(reached)
     return [
-        Load(done + 1 + index, *bounds, carried + int(checksums[index]), files)
-        for index, bounds in enumerate(pairwise([start, *ends]))
+        Load(number, since, end, carried + int(checksum), files, latest is None or latest < end, files_after)
+        for number, (since, end), checksum in zip(count(done + 1), pairwise([start, *ends]), checksums)
     ]

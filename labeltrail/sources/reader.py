@@ -55,9 +55,9 @@ class Sources:
         self.open(*tables)
         return file_state(self.spark, [file for table in tables for file in self[table].inputFiles()], until)
 
-    def added_after(self, time: int) -> "Sources":
-        """The same tables with only the rows of files modified after ``time``, in milliseconds."""
-        return Sources(self.spark, self.location, modified_after=time)
+    def added_after(self, time: int | None) -> "Sources":
+        """The same tables with only the rows of files modified after ``time``, in milliseconds, if one is given."""
+        return self if time is None else Sources(self.spark, self.location, modified_after=time)
 
     def describe(self, *tables: str) -> str:
         """Check the tables and describe their present state, so that a resumed run notices any change.
