@@ -2,7 +2,7 @@
 
 Each stage takes all that the one before it kept. Null and empty texts fail the first stage, repeated
 rows become one in the second, and an empty table passes through. All but the last stage return their
-input's columns. The operators' docstrings say what each does with odd rows when it is run alone.
+input's columns, whatever those are called. A text of any length is processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,42 @@ from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule or come from a source that mostly does."""
+    """Drop the documents that break a rule or come from a source that mostly does.
+
+    Null and empty texts go. A null source is never blocked, a measure at its limit passes, and copies fare alike.
+    """
     return drop_rejected(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    The smallest id stays, null last, and a hash of the text breaks ties. Null and empty texts are in one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage."""
+    """Drop the documents that hold a benchmark passage.
+
+    Null and empty texts stay. Rows with a null or shared id are judged by their own text, so repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in the texts."""
+    """Mask the credentials in the texts.
+
+    Every row stays, and null and empty texts are unchanged. Findings that overlap get one marker.
+    """
     return mask_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts and place their pieces, ids included, in sequences."""
+    """Tokenise the texts and place their pieces, ids included, in sequences.
+
+    Every row is packed, also a repeated one or one with a null id. A null or empty text is just the end token.
+    """
     return piece_summary(pack_documents(docs, default_tokenizer()), "ids")
 
 

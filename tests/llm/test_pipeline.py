@@ -1,5 +1,6 @@
 """The pipeline's stages on planted cases and odd rows, and every job on empty tables. The credential is made up."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -48,6 +49,14 @@ def test_a_stage_alone_copes_with_odd_rows(spark, source, name, rows):
     assert (result.dtypes, len(result.collect())) == (docs.dtypes, rows)
 
 
+def test_the_last_stage_alone_packs_every_odd_row_whole(spark, source):
+    pieces = corpus_pipeline.packing(spark, with_clashing_columns(documents(spark, ODD_ROWS)), source).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(row[0] for row in ODD_ROWS)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert [bytes(piece.ids) for piece in pieces if piece.doc_id in (901, 902)] == [bytes(4)] * 2
+
+
 def test_empty_tables_give_empty_results(spark, supplied, tmp_path):
     for table in ("documents", "pages", "labels", "benchmark"):
         jobs.read_table(spark, supplied, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
