@@ -1,17 +1,19 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-The commonest words are outcomes of their own, and all others share outcomes by their endings. The
-model predicts an outcome's class and then the outcome, from hashed n-gram and skip features on top
-of unigram odds. Words that share an outcome divide it by their exact counts, so every word has a
-probability of its own while the weights stay bounded.
+The whole vocabulary, by falling count, is halved by mass into frequency classes, and those again, down
+to single words. Each choice is predicted from hashed n-gram and skip features of the words before it,
+on top of unigram odds. The weights are a table that grows with the corpus. Tokens are dealt over a
+grid by the two words before them, so that each cell needs just one shard of weights for each feature.
 """
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -19,187 +21,229 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import named
+from labeltrail.functions.rows import named, stack
 from labeltrail.llm.documents import whole_text
-from labeltrail.llm.words import Words, map_texts, small_batches, split_words, strings, struct_array
+from labeltrail.llm.words import small_batches, split_words, strings
 from labeltrail.operators.joins import lookup
-from labeltrail.sources.scratch import stage
+from labeltrail.sources.scratch import Passes, stage
 
-# The token that ends each text; no word is empty.
+# The token that ends each text; no word is empty. Its rank is zero.
 END = ""
 SMOOTHING = 0.5
 
-# There are this many classes, of this many outcomes each. The last outcomes stand for word endings.
-WIDTH = 32
-OUTCOMES = WIDTH * WIDTH
-ENDING_OUTCOMES = 384
-OWN_OUTCOMES = OUTCOMES - ENDING_OUTCOMES
-ENDING_LETTERS = 2
+# The words that each feature looks at: bigram, trigram, and a bigram that skips a word.
+FEATURES = (("last",), ("last", "earlier"), ("earlier",))
+_BIGRAM, _TRIGRAM = 0, 1
 
-# How far back each feature looks: bigram, trigram, and a bigram that skips a word.
-FEATURES = ((1,), (1, 2), (2,))
+# A token's rank, the codes of the two words before it, and the key of its text.
+_EVENT = np.dtype([("rank", "i8"), ("last", "i4"), ("earlier", "i4"), ("key", "i8")])
 
-_TABLES = 2 * len(FEATURES)
 _LONGEST_COMMON_WORD = 32
-_CONTEXTS_PER_STEP = 1024
-_TOKENS_PER_COUNT = 2**21
-_TOKENS_PER_HASH_ROW = 4096
-_TOKENS_PER_TASK = 2**26
-_ROWS_PER_BLOCK = 64
-_BLOCK_WEIGHTS = _ROWS_PER_BLOCK * WIDTH
+_EVENTS_PER_STEP = 2**17
+_SHARD_WEIGHTS = 2**20
+_BLOCK_WEIGHTS = 2**11
+_SHARD_BLOCKS = _SHARD_WEIGHTS // _BLOCK_WEIGHTS
 _BLOCKS_PER_BATCH = 128
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_SCHEMA = "block bigint, values binary"
+_CELL_SCHEMA = f"cell bigint, {_BLOCK_SCHEMA}"
+_RARE_SCHEMA = "token string, last int, earlier int, key bigint"
+_SUMS_SCHEMA = "key bigint, copies double, n_tokens double, n_known double, log_counts double, score double"
+# A task takes a square of cells this wide, which share the shards of their rows and columns.
+_TILE = 2
+# The block number under which events travel beside the weights.
+_EVENTS = -1
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is trained, and what bounds the part of it that is broadcast.
+    """How the model is trained and laid out.
 
-    The corpus is dealt into ``rounds`` shares, each of which gives one update. Hash tables grow with the
-    corpus within ``hash_rows``. At most ``common_words`` counts are broadcast, and the others joined.
+    The corpus is dealt into ``rounds`` shares, each of which gives one update. The grid has a cell for
+    every ``tokens_per_cell`` tokens. At most ``common_words`` ranks are broadcast, and the others joined.
     """
 
     rounds: int = 4
     learning_rate: float = 0.4
     regularisation: float = 1.0
-    hash_rows: tuple[int, int] = (2**12, 2**15)
+    tokens_per_cell: int = 2**22
     common_words: int = 2**20
 
 
 class Lexicon(NamedTuple):
-    """The common words, ``END`` and then by falling count, and the smoothed unigram mass of each outcome."""
+    """The common ``words`` with their ``ranks``, and all ranks as runs, between ``bounds``, of equal ``counts``.
+
+    The first rank is ``END``, and the last stands for any unseen word.
+    """
 
     words: pa.Array
+    ranks: np.ndarray
+    bounds: np.ndarray
     counts: np.ndarray
-    mass: np.ndarray
+
+    @property
+    def mass(self) -> np.ndarray:
+        """The smoothed unigram mass of each run."""
+        return np.diff(self.bounds) * (self.counts + SMOOTHING)
 
 
 class LanguageModel(NamedTuple):
-    """All tokens' ``counts`` as a table, their total and number, and the bounded part of the model."""
+    """Tables of all tokens' ``counts`` and ranks, and of the ``weights`` for a grid of ``side`` by ``side`` cells."""
 
     counts: DataFrame
     tokens: int
     distinct_tokens: int
     lexicon: Lexicon
-    weights: np.ndarray
+    side: int
+    weights: DataFrame
 
 
-class _Tokens(NamedTuple):
-    """The words of some texts, their places in the lexicon or -1, and the outcomes with each text's end put in."""
+def _share(model: LanguageModel) -> Broadcast:
+    """Broadcast the lexicon as plain arrays, which an executor can load without this library."""
+    return model.counts.sparkSession.sparkContext.broadcast(tuple(model.lexicon))
 
-    words: Words
-    ranks: np.ndarray
-    outcomes: np.ndarray
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a pass's shuffle output once its result is stored, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
-def _share(spark: SparkSession, lexicon: Lexicon, weights: np.ndarray) -> Broadcast:
-    """Broadcast the bounded part of the model as plain arrays, which an executor can load without this library."""
-    return spark.sparkContext.broadcast((tuple(lexicon), weights))
 
+def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        words, counts = split_words(pc.ascii_lower(batch["text"])).values.value_counts().flatten()
+        yield pa.record_batch({"token": words, "count": counts})
+        yield pa.record_batch({"token": pa.array([END], words.type), "count": [batch.num_rows]})
 
-def _received(shared: Broadcast) -> tuple[Lexicon, np.ndarray]:
-    fields, weights = shared.value
-    return Lexicon(*fields), weights
 
+def _ranked(counts: DataFrame) -> DataFrame:
+    """The counts with each token's ``rank``: ``END`` first, and then by falling count."""
+    ordered = counts.orderBy(F.col("token") != END, F.desc("count"), "token")
+    placed = stage(ordered.select("*", *named(part=F.spark_partition_id(), place=F.monotonically_increasing_id())))
+    parts = sorted(placed.groupBy("part").agg(F.min("place"), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in parts), initial=0)
+    shifts = {part: start - first for (part, first, _), start in zip(parts, starts, strict=False)}
+    shift = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])[F.col("part")]
+    return placed.select("token", "count", (F.col("place") + shift).alias("rank"))
 
-def _tokenise(texts: pa.Array, lexicon: Lexicon) -> _Tokens:
-    words = split_words(pc.ascii_lower(texts))
-    encoded = words.values.dictionary_encode()
-    ranks = pc.index_in(encoded.dictionary, lexicon.words).fill_null(-1).to_numpy()
-    endings = pc.utf8_slice_codeunits(encoded.dictionary, -ENDING_LETTERS).dictionary_encode()
-    hashes = np.array([zlib.crc32(ending.encode()) for ending in strings(endings.dictionary)], np.int64)
-    by_ending = OWN_OUTCOMES + hashes[endings.indices.to_numpy()] % ENDING_OUTCOMES
-    outcomes = np.where((ranks >= 0) & (ranks < OWN_OUTCOMES), ranks, by_ending)
-    spelling = encoded.indices.to_numpy()
-    return _Tokens(words, ranks[spelling], np.insert(outcomes[spelling], words.bounds[1:], 0))
-
-
-def _grams(outcomes: np.ndarray) -> np.ndarray:
-    """Each outcome and those before it, as the digits of one number with the latest last. Ends precede a text."""
-    earlier = grams = outcomes.astype(np.int64)
-    for distance in range(1, max(map(max, FEATURES)) + 1):
-        earlier = np.roll(earlier, 1) * ((earlier != 0) | (distance == 1))
-        grams = grams + earlier * OUTCOMES**distance
-    return grams
-
-
-def _feature_rows(grams: np.ndarray, level: int, rows_per_table: int) -> np.ndarray:
-    """For each feature and n-gram, the row of weights that applies. The second level also knows the class."""
-    rows = []
-    for table, distances in enumerate(FEATURES, level * len(FEATURES)):
-        key = level * (grams // WIDTH % WIDTH + 1)
-        for distance in distances:
-            key = key * OUTCOMES + grams // OUTCOMES**distance % OUTCOMES
-        rows.append(((key.view(np.uint64) * _MULTIPLIER >> 32) * rows_per_table >> 32) + table * rows_per_table)
-    return np.array(rows, np.int64)
-
-
-class _Softmax(NamedTuple):
-    """The ``chances`` in some distinct contexts, their feature ``rows``, and the n-``grams`` that have them.
-
-    Each of those n-grams has the number of its ``context`` and the class or member that ``came`` in it.
-    """
 
-    grams: slice
-    context: np.ndarray
-    came: np.ndarray
-    rows: np.ndarray
-    chances: np.ndarray
-
-
-def _softmaxes(grams: np.ndarray, mass: np.ndarray, weights: np.ndarray) -> Iterator[_Softmax]:
-    """Evaluate both levels for sorted n-grams, once per distinct context and a few contexts at a time."""
-    in_class = mass.reshape(WIDTH, WIDTH).astype(np.float32)
-    for level, events in enumerate((grams // WIDTH, grams)):
-        is_first = np.diff(events // WIDTH, prepend=-1) != 0
-        firsts, context = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-        rows, bounds = _feature_rows(grams[firsts], level, len(weights) // _TABLES), np.append(firsts, len(grams))
-        for start in range(0, len(firsts), _CONTEXTS_PER_STEP):
-            stop = min(start + _CONTEXTS_PER_STEP, len(firsts))
-            some, active = slice(bounds[start], bounds[stop]), rows[:, start:stop]
-            chances = np.exp(weights.take(active, axis=0).sum(0))
-            chances *= in_class[grams[firsts[start:stop]] // WIDTH % WIDTH] if level else in_class.sum(1)
-            chances /= np.einsum("ij->i", chances)[:, None]
-            yield _Softmax(some, context[some] - start, events[some] % WIDTH, active, chances)
-
-
-def context_gains(outcomes: np.ndarray, mass: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each token, log10 of its outcome's probability in context over that outcome's unigram mass."""
-    grams, gram_of_token = np.unique(_grams(outcomes), return_inverse=True)
-    gains = -np.log10(mass)[grams % OUTCOMES]
-    for step in _softmaxes(grams, mass, weights):
-        gains[step.grams] += np.log10(step.chances[step.context, step.came])
-    return gains[gram_of_token]
+def _lexicon(counts: DataFrame, tokens: int, common_words: int) -> Lexicon:
+    words = counts.where(F.col("token") != END)
+    is_common = (F.col("count") >= tokens / common_words) & (F.octet_length("token") <= _LONGEST_COMMON_WORD)
+    common = words.where(is_common).toArrow()
+    # There are fewer different counts than the square root of twice the tokens.
+    runs = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    ends = tokens - sum(count * size for count, size in runs)
+    frequencies, sizes = np.array([(ends, 1), *runs, (0, 1)]).T
+    bounds = np.append(0, np.cumsum(sizes))
+    return Lexicon(common["token"].cast(pa.string()).combine_chunks(), common["rank"].to_numpy(), bounds, frequencies)
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokenise(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[np.ndarray, pa.Array]:
+    """An event for each token, and the words that are not in the lexicon, whose ranks are yet to be joined.
+
+    A common word's code is its rank, and any other's a negative hash of the whole word. Ends precede a text.
+    """
+    words = split_words(pc.ascii_lower(batch["text"]))
+    encoded = words.values.dictionary_encode()
+    ranks = np.append(lexicon.ranks, -1)[pc.index_in(encoded.dictionary, lexicon.words).fill_null(-1).to_numpy()]
+    rare = strings(encoded.dictionary.filter(ranks < 0).cast(pa.large_binary()))
+    ranks[ranks < 0] = ~(np.fromiter(map(zlib.crc32, rare), np.int64, len(rare)) >> 1)
+    codes = ranks.astype(np.int32).take(encoded.indices.to_numpy())
+    events = np.empty(len(codes) + batch.num_rows, _EVENT)
+    tokens = np.insert(codes, words.bounds[1:], 0)
+    events["rank"] = tokens
+    events["last"] = last = np.roll(tokens, 1)
+    events["earlier"] = np.roll(last, 1) * (last != 0)
+    events["key"] = np.repeat(batch["key"].to_numpy(), words.counts + 1)
+    return events, words.values.filter(codes < 0)
+
+
+def _hash(*columns: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each row of some integer columns."""
+    mixed = np.uint64(1)
+    for column in columns:
+        mixed = (mixed + column.astype(np.uint64)) * _MULTIPLIER
+        mixed = (mixed ^ mixed >> 32) * _MULTIPLIER
+    return (mixed >> 32).view(np.int64)
+
+
+def _deal(events: np.ndarray, side: int) -> Iterator[pa.RecordBatch]:
+    """One row for each cell that has events. Like bytes are put together, so that they compress."""
+    cells = _hash(events["last"]) % side * side + _hash(events["earlier"]) % side
+    order = np.argsort(cells.astype(np.min_scalar_type(side**2)), kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    if len(events):
+        parts = np.split(events.view(np.uint8).reshape(len(events), -1).take(order, axis=0), firsts[1:])
+        packed = [len(part).to_bytes(4) + pa.compress(part.T.ravel(), "zstd", asbytes=True) for part in parts]
+        yield pa.record_batch({"cell": cells[order[firsts]], "block": [_EVENTS] * len(parts), "values": packed})
+
+
+def _unpack(packed: pa.Buffer) -> np.ndarray:
+    """The bytes of some dealt events, a row for each."""
+    planes = pa.decompress(packed[4:], int.from_bytes(packed[:4].to_pybytes()) * _EVENT.itemsize, "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(_EVENT.itemsize, -1).T.copy()
+
+
+def _deal_common(batches: Iterable[pa.RecordBatch], shared: Broadcast, side: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        words, counts = split_words(pc.ascii_lower(batch["text"])).values.value_counts().flatten()
-        yield pa.record_batch({"token": words, "count": counts})
-        yield pa.record_batch({"token": pa.array([END], words.type), "count": [batch.num_rows]})
+        events, _ = _tokenise(batch, Lexicon(*shared.value))
+        yield from _deal(events.compress(events["rank"] >= 0), side)
 
 
-def _lexicon(counts: DataFrame, tokens: int, common_words: int) -> Lexicon:
-    token = F.col("token")
-    is_common = (F.col("count") >= tokens / common_words) & (F.octet_length(token) <= _LONGEST_COMMON_WORD)
-    common = counts.where(is_common & (token != END)).toArrow()
-    common = common.sort_by([("count", "descending"), ("token", "ascending")])
-    words = pa.concat_arrays([pa.array([END]), *common["token"].cast(pa.string()).chunks])
-    own = words[:OWN_OUTCOMES].to_pylist()
-    ending = OWN_OUTCOMES + F.crc32(F.right(token, F.lit(ENDING_LETTERS))) % ENDING_OUTCOMES
-    shared = counts.where(~token.isin(own[1:])).groupBy(F.when(token == END, 0).otherwise(ending))
-    # Each ending also stands for the unseen words that have it. Outcomes without a word are all but impossible.
-    mass = np.full(OUTCOMES, SMOOTHING)
-    mass[len(own) : OWN_OUTCOMES] = 1e-12
-    for outcome, total in shared.agg(F.sum(F.col("count") + F.when(token == END, 0).otherwise(SMOOTHING))).collect():
-        mass[outcome] += total
-    frequencies = np.concatenate([[mass[0] - SMOOTHING], common["count"].to_numpy()])
-    mass[: len(own)] = frequencies[: len(own)] + SMOOTHING
-    return Lexicon(words, frequencies, mass)
+def _list_rare(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        events, words = _tokenise(batch, Lexicon(*shared.value))
+        rare = events.compress(events["rank"] < 0)
+        yield pa.record_batch({"token": words} | {name: rare[name].copy() for name in _EVENT.names[1:]})
+
+
+def _deal_rare(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        events = np.empty(batch.num_rows, _EVENT)
+        for name in _EVENT.names:
+            events[name] = batch[name].to_numpy()
+        yield from _deal(events, side)
+
+
+def _text_key() -> Column:
+    return F.xxhash64("doc_id", whole_text()).alias("key")
+
+
+def _shards(cell: int, side: int) -> list[int]:
+    """Each feature's shard for a cell: that of its row, its own, and that of its column."""
+    return [place * len(FEATURES) + feature for feature, place in enumerate((cell // side, cell, cell % side))]
+
+
+def _grid(docs: DataFrame, share: int, shares: int, model: LanguageModel, shared: Broadcast) -> DataFrame:
+    """A partition for each tile, with the weights that it needs and then its events from one share of the texts."""
+    side, unseen = model.side, int(model.lexicon.bounds[-2])
+    texts = docs.select(_text_key(), whole_text().alias("text")).where(F.pmod("key", F.lit(shares)) == share)
+    rare = lookup(texts.mapInArrow(partial(_list_rare, shared=shared), _RARE_SCHEMA), model.counts, ["token"], "left")
+    shard = F.floor(F.col("block") / _SHARD_BLOCKS)
+    feature, place = shard % len(FEATURES), F.floor(shard / len(FEATURES))
+    cells = (
+        F.when(feature == _BIGRAM, F.sequence(place * side, place * side + side - 1, F.lit(_TILE)))
+        .when(feature == _TRIGRAM, F.array(place))
+        .otherwise(F.sequence(place, place + side * (side - 1), F.lit(side * _TILE)))
+    )
+    dealt = stack(
+        texts.mapInArrow(partial(_deal_common, shared=shared, side=side), _CELL_SCHEMA),
+        rare.select(*_EVENT.names).fillna(unseen, ["rank"]).mapInArrow(partial(_deal_rare, side=side), _CELL_SCHEMA),
+        model.weights.select(F.explode(cells).alias("cell"), "block", "values"),
+    )
+    across = math.ceil(side / _TILE)
+    tile = F.floor(F.col("cell") / (side * _TILE)) * across + F.floor(F.col("cell") % side / _TILE)
+    return dealt.repartitionById(across**2, tile.cast("int")).sortWithinPartitions(F.desc("block"), "cell")
 
 
 def _as_batches(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -214,55 +258,122 @@ def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndar
             yield block, np.frombuffer(packed.as_buffer(), np.float32)
 
 
-def _counted_grams(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct n-grams of one stretch of text after another, and their counts."""
-    held: list[np.ndarray] = []
-    for batch in small_batches(batches):
-        held.append(_grams(_tokenise(batch["text"], lexicon).outcomes))
-        if sum(map(len, held)) >= _TOKENS_PER_COUNT:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held = []
+def _unread_shards() -> defaultdict[int, np.ndarray]:
+    return defaultdict(partial(np.zeros, _SHARD_WEIGHTS, np.float32))
+
+
+def _read_tile(batches: Iterable[pa.RecordBatch], weights: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Fill in a tile's ``weights``, by shard, and then give its cells' events a stretch at a time."""
+    held, size, current = [], 0, 0
+    for batch in batches:
+        rows = zip(batch["cell"].to_pylist(), batch["block"].to_pylist(), batch["values"], strict=True)
+        for cell, block, packed in rows:
+            if block != _EVENTS:
+                blocks = weights[block // _SHARD_BLOCKS].reshape(_SHARD_BLOCKS, -1)
+                blocks[block % _SHARD_BLOCKS] = np.frombuffer(packed.as_buffer(), np.float32)
+                continue
+            if held and (cell != current or size >= _EVENTS_PER_STEP):
+                yield current, np.concatenate(held).view(_EVENT).ravel()
+                held, size = [], 0
+            held.append(_unpack(packed.as_buffer()))
+            size, current = size + len(held[-1]), cell
     if held:
-        yield np.unique(np.concatenate(held), return_counts=True)
-
-
-def _gather_statistics(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """How often each weight's event was observed and was expected in a task's texts."""
-    lexicon, weights = _received(shared)
-    observed, expected = sums = np.zeros((2, weights.size))
-    for grams, counts in _counted_grams(batches, lexicon):
-        for step in _softmaxes(grams, lexicon.mass, weights):
-            times = counts[step.grams].astype(np.float64)
-            shares = (step.chances * np.bincount(step.context, times)[:, None]).ravel()
-            for firsts in WIDTH * step.rows:
-                np.add.at(observed, firsts[step.context] + step.came, times)
-                np.add.at(expected, (firsts[:, None] + np.arange(WIDTH)).ravel(), shares)
-    blocks = sums.reshape(2, -1, _BLOCK_WEIGHTS)
-    yield from _as_batches((block, blocks[:, block]) for block in np.flatnonzero(blocks[0].any(axis=1)).tolist())
-
-
-def _step_blocks(batches: Iterable[pa.RecordBatch], shared: Broadcast, training: Training) -> Iterator[pa.RecordBatch]:
-    """Add up each block's statistics, and move its weights along the penalised gradient, scaled by the curvature."""
-    for block, parts in groupby(_as_blocks(batches), itemgetter(0)):
-        observed, expected = sum(values.astype(np.float64) for _, values in parts).reshape(2, -1)
-        weights = _received(shared)[1].reshape(-1, _BLOCK_WEIGHTS)[block]
-        gradient = observed - expected - training.regularisation / training.rounds * weights
-        step = training.learning_rate * gradient / ((observed + expected) / 2 + training.regularisation)
-        yield from _as_batches([(block, weights + step)])
-
-
-def _update(weights: np.ndarray, texts: DataFrame, lexicon: Lexicon, training: Training) -> None:
-    """Take one step on ``texts``, in place. Only the new weights come back from the executors."""
-    shared = _share(texts.sparkSession, lexicon, weights)
-    stepped = (
-        texts.mapInArrow(partial(_gather_statistics, shared=shared), _BLOCK_SCHEMA)
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(partial(_step_blocks, shared=shared, training=training), _BLOCK_SCHEMA)
-    )
-    for block, packed in stepped.collect():
-        weights.reshape(-1, _BLOCK_WEIGHTS)[block] = np.frombuffer(packed, np.float32)
-    shared.destroy()
+        yield current, np.concatenate(held).view(_EVENT).ravel()
+
+
+def _grams(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The events' n-grams in order of rank, with repeats merged, and the number of each event's n-gram."""
+    order = np.argsort(events["rank"] << 24 | _hash(events["last"], events["earlier"]) >> 8)
+    is_first = np.arange(len(events)) == 0
+    for name in ("rank", "last", "earlier"):
+        is_first[1:] |= np.diff(events[name][order]) != 0
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_first) - 1
+    return events.take(order[is_first]), numbers
+
+
+class _Choices(NamedTuple):
+    """One level of classes: the n-``grams`` that reach it, their weights' ``slots``, and the half that each went to.
+
+    ``sign`` is 1 for the rarer half and -1 for the other, and ``log_odds`` are those of the half that came.
+    """
+
+    grams: np.ndarray
+    slots: np.ndarray
+    sign: np.ndarray
+    log_odds: np.ndarray
+
+
+def _choices(grams: np.ndarray, lexicon: Lexicon, weights: Sequence[np.ndarray]) -> Iterator[_Choices]:
+    """Follow n-grams, in order of rank, from the whole vocabulary down to their words. A class is a range of ranks."""
+    bounds, mass = lexicon.bounds.astype(np.float64), np.append(0, np.cumsum(lexicon.mass))
+    active, ranks = np.arange(len(grams)), grams["rank"].copy()
+    contexts = np.array([_hash(*(grams[name] for name in names)) for names in FEATURES])
+    low, high, sizes = lexicon.bounds[:1], lexicon.bounds[-1:], np.array([len(grams)])
+    while len(low):
+        below, above = np.interp(low, bounds, mass), np.interp(high, bounds, mass)
+        middle = np.clip(np.rint(np.interp((below + above) / 2, mass, bounds)).astype(np.int64), low + 1, high - 1)
+        between = np.interp(middle, bounds, mass)
+        slots = contexts + np.repeat(_hash(middle), sizes)
+        slots &= _SHARD_WEIGHTS - 1
+        log_odds = np.repeat(np.log((above - between) / (between - below)).astype(np.float32), sizes)
+        for shard, places in zip(weights, slots, strict=True):
+            log_odds += shard.take(places)
+        commoner = np.searchsorted(ranks, middle) - active[np.cumsum(sizes) - sizes]
+        low, high = np.column_stack([low, middle]).ravel(), np.column_stack([middle, high]).ravel()
+        sizes = np.column_stack([commoner, sizes - commoner]).ravel()
+        sign = np.repeat(np.tile(np.float32([-1, 1]), len(middle)), sizes)
+        yield _Choices(active, slots, sign, sign * log_odds)
+        is_open = (high - low > 1) & (sizes > 0)
+        if sizes[~is_open].any():
+            going_on = np.flatnonzero(np.repeat(is_open, sizes))
+            active, contexts = active[going_on], contexts.take(going_on, axis=1)
+        low, high, sizes = low[is_open], high[is_open], sizes[is_open]
+
+
+def _stepped(weights: np.ndarray, sums: np.ndarray, training: Training) -> np.ndarray:
+    """The weights moved along the penalised gradient, scaled by the curvature."""
+    commoner, rarer = sums[::2], sums[1::2]
+    gradient = rarer - commoner - training.regularisation / training.rounds * weights
+    return weights + training.learning_rate * gradient / ((rarer + commoner) / 2 + training.regularisation)
+
+
+def _gather_statistics(
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, side: int, training: Training
+) -> Iterator[pa.RecordBatch]:
+    """Two sums for each weight of a tile: how unexpected the commoner half was when it came, and the rarer.
+
+    No other tile adds to its trigram shards, so for those it gives the new weights instead.
+    """
+    weights, sums = _unread_shards(), defaultdict(partial(np.zeros, 2 * _SHARD_WEIGHTS))
+    for cell, events in _read_tile(batches, weights):
+        grams, numbers = _grams(events)
+        shards, times = _shards(cell, side), np.bincount(numbers).astype(np.float64)
+        for step in _choices(grams, Lexicon(*shared.value), [weights[shard] for shard in shards]):
+            surprise = times[step.grams] / (1 + np.exp(step.log_odds))
+            for shard, places in zip(shards, 2 * step.slots + (step.sign > 0), strict=True):
+                np.add.at(sums[shard], places, surprise)
+    for shard, old in weights.items():
+        values = sums.pop(shard, np.zeros(2 * _SHARD_WEIGHTS)).astype(np.float32)
+        if shard % len(FEATURES) == _TRIGRAM:
+            values = _stepped(old, values, training)
+        blocks = enumerate(values.reshape(_SHARD_BLOCKS, -1), shard * _SHARD_BLOCKS)
+        yield from _as_batches((block, part) for block, part in blocks if part.any())
+
+
+def _step_blocks(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """Add up each block's statistics and move its weights, unless a tile has already done so."""
+
+    def moved(block: int, parts: Iterator[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
+        if block // _SHARD_BLOCKS % len(FEATURES) == _TRIGRAM:
+            return next(parts)
+        weights, sums = np.zeros(_BLOCK_WEIGHTS), np.zeros(2 * _BLOCK_WEIGHTS)
+        for _, values in parts:
+            total = weights if len(values) == _BLOCK_WEIGHTS else sums
+            total += values
+        return block, _stepped(weights, sums, training)
+
+    return _as_batches(moved(block, parts) for block, parts in groupby(_as_blocks(batches), itemgetter(0)))
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -271,59 +382,71 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     Gradients are summed before each update, so partitioning affects the model only through
     rounding. Repeated rows count each time, and a null or empty text is just an end.
     """
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.rounds))
-    counted = docs.select(whole_text().alias("text")).mapInArrow(_count_tokens, "token string, count bigint")
-    counts = stage(counted.groupBy("token").agg(F.sum("count").alias("count")))
-    tokens, distinct_tokens = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    lexicon = _lexicon(counts, tokens, training.common_words)
-    blocks = math.ceil(np.clip(tokens / _TOKENS_PER_HASH_ROW, *training.hash_rows) / _ROWS_PER_BLOCK)
-    weights = np.zeros((_TABLES * blocks * _ROWS_PER_BLOCK, WIDTH), np.float32)
-    # Every task sends sums for the whole model, so tasks are merged until each has plenty of text.
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // (training.rounds * _TOKENS_PER_TASK))
-    for number in range(training.rounds):
-        texts = docs.where(share == number).select(whole_text().alias("text"))
-        _update(weights, texts.coalesce(tasks), lexicon, training)
-    return LanguageModel(counts, tokens, distinct_tokens, lexicon, weights)
-
-
-def _score(texts: pa.Array, shared: Broadcast) -> pa.Array:
-    """All of a text's score that needs no count beyond the lexicon, and the words that do."""
-    lexicon, weights = _received(shared)
-    words, ranks, outcomes = _tokenise(texts, lexicon)
-    is_common, end_count = ranks >= 0, lexicon.counts[0]
-    per_text = partial(np.bincount, minlength=len(texts))
-    log_counts = per_text(words.text_index[is_common], np.log10(lexicon.counts[ranks[is_common]] + SMOOTHING))
-    rare_bounds = np.searchsorted(words.text_index[~is_common], np.arange(len(texts) + 1)).astype(np.int32)
-    return struct_array(
-        n_tokens=words.counts + 1,
-        n_common=per_text(words.text_index[is_common]) + (end_count > 0),
-        log_counts=log_counts + math.log10(end_count + SMOOTHING) + np.diff(rare_bounds) * math.log10(SMOOTHING),
-        gain=np.add.reduceat(context_gains(outcomes, lexicon.mass, weights), words.bounds[:-1] + np.arange(len(texts))),
-        rare=pa.ListArray.from_arrays(rare_bounds, words.values.filter(~is_common)),
-    )
+    spark = docs.sparkSession
+    with _releasing_shuffles(spark):
+        counted = docs.select(whole_text().alias("text")).mapInArrow(_count_tokens, "token string, count bigint")
+        counts = _ranked(counted.groupBy("token").agg(F.sum("count").alias("count")))
+        tokens, distinct_tokens = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        lexicon = _lexicon(counts, tokens, training.common_words)
+        side = max(1, math.ceil(math.sqrt(tokens / training.tokens_per_cell)))
+        untrained = spark.createDataFrame([], _BLOCK_SCHEMA).limit(0)
+        model = LanguageModel(counts, tokens, distinct_tokens, lexicon, side, untrained)
+        shared, passes = _share(model), Passes()
+        for number in range(training.rounds):
+            stepped = (
+                _grid(docs, number, training.rounds, model, shared)
+                .mapInArrow(partial(_gather_statistics, shared=shared, side=side, training=training), _BLOCK_SCHEMA)
+                .union(model.weights.where(F.floor(F.col("block") / _SHARD_BLOCKS) % len(FEATURES) != _TRIGRAM))
+                .repartition(side**2, "block")
+                .sortWithinPartitions("block")
+                .mapInArrow(partial(_step_blocks, training=training), _BLOCK_SCHEMA)
+            )
+            model = model._replace(weights=passes.stage(stepped))
+    return model
+
+
+def _score(batches: Iterable[pa.RecordBatch], shared: Broadcast, side: int) -> Iterator[pa.RecordBatch]:
+    """What a tile's events add to each text's figures. Each copy of a text has one end."""
+    lexicon, weights = Lexicon(*shared.value), _unread_shards()
+    for cell, events in _read_tile(batches, weights):
+        grams, numbers = _grams(events)
+        losses = np.zeros(len(grams))
+        for step in _choices(grams, lexicon, [weights[shard] for shard in _shards(cell, side)]):
+            loss = np.log(1 + np.exp(-np.abs(step.log_odds))) - np.minimum(step.log_odds, 0)
+            np.add.at(losses, step.grams, loss.astype(np.float64))
+        counts = lexicon.counts[np.searchsorted(lexicon.bounds, grams["rank"], "right") - 1]
+        figures = {
+            "copies": events["rank"] == 0,
+            "n_tokens": np.ones(len(events)),
+            "n_known": counts[numbers] > 0,
+            "log_counts": np.log10(counts + SMOOTHING)[numbers],
+            "score": -losses[numbers] / math.log(10),
+        }
+        keys, text = np.unique(events["key"], return_inverse=True)
+        yield pa.record_batch({"key": keys} | {name: np.bincount(text, values) for name, values in figures.items()})
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``score``, the model's log10 probability of its text, and ``base_score``, that of smoothed unigrams.
 
     ``n_tokens`` includes the end, so it is one for a null or empty text, and ``n_known`` counts the
-    tokens seen in training. Equal texts tie. A model trained on nothing still gives finite scores.
+    tokens seen in training. Equal texts tie, up to rounding. A model trained on nothing still gives finite scores.
     """
-    shared = _share(docs.sparkSession, model.lexicon, model.weights)
-    schema = "n_tokens bigint, n_common bigint, log_counts double, gain double, rare array<string>"
-    parts = docs.select("doc_id", map_texts(partial(_score, shared=shared), schema).alias("parts"))
-    scored = stage(parts.select("doc_id", "parts.*", F.monotonically_increasing_id().alias("row")))
-    # Rare words were scored as unseen; those that the counts know earn the difference.
-    known = (
-        lookup(scored.select("row", F.explode("rare").alias("token")), model.counts, ["token"])
-        .groupBy("row")
-        .agg(*named(n_rare=F.count("*"), credit=F.sum(F.log10(F.col("count") / SMOOTHING + 1))))
-    )
-    log_counts = F.col("log_counts") + F.col("credit")
+
+    def per_copy(name: str) -> Column:
+        return F.sum(name) / F.sum("copies")
+
+    # A large corpus is scored a share at a time, so that its events are never all on disk at once.
+    shared, shares = _share(model), min(model.side, 3)
     log_total = math.log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
     results = named(
-        n_known=F.col("n_common") + F.col("n_rare"),
-        base_score=log_counts - F.col("n_tokens") * log_total,
-        score=log_counts + F.col("gain"),
+        n_tokens=per_copy("n_tokens").cast("bigint"),
+        n_known=per_copy("n_known").cast("bigint"),
+        base_score=per_copy("log_counts") - per_copy("n_tokens") * log_total,
+        score=per_copy("score"),
     )
-    return scored.join(known, "row", "left").fillna(0, ["n_rare", "credit"]).select("doc_id", "n_tokens", *results)
+    with _releasing_shuffles(docs.sparkSession):
+        grids = (_grid(docs, share, shares, model, shared) for share in range(shares))
+        sums = (grid.mapInArrow(partial(_score, shared=shared, side=model.side), _SUMS_SCHEMA) for grid in grids)
+        scored = stack(*(stage(parts.groupBy("key").agg(*results)) for parts in sums))
+    return lookup(docs.select("doc_id", _text_key()), scored, ["key"]).drop("key")

@@ -19,6 +19,23 @@ def agreeing_text(seed):
     return " ".join(f"open{(kind := draw.randrange(8))} noise{draw.randrange(200)} close{kind}" for _ in range(40))
 
 
+def weights_of(model):
+    """The weights of a model with one cell, a row for each feature."""
+    weights = np.zeros((len(maxent.FEATURES), maxent._SHARD_WEIGHTS), np.float32)
+    for block, packed in model.weights.collect():
+        weights.reshape(-1, maxent._BLOCK_WEIGHTS)[block] = np.frombuffer(packed, np.float32)
+    return weights
+
+
+def total_chance_of_sequels(model):
+    """The chances of every token, and of an unseen word, after one pair of words."""
+    events = np.array([(rank, 40, 3, 0) for rank in range(model.distinct_tokens + 1)], maxent._EVENT)
+    chances = np.ones(len(events))
+    for step in maxent._choices(events, model.lexicon, weights_of(model)):
+        chances[step.grams] /= 1 + np.exp(-step.log_odds)
+    return chances.sum()
+
+
 @pytest.mark.parametrize("common_words", [50, 2**20])
 def test_base_scores_equal_plain_counts(spark, common_words):
     training = [(number, f"{agreeing_text(number)} {prose(number % 7)}", "site") for number in range(30)] + ODD_ROWS
@@ -32,7 +49,7 @@ def test_base_scores_equal_plain_counts(spark, common_words):
     model = train_language_model(with_clashing_columns(documents(spark, training)), settings)
     found = score_texts(with_clashing_columns(documents(spark, rows)), model).collect()
     assert model.tokens == counts.total()
-    assert model.lexicon.mass.sum() == pytest.approx(total + 0.5 * (maxent.ENDING_OUTCOMES - 1))
+    assert model.lexicon.mass.sum() == pytest.approx(total)
     assert_same_rows([row[:4] for row in found], expected)
     assert all(-math.inf < row.score < 0 for row in found)
 
@@ -43,10 +60,28 @@ def test_skip_features_are_learned_and_probabilities_add_up(spark):
     probes = documents(spark, {1: agreeing_text(1000), 2: agreeing_text(1000).replace("close1", "close2")})
     right, wrong = score_texts(probes, model).orderBy("doc_id").collect()
     assert right.score > wrong.score + 3 and right.score > right.base_score + 50
-    every_sequel = np.column_stack([np.full(1024, 3), np.full(1024, 40), np.arange(1024)]).ravel()
-    gains = maxent.context_gains(np.append(every_sequel, 0), model.lexicon.mass, model.weights)[2::3]
-    assert (10**gains * model.lexicon.mass).sum() == pytest.approx(1, abs=1e-5)
-    assert np.allclose(train_language_model(docs.repartition(3)).weights, model.weights, atol=1e-4)
+    assert total_chance_of_sequels(model) == pytest.approx(1, abs=1e-5)
+    assert np.allclose(weights_of(train_language_model(docs.repartition(3))), weights_of(model), atol=1e-4)
+
+
+@pytest.mark.parametrize("settings", [Training(), Training(tokens_per_cell=10_000, common_words=50)])
+def test_phrases_of_infrequent_words_with_one_ending_are_learned(spark, settings):
+    # Made-up words, all with the same ending. Those probed are not among the commonest thousand.
+    texts = [" ".join(f"a{n}ing b{n}ing gap{copy} c{n}ing" for n in range(1000, 2100)) for copy in range(16)]
+    model = train_language_model(documents(spark, enumerate(texts)), settings)
+    phrases = ["a2050ing b2050ing", "b2050ing unseen c2050ing"]
+    scrambles = ["a2050ing b2070ing", "b2050ing unseen c2070ing", "a2070ing b2050ing", "b2070ing unseen c2050ing"]
+    scored = score_texts(documents(spark, enumerate(phrases + scrambles)), model).orderBy("doc_id").collect()
+    for right, wrong in zip(scored[:2] * 2, scored[2:], strict=True):
+        assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 0.5
+
+
+def test_weights_grow_with_the_corpus(spark):
+    settings = Training(rounds=1, tokens_per_cell=2_000)
+    corpora = (documents(spark, {n: prose(n) for n in range(size)}) for size in (0, 20, 200))
+    empty, small, large = (train_language_model(docs, settings) for docs in corpora)
+    assert large.weights.count() >= 4 * small.weights.count() > 0
+    assert math.isfinite(score_texts(documents(spark, {1: prose(1)}), empty).first().score)
 
 
 def test_a_text_is_scored_without_regard_to_its_neighbours(spark):
