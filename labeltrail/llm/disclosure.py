@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
 from labeltrail.llm.documents import IDENTITY, edited, identity, whole_text
-from labeltrail.llm.spans import bind, find, merge, rewrite, with_excerpts
-from labeltrail.operators.joins import lookup
+from labeltrail.llm.spans import bind, find, merge, rewrite, running, with_excerpts
+from labeltrail.operators.joins import lookup, sieve
 from labeltrail.sources.scratch import stage
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -45,15 +45,15 @@ class Policy:
     The two co-occur where the term lies within ``context_chars`` of the entity. Chance meetings are
     ruled out by asking for ``min_contexts`` documents and as many different contexts, so copies of
     one text prove nothing. A term that carries ``max_disclosure`` of the entity's information is
-    replaced by ``generalise(term)``, or removed if that discloses too. This is done in documents
-    that hold personal data, or with ``everywhere`` in all.
+    replaced by ``generalise(term)``, or removed if that discloses too. This is done in all documents,
+    or without ``everywhere`` only in those that hold personal data.
     """
 
     context_chars: int = 80
     min_contexts: int = 3
     max_disclosure: float = 0.9
     generalise: Callable[[Column], Column] = truncate
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def _digits(value: Column) -> Column:
@@ -79,11 +79,14 @@ def find_personal_data(text: Column) -> Column:
     )
 
 
+def _spellings(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_TERM_CHARACTER}+"), 0))
+
+
 def _terms(text: Column, policy: Policy) -> Column:
     """The distinct terms of a text and their generalisations, which are assessed like terms."""
-    spelt = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_TERM_CHARACTER}+"), 0))
     return bind(
-        F.transform(spelt, lambda term: F.lower(term)),
+        F.transform(_spellings(text), lambda term: F.lower(term)),
         lambda terms: F.array_union(terms, F.transform(terms, lambda term: policy.generalise(term))),
     )
 
@@ -150,19 +153,46 @@ def _disclosing_terms(docs: DataFrame, scanned: DataFrame, policy: Policy) -> Da
     return broadened.select("term", "disclosure", F.coalesce("removal", "broader", F.lit(REMOVED)).alias("replacement"))
 
 
+def _occurrences(scanned: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every ``span`` of one of the ``terms``. Only documents that hold such a term are searched for places."""
+
+    def entry(term: Column, span: Column, risk: Column) -> Column:
+        return F.struct(*named(term=term, span=span, risk=risk))
+
+    def of_held_terms(ordered: Column) -> Column:
+        def rated(row: Column, head: Column) -> Column:
+            return row.withField("risk", F.when(row["term"] == ordered[head]["term"], ordered[head]["risk"]))
+
+        # A held term sorts just before its spans, so no span is compared with all of a document's terms.
+        heads = running(F.transform(ordered, lambda row, at: F.when(row["span"].isNull(), at).otherwise(0)), F.greatest)
+        return F.filter(F.zip_with(ordered, heads, rated), lambda row: row.span.isNotNull() & row.risk.isNotNull())
+
+    spelt = scanned.select("document", F.explode(_spellings(F.col("blanked"))).alias("term"))
+    held = entry(F.col("term"), F.lit(None), F.struct("replacement", "disclosure"))
+    hits = stage(
+        lookup(sieve(spelt.withColumn("term", F.lower("term")), terms, ["term"])[0], terms, ["term"])
+        .groupBy("document")
+        .agg(F.collect_set(held).alias("held"))
+    )
+    spans = F.transform(
+        find(F.col("blanked"), TERM, f"{_TERM_CHARACTER}+"),
+        lambda span: entry(F.lower(span["value"]), span.dropFields("value"), F.lit(None)),
+    )
+    return (
+        lookup(sieve(scanned, hits, ["document"])[0], hits, ["document"])
+        .select(*IDENTITY, F.inline(bind(F.sort_array(F.concat("held", spans)), of_held_terms)))
+        .select(*IDENTITY, "span", "risk.*")
+    )
+
+
 def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     def finding(span: Column, replacement: Column, disclosure: Column) -> Column:
         place = {name: span[name] for name in ("start", "end", "kind")}
         return F.struct(*named(**place, replacement=replacement, disclosure=disclosure))
 
     scanned = _scan(docs, policy)
-    occurrences = (
-        scanned.where(F.isnotnull("blanked"))
-        .select(*IDENTITY, F.explode(find(F.col("blanked"), TERM, f"{_TERM_CHARACTER}+")).alias("span"))
-        .select(*IDENTITY, *named(span=F.col("span").dropFields("value"), term=F.lower("span.value")))
-    )
     added = (
-        lookup(occurrences, stage(_disclosing_terms(docs, scanned, policy)), ["term"])
+        _occurrences(scanned, stage(_disclosing_terms(docs, scanned, policy)))
         .groupBy(*IDENTITY)
         .agg(F.collect_set(finding(F.col("span"), F.col("replacement"), F.col("disclosure"))).alias("added"))
     )

@@ -66,7 +66,14 @@ def test_disclosure_is_mutual_information_over_information(spark, rows):
     expected = [("term", "v*", of_name), ("term", "[REMOVED]", 1), ("email", "[EMAIL]", 1)]
     assert [span[2:] for span in found[1]] == expected
     assert [span.kind for span in found[10]] == ["ip"]
-    assert not any(findings for doc_id, findings in found.items() if doc_id >= 20)
+    assert [tuple(span) for span in found[20]] == [(0, 11, "term", "v*", of_name)]
+    assert not any(findings for doc_id, findings in found.items() if doc_id > 20)
+
+
+def test_the_job_finds_a_disclosing_term_where_it_stands_alone(spark, rows, tmp_path):
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = {row.doc_id: row.spans for row in jobs.personal_data_findings(spark, tmp_path).collect()}
+    assert spans[20] == "term:0:11"
 
 
 @pytest.mark.parametrize(("everywhere", "alone"), [(False, "VANTONGEREN spoke."), (True, "v* spoke.")])
