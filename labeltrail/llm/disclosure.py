@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
 from labeltrail.llm.documents import IDENTITY, edited, identity, whole_text
-from labeltrail.llm.spans import bind, find, merge, rewrite, running, with_excerpts
+from labeltrail.llm.spans import bind, find, merge, rewrite, running
 from labeltrail.operators.joins import lookup, sieve
 from labeltrail.sources.scratch import stage
 
@@ -42,14 +42,13 @@ def truncate(term: Column) -> Column:
 class Policy:
     """When a term discloses an entity, and what becomes of it.
 
-    The two co-occur where the term lies within ``context_chars`` of the entity. Chance meetings are
-    ruled out by asking for ``min_contexts`` documents and as many different contexts, so copies of
+    The two co-occur where they share a document, however far apart. Chance meetings are
+    ruled out by asking for ``min_contexts`` such documents with different texts, so copies of
     one text prove nothing. A term that carries ``max_disclosure`` of the entity's information is
     replaced by ``generalise(term)``, or removed if that discloses too. This is done in all documents,
     or without ``everywhere`` only in those that hold personal data.
     """
 
-    context_chars: int = 80
     min_contexts: int = 3
     max_disclosure: float = 0.9
     generalise: Callable[[Column], Column] = truncate
@@ -91,8 +90,8 @@ def _terms(text: Column, policy: Policy) -> Column:
     )
 
 
-def _scan(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each row's entities and, where its terms matter, the text with those entities blanked."""
+def _scan(docs: DataFrame) -> DataFrame:
+    """Each row's entities, and its text with those entities blanked."""
 
     def conceal(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
@@ -100,48 +99,45 @@ def _scan(docs: DataFrame, policy: Policy) -> DataFrame:
 
     def row(entities: Column) -> Column:
         blanked = rewrite(whole_text(), merge(entities), lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
-        return F.struct(*named(entities=entities, blanked=F.when((F.size(entities) > 0) | policy.everywhere, blanked)))
+        return F.struct(*named(entities=entities, blanked=blanked))
 
     entities = F.transform(find_personal_data(whole_text()), conceal)
     scanned = docs.select(*identity(), F.inline(F.transform(F.array(entities), row)))
     return stage(scanned.withColumn("document", F.monotonically_increasing_id()))
 
 
-def _contexts(scanned: DataFrame, policy: Policy) -> DataFrame:
-    """One row per mention of an entity, with the whole terms around it."""
-    reach = policy.context_chars + 1
-    # With this margin every excerpt starts and ends one character outside its context, where cut terms show.
-    padded = F.concat(F.lit(" " * reach), "blanked", F.lit(" " * reach))
-    cut_terms = rf"^{_TERM_CHARACTER}++|(?<!{_TERM_CHARACTER}){_TERM_CHARACTER}++\z"
-
-    def mentions(excerpt: Callable[[Column, Column], Column]) -> Column:
-        def mention(span: Column) -> Column:
-            around = F.regexp_replace(excerpt(span["start"], span["end"] + 2 * reach), cut_terms, "")
-            return F.struct(*named(entity=span["entity"], terms=_terms(around, policy)))
-
-        return F.transform("entities", mention)
-
-    return scanned.where(F.size("entities") > 0).select("document", F.inline(with_excerpts(padded, mentions)))
+def _pairs(scanned: DataFrame, policy: Policy) -> DataFrame:
+    """Each entity and term that share enough different texts, and the documents ``with_entity`` and ``with_both``."""
+    holders = scanned.where(F.size("entities") > 0)
+    mentions = stage(
+        holders.select("text_hash", "document", F.explode(F.array_distinct("entities.entity")).alias("entity"))
+        .groupBy("entity", "text_hash")
+        .agg(*named(copies=F.count("*"), document=F.min("document")))
+    )
+    has_support = F.col("texts") >= policy.min_contexts
+    entities = mentions.groupBy("entity").agg(*named(with_entity=F.sum("copies"), texts=F.count("*")))
+    # No pair has more texts than its entity. One copy of each text stands for all.
+    supported = lookup(mentions, entities.where(has_support).drop("texts"), ["entity"])
+    by_document = stage(
+        supported.groupBy("document").agg(F.collect_list(F.struct("entity", "with_entity", "copies")).alias("held"))
+    )
+    return (
+        lookup(sieve(holders, by_document, ["document"])[0], by_document, ["document"])
+        .select("held", F.explode(_terms(F.col("blanked"), policy)).alias("term"))
+        .select("term", F.inline("held"))
+        .groupBy("entity", "with_entity", "term")
+        .agg(*named(with_both=F.sum("copies"), texts=F.count("*")))
+        .where(has_support)
+    )
 
 
-def _disclosing_terms(docs: DataFrame, scanned: DataFrame, policy: Policy) -> DataFrame:
+def _disclosing_terms(scanned: DataFrame, policy: Policy) -> DataFrame:
     """Each term at or over the threshold, with its highest ``disclosure`` of any entity and its ``replacement``."""
-    together = (
-        _contexts(scanned, policy)
-        .select("entity", "document", *named(context=F.xxhash64("terms"), term=F.explode("terms")))
-        .groupBy("entity", "term", "document")
-        .agg(F.min("context").alias("context"))
-        .groupBy("entity", "term")
-        .agg(*named(with_both=F.count("*"), contexts=F.count_distinct("context")))
-        .where(F.col("contexts") >= policy.min_contexts)
-    )
-    entities = scanned.select(F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    terms = docs.select(F.explode(_terms(whole_text(), policy)).alias("term"))
-    counted = lookup(together, entities.groupBy("entity").agg(F.count("*").alias("with_entity")), ["entity"])
-    counted = lookup(counted, terms.groupBy("term").agg(F.count("*").alias("with_term")), ["term"], "left")
+    terms = scanned.select(F.explode(_terms(F.col("blanked"), policy)).alias("term"))
+    counted = lookup(_pairs(scanned, policy), terms.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
     # One imagined document without the entity keeps its information above zero.
     information = F.log((scanned.count() + 1) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.greatest("with_term", "with_both"))
+    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     scored = counted.select("term", (mutual_information / information).alias("disclosure"))
     risky = stage(
         scored.where(F.col("disclosure") >= policy.max_disclosure)
@@ -190,9 +186,10 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
         place = {name: span[name] for name in ("start", "end", "kind")}
         return F.struct(*named(**place, replacement=replacement, disclosure=disclosure))
 
-    scanned = _scan(docs, policy)
+    scanned = _scan(docs)
+    searched = scanned if policy.everywhere else scanned.where(F.size("entities") > 0)
     added = (
-        _occurrences(scanned, stage(_disclosing_terms(docs, scanned, policy)))
+        _occurrences(searched, stage(_disclosing_terms(scanned, policy)))
         .groupBy(*IDENTITY)
         .agg(F.collect_set(finding(F.col("span"), F.col("replacement"), F.col("disclosure"))).alias("added"))
     )
@@ -207,7 +204,7 @@ def find_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each row's ``findings``: spans of personal data and disclosing terms in order, with their replacements.
 
     Null and empty texts have none. Kinds of personal data may overlap each other, but never a term.
-    Repeated rows get the same findings; each counts as a document, but together they are one context.
+    Repeated rows get the same findings; each counts as a document, but together they are one text.
     """
     return _findings(docs, policy).drop("text_hash")
 

@@ -83,3 +83,20 @@ def test_terms_are_generalised_or_removed(spark, rows, everywhere, alone):
     expected = [(number, texts.get(number, text)) for number, text in rows]
     given, expected = (with_clashing_columns(documents(spark, listed + ODD_ROWS)) for listed in (rows, expected))
     assert_same_rows(sanitise(given, Policy(everywhere=everywhere)).collect(), expected.collect())
+
+
+def test_a_name_in_a_fixed_signature_or_far_from_the_entity_discloses_it(either_spark):
+    # Made-up names and addresses. The common words keep all that varies far from the address.
+    common = "kind regards " * 10
+    texts = [f"{prose(number)} {common} Vantongeren jv@example.org" for number in range(3)]
+    texts += [f"Quillfeather {prose(number)} {common} 10.0.0.1" for number in range(3, 6)]
+    texts += [f"Marrowby {prose(number)} {common} mb@example.org" for number in (6, 7, 7, 7)]
+    texts += [f"{prose(number)} {common}" for number in range(10, 100)]
+    found = find_disclosures(documents(either_spark, enumerate(texts))).collect()
+    terms = [
+        (row.doc_id, texts[row.doc_id][span.start : span.end], span.disclosure)
+        for row in found
+        for span in row.findings
+        if span.kind == "term"
+    ]
+    assert_same_rows(terms, [(number, "Vantongeren" if number < 3 else "Quillfeather", 1.0) for number in range(6)])
