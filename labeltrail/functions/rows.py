@@ -1,9 +1,9 @@
 """Small helpers for naming, stacking and ordering rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,9 @@ def stack(*frames: DataFrame) -> DataFrame:
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that sort as the named columns do when ascending with nulls last."""
     return [field for name in names for field in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))]
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key. Spark keeps one row per key and task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

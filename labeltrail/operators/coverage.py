@@ -4,16 +4,16 @@ Links are listed only for owners with a bounded number of cases. For the others,
 the periods in which it was labelled, and the cases in them are counted on the owner's timeline.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import named, stack
+from labeltrail.functions.rows import first_per_key, named, stack
 from labeltrail.operators.joins import lookup
-from labeltrail.operators.linking import ACTIVE_PERIOD, OWNER, HotOwners, first_per_key, has_alert_type, link_cases
-from labeltrail.operators.ranges import aggregate_at_points, count_points, join_points, merge_periods
-from labeltrail.operators.skew import is_hot
+from labeltrail.operators.linking import ACTIVE_PERIOD, OWNER, HotOwners, has_alert_type, link_ordinary_owners
+from labeltrail.operators.ranges import aggregate_at_points, best_points, count_points, join_points, merge_periods
 from labeltrail.sources.scratch import stage
 
 PAYMENT, CASE, LINK_TIME = "money_movement_id", "case_id_inv", "case_link_timestamp"
@@ -40,6 +40,13 @@ class Coverage:
             counts = stack(counts, self.periods.select(*counts.columns))
         return counts.groupBy(PAYMENT).agg(F.sum("point_count").alias("case_count"))
 
+    def contenders(self, order: Sequence[Column | str]) -> DataFrame:
+        """Rows like ``links``, among them each payment's first under any ``order`` of the case columns."""
+        if self.periods is None:
+            return self.links
+        intervals = self.links.where(F.col("point_count") > 1).select(PAYMENT, OWNER, *ACTIVE_PERIOD)
+        return stack(self.links, best_points(intervals, self.cases, [OWNER], ACTIVE_PERIOD, LINK_TIME, order))
+
     def sums_by_case(self, payments: DataFrame) -> DataFrame:
         """For each case, the sums over its payments of the other columns of ``payments``, which has a row for each."""
         sums = {name: F.sum for name in payments.columns if name != PAYMENT}
@@ -57,16 +64,16 @@ def cover(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -
         PAYMENT, OWNER, "entity_id", "action_amount_gbp", *ACTIVE_PERIOD
     )
     cases = cases.where(has_alert_type()).withColumnRenamed("profile_id", OWNER)
-    if not hot.with_many_cases:
-        links = stage(link_cases(in_time, cases, hot).drop("entity_id", *ACTIVE_PERIOD))
+    if hot.with_many_cases is None:
+        links = stage(link_ordinary_owners(in_time, cases, hot).drop("entity_id", *ACTIVE_PERIOD))
         return Coverage(cases, links, links.select(PAYMENT, CASE).distinct())
-    in_time, cases, is_crowded = stage(in_time), stage(cases), is_hot([OWNER], hot.with_many_cases)
-    crowded = cases.where(is_crowded)
+    in_time, cases = stage(in_time), stage(cases)
+    crowded = stage(hot.crowded(cases))
 
     def counted(intervals: DataFrame) -> DataFrame:
         return stage(count_points(intervals, crowded, [OWNER], ACTIVE_PERIOD, LINK_TIME))
 
-    listed, firsts = stage(link_cases(in_time, cases.where(~is_crowded), hot)), counted(in_time.where(is_crowded))
+    listed, firsts = stage(link_ordinary_owners(in_time, cases, hot)), counted(hot.crowded(in_time))
     merged = merge_periods(firsts.select(PAYMENT, OWNER, *ACTIVE_PERIOD), [PAYMENT, OWNER], ACTIVE_PERIOD)
     periods = counted(stage(merged.toDF(PAYMENT, OWNER, *ACTIVE_PERIOD))).select(
         PAYMENT, OWNER, *ACTIVE_PERIOD, "point_count"
@@ -86,11 +93,10 @@ def cover(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -
 
 def earliest_by_case(labelled: DataFrame, cases: DataFrame, hot: HotOwners, *times: str) -> DataFrame:
     """Each subject's case that has links, with the earliest of each of the ``times`` among them."""
-    cases, is_crowded = cases.withColumnRenamed("profile_id", OWNER), is_hot([OWNER], hot.with_many_cases)
-    earliest = named(**{name: F.min(name) for name in times})
-    if not hot.with_many_cases:
-        return link_cases(labelled, cases, hot).groupBy(*cases.columns).agg(*earliest)
+    cases, earliest = cases.withColumnRenamed("profile_id", OWNER), named(**{name: F.min(name) for name in times})
+    if hot.with_many_cases is None:
+        return link_ordinary_owners(labelled, cases, hot).groupBy(*cases.columns).agg(*earliest)
     labelled, cases = stage(labelled.select(OWNER, "entity_id", *ACTIVE_PERIOD, *times)), stage(cases)
-    crowded = (labelled.where(is_crowded), cases.where(is_crowded))
+    crowded = (hot.crowded(labelled), hot.crowded(cases))
     swept = aggregate_at_points(*crowded, [OWNER], ACTIVE_PERIOD, LINK_TIME, **dict.fromkeys(times, F.min))
-    return stack(link_cases(labelled, cases.where(~is_crowded), hot).groupBy(*cases.columns).agg(*earliest), swept)
+    return stack(link_ordinary_owners(labelled, cases, hot).groupBy(*cases.columns).agg(*earliest), swept)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import named
+from labeltrail.functions.rows import first_per_key, named
 from labeltrail.functions.text import typology_group
 from labeltrail.operators.coverage import cover
-from labeltrail.operators.linking import HotOwners, first_per_key, has_alert_type
+from labeltrail.operators.linking import HotOwners, has_alert_type
 from labeltrail.vocabulary import INSERT
 
 FACT_MAXIMA = ("transaction_profile_id", "action_completed_at_timestamp", "action_amount_gbp")
@@ -51,12 +51,13 @@ def canonical_case(
     """The one case under which each counted payment is reported.
 
     ``order`` ranks the candidates by their case columns; the link order settles what it leaves open.
-    Only an order that departs from the link order needs every link listed.
+    Under no order are the links of a crowded owner listed.
     """
     follows_links = tuple(map(str, order)) == LINK_ORDER[: len(order)]
     by_case_id = cases.select("profile_id", "case_id_inv", *cases.drop("profile_id", "case_id_inv").columns)
-    coverage = cover(labelled, by_case_id, hot if follows_links else HotOwners(hot.with_many_payments))
-    chosen = first_per_key(coverage.links, ["money_movement_id"], [*order, *LINK_ORDER])
+    coverage, ranking = cover(labelled, by_case_id, hot), [*order, *LINK_ORDER]
+    candidates = coverage.links if follows_links else coverage.contenders(ranking)
+    chosen = first_per_key(candidates, ["money_movement_id"], ranking)
     counts = coverage.case_counts().withColumnRenamed("case_count", "candidate_case_count")
     return chosen.join(counts, "money_movement_id").select(
         "money_movement_id",

@@ -1,17 +1,25 @@
 """Joins that stay spread over all tasks when a key is hot, and that shuffle little when few rows match."""
 
+import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import stack
 from labeltrail.operators.skew import hot_keys
-from labeltrail.sources.scratch import is_small
+from labeltrail.sources.sizes import is_small
 
-# The Bloom filter has at most 2^21 words, 16 MB of bits, which is what makes it safe to broadcast.
-FILTER_ADDRESS_BITS = 21
+# A Bloom filter is a table of blocks, and a key sets one bit in each 64-bit word of its block.
+BLOCK_WORDS = 8
+KEYS_PER_BLOCK = 32
+
+# That many blocks are 64 MB of bits, which is what makes a filter safe to broadcast.
+MAX_FILTER_BLOCKS = 2**20
+
+# A filter that would let a greater share of the unwanted rows through is not built.
+MAX_PASS_RATE = 0.5
 
 
 def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -64,27 +72,53 @@ def left_join(
     return stack(join(table), join(table.select(*keys).distinct(), how="left_anti"))
 
 
+def pass_rate(key_count: int, blocks: int) -> float:
+    """About the share of other keys that a Bloom filter of this many keys and blocks lets through."""
+    return (1 - math.exp(-key_count / blocks / 64)) ** BLOCK_WORDS
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``wanted``, and those whose key surely does not, without shuffling either.
+
+    A split-block Bloom filter (Putze, Sanders and Singler, 2007) is sized by a count of the wanted keys,
+    so that it errs on about one row in a thousand. Beyond 30 million keys it errs more often, and beyond
+    about 160 million all rows may occur. ``wanted`` is read twice.
+    """
+    _check_key_types(rows, wanted, keys)
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    key_count = wanted.selectExpr(f"approx_count_distinct({digest}, 0.1)").first()[0]
+    blocks = min(max(1, math.ceil(key_count / KEYS_PER_BLOCK)), MAX_FILTER_BLOCKS)
+    if pass_rate(key_count, blocks) > MAX_PASS_RATE:
+        return rows, rows.limit(0)
+    block = f"pmod(hash({digest}), {blocks})"
+    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(BLOCK_WORDS)}
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    bloom = F.broadcast(wanted.groupBy(F.expr(block).alias("_block")).agg(*words))
+    may_occur = F.expr(" AND ".join([f"{block} = _block", *(f"({word} & {bit}) <> 0" for word, bit in bits.items())]))
+    return rows.join(bloom, may_occur, "left_semi"), rows.join(bloom, may_occur, "left_anti")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in ``wanted``, and some others, ahead of a join that needs only the former.
 
     When ``wanted`` is too large to broadcast, that join shuffles all of ``rows`` to keep a few. A
-    Bloom filter of fixed size, three bits in one word per key, drops most of the rest at the scan.
+    ``sieve`` drops most of the rest at the scan.
     """
     return rows if is_small(rows) else sieve(rows, wanted, keys)[0]
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur in ``wanted``, and those whose key surely does not, without shuffling either."""
-    _check_key_types(rows, wanted, keys)
-    digest = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(digest, 64 - FILTER_ADDRESS_BITS)
-    marks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(digest, F.lit(n))) for n in range(3)]
-    bits = reduce(lambda some, more: some.bitwiseOR(more), marks)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_occur, "left_semi"), rows.join(F.broadcast(words), may_occur, "left_anti")
-
-
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, which may be read twice. Null matches null."""
+    """The rows whose key occurs in ``wanted``, which should be cheap to read. Null matches null."""
     return lookup(prefilter(rows, wanted, keys), wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``, which should be cheap to read. Null matches null.
+
+    Where both are large, ``rows`` is scanned twice so that only those with a likely match are shuffled.
+    """
+    without = partial(lookup, table=unwanted.select(*keys).distinct(), keys=keys, how="left_anti")
+    if is_small(unwanted) or is_small(rows):
+        return without(rows)
+    suspects, others = sieve(rows, unwanted, keys)
+    return others.union(without(suspects))

@@ -7,22 +7,24 @@ active. It does not prove that the investigator looked at that very payment.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import stack
+from labeltrail.functions.rows import first_per_key, stack
 from labeltrail.functions.times import calendar_days, midnight
 from labeltrail.operators.joins import lookup
 from labeltrail.operators.ranges import count_points, join_points
 from labeltrail.operators.routes import MOVEMENT_ATTRIBUTES, ROUTE_KEY, bridge_path, with_route_key
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import every_salt, hot_keys, is_hot, one_salt
+from labeltrail.operators.skew import crowded_keys, every_salt, hot_keys, is_hot, one_salt
 from labeltrail.sources.scratch import stage, stage_if_large
+from labeltrail.sources.sizes import is_small
 from labeltrail.vocabulary import FRAUD_GROUP, MAX_LABEL_DELAY_DAYS
 
 ACTIVE_PERIOD = ("label_value_active_from", "label_value_active_to")
 OWNER = "transaction_profile_id"
 RANK_COLUMNS = ("investigation_case_link_rank", "is_first_investigation_case_linked_to_label_id")
+RANK_ORDER = ("case_link_timestamp", "case_id_inv")
 
 # Beyond this many cases of one owner, counting a payment's links beats listing them.
 MANY_CASES = 1_000
@@ -40,12 +42,6 @@ SUBJECT_PREFERENCE = (
 )
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key. Spark keeps one row per key and task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
 def exclude_typology(intervals: DataFrame, group: str = FRAUD_GROUP) -> DataFrame:
     """Drop the intervals of exactly this typology group. A null group stays."""
     return intervals.where(~F.col("typology_group_raw").eqNullSafe(group))
@@ -90,16 +86,29 @@ def case_link_times(case_subjects: DataFrame, case_base: DataFrame) -> DataFrame
 
 @dataclass(frozen=True)
 class HotOwners:
-    """The profiles, as ``hot_keys`` names them, for which linking payments to cases takes special care."""
+    """The profiles for which linking payments to cases takes special care.
+
+    Those ``with_many_payments`` exceed a task's share, so they are few, and named as ``hot_keys`` does.
+    Those ``with_many_cases`` may be any number, and come as a table from ``crowded_keys``.
+    """
 
     with_many_payments: Sequence[int] = ()
-    with_many_cases: Sequence[int] = ()
+    with_many_cases: DataFrame | None = None
 
     @classmethod
     def probe(cls, payments: DataFrame, cases: DataFrame) -> "HotOwners":
         """Find them in two tables that have a ``profile_id`` and are cheap to read."""
-        key = ["profile_id"]
-        return cls(hot_keys(payments, key), hot_keys(cases.dropna(subset=key), key, more_than=MANY_CASES))
+        subjects = cases.select(F.col("profile_id").alias(OWNER)).dropna()
+        return cls(hot_keys(payments, ["profile_id"]), crowded_keys(subjects, [OWNER], MANY_CASES))
+
+    @classmethod
+    def for_listing(cls, payments: DataFrame, cases: DataFrame) -> "HotOwners":
+        """``probe`` for a job that lists every link anyway, and so has nothing to gain on small tables."""
+        return cls() if is_small(payments) and is_small(cases) else cls.probe(payments, cases)
+
+    def crowded(self, rows: DataFrame) -> DataFrame:
+        """The rows of the owners with many cases, of whom there must be some."""
+        return lookup(rows, self.with_many_cases, [OWNER], "left_semi")
 
 
 def has_alert_type() -> Column:
@@ -110,7 +119,8 @@ def has_alert_type() -> Column:
 def link_cases(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners(), how: str = "inner") -> DataFrame:
     """Each labelled payment with the cases of its owner that link while the label is active.
 
-    The payments of hot owners are spread over all tasks; any other skew is left to Spark's adaptive join.
+    The payments of busy owners, and in an inner join the cases of crowded ones, are spread over tasks.
+    Any other skew is left to Spark's adaptive join.
     """
     spread_by = ["entity_id", "label_value_active_from"]
     keys, cases = [OWNER], cases.withColumnRenamed("profile_id", OWNER)
@@ -118,8 +128,16 @@ def link_cases(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners
         spark, is_busy = labelled.sparkSession, is_hot([OWNER], hot.with_many_payments)
         labelled = labelled.withColumn("_salt", one_salt(spark, is_busy, spread_by))
         keys, cases = [OWNER, "_salt"], cases.withColumn("_salt", every_salt(spark, is_busy))
-    links = join_points(labelled, cases, keys, ACTIVE_PERIOD, "case_link_timestamp", how, scatter_nulls_by=spread_by)
-    return links.drop("_salt")
+    spreading = {"scatter_nulls_by": spread_by, "crowded": hot.with_many_cases if how == "inner" else None}
+    return join_points(labelled, cases, keys, ACTIVE_PERIOD, "case_link_timestamp", how, **spreading).drop("_salt")
+
+
+def link_ordinary_owners(labelled: DataFrame, cases: DataFrame, hot: HotOwners, how: str = "inner") -> DataFrame:
+    """``link_cases`` without the cases of crowded owners, so that a payment gets a bounded number of links."""
+    cases = cases.withColumnRenamed("profile_id", OWNER)
+    if hot.with_many_cases is not None:
+        cases = lookup(cases, hot.with_many_cases, [OWNER], "left_anti")
+    return link_cases(labelled, cases, HotOwners(hot.with_many_payments), how)
 
 
 def tally_links(
@@ -131,12 +149,12 @@ def tally_links(
     would be quadratic, so a payment's first link stands for all that agree with it in having an
     alert type and in the columns ``per``. A left join may give a linked payment an unlinked row too.
     """
-    if not hot.with_many_cases:
-        return link_cases(labelled, cases, hot, how).withColumn("link_count", F.lit(1))
-    is_crowded, cases = is_hot([OWNER], hot.with_many_cases), cases.withColumnRenamed("profile_id", OWNER)
-    listed = link_cases(labelled, cases.where(~is_crowded), hot, how).withColumn("link_count", F.lit(1))
-    crowded = stage(cases.where(is_crowded).withColumn("_kind", F.struct(has_alert_type(), *per)))
-    per_kind = lookup(labelled.where(is_crowded), crowded.select(OWNER, "_kind").distinct(), [OWNER])
+    listed = link_ordinary_owners(labelled, cases, hot, how).withColumn("link_count", F.lit(1))
+    if hot.with_many_cases is None:
+        return listed
+    kinds = cases.withColumnRenamed("profile_id", OWNER).withColumn("_kind", F.struct(has_alert_type(), *per))
+    crowded = stage(hot.crowded(kinds))
+    per_kind = lookup(labelled, crowded.select(OWNER, "_kind").distinct(), [OWNER])
     counted = count_points(per_kind, crowded, [OWNER, "_kind"], ACTIVE_PERIOD, "case_link_timestamp")
     return stack(listed, counted.drop("_kind").withColumnRenamed("point_count", "link_count"))
 
@@ -147,12 +165,12 @@ def rank_case_links(links: DataFrame) -> DataFrame:
     Payments that share an interval and a case share a rank. Intervals without a ``label_uid`` are
     ranked as one group, which on a large log is a hot one.
     """
-    (rank, is_first), order = RANK_COLUMNS, ["case_link_timestamp", "case_id_inv"]
+    rank, is_first = RANK_COLUMNS
 
     def number(rows: DataFrame, scan: Scan) -> DataFrame:
         return scan.dense_rank(rows, rank).select(*links.columns, rank).distinct()
 
-    return by_group(stage_if_large(links), ["label_uid"], order, number).withColumn(is_first, F.col(rank) == 1)
+    return by_group(stage_if_large(links), ["label_uid"], RANK_ORDER, number).withColumn(is_first, F.col(rank) == 1)
 
 
 def externally_reported(links: DataFrame) -> DataFrame:

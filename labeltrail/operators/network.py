@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from labeltrail.functions.rows import named, stack
 from labeltrail.operators.joins import lookup, prefilter
 from labeltrail.sources.scratch import Passes, stage, stage_if_large
-from labeltrail.storage.archive import near, stage_clustered
+from labeltrail.storage.tables import KeyedTable
 from labeltrail.storage.warehouse import Warehouse
 
 # The weight of a customer's own record against that of the cases they are in.
@@ -87,25 +87,26 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 def hops_to_reported(memberships: DataFrame) -> DataFrame:
     """Each profile's distance to the nearest reported one, by breadth-first search from all of them at once.
 
-    The memberships are stored once in each direction. A pass fetches only those at its frontier and
+    The memberships are stored once in each direction. A pass reads only the buckets at its frontier and
     writes only the next frontier, so networks without a reported profile are never visited.
     """
     profile, case, nearest = ["profile_id"], ["case_id_inv"], "nearest_reported_profile_id"
-    by_profile = stage_clustered(memberships, "profile_id")
-    by_case = stage_clustered(by_profile.drop("is_reported"), "case_id_inv")
-    levels = Warehouse(memberships.sparkSession).append_table("frontiers")
+    scratch = Warehouse(memberships.sparkSession)
+    by_profile = scratch.keyed_table("by_profile", profile).replace(memberships)
+    memberships, levels = by_profile.read(), scratch.append_table("frontiers")
+    by_case = scratch.keyed_table("by_case", case).replace(memberships.drop("is_reported"))
 
-    def pass_on(offers: DataFrame, seats: DataFrame, source: list[str], target: list[str]) -> DataFrame:
-        reached = prefilter(near(seats, offers, source[0]), offers, source)
+    def pass_on(offers: DataFrame, seats: KeyedTable, source: list[str], target: list[str]) -> DataFrame:
+        reached = prefilter(seats.near(offers), offers, source)
         return lookup(reached, offers, source).groupBy(target).agg(F.min(nearest).alias(nearest))
 
-    found = by_profile.where("is_reported").select(*profile, F.col("profile_id").alias(nearest)).distinct()
+    found = memberships.where("is_reported").select(*profile, F.col("profile_id").alias(nearest)).distinct()
     behind = found.limit(0)
     for hops in count():
         levels.append(hops, found.select(*profile, F.lit(hops).alias("hops"), nearest))
         frontier = levels.read_batch(hops)
         if frontier.isEmpty():
-            return by_profile.select(profile).distinct().join(levels.read(), profile, "left")
+            return memberships.select(profile).distinct().join(levels.read(), profile, "left")
         cases = pass_on(frontier, by_profile, profile, case)
         neighbours = pass_on(stage_if_large(cases), by_case, case, profile)
         # A neighbour is at most one hop nearer, so only two frontiers can hold it already.

@@ -12,7 +12,7 @@ from labeltrail.operators import scans
 from labeltrail.operators.linking import ACTIVE_PERIOD
 from labeltrail.operators.ranges import SECONDS_TO_MONTHS, join_points, merge_periods
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import hot_keys
+from labeltrail.operators.skew import crowded_keys
 from labeltrail.sources.scratch import stage, stage_if_large
 from labeltrail.vocabulary import PARALLEL, TEAM, TRANSACTION
 
@@ -41,9 +41,9 @@ def _overlapping_labels(ranges: DataFrame, holder: Sequence[str]) -> DataFrame:
     """
     periods = stage(merge_periods(ranges, [*holder, "label"], ACTIVE_PERIOD))
     starts = periods.select(*holder, *named(other_label=F.col("label"), other_start=F.col("period_from")))
-    hot = hot_keys(periods, holder, more_than=MANY_PERIODS)
+    bounds, crowded = ("period_from", "period_to"), crowded_keys(periods, holder, more_than=MANY_PERIODS)
     overlaps = join_points(
-        periods, starts, holder, ("period_from", "period_to"), "other_start", cell_bits=SECONDS_TO_MONTHS, hot=hot
+        periods, starts, holder, bounds, "other_start", cell_bits=SECONDS_TO_MONTHS, crowded=crowded
     ).where(F.col("label") != F.col("other_label"))
     pair = named(label_a=F.least("label", "other_label"), label_b=F.greatest("label", "other_label"))
     return overlaps.select(*holder, *pair).distinct()

@@ -6,12 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import fan_out, named, stack
+from labeltrail.functions.rows import fan_out, first_per_key, named, stack
 from labeltrail.functions.times import epoch_seconds
 from labeltrail.operators import scans
 from labeltrail.operators.joins import lookup
 from labeltrail.operators.scans import Scan, by_group
-from labeltrail.operators.skew import every_salt, is_hot, one_salt
 from labeltrail.sources.scratch import stage
 
 # Nested calendars, finest first, as the binary logarithm of a cell's length in seconds.
@@ -29,17 +28,17 @@ def join_points(
     how: str = "inner",
     cell_bits: Sequence[int] = DAYS_TO_MONTHS,
     scatter_nulls_by: Sequence[str] = (),
-    hot: Sequence[int] = (),
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """A ``lookup`` from each interval to the points with its keys that lie in ``[start, end)``.
 
     An interval is filed under the smallest calendar cell that holds it whole, and a point under
     one cell of every size (hierarchical binning: Kent et al., Genome Research 12, 2002). The cell
-    is part of the join key, so a short interval meets only the points near it. For the ``hot`` keys,
-    as ``hot_keys`` names them, the points of the two widest sizes of cell are spread over all tasks,
-    and the intervals filed there are copied to each.
+    is part of the join key, so a short interval meets only the points near it. For the keys in
+    ``crowded``, a table from ``crowded_keys``, the points of the two widest sizes of cell are dealt
+    into shares, and the intervals filed there are copied to each.
     """
-    if hot and how != "inner":
+    if crowded is not None and how != "inner":
         raise ValueError("only an inner join can copy its intervals")
     start, end, time = F.col(bounds[0]), F.col(bounds[1]), F.col(at)
 
@@ -55,10 +54,12 @@ def join_points(
         "_cell", F.explode(F.array(*cells("_second"), F.lit(_ALL_TIME)))
     )
     join_keys = [*keys, "_cell"]
-    if hot:
-        is_crowded = is_hot(keys, hot) & F.pmod("_cell", F.lit(64)).isin(_ALL_TIME, cell_bits[-1] + 1)
-        intervals = intervals.withColumn("_share", every_salt(points.sparkSession, is_crowded))
-        points = points.withColumn("_share", one_salt(points.sparkSession, is_crowded, points.columns))
+    if crowded is not None:
+        is_wide = F.pmod("_cell", F.lit(64)).isin(_ALL_TIME, cell_bits[-1] + 1)
+        shares, own = F.coalesce(F.when(is_wide, F.col("shares")), F.lit(1)), crowded.drop("shares").columns
+        every_share, one_share = F.explode(F.sequence(F.lit(0), shares - 1)), F.pmod(F.hash(*points.columns), shares)
+        intervals = lookup(intervals, crowded, own, "left").withColumn("_share", every_share).drop("shares")
+        points = lookup(points, crowded, own, "left").withColumn("_share", one_share).drop("shares")
         join_keys.append("_share")
     joined = lookup(intervals, points, join_keys, how, (start <= time) & (time < end), scatter_nulls_by)
     return joined.drop("_first", "_last", "_second", "_cell", "_share")
@@ -101,6 +102,34 @@ def count_points(
     return placed.select(*intervals.columns, "_next.*", (F.col("_remaining") - F.col("_beyond")).alias("point_count"))
 
 
+def _levels(width: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(width)) - 1))
+
+
+def _node(leaf: Column) -> Column:
+    return F.call_function("shiftright", leaf, F.col("_level"))
+
+
+def _on_tree(
+    intervals: DataFrame, points: DataFrame, keys: Sequence[str], bounds: tuple[str, str], at: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides on a segment tree whose leaves are the points of a key, a row for each ``_level`` and ``_node``.
+
+    An interval gets the nodes that together hold just its points, two per level at most, and a point
+    gets the nodes above it. So a point lies in an interval exactly if the two share one node.
+    """
+    timeline, placed = _on_timeline(intervals, points.select(*keys, at), keys, bounds, at)
+    first, stop = _node(F.col("_beyond")) + 1, _node(F.col("_remaining") + 1)
+    outermost = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1)))
+    covering = (
+        placed.withColumn("_level", _levels(F.col("_remaining") - F.col("_beyond")))
+        .where(first < stop)
+        .select(*intervals.columns, "_level", F.explode(outermost).alias("_node"))
+    )
+    leaves = lookup(points.distinct(), timeline, [*keys, at]).withColumn("_level", _levels(F.col("_remaining")))
+    return covering, leaves.select(*points.columns, "_level", _node(F.col("_remaining")).alias("_node"))
+
+
 def aggregate_at_points(
     intervals: DataFrame,
     points: DataFrame,
@@ -111,30 +140,50 @@ def aggregate_at_points(
 ) -> DataFrame:
     """Each point that lies in intervals of its key, with their named columns folded by ``sum``, ``min`` or ``max``.
 
-    The points of a key are the leaves of a segment tree. An interval is credited to at most two
-    nodes per level and a point reads one, so no interval meets its points one by one.
+    Intervals are credited to the nodes of a segment tree, so none meets its points one by one.
     """
-    timeline, placed = _on_timeline(intervals, points.select(*keys, at), keys, bounds, at)
-    folded = [fold(name).alias(name) for name, fold in folds.items()]
+    covering, ancestors = _on_tree(intervals, points, keys, bounds, at)
+    node, folded = [*keys, "_level", "_node"], [fold(name).alias(name) for name, fold in folds.items()]
+    return lookup(ancestors, covering.groupBy(node).agg(*folded), node).groupBy(*points.columns).agg(*folded)
+
 
-    def levels(width: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.length(F.bin(width)) - 1))
+def best_points(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    bounds: tuple[str, str],
+    at: str,
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """Each distinct interval that holds points of its key, with the one of them that comes first in ``order``.
 
-    def node(leaf: Column) -> Column:
-        return F.call_function("shiftright", leaf, F.col("_level"))
+    This is a range-minimum query under any sort order on the points' columns. Each node of a segment
+    tree keeps its best point, and an interval chooses among those of its few nodes.
+    """
+    covering, ancestors = _on_tree(intervals, points, keys, bounds, at)
+    node = [*keys, "_level", "_node"]
+    contenders = lookup(covering, first_per_key(ancestors, node, order), node).drop("_level", "_node")
+    return first_per_key(contenders, intervals.columns, order)
 
-    first, stop = node(F.col("_beyond")) + 1, node(F.col("_remaining") + 1)
-    outermost = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1)))
-    nodes = (
-        placed.withColumn("_level", levels(F.col("_remaining") - F.col("_beyond")))
-        .where(first < stop)
-        .withColumn("_node", F.explode(outermost))
-        .groupBy(*keys, "_level", "_node")
-        .agg(*folded)
-    )
-    leaves = lookup(points.distinct(), timeline, [*keys, at]).withColumn("_level", levels(F.col("_remaining")))
-    ancestors = leaves.withColumn("_node", node(F.col("_remaining")))
-    return lookup(ancestors, nodes, [*keys, "_level", "_node"]).groupBy(*points.columns).agg(*folded)
+
+def running_totals(spans: DataFrame, keys: Sequence[str], bounds: tuple[str, str], *weights: str) -> DataFrame:
+    """Cut each key's spans into disjoint ones, with the sums of the ``weights`` of all that cover them.
+
+    Gaps come out with weights of zero. Unlike ``step_totals``, this is for bounds that no calendar limits.
+    """
+    start, end = bounds
+    opening = {start: F.col(start)} | {name: F.col(name) for name in weights}
+    closing = {start: F.col(end)} | {name: -F.col(name) for name in weights}
+    changes = spans.select(*keys, fan_out([opening, closing]))
+    net = stage(changes.groupBy(*keys, start).agg(*[F.sum(name).alias(name) for name in weights]))
+
+    def sweep(rows: DataFrame, scan: Scan) -> DataFrame:
+        before = {f"_{name}": scans.total(F.col(name)).before() for name in weights}
+        return scan.running(rows, _since=scans.Previous(F.col(start)), **before)
+
+    swept = by_group(net, keys, [start], sweep).where(F.isnotnull("_since"))
+    totals = [F.col(f"_{name}").alias(name) for name in weights]
+    return swept.select(*keys, F.col("_since").alias(start), F.col(start).alias(end), *totals)
 
 
 def merge_periods(

@@ -30,11 +30,15 @@ MOVEMENT_ATTRIBUTES = (
 )
 
 
-def with_route_key(rows: DataFrame) -> DataFrame:
-    """Add ``entity_number``. Transfer and card ids may be any numeral; a debit id must be exact."""
+def entity_number() -> Column:
+    """The number in a transaction's id. Transfer and card ids may be any numeral; a debit id must be exact."""
     text = F.col("entity_id")
-    number = F.when(F.col("entity_type") == DIRECT_DEBIT, exact_number(text)).otherwise(whole_number(text))
-    return rows.withColumn("entity_number", number)
+    return F.when(F.col("entity_type") == DIRECT_DEBIT, exact_number(text)).otherwise(whole_number(text))
+
+
+def with_route_key(rows: DataFrame) -> DataFrame:
+    """Add the column ``entity_number``."""
+    return rows.withColumn("entity_number", entity_number())
 
 
 def bridge_path() -> Column:

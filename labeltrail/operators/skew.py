@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labeltrail.sources.scratch import is_small
+from labeltrail.sources.scratch import stage
+from labeltrail.sources.sizes import is_small
 
 logger = logging.getLogger(__name__)
 
@@ -33,17 +34,17 @@ def piece_count(spark: SparkSession) -> int:
     return PIECES_PER_TASK * shuffle_partitions(spark)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold more than one shuffle partition's fair share of the rows.
 
-    There cannot be more of them than partitions. ``more_than`` or ``spark.labeltrail.hotKeyRows``
-    sets a fixed threshold instead. The answer only decides how rows are spread over tasks, never
-    what a result holds, so a random probe of the key columns is enough.
+    There cannot be more of them than partitions. ``spark.labeltrail.hotKeyRows`` sets a fixed
+    threshold instead. The answer only decides how rows are spread over tasks, never what a result
+    holds, so a random probe of the key columns is enough.
     """
-    if more_than is None and is_small(rows):
+    if is_small(rows):
         return []
     spark = rows.sparkSession
-    partitions, fixed = shuffle_partitions(spark), spark.conf.get(HOT_ROWS_SETTING, None) or more_than
+    partitions, fixed = shuffle_partitions(spark), spark.conf.get(HOT_ROWS_SETTING, None)
     least_rows = int(fixed or MIN_HOT_ROWS)
     fraction = PROBE_ROWS_PER_HOT_KEY / max(least_rows, PROBE_ROWS_PER_HOT_KEY)
     probe = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
@@ -55,6 +56,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int | None = None)
     return hot
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
+    """A stored table of every key with ``more_than`` that many rows, or ``None`` if there is no such key.
+
+    It is for work that grows faster than a key's rows. Such keys need not be hot and may be any number,
+    so they are joined and never listed. ``shares`` says into how many pieces a key's rows are worth dealing.
+    ``spark.labeltrail.hotKeyRows`` overrides the threshold.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(HOT_ROWS_SETTING, None) or more_than)
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    shares = F.least(F.ceil(PIECES_PER_TASK * F.col("count") / limit), F.lit(piece_count(spark))).cast("int")
+    return None if sizes.isEmpty() else stage(sizes.select(*keys, shares.alias("shares")))
+
+
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
     """Whether the row's key is among those that ``hot_keys`` found."""
     # As text, thousands of literals cost one call to the JVM instead of one each.

@@ -98,7 +98,8 @@ class Lineage:
 
     def every_link(self, labelled: DataFrame) -> DataFrame:
         """Labelled payments with each case that was resolved while their label was active."""
-        return linking.link_cases(labelled, self.cases, self.hot_owners)
+        hot = linking.HotOwners.for_listing(self.sources["movements"], self.sources["case_subjects"])
+        return linking.link_cases(labelled, self.cases, hot)
 
     @cached_property
     def tallied_links(self) -> DataFrame:

@@ -47,7 +47,7 @@ class Models:
     def stored(self, derive: Callable[[], DataFrame]) -> DataFrame:
         """A stored table, derived first if there is none."""
         table = self.warehouse.table(derive.__name__)
-        return table.read() if table.commits() else self.replace(derive)
+        return table.read() if table.numbers() else self.replace(derive)
 
     def label_intervals(self) -> DataFrame:
         """One row per period in which a label value was active."""
@@ -148,7 +148,7 @@ def validation_report(spark: SparkSession, source: str, target: str | None = Non
     """Check the stored full evidence: status mix, duplicate keys, active intervals and coverage."""
     models = Models(spark, source, target)
     table = models.warehouse.table("label_evidence")
-    return audit.validation_report(table.read() if table.commits() else models.store_label_evidence())
+    return audit.validation_report(table.read() if table.numbers() else models.store_label_evidence())
 
 
 def rebuild_all_models(

@@ -1,26 +1,25 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import closing
-from functools import lru_cache, partial
-from math import inf
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-# Beyond these, a table is large without its footers being read.
-_MOST_FOOTERS = 64
-_MOST_COUNTED_BYTES = 2**28
-
 
 def join_path(folder: str, *names: str) -> str:
     """A path or URL below ``folder``."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_path(uri: str) -> str:
+    """The address of a listed file as a path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 class FileState(NamedTuple):
     """A digest of some files' paths, lengths and modification times, and the latest such time in milliseconds."""
 
@@ -32,45 +31,19 @@ def file_state(spark: SparkSession, uris: Sequence[str], until: int | None = Non
     """The state of the given files, or of those last modified by ``until``. Their contents are not read."""
     if not uris:
         return FileState(0, 0)
-    files = spark.read.format("binaryFile").load([re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris])
+    files = spark.read.format("binaryFile").load(list(map(literal_path, uris)))
     time = F.unix_millis("modificationTime")
     listed = files if until is None else files.where(time <= until)
     digest, newest = listed.agg(F.bit_xor(F.xxhash64("path", "length", time)), F.max(time)).first()
     return FileState(digest or 0, newest or 0)
 
 
-def input_rows(frame: DataFrame) -> Iterator[float]:
-    """The number of rows in each table that ``frame`` reads; infinite where that is not cheap to tell. Runs no job."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    for table in map(leaves.apply, range(leaves.size())):
-        statistics = table.computeStats()
-        size, is_stored = int(str(statistics.sizeInBytes())), table.nodeName() == "LogicalRelation"
-        if is_stored and size < _MOST_COUNTED_BYTES and table.relation().toString() == "parquet":
-            files = table.relation().inputFiles()
-            counts = (_parquet_rows(frame.sparkSession, file, size) for file in files)
-            yield sum(counts) if len(files) <= _MOST_FOOTERS else inf
-        elif table.nodeName() in ("LocalRelation", "Range"):
-            yield int(str(statistics.rowCount().get()))
-        else:
-            yield inf
-
-
-@lru_cache(maxsize=4096)
-def _parquet_rows(spark: SparkSession, file: str, _table_bytes: int) -> int:
-    """The row count in a file's footer. The table's size is part of the cache key, in case the file is replaced."""
-    java_class = partial(getattr, spark._jvm)
-    path = java_class("org.apache.hadoop.fs.Path")(java_class("java.net.URI")(file))
-    settings = spark._jsc.hadoopConfiguration()
-    source = java_class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
-    with closing(java_class("org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
-        return reader.getRecordCount()
-
-
 class Folder:
     """A folder, and the small text files in it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -89,21 +62,23 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def length(self) -> int:
+        """The bytes in the file at this location."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def read(self, name: str) -> str:
         """The text of one file."""
-        stream = self._system.open(self._new_path(self._path, name))
-        try:
+        with closing(self._system.open(self._new_path(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str, draft_name: str) -> None:
-        """Write a new file under ``draft_name`` and rename it, so that it appears whole or not at all."""
-        draft, final = self._new_path(self._path, draft_name), self._new_path(self._path, name)
-        stream = self._system.create(draft, False)
-        try:
+
+    def write(self, name: str, text: str) -> None:
+        """Write a new file."""
+        with closing(self._system.create(self._new_path(self._path, name), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"another writer has published {final.toString()}")
+
+    def publish(self, location: str) -> "Folder":
+        """Give a finished folder its final name, under which it appears whole or not at all."""
+        final = self._new_path(location)
+        if self._system.exists(final) or not self._system.rename(self._path, final):
+            raise FileExistsError(f"another writer has published {location}")
+        return Folder(self._spark, location)

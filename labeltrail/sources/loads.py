@@ -1,84 +1,118 @@
 """Deliveries of the source tables, told apart by the time at which their rows arrived.
 
-Each load records its bounds and a checksum of all that had arrived by its end. A later run carries
-on from that end. If what had arrived has changed since, it begins with a load that restates it all.
-
-Filters on times without a zone do not reach the Parquet reader, so earlier rows are skipped by file.
+Each load records its bounds and, for every table, the state of its files and a checksum of all that
+had arrived. A later run carries on from there. It skips the files that earlier loads exhausted, takes
+in the rows that come late in new files, and notices which tables were rewritten with other contents.
 """
 
 import json
-import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
-from itertools import count, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import named, stack
 from labeltrail.functions.times import within
 from labeltrail.sources.files import FileState
 from labeltrail.sources.reader import Sources
 
-logger = logging.getLogger(__name__)
-
 LOAD_TIME = "_sdc_batched_at"
 DELETED_AT = "_sdc_deleted_at"
+ARRIVED_AT = "arrived_at"
 
 # For each table that a job reads, the column that says when a row arrives; ``None`` if all were always there.
 Arrivals = Mapping[str, str | None]
+View = Callable[[DataFrame], DataFrame]
+
+
+class Extent(NamedTuple):
+    """What a load takes from one source table.
+
+    It ``exhausts_files`` if they hold no later arrival, and needs none that was last modified by
+    ``files_after``. Files modified after ``late_after`` hold rows that are dated before the load and
+    belong to it nevertheless. The table ``is_revised`` if rows of earlier loads have changed in any other way.
+    """
+
+    files: FileState
+    checksum: int
+    exhausts_files: bool
+    files_after: int | None = None
+    late_after: int | None = None
+    is_revised: bool = False
+
+
+def _as_it_is(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
 class Load:
-    """What arrived from ``start`` up to but excluding ``end``. Without a start, it replaces all earlier loads.
+    """What arrived from ``start``, which the first load lacks, up to but excluding ``end``.
 
-    It ``exhausts_files`` if they hold no later arrival. Where ``files_after`` is given, its rows lie in
-    files modified after that time. That is not recorded, since it may no longer hold when a load is resumed.
+    The files of the ``disturbed`` tables were rewritten after the load began. That is not recorded.
     """
 
     number: int
     start: datetime | None
     end: datetime
-    checksum: int
-    files: FileState
-    exhausts_files: bool = False
-    files_after: int | None = None
+    extents: Mapping[str, Extent]
+    disturbed: frozenset[str] = frozenset()
 
     @property
     def stamp(self) -> str:
         """The load as text, for a table to record."""
-        return json.dumps({name: value for name, value in vars(self).items() if name != "files_after"}, default=str)
+        return json.dumps([self.number, self.start, self.end, self.extents], default=str)
 
     @classmethod
     def from_stamp(cls, stamp: str) -> "Load":
         """The load that a table recorded."""
-        number, start, end, checksum, files, exhausts_files = json.loads(stamp).values()
+        number, start, end, extents = json.loads(stamp)
         bounds = (start and datetime.fromisoformat(start), datetime.fromisoformat(end))
-        return cls(number, *bounds, checksum, FileState(*files), exhausts_files)
-
-    def unread(self, sources: Sources) -> Sources:
-        """The sources without the files that earlier loads are known to have exhausted."""
-        return sources.added_after(self.files_after)
-
-    def new_rows(self, table: DataFrame, time: str = LOAD_TIME) -> DataFrame:
-        """The rows of this load."""
-        return table.where(_arrived(time, self.start, self.end))
-
-    def rows_so_far(self, table: DataFrame, time: str = LOAD_TIME) -> DataFrame:
+        tables = {table: Extent(FileState(*files), *rest) for table, (files, *rest) in extents.items()}
+        return cls(number, *bounds, tables)
+
+    def resumed(self, sources: Sources) -> "Load":
+        """The same load, to be finished on sources that may have changed since it began."""
+        changed = (table for table, extent in self.extents.items() if not _only_grew(sources, table, extent.files))
+        return replace(self, disturbed=frozenset(changed))
+
+    def revises(self, table: str) -> bool:
+        """Whether rows of earlier loads may have changed, so that ``new_rows`` does not tell all."""
+        return self.start is not None and (self.extents[table].is_revised or table in self.disturbed)
+
+    def amends(self, table: str) -> bool:
+        """Whether anything that is dated before this load is new or has changed."""
+        return self.revises(table) or self.extents[table].late_after is not None
+
+    def new_rows(self, sources: Sources, table: str, time: str = LOAD_TIME, view: View = _as_it_is) -> DataFrame:
+        """The rows of this load, late ones included. ``time`` is a column of the table's ``view``."""
+        extent = self.extents[table]
+        rows = view(self._files(sources, table, extent.files_after)).where(_arrived(time, self.start, self.end))
+        if extent.late_after is None:
+            return rows
+        return rows.union(view(self._files(sources, table, extent.late_after)).where(_arrived(time, None, self.start)))
+
+    def rows_so_far(
+        self, sources: Sources, table: str, time: str | None = LOAD_TIME, view: View = _as_it_is
+    ) -> DataFrame:
         """The rows of this load and of all before it."""
-        return table.where(_arrived(time, None, self.end))
+        rows = view(self._files(sources, table))
+        return rows.where(_arrived(time, None, self.end)) if time else rows
 
-    def snapshot(self, table: DataFrame) -> DataFrame:
+    def snapshot(self, sources: Sources, table: str) -> DataFrame:
         """A soft-deleting table as it stood after this load."""
         deleted_at = F.when(within(F.col(DELETED_AT), None, self.end), F.col(DELETED_AT))
-        return self.rows_so_far(table, "created_at").withColumn(DELETED_AT, deleted_at)
+        return self.rows_so_far(sources, table, "created_at").withColumn(DELETED_AT, deleted_at)
 
-    def snapshot_changes(self, table: DataFrame) -> DataFrame:
-        """The rows of a soft-deleting table that this load created or deleted."""
-        bounds = (self.start, self.end)
-        return table.where(_arrived("created_at", *bounds) | within(F.col(DELETED_AT), *bounds))
+    def _files(self, sources: Sources, table: str, after: int | None = None) -> DataFrame:
+        """A table without the files that came after the load began, which are the next load's."""
+        if table in self.disturbed or not sources.is_files:
+            return sources[table]
+        return sources.modified_between(table, after, self.extents[table].files.newest)
 
 
 def _arrived(time: str, start: date | None, end: date | None) -> Column:
@@ -87,57 +121,76 @@ def _arrived(time: str, start: date | None, end: date | None) -> Column:
     return is_within | F.isnull(time) if start is None else is_within
 
 
-def _arrival_log(sources: Sources, arrivals: Arrivals) -> DataFrame:
-    """The ``time`` and a ``hash`` of every row's arrival, and of every soft delete."""
-    entries = []
-    for name, column in arrivals.items():
-        table, time = sources[name], (F.col(column) if column else F.lit(None)).cast("timestamp_ntz")
-        # The hash skips nulls, so their places are hashed too.
-        values = [part for value in table.columns if value != DELETED_AT for part in (value, F.isnull(value))]
-        entries.append(table.select(*named(time=time, hash=F.xxhash64(F.lit(name), *values))))
-        if DELETED_AT in table.columns:
-            deletion = named(time=F.greatest(time, DELETED_AT), hash=F.xxhash64(F.lit(name), "id", DELETED_AT))
-            entries.append(table.where(F.isnotnull(DELETED_AT)).select(*deletion))
-    return stack(*entries)
-
-
-def _checksum(end: datetime | None) -> Column:
-    return F.coalesce(F.sum(F.when(_arrived("time", None, end), F.col("hash").cast("decimal(28,0)"))), F.lit(0))
-
-
-def _still_holds(load: Load, sources: Sources, arrivals: Arrivals, only_added: bool) -> bool:
-    """Whether all that had arrived by the load's end is unchanged. If files were only added, only those are read."""
-    if only_added:
-        added = _arrival_log(sources.added_after(load.files.newest), arrivals)
-        return added.where(_arrived("time", None, load.end)).isEmpty()
-    return _arrival_log(sources, arrivals).agg(_checksum(load.end)).first()[0] == load.checksum
+def hashed_arrivals(rows: DataFrame, time: str | None, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``keys``, a ``hash`` and the time, ``arrived_at``, of every row, and likewise of every soft delete."""
+    arrived_at = (F.col(time) if time else F.lit(None)).cast("timestamp_ntz")
+    # The hash skips nulls, so their places are hashed too.
+    values = [part for name in rows.columns if name != DELETED_AT for part in (name, F.isnull(name))]
+    entries = rows.select(*keys, F.xxhash64(*values).alias("hash"), arrived_at.alias(ARRIVED_AT))
+    if DELETED_AT not in rows.columns:
+        return entries
+    deleted = rows.where(F.isnotnull(DELETED_AT))
+    return entries.union(deleted.select(*keys, F.xxhash64("id", DELETED_AT), F.greatest(arrived_at, DELETED_AT)))
+
+
+def _only_grew(sources: Sources, table: str, files: FileState) -> bool:
+    """Whether the table still has all those files, unchanged, and any others are newer."""
+    return sources.is_files and sources.state(table, until=files.newest) == files
+
+
+class _Intake:
+    """What one table holds beyond the ``last`` load, found in one pass over the files that can hold any of it."""
+
+    def __init__(
+        self, sources: Sources, table: str, time: str | None, last: Load | None, ends: Sequence[datetime]
+    ) -> None:
+        before = last and last.extents[table]
+        self._files = sources.state(table)
+        grew = before is not None and _only_grew(sources, table, before.files)
+        self._files_after = before.files.newest if grew and before.exhausts_files else None
+        rows, carried = sources[table], 0
+        if self._files_after is not None:
+            rows, carried = sources.modified_between(table, self._files_after, self._files.newest), before.checksum
+        bounds = [None, *ends, *([last.end] if last else [])]
+        sums = [F.sum(F.when(_arrived(ARRIVED_AT, None, end), F.col("hash").cast("decimal(28,0)"))) for end in bounds]
+        self.latest, *totals = hashed_arrivals(rows, time).agg(F.max(ARRIVED_AT), *sums).first()
+        self._checksums = {end: carried + int(total or 0) for end, total in zip(bounds, totals, strict=True)}
+        self.is_amended = before is not None and self._checksums[last.end] != before.checksum
+        self._late_after = before.files.newest if grew else None
+
+    def extent(self, end: datetime, is_next: bool) -> Extent:
+        """The table's part in the load up to ``end``. Changes to the past fall to the load that ``is_next``."""
+        checksum, is_exhausted = self._checksums.get(end, self._checksums[None]), not self.latest or self.latest < end
+        extent = Extent(self._files, checksum, is_exhausted, self._files_after)
+        if is_next and self.is_amended:
+            return extent._replace(late_after=self._late_after, is_revised=self._late_after is None)
+        return extent
 
 
 def next_loads(
     sources: Sources, arrivals: Arrivals, last: Load | None, cutoffs: Sequence[date], include_rest: bool = True
 ) -> list[Load]:
-    """The loads after ``last``: one up to each later cutoff, and optionally one up to the latest arrival."""
+    """The loads after ``last``: one up to each later cutoff, and optionally one up to the latest arrival.
+
+    Rows that came late or have changed get a load of their own if there would otherwise be none.
+    """
     ends = [datetime.fromisoformat(str(cutoff)) for cutoff in cutoffs]
     if any(earlier >= later for earlier, later in pairwise(ends)):
         raise ValueError("load cutoffs must be strictly ascending")
-    files, done, start, carried, files_after = sources.state(*arrivals), 0, None, 0, None
-    if last:
-        done, ends = last.number, [end for end in ends if end > last.end]
-        only_added = sources.is_files and sources.state(*arrivals, until=last.files.newest) == last.files
-        if _still_holds(last, sources, arrivals, only_added):
-            start, carried = last.end, last.checksum
-            files_after = last.files.newest if only_added and last.exhausts_files else None
-        else:
-            logger.warning("rows from before %s have changed; load %d restates them all", last.end, done + 1)
-            ends.insert(0, last.end)
-    fresh = _arrival_log(sources.added_after(files_after), arrivals).where(_arrived("time", start, None))
-    latest, *checksums = fresh.agg(F.max("time"), *map(_checksum, [*ends, None])).first()
+    done, start = (last.number, last.end) if last else (0, None)
+    ends = [end for end in ends if start is None or end > start]
+    sources.open(*arrivals)
+    with ThreadPoolExecutor() as pool:
+        intakes = list(pool.map(lambda table: _Intake(sources, table, arrivals[table], last, ends), arrivals))
+    latest = max((intake.latest for intake in intakes if intake.latest), default=None)
     reached = ends[-1] if ends else start or datetime.min
-    if include_rest and latest is not None and latest >= reached:
+    is_scheduled = include_rest and done + len(ends) <= len(cutoffs)
+    if include_rest and latest and latest >= reached:
         ends.append(latest + timedelta(microseconds=1))
-    elif include_rest and done + len(ends) <= len(cutoffs):
+    elif is_scheduled or (not ends and any(intake.is_amended for intake in intakes)):
         ends.append(reached)
-    return [
-        Load(number, since, end, carried + int(checksum), files, latest is None or latest < end, files_after)
-        for number, (since, end), checksum in zip(count(done + 1), pairwise([start, *ends]), checksums)
-    ]
+    loads = []
+    for since, end in pairwise([start, *ends]):
+        extents = [intake.extent(end, is_next=not loads) for intake in intakes]
+        loads.append(Load(done + len(loads) + 1, since, end, dict(zip(arrivals, extents, strict=True))))
+    return loads

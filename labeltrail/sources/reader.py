@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.sources.files import FileState, Folder, file_state, join_path
 from labeltrail.sources.schemas import SCHEMAS, check_schema
+from labeltrail.sources.sizes import expect_large_tables
 
 CATALOG_PREFIX = "catalog:"
 
@@ -22,18 +23,16 @@ class Sources:
     table, or ``catalog:<namespace>`` for tables and views in the session's catalog.
     """
 
-    def __init__(self, spark: SparkSession, location: str, modified_after: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location)
         self.is_files = not self.location.startswith(CATALOG_PREFIX)
-        self._modified_after = modified_after
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         """The declared columns of a table. Raises ``SchemaError`` if one is missing or mistyped."""
-        if table not in self._opened:
-            self._opened[table] = self._open(table)
-        return self._opened[table]
+        self.open(table)
+        return self._opened[table].selectExpr(*SCHEMAS[table].names)
 
     def open(self, *tables: str) -> None:
         """Open and check several tables side by side, since listing a large one takes a while."""
@@ -55,9 +54,15 @@ class Sources:
         self.open(*tables)
         return file_state(self.spark, [file for table in tables for file in self[table].inputFiles()], until)
 
-    def added_after(self, time: int | None) -> "Sources":
-        """The same tables with only the rows of files modified after ``time``, in milliseconds, if one is given."""
-        return self if time is None else Sources(self.spark, self.location, modified_after=time)
+    def modified_between(self, table: str, after: int | None, until: int) -> DataFrame:
+        """The rows of a table's files that were last modified by ``until``, and later than any ``after``.
+
+        Times are in milliseconds. The other files are not opened.
+        """
+        self.open(table)
+        time = F.unix_millis("_metadata.file_modification_time")
+        is_wanted = time <= until if after is None else (time > after) & (time <= until)
+        return self._opened[table].where(is_wanted).selectExpr(*SCHEMAS[table].names)
 
     def describe(self, *tables: str) -> str:
         """Check the tables and describe their present state, so that a resumed run notices any change.
@@ -73,11 +78,10 @@ class Sources:
         path = self.path(table)
         if path is None:
             found = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}")
+            if not found.inputFiles():
+                expect_large_tables(self.spark)
         else:
             # Imposing the schema on the reader would turn a missing column into nulls, silently.
             found = self.spark.read.parquet(path)
         check_schema(table, found.schema)
-        if self._modified_after is not None:
-            since = F.timestamp_millis(F.lit(self._modified_after))
-            found = found.where(F.col("_metadata.file_modification_time") > since)
-        return found.selectExpr(*SCHEMAS[table].names)
+        return found

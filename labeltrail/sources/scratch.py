@@ -8,14 +8,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labeltrail.sources.files import Folder, input_rows, join_path
+from labeltrail.sources.files import Folder, join_path
+from labeltrail.sources.sizes import forget_rows, is_small, record_rows, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Size goes by rows, since millions of copies of one row compress to almost nothing.
-SMALL_INPUT_SETTING = "spark.labeltrail.smallTableRows"
-DEFAULT_SMALL_TABLE_ROWS = 300_000
-
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -40,11 +37,12 @@ class _ScratchTable(Folder):
         super().__init__(spark, new_scratch_folder(spark))
 
     def store(self, frame: DataFrame, **options: object) -> DataFrame:
-        frame.write.options(**options).parquet(self.location)
+        record_rows(self, write_counted(frame, self.location, **options))
         _short_lived.get([]).append(self)
         return frame.sparkSession.read.schema(frame.schema).parquet(self.location)
 
     def discard(self) -> None:
+        forget_rows(self)
         self._system.delete(self._path, True)
 
 
@@ -78,21 +76,15 @@ class Passes:
     def __init__(self) -> None:
         self._latest: _ScratchTable | None = None
 
-    def stage(self, frame: DataFrame) -> DataFrame:
-        """Store the next pass, and then discard the one before it."""
+    def stage(self, frame: DataFrame, **options: object) -> DataFrame:
+        """Store the next pass, with any Parquet writer ``options``, and then discard the one before it."""
         superseded, self._latest = self._latest, _ScratchTable(frame.sparkSession)
-        stored = self._latest.store(frame)
+        stored = self._latest.store(frame, **options)
         if superseded:
             superseded.discard()
         return stored
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether each table that ``frame`` reads would fit comfortably in a single task."""
-    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_TABLE_ROWS)))
-    return all(rows < limit for rows in input_rows(frame))
-
-
 def stage_if_large(frame: DataFrame) -> DataFrame:
     """``stage``, unless the inputs are so small that computing them again costs less than a write."""
     return frame if is_small(frame) else stage(frame)

@@ -1,106 +1,175 @@
-"""Parquet tables that a reader never sees half written.
+"""Plain Parquet tables, partitioned by the numbered batch that wrote the rows.
 
-Every write goes to a new folder and only counts once a small numbered commit file names that
-folder. A failed write therefore leaves the table as it was, and a batch that is already committed
-can be recognised and skipped. Nothing is overwritten or deleted: earlier states stay for audit.
-Each table expects one writer at a time.
+A batch is written to a hidden folder, gets a small marker file, and is then renamed to
+``batch=<number>``. A reader therefore never sees it half written, and a batch that is already there
+is recognised and skipped. Nothing is overwritten or deleted, so earlier states stay for audit.
+Each table expects one writer at a time, and a file system that renames a folder in one step.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labeltrail.operators.joins import lookup
+from labeltrail.functions.rows import stack
+from labeltrail.operators.joins import exclude, restrict
 from labeltrail.sources.files import Folder, join_path
+from labeltrail.sources.scratch import discarding_scratch, stage
+from labeltrail.sources.sizes import record_rows, small_table_rows, write_counted
 
 logger = logging.getLogger(__name__)
 
+BATCH, BUCKET = "batch", "bucket"
+MARKER = "_finished.json"
+
+BUCKET_WIDTH_SETTING, DEFAULT_BUCKET_WIDTH = "spark.labeltrail.bucketWidth", 2**14
+BUCKET_COUNT_SETTING, DEFAULT_BUCKET_COUNT = "spark.labeltrail.buckets", 2**10
+
+
+class Buckets(NamedTuple):
+    """Runs of ``width`` consecutive numbers, dealt in turn into ``count`` buckets.
+
+    Ids that rise with time fill few buckets while a table is young, and all of them evenly later.
+    """
+
+    width: int
+    count: int
+
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Buckets":
+        """The buckets that the session's settings give to a new table."""
+        width = spark.conf.get(BUCKET_WIDTH_SETTING, str(DEFAULT_BUCKET_WIDTH))
+        return cls(int(width), int(spark.conf.get(BUCKET_COUNT_SETTING, str(DEFAULT_BUCKET_COUNT))))
+
+    def of(self, number: Column) -> Column:
+        """The bucket of a whole number. Null goes with zero."""
+        run = F.call_function("div", F.coalesce(number, F.lit(0)).cast("bigint"), F.lit(self.width))
+        return F.pmod(run, F.lit(self.count)).cast("int").alias(BUCKET)
+
+    def is_among(self, partitions: Iterable[tuple[int, int]]) -> Column:
+        """A partition filter for the given pairs of batch and bucket."""
+        # As text, thousands of literals cost one call to the JVM instead of one each.
+        codes = ", ".join(f"{batch * self.count + bucket:d}L" for batch, bucket in partitions)
+        return F.expr(f"{BATCH} * {self.count:d} + {BUCKET} IN ({codes})") if codes else F.lit(False)
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. ``is_whole`` says that it supersedes all earlier ones."""
+    """The marker of a finished batch.
+
+    Batch ``first`` superseded all before it, and ``rows`` were written from there on. In a keyed
+    table, ``rewritten`` pairs each bucket that has changed since with the batch that holds it now.
+    """
 
     number: int
-    folder: str
-    schema: dict
+    first: int
     stamp: str
-    is_whole: bool
+    rows: int = 0
+    schema: dict = field(default_factory=dict)
+    buckets: Buckets | None = None
+    rewritten: Sequence[tuple[int, int]] = ()
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether this batch supersedes all earlier ones."""
+        return self.first == self.number
 
-class CommittedTable:
-    """The commit files of a table and the folders that they name."""
+
+class BatchTable:
+    """The numbered batches in one folder."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self._commit_files = Folder(spark, join_path(location, "_commits"))
-        self._known: dict[str, Commit] = {}
+
+    def folder(self, number: int) -> str:
+        """Where a batch lies."""
+        return join_path(self.location, f"{BATCH}={number}")
+
+    def numbers(self) -> list[int]:
+        """The numbers of the finished batches, ascending."""
+        names = (name.partition("=") for name in Folder(self.spark, self.location).names())
+        return sorted(int(number) for column, _, number in names if column == BATCH)
+
+    def commit(self, number: int) -> Commit:
+        """The marker of a finished batch."""
+        marker = Commit(**json.loads(Folder(self.spark, self.folder(number)).read(MARKER)))
+        return replace(marker, buckets=marker.buckets and Buckets(*marker.buckets))
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        names = [name for name in self._commit_files.names() if name.endswith(".json")]
-        for name in set(names) - set(self._known):
-            self._known[name] = Commit(**json.loads(self._commit_files.read(name)))
-        return [self._known[name] for name in names]
-
-    def current_commits(self, through: int | None = None) -> list[Commit]:
-        """The writes that make up the table now, or that did after batch ``through``."""
-        commits = [commit for commit in self.commits() if through is None or commit.number <= through]
-        last_whole = max((index for index, commit in enumerate(commits) if commit.is_whole), default=0)
-        return commits[last_whole:]
+        """The markers of all finished batches, oldest first, for an audit."""
+        return list(map(self.commit, self.numbers()))
+
+    def latest(self, through: int | None = None) -> Commit | None:
+        """The marker of the last batch, or of the last up to number ``through``, if there is one."""
+        numbers = [number for number in self.numbers() if through is None or number <= through]
+        return self.commit(numbers[-1]) if numbers else None
 
     def has(self, number: int, stamp: str = "") -> bool:
         """Whether batch ``number`` is stored. Raises if other input than ``stamp`` went under that number."""
-        stored = next((commit for commit in self.commits() if commit.number == number), None)
-        if stored and stored.stamp != stamp:
-            raise ValueError(f"{self.location} holds batch {number} as {stored.stamp!r}, not as {stamp!r}")
-        return stored is not None
-
-    def _commit(
-        self,
-        number: int,
-        rows: DataFrame,
-        stamp: str,
-        is_whole: bool,
-        partition_by: Sequence[str] = (),
-        **options: object,
-    ) -> Commit:
-        folder = f"part={number:010d}-{uuid.uuid4().hex}"
-        rows.write.options(**options).partitionBy(*partition_by).parquet(join_path(self.location, folder))
-        commit = Commit(number, folder, rows.schema.jsonValue(), stamp, is_whole)
-        self._commit_files.publish(f"{number:010d}.json", json.dumps(asdict(commit)), draft_name=f"{folder}.draft")
-        logger.info("stored commit %d of %s", number, self.location)
+        if not Folder(self.spark, self.folder(number)).exists():
+            return False
+        if (stored := self.commit(number).stamp) != stamp:
+            raise ValueError(f"{self.location} holds batch {number} as {stored!r}, not as {stamp!r}")
+        return True
+
+    def _required(self, through: int | None = None) -> Commit:
+        if commit := self.latest(through):
+            return commit
+        raise FileNotFoundError(f"no table has been stored at {self.location}")
+
+    def _next(self, number: int, stamp: str, afresh: bool) -> Commit:
+        """The marker of a batch that is about to be written."""
+        last = self.latest()
+        if last and last.number > number:
+            raise ValueError(f"{self.location} is already past batch {number}")
+        return Commit(number, number, stamp) if afresh or not last else replace(last, number=number, stamp=stamp)
+
+    def _write(self, commit: Commit, rows: DataFrame, bucket_by: Column | None = None, **options: object) -> Commit:
+        if bucket_by is not None:
+            commit = replace(commit, buckets=commit.buckets or Buckets.configured(self.spark))
+            rows = rows.select("*", commit.buckets.of(bucket_by)).hint("rebalance", BUCKET)
+            options["partition_by"] = (BUCKET,)
+        draft = Folder(self.spark, join_path(self.location, f"_draft-{uuid.uuid4().hex}"))
+        written = write_counted(rows, draft.location, **options)
+        commit = replace(commit, rows=commit.rows + written, schema=rows.schema.jsonValue())
+        draft.write(MARKER, json.dumps(asdict(commit)))
+        record_rows(draft.publish(self.folder(commit.number)), written)
+        logger.info("stored %d rows as batch %d of %s", written, commit.number, self.location)
         return commit
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"no table has been stored at {self.location}")
-        schema = StructType.fromJson(commits[-1].schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        rows = reader.parquet(*[join_path(self.location, commit.folder) for commit in commits])
-        return rows.selectExpr(*[f"`{name}`" for name in schema.names])
+    def _scan(self, commit: Commit, numbers: Iterable[int]) -> DataFrame:
+        """Some batches, with their partition columns, under the schema that ``commit`` recorded."""
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add(BATCH, "long"))
+        return reader.option("basePath", self.location).parquet(*map(self.folder, sorted(set(numbers))))
 
+    def _partitions(self, commit: Commit, partitions: Sequence[tuple[int, int]]) -> DataFrame:
+        """The rows of some pairs of batch and bucket."""
+        rows = self._scan(commit, [batch for batch, _ in partitions] or [commit.number])
+        return rows.where(commit.buckets.is_among(partitions)).drop(BATCH, BUCKET)
 
-class VersionedTable(CommittedTable):
+
+class VersionedTable(BatchTable):
     """A table that is rebuilt in full."""
 
     def replace(self, rows: DataFrame, stamp: str = "", **options: object) -> DataFrame:
         """Store ``rows`` as the next version, with any Parquet writer ``options``, and return them as stored."""
-        return self._scan([self._commit(len(self.commits()) + 1, rows, stamp, is_whole=True, **options)])
+        number = max(self.numbers(), default=0) + 1
+        return self._version(self._write(Commit(number, number, stamp), rows, **options))
 
     def read(self) -> DataFrame:
         """The latest version."""
-        return self._scan(self.commits()[-1:])
+        return self._version(self._required())
 
     def latest_folder(self) -> str:
         """The plain Parquet folder that holds the latest version."""
-        return join_path(self.location, self.commits()[-1].folder)
+        return self.folder(self._required().number)
 
     def expose(self, view: str) -> None:
         """Point a catalog view at the latest version, for readers who use SQL."""
@@ -108,39 +177,46 @@ class VersionedTable(CommittedTable):
         statement = f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM parquet.`{folder}`"
         self.spark.sql(statement, args={"view": view})
 
+    def _version(self, commit: Commit) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(self.folder(commit.number))
+
 
-class AppendTable(CommittedTable):
+class AppendTable(BatchTable):
     """A table that grows by numbered batches, each of which is added once."""
 
     def append(self, number: int, rows: DataFrame, stamp: str = "", afresh: bool = False, **options: object) -> None:
         """Add a batch, unless it is there already. With ``afresh``, it supersedes all before it."""
         if not self.has(number, stamp):
-            self._commit(number, rows, stamp, is_whole=afresh, **options)
+            self._write(self._next(number, stamp, afresh), rows, **options)
+
+    def read_with_partitions(self, through: int | None = None) -> DataFrame:
+        """``read``, with the ``batch`` of each row and any ``bucket``."""
+        commit = self._required(through)
+        return self._scan(commit, (number for number in self.numbers() if commit.first <= number <= commit.number))
 
-    def read(self, numbers: range | None = None) -> DataFrame:
-        """The rows of all current batches, or of those with the given numbers."""
-        if numbers is None:
-            return self._scan(self.current_commits())
-        return self._scan([commit for commit in self.commits() if commit.number in numbers])
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after batch ``through``."""
+        return self.read_with_partitions(through).drop(BATCH, BUCKET)
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        return self.read(range(number, number + 1))
+        return self._scan(self.commit(number), [number]).drop(BATCH, BUCKET)
 
 
-class KeyedTable(CommittedTable):
-    """A table in which each batch replaces all rows of the keys that it touches.
+class KeyedTable(BatchTable):
+    """A table in which each batch replaces all rows of the keys that it touches. Null is a key like any other.
 
-    A batch writes only those keys, so its cost follows the change rather than the table. Readers
-    take each key from the last batch that touched it. After ``max_changes`` such batches the next
-    one writes the table out in full, which keeps reading cheap. Null is a key like any other.
+    Rows are partitioned into buckets by ``number``, a whole number that follows from their keys, by
+    default the first key itself. A batch writes the buckets that it touches anew and leaves the others
+    alone, so reading the table is a scan under a partition filter.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], max_changes: int = 16) -> None:
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], number: Column | None = None) -> None:
         super().__init__(spark, location)
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self._number = F.col(keys[0]).try_cast("bigint") if number is None else number
 
+    @discarding_scratch()
     def apply(
         self, number: int, rows: DataFrame, cleared: DataFrame | None = None, stamp: str = "", afresh: bool = False
     ) -> None:
@@ -150,30 +226,42 @@ class KeyedTable(CommittedTable):
         """
         if self.has(number, stamp):
             return
-        change = rows.withColumn("_is_row", F.lit(True))
-        earlier = [] if afresh else self.current_commits()
-        if earlier and earlier[-1].number > number:
-            raise ValueError(f"{self.location} is already past batch {number}")
-        if earlier and cleared is not None:
-            markers = cleared.select(*self.keys, F.lit(False).alias("_is_row"))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        change = change.withColumn("_batch", F.lit(number).cast("bigint"))
-        if len(earlier) > self.max_changes:
-            merged = self._merge(self._scan(earlier[:1]), self._scan(earlier[1:]).unionByName(change))
-            self._commit(number, merged, stamp, is_whole=True)
-        else:
-            self._commit(number, change, stamp, is_whole=not earlier)
+        commit = self._next(number, stamp, afresh)
+        if not commit.is_whole:
+            rows = stage(rows)
+            touched = stack(*(side.select(*self.keys) for side in (rows, cleared) if side is not None))
+            buckets = self._buckets_of(touched, commit)
+            rows = rows.unionByName(exclude(self._read_buckets(self._required(), buckets), touched, self.keys))
+            commit = replace(commit, rewritten=list((dict(commit.rewritten) | dict.fromkeys(buckets, number)).items()))
+        self._write(commit, rows, bucket_by=self._number)
+
+    def replace(self, rows: DataFrame, stamp: str = "") -> "KeyedTable":
+        """Store ``rows`` as the whole table."""
+        self.apply(max(self.numbers(), default=0) + 1, rows, stamp=stamp, afresh=True)
+        return self
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch ``through``."""
-        commits = self.current_commits(through)
-        rows = self._scan(commits[:1])
-        if commits[1:]:
-            rows = self._merge(rows, self._scan(commits[1:]))
-        return rows.drop("_is_row", "_batch")
-
-    def _merge(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
-        last_touched = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_last_batch"))
-        rows = lookup(whole.unionByName(changes.where("_is_row")), last_touched, self.keys, "left")
-        is_latest = F.col("_last_batch").isNull() | (F.col("_batch") == F.col("_last_batch"))
-        return rows.where(is_latest).drop("_last_batch")
+        commit = self._required(through)
+        outdated = commit.buckets.is_among((commit.first, bucket) for bucket, _ in commit.rewritten)
+        renewed = commit.buckets.is_among((batch, bucket) for bucket, batch in commit.rewritten)
+        rows = self._scan(commit, [commit.first, *(batch for _, batch in commit.rewritten)])
+        return rows.where((F.col(BATCH) == commit.first) & ~outdated | renewed).drop(BATCH, BUCKET)
+
+    def near(self, wanted: DataFrame, through: int | None = None) -> DataFrame:
+        """The buckets into which the rows of ``wanted`` fall, or all of a small table."""
+        commit = self._required(through)
+        if commit.rows < small_table_rows(self.spark):
+            return self.read(through)
+        return self._read_buckets(commit, self._buckets_of(wanted, commit))
+
+    def fetch(self, wanted: DataFrame, keys: Sequence[str], through: int | None = None) -> DataFrame:
+        """The rows whose ``keys`` occur in ``wanted``, which should be cheap to read."""
+        return restrict(self.near(wanted, through), wanted, keys)
+
+    def _buckets_of(self, rows: DataFrame, commit: Commit) -> list[int]:
+        return rows.agg(F.collect_set(commit.buckets.of(self._number))).first()[0]
+
+    def _read_buckets(self, commit: Commit, buckets: Sequence[int]) -> DataFrame:
+        holders = dict(commit.rewritten)
+        return self._partitions(commit, [(holders.get(bucket, commit.first), bucket) for bucket in buckets])

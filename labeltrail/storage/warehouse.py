@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from labeltrail.sources.files import join_path
 from labeltrail.sources.scratch import discarding_scratch, new_scratch_folder
@@ -31,9 +31,9 @@ class Warehouse:
         """A table that only grows."""
         return AppendTable(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """A table that is updated key by key."""
-        return KeyedTable(self.spark, self.path(name), keys)
+    def keyed_table(self, name: str, keys: Sequence[str], number: Column | None = None) -> KeyedTable:
+        """A table that is updated key by key, in buckets of a ``number`` that follows from the keys."""
+        return KeyedTable(self.spark, self.path(name), keys, number)
 
 
 class Run:
@@ -45,13 +45,13 @@ class Run:
 
     def __init__(self, warehouse: Warehouse, last_step: str, inputs: str) -> None:
         self._warehouse = warehouse
-        self._stamp = f"{last_step} run {len(warehouse.table(last_step).commits()) + 1} on {inputs}"
+        self._stamp = f"{last_step} run {len(warehouse.table(last_step).numbers()) + 1} on {inputs}"
 
     @discarding_scratch()
     def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name``, built first unless this run has built it already."""
         table = self._warehouse.table(name)
-        if any(commit.stamp == self._stamp for commit in table.commits()[-1:]):
+        if (stored := table.latest()) and stored.stamp == self._stamp:
             logger.info("keeping %s from the interrupted run", name)
             return table.read()
         return table.replace(build(), self._stamp)

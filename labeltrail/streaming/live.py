@@ -7,45 +7,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labeltrail.functions.rows import stack
+from labeltrail.operators.joins import lookup
 from labeltrail.sources.loads import LOAD_TIME
 from labeltrail.sources.scratch import discarding_scratch
-from labeltrail.storage.archive import Archive, Delivery, near
+from labeltrail.storage.journal import Delivery, Journal
 from labeltrail.storage.tables import AppendTable, KeyedTable
 
 QUERY_ID = "sql.streaming.queryId"
 
+# Days since 1970. Unlike a filter on a time without a zone, one on a whole number reaches the Parquet reader.
+LOAD_DAY = "load_day"
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A ``table``, the stream of ``rows`` that feeds it, and how to ``apply`` each delivery to it.
 
-    Every micro-batch is first added to an archive beside the table, in which later batches search by
-    the whole number ``archived_by``. All writes carry the batch's number, so a batch that Spark
-    repeats after a failure is recognised and changes nothing.
-    With ``has_copies``, rows must include their load time and are archived only the first time they come.
+    Every micro-batch is first added to a journal beside the table, which later batches can search by
+    the whole number ``searched_by``. Each write goes to the partition of its batch id, so a batch that
+    Spark repeats after a failure is recognised and changes nothing.
+    With ``has_copies``, rows must have an ``id`` and their load time, and count only the first time they come.
     """
 
     table: KeyedTable | AppendTable
     rows: DataFrame
     apply: Callable[[Delivery], None]
-    archived_by: str = "id"
+    searched_by: str | None = None
     has_copies: bool = True
 
+    @property
+    def journal(self) -> Journal:
+        """All rows that the table has been fed."""
+        return Journal(self.table, [name for name in (self.searched_by, self.has_copies and LOAD_DAY) if name])
+
     def writer(self) -> DataStreamWriter:
         """The streaming query, to be started with any trigger."""
-        archive = Archive(self.table, self.archived_by)
+        journal = self.journal
 
         @discarding_scratch()
         def process(batch: DataFrame, number: int) -> None:
-            earlier = archive.before(number)
-            if self.has_copies and earlier is None:
-                batch = batch.distinct()
-            elif self.has_copies:
-                batch = _first_sightings(batch, near(earlier, batch, self.archived_by))
             # A query with a new checkpoint counts from 0 again, and must not take old batches for its own.
-            new = archive.add(number, batch, stamp=batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID))
-            self.apply(Delivery(number, new, earlier))
+            stamp = batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)
+            if self.has_copies and not journal.has(number, stamp):
+                batch = first_sightings(batch, journal)
+            self.apply(journal.add(number, batch, stamp))
 
         checkpoint = f"{self.table.location}_checkpoint"
         return self.rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
@@ -56,12 +61,14 @@ class LiveTable:
         return self.table.read()
 
 
-def _first_sightings(batch: DataFrame, archived: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that are not archived yet.
+def first_sightings(batch: DataFrame, journal: Journal) -> DataFrame:
+    """The distinct rows of a batch that the journal lacks, with their ``load_day``.
 
-    Copies are equal in their load time too, so only the archive's files for those times are read.
+    Copies are equal in their load time too, so only the partitions that hold the batch's load days are read.
     """
-    first, last = (batch.select(bound(LOAD_TIME)).scalar() for bound in (F.min, F.max))
-    known = archived.where(F.col(LOAD_TIME).between(first, last)).withColumn("_known", F.lit(True))
-    sightings = stack(batch, known).groupBy(*batch.columns).agg(F.count("_known").alias("_known"))
-    return sightings.where(F.col("_known") == 0).drop("_known")
+    batch = batch.withColumn(LOAD_DAY, F.unix_date(F.to_date(LOAD_TIME)))
+    if not journal.numbers():
+        return batch.distinct()
+    days = ", ".join(map(str, batch.agg(F.collect_set(LOAD_DAY)).first()[0])) or "NULL"
+    known = journal.matching(F.expr(f"{LOAD_DAY} IN ({days})"))
+    return lookup(batch.distinct(), known.select("id"), ["id"], "left_anti")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.predicates import is_event
@@ -16,11 +16,11 @@ from labeltrail.operators.attribution import live_rows
 from labeltrail.operators.history import classify_histories, transaction_events
 from labeltrail.operators.joins import lookup, prefilter, restrict
 from labeltrail.operators.ranges import merge_periods
-from labeltrail.operators.routes import ROUTE_KEY, with_route_key
+from labeltrail.operators.routes import ROUTE_KEY, entity_number, with_route_key
 from labeltrail.sources.loads import LOAD_TIME
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.storage import incremental
-from labeltrail.storage.archive import Delivery, fetch, near, stage_clustered
+from labeltrail.storage.journal import Delivery
 from labeltrail.storage.tables import KeyedTable
 from labeltrail.storage.warehouse import Warehouse
 from labeltrail.streaming.live import LiveTable
@@ -31,26 +31,31 @@ SESSION_GAP = timedelta(minutes=30)
 MIN_BURST_INSERTS = 5
 
 
+def _quarter_hour(time: str) -> Column:
+    """Quarters of an hour since 1970. In buckets of these, recent events rewrite only the recent part of a table."""
+    return F.floor(epoch_seconds(F.col(time)) / 900)
+
+
 def _fed_by_histories(table: KeyedTable, log: DataFrame, apply: Callable[[Delivery], None]) -> LiveTable:
-    return LiveTable(table, with_route_key(transaction_events(log)), apply, archived_by=incremental.EVENT_NUMBER)
+    return LiveTable(table, with_route_key(transaction_events(log)), apply, searched_by=incremental.EVENT_NUMBER)
 
 
 def label_intervals(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Lenient intervals. A late event may close, reopen, re-pair or remove those already stored."""
-    table = warehouse.keyed_table("live_label_intervals", intervals.LENIENT_SCOPE)
+    table = warehouse.keyed_table("live_label_intervals", intervals.LENIENT_SCOPE, entity_number())
     return _fed_by_histories(table, log, partial(incremental.refresh_intervals, table))
 
 
 def strict_intervals(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Strict intervals. Those of a history are withdrawn while it is unresolved, and return if it is repaired."""
-    table = warehouse.keyed_table("live_strict_intervals", SCOPE)
+    table = warehouse.keyed_table("live_strict_intervals", SCOPE, entity_number())
     refresh = partial(incremental.refresh_scopes, table, rebuild=intervals.strict_intervals)
     return _fed_by_histories(table, log, refresh)
 
 
 def history_status(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """The status of every history, which late events can both break and repair."""
-    table = warehouse.keyed_table("live_history_status", SCOPE)
+    table = warehouse.keyed_table("live_history_status", SCOPE, entity_number())
 
     def classify(events: DataFrame) -> DataFrame:
         histories = classify_histories(events, event_count=F.count("*"))
@@ -69,7 +74,7 @@ def action_fact(
 
 def label_activity(log: DataFrame, warehouse: Warehouse) -> LiveTable:
     """Events per team and day of event time, by type."""
-    table = warehouse.keyed_table("live_label_activity", ["event_date", "team"])
+    table = warehouse.keyed_table("live_label_activity", ["event_date", "team"], F.unix_date("event_date"))
     counts = {
         "event_count": F.count("*"),
         "insert_count": F.count_if(is_event(INSERT)),
@@ -79,7 +84,7 @@ def label_activity(log: DataFrame, warehouse: Warehouse) -> LiveTable:
 
     def add_counts(delivery: Delivery) -> None:
         days = delivery.new.groupBy(*table.keys).agg(*named(**counts))
-        if table.commits():
+        if not delivery.is_whole:
             with_stored = stack(days, lookup(table.read(), days.select(*table.keys), table.keys, "left_semi"))
             days = with_stored.groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in counts])
         table.apply(delivery.number, days)
@@ -90,16 +95,17 @@ def label_activity(log: DataFrame, warehouse: Warehouse) -> LiveTable:
 
 def owner_bursts(log: DataFrame, warehouse: Warehouse, min_inserts: int = MIN_BURST_INSERTS) -> LiveTable:
     """The hours, starting at every quarter, in which one customer got at least ``min_inserts`` new labels."""
-    table = warehouse.keyed_table("live_owner_bursts", ["owner_entity_id", "period_start"])
+    keys = ["owner_entity_id", "period_start"]
+    table = warehouse.keyed_table("live_owner_bursts", keys, _quarter_hour("period_start"))
 
     def in_periods(events: DataFrame) -> DataFrame:
         return events.withColumn("period_start", F.window("created_at", "1 hour", "15 minutes")["start"])
 
     def recount(delivery: Delivery) -> None:
         events = in_periods(delivery.new)
-        if delivery.earlier is not None:
+        if not delivery.is_whole:
             hours = delivery.new.select(F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour"))
-            events = stack(events, restrict(in_periods(near(delivery.earlier, hours, "hour")), events, table.keys))
+            events = stack(events, restrict(in_periods(delivery.earlier_near(hours)), events, table.keys))
         periods = events.groupBy(*table.keys).agg(
             *named(insert_count=F.count("*"), first_event_at=F.min("created_at"), last_event_at=F.max("created_at"))
         )
@@ -107,17 +113,17 @@ def owner_bursts(log: DataFrame, warehouse: Warehouse, min_inserts: int = MIN_BU
 
     inserts = transaction_events(log).where(is_event(INSERT)).select("id", LOAD_TIME, "owner_entity_id", "created_at")
     hour = F.floor(epoch_seconds(F.col("created_at")) / 3600)
-    return LiveTable(table, inserts.dropna().withColumn("hour", hour), recount, archived_by="hour")
+    return LiveTable(table, inserts.dropna().withColumn("hour", hour), recount, searched_by="hour")
 
 
 def movement_alerts(log: DataFrame, warehouse: Warehouse, routes: DataFrame, eligible: DataFrame) -> LiveTable:
     """One alert per new non-fraud label and payment that it leads to, against fixed routes and payments."""
     table = warehouse.append_table("live_movement_alerts")
-    payments = stage_clustered(
+    payments = Warehouse(warehouse.spark).keyed_table("payments", ROUTE_KEY)
+    payments.replace(
         routes.withColumn("money_movement_id", F.col("money_movement_id").cast("string"))
         .join(eligible, "money_movement_id")
-        .select(*ROUTE_KEY, "money_movement_id", "profile_id", "action_amount_gbp", "action_completed_at_timestamp"),
-        incremental.EVENT_NUMBER,
+        .select(*ROUTE_KEY, "money_movement_id", "profile_id", "action_amount_gbp", "action_completed_at_timestamp")
     )
     days = calendar_days("action_completed_at_timestamp", "created_at")
     alert = [
@@ -130,7 +136,7 @@ def movement_alerts(log: DataFrame, warehouse: Warehouse, routes: DataFrame, eli
     ]
 
     def raise_alerts(delivery: Delivery) -> None:
-        reached = prefilter(near(payments, delivery.new, incremental.EVENT_NUMBER), delivery.new, ROUTE_KEY)
+        reached = prefilter(payments.near(delivery.new), delivery.new, ROUTE_KEY)
         table.append(delivery.number, delivery.new.join(reached, ROUTE_KEY).select(*alert))
 
     labels = transaction_events(log).where(is_event(INSERT) & ~typology_group().eqNullSafe(FRAUD_GROUP))
@@ -164,11 +170,11 @@ def same_day_cases(labels: DataFrame, associations: DataFrame, warehouse: Wareho
 
     def add_matches(delivery: Delivery) -> None:
         new = delivery.new
-        known = new.limit(0) if delivery.earlier is None else stage_if_large(fetch(delivery.earlier, new, keys))
+        known = new.limit(0) if delivery.is_whole else stage_if_large(delivery.earlier(new, keys))
         table.append(delivery.number, stack(match(stack(new, known), new), match(new, known)))
 
     rows = stack(label_rows, association_rows).dropna(subset=keys)
-    return LiveTable(table, rows, add_matches, archived_by="label_id", has_copies=False)
+    return LiveTable(table, rows, add_matches, searched_by="label_id", has_copies=False)
 
 
 def actor_sessions(log: DataFrame, warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> LiveTable:
@@ -177,13 +183,13 @@ def actor_sessions(log: DataFrame, warehouse: Warehouse, gap: timedelta = SESSIO
     New events count as sessions of their own and are merged with the stored sessions near them,
     so a late event can join two sessions into one.
     """
-    table = warehouse.keyed_table("live_actor_sessions", ["actor", "first_event_at"])
+    table = warehouse.keyed_table("live_actor_sessions", ["actor", "first_event_at"], _quarter_hour("first_event_at"))
     time, pause = F.col("created_at"), F.lit(gap)
     counts = {"event_count": F.lit(1), "delete_count": is_event(DELETE).cast("int")}
 
     def merge(delivery: Delivery) -> None:
         pieces, nearby = delivery.new.select("actor", *named(first_event_at=time, last_event_at=time, **counts)), None
-        if table.commits():
+        if not delivery.is_whole:
             reach = delivery.new.groupBy("actor").agg(*named(since=F.min(time) - pause, until=F.max(time) + pause))
             is_near = (F.col("last_event_at") >= F.col("since")) & (F.col("first_event_at") <= F.col("until"))
             nearby = stage_if_large(lookup(table.read(), reach, ["actor"]).where(is_near).select(*pieces.columns))

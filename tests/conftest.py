@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from labeltrail.operators.skew import HOT_ROWS_SETTING
 from labeltrail.session import build_session
-from labeltrail.sources.scratch import SMALL_INPUT_SETTING
+from labeltrail.sources.sizes import SMALL_INPUT_SETTING
+from labeltrail.storage.tables import BUCKET_COUNT_SETTING, BUCKET_WIDTH_SETTING
 from tests.builders import write_sources
 from tests.messy import extreme_tables, messy_tables
 
@@ -35,6 +36,8 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_SETTING, "0")
     session.conf.set(HOT_ROWS_SETTING, "1")
+    session.conf.set(BUCKET_WIDTH_SETTING, "1")
+    session.conf.set(BUCKET_COUNT_SETTING, "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session

@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment: after it has written a table's files, but before it commits them."""
+"""Stopping a job at the worst moment: after it has written the files of a batch, but before it publishes them."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,13 +11,13 @@ from labeltrail.sources.files import Folder
 
 @contextmanager
 def stopped_at(table: str, number: int) -> Iterator[None]:
-    """Expect the enclosed job to get as far as commit ``number`` of ``table``, and make it fail there."""
+    """Expect the enclosed job to get as far as batch ``number`` of ``table``, and make it fail there."""
     publish = Folder.publish
 
-    def publish_or_stop(folder: Folder, name: str, text: str, draft_name: str) -> None:
-        if folder.location.endswith(f"/{table}/_commits") and int(Path(name).stem) == number:
+    def publish_or_stop(draft: Folder, location: str) -> Folder:
+        if location.endswith(f"/{table}/batch={number}"):
             raise OSError("power cut")
-        publish(folder, name, text, draft_name)
+        return publish(draft, location)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(Folder, "publish", publish_or_stop)
@@ -25,5 +25,5 @@ def stopped_at(table: str, number: int) -> Iterator[None]:
 
 
 def writes(target: Path) -> dict[str, int]:
-    """How many times each table in ``target`` has been written, whether committed or not."""
-    return {table.name: len(list(table.glob("part=*"))) for table in target.iterdir()}
+    """How many times each table in ``target`` has been written, whether published or not."""
+    return {table.name: len([*table.glob("batch=*"), *table.glob("_draft-*")]) for table in target.iterdir()}

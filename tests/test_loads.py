@@ -1,64 +1,93 @@
-"""Which files a load has to read."""
+"""Which files a load has to read, and which rows it takes from them."""
 
 import os
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from labeltrail.sources.loads import LOAD_TIME, Load, next_loads
 from labeltrail.sources.reader import Sources
-from tests.builders import deliver, history
+from tests.builders import arrow_table, deliver, history
 
-ARRIVALS = {"change_log": LOAD_TIME}
+LOG = "change_log"
 
 
-def deliver_months(folder, *months):
-    """One file with an event per month of 2026, whose id is that month."""
+def events(*months):
+    """An event per month of 2026, whose id is that month."""
     [event] = history(1, "I TAX.X@1")
-    deliver(folder, "change_log", [event | {"id": month, LOAD_TIME: datetime(2026, month, 1)} for month in months])
+    return [event | {"id": month, LOAD_TIME: datetime(2026, month, 1)} for month in months]
 
 
-def next_load(spark, folder, last=None, cutoffs=()):
+def rewrite_first_file(folder, *months):
+    pq.write_table(arrow_table(LOG, events(*months)), min(folder.glob("*/*")))
+
+
+def loads_after(spark, folder, last=None, cutoffs=()):
     recorded = last and Load.from_stamp(last.stamp)
-    return next_loads(Sources(spark, folder), ARRIVALS, recorded, cutoffs, include_rest=not cutoffs)[0]
+    return next_loads(Sources(spark, folder), {LOG: LOAD_TIME}, recorded, cutoffs, include_rest=not cutoffs)
 
 
 def read_and_loaded(spark, folder, load):
-    unread = load.unread(Sources(spark, folder))["change_log"]
-    return [sorted(row.id for row in rows.collect()) for rows in (unread, load.new_rows(unread))]
+    read = set()
+
+    def note(rows):
+        read.update(row.id for row in rows.collect())
+        return rows
+
+    loaded = load.new_rows(Sources(spark, folder), LOG, view=note).collect()
+    return [sorted(read), sorted(row.id for row in loaded)]
 
 
 @pytest.fixture
 def source(tmp_path):
-    deliver_months(tmp_path, 1, 3)
+    deliver(tmp_path, LOG, events(1, 3))
     return tmp_path
 
 
-def test_exhausted_files_are_skipped_unless_the_load_is_resumed(spark, source):
-    first = next_load(spark, source)
-    deliver_months(source, 4)
-    second = next_load(spark, source, first)
+def test_exhausted_files_are_skipped_and_a_resumed_load_leaves_later_ones_to_the_next(spark, source):
+    [first] = loads_after(spark, source)
+    deliver(source, LOG, events(4))
+    [second] = loads_after(spark, source, first)
     assert read_and_loaded(spark, source, second) == [[4], [4]]
-    resumed = Load.from_stamp(second.stamp)
-    assert resumed.stamp == second.stamp
-    assert read_and_loaded(spark, source, resumed) == [[1, 3, 4], [4]]
+    deliver(source, LOG, events(4, 5))
+    resumed = Load.from_stamp(second.stamp).resumed(Sources(spark, source))
+    assert resumed == second
+    assert read_and_loaded(spark, source, resumed) == [[4], [4]]
+    assert read_and_loaded(spark, source, *loads_after(spark, source, second)) == [[4, 5], [4, 5]]
 
 
 def test_a_file_with_a_row_exactly_at_the_cutoff_is_read_again(spark, source):
-    first = next_load(spark, source, cutoffs=[date(2026, 3, 1)])
-    deliver_months(source, 4)
-    assert read_and_loaded(spark, source, next_load(spark, source, first)) == [[1, 3, 4], [3, 4]]
+    [first] = loads_after(spark, source, cutoffs=[date(2026, 3, 1)])
+    deliver(source, LOG, events(2, 4))
+    assert read_and_loaded(spark, source, *loads_after(spark, source, first)) == [[1, 2, 3, 4], [2, 3, 4]]
 
 
 def test_a_new_file_with_an_old_modification_time_is_not_missed(spark, source):
-    first, known = next_load(spark, source), set(source.glob("*/*"))
-    deliver_months(source, 4)
+    [first], known = loads_after(spark, source), set(source.glob("*/*"))
+    deliver(source, LOG, events(4))
     [added] = set(source.glob("*/*")) - known
     os.utime(added, (1, 1))
-    assert read_and_loaded(spark, source, next_load(spark, source, first)) == [[1, 3, 4], [4]]
-
-
-def test_a_restatement_reads_every_file(spark, source):
-    first = next_load(spark, source)
-    deliver_months(source, 2)
-    assert read_and_loaded(spark, source, next_load(spark, source, first)) == [[1, 2, 3], [1, 2, 3]]
+    assert read_and_loaded(spark, source, *loads_after(spark, source, first)) == [[1, 3, 4], [4]]
+
+
+def test_a_late_row_gets_a_load_that_reads_only_its_file(spark, source):
+    [first] = loads_after(spark, source)
+    deliver(source, LOG, events(2))
+    [second] = loads_after(spark, source, first)
+    assert (second.start, second.end, second.amends(LOG), second.revises(LOG)) == (first.end, first.end, True, False)
+    assert read_and_loaded(spark, source, second) == [[2], [2]]
+    assert loads_after(spark, source, second) == []
+
+
+def test_a_rewritten_file_revises_its_table_only_if_earlier_rows_differ(spark, source):
+    [first] = loads_after(spark, source)
+    rewrite_first_file(source, 3, 1)
+    assert loads_after(spark, source, first) == []
+    rewrite_first_file(source, 1, 3, 4)
+    [grown] = loads_after(spark, source, first)
+    assert not grown.revises(LOG)
+    rewrite_first_file(source, 1, 2, 4)
+    assert loads_after(spark, source, first)[0].revises(LOG)
+    resumed = grown.resumed(Sources(spark, source))
+    assert resumed.revises(LOG) and resumed.stamp == grown.stamp

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from labeltrail.operators import network
-from labeltrail.sources.files import input_rows
 from labeltrail.storage.tables import AppendTable
 from tests.builders import frame
 
@@ -64,17 +63,21 @@ def test_propagated_risk_solves_its_equations(spark):
     assert [row.network_risk for row in found] == pytest.approx(expected, rel=0, abs=network.RISK_TOLERANCE)
 
 
-def test_each_pass_writes_only_its_frontier_beside_a_large_unreachable_group(spark, monkeypatch):
+def test_each_pass_writes_only_its_frontier_beside_a_large_unreachable_group(spark, monkeypatch, capsys):
     written, append = [], AppendTable.append
 
+    def tables_read(rows):
+        rows.explain("extended")
+        return capsys.readouterr().out.split("Logical Plan ==")[2].count("Relation [")
+
     def count_and_append(table, number, rows):
         append(table, number, rows)
-        written.append((table.read_batch(number).count(), len(list(input_rows(rows)))))
+        written.append((table.read_batch(number).count(), tables_read(rows)))
 
     monkeypatch.setattr(AppendTable, "append", count_and_append)
     pairs = chain(range(15)) + [(profile, 1000 + profile % 3) for profile in range(1000, 21_000)]
     found = network.hops_to_reported(memberships(spark, pairs, reported={0}))
     assert sorted(found.dropna().collect()) == [(hops, hops, 0) for hops in range(15)]
-    assert (found.count(), len(list(input_rows(found)))) == (20_015, 2)
+    assert (found.count(), tables_read(found)) == (20_015, 2)
     assert [rows for rows, _ in written] == [1] * 15 + [0]
     assert max(tables for _, tables in written) == written[2][1]

@@ -16,7 +16,7 @@ from labeltrail.operators.ranges import (
     merge_periods,
     step_totals,
 )
-from labeltrail.operators.skew import hot_keys
+from labeltrail.operators.skew import crowded_keys
 from tests.builders import OPEN
 from tests.compare import assert_same_rows
 
@@ -99,7 +99,8 @@ def test_a_hot_key_meets_its_long_intervals_in_many_tasks(spark):
     points = session.range(4_000).selectExpr("1L AS key", f"{time} AS at")
     ends = "explode(array(TIMESTAMP_NTZ '9999-01-01', since + INTERVAL 90 SECONDS)) AS until"
     intervals = session.range(10).selectExpr("1L AS key", f"{time} AS since").selectExpr("*", ends)
-    joined = join_points(intervals, points, ["key"], ("since", "until"), "at", hot=hot_keys(points, ["key"], 1_000))
+    crowded = crowded_keys(points, ["key"], more_than=1_000)
+    joined = join_points(intervals, points, ["key"], ("since", "until"), "at", crowded=crowded)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == sum(4_000 - start + 2 for start in range(10))
     assert max(sizes) < sum(sizes) / 3

@@ -87,7 +87,7 @@ def test_a_schedule_can_gain_cutoffs(spark, messy, tmp_path):
     refresh.refresh_label_intervals(spark, messy, tmp_path, cutoffs[:1], include_rest=False)
     found = refresh.refresh_label_intervals(spark, messy, tmp_path, cutoffs, include_rest=False)
     assert_matches_definition(found.drop("last_load"), "label_intervals", messy)
-    assert writes(tmp_path) == {"refreshed_label_intervals": 2, "refreshed_label_intervals_archive": 2}
+    assert writes(tmp_path) == {"refreshed_label_intervals": 2, "refreshed_label_intervals_journal": 2}
 
 
 def test_a_resumed_run_notices_an_edit_of_the_same_size(spark, tmp_path):

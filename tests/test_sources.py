@@ -9,11 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from labeltrail.functions.rows import stack
 from labeltrail.plans import links, models
 from labeltrail.sources.loads import LOAD_TIME, Load, next_loads
 from labeltrail.sources.reader import SOURCE_VERSION_SETTING, Sources
 from labeltrail.sources.schemas import SchemaError
 from labeltrail.sources.scratch import Passes, discarding_scratch, new_scratch_folder, stage
+from labeltrail.sources.sizes import SMALL_INPUT_SETTING, is_small
 from labeltrail.storage.warehouse import Warehouse
 from tests.builders import day, history, write_sources
 from tests.compare import assert_matches_definition
@@ -97,6 +99,27 @@ def test_a_catalog_view_counts_as_changed_unless_its_version_is_named(spark):
     assert sources.describe("direct_debits") == sources.describe("direct_debits")
 
 
+def test_size_goes_by_the_rows_of_each_table_that_a_plan_reads(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_SETTING, "5")
+    rows = {"direct_debits": [{"id": 1}] * 4, "case_base": [{"case_id_inv": 1}] * 4, "case_bridge": [{"id": 1}] * 5}
+    sources = Sources(session, write_sources(tmp_path / "odd name", **rows))
+    few = [stage(session.range(4)), stage(session.range(0)), sources["direct_debits"], sources["case_base"]]
+    stored = Warehouse(session, tmp_path / "odd name").table("numbers").replace(session.range(5))
+    many = [stage(session.range(5)), stored, sources["case_bridge"]]
+    assert is_small(stack(*few))
+    assert not any(is_small(stack(*few, table.limit(1))) for table in many)
+    assert not is_small(session.range(1))
+
+
+def test_a_written_table_is_sized_without_running_a_job(spark):
+    table, context = stage(spark.range(4)), spark.sparkContext
+    context.setJobGroup("sizing", "")
+    assert is_small(table.where("id > 1"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup("sizing") == []
+
+
 def test_a_loop_keeps_only_its_latest_pass(spark):
     passes = Passes()
     first = passes.stage(spark.range(3))

@@ -50,7 +50,7 @@ def test_order_batching_and_restarts_change_nothing(caught_up_twice, name):
     ("job", "table"),
     [
         (jobs.stream_label_activity, "live_label_activity"),
-        (jobs.stream_label_activity, "live_label_activity_archive"),
+        (jobs.stream_label_activity, "live_label_activity_journal"),
         (jobs.stream_same_day_cases, "live_same_day_cases"),
     ],
 )
