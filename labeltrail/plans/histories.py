@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from labeltrail.functions.times import instant
-from labeltrail.operators import attribution, history, label_reports, sampling
+from labeltrail.operators import attribution, backfill, history, label_reports, sampling
 from labeltrail.operators.intervals import STRICT_COLUMNS, with_text_ends
 from labeltrail.operators.linking import OWNER, HotOwners
 from labeltrail.parameters import REPORTING_TIME, Sample
 from labeltrail.plans.lineage import Lineage
 from labeltrail.sources.scratch import stage_if_large
+from labeltrail.storage.warehouse import Warehouse
 from labeltrail.vocabulary import TRANSACTION
 
 
@@ -29,6 +30,13 @@ def scope_history_status(spark: SparkSession, source: str) -> DataFrame:
     return history.scope_diagnostics(Lineage(spark, source).events)
 
 
+def backfill_change_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the events that the snapshot implies and the log lacks, and show which histories they make exact."""
+    lineage, table = Lineage(spark, source), Warehouse(spark, target).table("backfilled_events")
+    added = table.replace(backfill.missing_events(lineage.events, lineage.current_labels))
+    return backfill.with_status_after(added, lineage.events)
+
+
 def strict_intervals(spark: SparkSession, source: str) -> DataFrame:
     """Keyed value intervals from the histories that can be rebuilt without guessing."""
     return with_text_ends(Lineage(spark, source).strict_intervals.select(*STRICT_COLUMNS))
@@ -61,9 +69,8 @@ def labels_as_of(spark: SparkSession, source: str, at: datetime = REPORTING_TIME
 def labels_at_report_date(spark: SparkSession, source: str) -> DataFrame:
     """For every filed report, the labels that stood on the subject's transactions on its own date."""
     lineage = Lineage(spark, source)
-    probed = HotOwners.probe(
+    hot = HotOwners.for_listing(
         label_reports.with_owner_profile(lineage.events).withColumnRenamed(OWNER, "profile_id"),
         lineage.sources["case_subjects"],
     )
-    hot = HotOwners([*probed.with_many_payments, *probed.with_many_cases])
     return label_reports.labels_at_report_date(lineage.strict_intervals, lineage.cases, hot)

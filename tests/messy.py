@@ -108,6 +108,17 @@ def _history(draw: Draw, scope: dict) -> list[dict]:
     return events
 
 
+def _unlogged(labels: list[dict]) -> list[dict]:
+    """Further labels, which may be older than the history of their scope or lie in a scope without one."""
+    draw = Draw(len(labels))
+    return [
+        label
+        | {"id": -2 - number, "entity_id": draw.choice([label["entity_id"], f"old-{number % 2}"])}
+        | {name: draw.maybe(draw.time(), 0.3) for name in ("created_at", "updated_at", "_sdc_deleted_at")}
+        for number, label in enumerate(draw.choices(labels, k=200))
+    ]
+
+
 def _label_tables(draw: Draw) -> dict[str, list[dict]]:
     candidates = [_scope(draw) for _ in range(12_000)]
     log = [event for scope in [*candidates[:650], *filter(_is_sampled, candidates)] for event in _history(draw, scope)]
@@ -129,7 +140,7 @@ def _label_tables(draw: Draw) -> dict[str, list[dict]]:
         }
         for number, label in enumerate(draw.choices(labels, k=2 * len(labels)))
     ]
-    return {"change_log": draw.with_copies(log), "current_labels": labels, "case_bridge": bridge}
+    return {"change_log": draw.with_copies(log), "current_labels": labels + _unlogged(labels), "case_bridge": bridge}
 
 
 def _payment_tables(draw: Draw) -> dict[str, list[dict]]:
