@@ -282,30 +282,6 @@ def origin_case_value(labelled: DataFrame, attribution: DataFrame) -> DataFrame:
     )
 
 
-def case_crosswalk(links: DataFrame, attribution: DataFrame) -> DataFrame:
-    """One row per due-diligence case and investigation that share a label, with the labels and payments between them.
-
-    ``links`` come from strict intervals. A payment counts once in each row, at its amount in the fact.
-    """
-    lifecycle, pair, reported = "label_lifecycle_key", ["dd_case_id", "case_id_inv"], "is_externally_reported"
-    needed = (lifecycle, "money_movement_id", "case_id_inv", reported)
-    supporting = stage(links.where(supports_value()).groupBy(*needed).agg(F.max("action_amount_gbp").alias("amount")))
-    retained = attribution.select(lifecycle, "candidate_origin_case_id", F.explode("retained_case_ids").alias(pair[0]))
-    paired = stage(lookup(supporting.drop("amount"), retained, [lifecycle]))
-    is_origin = F.col("candidate_origin_case_id") == F.col("dd_case_id")
-    lifecycles = (
-        paired.select(*pair, lifecycle, is_origin.alias("is_origin"))
-        .distinct()
-        .groupBy(pair)
-        .agg(*named(lifecycle_count=F.count("*"), origin_lifecycle_count=F.count_if("is_origin")))
-    )
-    amounts = supporting.groupBy("money_movement_id").agg(F.max("amount").alias("amount"))
-    payments = paired.groupBy(*pair, "money_movement_id").agg(F.bool_or(reported).alias(reported))
-    totals = named(movement_count=F.count("*"), shared_value_gbp=total_value("amount"))
-    valued = lookup(payments, amounts, ["money_movement_id"])
-    return lifecycles.join(valued.groupBy(pair).agg(*totals, (F.count_if(reported) > 0).alias(reported)), pair)
-
-
 def report_lead_times(labelled: DataFrame, cases: DataFrame, hot: HotOwners = HotOwners()) -> DataFrame:
     """By month of filing, the days from a subject's first linked payment and label to the report."""
     starts = ("action_completed_at_timestamp", "label_created_at")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labeltrail.operators import value_reports
+from labeltrail.operators import crosswalk, value_reports
 from labeltrail.operators.attribution import attribute_cases
 from labeltrail.parameters import MaturePeriod
 from labeltrail.plans.lineage import Lineage
@@ -82,4 +82,4 @@ def case_crosswalk(spark: SparkSession, source: str) -> DataFrame:
     lineage = Lineage(spark, source)
     lineage.strict_intervals = stage(lineage.strict_intervals.drop("label_value_interval_key", "interval_started_by"))
     attribution = attribute_cases(lineage.label_matches, lineage.sources["case_bridge"])
-    return value_reports.case_crosswalk(lineage.every_link(lineage.strict_labelled), attribution)
+    return crosswalk.case_crosswalk(lineage.strict_labelled, lineage.cases, attribution, lineage.hot_owners)

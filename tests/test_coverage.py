@@ -2,16 +2,21 @@
 
 import random
 from decimal import Decimal
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
+from labeltrail.operators.crosswalk import case_crosswalk
 from labeltrail.operators.fact import canonical_case
-from labeltrail.operators.linking import OWNER, HotOwners
+from labeltrail.operators.linking import MANY_CASES, OWNER, HotOwners, tally_links
 from labeltrail.operators.value_reports import case_exposure, report_lead_times
 from labeltrail.sources.scratch import stage
 from tests.builders import OPEN, day
 from tests.compare import assert_same_rows
 
+SIZE = 100_000
+
 
 def as_labelled(rows):
     """Complete rows that have a payment, its owner and amount, and an active period."""
@@ -19,6 +24,7 @@ def as_labelled(rows):
     return rows.withColumns(
         {
             "entity_id": F.col("money_movement_id"),
+            "label_lifecycle_key": F.col("money_movement_id"),
             "included_in_90d_sar_value": F.lit(True),
             "action_completed_at_timestamp": start,
             "label_created_at": start,
@@ -49,26 +55,57 @@ def test_counting_equals_listing_where_owners_share_payments_and_cases(spark):
     labelled = stage(as_labelled(spark.createDataFrame(intervals, f"{columns}, {period}")))
     case_columns = "profile_id long, case_id_inv long, case_link_timestamp timestamp_ntz"
     cases = stage(as_cases(spark.createDataFrame(subjects, case_columns)))
-    crowded = HotOwners(with_many_cases=[key for (key,) in spark.range(2).select(F.xxhash64("id")).collect()])
-    for report in (canonical_case, case_exposure, report_lead_times):
+    crowded = HotOwners(with_many_cases=spark.range(2).selectExpr(f"id AS {OWNER}", "3 AS shares"))
+    order = [F.nullif(F.col("case_id_reporting") % 4, F.lit(1)).desc_nulls_first(), F.desc("case_link_timestamp")]
+    for report in (canonical_case, partial(canonical_case, order=order), case_exposure, report_lead_times):
         assert_same_rows(report(labelled, cases, crowded).collect(), report(labelled, cases).collect())
 
 
-def test_an_owner_with_five_billion_links(spark):
-    size, time = 100_000, "TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 1 SECOND"
-    payments = spark.range(size).selectExpr(
+def crowds(spark, owners, payments, cases):
+    """Owners whose n-th payment is labelled for good, and whose n-th case is resolved, in the n-th second."""
+    time = f"TIMESTAMP_NTZ '2026-01-01' + (id DIV {owners}) * INTERVAL 1 SECOND"
+    labelled = spark.range(owners * payments).selectExpr(
         "string(id) AS money_movement_id",
-        f"1L AS {OWNER}",
+        f"id % {owners} AS {OWNER}",
         "1.00 AS action_amount_gbp",
         f"{time} AS label_value_active_from",
         "TIMESTAMP_NTZ '9999-01-01' AS label_value_active_to",
     )
-    labelled = as_labelled(payments)
-    subjects = spark.range(size).selectExpr("1L AS profile_id", "id AS case_id_inv", f"{time} AS case_link_timestamp")
-    cases = as_cases(subjects)
-    hot = HotOwners.probe(labelled.withColumnRenamed(OWNER, "profile_id"), cases)
-    chosen = canonical_case(labelled, cases, hot)
-    is_right = f"case_id_inv = money_movement_id AND candidate_case_count = {size} - case_id_inv"
-    assert chosen.where(is_right).count() == size
-    assert case_exposure(labelled, cases, hot).where("value_gbp = case_id_inv + 1").count() == size
-    assert report_lead_times(labelled, cases, hot).first().report_count == size
+    subjects = spark.range(owners * cases).selectExpr(
+        f"id % {owners} AS profile_id", "id AS case_id_inv", f"{time} AS case_link_timestamp"
+    )
+    hot = HotOwners.probe(labelled.withColumnRenamed(OWNER, "profile_id"), subjects)
+    return as_labelled(labelled), as_cases(subjects), hot
+
+
+@pytest.fixture(scope="module")
+def five_billion_links(spark):
+    return crowds(spark, owners=1, payments=SIZE, cases=SIZE)
+
+
+def test_an_owner_with_five_billion_links(five_billion_links):
+    is_right = f"case_id_inv = money_movement_id AND candidate_case_count = {SIZE} - case_id_inv"
+    assert canonical_case(*five_billion_links).where(is_right).count() == SIZE
+    assert case_exposure(*five_billion_links).where("value_gbp = case_id_inv + 1").count() == SIZE
+    assert report_lead_times(*five_billion_links).first().report_count == SIZE
+
+
+def test_five_billion_links_under_an_order_of_the_callers_own(five_billion_links):
+    chosen = canonical_case(*five_billion_links, order=[(F.col("case_id_reporting") % 1000).desc()])
+    assert chosen.where("case_id_inv = bigint(money_movement_id) DIV 1000 * 1000 + 999").count() == SIZE
+
+
+def test_the_crosswalk_of_five_billion_links(spark, five_billion_links):
+    labelled, cases, hot = five_billion_links
+    attribution = spark.range(SIZE).selectExpr(
+        "string(id) AS label_lifecycle_key", "array(7L, 8L) AS retained_case_ids", "7L AS candidate_origin_case_id"
+    )
+    counts = "lifecycle_count = case_id_inv + 1 AND movement_count = lifecycle_count"
+    origins = "origin_lifecycle_count = if(dd_case_id = 7, lifecycle_count, 0)"
+    is_right = F.expr(f"{counts} AND {origins} AND shared_value_gbp = movement_count")
+    assert case_crosswalk(labelled, cases, attribution, hot).groupBy(is_right).count().collect() == [(True, 2 * SIZE)]
+
+
+def test_every_crowded_owner_is_counted_however_many_there_are(spark):
+    links = tally_links(*crowds(spark, owners=1_500, payments=1, cases=MANY_CASES + 1))
+    assert links.groupBy("link_count").count().collect() == [(MANY_CASES + 1, 1_500)]
