@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training.
 
-Operators take documents with an integer ``doc_id`` and a ``text``. These rules hold for all of
-them, and each operator's docstring adds its own:
+Operators take documents with an integer ``doc_id`` and a ``text``, or else web pages or embeddings.
+These rules hold for all of them, and each operator's docstring adds its own:
 
 * A null text counts as an empty one, and a text of any length is processed whole.
 * An empty table gives an empty result with the usual columns.

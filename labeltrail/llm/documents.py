@@ -10,6 +10,9 @@ from labeltrail.operators.joins import lookup, sieve
 # An id alone may be null or repeated. With a hash of the text it tells which rows a decision is about.
 IDENTITY = ("doc_id", "text_hash")
 
+# Ranges for a character class: Thai, Lao, Myanmar, Khmer, kana and ideographs, all written without spaces.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
 
 def whole_text() -> Column:
     """The text, with null as empty."""

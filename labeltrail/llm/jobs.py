@@ -1,4 +1,4 @@
-"""Each corpus operator applied to whole tables: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Each corpus operator applied to whole tables: ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings``."""
 
 import os
 from collections.abc import Sequence
@@ -11,14 +11,18 @@ from labeltrail.llm import disclosure, secret_ownership
 from labeltrail.llm.capture_index import capture_histories
 from labeltrail.llm.compression_quality import fit_compression_model, score_quality
 from labeltrail.llm.host_rules import MEASURES, judge_documents
-from labeltrail.llm.maxent import score_texts, train_language_model
+from labeltrail.llm.importance import rank_by_importance
+from labeltrail.llm.maxent import train_and_score
+from labeltrail.llm.order_minhash import as_hex, fingerprint_documents
 from labeltrail.llm.packing import pack_documents
+from labeltrail.llm.product_codes import compress_vectors
 from labeltrail.llm.sentence_spans import report_repeats
 from labeltrail.llm.simhash import near_duplicate_groups
 from labeltrail.llm.spaced_seeds import flag_contaminated
 from labeltrail.llm.warc import read_archives, write_archives
+from labeltrail.operators.joins import lookup
 from labeltrail.sources.files import join_path
-from labeltrail.sources.scratch import new_scratch_folder
+from labeltrail.sources.scratch import new_scratch_folder, stage
 
 FOLDS = 5
 
@@ -134,9 +138,9 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source: str, held_out_fold: int = 1) -> DataFrame:
     """Score every document under a language model trained on all those outside one fold."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(held_out_fold)
-    model = train_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    return score_texts(docs, model).select(
+    model, scores = train_and_score(docs, learn_from=~held_out)
+    train_tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
@@ -146,6 +150,28 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return flag_contaminated(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document a fingerprint that stays similar under few edits, and not when passages move."""
+    signed = fingerprint_documents(read_table(spark, source, "documents"))
+    return signed.select("doc_id", "n_chars", as_hex("signature").alias("fingerprint"))
+
+
+def importance_ranks(spark: SparkSession, source: str) -> DataFrame:
+    """Weigh each document by its likeness to the benchmark's texts, and rank the quarter that is drawn."""
+    ranked = rank_by_importance(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def vector_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Compress each embedding to sixteen bytes, and give the error that this costs it and all those of its label."""
+    codebooks, coded = compress_vectors(read_table(spark, source, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stage(coded)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = F.lit(codebooks.sha256).alias("codebooks_sha256")
+    code = F.lower(F.hex("code")).alias("code")
+    return lookup(coded, by_label, ["label"]).select("vec_id", code, "error", "label_error", digest)
+
+
 JOBS = (
     archive_pages,
     quality_scores,
@@ -157,4 +183,7 @@ JOBS = (
     near_duplicates,
     language_model_scores,
     benchmark_contamination,
+    document_fingerprints,
+    importance_ranks,
+    vector_codes,
 )

@@ -1,61 +1,43 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001; Mikolov et al., 2011).
 
-The whole vocabulary, by falling count, is halved by mass into frequency classes, and those again, down
-to single words. Each choice is predicted from hashed n-gram and skip features of the words before it,
-on top of unigram odds. The weights are a table that grows with the corpus. Tokens are dealt over a
-grid by the two words before them, so that each cell needs just one shard of weights for each feature.
+The corpus is tokenised once into stored arrays of ranks. For each update, one share of it is reduced
+to counted n-grams, which are dealt over a grid by the two words before them. Each cell meets the few
+shards of weights that it needs, and the cells' gradients are summed by block. The weights are a table
+that grows with the corpus. Texts are scored where they lie, one row each.
 """
 
 import math
-import zlib
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labeltrail.functions.rows import named, stack
+from labeltrail.functions.rows import stack
+from labeltrail.llm.class_softmax import BLOCK, SMOOTHING, TIMES, Softmax, merged, token_grams
 from labeltrail.llm.documents import whole_text
-from labeltrail.llm.words import small_batches, split_words, strings
+from labeltrail.llm.vocabulary import UNCOUNTED, WIDE_ROWS, Vocabulary, as_ranks, count_tokens, tokenise
+from labeltrail.llm.words import from_raw_bytes, raw_bytes
 from labeltrail.operators.joins import lookup
 from labeltrail.sources.scratch import Passes, stage
 
-# The token that ends each text; no word is empty. Its rank is zero.
-END = ""
-SMOOTHING = 0.5
+# Scoring takes the weights as 16-bit multiples of this.
+WEIGHT_UNIT = 2.0**-12
 
-# The words that each feature looks at: bigram, trigram, and a bigram that skips a word.
-FEATURES = (("last",), ("last", "earlier"), ("earlier",))
-_BIGRAM, _TRIGRAM = 0, 1
+# A task takes in stored ranks, or dealt n-grams, about this many integers at a time.
+_RANKS_PER_STRETCH = 2**19
+_GRAM_VALUES_PER_STRETCH = 2**21
 
-# A token's rank, the codes of the two words before it, and the key of its text.
-_EVENT = np.dtype([("rank", "i8"), ("last", "i4"), ("earlier", "i4"), ("key", "i8")])
-
-_LONGEST_COMMON_WORD = 32
-_EVENTS_PER_STEP = 2**17
-_SHARD_WEIGHTS = 2**20
-_BLOCK_WEIGHTS = 2**11
-_SHARD_BLOCKS = _SHARD_WEIGHTS // _BLOCK_WEIGHTS
 _BLOCKS_PER_BATCH = 128
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_SCHEMA = "block bigint, values binary"
-_CELL_SCHEMA = f"cell bigint, {_BLOCK_SCHEMA}"
-_RARE_SCHEMA = "token string, last int, earlier int, key bigint"
-_SUMS_SCHEMA = "key bigint, copies double, n_tokens double, n_known double, log_counts double, score double"
-# A task takes a square of cells this wide, which share the shards of their rows and columns.
-_TILE = 2
-# The block number under which events travel beside the weights.
-_EVENTS = -1
+_DEALT_SCHEMA = "cell bigint, slice bigint, values binary"
+_SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,186 +46,60 @@ class Training:
     """How the model is trained and laid out.
 
     The corpus is dealt into ``rounds`` shares, each of which gives one update. The grid has a cell for
-    every ``tokens_per_cell`` tokens. At most ``common_words`` ranks are broadcast, and the others joined.
+    every ``tokens_per_cell`` tokens, and shards of ``shard_weights``, a power of two. At most
+    ``common_words`` ranks and ``broadcast_weights`` weights are broadcast; beyond that they are joined.
     """
 
     rounds: int = 4
     learning_rate: float = 0.4
     regularisation: float = 1.0
-    tokens_per_cell: int = 2**22
+    tokens_per_cell: int = 2**24
+    shard_weights: int = 2**21
     common_words: int = 2**20
-
-
-class Lexicon(NamedTuple):
-    """The common ``words`` with their ``ranks``, and all ranks as runs, between ``bounds``, of equal ``counts``.
-
-    The first rank is ``END``, and the last stands for any unseen word.
-    """
-
-    words: pa.Array
-    ranks: np.ndarray
-    bounds: np.ndarray
-    counts: np.ndarray
-
-    @property
-    def mass(self) -> np.ndarray:
-        """The smoothed unigram mass of each run."""
-        return np.diff(self.bounds) * (self.counts + SMOOTHING)
+    broadcast_weights: int = 150_000_000
 
 
 class LanguageModel(NamedTuple):
-    """Tables of all tokens' ``counts`` and ranks, and of the ``weights`` for a grid of ``side`` by ``side`` cells."""
+    """The vocabulary, its classes and the layout of the weights, and a table of the ``weights`` by block."""
 
-    counts: DataFrame
-    tokens: int
-    distinct_tokens: int
-    lexicon: Lexicon
-    side: int
+    vocabulary: Vocabulary
+    softmax: Softmax
     weights: DataFrame
+    training: Training
 
 
-def _share(model: LanguageModel) -> Broadcast:
-    """Broadcast the lexicon as plain arrays, which an executor can load without this library."""
-    return model.counts.sparkSession.sparkContext.broadcast(tuple(model.lexicon))
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a pass's shuffle output once its result is stored, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
+def _releasing_shuffles(frame: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which frees a query's shuffle files as soon as it has ended."""
+    session = frame.sparkSession.newSession()
+    defaults = session.conf.getAll
+    for name, value in (frame.sparkSession.conf.getAll | {_SHUFFLE_CLEANUP: "true"}).items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session.createDataFrame([], frame.schema).limit(0).union(frame)
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        words, counts = split_words(pc.ascii_lower(batch["text"])).values.value_counts().flatten()
-        yield pa.record_batch({"token": words, "count": counts})
-        yield pa.record_batch({"token": pa.array([END], words.type), "count": [batch.num_rows]})
 
-
-def _ranked(counts: DataFrame) -> DataFrame:
-    """The counts with each token's ``rank``: ``END`` first, and then by falling count."""
-    ordered = counts.orderBy(F.col("token") != END, F.desc("count"), "token")
-    placed = stage(ordered.select("*", *named(part=F.spark_partition_id(), place=F.monotonically_increasing_id())))
-    parts = sorted(placed.groupBy("part").agg(F.min("place"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in parts), initial=0)
-    shifts = {part: start - first for (part, first, _), start in zip(parts, starts, strict=False)}
-    shift = F.lit([shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)])[F.col("part")]
-    return placed.select("token", "count", (F.col("place") + shift).alias("rank"))
-
-
-def _lexicon(counts: DataFrame, tokens: int, common_words: int) -> Lexicon:
-    words = counts.where(F.col("token") != END)
-    is_common = (F.col("count") >= tokens / common_words) & (F.octet_length("token") <= _LONGEST_COMMON_WORD)
-    common = words.where(is_common).toArrow()
-    # There are fewer different counts than the square root of twice the tokens.
-    runs = sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True)
-    ends = tokens - sum(count * size for count, size in runs)
-    frequencies, sizes = np.array([(ends, 1), *runs, (0, 1)]).T
-    bounds = np.append(0, np.cumsum(sizes))
-    return Lexicon(common["token"].cast(pa.string()).combine_chunks(), common["rank"].to_numpy(), bounds, frequencies)
-
-
-def _tokenise(batch: pa.RecordBatch, lexicon: Lexicon) -> tuple[np.ndarray, pa.Array]:
-    """An event for each token, and the words that are not in the lexicon, whose ranks are yet to be joined.
-
-    A common word's code is its rank, and any other's a negative hash of the whole word. Ends precede a text.
-    """
-    words = split_words(pc.ascii_lower(batch["text"]))
-    encoded = words.values.dictionary_encode()
-    ranks = np.append(lexicon.ranks, -1)[pc.index_in(encoded.dictionary, lexicon.words).fill_null(-1).to_numpy()]
-    rare = strings(encoded.dictionary.filter(ranks < 0).cast(pa.large_binary()))
-    ranks[ranks < 0] = ~(np.fromiter(map(zlib.crc32, rare), np.int64, len(rare)) >> 1)
-    codes = ranks.astype(np.int32).take(encoded.indices.to_numpy())
-    events = np.empty(len(codes) + batch.num_rows, _EVENT)
-    tokens = np.insert(codes, words.bounds[1:], 0)
-    events["rank"] = tokens
-    events["last"] = last = np.roll(tokens, 1)
-    events["earlier"] = np.roll(last, 1) * (last != 0)
-    events["key"] = np.repeat(batch["key"].to_numpy(), words.counts + 1)
-    return events, words.values.filter(codes < 0)
-
-
-def _hash(*columns: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of each row of some integer columns."""
-    mixed = np.uint64(1)
-    for column in columns:
-        mixed = (mixed + column.astype(np.uint64)) * _MULTIPLIER
-        mixed = (mixed ^ mixed >> 32) * _MULTIPLIER
-    return (mixed >> 32).view(np.int64)
-
-
-def _deal(events: np.ndarray, side: int) -> Iterator[pa.RecordBatch]:
-    """One row for each cell that has events. Like bytes are put together, so that they compress."""
-    cells = _hash(events["last"]) % side * side + _hash(events["earlier"]) % side
-    order = np.argsort(cells.astype(np.min_scalar_type(side**2)), kind="stable")
-    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-    if len(events):
-        parts = np.split(events.view(np.uint8).reshape(len(events), -1).take(order, axis=0), firsts[1:])
-        packed = [len(part).to_bytes(4) + pa.compress(part.T.ravel(), "zstd", asbytes=True) for part in parts]
-        yield pa.record_batch({"cell": cells[order[firsts]], "block": [_EVENTS] * len(parts), "values": packed})
-
-
-def _unpack(packed: pa.Buffer) -> np.ndarray:
-    """The bytes of some dealt events, a row for each."""
-    planes = pa.decompress(packed[4:], int.from_bytes(packed[:4].to_pybytes()) * _EVENT.itemsize, "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(_EVENT.itemsize, -1).T.copy()
-
-
-def _deal_common(batches: Iterable[pa.RecordBatch], shared: Broadcast, side: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        events, _ = _tokenise(batch, Lexicon(*shared.value))
-        yield from _deal(events.compress(events["rank"] >= 0), side)
-
-
-def _list_rare(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        events, words = _tokenise(batch, Lexicon(*shared.value))
-        rare = events.compress(events["rank"] < 0)
-        yield pa.record_batch({"token": words} | {name: rare[name].copy() for name in _EVENT.names[1:]})
-
-
-def _deal_rare(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterable[pa.RecordBatch], column: str, length: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose binary ``column`` has about ``length`` bytes."""
+    held, size = [], 0
     for batch in batches:
-        events = np.empty(batch.num_rows, _EVENT)
-        for name in _EVENT.names:
-            events[name] = batch[name].to_numpy()
-        yield from _deal(events, side)
+        bounds = raw_bytes(batch[column])[1]
+        cuts = np.flatnonzero(np.diff((size + bounds) // length)) + 1
+        for start, stop in pairwise([0, *cuts]):
+            yield pa.concat_batches([*held, batch[start:stop]])
+            held = []
+        held.append(batch[max(cuts, default=0) :])
+        size += bounds[-1]
+    if any(part.num_rows for part in held):
+        yield pa.concat_batches(held)
 
 
-def _text_key() -> Column:
-    return F.xxhash64("doc_id", whole_text()).alias("key")
+def _numbers(column: pa.Array, kind: type) -> np.ndarray:
+    return raw_bytes(column)[0].view(kind)
 
 
-def _shards(cell: int, side: int) -> list[int]:
-    """Each feature's shard for a cell: that of its row, its own, and that of its column."""
-    return [place * len(FEATURES) + feature for feature, place in enumerate((cell // side, cell, cell % side))]
-
-
-def _grid(docs: DataFrame, share: int, shares: int, model: LanguageModel, shared: Broadcast) -> DataFrame:
-    """A partition for each tile, with the weights that it needs and then its events from one share of the texts."""
-    side, unseen = model.side, int(model.lexicon.bounds[-2])
-    texts = docs.select(_text_key(), whole_text().alias("text")).where(F.pmod("key", F.lit(shares)) == share)
-    rare = lookup(texts.mapInArrow(partial(_list_rare, shared=shared), _RARE_SCHEMA), model.counts, ["token"], "left")
-    shard = F.floor(F.col("block") / _SHARD_BLOCKS)
-    feature, place = shard % len(FEATURES), F.floor(shard / len(FEATURES))
-    cells = (
-        F.when(feature == _BIGRAM, F.sequence(place * side, place * side + side - 1, F.lit(_TILE)))
-        .when(feature == _TRIGRAM, F.array(place))
-        .otherwise(F.sequence(place, place + side * (side - 1), F.lit(side * _TILE)))
-    )
-    dealt = stack(
-        texts.mapInArrow(partial(_deal_common, shared=shared, side=side), _CELL_SCHEMA),
-        rare.select(*_EVENT.names).fillna(unseen, ["rank"]).mapInArrow(partial(_deal_rare, side=side), _CELL_SCHEMA),
-        model.weights.select(F.explode(cells).alias("cell"), "block", "values"),
-    )
-    across = math.ceil(side / _TILE)
-    tile = F.floor(F.col("cell") / (side * _TILE)) * across + F.floor(F.col("cell") % side / _TILE)
-    return dealt.repartitionById(across**2, tile.cast("int")).sortWithinPartitions(F.desc("block"), "cell")
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The rows of an array between each two ``bounds``, as binary values."""
+    return from_raw_bytes(values.ravel(), bounds * values[:1].nbytes).cast(pa.binary())
 
 
 def _as_batches(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -252,128 +108,210 @@ def _as_batches(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordB
         yield pa.record_batch({"block": [block for block, _ in some], "values": packed})
 
 
-def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for batch in batches:
-        for block, packed in zip(batch["block"].to_pylist(), batch["values"], strict=True):
-            yield block, np.frombuffer(packed.as_buffer(), np.float32)
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights / WEIGHT_UNIT).clip(-(2**15), 2**15 - 1).astype(np.int16)
+
+
+class _Tasks(NamedTuple):
+    """What the executors do with batches of texts, of dealt n-grams and of weights."""
+
+    softmax: Softmax
+    rank_type: type
+    training: Training
+
+    def texts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stored texts in stretches of bounded size."""
+        return _stretches(batches, "ranks", _RANKS_PER_STRETCH * self.rank_type().itemsize)
+
+    def grams(self, texts: pa.RecordBatch) -> np.ndarray:
+        """The n-gram of each token."""
+        return token_grams(_numbers(texts["ranks"], self.rank_type))
+
+    def by_cell(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The counted n-grams of some texts in order of cell, those cells, and the place of each token's n-gram."""
+        grams, places = merged(self.grams(texts))
+        cells = self.softmax.cells(grams)
+        order = np.argsort(cells.astype(np.min_scalar_type(self.softmax.side**2)), kind="stable")
+        moved_to = np.empty_like(order)
+        moved_to[order] = np.arange(len(order))
+        return grams.astype(self.rank_type).take(order, axis=0), cells[order], moved_to[places]
+
+    def count_cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The tokens that fall into each cell."""
+        for texts in self.texts(batches):
+            tokens = np.bincount(self.softmax.cells(self.grams(texts)))
+            yield pa.record_batch({"cell": np.flatnonzero(tokens), "tokens": tokens[tokens > 0]})
+
+    def deal(self, batches: Iterable[pa.RecordBatch], by_slice: bool) -> Iterator[pa.RecordBatch]:
+        """A row of counted n-grams for each cell that a stretch of texts reaches, or that each stored slice does."""
+        for texts in _stretches(batches, "ranks", 1) if by_slice else self.texts(batches):
+            grams, cells, _ = self.by_cell(texts)
+            bounds = np.append(np.flatnonzero(np.diff(cells, prepend=-1)), len(cells))
+            origin = pa.repeat(texts["slice"][0], len(bounds) - 1)
+            yield pa.record_batch({"cell": cells[bounds[:-1]], "slice": origin, "values": _packed(grams, bounds)})
+
+    def cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Iterator[pa.RecordBatch]]]:
+        """Each cell, its weights and its dealt rows in stretches. The weights are filled in before the first comes."""
+
+        def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+            for batch in batches:
+                cells = batch["cell"].to_numpy()
+                cuts = [*np.flatnonzero(np.diff(cells, prepend=-1)), len(cells)]
+                yield from ((int(cells[start]), batch[start:stop]) for start, stop in pairwise(cuts))
+
+        def dealt(own: Iterable[tuple[int, pa.RecordBatch]], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for cell, batch in own:
+                known = batch[: batch["slice"].null_count]
+                places = np.searchsorted(self.softmax.blocks(cell), known["block"].to_numpy())
+                weights.reshape(-1, BLOCK)[places] = _numbers(known["values"], np.float32).reshape(-1, BLOCK)
+                if known.num_rows < batch.num_rows:
+                    yield batch[known.num_rows :]
+
+        length = _GRAM_VALUES_PER_STRETCH * self.rank_type().itemsize
+        for cell, own in groupby(parts(), itemgetter(0)):
+            weights = np.zeros(self.softmax.shard_sizes.sum(), np.float32)
+            yield cell, weights, _stretches(dealt(own, weights), "values", length)
+
+    def gather(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Two sums for each weight of a cell: how unexpected the commoner half was when it came, and the rarer."""
+        for cell, weights, stretches in self.cells(batches):
+            sums = np.zeros(2 * len(weights))
+            for dealt in stretches:
+                grams, _ = merged(_numbers(dealt["values"], self.rank_type).reshape(-1, TIMES + 1))
+                times = grams[:, TIMES].astype(np.float64)
+                for level in self.softmax.choices(grams, weights):
+                    surprise = times[level.grams] / (1 + np.exp(level.log_odds))
+                    for slots in level.slots:
+                        np.add.at(sums, 2 * slots + level.is_rarer, surprise)
+            blocks = zip(self.softmax.blocks(cell).tolist(), sums.reshape(-1, 2 * BLOCK), strict=True)
+            yield from _as_batches((block, values) for block, values in blocks if values.any())
+
+    def step(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up each block's sums, and move its weights along the penalised gradient, scaled by the curvature."""
+        rate, penalty = self.training.learning_rate, self.training.regularisation
+
+        def moved(parts: Iterable[tuple[int, pa.Scalar]]) -> np.ndarray:
+            weights, sums = np.zeros(BLOCK), np.zeros(2 * BLOCK)
+            for _, packed in parts:
+                values = np.frombuffer(packed.as_buffer(), np.float32)
+                total = weights if len(values) == BLOCK else sums
+                total += values
+            commoner, rarer = sums[::2], sums[1::2]
+            gradient = rarer - commoner - penalty / self.training.rounds * weights
+            return weights + rate * gradient / ((rarer + commoner) / 2 + penalty)
+
+        rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["values"], strict=True))
+        return _as_batches((block, moved(parts)) for block, parts in groupby(rows, itemgetter(0)))
+
+    def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each dealt row, with the loss of every n-gram in its place."""
+        for _, weights, stretches in self.cells(batches):
+            for dealt in stretches:
+                data, bounds = raw_bytes(dealt["values"])
+                grams = data.view(self.rank_type).reshape(-1, TIMES + 1)
+                losses = _packed(self.softmax.losses(grams, _rounded(weights), WEIGHT_UNIT), bounds // grams[0].nbytes)
+                yield pa.record_batch({"cell": dealt["cell"], "slice": dealt["slice"], "values": losses})
+
+    def scores(self, texts: pa.RecordBatch, losses: np.ndarray, log_total: float) -> pa.RecordBatch:
+        """A row for each text, from the loss of each of its tokens."""
+        ranks, bounds = _numbers(texts["ranks"], self.rank_type), self.softmax.bounds
+        sizes = np.diff(np.flatnonzero(ranks == 0), prepend=-1)
+        counts = self.softmax.frequencies[np.searchsorted(bounds, ranks, "right") - 1]
+        figures = {
+            "n_known": np.sign(counts),
+            "base_score": np.log10(counts + SMOOTHING) - log_total,
+            "score": -losses / math.log(10),
+        }
+        sums = {name: np.add.reduceat(values, np.cumsum(sizes) - sizes) for name, values in figures.items()}
+        return pa.record_batch({"doc_id": texts["doc_ids"].flatten(), "n_tokens": sizes} | sums)
 
 
-def _unread_shards() -> defaultdict[int, np.ndarray]:
-    return defaultdict(partial(np.zeros, _SHARD_WEIGHTS, np.float32))
+def _tasks(model: LanguageModel) -> _Tasks:
+    return _Tasks(model.softmax, model.vocabulary.rank_type, model.training)
 
 
-def _read_tile(batches: Iterable[pa.RecordBatch], weights: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Fill in a tile's ``weights``, by shard, and then give its cells' events a stretch at a time."""
-    held, size, current = [], 0, 0
-    for batch in batches:
-        rows = zip(batch["cell"].to_pylist(), batch["block"].to_pylist(), batch["values"], strict=True)
-        for cell, block, packed in rows:
-            if block != _EVENTS:
-                blocks = weights[block // _SHARD_BLOCKS].reshape(_SHARD_BLOCKS, -1)
-                blocks[block % _SHARD_BLOCKS] = np.frombuffer(packed.as_buffer(), np.float32)
-                continue
-            if held and (cell != current or size >= _EVENTS_PER_STEP):
-                yield current, np.concatenate(held).view(_EVENT).ravel()
-                held, size = [], 0
-            held.append(_unpack(packed.as_buffer()))
-            size, current = size + len(held[-1]), cell
-    if held:
-        yield current, np.concatenate(held).view(_EVENT).ravel()
-
-
-def _grams(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The events' n-grams in order of rank, with repeats merged, and the number of each event's n-gram."""
-    order = np.argsort(events["rank"] << 24 | _hash(events["last"], events["earlier"]) >> 8)
-    is_first = np.arange(len(events)) == 0
-    for name in ("rank", "last", "earlier"):
-        is_first[1:] |= np.diff(events[name][order]) != 0
-    numbers = np.empty_like(order)
-    numbers[order] = np.cumsum(is_first) - 1
-    return events.take(order[is_first]), numbers
-
-
-class _Choices(NamedTuple):
-    """One level of classes: the n-``grams`` that reach it, their weights' ``slots``, and the half that each went to.
-
-    ``sign`` is 1 for the rarer half and -1 for the other, and ``log_odds`` are those of the half that came.
-    """
+def _crowded_cells(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The cells that a hot word or pair of words fills to twice the usual, and into how many ``pieces`` each is cut."""
+    sizes = texts.select("ranks").mapInArrow(_tasks(model).count_cells, "cell bigint, tokens bigint")
+    pieces = F.floor(F.sum("tokens") / model.training.tokens_per_cell).alias("pieces")
+    return stage(sizes.groupBy("cell").agg(pieces).where("pieces > 1"))
 
-    grams: np.ndarray
-    slots: np.ndarray
-    sign: np.ndarray
-    log_odds: np.ndarray
-
-
-def _choices(grams: np.ndarray, lexicon: Lexicon, weights: Sequence[np.ndarray]) -> Iterator[_Choices]:
-    """Follow n-grams, in order of rank, from the whole vocabulary down to their words. A class is a range of ranks."""
-    bounds, mass = lexicon.bounds.astype(np.float64), np.append(0, np.cumsum(lexicon.mass))
-    active, ranks = np.arange(len(grams)), grams["rank"].copy()
-    contexts = np.array([_hash(*(grams[name] for name in names)) for names in FEATURES])
-    low, high, sizes = lexicon.bounds[:1], lexicon.bounds[-1:], np.array([len(grams)])
-    while len(low):
-        below, above = np.interp(low, bounds, mass), np.interp(high, bounds, mass)
-        middle = np.clip(np.rint(np.interp((below + above) / 2, mass, bounds)).astype(np.int64), low + 1, high - 1)
-        between = np.interp(middle, bounds, mass)
-        slots = contexts + np.repeat(_hash(middle), sizes)
-        slots &= _SHARD_WEIGHTS - 1
-        log_odds = np.repeat(np.log((above - between) / (between - below)).astype(np.float32), sizes)
-        for shard, places in zip(weights, slots, strict=True):
-            log_odds += shard.take(places)
-        commoner = np.searchsorted(ranks, middle) - active[np.cumsum(sizes) - sizes]
-        low, high = np.column_stack([low, middle]).ravel(), np.column_stack([middle, high]).ravel()
-        sizes = np.column_stack([commoner, sizes - commoner]).ravel()
-        sign = np.repeat(np.tile(np.float32([-1, 1]), len(middle)), sizes)
-        yield _Choices(active, slots, sign, sign * log_odds)
-        is_open = (high - low > 1) & (sizes > 0)
-        if sizes[~is_open].any():
-            going_on = np.flatnonzero(np.repeat(is_open, sizes))
-            active, contexts = active[going_on], contexts.take(going_on, axis=1)
-        low, high, sizes = low[is_open], high[is_open], sizes[is_open]
-
-
-def _stepped(weights: np.ndarray, sums: np.ndarray, training: Training) -> np.ndarray:
-    """The weights moved along the penalised gradient, scaled by the curvature."""
-    commoner, rarer = sums[::2], sums[1::2]
-    gradient = rarer - commoner - training.regularisation / training.rounds * weights
-    return weights + training.learning_rate * gradient / ((rarer + commoner) / 2 + training.regularisation)
-
-
-def _gather_statistics(
-    batches: Iterable[pa.RecordBatch], shared: Broadcast, side: int, training: Training
-) -> Iterator[pa.RecordBatch]:
-    """Two sums for each weight of a tile: how unexpected the commoner half was when it came, and the rarer.
-
-    No other tile adds to its trigram shards, so for those it gives the new weights instead.
-    """
-    weights, sums = _unread_shards(), defaultdict(partial(np.zeros, 2 * _SHARD_WEIGHTS))
-    for cell, events in _read_tile(batches, weights):
-        grams, numbers = _grams(events)
-        shards, times = _shards(cell, side), np.bincount(numbers).astype(np.float64)
-        for step in _choices(grams, Lexicon(*shared.value), [weights[shard] for shard in shards]):
-            surprise = times[step.grams] / (1 + np.exp(step.log_odds))
-            for shard, places in zip(shards, 2 * step.slots + (step.sign > 0), strict=True):
-                np.add.at(sums[shard], places, surprise)
-    for shard, old in weights.items():
-        values = sums.pop(shard, np.zeros(2 * _SHARD_WEIGHTS)).astype(np.float32)
-        if shard % len(FEATURES) == _TRIGRAM:
-            values = _stepped(old, values, training)
-        blocks = enumerate(values.reshape(_SHARD_BLOCKS, -1), shard * _SHARD_BLOCKS)
-        yield from _as_batches((block, part) for block, part in blocks if part.any())
-
-
-def _step_blocks(batches: Iterable[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
-    """Add up each block's statistics and move its weights, unless a tile has already done so."""
-
-    def moved(block: int, parts: Iterator[tuple[int, np.ndarray]]) -> tuple[int, np.ndarray]:
-        if block // _SHARD_BLOCKS % len(FEATURES) == _TRIGRAM:
-            return next(parts)
-        weights, sums = np.zeros(_BLOCK_WEIGHTS), np.zeros(2 * _BLOCK_WEIGHTS)
-        for _, values in parts:
-            total = weights if len(values) == _BLOCK_WEIGHTS else sums
-            total += values
-        return block, _stepped(weights, sums, training)
-
-    return _as_batches(moved(block, parts) for block, parts in groupby(_as_blocks(batches), itemgetter(0)))
+
+def _on_grid(texts: DataFrame, crowded: DataFrame, model: LanguageModel, by_slice: bool = False) -> DataFrame:
+    """A partition for each cell, or piece of a crowded one: the weights that it needs, and then its n-grams."""
+    side, (shard, _, own_shard) = model.softmax.side, (model.softmax.shard_sizes // BLOCK).tolist()
+    line, block = F.floor(F.col("block") / shard), F.col("block")
+    cells = (
+        F.when(line < side, F.sequence(line * side, line * side + side - 1))
+        .when(line < 2 * side, F.sequence(line - side, F.lit(side**2 - 1), F.lit(side)))
+        .otherwise(F.array(F.floor((block - 2 * side * shard) / own_shard)))
+    )
+    dealt = texts.select("slice", "ranks").mapInArrow(partial(_tasks(model).deal, by_slice=by_slice), _DEALT_SCHEMA)
+    rows = lookup(stack(dealt, model.weights.withColumn("cell", F.explode(cells))), crowded, ["cell"], "left")
+    pieces, cell = F.coalesce("pieces", F.lit(1)), F.col("cell")
+    reached = F.when(F.isnull("slice"), F.sequence(F.lit(0), pieces - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("slice", cell), pieces))
+    )
+    further = crowded.agg(F.sum(F.col("pieces") - 1)).first()[0] or 0
+    task = F.when(F.col("piece") == 0, cell).otherwise(side**2 + F.pmod(F.hash(cell) + F.col("piece"), further or 1))
+    placed = rows.withColumn("piece", F.explode(reached)).repartitionById(side**2 + further, task.cast("int"))
+    return placed.sortWithinPartitions("cell", F.asc_nulls_first("slice")).drop("piece")
+
+
+def _store_ranks(passes: Passes, slices: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
+    ranked = _releasing_shuffles(as_ranks(slices, vocabulary, training.common_words))
+    return passes.stage(ranked, partition_by=("share",), **WIDE_ROWS)
+
+
+def _train(docs: DataFrame, learn_from: Column, training: Training) -> tuple[LanguageModel, DataFrame]:
+    """The model of the rows to ``learn_from``, and the stored ranks of all rows."""
+    share = F.when(learn_from, F.pmod(F.xxhash64("doc_id", whole_text()), training.rounds)).otherwise(UNCOUNTED)
+    corpus, updates = Passes(), Passes()
+    slices = corpus.stage(_releasing_shuffles(tokenise(docs, share)), **WIDE_ROWS)
+    vocabulary = count_tokens(slices)
+    texts = _store_ranks(corpus, slices, vocabulary, training)
+    side = max(1, math.ceil(math.sqrt(vocabulary.tokens / training.tokens_per_cell)))
+    softmax = Softmax(vocabulary.bounds, vocabulary.frequencies, side, training.shard_weights)
+    model = LanguageModel(vocabulary, softmax, docs.sparkSession.createDataFrame([], _BLOCK_SCHEMA).limit(0), training)
+    tasks, crowded = _tasks(model), _crowded_cells(texts.where(F.col("share") != UNCOUNTED), model)
+    for number in range(training.rounds):
+        sums = _on_grid(texts.where(F.col("share") == number), crowded, model).mapInArrow(tasks.gather, _BLOCK_SCHEMA)
+        by_block = sums.union(model.weights).repartition(side**2, "block").sortWithinPartitions("block")
+        model = model._replace(weights=updates.stage(by_block.mapInArrow(tasks.step, _BLOCK_SCHEMA)))
+    return model, texts
+
+
+def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Weights that fit are broadcast. Otherwise each slice asks the cells for the losses of its distinct n-grams."""
+    tasks, softmax, vocabulary = _tasks(model), model.softmax, model.vocabulary
+    log_total = math.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct_tokens + 1))
+
+    def round_off(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _rounded(_numbers(batch["values"], np.float32)).reshape(-1, BLOCK)
+            yield pa.record_batch({"block": batch["block"], "values": _packed(values, np.arange(len(values) + 1))})
+
+    def with_weights(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in tasks.texts(batches):
+            yield tasks.scores(some, softmax.losses(tasks.grams(some), shared.value, WEIGHT_UNIT), log_total)
+
+    def with_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for one in _stretches(batches, "ranks", 1):
+            yield tasks.scores(one, _numbers(one["answers"].flatten(), np.float64)[tasks.by_cell(one)[2]], log_total)
+
+    if softmax.size <= model.training.broadcast_weights:
+        weights = np.zeros((softmax.size // BLOCK, BLOCK), np.int16)
+        for batch in model.weights.mapInArrow(round_off, _BLOCK_SCHEMA).toArrow().to_batches():
+            weights[batch["block"].to_numpy()] = _numbers(batch["values"], np.int16).reshape(-1, BLOCK)
+        shared = texts.sparkSession.sparkContext.broadcast(weights.ravel())
+        return texts.mapInArrow(with_weights, _SCORE_SCHEMA)
+    answers = (
+        _on_grid(texts, _crowded_cells(texts, model), model, by_slice=True)
+        .mapInArrow(tasks.answer, _DEALT_SCHEMA)
+        .groupBy("slice")
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "values")))["values"].alias("answers"))
+    )
+    return texts.join(answers.hint("merge"), "slice").mapInArrow(with_answers, _SCORE_SCHEMA)
 
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -382,71 +320,23 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     Gradients are summed before each update, so partitioning affects the model only through
     rounding. Repeated rows count each time, and a null or empty text is just an end.
     """
-    spark = docs.sparkSession
-    with _releasing_shuffles(spark):
-        counted = docs.select(whole_text().alias("text")).mapInArrow(_count_tokens, "token string, count bigint")
-        counts = _ranked(counted.groupBy("token").agg(F.sum("count").alias("count")))
-        tokens, distinct_tokens = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        lexicon = _lexicon(counts, tokens, training.common_words)
-        side = max(1, math.ceil(math.sqrt(tokens / training.tokens_per_cell)))
-        untrained = spark.createDataFrame([], _BLOCK_SCHEMA).limit(0)
-        model = LanguageModel(counts, tokens, distinct_tokens, lexicon, side, untrained)
-        shared, passes = _share(model), Passes()
-        for number in range(training.rounds):
-            stepped = (
-                _grid(docs, number, training.rounds, model, shared)
-                .mapInArrow(partial(_gather_statistics, shared=shared, side=side, training=training), _BLOCK_SCHEMA)
-                .union(model.weights.where(F.floor(F.col("block") / _SHARD_BLOCKS) % len(FEATURES) != _TRIGRAM))
-                .repartition(side**2, "block")
-                .sortWithinPartitions("block")
-                .mapInArrow(partial(_step_blocks, training=training), _BLOCK_SCHEMA)
-            )
-            model = model._replace(weights=passes.stage(stepped))
-    return model
-
-
-def _score(batches: Iterable[pa.RecordBatch], shared: Broadcast, side: int) -> Iterator[pa.RecordBatch]:
-    """What a tile's events add to each text's figures. Each copy of a text has one end."""
-    lexicon, weights = Lexicon(*shared.value), _unread_shards()
-    for cell, events in _read_tile(batches, weights):
-        grams, numbers = _grams(events)
-        losses = np.zeros(len(grams))
-        for step in _choices(grams, lexicon, [weights[shard] for shard in _shards(cell, side)]):
-            loss = np.log(1 + np.exp(-np.abs(step.log_odds))) - np.minimum(step.log_odds, 0)
-            np.add.at(losses, step.grams, loss.astype(np.float64))
-        counts = lexicon.counts[np.searchsorted(lexicon.bounds, grams["rank"], "right") - 1]
-        figures = {
-            "copies": events["rank"] == 0,
-            "n_tokens": np.ones(len(events)),
-            "n_known": counts[numbers] > 0,
-            "log_counts": np.log10(counts + SMOOTHING)[numbers],
-            "score": -losses[numbers] / math.log(10),
-        }
-        keys, text = np.unique(events["key"], return_inverse=True)
-        yield pa.record_batch({"key": keys} | {name: np.bincount(text, values) for name, values in figures.items()})
+    return _train(docs, F.lit(True), training)[0]
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``score``, the model's log10 probability of its text, and ``base_score``, that of smoothed unigrams.
 
     ``n_tokens`` includes the end, so it is one for a null or empty text, and ``n_known`` counts the
-    tokens seen in training. Equal texts tie, up to rounding. A model trained on nothing still gives finite scores.
+    tokens seen in training. Equal texts tie. A model trained on nothing still gives finite scores.
     """
+    corpus = Passes()
+    slices = corpus.stage(tokenise(docs, F.lit(UNCOUNTED)), **WIDE_ROWS)
+    return _score(_store_ranks(corpus, slices, model.vocabulary, model.training), model)
 
-    def per_copy(name: str) -> Column:
-        return F.sum(name) / F.sum("copies")
-
-    # A large corpus is scored a share at a time, so that its events are never all on disk at once.
-    shared, shares = _share(model), min(model.side, 3)
-    log_total = math.log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
-    results = named(
-        n_tokens=per_copy("n_tokens").cast("bigint"),
-        n_known=per_copy("n_known").cast("bigint"),
-        base_score=per_copy("log_counts") - per_copy("n_tokens") * log_total,
-        score=per_copy("score"),
-    )
-    with _releasing_shuffles(docs.sparkSession):
-        grids = (_grid(docs, share, shares, model, shared) for share in range(shares))
-        sums = (grid.mapInArrow(partial(_score, shared=shared, side=model.side), _SUMS_SCHEMA) for grid in grids)
-        scored = stack(*(stage(parts.groupBy("key").agg(*results)) for parts in sums))
-    return lookup(docs.select("doc_id", _text_key()), scored, ["key"]).drop("key")
+
+def train_and_score(
+    docs: DataFrame, learn_from: Column, training: Training = Training()
+) -> tuple[LanguageModel, DataFrame]:
+    """The model of the rows to ``learn_from``, and ``score_texts`` of all rows, from one reading of the texts."""
+    model, texts = _train(docs, learn_from, training)
+    return model, _score(texts, model)

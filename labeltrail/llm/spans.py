@@ -33,6 +33,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bind(values, scan)
 
 
+def count_below(ordered: Column, limit: Column) -> Column:
+    """How many elements of an ascending array are less than ``limit``, by binary search."""
+
+    def advance(count: Column, level: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), level)
+        return F.when(F.get(ordered, further - 1) < limit, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0)), F.lit(0), advance)
+
+
 def find(
     text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] | None = None, group: int = 0
 ) -> Column:

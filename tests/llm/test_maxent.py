@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from labeltrail.llm import jobs, maxent
-from labeltrail.llm.maxent import Training, score_texts, train_language_model
+from labeltrail.llm.class_softmax import BLOCK, EARLIER, LAST
+from labeltrail.llm.maxent import Training, score_texts, train_and_score, train_language_model
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, lowered_words, prose, with_clashing_columns
 
@@ -20,20 +23,82 @@ def agreeing_text(seed):
 
 
 def weights_of(model):
-    """The weights of a model with one cell, a row for each feature."""
-    weights = np.zeros((len(maxent.FEATURES), maxent._SHARD_WEIGHTS), np.float32)
+    """All weights of a model, as one array."""
+    weights = np.zeros(model.softmax.size, np.float32)
     for block, packed in model.weights.collect():
-        weights.reshape(-1, maxent._BLOCK_WEIGHTS)[block] = np.frombuffer(packed, np.float32)
+        weights.reshape(-1, BLOCK)[block] = np.frombuffer(packed, np.float32)
     return weights
 
 
 def total_chance_of_sequels(model):
     """The chances of every token, and of an unseen word, after one pair of words."""
-    events = np.array([(rank, 40, 3, 0) for rank in range(model.distinct_tokens + 1)], maxent._EVENT)
-    chances = np.ones(len(events))
-    for step in maxent._choices(events, model.lexicon, weights_of(model)):
-        chances[step.grams] /= 1 + np.exp(-step.log_odds)
-    return chances.sum()
+    grams = np.array([(rank, 40, 3, 1) for rank in range(model.vocabulary.distinct_tokens + 1)])
+    return np.exp(-model.softmax.losses(grams, weights_of(model))).sum()
+
+
+def hashed(*numbers):
+    value = 1
+    for number in numbers:
+        value = (value + number) * 0x9E3779B97F4A7C15 % 2**64
+        value = (value ^ value >> 32) * 0x9E3779B97F4A7C15 % 2**64
+    return value >> 32
+
+
+def scored_plainly(shares, texts, side, sizes):
+    """Train on the shares and score the texts one token and one choice at a time, with weights in a dictionary."""
+    counts = Counter(word for share in shares for text in share for word in lowered_words(text))
+    words = sorted(counts, key=lambda word: (-counts[word], word.encode()))
+    rank_of, weights = {word: rank for rank, word in enumerate(words, 1)}, Counter()
+    mass = np.cumsum([0, sum(map(len, shares)) + 0.5, *(counts[word] + 0.5 for word in words), 0.5])
+
+    def choices(text):
+        ranks = [0, 0, *(rank_of.get(word, len(words) + 1) for word in lowered_words(text)), 0]
+        for earlier, last, rank in zip(ranks, ranks[1:], ranks[2:]):
+            row, column, low, high = hashed(last) * side >> 32, hashed(earlier) * side >> 32, 0, len(words) + 2
+            features = [(row, hashed(0, last)), (column, hashed(1, earlier)), ((row, column), hashed(2, last, earlier))]
+            while high - low > 1:
+                half = round(np.interp((mass[low] + mass[high]) / 2, mass, range(len(mass))))
+                middle = min(max(half, low + 1), high - 1)
+                slots = [(n, shard, (key ^ hashed(middle)) % sizes[n]) for n, (shard, key) in enumerate(features)]
+                prior = math.log((mass[high] - mass[middle]) / (mass[middle] - mass[low]))
+                sign, low, high = (1, middle, high) if rank >= middle else (-1, low, middle)
+                yield slots, sign, sign * (prior + sum(weights[slot] for slot in slots))
+
+    for share in shares:
+        gradient, curvature = Counter(), Counter()
+        for slots, sign, log_odds in (choice for text in share for choice in choices(text)):
+            for slot in slots:
+                gradient[slot] += sign / (1 + math.exp(log_odds))
+                curvature[slot] += 0.5 / (1 + math.exp(log_odds))
+        for slot in {*gradient, *weights}:
+            weights[slot] += 0.4 * (gradient[slot] - weights[slot] / len(shares)) / (curvature[slot] + 1)
+    return [-sum(math.log10(1 + math.exp(-log_odds)) for *_, log_odds in choices(text)) for text in texts]
+
+
+def test_scores_equal_those_of_a_plain_trainer_whether_weights_are_broadcast_or_joined(spark):
+    texts = [f"{agreeing_text(number)} {'of the ' * 40} {prose(number % 5, 9)}" for number in range(24)] + [None, "é"]
+    docs, settings = documents(spark, enumerate(texts)), Training(2, tokens_per_cell=500, shard_weights=2**13)
+    model, broadcast = train_and_score(docs, F.col("doc_id") % 4 > 0, settings)
+    dealt = docs.where("doc_id % 4 > 0").selectExpr("text", "pmod(xxhash64(doc_id, nvl(text, '')), 2)").collect()
+    shares = [[text for text, share in dealt if share == number] for number in range(2)]
+    found = sorted(broadcast.collect())
+    assert model.softmax.side == 3
+    assert [row.score for row in found] == pytest.approx(scored_plainly(shares, texts, 3, [8192, 8192, 4096]), rel=2e-4)
+    joined = score_texts(docs, model._replace(training=replace(settings, broadcast_weights=0, common_words=20)))
+    assert_same_rows(joined.collect(), found)
+
+
+def test_a_hot_pair_of_words_is_counted_before_the_shuffle_and_split_over_tasks(spark):
+    hot = " ".join(f"of the w{number}" for number in range(300))
+    docs = documents(spark, {number: f"{hot} {hot}" for number in range(16)}).repartition(8)
+    model, texts = maxent._train(docs, F.lit(True), Training(1, tokens_per_cell=1_200, shard_weights=2**11))
+    grid = maxent._on_grid(texts, maxent._crowded_cells(texts, model), model, by_slice=True)
+    dealt = grid.where("slice IS NOT NULL").select(F.spark_partition_id(), "values").collect()
+    after_the_pair = Counter()
+    for task, packed in dealt:
+        grams = np.frombuffer(packed, np.int32).reshape(-1, 4)
+        after_the_pair[task] += np.sum((grams[:, LAST] == 2) & (grams[:, EARLIER] == 1))
+    assert after_the_pair.total() == 8 * 300 and max(after_the_pair.values()) <= 4 * 300
 
 
 @pytest.mark.parametrize("common_words", [50, 2**20])
@@ -48,8 +113,8 @@ def test_base_scores_equal_plain_counts(spark, common_words):
     settings = Training(rounds=1, common_words=common_words)
     model = train_language_model(with_clashing_columns(documents(spark, training)), settings)
     found = score_texts(with_clashing_columns(documents(spark, rows)), model).collect()
-    assert model.tokens == counts.total()
-    assert model.lexicon.mass.sum() == pytest.approx(total)
+    assert model.vocabulary.tokens == counts.total()
+    assert np.diff(model.softmax.bounds) @ (model.softmax.frequencies + 0.5) == pytest.approx(total)
     assert_same_rows([row[:4] for row in found], expected)
     assert all(-math.inf < row.score < 0 for row in found)
 
@@ -78,7 +143,7 @@ def test_phrases_of_infrequent_words_with_one_ending_are_learned(spark, settings
 
 def test_weights_grow_with_the_corpus(spark):
     settings = Training(rounds=1, tokens_per_cell=2_000)
-    corpora = (documents(spark, {n: prose(n) for n in range(size)}) for size in (0, 20, 200))
+    corpora = (documents(spark, {n: prose(n) for n in range(size)}) for size in (0, 20, 400))
     empty, small, large = (train_language_model(docs, settings) for docs in corpora)
     assert large.weights.count() >= 4 * small.weights.count() > 0
     assert math.isfinite(score_texts(documents(spark, {1: prose(1)}), empty).first().score)
