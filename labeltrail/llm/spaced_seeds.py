@@ -2,10 +2,12 @@
 
 A spaced seed hashes the words under the ones of a fixed mask and ignores those under its zeros
 (Ma, Tromp and Li, 2002). Seeds of both sides are joined, and the words around each hit are compared.
+Each distinct context is compared once, and the items that have it are kept apart. A seed that very
+many contexts share, such as a question's stem, is joined together with one of their rarer words.
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -18,37 +20,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from labeltrail.functions.rows import named
-from labeltrail.llm.documents import IDENTITY, identity, whole_text, without
+from labeltrail.functions.rows import first_per_key, named, stack
+from labeltrail.llm.documents import IDENTITY, UNSPACED, identity, whole_text, without
 from labeltrail.llm.spans import bind
 from labeltrail.llm.words import Words, small_batches, split_words, strings
 from labeltrail.operators.joins import lookup
+from labeltrail.operators.skew import crowded_keys
 from labeltrail.sources.scratch import stage
 
 # The Bloom filter has at most 2^22 words, 32 MB, whatever the benchmark's size. A full one only lets more through.
 MAX_FILTER_ADDRESS_BITS = 22
 
+# Beyond this many contexts of one seed, a hit is no longer compared with them all.
+MANY_CONTEXTS = 32
+
 _FILTER_MARK_SHIFTS = (0, 6, 12)
 _HITS_PER_BATCH = 2**14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SEED_SCHEMA = "doc_id bigint, text_hash bigint, seed bigint, position bigint, length bigint, around array<int>"
+_SEED_SCHEMA = "doc_id bigint, text_hash bigint, seed bigint, span int, position int, length int, around array<int>"
+
+# Hashes of words are odd and a place outside the text is zero, so this equals neither.
+_BLANK = 2
+
+# What a hit is compared with: an item's words around the seed, and where among them a window may start.
+_PATTERN = ("key", "item_around", "width", "first_start", "last_start")
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as an overlap: ``window`` words of an item in a row, of which a few may differ.
 
-    A shorter item must occur whole. One of fewer than ``min_words`` would match by chance and is no evidence.
+    A shorter item must occur whole, however short it is; ``min_words`` can set those aside that would
+    occur by chance. In scripts that are written without spaces, each character is a word.
     """
 
     masks: tuple[str, ...] = ("1110111", "111010000011")
     window: int = 16
     max_substituted_percent: int = 20
-    min_words: int = 8
+    min_words: int = 1
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_words <= self.window <= 32:
-            raise ValueError("need: shortest mask <= min_words <= window <= 32")
+        if not max(map(len, self.masks)) <= self.window <= 32:
+            raise ValueError("need: longest mask <= window <= 32")
+
+    @property
+    def solid_masks(self) -> list[str]:
+        """A mask without gaps for each length of item that none of the others fits."""
+        return ["1" * length for length in range(1, min(map(len, self.masks)))]
 
     def tolerance(self, width: int) -> int:
         """How many of ``width`` words may differ: as many as allowed, provided that they can never foil every seed."""
@@ -62,13 +80,18 @@ class Matching:
             return not any(seed.isdisjoint(changed) for seed in placings)
 
         allowed = range(width * self.max_substituted_percent // 100 + 1)
-        return max(changes for changes in allowed if not any(map(foils_all, combinations(range(width), changes))))
+        return max((n for n in allowed if not any(map(foils_all, combinations(range(width), n)))), default=0)
+
+    def tolerated(self) -> Column:
+        """The ``tolerance`` of the column ``width``."""
+        return F.lit(list(map(self.tolerance, range(self.window + 1))))[F.col("width")]
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Runs of letters and digits, regardless of case and Unicode form, and a hash of each."""
     folded = pa.array([unicodedata.normalize("NFKC", text).casefold() for text in strings(texts)], pa.large_string())
-    words = split_words(pc.replace_substring_regex(folded, r"[^\pL\pN\pM\s]+", " "))
+    spaced = pc.replace_substring_regex(folded, f"[{UNSPACED}]", r" \0 ")
+    words = split_words(pc.replace_substring_regex(spaced, r"[^\pL\pN\pM\s]+", " "))
     encoded = words.values.dictionary_encode()
     hashes = np.fromiter(map(xxh3_64_intdigest, strings(encoded.dictionary.cast(pa.large_binary()))), np.uint64)
     return words, hashes[encoded.indices.to_numpy()]
@@ -99,13 +122,13 @@ def _bloom_filter(seeds: DataFrame) -> Broadcast:
 
 
 def _emit_seeds(
-    batches: Iterable[pa.RecordBatch], matching: Matching, bloom: Broadcast | None
+    batches: Iterable[pa.RecordBatch], masks: Sequence[str], window: int, bloom: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     """Each seed with the words within a window of its start; zero stands for a place outside the text."""
-    reach = np.arange(1 - matching.window, matching.window)
+    reach = np.arange(1 - window, window)
     for batch in small_batches(batches):
         words, hashes = _hashed_words(batch["text"])
-        for mask in matching.masks:
+        for mask in masks:
             seeds, starts = _seeds(hashes, mask), words.window_starts(len(mask))
             if bloom is not None:
                 starts = starts[_may_occur(seeds[starts], bloom.value)]
@@ -117,25 +140,67 @@ def _emit_seeds(
                 around = (hashes.take(places, mode="clip").astype(np.int32) | 1) * inside
                 columns = {name: batch[name].take(rows) for name in IDENTITY} | {
                     "seed": seeds[hits].view(np.int64),
-                    "position": hits - begin,
-                    "length": end - begin,
+                    "span": np.full(len(hits), len(mask), np.int32),
+                    "position": (hits - begin).astype(np.int32),
+                    "length": (end - begin).astype(np.int32),
                     "around": pa.FixedSizeListArray.from_arrays(around.ravel(), len(reach)).cast(pa.list_(pa.int32())),
                 }
                 yield pa.record_batch(columns)
 
 
-def _seeded(docs: DataFrame, matching: Matching, bloom: Broadcast | None = None) -> DataFrame:
+def _seeded(docs: DataFrame, masks: Sequence[str], window: int, bloom: Broadcast | None = None) -> DataFrame:
     texts = docs.select(*identity(), whole_text().alias("text"))
-    return texts.mapInArrow(partial(_emit_seeds, matching=matching, bloom=bloom), _SEED_SCHEMA)
+    return texts.mapInArrow(partial(_emit_seeds, masks=masks, window=window, bloom=bloom), _SEED_SCHEMA)
+
 
+def _item_seeds(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each seed of each item, with a pattern whose windows are those that hold the whole seed."""
+    items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
+    span, length, centre = F.col("span"), F.col("length"), F.lit(matching.window - 1)
+    width, item_start = F.least(length, F.lit(matching.window)), centre - F.col("position")
+    first, last = F.greatest(item_start, centre + span - width), F.least(centre, item_start + length - width)
+    return (
+        _seeded(items, [*matching.masks, *matching.solid_masks], matching.window)
+        .where((length >= matching.min_words) & ((span > len(matching.solid_masks)) | (span == length)))
+        .select("doc_id", "span", "seed", "seed", "around", width, first, last)
+        .toDF("item_id", "span", "seed", *_PATTERN)
+    )
 
-def _best_window(matching: Matching) -> Column:
-    """The most words that agree in any ``width`` words of the item that cover the hit's start."""
-    centre, width = matching.window - 1, F.col("width")
-    item_start = centre - F.col("item_position")
-    starts = F.sequence(
-        F.greatest(item_start, centre - width + 1), F.least(F.lit(centre), item_start + F.col("item_length") - width)
+
+def _anchored(shared: DataFrame, matching: Matching) -> DataFrame:
+    """Patterns of single windows, each keyed by its seed and one more word, that match just what the given ones do.
+
+    A window that may differ in ``t`` words agrees in one of its ``t + 1`` rarest, so those are the keys.
+    Under each, the rarer ones are blanked, since any match that needs them is found under their own key.
+    Windows that differ only in such words then become one pattern, and so no common key has many.
+    """
+    shared, start, anchors = shared.withColumn("context", F.xxhash64(*_PATTERN)), F.col("first_start"), F.col("anchors")
+    word = ["seed", "place", "word"]
+    words = shared.select("context", "seed", F.posexplode("item_around").alias(*word[1:])).distinct()
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "place")))["place"].alias("by_rarity")
+    rarities = lookup(words, words.groupBy(word).count(), word).groupBy("context").agg(by_rarity)
+
+    def in_window(place: Column) -> Column:
+        return (place >= start) & (place < start + F.col("width"))
+
+    def shown(value: Column, place: Column) -> Column:
+        is_rarer = F.array_position(anchors, place).between(1, F.col("turn"))
+        return F.when(in_window(place) & ~is_rarer, value).otherwise(_BLANK)
+
+    key = F.xxhash64("seed", "anchor", F.col("item_around")[F.col("anchor")])
+    return (
+        lookup(shared, rarities, ["context"])
+        .withColumn("first_start", F.explode(F.sequence("first_start", "last_start")))
+        .withColumn("anchors", F.slice(F.filter("by_rarity", in_window), 1, matching.tolerated() + 1))
+        .select("*", F.posexplode(anchors).alias("turn", "anchor"))
+        .withColumns({"key": key, "item_around": F.transform("item_around", shown), "last_start": start})
+        .select("item_id", *_PATTERN)
     )
+
+
+def _best_window() -> Column:
+    """The most words in which a hit agrees with any window of a pattern."""
+    starts, width = F.sequence("first_start", "last_start"), F.col("width")
     agreeing = F.zip_with("around", "item_around", lambda ours, theirs: (ours == theirs).cast("bigint"))
     as_bits = F.aggregate(F.reverse(agreeing), F.lit(0).cast("bigint"), lambda bits, bit: 2 * bits + bit)
 
@@ -146,38 +211,71 @@ def _best_window(matching: Matching) -> Column:
     return bind(as_bits, lambda bits: F.array_max(F.transform(starts, lambda start: agreement(bits, start))))
 
 
+def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The hits that a ``pattern`` confirms, and the distinct items of each pattern."""
+    items = stage(_item_seeds(benchmark, matching))
+    spans = items.agg(F.collect_set("span")).first()[0]
+    masks = [mask for mask in (*matching.masks, *matching.solid_masks) if len(mask) in spans]
+    hits, keys = _seeded(docs, masks, matching.window, _bloom_filter(items)), F.array("seed")
+    crowded = crowded_keys(items.select("seed", *_PATTERN).distinct(), ["seed"], MANY_CONTEXTS)
+    if crowded is not None:
+        shared, others = (lookup(items, crowded, ["seed"], how) for how in ("left_semi", "left_anti"))
+        items = stage(stack(others.select("item_id", *_PATTERN), _anchored(shared, matching)))
+        with_each_word = F.transform("around", lambda word, place: F.xxhash64("seed", place, word))
+        hits, keys = lookup(hits, crowded, ["seed"], "left"), F.when(F.isnull("shares"), keys).otherwise(with_each_word)
+    pattern = F.xxhash64(*_PATTERN).alias("pattern")
+    confirmed = (
+        lookup(hits.withColumn("key", F.explode(keys)), items.select(pattern, *_PATTERN).distinct(), ["key"])
+        .withColumn("matched_words", _best_window())
+        .where(F.col("matched_words") >= F.col("width") - matching.tolerated())
+        .withColumn("similarity", F.col("matched_words") / F.col("width"))
+    )
+    return confirmed, items.select(pattern, "item_id").distinct()
+
+
+def _best() -> list[Column]:
+    return named(position=F.min("position"), matched_words=F.max("matched_words"), similarity=F.max("similarity"))
+
+
+def _matched_groups(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """Each identity's best match with each ``group``, a set of ``size`` items that share a pattern, and their items."""
+    confirmed, members = _matches(docs, benchmark, matching)
+    groups = stage(members.groupBy("pattern").agg(*named(group=F.bit_xor(F.xxhash64("item_id")), size=F.count("*"))))
+    matched = lookup(confirmed, groups, ["pattern"]).groupBy(*IDENTITY, "group", "size").agg(*_best())
+    examples = groups.groupBy("group").agg(F.min("pattern").alias("pattern"))
+    return stage(matched), stage(lookup(members, examples, ["pattern"]).select("group", "item_id"))
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document identity and ``item_id`` that overlap; the seeds miss none.
 
-    ``first_word`` is the position of the first confirmed seed, and ``similarity`` the share of
-    equal words in the best window. Null and empty texts, on either side, overlap nothing. Items
-    that share an id, null included, count as one.
+    ``first_word`` is the position of the first confirmed seed. The best window has ``matched_words``
+    equal words, which are the share ``similarity`` of it. Null and empty texts, on either side, overlap
+    nothing. Items that share an id, null included, count as one.
     """
-    seeds = _seeded(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct(), matching)
-    renamed = {"doc_id": "item_id", "position": "item_position", "length": "item_length", "around": "item_around"}
-    items = stage(seeds.where(F.col("length") >= matching.min_words).drop("text_hash").withColumnsRenamed(renamed))
-    needed = F.lit([width - matching.tolerance(width) for width in range(matching.min_words, matching.window + 1)])
-    return (
-        lookup(_seeded(docs, matching, _bloom_filter(items)), items, ["seed"])
-        .withColumn("width", F.least("item_length", F.lit(matching.window)).cast("int"))
-        .withColumn("equal_words", _best_window(matching))
-        .where(F.col("equal_words") >= needed[F.col("width") - matching.min_words])
-        .groupBy(*IDENTITY, "item_id")
-        .agg(*named(first_word=F.min("position"), similarity=F.max(F.col("equal_words") / F.col("width"))))
-    )
+    matched, members = _matched_groups(docs, benchmark, matching)
+    overlaps = lookup(matched, members, ["group"]).groupBy(*IDENTITY, "item_id").agg(*_best())
+    return overlaps.withColumnRenamed("position", "first_word")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """For each row, whether it overlaps the benchmark, with how many items, and the best similarity (else zero)."""
-    overlaps = find_overlaps(docs, benchmark, matching)
-    found = overlaps.groupBy(*IDENTITY).agg(*named(n_items=F.count("*"), similarity=F.max("similarity")))
-    return (
-        lookup(docs.select(*identity()), found, IDENTITY, "left")
-        .select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "similarity")
-        .fillna(0, ["n_items", "similarity"])
-    )
+    """For each row, whether it overlaps the benchmark, with how many items, and how well (else zero).
+
+    Few ``matched_words`` mean that only very short items occur, perhaps by chance. A document's
+    largest group of items is counted and not listed, so a passage that all items share makes no product.
+    """
+    matched, members = _matched_groups(docs, benchmark, matching)
+    largest = first_per_key(matched, IDENTITY, [F.desc("size"), "group"]).select(*IDENTITY, "group", "size")
+    beside = lookup(matched.select(*IDENTITY, F.col("group").alias("other")), largest, IDENTITY)
+    listed = lookup(beside.where("other <> group"), members.withColumnRenamed("group", "other"), ["other"])
+    further = lookup(listed, members, ["group", "item_id"], "left_anti").select(*IDENTITY, "item_id").distinct()
+    parts = stack(matched.drop("size"), largest, further.withColumn("size", F.lit(1)))
+    found = parts.groupBy(*IDENTITY).agg(F.sum("size").alias("n_items"), *_best())
+    figures = ["n_items", "similarity", "matched_words"]
+    flagged = lookup(docs.select(*identity()), found, IDENTITY, "left")
+    return flagged.select("doc_id", F.isnotnull("n_items").alias("contaminated"), *figures).fillna(0, figures)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents that overlap no item; all of them if the benchmark is empty."""
-    return without(docs, stage(find_overlaps(docs, benchmark, matching).select(*IDENTITY).distinct()))
+    return without(docs, stage(_matches(docs, benchmark, matching)[0].select(*IDENTITY).distinct()))

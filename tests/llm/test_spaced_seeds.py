@@ -1,6 +1,7 @@
 """Seeded overlap search against sliding every item over every document."""
 
 import random
+from collections import Counter
 
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -24,34 +25,59 @@ def test_overlaps_equal_those_of_every_alignment_even_with_a_full_filter(spark,
     def words(count):
         return [f"w{draw.randrange(30)}" for _ in range(count)]
 
-    items = [words(length) for length in (5, 8, 10, 13, 15, 16, 17, 30, 60)]
+    items = [words(length) for length in (2, 5, 7, 8, 10, 13, 15, 16, 17, 30, 60)]
+    items += [items[-1][:length] + words(tail) for length in (9, 13, 20) for tail in (0, 3, 3, 8)]
     texts = []
     for _ in range(400):
         copy = [word if draw.random() > 0.2 else "other" for word in draw.choice(items)]
         texts.append(words(draw.choice([0, 20])) + copy[draw.choice([0, 0, 2]) :] + words(draw.choice([0, 20])))
-    expected = []
+    expected, tolerances = [], list(map(Matching().tolerance, range(17)))
     for doc_id, text in enumerate(texts):
-        for item_id, item in enumerate(items[1:], 1):
+        for item_id, item in enumerate(items):
             width = min(len(item), 16)
             ours, theirs = (sliding_window_view(side, width) for side in ([""] * 16 + text + [""] * 16, item))
             best = int((ours[:, None] == theirs).sum(axis=2).max())
-            if 5 * best >= 4 * width and best >= width - Matching().tolerance(width):
+            if 5 * best >= 4 * width and best >= width - tolerances[width]:
                 expected.append((doc_id, item_id, best / width))
-    assert 100 < len(expected) < 350
+    assert 100 < len({doc_id for doc_id, _, _ in expected}) < 350
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    for address_bits in (22, 0):
+    listed = benchmark(spark, enumerate(map(" ".join, items)))
+    for address_bits, many_contexts in ((22, 32), (0, 1)):
+        monkeypatch.setattr(spaced_seeds, "MANY_CONTEXTS", many_contexts)
         monkeypatch.setattr(spaced_seeds, "MAX_FILTER_ADDRESS_BITS", address_bits)
-        found = find_overlaps(docs, benchmark(spark, enumerate(map(" ".join, items))))
+        found = find_overlaps(docs, listed)
         assert_same_rows(found.select("doc_id", "item_id", "similarity").collect(), expected)
+    counted = flag_contaminated(docs, listed).where("contaminated").select("doc_id", "n_items")
+    assert dict(counted.collect()) == Counter(doc_id for doc_id, _, _ in expected)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    short, ideographs = "What is the capital city of Australia?", "".join(map(chr, range(0x4E00, 0x4E00 + 45)))
+    items = benchmark(spark, enumerate([short, ideographs, "Canberra"]))
+    texts = [short, ideographs, f"前言{ideographs[:8]}改{ideographs[9:16]}", "in canberra.", short[5:], ideographs[::2]]
+    docs = documents(spark, enumerate(texts))
+    assert [row.matched_words for row in sorted(flag_contaminated(docs, items).collect())] == [7, 16, 15, 1, 0, 0]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, items, Matching(min_words=2)).collect()) == [3, 4, 5]
+
+
+def test_ten_thousand_items_and_documents_that_share_a_stem_never_meet_in_pairs(spark):
+    def with_stem(name, tail):
+        text = f"concat('{prose(1, 13)}', {tail})"
+        return spark.range(10_000).selectExpr(f"id AS {name}", f"{text} AS text")
+
+    items = with_stem("item_id", "' a', id, ' b', id, ' c', id")
+    # An even document has the whole stem, and so 13 of every item's 16 words. An odd one lacks the first.
+    docs = with_stem("doc_id", "' x y z'").selectExpr("doc_id", "substr(text, 1 + doc_id % 2) AS text")
+    assert dict(flag_contaminated(docs, items).groupBy("n_items").count().collect()) == {0: 5_000, 10_000: 5_000}
 
 
 def test_case_and_punctuation_hide_nothing_and_odd_rows_stay(spark):
     item = f"Straße {prose(1, 25)}"
     leaks = [(1, f"{prose(2)}\n{item}", "a"), (2, item.upper().replace(" ", "!! | "), "a"), (None, item, None)]
     leaks += [(3, item.replace(" ", "\u00a0"), "a"), leaks[0], (906, item, "a")]
-    items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "One")])
+    items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "?!")])
     docs = with_clashing_columns(documents(spark, leaks + ODD_ROWS))
-    expected = [(row[0], True, 2, 1.0) for row in leaks] + [(row[0], False, 0, 0.0) for row in ODD_ROWS]
+    expected = [(row[0], True, 2, 1.0, 16) for row in leaks] + [(row[0], False, 0, 0.0, 0) for row in ODD_ROWS]
     assert_same_rows(flag_contaminated(docs, items).collect(), expected)
     assert_same_rows(drop_contaminated(docs, items).collect(), docs.collect()[len(leaks) :])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
