@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from labeltrail.functions.rows import named
+from labeltrail.functions.rows import named, stack
 from labeltrail.llm.documents import IDENTITY, edited, identity, whole_text
 from labeltrail.llm.spans import merge, rewrite
 from labeltrail.llm.words import small_batches, strings
-from labeltrail.operators.joins import lookup
+from labeltrail.operators.joins import lookup, sieve
 from labeltrail.sources.scratch import stage
 
 # A sentence ends at a line break or a closing mark, and owns the white space after it.
@@ -29,14 +29,15 @@ _SPAN_SCHEMA = "doc_id bigint, text_hash bigint, span_hash bigint, start int, en
 
 @dataclass(frozen=True)
 class SpanSize:
-    """A span starts at every sentence and takes ``sentences`` of them, or as many more as make ``min_words``.
+    """A span starts at every sentence and takes ``sentences`` of them, however short they are.
 
-    Without that floor, runs of very short sentences would repeat by chance. Fewer sentences are a
-    span as well once they have ``long_words``, so that a passage of one or two long ones is found.
+    Fewer are a span as well once they have ``long_words``, so that a passage of one or two long ones
+    is found. Where runs of very short sentences repeat by chance, ``min_words`` lengthens a span until
+    it has that many. Words lie between white space, so text without any is judged by its sentences alone.
     """
 
     sentences: int = 3
-    min_words: int = 20
+    min_words: int = 0
     long_words: int = 30
 
 
@@ -100,9 +101,11 @@ def _cut(text: Column) -> Column:
 def report_repeats(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Each row's remaining ``text``, the ranges ``removed`` from it and their total length.
 
-    A text shorter than one span, null and empty included, is left as it is.
+    A text shorter than one span, null and empty included, is left as it is. Only texts with repeats are shuffled.
     """
-    texts = lookup(docs.select(*identity(), "text"), stage(repeated_ranges(docs, size)), IDENTITY, "left")
+    ranges = stage(repeated_ranges(docs, size))
+    suspects, others = sieve(docs.select(*identity(), "text"), ranges, IDENTITY)
+    texts = stack(lookup(suspects, ranges, IDENTITY, "left"), others)
     removed = F.coalesce("removed", F.array())
     total = F.aggregate(removed, F.lit(0).cast("bigint"), lambda chars, span: chars + span["end"] - span["start"])
     remaining = F.when(F.isnull("removed"), F.col("text")).otherwise(_cut(F.col("text")))

@@ -2,27 +2,43 @@
 
 import random
 
-from labeltrail.llm.sentence_spans import remove_repeats, report_repeats, spans_of
+from labeltrail.llm import jobs
+from labeltrail.llm.sentence_spans import SpanSize, remove_repeats, report_repeats
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 
-def test_the_result_equals_one_pass_in_order(spark):
-    draw = random.Random(2)
-    sentences = [prose(number, length).replace(".", "") for number, length in enumerate([1, 3, 8, 12, 19, 35])]
-    texts = ["".join(f"{draw.choice(sentences)}é{draw.choice(['. ', '.\n'])}" for _ in range(12)) for _ in range(150)]
-    seen, expected = set(), []
-    for doc_id, text in enumerate(texts):
-        gone = set()
-        for wording, start, end in spans_of(text):
-            gone.update(range(start, end) if wording in seen else ())
-            seen.add(wording)
-        expected.append((doc_id, "".join(kept for at, kept in enumerate(text) if at not in gone), len(gone)))
-    found = report_repeats(documents(spark, enumerate(texts)).repartition(5))
+def test_the_result_equals_one_pass_over_the_sentences_that_the_texts_were_made_of(spark, tmp_path):
+    draw, lengths = random.Random(2), [1, 1, 2, 3, 8, 12, 19, 35]
+    sentences = [prose(number, length).replace(".", "") for number, length in enumerate(lengths)]
+    seen, texts, expected = set(), [], []
+    for doc_id in range(150):
+        chosen, gone = draw.choices(range(len(lengths)), k=12), set()
+        parts = [f"{sentences[number]}é{draw.choice(['. ', '.\n'])}" for number in chosen]
+        for first in range(12):
+            long = [stop for stop in range(first + 1, 13) if sum(lengths[n] for n in chosen[first:stop]) >= 30]
+            for stop in {*long[:1], first + 3} & set(range(min(first + 4, 13))):
+                gone.update(range(first, stop) if tuple(chosen[first:stop]) in seen else ())
+                seen.add(tuple(chosen[first:stop]))
+        texts.append("".join(parts))
+        kept = "".join(part for at, part in enumerate(parts) if at not in gone)
+        expected.append((doc_id, kept, len(texts[-1]) - len(kept)))
+    documents(spark, enumerate(texts)).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.repeated_passages(spark, tmp_path)
     assert_same_rows(found.select("doc_id", "text", "removed_chars").collect(), expected)
 
 
-def test_the_first_copy_stays_and_short_or_odd_texts_are_left_alone(spark):
+def test_runs_of_short_sentences_and_of_sentences_without_spaces_go(spark):
+    notice = "We use cookies on this site. Click accept to continue. Read our policy here."
+    unspaced = "".join(chr(0x4E00 + number) + "。" * (number % 45 == 44) for number in range(450))
+    texts = [f"{prose(1)} {notice}", f"{prose(2)} {notice}", unspaced, f"前言。{unspaced}"]
+    found = remove_repeats(documents(spark, [*enumerate(texts), *ODD_ROWS])).select("doc_id", "text").collect()
+    expected = [texts[0], f"{prose(2)} ", unspaced, "前言。"]
+    assert_same_rows(found, [*enumerate(expected), *(row[:2] for row in ODD_ROWS)])
+
+
+def test_the_first_copy_stays_and_odd_texts_or_runs_below_a_chosen_floor_are_left_alone(spark):
+    floor = SpanSize(min_words=20)
     passage, one_sentence, notice = prose(1), prose(2).replace(".", ""), "Yes. No. All rights reserved."
     cases = [
         (1, f"{prose(3)} {passage} {notice}", None),
@@ -35,8 +51,8 @@ def test_the_first_copy_stays_and_short_or_odd_texts_are_left_alone(spark):
     cases.append(cases[1])
     given = with_clashing_columns(documents(spark, [case[:2] for case in cases] + ODD_ROWS))
     expected = documents(spark, [(number, after or before) for number, before, after in cases] + ODD_ROWS)
-    assert_same_rows(remove_repeats(given).collect(), with_clashing_columns(expected).collect())
-    assert_same_rows(*(rows.select("doc_id", "text").collect() for rows in (report_repeats(given), expected)))
+    assert_same_rows(remove_repeats(given, floor).collect(), with_clashing_columns(expected).collect())
+    assert_same_rows(*(rows.select("doc_id", "text").collect() for rows in (report_repeats(given, floor), expected)))
 
 
 def test_a_whole_copy_becomes_empty(spark):
