@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
+from labeltrail.llm.cooccurrence import grouped_by_texts, near_copy_contexts, shared_documents
 from labeltrail.llm.documents import IDENTITY, edited, identity, whole_text
 from labeltrail.llm.spans import bind, find, merge, rewrite, running
 from labeltrail.operators.joins import lookup, sieve
@@ -30,6 +31,7 @@ PHONE_NUMBER = r"\+[0-9][\x20().0-9-]+[0-9]"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LUHN_DOUBLED = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
+_ROUNDING = 1e-9
 REMOVED = "[REMOVED]"
 
 
@@ -43,10 +45,10 @@ class Policy:
     """When a term discloses an entity, and what becomes of it.
 
     The two co-occur where they share a document, however far apart. Chance meetings are
-    ruled out by asking for ``min_contexts`` such documents with different texts, so copies of
-    one text prove nothing. A term that carries ``max_disclosure`` of the entity's information is
-    replaced by ``generalise(term)``, or removed if that discloses too. This is done in all documents,
-    or without ``everywhere`` only in those that hold personal data.
+    ruled out by asking for ``min_contexts`` such documents with unlike texts, so copies and
+    near copies of one text prove nothing. A term that carries ``max_disclosure`` of the entity's
+    information is replaced by ``generalise(term)``, or removed if that discloses too. This is done in
+    all documents, or without ``everywhere`` only in those that hold personal data.
     """
 
     min_contexts: int = 3
@@ -106,39 +108,56 @@ def _scan(docs: DataFrame) -> DataFrame:
     return stage(scanned.withColumn("document", F.monotonically_increasing_id()))
 
 
-def _pairs(scanned: DataFrame, policy: Policy) -> DataFrame:
-    """Each entity and term that share enough different texts, and the documents ``with_entity`` and ``with_both``."""
+def _holders(scanned: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text with an entity that enough texts have: those ``entities``, its ``copies`` and its context."""
     holders = scanned.where(F.size("entities") > 0)
     mentions = stage(
         holders.select("text_hash", "document", F.explode(F.array_distinct("entities.entity")).alias("entity"))
         .groupBy("entity", "text_hash")
         .agg(*named(copies=F.count("*"), document=F.min("document")))
     )
-    has_support = F.col("texts") >= policy.min_contexts
-    entities = mentions.groupBy("entity").agg(*named(with_entity=F.sum("copies"), texts=F.count("*")))
-    # No pair has more texts than its entity. One copy of each text stands for all.
-    supported = lookup(mentions, entities.where(has_support).drop("texts"), ["entity"])
-    by_document = stage(
-        supported.groupBy("document").agg(F.collect_list(F.struct("entity", "with_entity", "copies")).alias("held"))
-    )
-    return (
-        lookup(sieve(holders, by_document, ["document"])[0], by_document, ["document"])
-        .select("held", F.explode(_terms(F.col("blanked"), policy)).alias("term"))
-        .select("term", F.inline("held"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(*named(with_both=F.sum("copies"), texts=F.count("*")))
-        .where(has_support)
-    )
+    recurring = mentions.groupBy("entity").count().where(F.col("count") >= policy.min_contexts)
+    supported = lookup(mentions, recurring, ["entity"], "left_semi")
+    chosen = stage(supported.groupBy("document", "copies").agg(F.collect_list("entity").alias("entities")))
+    texts = stage(lookup(sieve(holders.drop("entities"), chosen, ["document"])[0], chosen, ["document"]))
+    words = F.regexp_extract_all(F.lower("blanked"), F.lit(f"{_TERM_CHARACTER}+"), 0)
+    return lookup(texts, near_copy_contexts(texts, words), ["text_hash"])
+
+
+def _disclosures(scanned: DataFrame, policy: Policy) -> DataFrame:
+    """The ``disclosure`` of entities by terms. All that reach the threshold are there, and others may be."""
+    documents, holders = scanned.count(), _holders(scanned, policy)
+
+    def disclosure(with_entity: Column, with_both: Column) -> Column:
+        # One imagined document without the entity keeps its information above zero.
+        information = F.log((documents + 1) / with_entity)
+        return (information + F.log(with_both / F.col("with_term"))) / information
+
+    def could_disclose(with_entity: Column) -> Column:
+        """Whether the threshold is reached if the two share all the documents that they can."""
+        return disclosure(with_entity, F.least(with_entity, "in_holders")) >= policy.max_disclosure - _ROUNDING
+
+    def occurrences(values: Column, name: str) -> DataFrame:
+        return holders.select("text_hash", "context", "copies", F.explode(values).alias(name))
+
+    own_terms = _terms(F.col("blanked"), policy)
+    mentions, uses = occurrences(F.col("entities"), "entity"), stage(occurrences(own_terms, "term"))
+    entities = grouped_by_texts(mentions, "entity", policy.min_contexts).toDF("entity", "entity_group", "with_entity")
+    held = grouped_by_texts(uses, "term", policy.min_contexts).toDF("term", "term_group", "in_holders")
+    everywhere = scanned.select(F.explode(own_terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = stage(lookup(held, everywhere, ["term"]).where(could_disclose(F.col("in_holders"))))
+    rarest = terms.groupBy("term_group", "in_holders").agg(*named(term=F.min("term"), with_term=F.min("with_term")))
+    seats = lookup(mentions, entities, ["entity"]).drop("entity"), lookup(uses, rarest, ["term"]).drop("term")
+    pairs = shared_documents(*seats, could_disclose(F.col("with_entity")), policy.min_contexts)
+    # Of equally frequent entities, a term discloses most the one that it meets most often.
+    closest = pairs.groupBy("term_group", "with_entity").agg(F.max("documents").alias("with_both"))
+    highest = disclosure(F.col("with_entity"), F.col("with_both")).alias("disclosure")
+    return lookup(terms, closest, ["term_group"]).select("term", highest)
 
 
 def _disclosing_terms(scanned: DataFrame, policy: Policy) -> DataFrame:
     """Each term at or over the threshold, with its highest ``disclosure`` of any entity and its ``replacement``."""
-    terms = scanned.select(F.explode(_terms(F.col("blanked"), policy)).alias("term"))
-    counted = lookup(_pairs(scanned, policy), terms.groupBy("term").agg(F.count("*").alias("with_term")), ["term"])
-    # One imagined document without the entity keeps its information above zero.
-    information = F.log((scanned.count() + 1) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    scored = counted.select("term", (mutual_information / information).alias("disclosure"))
+    scored = _disclosures(scanned, policy)
     risky = stage(
         scored.where(F.col("disclosure") >= policy.max_disclosure)
         .groupBy("term")
@@ -205,6 +224,7 @@ def find_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Null and empty texts have none. Kinds of personal data may overlap each other, but never a term.
     Repeated rows get the same findings; each counts as a document, but together they are one text.
+    A long text costs its length, plus the pairs of its entities and terms that differ in where else they occur.
     """
     return _findings(docs, policy).drop("text_hash")
 

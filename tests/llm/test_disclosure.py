@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -100,3 +101,44 @@ def test_a_name_in_a_fixed_signature_or_far_from_the_entity_discloses_it(either_
         if span.kind == "term"
     ]
     assert_same_rows(terms, [(number, "Vantongeren" if number < 3 else "Quillfeather", 1.0) for number in range(6)])
+
+
+def test_added_spans_equal_a_plain_count_over_all_pairs_in_which_near_copies_are_one_context(spark):
+    draw, rows = random.Random(3), []
+    for context in range(300):
+        people = draw.sample(range(40), draw.choice([0, 0, 1, 2]))
+        names = [f"{chr(97 + person % 20)}name{person}" for person in people if draw.random() < 0.8]
+        noise = [f"{draw.choice('abxyz')}{draw.randrange(30)}" for _ in range(4)] + [f"yname{draw.randrange(900)}"]
+        body = " ".join([*(f"q{context}w{number}" for number in range(150)), *names, *noise])
+        addresses = [f"p{person}@example.org" for person in people]
+        rows += [(context, f"{body} end{draw.randrange(3)}", addresses) for _ in range(draw.choice([1, 1, 1, 4]))]
+    with_term, with_entity, risks = defaultdict(set), defaultdict(set), {}
+    for number, (_, body, addresses) in enumerate(rows):
+        for term in body.split():
+            with_term[term].add(number)
+        for address in addresses:
+            with_entity[address].add(number)
+    for term, users in with_term.items():
+        for holders in with_entity.values():
+            if len({rows[number][0] for number in users & holders}) >= 3:
+                risk = 1 + math.log(len(users & holders) / len(users)) / math.log((len(rows) + 1) / len(holders))
+                risks[term] = max(risk, risks.get(term, risk))
+    expected = [
+        (number, *word.span(), risks[word[0]])
+        for number, (_, body, _) in enumerate(rows)
+        for word in re.finditer(r"\w+", body)
+        if risks.get(word[0], 0) >= 0.7
+    ]
+    docs = documents(spark, enumerate(" ".join([body, *addresses]) for _, body, addresses in rows))
+    found = find_disclosures(docs, Policy(max_disclosure=0.7)).selectExpr("doc_id", "inline(findings)")
+    assert_same_rows(found.where("kind = 'term'").select("doc_id", "start", "end", "disclosure").collect(), expected)
+    assert len(expected) > 100 and min(risks.values()) < 0.7
+
+
+def test_long_directories_in_different_orders_do_not_pair_every_address_with_every_name(spark):
+    # Made-up staff. Their addresses and names would make 1.2 billion pairs.
+    staff = [f"Person{number} p{number}@example.org" for number in range(20_000)]
+    pages = ["\n".join(random.Random(seed).sample(staff, len(staff))) for seed in range(3)]
+    found = find_disclosures(documents(spark, enumerate([*pages, *map(prose, range(20))])))
+    kinds = found.selectExpr("explode(findings.kind) AS kind").groupBy("kind").count()
+    assert dict(kinds.collect()) == {"email": 60_000, "term": 60_000}
