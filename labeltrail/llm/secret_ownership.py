@@ -55,7 +55,7 @@ def _is_scrambled(value: Column) -> Column:
     return value.rlike("^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])") & (20 * runs >= 9 * F.length(value))
 
 
-def _candidates(text: Column) -> Column:
+def _candidates(text: Column, whole_assignments: bool) -> Column:
     def conceal(span: Column) -> Column:
         value = span["value"]
         looks_live = ~value.rlike(f"{PLACEHOLDER_HINTS}|^[0-9]+$") & (_entropy(value) >= MIN_BITS_PER_CHARACTER)
@@ -63,7 +63,7 @@ def _candidates(text: Column) -> Column:
         return hashed.withField("looks_live", looks_live)
 
     found = F.concat(
-        find(text, "assign", ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH, group=2),
+        find(text, "assign", ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH, 2, whole_assignments),
         find(text, "access", ACCESS_KEY),
         find(text, "hex", HEX_RUN),
         find(text, "url_password", URL_PASSWORD, group=1),
@@ -89,8 +89,9 @@ def ownership(sightings: DataFrame, spread: Spread = Spread()) -> DataFrame:
     )
 
 
-def _scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
-    columns = named(owner=F.col(owner), repository=F.col(repository), candidates=_candidates(whole_text()))
+def _scan(docs: DataFrame, owner: str, repository: str, whole_assignments: bool = False) -> DataFrame:
+    candidates = _candidates(whole_text(), whole_assignments)
+    columns = named(owner=F.col(owner), repository=F.col(repository), candidates=candidates)
     return stage(docs.select(*identity(), *columns))
 
 
@@ -106,15 +107,20 @@ def _findings(scanned: DataFrame, spread: Spread) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame, owner: str = "source", repository: str = "doc_id", spread: Spread = Spread()
+    docs: DataFrame,
+    owner: str = "source",
+    repository: str = "doc_id",
+    spread: Spread = Spread(),
+    whole_assignments: bool = True,
 ) -> DataFrame:
     """Each row's ``findings``: spans in order, with kind, hash, verdict and numbers of owners and repositories.
 
-    By default each document stands for a repository of its source. Kinds may overlap, and the span
-    of an assignment is the assigned value. Null and empty texts have no findings. A null owner or
-    repository counts as one more, and repeated rows add none.
+    By default each document stands for a repository of its source. Kinds may overlap. The span of
+    an assignment starts at its keyword, or without ``whole_assignments`` at its value; the hash is that
+    of the value either way. Null and empty texts have no findings. A null owner or repository counts
+    as one more, and repeated rows add none.
     """
-    scanned = _scan(docs, owner, repository)
+    scanned = _scan(docs, owner, repository, whole_assignments)
     joined = lookup(scanned.select(*IDENTITY), _findings(scanned, spread), IDENTITY, "left")
     return joined.select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
 
@@ -125,6 +131,7 @@ def mask_secrets(
     """All documents, with ``[EXAMPLE]`` for each widely copied finding and ``[SECRET]`` for any other.
 
     Examples go too, since a leaked key can also spread widely. Texts without findings stay as they are, null included.
+    Of an assignment, only the value is masked. A column called ``n_chars`` is set to a masked text's new length.
     """
 
     def marker(finding: Column) -> Column:

@@ -44,11 +44,17 @@ def count_below(ordered: Column, limit: Column) -> Column:
 
 
 def find(
-    text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] | None = None, group: int = 0
+    text: Column,
+    kind: str,
+    pattern: str,
+    accept: Callable[[Column], Column] | None = None,
+    group: int = 0,
+    whole_match: bool = False,
 ) -> Column:
     """Spans, with ``kind`` and ``value``, of the leftmost non-overlapping matches whose value is accepted.
 
-    The value is the given ``group``, which must end where the match ends.
+    The value is the given ``group``, which must end where the match ends. The span is that of the
+    value, or with ``whole_match`` that of the match.
     """
 
     def span(value: Column, end: Column) -> Column:
@@ -58,6 +64,8 @@ def find(
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
         spans = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), group) if group else matches, ends, span)
+        if whole_match:
+            spans = F.zip_with(spans, matches, lambda own, match: own.withField("start", own["end"] - F.length(match)))
         accepted = F.filter(spans, lambda found: accept(found["value"])) if accept else spans
         return F.when(F.size(matches) > 0, accepted).otherwise(F.array())
 

@@ -3,9 +3,10 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 from labeltrail.llm import jobs
-from labeltrail.llm.secret_ownership import mask_secrets, scan_secrets
+from labeltrail.llm.secret_ownership import Spread, mask_secrets, scan_secrets
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
@@ -17,13 +18,17 @@ RULES = {
 OWN_KEY, COPIED_KEY = "q7Rk2VbX9mLp4TzW8nYc3HdJ", "Zx8Qw3Er7Ty1Ui5Op9As2Df6"
 
 
-def scanned_plainly(text):
-    spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+def plain_spans(text, whole_assignments=True):
+    return sorted(
+        (start := match.start(0 if whole_assignments else group), rank, f"{kind}:{start}:{match.end()}", match[group])
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     )
+
+
+def scanned_plainly(text):
+    spans = plain_spans(text)
     counts = [sum(span[1] == rank for span in spans) for rank in range(3)]
     return *counts, hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
 
@@ -39,6 +44,26 @@ def test_base_spans_equal_a_plain_scan(spark, tmp_path):
     assert all(sum(row[kind] for row in found) > 10 for kind in ("n_assign", "n_access", "n_hex"))
 
 
+def test_value_spans_and_ownership_equal_a_plain_tally(spark):
+    draw = random.Random(8)
+    keys = ["".join(draw.sample("GHIJKLMNghijklmn56789", 16)) for _ in range(150)] + ["your_key_goes_here"]
+    texts = [" ".join(f"token = {key}" for key in draw.choices(keys, range(len(keys)), k=3)) for _ in range(200)]
+    rows = [(draw.choice([None, *range(90)]), text, draw.choice(["a"] * 9 + ["b", "c", None])) for text in texts]
+    holders, expected = defaultdict(set), []
+    for doc_id, text, owner in rows:
+        for *_, value in plain_spans(text):
+            holders[value].add((owner, doc_id))
+    for doc_id, text, _ in rows:
+        for start, _, _, value in plain_spans(text, whole_assignments=False):
+            owners, repositories = len({owner for owner, _ in holders[value]}), len(holders[value])
+            own = "placeholder" if value == keys[-1] else "live"
+            verdict = "example" if owners >= 3 or (owners == 2 and repositories >= 5) else own
+            expected.append((doc_id, start, verdict, owners, repositories))
+    found = scan_secrets(documents(spark, rows), spread=Spread(repositories=5), whole_assignments=False).collect()
+    assert_same_rows([(row.doc_id, span.start, *span[4:]) for row in found for span in row.findings], expected)
+    assert {"live", "example"} <= {row[2] for row in expected}
+
+
 def test_ownership_tells_live_keys_from_examples(spark):
     rows = [(number, f"use {OWN_KEY} here", "acme") for number in range(5)]
     rows += [(10 + number, f"token={COPIED_KEY}", f"site{number}") for number in range(3)]
