@@ -120,7 +120,7 @@ def capture_histories(captures: DataFrame, shard_rows: int = SHARD_ROWS) -> Data
     sliced = runs.repartitionByRange(shards, *_ORDER).sortWithinPartitions("run_place")
     merged = stage(sliced.mapInArrow(_merge_shard, schema).withColumn("shard", F.spark_partition_id()))
     carried = F.when(F.col("url_key") == F.col("first_key"), F.col("captures_before")).otherwise(0)
-    return merged.join(F.broadcast(_shard_offsets(merged)), "shard").select(
+    return merged.join(_shard_offsets(merged), "shard").select(
         "capture.*",
         "url_key",
         (F.col("rows_before") + F.col("shard_place")).alias("index_position"),

@@ -110,7 +110,8 @@ def fit_compression_model(
 
     The fit is bounded: it takes ``sample_rows`` labelled rows, chosen by a hash of the id, and builds
     each dictionary from ``sample_blocks`` blocks of them at most. Null ids, other labels and empty texts
-    are ignored, and copies of a text count once. With one class only the score is constant, and with none 0.5.
+    are ignored, and copies of a text count once. An id with both labels is an example of each.
+    With one class only the score is constant, and with none 0.5.
     """
     usable = labels.where(F.isnotnull("doc_id") & F.col("label").isin(BAD, GOOD)).select("doc_id", "label").distinct()
     chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)

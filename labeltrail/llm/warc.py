@@ -116,7 +116,8 @@ def write_archives(
     Of equal payloads of ``MIN_REVISIT_BYTES`` or more, that with the largest id is the response and
     the others revisit it. A null id is the smallest, and rows that tie for the largest are all
     responses. A null html is empty, a missing url is ``NO_URL``, and a missing time ``UNDATED``.
-    Times are taken as UTC. Executors must reach ``folder`` through PyArrow.
+    Times are taken as UTC, other columns are ignored, and an empty table gives no archive.
+    Executors must reach ``folder`` through PyArrow.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     time = (F.lit(None) if captured_at is None else captured_at).cast("timestamp_ntz")

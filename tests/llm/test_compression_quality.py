@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from labeltrail.llm import jobs
@@ -14,6 +15,18 @@ def labelled(spark, pairs):
     return spark.createDataFrame(list(pairs), "doc_id long, label int")
 
 
+def scored_plainly(data, model):
+    def size(dictionary):
+        known = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(3, known, write_dict_id=False, write_content_size=False)
+        return sum(len(compressor.compress(data[at : at + 256])) for at in range(0, len(data), 256)) / max(len(data), 1)
+
+    bad, good = map(size, model.dictionaries)
+    margin, ratio = bad - good, min((bad + good) / 2, 1.0)
+    log_odds = model.margin_weight * margin + model.ratio_weight * ratio + model.intercept
+    return margin, ratio, float(1 / (1 + np.exp(-log_odds)))
+
+
 def test_held_out_labels_are_predicted_and_never_read(spark, supplied, tmp_path):
     labels, scores = jobs.read_table(spark, supplied, "labels"), jobs.quality_scores(spark, supplied)
     unseen = scores.where("held_out").join(labels, "doc_id").toPandas()
@@ -31,7 +44,7 @@ def test_whole_texts_are_scored_and_odd_rows_get_a_score(spark):
         return prose(seed).upper().replace(" ", "$$$ | ")
 
     training = documents(spark, [(n, prose(n) if n % 2 else junk(n)) for n in range(300)] + ODD_ROWS[:9])
-    labels = labelled(spark, [(n, n % 2) for n in range(300)] + [(1, 1), (None, 0), (905, None), (906, 7)])
+    labels = labelled(spark, [(n, n % 2) for n in range(300)] + [(1, 1), (3, 0), (None, 0), (905, None), (906, 7)])
     model = fit_compression_model(with_clashing_columns(training), labels, sample_rows=200)
     rows = [(1, prose(1000)), (2, junk(1001)), (3, prose(1000) + "".join(map(junk, range(2000, 2020)))), *ODD_ROWS]
     found = score_quality(with_clashing_columns(documents(spark, rows)), model).collect()
@@ -39,6 +52,7 @@ def test_whole_texts_are_scored_and_odd_rows_get_a_score(spark):
     scores = {row.doc_id: row.score for row in found}
     assert min(scores[1], scores[909]) > 0.9 and max(scores[2], scores[3]) < 0.1
     assert [row.margin for row in found if row.doc_id in (901, 902)] == [0, 0]
+    assert_same_rows(found, [(row[0], *scored_plainly((row[1] or "").encode(), model)) for row in rows])
 
 
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([1] * 30, 0.8, 1), ([0] * 30, 0, 0.2)])

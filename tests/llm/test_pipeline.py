@@ -1,13 +1,18 @@
 """The pipeline's stages on planted cases and odd rows, and every job on empty tables. The credential is made up."""
 
+import hashlib
+import struct
+import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 import corpus_pipeline
 from labeltrail.llm import jobs
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, lowered_words, prose, with_clashing_columns
 
 ITEM = prose(77, 30)
 JOBS = [*jobs.JOBS, corpus_pipeline.run]
@@ -57,8 +62,30 @@ def test_the_last_stage_alone_packs_every_odd_row_whole(spark, source):
     assert [bytes(piece.ids) for piece in pieces if piece.doc_id in (901, 902)] == [bytes(4)] * 2
 
 
+def test_the_jobs_report_the_digests_of_what_they_made(spark, source, tmp_path):
+    texts = dict(jobs.read_table(spark, source, "documents").fillna("").select("doc_id", "text").collect())
+    tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
+    ids = {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for doc_id, text in texts.items()}
+    pieces = jobs.packed_pieces(spark, source).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(struct.pack(f"<{piece.length}I", *own))
+    words = lowered_words(texts[8])
+    hashes = [xxh64_intdigest(" ".join(words[at : at + 4]).encode(), 42) for at in range(len(words) - 3)]
+    fingerprint = sum((2 * sum(value >> bit & 1 for value in hashes) > len(hashes)) << bit for bit in range(64))
+    found = dict(jobs.near_duplicates(spark, source).select("doc_id", "fingerprint").collect())
+    assert (found[8], found[7]) == (f"{fingerprint:016x}", "0" * 16)
+    assert jobs.benchmark_contamination(spark, source).where("contaminated").collect() == [(5, True, 1, 1.0, 16)]
+    pages = [(1, "http://a.example/", texts[1]), (2, "http://b.example/", texts[1]), (3, "http://a.example/", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    payload, nothing = ((len(data), hashlib.sha1(data).hexdigest()) for data in (texts[1].encode(), b""))
+    expected = [(1, *payload, "revisit", 2), (2, *payload, "response", None), (3, *nothing, "response", None)]
+    assert sorted(row[:5] for row in jobs.archive_pages(spark, tmp_path).collect()) == expected
+
+
 def test_empty_tables_give_empty_results(spark, supplied, tmp_path):
-    for table in ("documents", "pages", "labels", "benchmark"):
+    for table in ("documents", "pages", "labels", "benchmark", "embeddings"):
         jobs.read_table(spark, supplied, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), JOBS)) == [[]] * len(JOBS)
