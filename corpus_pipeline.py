@@ -37,6 +37,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that hold a benchmark passage.
 
     Null and empty texts stay. Rows with a null or shared id are judged by their own text, so repeated rows fare alike.
+    An item shorter than a passage counts where it occurs whole.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -45,6 +46,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in the texts.
 
     Every row stays, and null and empty texts are unchanged. Findings that overlap get one marker.
+    A column called ``n_chars`` is set to the new length of a masked text.
     """
     return mask_secrets(docs)
 
