@@ -20,7 +20,11 @@ SMOOTHING = 0.5
 BLOCK = 2**11
 
 # This many n-grams go down the classes together, which keeps the working arrays in the processor's cache.
-_GRAMS_PER_STEP = 2**14
+_GRAMS_PER_STEP = 2**15
+
+# A class hashes its contexts into a window of the shard that halves with its mass, down to this many weights.
+# The load on the shard stays even, and the n-grams of a small class touch little memory.
+SMALLEST_WINDOW = 2**11
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,16 +57,22 @@ def merged(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places
 
 
+def _interleaved(commoner: np.ndarray, rarer: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(commoner), commoner.dtype)
+    both[::2], both[1::2] = commoner, rarer
+    return both
+
+
 class Choices(NamedTuple):
     """One level of classes: the n-``grams`` that reach it, their weights' ``slots``, and the half that each went to.
 
-    ``log_odds`` are those of the half that came.
+    ``odds_against`` are those against the half that came.
     """
 
-    grams: np.ndarray
+    grams: np.ndarray | slice
     slots: np.ndarray
     is_rarer: np.ndarray
-    log_odds: np.ndarray
+    odds_against: np.ndarray
 
 
 class Softmax(NamedTuple):
@@ -118,7 +128,7 @@ class Softmax(NamedTuple):
         distinct, places = merged(grams)
         totals = np.zeros(len(distinct))
         for level in self.choices(distinct, weights, unit):
-            np.add.at(totals, level.grams, np.log(1 + np.exp(-level.log_odds)).astype(np.float64))
+            totals[level.grams] += np.log(1 + level.odds_against)
         return totals[places]
 
     def _descend(
@@ -131,7 +141,7 @@ class Softmax(NamedTuple):
         hashes = [mix(np.array([number]), *grams.T[list(words)]) for number, words in enumerate(FEATURES)]
         contexts, active, ranks = starts + (np.array(hashes) & masks), np.arange(len(grams)), grams[:, RANK].copy()
         low, high, sizes = self.bounds[:1], self.bounds[-1:], np.array([len(grams)])
-        below, above = mass[:1], mass[-1:]
+        below, above, window = mass[:1], mass[-1:], self.shard
         while len(low):
             middle = np.rint(np.interp((below + above) / 2, mass, bounds)).astype(np.int64).clip(low + 1, high - 1)
             between = np.interp(middle, bounds, mass)
@@ -141,9 +151,15 @@ class Softmax(NamedTuple):
             log_odds += weights.take(slots).sum(axis=0, dtype=np.float32) * unit
             commoner = np.searchsorted(ranks, middle) - active[np.cumsum(sizes) - sizes]
             halves = ((low, middle), (middle, high), (below, between), (between, above), (commoner, sizes - commoner))
-            low, high, below, above, sizes = (np.array(pair).T.ravel() for pair in halves)
-            is_rarer = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
-            yield Choices(first + active, slots, is_rarer, np.where(is_rarer, log_odds, -log_odds))
+            low, high, below, above, sizes = (_interleaved(*pair) for pair in halves)
+            is_rarer = np.repeat((np.arange(len(sizes)) & 1).astype(np.int8), sizes)
+            log_odds *= 1 - 2 * is_rarer
+            is_unbroken = active[-1] - active[0] < len(active)
+            reached = slice(first + active[0], first + active[-1] + 1) if is_unbroken else first + active
+            yield Choices(reached, slots, is_rarer, np.exp(log_odds))
+            if window > SMALLEST_WINDOW:
+                window //= 2
+                contexts &= ~(window & masks)
             is_open = (high - low > 1) & (sizes > 0)
             if sizes[~is_open].any():
                 going_on = np.flatnonzero(np.repeat(is_open, sizes))

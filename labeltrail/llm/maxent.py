@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import stack
@@ -68,6 +68,11 @@ class LanguageModel(NamedTuple):
     training: Training
 
 
+def _in_session(session: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows under the settings of another session, which is that of a union's first input."""
+    return session.createDataFrame([], frame.schema).limit(0).union(frame)
+
+
 def _releasing_shuffles(frame: DataFrame) -> DataFrame:
     """The same rows in a session of their own, which frees a query's shuffle files as soon as it has ended."""
     session = frame.sparkSession.newSession()
@@ -75,7 +80,7 @@ def _releasing_shuffles(frame: DataFrame) -> DataFrame:
     for name, value in (frame.sparkSession.conf.getAll | {_SHUFFLE_CLEANUP: "true"}).items():
         if defaults.get(name) != value:
             session.conf.set(name, value)
-    return session.createDataFrame([], frame.schema).limit(0).union(frame)
+    return _in_session(session, frame)
 
 
 def _stretches(batches: Iterable[pa.RecordBatch], column: str, length: int) -> Iterator[pa.RecordBatch]:
@@ -180,7 +185,7 @@ class _Tasks(NamedTuple):
                 grams, _ = merged(_numbers(dealt["values"], self.rank_type).reshape(-1, TIMES + 1))
                 times = grams[:, TIMES].astype(np.float64)
                 for level in self.softmax.choices(grams, weights):
-                    surprise = times[level.grams] / (1 + np.exp(level.log_odds))
+                    surprise = times[level.grams] * (level.odds_against / (1 + level.odds_against))
                     for slots in level.slots:
                         np.add.at(sums, 2 * slots + level.is_rarer, surprise)
             blocks = zip(self.softmax.blocks(cell).tolist(), sums.reshape(-1, 2 * BLOCK), strict=True)
@@ -331,7 +336,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     corpus = Passes()
     slices = corpus.stage(tokenise(docs, F.lit(UNCOUNTED)), **WIDE_ROWS)
-    return _score(_store_ranks(corpus, slices, model.vocabulary, model.training), model)
+    return _score(_in_session(docs.sparkSession, _store_ranks(corpus, slices, model.vocabulary, model.training)), model)
 
 
 def train_and_score(
@@ -339,4 +344,4 @@ def train_and_score(
 ) -> tuple[LanguageModel, DataFrame]:
     """The model of the rows to ``learn_from``, and ``score_texts`` of all rows, from one reading of the texts."""
     model, texts = _train(docs, learn_from, training)
-    return model, _score(texts, model)
+    return model, _score(_in_session(docs.sparkSession, texts), model)
