@@ -31,6 +31,9 @@ MARKER = "_finished.json"
 BUCKET_WIDTH_SETTING, DEFAULT_BUCKET_WIDTH = "spark.labeltrail.bucketWidth", 2**14
 BUCKET_COUNT_SETTING, DEFAULT_BUCKET_COUNT = "spark.labeltrail.buckets", 2**10
 
+# When a bucket is rewritten, the rows of smaller files are shuffled along with the new ones, so that files stay few.
+LARGE_FILE_BYTES = 2**23
+
 
 class Buckets(NamedTuple):
     """Runs of ``width`` consecutive numbers, dealt in turn into ``count`` buckets.
@@ -131,11 +134,21 @@ class BatchTable:
             raise ValueError(f"{self.location} is already past batch {number}")
         return Commit(number, number, stamp) if afresh or not last else replace(last, number=number, stamp=stamp)
 
-    def _write(self, commit: Commit, rows: DataFrame, bucket_by: Column | None = None, **options: object) -> Commit:
+    def _write(
+        self,
+        commit: Commit,
+        rows: DataFrame,
+        bucket_by: Column | None = None,
+        bucketed: DataFrame | None = None,
+        **options: object,
+    ) -> Commit:
+        """Store a batch. Further rows that are ``bucketed`` already are written without a shuffle."""
         if bucket_by is not None:
             commit = replace(commit, buckets=commit.buckets or Buckets.configured(self.spark))
             rows = rows.select("*", commit.buckets.of(bucket_by)).hint("rebalance", BUCKET)
             options["partition_by"] = (BUCKET,)
+            if bucketed is not None:
+                rows = rows.unionByName(bucketed.select("*", commit.buckets.of(bucket_by)))
         draft = Folder(self.spark, join_path(self.location, f"_draft-{uuid.uuid4().hex}"))
         written = write_counted(rows, draft.location, **options)
         commit = replace(commit, rows=commit.rows + written, schema=rows.schema.jsonValue())
@@ -208,7 +221,7 @@ class KeyedTable(BatchTable):
 
     Rows are partitioned into buckets by ``number``, a whole number that follows from their keys, by
     default the first key itself. A batch writes the buckets that it touches anew and leaves the others
-    alone, so reading the table is a scan under a partition filter.
+    alone, so reading the table is a scan under a partition filter. Large files are copied without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], number: Column | None = None) -> None:
@@ -226,14 +239,18 @@ class KeyedTable(BatchTable):
         """
         if self.has(number, stamp):
             return
-        commit = self._next(number, stamp, afresh)
+        commit, copied = self._next(number, stamp, afresh), None
         if not commit.is_whole:
             rows = stage(rows)
             touched = stack(*(side.select(*self.keys) for side in (rows, cleared) if side is not None))
             buckets = self._buckets_of(touched, commit)
-            rows = rows.unionByName(exclude(self._read_buckets(self._required(), buckets), touched, self.keys))
+            stored = self._read_buckets(self._required(), buckets)
+            sized = stored.withColumn("_is_large", F.col("_metadata.file_size") >= LARGE_FILE_BYTES)
+            kept = exclude(sized, touched, self.keys)
+            copied, mixed = (kept.where(F.col("_is_large") == flag).drop("_is_large") for flag in (True, False))
+            rows = rows.unionByName(mixed)
             commit = replace(commit, rewritten=list((dict(commit.rewritten) | dict.fromkeys(buckets, number)).items()))
-        self._write(commit, rows, bucket_by=self._number)
+        self._write(commit, rows, self._number, copied)
 
     def replace(self, rows: DataFrame, stamp: str = "") -> "KeyedTable":
         """Store ``rows`` as the whole table."""
