@@ -121,12 +121,16 @@ def _arrived(time: str, start: date | None, end: date | None) -> Column:
     return is_within | F.isnull(time) if start is None else is_within
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """A hash of the named columns. Spark's skips nulls, so their places are hashed too."""
+    return F.xxhash64(*(part for name in names for part in (name, F.isnull(name))))
+
+
 def hashed_arrivals(rows: DataFrame, time: str | None, keys: Sequence[str] = ()) -> DataFrame:
     """The ``keys``, a ``hash`` and the time, ``arrived_at``, of every row, and likewise of every soft delete."""
     arrived_at = (F.col(time) if time else F.lit(None)).cast("timestamp_ntz")
-    # The hash skips nulls, so their places are hashed too.
-    values = [part for name in rows.columns if name != DELETED_AT for part in (name, F.isnull(name))]
-    entries = rows.select(*keys, F.xxhash64(*values).alias("hash"), arrived_at.alias(ARRIVED_AT))
+    digest = row_hash([name for name in rows.columns if name != DELETED_AT])
+    entries = rows.select(*keys, digest.alias("hash"), arrived_at.alias(ARRIVED_AT))
     if DELETED_AT not in rows.columns:
         return entries
     deleted = rows.where(F.isnotnull(DELETED_AT))

@@ -20,6 +20,7 @@ from labeltrail.operators.routes import ROUTE_KEY, entity_number, with_route_key
 from labeltrail.sources.loads import LOAD_TIME
 from labeltrail.sources.scratch import stage_if_large
 from labeltrail.storage import incremental
+from labeltrail.storage.fact import FactMaintainer
 from labeltrail.storage.journal import Delivery
 from labeltrail.storage.tables import KeyedTable
 from labeltrail.storage.warehouse import Warehouse
@@ -69,7 +70,7 @@ def action_fact(
 ) -> LiveTable:
     """The SAR-value fact, against fixed payments and cases. Naming their ``state`` saves reading them on a restart."""
     table = warehouse.keyed_table("live_action_fact", ["money_movement_id"])
-    return _fed_by_histories(table, log, incremental.FactMaintainer(table, payments, cases, state).apply)
+    return _fed_by_histories(table, log, FactMaintainer(table).against(payments, cases, state).apply)
 
 
 def label_activity(log: DataFrame, warehouse: Warehouse) -> LiveTable:

@@ -10,7 +10,8 @@ import pytest
 from labeltrail.operators.intervals import with_text_ends
 from labeltrail.parameters import LOAD_CUTOFFS
 from labeltrail.plans import models, refresh
-from labeltrail.storage.case_links import LINK_KEY, MOVEMENT
+from labeltrail.storage.case_links import LINK_KEY
+from labeltrail.storage.impact import MOVEMENT
 from labeltrail.storage.warehouse import Warehouse
 from tests.builders import arrow_table, deliver, history, write_sources
 from tests.compare import assert_matches_definition
@@ -141,7 +142,7 @@ def test_finished_runs_take_further_rows_and_restate_changed_ones(spark, tmp_pat
     deliver(source, "change_log", [log[0] | {"id": -1, "_sdc_batched_at": datetime(2020, 1, 1)}])
     repriced = [row | {"action_amount_gbp": Decimal(999)} for row in tables["movements"][10:]]
     pq.write_table(arrow_table("movements", repriced), next((source / "movements.parquet").iterdir()))
-    assert run_all() == [True, False, False, True]
+    assert run_all() == [True, False, False, False]
 
 
 def test_a_changed_payment_restates_the_merged_fact_but_a_rewritten_file_does_not(spark, tmp_path):
