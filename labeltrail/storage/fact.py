@@ -97,7 +97,7 @@ class FactMaintainer:
 
     @discarding_scratch()
     def apply(self, delivery: Delivery, corrected: DataFrame | None = None) -> None:
-        """Insert, restate or withdraw every movement that the new events lead to, and any ``corrected`` ones.
+        """Insert, restate or withdraw every movement that the batch's events lead to, and any ``corrected`` ones.
 
         Other transactions may support the same movement, so their histories are rebuilt as well.
         """
@@ -107,7 +107,7 @@ class FactMaintainer:
         if delivery.is_whole:
             events, payments, cases = delivery.new, self._payments.read(), self._cases.read()
         else:
-            affected = self._routes.fetch(delivery.new, ROUTE_KEY).select(MOVEMENT)
+            affected = self._routes.fetch(delivery.touched, ROUTE_KEY).select(MOVEMENT)
             affected = stage(affected if corrected is None else stack(affected, corrected))
             payments = stage(self._payments.fetch(affected, MOVEMENT))
             events = stage_if_large(delivery.so_far(payments, ROUTE_KEY))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import stack
 from labeltrail.operators.joins import restrict
+from labeltrail.sources.scratch import stage_if_large
 from labeltrail.sources.sizes import small_table_rows
 from labeltrail.storage.tables import BATCH, AppendTable, BatchTable, Commit
 
@@ -67,6 +68,15 @@ class Delivery:
     is_whole: bool
     journal: Journal
 
+    @property
+    def touched(self) -> DataFrame:
+        """The rows on whose keys the batch has an effect."""
+        return self.new
+
+    def histories(self, keys: Sequence[str]) -> DataFrame:
+        """All rows, as of this batch, of the keys that it touches."""
+        return self.new if self.is_whole else stack(self.new, stage_if_large(self.earlier(self.new, keys)))
+
     def earlier_near(self, wanted: DataFrame) -> DataFrame:
         """``Journal.near`` among the batches before this one."""
         return self.new.limit(0) if self.is_whole else self.journal.near(wanted, through=self.number - 1)
@@ -78,3 +88,26 @@ class Delivery:
     def so_far(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The same, with the rows of this batch too."""
         return restrict(stack(self.new, self.earlier_near(wanted)), wanted, keys)
+
+
+@dataclass(frozen=True)
+class Correction(Delivery):
+    """A batch that besides bringing ``new`` rows has ``withdrawn`` earlier ones. An altered row is among both.
+
+    The journal was written anew for it, so this one batch holds all rows that still stand.
+    """
+
+    withdrawn: DataFrame
+
+    @property
+    def touched(self) -> DataFrame:
+        """The rows that came and those that went."""
+        return stack(self.new, self.withdrawn)
+
+    def histories(self, keys: Sequence[str]) -> DataFrame:
+        """All rows that still stand of the keys that the batch touches."""
+        return stage_if_large(self.so_far(self.touched, keys))
+
+    def so_far(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that still stand with a key that occurs in ``wanted``."""
+        return restrict(self.journal.near(wanted, through=self.number), wanted, keys)
