@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labeltrail.llm.words import from_raw_bytes
@@ -25,6 +25,7 @@ from labeltrail.sources.scratch import stage
 # Bounds are single-precision. This share of the distances behind them is well above their rounding error.
 _BOUND_SLACK = 2.0**-20
 _VECTORS_PER_STEP = 2**12
+_STORED_CODEBOOKS = "part int, entries array<array<bigint>>, pivots array<array<bigint>>, scale bigint"
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,20 @@ class Codebooks(NamedTuple):
         """A digest of all components of the entries, in decimal and joined by commas, to tell codebooks apart."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write them as a new Parquet table, a row to a part. Stored codes mean nothing without them."""
+        parts = enumerate(zip(self.entries.tolist(), self.pivots.tolist(), strict=True))
+        rows = [(part, entries, pivots, self.scale) for part, (entries, pivots) in parts]
+        spark.createDataFrame(rows, _STORED_CODEBOOKS).coalesce(1).write.parquet(str(path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """The codebooks that ``save`` wrote."""
+        _, entries, pivots, scales = zip(*sorted(spark.read.schema(_STORED_CODEBOOKS).parquet(str(path)).collect()))
+        width = len(entries[0][0]) if entries[0] else 0
+        tables = (np.array(table, np.int64).reshape(len(table), len(table[0]), width) for table in (entries, pivots))
+        return cls(*tables, scales[0])
+
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The distance from each point to each pivot."""
@@ -105,6 +120,13 @@ def _as_integers(vectors: DataFrame, vector: str, scale: int) -> DataFrame:
     return vectors.where(is_finite).select(F.struct(*others).alias("row"), components.alias("components"))
 
 
+def _usual_length(integers: DataFrame, parts: int) -> int:
+    """The commonest length that cuts into equal non-empty parts, ties to the shorter; -1 if there is none."""
+    length = F.col("length")
+    lengths = integers.select(F.size("components").alias("length")).where((length > 0) & (length % parts == 0))
+    return lengths.agg(F.mode(length, deterministic=True)).first()[0] or -1
+
+
 def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(first, _VECTORS_PER_STEP) for first in range(0, batch.num_rows, _VECTORS_PER_STEP))
@@ -179,18 +201,13 @@ def compress_vectors(
     components, and fewer entries if there are fewer vectors. An entry that no part chooses stays as it is.
     Repeated rows count each time and get the same code. Other columns pass through, unless they have
     the name of an added one. A row is dropped if its vector is null, has a null or non-finite component,
-    does not cut into equal non-empty parts, or differs in length from the first. Without any other rows,
-    the codebooks and the result are empty.
+    does not cut into equal non-empty parts, or lacks the commonest length of those that do (ties to the
+    shorter). Without any other rows, the codebooks and the result are empty.
     """
-    integers, length = _as_integers(vectors, vector, quantiser.scale), F.size("components")
-    order = (F.col("row")[key].asc_nulls_last(), "components")
-
-    def smallest(condition: Column) -> list[list[int]]:
-        return [row.components for row in integers.where(condition).orderBy(*order).take(quantiser.entries)]
-
-    seeds = smallest((length > 0) & (length % quantiser.parts == 0))
-    if len(set(map(len, seeds))) > 1:
-        seeds = smallest(length == len(seeds[0]))
+    integers = _as_integers(vectors, vector, quantiser.scale)
+    fitting = integers.where(F.size("components") == _usual_length(integers, quantiser.parts))
+    smallest = fitting.orderBy(F.col("row")[key].asc_nulls_last(), "components").take(quantiser.entries)
+    seeds = [row.components for row in smallest]
     shape = (len(seeds), quantiser.parts, len(seeds[0]) // quantiser.parts if seeds else 0)
     entries = np.array(seeds, np.int64).reshape(shape).swapaxes(0, 1).copy()
     pivots = np.array([choose_pivots(own, min(quantiser.pivots, len(seeds))) for own in entries])

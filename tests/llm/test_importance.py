@@ -56,6 +56,12 @@ def test_the_job_equals_a_plain_draw(spark, rows, tmp_path):
     assert_same_rows(jobs.importance_ranks(spark, tmp_path).collect(), expected)
 
 
+def test_the_supplied_documents_are_drawn_as_in_plain_python(spark, supplied):
+    rows = jobs.read_table(spark, supplied, "documents").select("doc_id", "text").collect()
+    target = [row.text for row in jobs.read_table(spark, supplied, "benchmark").collect()]
+    assert_same_rows(jobs.importance_ranks(spark, supplied).collect(), drawn_plainly(rows, target, Resampling()))
+
+
 def test_longer_runs_an_empty_target_and_a_full_draw(spark, rows):
     settings = Resampling(max_words=3, buckets=97, min_words=0, percent=100, seed=1)
     found = rank_by_importance(documents(spark, rows[-200:]), documents(spark, []), settings)

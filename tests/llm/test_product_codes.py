@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.llm import jobs
 from labeltrail.llm.product_codes import (
+    Codebooks,
     Quantiser,
     choose_pivots,
     compress_vectors,
@@ -65,6 +66,33 @@ def test_the_job_equals_a_full_search_and_drops_only_malformed_rows(spark, tmp_p
     assert_same_rows(jobs.vector_codes(spark, tmp_path).collect(), coded_plainly(good))
 
 
+def test_a_stray_length_costs_only_its_own_row_even_under_the_smallest_id(spark, tmp_path):
+    good = vectors(80, [-0.5, 0.0, 0.25])
+    strays = [(-1_000, [0.5] * 16, 1), (-999, [0.5] * 48, 1)]
+    spark.createDataFrame(strays + good, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_same_rows(jobs.vector_codes(spark, tmp_path).collect(), coded_plainly(good))
+
+
+def test_of_two_equally_common_lengths_the_shorter_is_coded(spark):
+    _, coded = compress_vectors(spark.createDataFrame([(1, [0.5] * 32, 1), (2, [0.5] * 16, 1)], SCHEMA))
+    assert [row.vec_id for row in coded.collect()] == [2]
+
+
+def test_the_supplied_embeddings_are_coded_as_by_a_full_search(spark, supplied):
+    rows = jobs.read_table(spark, supplied, "embeddings").select("vec_id", "embedding", "label").collect()
+    assert_same_rows(jobs.vector_codes(spark, supplied).collect(), coded_plainly(rows))
+
+
+@pytest.mark.parametrize("count", [0, 100])
+def test_stored_codebooks_give_the_same_codes(spark, tmp_path, count):
+    table = spark.createDataFrame(vectors(count, [n / 64 for n in range(-9, 9)]), SCHEMA)
+    codebooks, coded = compress_vectors(table, Quantiser(scale=100))
+    codebooks.save(spark, tmp_path / "codebooks")
+    stored = Codebooks.load(spark, tmp_path / "codebooks")
+    assert all(map(np.array_equal, stored, codebooks))
+    assert_same_rows(encode_vectors(table, stored).collect(), coded.collect())
+
+
 @pytest.mark.parametrize("pivots", [1, 4, 8])
 def test_pivots_save_most_distances_and_change_no_answer(pivots):
     draw = np.random.default_rng(pivots)
