@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labeltrail.operators import fact, linking, routes
 from labeltrail.operators.intervals import with_text_ends
@@ -41,6 +42,11 @@ def canonical_case(spark: SparkSession, source: str, order: Sequence[Column | st
     return fact.canonical_case(lineage.labelled, lineage.cases, lineage.hot_owners, order)
 
 
+def decisive_case(spark: SparkSession, source: str) -> DataFrame:
+    """The case that settles each counted payment: its latest reported one, else its latest decided, else its latest."""
+    return canonical_case(spark, source, [F.desc_nulls_last("is_externally_reported"), F.desc("case_link_timestamp")])
+
+
 def externally_reported_links(spark: SparkSession, source: str) -> DataFrame:
     """The links to cases that were reported to the authorities, still ranked among all linked cases."""
     lineage = Lineage(spark, source)
