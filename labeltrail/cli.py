@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from labeltrail.learning import jobs as learning
 from labeltrail.plans import (
     estimates,
+    exports,
     histories,
     labels,
     links,
@@ -49,6 +50,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The command line also offers the jobs that need two sources.
+COMMANDS = JOBS | {job.__name__: job for job in (exports.export_changes, exports.correction_impact)}
+
+
+def _sources(job: Callable[..., DataFrame]) -> list[str]:
+    """The parameters after the session that have no default."""
+    return [name for name in inspect.signature(job).parameters if name not in _defaults(job)][1:]
+
 
 def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
     parameters = inspect.signature(job).parameters.values()
@@ -83,14 +92,15 @@ def _chosen(arguments: argparse.Namespace, name: str, default: object) -> object
     return getattr(arguments, name)
 
 
-def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="labeltrail", description="Rebuild and analyse transaction label history.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.add_argument("source", help="a folder of <table>.parquet, or catalog:<namespace>")
+        for source in _sources(job):
+            command.add_argument(source, help="a folder of <table>.parquet, or catalog:<namespace>")
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview")
         for option, default in _defaults(job).items():
             _add_option(command, option, default)
@@ -98,14 +108,14 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> argpars
 
 
 @discarding_scratch()
-def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> None:
     """Run one job."""
     arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("labeltrail").setLevel(logging.INFO)
     job = jobs[arguments.job]
     options = {name: _chosen(arguments, name, default) for name, default in _defaults(job).items()}
-    result = job(build_session(), arguments.source, **options)
+    result = job(build_session(), *(getattr(arguments, source) for source in _sources(job)), **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

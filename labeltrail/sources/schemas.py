@@ -97,6 +97,9 @@ SCHEMAS = {
     ),
 }
 
+# The column that says what each table's rows are about. Its values may repeat.
+KEYS = {table: schema.names[0] for table, schema in SCHEMAS.items()}
+
 
 def check_schema(table: str, found: StructType) -> None:
     """Raise ``SchemaError`` naming every declared column of ``table`` that ``found`` gets wrong."""

@@ -10,17 +10,8 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import stack
 from labeltrail.operators.changes import differing_keys
-from labeltrail.operators.fact import action_fact
-from labeltrail.operators.intervals import distinct_intervals, lenient_intervals
-from labeltrail.operators.joins import prefilter, restrict
-from labeltrail.operators.linking import (
-    OWNER,
-    HotOwners,
-    case_link_times,
-    has_alert_type,
-    labelled_movements,
-    tally_links,
-)
+from labeltrail.operators.joins import restrict
+from labeltrail.operators.linking import case_link_times, has_alert_type
 from labeltrail.operators.routes import ROUTE_KEY, movement_routes, routed_payments
 from labeltrail.sources.loads import Load
 from labeltrail.sources.reader import Sources
@@ -33,7 +24,11 @@ from labeltrail.storage.impact import (
     Tables,
     altered_movements,
     altered_owners,
+    cases_of,
+    fact_from,
     movements_of,
+    owners_of,
+    payments_of,
 )
 from labeltrail.storage.journal import Delivery
 from labeltrail.storage.tables import KeyedTable
@@ -103,7 +98,7 @@ class FactMaintainer:
         """
         if self._table.has(delivery.number, delivery.stamp):
             return
-        owner, affected = F.col(OWNER).alias("profile_id"), None
+        affected = None
         if delivery.is_whole:
             events, payments, cases = delivery.new, self._payments.read(), self._cases.read()
         else:
@@ -111,9 +106,8 @@ class FactMaintainer:
             affected = stage(affected if corrected is None else stack(affected, corrected))
             payments = stage(self._payments.fetch(affected, MOVEMENT))
             events = stage_if_large(delivery.so_far(payments, ROUTE_KEY))
-            cases = stage_if_large(self._cases.fetch(payments.select(owner), PROFILE))
-        labelled = labelled_movements(distinct_intervals(lenient_intervals(events)), payments)
-        restated = action_fact(tally_links(labelled, cases, HotOwners.probe(payments.select(owner), cases)))
+            cases = stage_if_large(self._cases.fetch(owners_of(payments), PROFILE))
+        restated = fact_from(events, payments, cases)
         self._table.apply(delivery.number, restated, affected, delivery.stamp, delivery.is_whole)
 
     def _take_all(self, load: Load, tables: Tables) -> None:
@@ -125,17 +119,14 @@ class FactMaintainer:
 
     def _correct_payments(self, load: Load, tables: Tables, movements: DataFrame) -> DataFrame:
         """Derive some movements' payments again, and return those movements in which anything differs."""
-        steps = stage_if_large(restrict(tables["action_steps"], movements.toDF("action_id"), ["action_id"]))
-        routes = movement_routes(steps, prefilter(tables["direct_debits"], steps, ["balance_transaction_id"]))
-        new = stage(routed_payments(routes, restrict(tables["movements"], movements, MOVEMENT)))
+        new = stage(payments_of(tables, movements))
         old = stage(self._payments.fetch(_as_stored(movements), MOVEMENT, through=load.number - 1))
         _correct(self._routes, load, _routes_of(old), _routes_of(new))
         return _correct(self._payments, load, old, new)
 
     def _correct_cases(self, load: Load, tables: Tables, owners: DataFrame) -> DataFrame:
         """Derive some profiles' cases again, and return those profiles whose supporting cases differ."""
-        subjects = stage_if_large(restrict(tables["case_subjects"], owners, PROFILE))
-        new = _supporting(case_link_times(subjects, prefilter(tables["case_base"], subjects, ["case_id_inv"])))
+        new = _supporting(cases_of(tables, owners))
         return _correct(self._cases, load, self._cases.fetch(owners, PROFILE, through=load.number - 1), stage(new))
 
 

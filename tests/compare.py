@@ -43,9 +43,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str) -> int:
-    """Columns, types and rows equal those of the named SQL statement. Returns the number of rows."""
+    """``assert_matches_sql`` for the definition of the named job."""
+    return assert_matches_sql(result, definition(name), folder)
+
+
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """Columns, types and rows equal those of the statement. Returns the number of rows."""
     with open_duckdb(folder) as database:
-        expected = database.sql(definition(name))
+        expected = database.sql(statement)
         types = [SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
         rows = result.collect()
