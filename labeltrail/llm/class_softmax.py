@@ -8,6 +8,7 @@ N-grams are rows of integers: a token's rank, those of the two tokens before it,
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,13 @@ BLOCK = 2**11
 # This many n-grams go down the classes together, which keeps the working arrays in the processor's cache.
 _GRAMS_PER_STEP = 2**15
 
+# The weights of a class and of those below it, this many levels deep, form a row that one trip to memory fetches.
+DEPTH = 4
+ROW = 2**DEPTH
+
+# A path of choices is written in binary after a one. Each of its prefixes numbers a class that it passes.
+_PREFIXES = (np.arange(2 * ROW)[:, None] >> np.arange(DEPTH)[::-1]).astype(np.int8)
+
 # A class hashes its contexts into a window of the shard that halves with its mass, down to this many weights.
 # The load on the shard stays even, and the n-grams of a small class touch little memory.
 SMALLEST_WINDOW = 2**11
@@ -32,9 +40,12 @@ def mix(*columns: np.ndarray) -> np.ndarray:
     """A 32-bit hash of each row of some integer columns."""
     mixed = np.uint64(1)
     for column in columns:
-        mixed = (mixed + column.astype(np.uint64)) * _MULTIPLIER
-        mixed = (mixed ^ mixed >> 32) * _MULTIPLIER
-    return (mixed >> 32).view(np.int64)
+        mixed = np.add(mixed, column, dtype=np.uint64, casting="unsafe")
+        mixed *= _MULTIPLIER
+        mixed ^= mixed >> 32
+        mixed *= _MULTIPLIER
+    mixed >>= 32
+    return mixed.view(np.int64)
 
 
 def token_grams(ranks: np.ndarray) -> np.ndarray:
@@ -46,7 +57,11 @@ def token_grams(ranks: np.ndarray) -> np.ndarray:
 def merged(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams in order of rank with repeats counted together, and the place of each given one among them."""
     ranks = grams[:, RANK].astype(np.int64)
-    order = np.argsort(ranks << 24 | mix(grams[:, LAST], grams[:, EARLIER]) >> 8)
+    # Sorting keys that end in their own place is several times faster than ``argsort``.
+    place_bits = len(grams).bit_length()
+    context_bits = min(63 - place_bits - int(ranks.max(initial=0)).bit_length(), 32)
+    keys = ranks << context_bits | mix(grams[:, LAST], grams[:, EARLIER]) >> 32 - context_bits
+    order = np.sort(keys << place_bits | np.arange(len(grams))) & 2**place_bits - 1
     ordered, is_first = grams.take(order, axis=0), np.arange(len(grams)) == 0
     for column in (RANK, LAST, EARLIER):
         is_first[1:] |= ordered[1:, column] != ordered[:-1, column]
@@ -63,15 +78,42 @@ def _interleaved(commoner: np.ndarray, rarer: np.ndarray) -> np.ndarray:
     return both
 
 
+class _Classes(NamedTuple):
+    """Ranks from ``low`` to ``high``, the mass ``below`` and ``above`` those ends, and their stretch of the n-grams."""
+
+    low: np.ndarray
+    high: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+    def pick(self, places: np.ndarray) -> "_Classes":
+        """Some of the classes."""
+        return _Classes(*(values.take(places) for values in self))
+
+    def halved(self, ranks: np.ndarray, bounds: np.ndarray, mass: np.ndarray) -> tuple["_Classes", np.ndarray]:
+        """The halves that hold any of the ``ranks``, and their places among all. A word is its own rarer half."""
+        low, high, below, above, start, stop = self
+        middle = np.rint(np.interp((below + above) / 2, mass, bounds)).astype(np.int64)
+        middle = np.minimum(np.maximum(middle, low + 1), high - 1)
+        between, cut = np.interp(middle, bounds, mass), np.searchsorted(ranks, middle)
+        pairs = ((low, middle), (middle, high), (below, between), (between, above), (start, cut), (cut, stop))
+        halves = _Classes(*(_interleaved(*pair) for pair in pairs))
+        reached = np.flatnonzero(halves.stop > halves.start)
+        return halves.pick(reached), reached
+
+
 class Choices(NamedTuple):
-    """One level of classes: the n-``grams`` that reach it, their weights' ``slots``, and the half that each went to.
+    """Some n-``grams``, the ``rows`` of weights that each feature gives them, and ``DEPTH`` choices for each in turn.
 
-    ``odds_against`` are those against the half that came.
+    An outcome is twice the weights' place in those rows, plus one if the rarer half came. ``odds_against``
+    are those against the half that came, and zero once an n-gram has reached its word.
     """
 
     grams: np.ndarray | slice
-    slots: np.ndarray
-    is_rarer: np.ndarray
+    rows: np.ndarray
+    outcomes: np.ndarray
     odds_against: np.ndarray
 
 
@@ -127,42 +169,59 @@ class Softmax(NamedTuple):
         """Minus the natural logarithm of each n-gram's probability."""
         distinct, places = merged(grams)
         totals = np.zeros(len(distinct))
-        for level in self.choices(distinct, weights, unit):
-            totals[level.grams] += np.log(1 + level.odds_against)
+        for some in self.choices(distinct, weights, unit):
+            totals[some.grams] += sum(np.log(1 + some.odds_against).reshape(-1, DEPTH).T)
         return totals[places]
 
+    def add_surprise(self, sums: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> None:
+        """Add to two ``sums`` for each weight: how unexpected the commoner half was when it came, and the rarer."""
+        distinct, _ = merged(grams)
+        times = distinct[:, TIMES].astype(np.float64)
+        for some in self.choices(distinct, weights):
+            surprise = np.repeat(times[some.grams], DEPTH)
+            surprise *= some.odds_against / (1 + some.odds_against)
+            for rows in some.rows:
+                places = np.repeat(2 * ROW * rows, DEPTH)
+                places += some.outcomes
+                np.add.at(sums, places, surprise)
+
     def _descend(
         self, grams: np.ndarray, first: int, mass: np.ndarray, weights: np.ndarray, unit: np.float32
     ) -> Iterator[Choices]:
-        """A class is a range of ranks, and the rank at which it is halved names it in the hash."""
-        masks, bounds = self.shard_sizes[:, None] - 1, self.bounds.astype(np.float64)
+        """The hash of a class's ranks picks its rows, and shuffles the places in them so that none stays unused."""
+        masks, bounds = self.shard_sizes[:, None] // ROW - 1, self.bounds.astype(np.float64)
         in_one_cell = self.shard * np.arange(len(FEATURES))[:, None]
-        starts = self.shard_starts(self.cells(grams)) if len(weights) == self.size else in_one_cell
+        starts = (self.shard_starts(self.cells(grams)) if len(weights) == self.size else in_one_cell) // ROW
         hashes = [mix(np.array([number]), *grams.T[list(words)]) for number, words in enumerate(FEATURES)]
         contexts, active, ranks = starts + (np.array(hashes) & masks), np.arange(len(grams)), grams[:, RANK].copy()
-        low, high, sizes = self.bounds[:1], self.bounds[-1:], np.array([len(grams)])
-        below, above, window = mass[:1], mass[-1:], self.shard
-        while len(low):
-            middle = np.rint(np.interp((below + above) / 2, mass, bounds)).astype(np.int64).clip(low + 1, high - 1)
-            between = np.interp(middle, bounds, mass)
-            slots = np.repeat(mix(middle), sizes) & masks
-            slots ^= contexts
-            log_odds = np.repeat(np.log((above - between) / (between - below)).astype(np.float32), sizes)
-            log_odds += weights.take(slots).sum(axis=0, dtype=np.float32) * unit
-            commoner = np.searchsorted(ranks, middle) - active[np.cumsum(sizes) - sizes]
-            halves = ((low, middle), (middle, high), (below, between), (between, above), (commoner, sizes - commoner))
-            low, high, below, above, sizes = (_interleaved(*pair) for pair in halves)
-            is_rarer = np.repeat((np.arange(len(sizes)) & 1).astype(np.int8), sizes)
-            log_odds *= 1 - 2 * is_rarer
+        classes = _Classes(self.bounds[:1], self.bounds[-1:], mass[:1], mass[-1:], active[:1], active[-1:] + 1)
+        table, row_starts, window = weights.reshape(-1, ROW), np.repeat(ROW * active, DEPTH), self.shard
+        while len(active):
+            name, path = mix(classes.low, classes.high), np.ones_like(classes.low)
+            masses = [classes.above - classes.below]
+            for _ in range(DEPTH):
+                classes, places = classes.halved(ranks, bounds, mass)
+                parents = places >> 1
+                name, path = name.take(parents), path.take(parents) << 1 | places & 1
+                masses = [*(outer.take(parents) for outer in masses), classes.above - classes.below]
+            sizes, shuffle = classes.stop - classes.start, (name >> 32 - DEPTH << 1).astype(np.int8)
+            outcomes = np.repeat(_PREFIXES.take(path, axis=0) ^ shuffle[:, None], sizes, axis=0).ravel()
+            rows = np.repeat(name & masks, sizes, axis=1)
+            rows ^= contexts
+            wanted, against = row_starts[: len(outcomes)] + (outcomes >> 1), np.zeros(len(outcomes), np.float32)
+            for own in rows:
+                against += table.take(own, axis=0).take(wanted)
+            against *= unit * (1 - 2 * (outcomes & 1))
+            np.exp(against, out=against)
+            unigram_odds = np.column_stack([outer / inner - 1 for outer, inner in pairwise(masses)])
+            against *= np.repeat(unigram_odds.astype(np.float32), sizes, axis=0).ravel()
             is_unbroken = active[-1] - active[0] < len(active)
             reached = slice(first + active[0], first + active[-1] + 1) if is_unbroken else first + active
-            yield Choices(reached, slots, is_rarer, np.exp(log_odds))
-            if window > SMALLEST_WINDOW:
-                window //= 2
-                contexts &= ~(window & masks)
-            is_open = (high - low > 1) & (sizes > 0)
-            if sizes[~is_open].any():
+            yield Choices(reached, rows, outcomes, against)
+            narrower = max(window // ROW, SMALLEST_WINDOW)
+            contexts &= ~((window - narrower) // ROW & masks)
+            window, is_open = narrower, classes.high - classes.low > 1
+            if not is_open.all():
                 going_on = np.flatnonzero(np.repeat(is_open, sizes))
                 active, contexts = active[going_on], contexts.take(going_on, axis=1)
-            kept = np.flatnonzero(is_open)
-            low, high, below, above, sizes = (values[kept] for values in (low, high, below, above, sizes))
+                classes = classes.pick(np.flatnonzero(is_open))

@@ -178,16 +178,12 @@ class _Tasks(NamedTuple):
             yield cell, weights, _stretches(dealt(own, weights), "values", length)
 
     def gather(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Two sums for each weight of a cell: how unexpected the commoner half was when it came, and the rarer."""
+        """The two sums of ``Softmax.add_surprise`` for each weight of a cell, by block."""
         for cell, weights, stretches in self.cells(batches):
             sums = np.zeros(2 * len(weights))
             for dealt in stretches:
-                grams, _ = merged(_numbers(dealt["values"], self.rank_type).reshape(-1, TIMES + 1))
-                times = grams[:, TIMES].astype(np.float64)
-                for level in self.softmax.choices(grams, weights):
-                    surprise = times[level.grams] * (level.odds_against / (1 + level.odds_against))
-                    for slots in level.slots:
-                        np.add.at(sums, 2 * slots + level.is_rarer, surprise)
+                grams = _numbers(dealt["values"], self.rank_type).reshape(-1, TIMES + 1)
+                self.softmax.add_surprise(sums, grams, weights)
             blocks = zip(self.softmax.blocks(cell).tolist(), sums.reshape(-1, 2 * BLOCK), strict=True)
             yield from _as_batches((block, values) for block, values in blocks if values.any())
 

@@ -56,13 +56,17 @@ def scored_plainly(shares, texts, side, sizes):
         for earlier, last, rank in zip(ranks, ranks[1:], ranks[2:]):
             row, column, low, high = hashed(last) * side >> 32, hashed(earlier) * side >> 32, 0, len(words) + 2
             features = [(row, hashed(0, last)), (column, hashed(1, earlier)), ((row, column), hashed(2, last, earlier))]
-            window = sizes[0]
+            window, path, name = sizes[0], 1, hashed(low, high)
             while high - low > 1:
+                if path >= 16:
+                    window, path, name = max(window // 16, 2048), 1, hashed(low, high)
                 half = round(np.interp((mass[low] + mass[high]) / 2, mass, range(len(mass))))
                 middle = min(max(half, low + 1), high - 1)
-                name = hashed(middle)
-                slots = [(n, shard, (key % window ^ name) % sizes[n]) for n, (shard, key) in enumerate(features)]
-                window = max(window // 2, 2048)
+                slots = [
+                    (n, shard, (16 * key % window ^ 16 * name) % sizes[n] + (path ^ name >> 28))
+                    for n, (shard, key) in enumerate(features)
+                ]
+                path = 2 * path + (rank >= middle)
                 prior = math.log((mass[high] - mass[middle]) / (mass[middle] - mass[low]))
                 sign, low, high = (1, middle, high) if rank >= middle else (-1, low, middle)
                 yield slots, sign, sign * (prior + sum(weights[slot] for slot in slots))
