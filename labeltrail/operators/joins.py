@@ -28,6 +28,15 @@ def _check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         raise TypeError(f"keys must have the same type on both sides to hash alike: {unlike}")
 
 
+def shuffle_if_large(table: DataFrame) -> DataFrame:
+    """``table``, marked so that the next join does not broadcast it unless it is small.
+
+    Spark goes by the bytes of compressed files, and overlooks the rows that a generator adds. Millions
+    of narrow rows pass for a few megabytes, and then take hundreds as a hash table on the driver.
+    """
+    return table if is_small(table) else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

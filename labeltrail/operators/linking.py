@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import first_per_key, stack
 from labeltrail.functions.times import calendar_days, midnight
-from labeltrail.operators.joins import lookup
+from labeltrail.operators.joins import lookup, shuffle_if_large
 from labeltrail.operators.ranges import count_points, join_points
 from labeltrail.operators.routes import MOVEMENT_ATTRIBUTES, ROUTE_KEY, bridge_path, with_route_key
 from labeltrail.operators.scans import Scan, by_group
@@ -77,7 +77,7 @@ def case_link_times(case_subjects: DataFrame, case_base: DataFrame) -> DataFrame
     )
     fallback = F.when(~F.col("_always_resolved").eqNullSafe(True), midnight("reporting_case_resolution_date"))
     subjects = case_subjects.where(F.col("profile_id").isNotNull() & F.col("case_id_inv").isNotNull())
-    timed = lookup(subjects, resolutions, ["case_id_inv"], "left").select(
+    timed = lookup(subjects, shuffle_if_large(resolutions), ["case_id_inv"], "left").select(
         *case_subjects.columns, F.least("_first_resolved_at", fallback).alias("case_link_timestamp")
     )
     order = [F.desc_nulls_last("is_primary_alerted_profile"), *map(F.asc_nulls_last, SUBJECT_PREFERENCE)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from labeltrail.functions.rows import fan_out, first_per_key, named, stack
 from labeltrail.functions.times import epoch_seconds
 from labeltrail.operators import scans
-from labeltrail.operators.joins import lookup
+from labeltrail.operators.joins import lookup, shuffle_if_large
 from labeltrail.operators.scans import Scan, by_group
 from labeltrail.sources.scratch import stage
 
@@ -61,6 +61,7 @@ def join_points(
         intervals = lookup(intervals, crowded, own, "left").withColumn("_share", every_share).drop("shares")
         points = lookup(points, crowded, own, "left").withColumn("_share", one_share).drop("shares")
         join_keys.append("_share")
+    points = shuffle_if_large(points)
     joined = lookup(intervals, points, join_keys, how, (start <= time) & (time < end), scatter_nulls_by)
     return joined.drop("_first", "_last", "_second", "_cell", "_share")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import fan_out, named
 from labeltrail.functions.text import exact_number, whole_number
-from labeltrail.operators.joins import lookup, prefilter
+from labeltrail.operators.joins import lookup, prefilter, shuffle_if_large
 from labeltrail.vocabulary import (
     BRIDGE_PATHS,
     CARD,
@@ -77,7 +77,8 @@ def movement_routes(action_steps: DataFrame, direct_debits: DataFrame, wanted: D
         named_on_step, debits = prefilter(named_on_step, wanted, ROUTE_KEY), prefilter(debits, wanted, ROUTE_KEY)
         withdrawals = prefilter(withdrawals, debits, [balance])
     # Debit ids are unique, so distinct withdrawals give distinct routes.
-    return named_on_step.distinct().unionByName(debits.join(withdrawals.distinct(), balance).drop(balance))
+    debited = shuffle_if_large(debits).join(withdrawals.distinct(), balance).drop(balance)
+    return named_on_step.distinct().unionByName(debited)
 
 
 def resolve_entities(events: DataFrame, routes: DataFrame) -> DataFrame:
