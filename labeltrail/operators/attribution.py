@@ -7,7 +7,7 @@ from labeltrail.functions.predicates import is_open, is_unresolved
 from labeltrail.functions.rows import named, nulls_last
 from labeltrail.functions.times import open_end
 from labeltrail.operators.intervals import resolved_intervals
-from labeltrail.operators.joins import left_join, lookup, prefilter
+from labeltrail.operators.joins import left_join, lookup, prefilter, spread_for_lookup
 from labeltrail.sources.scratch import stage
 from labeltrail.vocabulary import (
     HISTORY_UNRESOLVED,
@@ -160,7 +160,9 @@ def identify_intervals(histories: DataFrame, lifecycles: DataFrame) -> DataFrame
 
     The published table holds each interval of a lifecycle with k ids k times per id. The audits
     exist to surface those rows, so the multiplicity is kept rather than hidden.
+    Large ``histories`` are read twice.
     """
+    histories = spread_for_lookup(histories, LIFECYCLE_KEY)
     return (
         lookup(histories, lifecycles.where(F.size("label_ids") > 0), LIFECYCLE_KEY, "left")
         .withColumn("label_id", F.explode_outer("label_ids"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from labeltrail.functions.money import percent
 from labeltrail.functions.rows import fan_out, named, stack
+from labeltrail.operators.skew import spread
+from labeltrail.sources.sizes import is_small
 from labeltrail.vocabulary import TOTAL, TRANSACTION
 
 # The validation report's categories, with the column that each one tallies, and its fixed checks.
@@ -44,9 +46,9 @@ def _lifecycle_tallies(evidence: DataFrame) -> DataFrame:
         (QUALITY_CHECK, WITH_ORIGIN_CASE, F.col("attributed")),
     ]
     # An audit cannot assume one status per lifecycle. Gathering a lifecycle's few tallies before
-    # they fan out into lines shuffles a sixth of the rows.
+    # they fan out into lines shuffles a sixth of the rows, so their bytes say little about a task's size.
     return (
-        per_status.repartition("label_lifecycle_key")
+        spread(per_status, ["label_lifecycle_key"], 0 if is_small(evidence) else evidence.count())
         .select("label_lifecycle_key", _lines(lines))
         .groupBy("label_lifecycle_key", "category", "status")
         .agg(F.sum("rows").alias("rows"))

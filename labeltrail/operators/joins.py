@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import stack
-from labeltrail.operators.skew import hot_keys
+from labeltrail.operators.skew import hot_keys, probe_keys, shuffle_partitions, tasks_for
 from labeltrail.sources.sizes import is_small
 
 # A Bloom filter is a table of blocks, and a key sets one bit in each 64-bit word of its block.
@@ -67,6 +67,16 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def spread_for_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lay out wide ``rows``, which should be cheap to read, so that a ``lookup`` sorts them in tasks of bounded size.
+
+    The join needs no further shuffle of them. Rows with a hot key are left for Spark to split.
+    """
+    spark, probe = rows.sparkSession, probe_keys(rows, keys)
+    tasks = tasks_for(spark, probe.row_count)
+    return rows if probe.hot or tasks <= shuffle_partitions(spark) else rows.repartition(tasks, F.xxhash64(*keys))
+
+
 def left_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], probe: DataFrame, scatter_nulls_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labeltrail.operators.joins import lookup
-from labeltrail.operators.skew import hot_keys, is_hot, piece_count
+from labeltrail.operators.skew import is_hot, piece_count, probe_keys, spread, tasks_for
 from labeltrail.sources.scratch import stage
 
 
@@ -175,27 +175,27 @@ def by_group(
     ``work`` receives rows and a scan over them, and must treat groups independently. Rows that tie
     in ``order`` may come in another order on each pass. Ordinary groups are shuffled once, on
     ``keys`` or on the subset ``shuffle_on``, and later groupings that include those columns reuse
-    the layout. Large input is read more than once, so stage it first if it is costly to compute.
+    the layout. All their sorts and groupings then share a task, so the number of tasks follows that
+    of the rows. Large input is read more than once, so stage it first if it is costly to compute.
     """
-    hot = hot_keys(rows, keys)
-    ordinary = (rows.where(~is_hot(keys, hot)) if hot else rows).repartition(*(shuffle_on or keys))
+    hot, row_count, hot_row_count = probe_keys(rows, keys)
+    ordinary = spread(rows.where(~is_hot(keys, hot)) if hot else rows, shuffle_on or keys, row_count - hot_row_count)
     # Leading every sort with a hash spares Spark from comparing long, near-identical text keys.
     group, scan_keys = F.xxhash64(*keys), ["_group", *keys]
     result = work(ordinary.withColumn("_group", group), WindowScan(scan_keys, order)).drop("_group")
     if not hot:
         return result
-    sliced = _cut_into_slices(rows.where(is_hot(keys, hot)).withColumn("_group", group), order)
+    sliced = _cut_into_slices(rows.where(is_hot(keys, hot)).withColumn("_group", group), order, hot_row_count)
     return result.unionByName(work(sliced, SlicedScan(scan_keys, order)).select(*result.columns))
 
 
-def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _cut_into_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
     """Cut rows into equal runs of their order, and store the cut so that retries see the same one.
 
     The input partition breaks ties, so even a flood of identical rows is spread out.
     """
     ordering = [F.col("_group"), *map(F.asc_nulls_last, order), F.col("_slice")]
-    ranges = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        piece_count(rows.sparkSession), *ordering
-    )
+    slices = max(piece_count(rows.sparkSession), tasks_for(rows.sparkSession, row_count))
+    ranges = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(slices, *ordering)
     numbering = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     return stage(ranges.sortWithinPartitions(*ordering).withColumns(numbering))

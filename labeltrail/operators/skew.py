@@ -1,7 +1,9 @@
 """Finding keys that hold too many rows for one task, and salting them."""
 
 import logging
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,20 @@ MIN_HOT_KEY_CAPACITY = 1_000
 # Pieces are hashed onto tasks, and several per task even out the luck of the draw.
 PIECES_PER_TASK = 4
 
+# A task that chains several sorts and groupings holds about a kilobyte a row, far more than was shuffled.
+TASK_ROWS_SETTING, DEFAULT_TASK_ROWS = "spark.labeltrail.taskRows", 200_000
+
+# Beyond this many tasks, keeping track of shuffle blocks costs more than letting larger tasks spill.
+MAX_TASKS = 20_000
+
+
+class KeyProbe(NamedTuple):
+    """The hashes of a table's ``hot`` keys, and about how many rows it and they hold. All is empty for a small one."""
+
+    hot: list[int]
+    row_count: int = 0
+    hot_row_count: int = 0
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
@@ -34,15 +50,34 @@ def piece_count(spark: SparkSession) -> int:
     return PIECES_PER_TASK * shuffle_partitions(spark)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold more than one shuffle partition's fair share of the rows.
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes for each to get no more than ``spark.labeltrail.taskRows`` of that many rows."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return min(math.ceil(row_count / task_rows), max(MAX_TASKS, shuffle_partitions(spark)))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by their keys, so that more rows make more tasks rather than larger ones.
 
-    There cannot be more of them than partitions. ``spark.labeltrail.hotKeyRows`` sets a fixed
+    Left to itself, Spark uses no more tasks than the session's shuffle partitions, and merges
+    them by their compressed bytes.
+    """
+    spark = rows.sparkSession
+    if (tasks := tasks_for(spark, row_count)) <= 1:
+        return rows.repartition(*keys)
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(max(tasks, cores), *keys)
+
+
+def probe_keys(rows: DataFrame, keys: Sequence[str]) -> KeyProbe:
+    """Estimate the number of rows, and find the keys that hold more than one task's fair share of them.
+
+    There cannot be more of those than tasks. ``spark.labeltrail.hotKeyRows`` sets a fixed
     threshold instead. The answer only decides how rows are spread over tasks, never what a result
     holds, so a random probe of the key columns is enough.
     """
     if is_small(rows):
-        return []
+        return KeyProbe([])
     spark = rows.sparkSession
     partitions, fixed = shuffle_partitions(spark), spark.conf.get(HOT_ROWS_SETTING, None)
     least_rows = int(fixed or MIN_HOT_ROWS)
@@ -51,9 +86,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sizes = probe.rollup("key").agg(F.count("*").alias("size")).where(F.col("size") > least_rows * fraction)
     heaviest = sizes.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + max(MIN_HOT_KEY_CAPACITY, partitions))
     # The first row is the rollup's total.
-    hot = [row.key for row in heaviest[1:] if fixed or row.size * partitions > heaviest[0].size]
+    probed = heaviest[0].size if heaviest else 0
+    row_count = round(probed / fraction)
+    tasks = max(partitions, tasks_for(spark, row_count))
+    hot = [row for row in heaviest[1:] if fixed or row.size * tasks > probed]
     logger.info("found %d hot values of (%s)", len(hot), ", ".join(keys))
-    return hot
+    return KeyProbe([row.key for row in hot], row_count, round(sum(row.size for row in hot) / fraction))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that ``probe_keys`` finds to be hot."""
+    return probe_keys(rows, keys).hot
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
