@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labeltrail.operators import audit, intervals, scans
 from labeltrail.operators.attribution import identify_intervals
+from labeltrail.operators.history_checks import interval_anomalies
 from tests.builders import frame, history
 
 TASK_ROWS = 50_000
@@ -68,3 +69,10 @@ def test_intervals_meet_their_label_ids_in_tasks_of_bounded_size(narrow_spark):
     identified = identify_intervals(histories, keyed.selectExpr("label_lifecycle_key", "array(id) AS label_ids"))
     sizes = task_sizes(identified.where("coalesce(label_id - id, 1) = 0"))
     assert sum(sizes) == 4 * TASK_ROWS and max(sizes) < 1.2 * TASK_ROWS
+
+
+def test_lenient_intervals_are_rebuilt_and_grouped_in_tasks_of_bounded_size(narrow_spark):
+    lenient = intervals.lenient_intervals(undated_inserts(narrow_spark, 200_000))
+    for rows in (intervals.distinct_intervals(lenient), interval_anomalies(lenient)):
+        sizes = task_sizes(rows)
+        assert sum(sizes) == 200_000 and max(sizes) < 1.2 * TASK_ROWS
