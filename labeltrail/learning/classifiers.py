@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labeltrail.functions.rows import named
+from labeltrail.sources.scratch import new_scratch_folder
 from labeltrail.storage.warehouse import Warehouse
 
 # Hashing fixes the model's size, needs no pass over the data and copes with nulls and new values.
@@ -40,7 +41,10 @@ class Classifier:
             FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=FEATURE_SLOTS),
             LogisticRegression(labelCol="class_index", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
         ]
-        return cls(classes, Pipeline(stages=stages).fit(known.withColumn("class_index", index)))
+        # A model fresh from fitting refers to the session, which cannot be sent to the tasks. A loaded one does not.
+        folder = new_scratch_folder(examples.sparkSession)
+        Pipeline(stages=stages).fit(known.withColumn("class_index", index)).save(folder)
+        return cls(classes, PipelineModel.load(folder))
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Store the classifier as the next version of ``name``."""
