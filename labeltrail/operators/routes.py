@@ -115,5 +115,6 @@ def routed_payments(routes: DataFrame, movements: DataFrame, how: str = "inner")
     versions = eligible_rows(movements).select(
         "money_movement_id", F.col("profile_id").alias("transaction_profile_id"), *MOVEMENT_ATTRIBUTES
     )
-    joined = routes.join(versions.distinct().withColumn("is_eligible", F.lit(True)), "money_movement_id", how)
+    eligible = shuffle_if_large(versions.distinct().withColumn("is_eligible", F.lit(True)))
+    joined = routes.join(eligible, "money_movement_id", how)
     return joined.withColumn("money_movement_id", F.col("money_movement_id").cast("string"))

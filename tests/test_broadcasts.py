@@ -2,10 +2,10 @@
 
 from labeltrail.operators.linking import case_link_times
 from labeltrail.operators.ranges import join_points
-from labeltrail.operators.routes import movement_routes
+from labeltrail.operators.routes import movement_routes, routed_payments
 from labeltrail.sources.scratch import stage
 from labeltrail.sources.sizes import DEFAULT_SMALL_TABLE_ROWS
-from tests.builders import frame
+from tests.builders import frame, movement
 
 
 def test_many_points_in_small_files_are_not_broadcast(spark, capsys):
@@ -33,3 +33,12 @@ def test_many_debits_and_resolutions_in_small_files_are_not_broadcast(spark, cap
     routes.explain()
     cases.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_many_payments_in_small_files_are_not_broadcast(spark, capsys):
+    numbers = stage(spark.range(DEFAULT_SMALL_TABLE_ROWS).toDF("money_movement_id"))
+    movements = stage(numbers.crossJoin(frame(spark, "movements", [movement(1)]).drop("money_movement_id")))
+    found = routed_payments(numbers, movements, "left").groupBy("is_eligible").count()
+    assert found.collect() == [(True, DEFAULT_SMALL_TABLE_ROWS)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
