@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labeltrail.operators import fact, linking, routes
 from labeltrail.operators.intervals import with_text_ends
 from labeltrail.plans.lineage import Lineage
+from labeltrail.sources.scratch import stage_if_large
 
 
 def _labelled_in_full(lineage: Lineage) -> DataFrame:
@@ -50,7 +51,7 @@ def decisive_case(spark: SparkSession, source: str) -> DataFrame:
 def externally_reported_links(spark: SparkSession, source: str) -> DataFrame:
     """The links to cases that were reported to the authorities, still ranked among all linked cases."""
     lineage = Lineage(spark, source)
-    ranked = linking.rank_case_links(lineage.every_link(_labelled_in_full(lineage)))
+    ranked = linking.rank_case_links(stage_if_large(lineage.every_link(_labelled_in_full(lineage))))
     return with_text_ends(linking.externally_reported(ranked))
 
 

@@ -59,7 +59,7 @@ class Models:
         # Ranking drops repeats within its own shuffle, so only a flood of them is worth one beforehand.
         thinned = stored.distinct() if hot_keys(stored, ["label_start_event_id"]) else stored
         labelled = linking.labelled_movements(thinned, self.lineage.payments_of(stored))
-        return linking.rank_case_links(self.lineage.every_link(labelled))
+        return linking.rank_case_links(stage_if_large(self.lineage.every_link(labelled)))
 
     def action_fact(self) -> DataFrame:
         """One row per payment that counts."""
