@@ -109,12 +109,15 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Data
     blocks = min(max(1, math.ceil(key_count / KEYS_PER_BLOCK)), MAX_FILTER_BLOCKS)
     if pass_rate(key_count, blocks) > MAX_PASS_RATE:
         return rows, rows.limit(0)
-    block = f"pmod(hash({digest}), {blocks})"
-    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(BLOCK_WORDS)}
+    # Spark would copy a plain column's expression, keys and all, into every test of a bit. A generator runs once.
+    once = F.expr(f"explode(array({digest})) AS _digest")
+    block = f"pmod(hash(_digest), {blocks})"
+    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))" for n in range(BLOCK_WORDS)}
     words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
-    bloom = F.broadcast(wanted.groupBy(F.expr(block).alias("_block")).agg(*words))
+    bloom = F.broadcast(wanted.select(once).groupBy(F.expr(block).alias("_block")).agg(*words))
     may_occur = F.expr(" AND ".join([f"{block} = _block", *(f"({word} & {bit}) <> 0" for word, bit in bits.items())]))
-    return rows.join(bloom, may_occur, "left_semi"), rows.join(bloom, may_occur, "left_anti")
+    maybe, surely_not = (rows.select("*", once).join(bloom, may_occur, how) for how in ("left_semi", "left_anti"))
+    return maybe.drop("_digest"), surely_not.drop("_digest")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,3 +34,13 @@ def test_exclusion_is_exact_however_full_the_filter(splitting_spark, monkeypatch
     rows = splitting_spark.range(1_000).selectExpr("nullif(id, 7) AS key")
     kept = exclude(rows, rows.where("key % 2 = 0 OR key IS NULL"), ["key"])
     assert sorted(key for (key,) in kept.collect()) == [key for key in range(1, 1_000, 2) if key != 7]
+
+
+def test_a_sieve_works_out_and_hashes_each_key_once(spark, capsys):
+    rows = spark.range(100).selectExpr("hex(id) AS key")
+    maybe, surely_not = sieve(rows, spark.createDataFrame([("1F",)], "key string"), ["key"])
+    for part in (maybe, surely_not):
+        part.explain()
+        plan = capsys.readouterr().out
+        assert (part.columns, plan.count("hex("), plan.count("xxhash64(")) == (["key"], 1, 2)
+    assert (maybe.collect(), surely_not.count()) == ([("1F",)], 99)
